@@ -1,0 +1,35 @@
+"""An append-only table that holds each feed record once, however often and however late it is delivered."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendloom.sources.stored import StoredTable, month_part, part_names
+
+
+class RecordLog:
+    """Rows with an ``update_id`` and its ``received_at``, in one part per month of receipt and batch.
+
+    A redelivered record repeats its ``received_at``, so only that month has to be searched for it.
+    """
+
+    def __init__(self, table: StoredTable):
+        self._table = table
+
+    def read(self, months: Collection[str]) -> DataFrame:
+        """The records that were received in these months."""
+        return self._table.read(self._parts_of(months))
+
+    def append_new(self, records: DataFrame, batch_id: int) -> list[str]:
+        """Add the records that no other batch has brought, and return the months that the batch touches."""
+        month, suffix = month_part("received_at"), f"_batch-{batch_id}"
+        if months := part_names(records, month):
+            own = {f"{name}{suffix}" for name in months}
+            others = self._table.read(self._parts_of(months) - own)
+            new = records.distinct().join(others, "update_id", "left_anti")
+            self._table.replace_parts(own, new, F.concat(month, F.lit(suffix)))
+        return months
+
+    def _parts_of(self, months: Collection[str]) -> set[str]:
+        return {part for part in self._table.folders() if part.partition("_")[0] in months}
