@@ -15,6 +15,9 @@ PRIOR_LOG_COST_DEVIATION = 0.1
 PRIOR_UTILIZATION_DEVIATION = 5.0
 PRIOR_CHARGES = 5
 
+# A charge above this score, whose cost and utilization alone are both within it, is an odd combination.
+NOTABLE_SCORE = 3.0
+
 _CELL = (*RESOURCE, "month_start", "on_weekend")
 
 
@@ -56,7 +59,7 @@ def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("outlier_score", F.coalesce(jointly, singly, F.lit(0.0)))
         .withColumn(
             "main_factor",
-            F.when(F.col("outlier_score") > 1.5 * singly, "combination")
+            F.when((F.col("outlier_score") > NOTABLE_SCORE) & (singly <= NOTABLE_SCORE), "combination")
             .when(F.abs(price_z) == singly, "cost")
             .when(F.abs(load_z) == singly, "utilization"),
         )

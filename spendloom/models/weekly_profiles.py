@@ -40,7 +40,9 @@ def cluster_weekly_profiles(costs: DataFrame, clusters: int = 4, min_rows: int =
     )
     cluster = F.lit(0)
     if not profiles.isEmpty():
-        model = KMeans(k=clusters, seed=seed).fit(profiles.select(array_to_vector("profile").alias("features")))
+        # The block solver fails when there are fewer different profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row")
+        model = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
         centres = sorted(model.clusterCenters(), key=lambda centre: centre[SATURDAY:].sum())
         cluster = _nearest([centre.tolist() for centre in centres])
     weekend_level = (F.col("profile")[SATURDAY] + F.col("profile")[SATURDAY + 1]) / 2

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.operators import budget, events
 from spendloom.plans import projection
 from spendloom.scaling.scratch import new_folder
-from spendloom.sources.inputs import read_costs, read_events, read_factors, read_plan, read_table
+from spendloom.sources.inputs import read_costs, read_events, read_factors, read_plan, read_rates
 
 
 def project_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def budget_burn_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unplanned_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend without a planned rate, and the likely reason."""
-    return budget.unplanned_spend(read_costs(spark, data_dir), read_table(spark, data_dir, "base_rates"))
+    return budget.unplanned_spend(read_costs(spark, data_dir), read_rates(spark, data_dir))
 
 
 def month_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

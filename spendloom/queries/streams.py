@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.scaling.scratch import new_folder
-from spendloom.sources.inputs import read_costs, read_table, stream_updates
+from spendloom.sources.inputs import read_costs, read_rates, stream_updates
 from spendloom.streaming.charges import BudgetAlerts, CurrentCharges, DailySpend
 from spendloom.streaming.monitors import AnomalyAlerts, FeedLateness, SilentResources
 
@@ -24,7 +24,7 @@ def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the fed spend of a team and category is over its rate."""
-    job = BudgetAlerts(spark, new_folder(spark, "budget-alerts"), read_table(spark, data_dir, "base_rates"))
+    job = BudgetAlerts(spark, new_folder(spark, "budget-alerts"), read_rates(spark, data_dir))
     job.catch_up(stream_updates(spark, data_dir))
     return job.alerts.read()
 

@@ -35,6 +35,11 @@ def stream_updates(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return reader.parquet(table_path(data_dir, "{cost_updates}"))
 
 
+def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned monthly spend of each team and category."""
+    return read_table(spark, data_dir, "base_rates")
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of planned extra spend."""
     return read_table(spark, data_dir, "planned_events")
@@ -48,7 +53,7 @@ def read_factors(spark: SparkSession, data_dir: str) -> CalendarFactors:
 def read_plan(spark: SparkSession, data_dir: str) -> SpendingPlan:
     """The whole spending plan."""
     return SpendingPlan(
-        rates=read_table(spark, data_dir, "base_rates"),
+        rates=read_rates(spark, data_dir),
         growth=read_table(spark, data_dir, "team_growth"),
         factors=read_factors(spark, data_dir),
         events=read_events(spark, data_dir),
