@@ -1,10 +1,10 @@
-"""Null tests and sort orders shared by all reports."""
+"""Null tests, sort orders and other small things that all reports share."""
 
 import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -38,3 +38,17 @@ def ascending(*values: ColumnOrName) -> list[Column]:
 def largest_first(value: ColumnOrName, *tie_breakers: ColumnOrName) -> list[Column]:
     """A ranking order: the value descending, then the tie-breakers ascending, nulls last throughout."""
     return [F.desc_nulls_last(value), *ascending(*tie_breakers)]
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name, with null where a frame lacks a column."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-element generator that later steps cannot see behind.
+
+    Otherwise Spark copies a costly expression into every filter on its result, and compiles a long chain
+    of projections into one method that is too large for the JVM to optimize.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))

@@ -13,6 +13,7 @@ from spendloom.functions.columns import ColumnOrName, column
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -20,26 +21,21 @@ _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields, still in their quotes; null if a quote is unclosed or stands inside a bare field."""
+    """The texts of a line's fields; null if a quote is unclosed or stands inside a bare field."""
     line = column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """A field's text, without outer quotes and with doubled inner ones made single."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT))
+    unescaped = F.transform(inside_quotes, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unescaped)
 
 
 def field_value(field: Column) -> Column:
-    """A field's text, or null if it marks a missing value, whether in quotes or not."""
-    return F.when(~field.isin(*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)), unquote(field))
+    """A field's text, or null if it marks a missing value."""
+    return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
 def header_names(line: ColumnOrName) -> Column:
     """The column names in a header line; null if it is empty or malformed."""
-    return F.when(column(line) != "", F.transform(split_fields(line), unquote))
+    return F.when(column(line) != "", split_fields(line))
 
 
 def as_bigint(text: Column) -> Column:

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import ColumnOrName, column
 
 
+def plain_spelling(name: ColumnOrName) -> Column:
+    """A name without outer spaces, in composed Unicode (NFC) and lower case.
+
+    Spark has no function that composes, so this calls the ICU library that it ships for collations.
+    """
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.trim(name), F.lit(False))
+    return F.when(column(name).isNotNull(), F.lower(composed))
+
+
 def name_text(name: ColumnOrName) -> Column:
     """The name, or ``None`` for a missing one."""
     return F.coalesce(name, F.lit("None"))
@@ -34,3 +43,8 @@ def change_text(percent: ColumnOrName) -> Column:
 def count_text(count: ColumnOrName, noun: str) -> Column:
     """A count with its noun, such as ``1 team`` or ``1,200 teams``."""
     return F.concat(F.format_number(count, 0), F.when(column(count) == 1, f" {noun}").otherwise(f" {noun}s"))
+
+
+def joined_lines(name: str, order_by: str) -> Column:
+    """Aggregate: a column's non-null texts as the lines of one text, in an order that is given in SQL."""
+    return F.expr(rf"listagg({name}, '\n') WITHIN GROUP (ORDER BY {order_by})")

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
@@ -65,6 +65,7 @@ def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataF
     """
     charges = costs.where(present(*CHARGE_KEY, "cost")).withColumn("week", F.trunc("date", "week"))
     weekly = F.struct("week", (F.col("median") * 2).cast("long").alias("half_cents"))
+    # Marked as nondeterministic only so that Spark does not call it a second time for a filter.
     boundaries = F.udf(rules.boundaries, "array<int>", useArrow=True).asNondeterministic()
     segmented = (
         medians(charges, [*RESOURCE, "week"], cents())
@@ -73,20 +74,22 @@ def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataF
         .where(F.size("weeks") >= 2 * rules.min_weeks)
         .withColumn("boundaries", boundaries("weeks.half_cents"))
     )
-
-    def level(start, end):
-        values = F.slice("weeks.half_cents", start + 1, end - start)
-        total = F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
-        return total / ((end - start) * _HALF_CENTS_PER_DOLLAR)
-
-    cut, previous, following = F.col("cut"), F.get("boundaries", F.col("index") - 1), F.get("boundaries", F.col("index") + 1)
+    cut = F.col("cut")
+    previous, following = (F.get("boundaries", F.col("index") + offset) for offset in (-1, 1))
     return (
         segmented.select("*", F.posexplode("boundaries").alias("index", "cut"))
         .where(previous.isNotNull() & following.isNotNull())
         .select(
             *RESOURCE,
             F.get("weeks.week", cut).alias("week_start"),
-            level(previous, cut).alias("level_before"),
-            level(cut, following).alias("level_after"),
+            _level(previous, cut).alias("level_before"),
+            _level(cut, following).alias("level_after"),
         )
     )
+
+
+def _level(start: Column, end: Column) -> Column:
+    """The mean, in dollars, of the row's weekly medians from index ``start`` up to ``end``."""
+    values = F.slice("weeks.half_cents", start + 1, end - start)
+    total = F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+    return total / ((end - start) * _HALF_CENTS_PER_DOLLAR)

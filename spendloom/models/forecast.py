@@ -22,13 +22,18 @@ ACTIVE_DAYS = 28
 
 
 def forecast_spend(
-    costs: DataFrame, factors: CalendarFactors, events: DataFrame, as_of: datetime.date, days: int = 28
+    costs: DataFrame,
+    factors: CalendarFactors,
+    events: DataFrame,
+    as_of: datetime.date | None = None,
+    days: int = 28,
 ) -> DataFrame:
-    """``forecast_cost`` for the ``days`` days after ``as_of``, from the charges up to that day alone.
+    """``forecast_cost`` for the ``days`` days after ``as_of`` or the latest charge, from earlier ones alone.
 
     It covers each team and category with spend in the last four weeks. ``naive_cost``, the mean daily
     total of those weeks, is the yardstick that the model has to beat.
     """
+    as_of = as_of or _last_day_with_spend(costs)
     models = _fit(costs, factors, events, as_of)
     weekly = F.coalesce(F.get("profile", F.weekday("date")), factors.of_weekday())
     expected = dollars("level") * weekly * factors.of_month() * F.col("event_multiplier")
@@ -40,12 +45,16 @@ def forecast_spend(
 
 def backtest_forecast(costs: DataFrame, factors: CalendarFactors, events: DataFrame, days: int = 28) -> DataFrame:
     """The forecast that would have been made ``days`` days ago, beside each day's ``actual_cost``."""
-    last_day = latest_date(costs.where(present(*SERIES, "cost")))
+    last_day = _last_day_with_spend(costs)
     forecast = forecast_spend(costs, factors, events, last_day - datetime.timedelta(days=days), days)
     actual = _daily_totals(costs, last_day, days).select("date", *SERIES, dollars("cents").alias("actual_cost"))
     return forecast.join(actual, ["date", *SERIES], "left")
 
 
+def _last_day_with_spend(costs: DataFrame) -> datetime.date:
+    return latest_date(costs.where(present(*SERIES, "cost")))
+
+
 def _daily_totals(costs: DataFrame, last_day: datetime.date, days: int) -> DataFrame:
     recent = costs.where(present(*SERIES, "cost") & in_days_until(last_day, days))
     return recent.groupBy("date", *SERIES).agg(total_cents().alias("cents"))

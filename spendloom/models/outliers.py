@@ -44,7 +44,7 @@ def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
     singly = F.greatest(F.abs(price_z), F.abs(load_z))
     usual_cost = F.signum("usual_price") * F.expm1(F.abs("usual_price"))
     return (
-        Lookup(_expectations(charges))
+        Lookup(_expectations(charges), rows_per_key="charges")
         .join(charges, _CELL, null_safe=True)
         .select(
             *CHARGE_KEY,
@@ -70,6 +70,7 @@ def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
 def _expectations(charges: DataFrame) -> DataFrame:
     """Per cell the usual price and load, and per resource their deviations and correlation around those."""
     cells = charges.groupBy(*_CELL).agg(
+        F.count("*").alias("charges"),
         *(F.count(name).alias(f"{name}_count") for name in ("price", "load")),
         *(F.avg(name).alias(f"{name}_mean") for name in ("price", "load")),
         *(F.var_pop(name).alias(f"{name}_variance") for name in ("price", "load")),
@@ -100,6 +101,7 @@ def _expectations(charges: DataFrame) -> DataFrame:
         }
     ).select(
         *_CELL,
+        "charges",
         usual("price").alias("usual_price"),
         usual("load").alias("usual_load"),
         "price_deviation",

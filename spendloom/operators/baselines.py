@@ -45,6 +45,11 @@ def series_baselines(costs: DataFrame) -> DataFrame:
     )
 
 
+def own_baselines(costs: DataFrame) -> Lookup:
+    """The baselines of the costs, ready to be joined back to those same costs."""
+    return Lookup(series_baselines(costs), rows_per_key="baseline_count")
+
+
 def baseline_mean() -> Column:
     """The mean of the row's baseline, in dollars."""
     return mean_dollars("baseline_total", "baseline_count")
@@ -73,6 +78,6 @@ def anomalous_charges(
     charges: DataFrame, levels: AlertLevels = AlertLevels(), baselines: Lookup | None = None
 ) -> DataFrame:
     """The scored charges that raise an alert. By default the baselines are those of the charges themselves."""
-    baselines = baselines or Lookup(series_baselines(charges))
+    baselines = baselines or own_baselines(charges)
     scored = score_charges(charges.where(present(*SERIES, "cost")), baselines, levels)
     return scored.where(levels.is_anomaly("z_score"))

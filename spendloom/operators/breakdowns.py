@@ -9,7 +9,7 @@ from spendloom.functions.columns import largest_first, or_zero, present
 from spendloom.functions.dates import month_start, quarter_label, year_month
 from spendloom.functions.money import cents, dollars, dollars_or_zero, mean_dollars, percent, total_cents
 from spendloom.functions.utilization import OVERPROVISIONED, EfficiencyRules
-from spendloom.operators.baselines import CRITICAL, AlertLevels, score_charges, series_baselines
+from spendloom.operators.baselines import CRITICAL, AlertLevels, own_baselines, score_charges
 from spendloom.scaling.groups import OrderedGroups, top_rows, up_to_this_row
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import RESOURCE, SERIES
@@ -192,7 +192,7 @@ def team_scorecard(
 
     label = rules.label(F.avg("utilization"), mean_dollars(total_cents(), F.count("cost")))
     resources = (
-        score_charges(costs, Lookup(series_baselines(costs)), levels)
+        score_charges(costs, own_baselines(costs), levels)
         .groupBy(*RESOURCE)
         .agg(
             total_cents().alias("cents"),

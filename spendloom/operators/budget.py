@@ -4,13 +4,13 @@ import calendar
 import datetime
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import ColumnOrName, or_zero, present
+from spendloom.functions.columns import ColumnOrName, or_zero, present, stack
 from spendloom.functions.dates import month_start, year_month
 from spendloom.functions.money import WIDE_INTEGER, cents, dollars, dollars_or_zero, percent, total_cents
+from spendloom.functions.text import plain_spelling
 from spendloom.operators.spending_plan import (
     DAYS_PER_YEAR,
     CalendarFactors,
@@ -84,7 +84,7 @@ def _planned_and_actual(
     planned = project_costs(plan).select("date", *SERIES, cents("expected_cost").alias("planned"))
     actual = costs.select("date", *SERIES, cents().alias("actual"))
     return (
-        planned.unionByName(actual, allowMissingColumns=True)
+        stack([planned, actual])
         .where(F.col("date").between(F.lit(plan.base_date), F.lit(last_day)))
         .groupBy(*keys)
         .agg(or_zero(F.sum("planned")).alias("planned"), or_zero(F.sum("actual")).alias("actual"))
@@ -140,10 +140,10 @@ def unplanned_spend(costs: DataFrame, rates: DataFrame) -> DataFrame:
         costs.groupBy(*SERIES)
         .agg(F.count("*").alias("record_count"), dollars_or_zero(total_cents()).alias("total_cost"))
         .join(rates, list(SERIES), "left_anti")
-        .withColumn("spelling", _plain_spelling("team"))
+        .withColumn("spelling", plain_spelling("team"))
     )
     suggestions = (
-        rates.withColumn("spelling", _plain_spelling("team"))
+        rates.withColumn("spelling", plain_spelling("team"))
         .groupBy("spelling", "resource_category")
         .agg(F.min("team").alias("suggested_team"))
     )
@@ -151,13 +151,3 @@ def unplanned_spend(costs: DataFrame, rates: DataFrame) -> DataFrame:
     return uncovered.join(suggestions, ["spelling", "resource_category"], "left").select(
         *SERIES, reason.alias("reason"), "suggested_team", "record_count", "total_cost"
     )
-
-
-def _plain_spelling(name: str) -> Column:
-    """A name without outer spaces, in composed Unicode and lower case. Spark has no function to compose."""
-
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.astype("string").str.normalize("NFC")
-
-    return F.lower(composed(F.trim(name)))

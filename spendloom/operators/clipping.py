@@ -9,6 +9,8 @@ stable amount and ends at the highest one. That turns any number of clipping ste
 2. The distinct amounts from there upwards get their running totals, and the steps are replayed on them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,20 @@ from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import SERIES
 
 _SUMS = ("count", "total", "squares")
+_SERIES_SUMS = tuple(f"all_{name}" for name in _SUMS)
 _BANDS_PER_DOUBLING = 4
 
 
 def clipped_baselines(costs: DataFrame, levels: AlertLevels = AlertLevels()) -> DataFrame:
     """Each team and category's mean and alert threshold after removing critical charges until none is left."""
     charges = costs.where(present(*SERIES, "cost")).select(*SERIES, cents().alias("amount"))
-    candidates = Lookup(_stable_floors(charges, levels)).join(charges, SERIES).where("amount >= floor")
+    floors = Lookup(_stable_floors(charges, levels), rows_per_key="all_count")
+    candidates = floors.join(charges, SERIES).where(F.col("amount") >= F.col("floor"))
     outcomes = _replay(_remainders(candidates), levels).select(*SERIES, "all_count", "state.*")
     mean = mean_dollars("kept.total", "kept.count")
     return outcomes.select(
         *SERIES,
-        "rounds",
+        F.col("steps").alias("rounds"),
         F.col("kept.count").alias("kept_rows"),
         (F.col("all_count") - F.col("kept.count")).alias("removed_rows"),
         mean.alias("baseline_mean"),
@@ -56,58 +60,61 @@ def _stable_floors(charges: DataFrame, levels: AlertLevels) -> DataFrame:
     """Per series, its ``all_`` sums and a stable ``floor``. Logarithmic bands bound the window's size."""
     amount = F.col("amount")
     band = F.floor(F.signum(amount) * F.log2(F.abs(amount) + 1) * _BANDS_PER_DOUBLING)
-    upwards = up_to_this_row(SERIES, "band")
+    bands = charges.groupBy(*SERIES, band.alias("band")).agg(
+        F.count("*").alias("count"),
+        F.sum(amount).alias("total"),
+        F.sum(moments.square(amount)).alias("squares"),
+        F.min(amount).alias("lowest"),
+        F.max(amount).alias("amount"),
+    )
+    highest_stable = F.max(F.when(~_is_outlier(amount, _remainder(), levels), amount))
     return (
-        charges.groupBy(*SERIES, band.alias("band"))
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(amount).alias("total"),
-            F.sum(moments.square(amount)).alias("squares"),
-            F.min(amount).alias("lowest"),
-            F.max(amount).alias("amount"),
-        )
-        .withColumns({name: F.sum(name).over(upwards) for name in _SUMS})
+        bands.withColumns({name: F.sum(name).over(up_to_this_row(SERIES, "band")) for name in _SUMS})
         .groupBy(*SERIES)
         .agg(
-            F.coalesce(F.max(F.when(~_is_outlier(amount, _remainder(), levels), amount)), F.min("lowest")).alias("floor"),
-            *(F.max_by(name, "band").alias(f"all_{name}") for name in _SUMS),
+            F.coalesce(highest_stable, F.min("lowest")).alias("floor"),
+            *(F.max_by(name, "band").alias(whole) for name, whole in zip(_SUMS, _SERIES_SUMS)),
         )
     )
 
 
 def _remainders(candidates: DataFrame) -> DataFrame:
     """Each distinct amount's ``rank`` from the top, and the ``remainder`` of its series up to that amount."""
-    downwards = OrderedGroups(SERIES, [F.desc("amount")])
-    amounts = candidates.groupBy(*SERIES, "amount", *(f"all_{name}" for name in _SUMS)).agg(F.count("*").alias("copies"))
+    amounts = checkpoint(candidates.groupBy(*SERIES, "amount", *_SERIES_SUMS).agg(F.count("*").alias("copies")))
     copies = F.col("copies")
     own = {"count": copies, "total": copies * F.col("amount"), "squares": copies * moments.square("amount")}
-    from_top = downwards.with_running_sums(downwards.slice_large(checkpoint(amounts)), rank=F.lit(1), **own)
-    up_to_amount = from_top.withColumns({name: F.col(f"all_{name}") - F.col(name) + own[name] for name in _SUMS})
-    return up_to_amount.select(*SERIES, "all_count", "rank", _remainder().alias("remainder"))
+    downwards = OrderedGroups(SERIES, [F.desc("amount")])
+    return (
+        downwards.with_running_sums(downwards.slice_large(amounts), rank=F.lit(1), **own)
+        .withColumns({name: F.col(whole) - F.col(name) + own[name] for name, whole in zip(_SUMS, _SERIES_SUMS)})
+        .select(*SERIES, "all_count", "rank", _remainder().alias("remainder"))
+    )
 
 
 def _replay(remainders: DataFrame, levels: AlertLevels) -> DataFrame:
-    """Walk down each series' amounts. The first one that survives a round is where the next round starts.
+    """Walk down each series' amounts to its final ``state``: the ``steps`` taken and what they ``kept``.
 
     The walk takes a bounded number of amounts at a time; only a huge series needs more than one leg.
     """
+    leg = F.floor((F.col("rank") - 1) / settings.group_rows(remainders.sparkSession))
+    in_order = F.sort_array(F.collect_list("remainder"), asc=False)
+    legs = checkpoint(remainders.groupBy(*SERIES, "all_count", leg.alias("leg")).agg(in_order.alias("remainders")))
+    last_leg = legs.agg(F.max("leg")).first()[0] or 0
 
-    def step(state: Column, remainder: Column) -> Column:
-        clipping = _is_outlier(state["kept"]["amount"], state["kept"], levels)
-        survives = ~_is_outlier(remainder["amount"], state["kept"], levels)
-        advanced = F.struct((state["rounds"] + 1).alias("rounds"), remainder.alias("kept"))
-        return F.when(clipping & survives, advanced).otherwise(state)
+    def walk(rows: DataFrame, start: Column) -> DataFrame:
+        state = F.coalesce(F.aggregate("remainders", start, partial(_visit, levels)), start)
+        return rows.select(*SERIES, "all_count", state.alias("state"))
 
-    leg = F.floor((F.col("rank") - 1) / settings.group_rows(remainders.sparkSession))
-    legs = checkpoint(
-        remainders.groupBy(*SERIES, "all_count", leg.alias("leg")).agg(
-            F.sort_array(F.collect_list("remainder"), asc=False).alias("remainders")
-        )
-    )
-    unclipped = F.struct(F.lit(0).alias("rounds"), F.get("remainders", 0).alias("kept"))
-    states = legs.where("leg = 0").select(*SERIES, "all_count", F.aggregate("remainders", unclipped, step).alias("state"))
-    for number in range(1, (legs.agg(F.max("leg")).first()[0] or 0) + 1):
+    unclipped = F.struct(F.lit(0).alias("steps"), F.get("remainders", 0).alias("kept"))
+    states = walk(legs.where(F.col("leg") == 0), unclipped)
+    for number in range(1, last_leg + 1):
         further = legs.where(F.col("leg") == number).select(*SERIES, "remainders")
-        walked = F.coalesce(F.aggregate("remainders", "state", step), "state")
-        states = checkpoint(states.join(further, list(SERIES), "left").select(*SERIES, "all_count", walked.alias("state")))
+        states = checkpoint(walk(states.join(further, list(SERIES), "left"), F.col("state")))
     return states
+
+
+def _visit(levels: AlertLevels, state: Column, remainder: Column) -> Column:
+    """While the top of what is kept is an outlier, the first amount below it that is none ends a step."""
+    kept = state["kept"]
+    ends_step = _is_outlier(kept["amount"], kept, levels) & ~_is_outlier(remainder["amount"], kept, levels)
+    return F.when(ends_step, F.struct((state["steps"] + 1).alias("steps"), remainder.alias("kept"))).otherwise(state)

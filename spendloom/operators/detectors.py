@@ -89,13 +89,15 @@ def adjusted_anomalies(
     adjusted = with_event_multiplier(charges, events, days=costs).withColumn(
         "adjusted_cost", F.col("cost") / (factors.of_day() * F.col("event_multiplier"))
     )
-    baselines = Lookup(
-        adjusted.groupBy(*SERIES)
-        .agg(F.avg("adjusted_cost").alias("mean"), F.stddev_samp("adjusted_cost").alias("deviation"))
-        .where(F.col("deviation") > F.abs("mean") * _ROUNDING_NOISE)
+    mean, deviation = F.avg("adjusted_cost"), F.stddev_samp("adjusted_cost")
+    baselines = adjusted.groupBy(*SERIES).agg(
+        F.count("*").alias("count"),
+        mean.alias("mean"),
+        F.when(deviation > F.abs(mean) * _ROUNDING_NOISE, deviation).alias("deviation"),
     )
     return (
-        baselines.join(adjusted, SERIES)
+        Lookup(baselines, rows_per_key="count")
+        .join(adjusted, SERIES)
         .withColumn("z_score", (F.col("adjusted_cost") - F.col("mean")) / F.col("deviation"))
         .where(levels.is_anomaly("z_score"))
         .select(*CHARGE_KEY, "cost", "adjusted_cost", "z_score", levels.severity("z_score").alias("severity"))

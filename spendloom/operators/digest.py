@@ -1,23 +1,22 @@
 """The spend digest: four short rankings, rendered as the text that a spend report is written from.
 
-Every function takes ``by``, the columns whose values each get a digest of their own: none for the whole
-company, or ``["team"]``. Baselines and labels never look beyond a team, so one pass serves all teams.
+Below, ``by`` names the columns whose values each get a digest of their own: none for the whole company, or
+``team``. Baselines and labels never look beyond a team, so one pass serves all teams.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import ascending, largest_first, present
+from spendloom.functions.columns import ColumnOrName, ascending, largest_first, present, stack
 from spendloom.functions.dates import month_start
 from spendloom.functions.money import dollars, total_cents
-from spendloom.functions.text import change_text, dollar_text, name_text, number_text
+from spendloom.functions.text import change_text, dollar_text, joined_lines, name_text, number_text
 from spendloom.functions.utilization import OVERPROVISIONED
 from spendloom.operators import views
 from spendloom.operators.baselines import CRITICAL
-from spendloom.scaling.groups import top_rows
+from spendloom.scaling.groups import SLICE, OrderedGroups, top_rows
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
@@ -29,122 +28,123 @@ SECTIONS = {
     "waste": "  - No overprovisioned resources",
 }
 
+# The length of each ranking.
+TOP_TEAMS = 3
+TOP_ANOMALIES = 5
+TOP_WASTE = 3
+
 # The form of a line in each section.
 CHANGE_LINE = "  - %s Cost %s"
 TEAM_LINE = "  - %s: %s"
-ANOMALY_LINE = "  - %s / %s: %s (z-score: %s, %s)"
+ANOMALY_LINE = "  - %s / %s: %s (z-score: %s, CRITICAL)"
 WASTE_LINE = "  - %s (%s): avg cost %s/day, utilization %s%%"
 
 
-def latest_month_changes(costs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The monthly trend's rows for the latest month. Teams are left out but not added together."""
-    trend = views.monthly_cost_trend(costs)
-    latest = costs.groupBy(*by).agg(month_start(F.max("date")).alias("month_start"))
-    if by:
-        current = Lookup(latest).join(trend, [*by, "month_start"], "left_semi")
-    else:
-        current = trend.where(F.col("month_start") == latest.scalar())
-    return (
-        current.select(*by, "resource_category", "year_month", "total_cost", "mom_pct_change")
-        .distinct()
-        .orderBy(*ascending(*by, "resource_category"), *largest_first("total_cost", "mom_pct_change"))
-    )
+def latest_month_changes(costs: DataFrame) -> DataFrame:
+    """The monthly trend's different rows for the latest month. Teams are left out but not added together."""
+    order = [*ascending("resource_category"), *largest_first("total_cost", "mom_pct_change")]
+    return _latest_changes(costs, by=()).orderBy(*order)
 
 
-def top_spending_teams(costs: DataFrame, n: int = 3) -> DataFrame:
+def top_spending_teams(costs: DataFrame, n: int = TOP_TEAMS) -> DataFrame:
     """The ``n`` teams with the highest spend of all time."""
     return _top_teams(costs, n, by=()).select("team", "total")
 
 
-def top_critical_anomalies(costs: DataFrame, n: int = 5) -> DataFrame:
+def top_critical_anomalies(costs: DataFrame, n: int = TOP_ANOMALIES) -> DataFrame:
     """The ``n`` costliest critical anomalies of all time."""
     return _top_anomalies(costs, n, by=()).select(*RESOURCE, "cost", "severity", "z_score")
 
 
-def top_overprovisioned(costs: DataFrame, n: int = 3) -> DataFrame:
+def top_overprovisioned(costs: DataFrame, n: int = TOP_WASTE) -> DataFrame:
     """The ``n`` overprovisioned resources with the highest mean charge."""
     return _top_waste(costs, n, by=()).select("resource_name", "team", "avg_daily_cost", "avg_utilization")
 
 
-def digest_lines(
-    costs: DataFrame, by: Sequence[str] = (), *, teams: int = 3, anomalies: int = 5, waste: int = 3
-) -> DataFrame:
-    """The digest with one row per ``section`` and ``line``, plus the columns that :func:`line_order` needs.
-
-    The changes section has a line for nearly every team and category. In this form it stays distributed.
-    """
-    team, name = name_text("team"), name_text("resource_name")
-    parts = [
-        latest_month_changes(costs, by)
-        .where(present("mom_pct_change"))
-        .select(
-            *by,
-            F.lit("changes").alias("section"),
-            F.format_string(CHANGE_LINE, name_text("resource_category"), change_text("mom_pct_change")).alias("line"),
-            F.col("resource_category").alias("heading"),
-            F.col("total_cost").alias("amount"),
-            "mom_pct_change",
-        ),
-        _top_teams(costs, teams, by).select(
-            F.lit("teams").alias("section"),
-            F.format_string(TEAM_LINE, team, dollar_text("total")).alias("line"),
-            F.col("total").alias("amount"),
-            "team",
-        ),
-        _top_anomalies(costs, anomalies, by).select(
-            F.lit("anomalies").alias("section"),
-            F.format_string(
-                ANOMALY_LINE, team, name, dollar_text("cost"), number_text("z_score", 1), "severity"
-            ).alias("line"),
-            F.col("cost").alias("amount"),
-            *CHARGE_KEY,
-        ),
-        _top_waste(costs, waste, by).select(
-            F.lit("waste").alias("section"),
-            F.format_string(
-                WASTE_LINE, name, team, dollar_text("avg_daily_cost"), number_text("avg_utilization", 0)
-            ).alias("line"),
-            F.col("avg_daily_cost").alias("amount"),
-            *RESOURCE,
-        ),
-    ]
-    return reduce(lambda lines, more: lines.unionByName(more, allowMissingColumns=True), parts)
-
-
-def line_order() -> str:
-    """The SQL sort order of the lines within a section. Columns that a section lacks are null in it."""
-    columns = ["heading", "amount DESC", "mom_pct_change", *CHARGE_KEY]
-    return ", ".join(f"{name} NULLS LAST" for name in columns)
-
-
 def spend_digest(costs: DataFrame) -> DataFrame:
     """The company's digest: always four rows of ``section_order``, ``section`` and ``text``."""
-    return _sections(digest_lines(costs), readers=costs.sparkSession.range(0, 1, numPartitions=1).select())
+    the_company = costs.sparkSession.range(0, 1, numPartitions=1).select()
+    return _sections(costs, readers=the_company)
 
 
 def team_digests(costs: DataFrame) -> DataFrame:
     """Four sections for each named team, as if the cost table held that team's charges alone."""
     owned = costs.where(present("team"))
-    return _sections(digest_lines(owned, ["team"]), readers=owned.select("team").distinct())
+    return _sections(owned, readers=owned.select("team").distinct())
+
 
+def digest_lines(costs: DataFrame) -> DataFrame:
+    """The company's digest with one row per numbered line, and none for an empty section.
 
-def _sections(lines: DataFrame, readers: DataFrame) -> DataFrame:
-    """Join each reader's lines into section texts. A row without a line keeps an empty section in place."""
-    names = F.lit(list(SECTIONS))
-    position = F.array_position(names, F.col("section")).cast("int")
+    The changes section has a line for nearly every team and category. Beyond some fifty million of those
+    it no longer fits into one text, whereas this form stays distributed at any size.
+    """
+    lines = _numbered_lines(costs, by=())
+    return lines.select(_section_order().alias("section_order"), "section", "line_no", "line")
+
+
+def _sections(costs: DataFrame, readers: DataFrame) -> DataFrame:
+    """Each reader's section texts. Lines are sorted and joined in slices, which are then put end to end."""
+    by = readers.columns
+    stretches = (
+        _numbered_lines(costs, by)
+        .groupBy(*by, "section", SLICE)
+        .agg(joined_lines("line", order_by="line_no").alias("text"))
+    )
+    every_section = readers.withColumn("section", F.explode(F.lit(list(SECTIONS))))
+    when_empty = F.element_at(F.lit(list(SECTIONS.values())), _section_order())
     return (
-        lines.unionByName(readers.withColumn("section", F.explode(names)), allowMissingColumns=True)
-        .groupBy(*readers.columns, "section")
-        .agg(F.expr(f"listagg(line, '\\n') WITHIN GROUP (ORDER BY {line_order()})").alias("text"))
-        .select(
-            *readers.columns,
-            position.alias("section_order"),
-            "section",
-            F.coalesce("text", F.element_at(F.lit(list(SECTIONS.values())), position)).alias("text"),
-        )
+        stack([stretches, every_section])
+        .groupBy(*by, _section_order().alias("section_order"), "section")
+        .agg(F.coalesce(joined_lines("text", order_by=SLICE), when_empty).alias("text"))
     )
 
 
+def _section_order() -> Column:
+    return F.array_position(F.lit(list(SECTIONS)), F.col("section")).cast("int")
+
+
+def _numbered_lines(costs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All lines in slices. One sort order serves every section, as columns that one lacks are null in it."""
+    order = [*ascending("heading"), *largest_first("amount", "mom_pct_change", *CHARGE_KEY)]
+    sections = OrderedGroups([*by, "section"], order)
+    return sections.with_running_sums(sections.slice_all(_lines(costs, by)), line_no=F.lit(1))
+
+
+def _lines(costs: DataFrame, by: Sequence[str]) -> DataFrame:
+    def section(name: str, rows: DataFrame, line: Column, amount: str, *sort_columns: ColumnOrName) -> DataFrame:
+        described = F.lit(name).alias("section"), line.alias("line"), F.col(amount).alias("amount")
+        return rows.select(*described, *sort_columns)
+
+    team, category, resource = (name_text(name) for name in RESOURCE)
+    change = F.format_string(CHANGE_LINE, category, change_text("mom_pct_change"))
+    spender = F.format_string(TEAM_LINE, team, dollar_text("total"))
+    anomaly = F.format_string(ANOMALY_LINE, team, resource, dollar_text("cost"), number_text("z_score", 1))
+    usage = dollar_text("avg_daily_cost"), number_text("avg_utilization", 0)
+    waste = F.format_string(WASTE_LINE, resource, team, *usage)
+
+    changes = _latest_changes(costs, by).where(present("mom_pct_change"))
+    heading = F.col("resource_category").alias("heading")
+    return stack(
+        [
+            section("changes", changes, change, "total_cost", *by, heading, "mom_pct_change"),
+            section("teams", _top_teams(costs, TOP_TEAMS, by), spender, "total", "team"),
+            section("anomalies", _top_anomalies(costs, TOP_ANOMALIES, by), anomaly, "cost", *CHARGE_KEY),
+            section("waste", _top_waste(costs, TOP_WASTE, by), waste, "avg_daily_cost", *RESOURCE),
+        ]
+    )
+
+
+def _latest_changes(costs: DataFrame, by: Sequence[str]) -> DataFrame:
+    trend = views.monthly_cost_trend(costs)
+    latest = costs.groupBy(*by).agg(month_start(F.max("date")).alias("month_start"))
+    if by:
+        current = Lookup(latest).join(trend, [*by, "month_start"], "left_semi")
+    else:
+        current = trend.where(F.col("month_start") == latest.scalar())
+    return current.select(*by, "resource_category", "year_month", "total_cost", "mom_pct_change").distinct()
+
+
 def _top_teams(costs: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
     totals = costs.groupBy("team").agg(dollars(total_cents()).alias("total"))
     return _first(totals, n, largest_first("total", "team"), by)

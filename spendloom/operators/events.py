@@ -7,9 +7,10 @@ loop. Events are spread over their days instead, so that every match becomes an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero, present
+from spendloom.functions.columns import all_of, or_zero, present
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.scaling.lookup import Lookup, join_on
+from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import SERIES
 
 _PERIOD = ("start_date", "end_date")
@@ -50,15 +51,16 @@ def planned_event_impact(costs: DataFrame, events: DataFrame, baseline_days: int
     Charges are totalled per scope and day first, and events with the same scope and period are measured
     once, so the work does not grow with the number of events that a charge falls under.
     """
-    charges = costs.where(present("date", "cost"))
     first_day = F.date_sub("start_date", baseline_days)
     last_day = F.greatest(F.date_sub("start_date", 1), "end_date")
-    watched = _on_each_day(events.select(*SERIES, *_PERIOD).distinct(), charges, first_day, last_day)
+    periods = events.select(*SERIES, *_PERIOD).distinct()
+    watched = checkpoint(_on_each_day(periods, costs, first_day, last_day))
+    totals = _daily_totals_by_scope(costs.where(present("date", "cost")), watched)
 
     before = F.col("date") < F.col("start_date")
+    # Spark sizes the watched days by the few events behind them, and without the hint might broadcast them.
     measured = (
-        Lookup(_daily_totals_by_scope(charges))
-        .join(watched, [*SERIES, "date"], null_safe=True)
+        join_on(watched, totals.hint("merge"), [*SERIES, "date"], "inner", null_safe=True)
         .groupBy(*SERIES, *_PERIOD)
         .agg(
             F.sum(F.when(~before, F.col("rows"))).alias("event_rows"),
@@ -92,13 +94,23 @@ def _on_each_day(events: DataFrame, days: DataFrame, first: Column, last: Column
     )
 
 
-def _daily_totals_by_scope(charges: DataFrame) -> DataFrame:
-    """``rows`` and ``cents`` per date and each scope that an event can have, with null meaning any."""
+def _daily_totals_by_scope(charges: DataFrame, watched: DataFrame) -> DataFrame:
+    """``rows`` and ``cents`` per date and each scope that an event can have, with null meaning any.
+
+    On a day that none of its own events looks at, a team's charges only count for the company. Dropping
+    its name there lets most charges collapse before the shuffle.
+    """
+    team_days = Lookup(watched.select("team", "date", F.col("team").alias("watched_team")).distinct())
+    days = (
+        team_days.join(charges, ["team", "date"], "left")
+        .groupBy("date", F.col("watched_team").alias("team"), "resource_category")
+        .agg(F.count("*").alias("rows"), total_cents().alias("cents"))
+    )
     scopes = [["date", *SERIES], ["date", "team"], ["date", "resource_category"], ["date"]]
-    team_known, category_known = (present(name) | (F.grouping(name) == 1) for name in SERIES)
+    named_or_any = all_of(present(name) | (F.grouping(name) == 1) for name in SERIES)
     return (
-        charges.groupingSets(scopes, "date", *SERIES)
-        .agg(F.count("*").alias("rows"), total_cents().alias("cents"), (team_known & category_known).alias("known"))
-        .where("known")
-        .drop("known")
+        days.groupingSets(scopes, "date", *SERIES)
+        .agg(F.sum("rows").alias("rows"), F.sum("cents").alias("cents"), named_or_any.alias("is_scope"))
+        .where("is_scope")
+        .drop("is_scope")
     )

@@ -4,14 +4,12 @@ Each part is written from aggregates and short rankings, so the text stays a pag
 every figure in it can be traced to the cost table.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import ColumnOrName, column, largest_first, or_zero, present
+from spendloom.functions.columns import ColumnOrName, column, largest_first, or_zero, present, stack
 from spendloom.functions.money import dollars, dollars_or_zero, percent, total_cents
-from spendloom.functions.text import count_text, dollar_text, number_text
+from spendloom.functions.text import count_text, dollar_text, joined_lines, number_text
 from spendloom.functions.utilization import OVERPROVISIONED, EfficiencyRules
 from spendloom.operators import views
 from spendloom.operators.baselines import CRITICAL
@@ -39,7 +37,8 @@ def spend_narrative(costs: DataFrame, examples: int = 3) -> DataFrame:
     categories = checkpoint(_month_to_date(costs))
     critical = checkpoint(views.unsorted_anomalies(costs).where(F.col("severity") == CRITICAL))
     wasteful = checkpoint(views.utilization_efficiency(costs).where(F.col("efficiency_label") == OVERPROVISIONED))
-    company = categories.agg(F.max("month").alias("month"), *(or_zero(F.sum(name)).alias(name) for name in ("all", "now", "before")))
+    sums = (or_zero(F.sum(name)).alias(name) for name in ("all", "now", "before"))
+    company = categories.agg(F.max("month").alias("month"), *sums)
     lines = [
         *_summary(company, top_spending_teams(costs.where(present("cost")), examples)),
         *_moves(categories, examples),
@@ -48,9 +47,9 @@ def spend_narrative(costs: DataFrame, examples: int = 3) -> DataFrame:
         _one_liner(company, critical, wasteful),
     ]
     return (
-        reduce(DataFrame.unionByName, lines)
+        stack(lines)
         .groupBy("part_order", F.element_at(F.lit(list(HEADINGS)), F.col("part_order")).alias("heading"))
-        .agg(F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY weight DESC, line)").alias("text"))
+        .agg(joined_lines("line", order_by="weight DESC, line").alias("text"))
     )
 
 
@@ -86,18 +85,19 @@ def _named(name: str, otherwise: str) -> Column:
 
 def _trend() -> Column:
     change = percent(F.col("now") - F.col("before"), "before")
-    direction = F.when(change > 0, "more").otherwise("less")
+    size, direction = number_text(F.abs(change), 1), F.when(change > 0, "more").otherwise("less")
     return (
         F.when(F.col("before") <= 0, "with nothing to compare it to in the month before")
         .when(change == 0, "the same as by this point of the month before")
-        .otherwise(F.format_string("%s%% %s than by this point of the month before", number_text(F.abs(change), 1), direction))
+        .otherwise(F.format_string("%s%% %s than by this point of the month before", size, direction))
     )
 
 
 def _summary(company: DataFrame, teams: DataFrame) -> list[DataFrame]:
     overall = F.format_string("Cloud spend on record totals %s.", dollar_text(dollars("all")))
     lately = F.format_string("%s has cost %s so far, %s.", "month", dollar_text(dollars("now")), _trend())
-    spender = F.format_string("- %s is among the biggest spenders, at %s.", _named("team", "Untagged use"), dollar_text("total"))
+    team = _named("team", "Untagged use")
+    spender = F.format_string("- %s is among the biggest spenders, at %s.", team, dollar_text("total"))
     return [
         _say(company, SUMMARY, F.concat_ws(" ", overall, F.when(present("month"), lately))),
         _say(teams, SUMMARY, spender, "total"),
@@ -123,7 +123,7 @@ def _moves(categories: DataFrame, examples: int) -> list[DataFrame]:
 
 def _alerts(critical: DataFrame, examples: int) -> list[DataFrame]:
     totals = critical.agg(F.count("*").alias("count"), (total_cents() - total_cents("baseline_mean")).alias("excess"))
-    opening = F.when(F.col("count") == 0, "No charge was far enough above its usual level to need attention.").otherwise(
+    opening = F.when(F.col("count") == 0, "No charge was unusual enough to need attention.").otherwise(
         F.format_string(
             "We found %s far above the usual level, adding %s. Owners should confirm that these were intended:",
             count_text("count", "charge"),

@@ -22,7 +22,7 @@ def anomalies_vs_events(costs: DataFrame, events: DataFrame, levels: AlertLevels
         .when(levels.is_anomaly(baseline_z_score(cents() / multiplier)), "above_plan")
         .otherwise("explained")
     )
-    anomalies = with_event_multiplier(anomalous_charges(costs, levels), events, days=costs)
+    anomalies = with_event_multiplier(checkpoint(anomalous_charges(costs, levels)), events)
     return anomalies.select(*CHARGE_KEY, "cost", "severity", multiplier, verdict.alias("verdict"))
 
 
@@ -97,6 +97,7 @@ def _spell_links(in_spells: DataFrame) -> DataFrame:
         in_spells.groupBy("resource_name", "date")
         .agg(F.min("spell").alias("target"))
         .withColumn("run", consecutive_days(["resource_name"]))
-        .select("resource_name", "date", F.min("target").over(Window.partitionBy("resource_name", "run")).alias("target"))
+        .withColumn("target", F.min("target").over(Window.partitionBy("resource_name", "run")))
+        .drop("run")
     )
     return Lookup(anchors).join(in_spells, ["resource_name", "date"]).select(F.col("spell").alias("source"), "target")

@@ -7,7 +7,7 @@ A feed record gives the whole new value of its charge key. The one received last
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import all_of, present
+from spendloom.functions.columns import all_of, present, stack
 from spendloom.operators.baselines import AlertLevels, anomalous_charges
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup
@@ -95,17 +95,14 @@ def anomaly_reclassification(costs: DataFrame, updates: DataFrame, levels: Alert
     """
     before = as_versioned(costs)
     after = merge_updates(before, updates)
-    findings = (
-        anomalous_charges(before, levels)
-        .select(*CHARGE_KEY, F.col("z_score").alias("old_z"))
-        .unionByName(
-            anomalous_charges(after, levels).select(*CHARGE_KEY, F.col("z_score").alias("new_z")),
-            allowMissingColumns=True,
-        )
-        .unionByName(updates.where(has_charge_key()).select(*CHARGE_KEY, "update_id"), allowMissingColumns=True)
-    )
+    findings = [
+        anomalous_charges(before, levels).select(*CHARGE_KEY, F.col("z_score").alias("old_z")),
+        anomalous_charges(after, levels).select(*CHARGE_KEY, F.col("z_score").alias("new_z")),
+        updates.where(has_charge_key()).select(*CHARGE_KEY, "update_id"),
+    ]
     return (
-        findings.groupBy(*CHARGE_KEY)
+        stack(findings)
+        .groupBy(*CHARGE_KEY)
         .agg(
             F.coalesce(levels.severity(F.max("old_z")), F.lit("NONE")).alias("old_severity"),
             F.coalesce(levels.severity(F.max("new_z")), F.lit("NONE")).alias("new_severity"),

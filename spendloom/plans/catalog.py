@@ -1,13 +1,12 @@
 """The cost table and its seven views under the names that SQL users and dashboard tools know them by."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero
+from spendloom.functions.columns import or_zero, stack
 from spendloom.functions.money import dollars, total_cents
 from spendloom.functions.utilization import EFFICIENCY_LABELS
 from spendloom.operators import summaries, views
@@ -39,7 +38,8 @@ VIEWS = {
     ),
     "VW_MONTHLY_COST_TREND": View(
         views.monthly_cost_trend,
-        ("month_start", "year_month", "quarter", *SERIES, "total_cost", "avg_utilization", "prev_month_cost", "mom_pct_change"),
+        ("month_start", "year_month", "quarter", *SERIES)
+        + ("total_cost", "avg_utilization", "prev_month_cost", "mom_pct_change"),
     ),
     "VW_TEAM_COST_SHARE": View(
         views.team_cost_share,
@@ -130,8 +130,3 @@ def verify_views(spark: SparkSession) -> DataFrame:
         dollars("table_cents").alias("table_cost"),
         F.when(complete, F.col("view_cents") == F.col("table_cents")).alias("reconciled"),
     )
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, which have the same columns."""
-    return reduce(DataFrame.unionByName, frames)

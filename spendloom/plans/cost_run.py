@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.columns import stack
 from spendloom.functions.money import dollars, total_cents
 from spendloom.plans import catalog
 from spendloom.plans import warehouse as outputs
@@ -54,7 +55,7 @@ def full_cost_run(csv_dir: str, warehouse: Warehouse, run_id: str | None = None)
             write_digest(spark, snapshot_path, warehouse.path(outputs.DIGEST), run_id)
 
     side_by_side(spark, export, condense)
-    return catalog.stack(_control_totals(name, table.read()) for name, table in tables.items())
+    return stack(_control_totals(name, table.read()) for name, table in tables.items())
 
 
 def _define_and_check(costs: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from spendloom.plans import warehouse as outputs
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
-from spendloom.sources.cost_lines import ParsedLines, first_missing_column
-from spendloom.sources.export_files import delivery_id, headers, read_lines
+from spendloom.schema import COST_COLUMNS
+from spendloom.sources.cost_lines import accepted, parse_lines, rejected
+from spendloom.sources.export_files import delivery_id, first_lacking, headers, read_lines
 from spendloom.sources.stored import month_part, part_names
 
+_DELIVERY = ("file_id", "file_name", "landed_at")
+
 
 def reload_deliveries(landing_dir: str, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Absorb some deliveries, in any order and any number of times, and report on all known files.
@@ -67,24 +70,25 @@ def _current_delivery() -> Column:
 
 
 def _with_usable(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    complete = F.bool_and(first_missing_column().isNull())
+    complete = F.bool_and(first_lacking(F.lit(list(COST_COLUMNS))).isNull())
     verdicts = headers(lines).groupBy(delivery_id().alias("file_id")).agg(complete.alias("usable"))
-    return deliveries.select("file_id", "file_name", "landed_at").join(verdicts, "file_id", "left").fillna({"usable": False})
+    return deliveries.select(*_DELIVERY).join(verdicts, "file_id", "left").fillna({"usable": False})
 
 
 def _replace_rows(lines: DataFrame, known: DataFrame, warehouse: Warehouse) -> None:
     """For each name whose current delivery has just arrived, swap its stored rows for that delivery's."""
     current = known.groupBy("file_name").agg(_current_delivery().alias("file_id")).where(present("file_id"))
-    winners = Lookup(known.where("arrived").join(current, "file_id", "left_semi").select("file_id", "file_name", "landed_at"))
+    winners = Lookup(known.where("arrived").join(current, "file_id", "left_semi").select(*_DELIVERY))
     renewed = Lookup(winners.table.select("file_name"))
     part = month_part("landed_at")
     months = part_names(renewed.join(known.where("usable"), ["file_name"], "left_semi"), part)
 
-    parsed = ParsedLines(winners.join(lines, ["file_id"]))
+    parsed = checkpoint(parse_lines(winners.join(lines, ["file_id"])))
     for name, rows in (
-        (outputs.DELIVERED_COSTS, parsed.accepted("file_id", "file_name", "landed_at")),
-        (outputs.REJECTED_DELIVERY_LINES, parsed.rejected()),
+        (outputs.DELIVERED_COSTS, accepted(parsed, *_DELIVERY)),
+        (outputs.REJECTED_DELIVERY_LINES, rejected(parsed)),
     ):
         table = warehouse.table(name)
         table.create_if_missing(rows.schema)
-        table.replace_parts(months, renewed.join(table.read(months), ["file_name"], "left_anti").unionByName(rows), part)
+        other_files = renewed.join(table.read(months), ["file_name"], "left_anti")
+        table.replace_parts(months, other_files.unionByName(rows), part)

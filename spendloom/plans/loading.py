@@ -8,19 +8,20 @@ from spendloom.plans import warehouse as outputs
 from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.lookup import Lookup
-from spendloom.sources.cost_lines import ParsedLines
+from spendloom.scaling.scratch import checkpoint
+from spendloom.sources.cost_lines import accepted, parse_lines, rejected
 from spendloom.sources.export_files import read_lines
 from spendloom.sources.raw_lines import HEADER_NAME, raw_records
 
 
 def load_costs(csv_dir: str, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Replace the cost table by the lines that fit it and the quarantine by the rest; return the table."""
-    parsed = ParsedLines(read_lines(warehouse.spark, csv_dir))
+    parsed = checkpoint(parse_lines(read_lines(warehouse.spark, csv_dir)))
     table, quarantine = warehouse.table(outputs.COSTS), warehouse.table(outputs.REJECTED_LINES)
     side_by_side(
         warehouse.spark,
-        lambda: table.replace(parsed.accepted(), run_id=run_id),
-        lambda: quarantine.replace(parsed.rejected(), run_id=run_id),
+        lambda: table.replace(accepted(parsed), run_id=run_id),
+        lambda: quarantine.replace(rejected(parsed), run_id=run_id),
     )
     return table.read()
 
@@ -37,8 +38,8 @@ def load_raw_costs(csv_dir: str, warehouse: Warehouse) -> DataFrame:
 
 def report_rejected_lines(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine and return the archived lines that a load refuses, with their file's name for the sender."""
-    rejected = ParsedLines(lines, file_key="file_id").rejected()
-    named = Lookup(files.select("file_id", "file_name")).join(rejected, ["file_id"], "left")
+    refused = checkpoint(rejected(parse_lines(lines, file_key="file_id")))
+    named = Lookup(files.select("file_id", "file_name")).join(refused, ["file_id"], "left")
     quarantine = warehouse.table(outputs.SENDER_REPORT)
     quarantine.replace(named.select("file_id", "line_no", "file_name", "reason", "column_name", "line"))
     return quarantine.read()

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start, year_month
@@ -63,9 +63,9 @@ def export_views(
     """
     snapshot = read_parquet_or_stored(spark, snapshot_path)
 
-    def export(name: str) -> tuple[str, int]:
-        return name, exported_view(spark, export_dir, name).replace(VIEWS[name].build(snapshot), run_id=run_id)
+    def export(name: str) -> Column:
+        written = exported_view(spark, export_dir, name).replace(VIEWS[name].build(snapshot), run_id=run_id)
+        return F.struct(F.lit(name).alias("view_name"), F.lit(written).cast("long").alias("row_count"))
 
-    counts = side_by_side(spark, *(partial(export, name) for name in names))
-    rows = (F.struct(F.lit(name).alias("view_name"), F.lit(count).cast("long").alias("row_count")) for name, count in counts)
-    return spark.tvf.inline(F.array(*rows))
+    reports = side_by_side(spark, *(partial(export, name) for name in names))
+    return spark.tvf.inline(F.array(*reports))

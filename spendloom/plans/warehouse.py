@@ -13,9 +13,7 @@ DELIVERED_COSTS = "delivered_cost_data"
 DELIVERIES = "deliveries"
 MONTHLY_TREND = "monthly_cost_trend"
 VERSION_HISTORY = "cost_version_history"
-DIGEST = "reports/digest"
-TEAM_DIGESTS = "reports/team_digests"
-NARRATIVES = "reports/narratives"
+DIGEST = "digest"
 EXPORTS = "exports"
 REJECTED_LINES = "quarantine/rejected_lines"
 REJECTED_DELIVERY_LINES = "quarantine/rejected_delivery_lines"

@@ -33,6 +33,11 @@ def spend_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.write_digest(spark, table_path(data_dir, "cost_data"), new_folder(spark, "digest"))
 
 
+def spend_digest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's digest as numbered lines, for when a section is too long to be one text."""
+    return digest.digest_lines(read_costs(spark, data_dir))
+
+
 def team_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write four digest sections for every team and return them."""
     report_dir = new_folder(spark, "team-digests")

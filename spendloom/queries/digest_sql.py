@@ -73,6 +73,13 @@ def _whole(value: str) -> str:
 
 SPEND_DIGEST = f"SELECT * EXCLUDE (reader) FROM ({_digests('true', 'SELECT true AS reader')})"
 
+SPEND_DIGEST_LINES = f"""
+SELECT section_order, section, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+FROM (SELECT *, string_split(text, chr(10)) AS lines FROM ({SPEND_DIGEST}))
+WHERE text NOT IN ('', '  - No MoM data available', '  - No critical anomalies',
+                   '  - No overprovisioned resources')
+"""
+
 TEAM_DIGESTS = f"""
 SELECT * RENAME (reader AS team)
 FROM ({_digests("team", "SELECT DISTINCT team AS reader FROM cost_data WHERE team IS NOT NULL")})

@@ -35,6 +35,12 @@ def forecast_series_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_forecast(read_costs(spark, data_dir), factors, events)
 
 
+def forecast_coming_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model's forecast of the four weeks that follow the latest charge."""
+    factors, events = read_factors(spark, data_dir), read_events(spark, data_dir)
+    return forecast.forecast_spend(read_costs(spark, data_dir), factors, events)
+
+
 def spend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which a resource's cost settled at a new level."""
     return change_points.spend_change_points(read_costs(spark, data_dir))

@@ -5,6 +5,7 @@ Left to itself, though, Spark cannot estimate an aggregate's size and shuffles t
 learns it, and it does not split a skewed partition when the other side comes straight from an aggregate.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,7 +16,7 @@ from spendloom import settings
 from spendloom.functions.columns import all_of, or_zero
 from spendloom.scaling.scratch import checkpoint
 
-_SLOTS_PER_PARTITION = 64
+_SLOTS_PER_PARTITION = 16
 
 
 class Lookup:
@@ -25,25 +26,64 @@ class Lookup:
     Beyond that both sides are shuffled, and each hot key is spread over as many tasks as it needs.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, *, rows_per_key: str | None = None):
+        """``rows_per_key`` may name a column that counts the rows to be joined, which saves counting them."""
         measured = Observation()
         sizes = F.count("*").alias("rows"), or_zero(F.sum(_row_bytes(table))).alias("bytes")
         self.table = checkpoint(table.observe(measured, *sizes))
         self.rows: int = measured.get["rows"]
-        self.fits_broadcast: bool = measured.get["bytes"] <= settings.broadcast_bytes(table.sparkSession)
+        self._bytes: int = measured.get["bytes"]
+        self._rows_per_key = rows_per_key
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False) -> DataFrame:
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self._bytes <= settings.broadcast_bytes(self.table.sparkSession)
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
+    ) -> DataFrame:
         """``rows`` joined to this table; ``how`` is inner, left, left_semi or left_anti."""
         if self.fits_broadcast:
             return join_on(rows, F.broadcast(self.table), on, how, null_safe=null_safe)
-        return _salted_join(rows, self.table, on, how, null_safe)
+        tasks = self._tasks_per_key(rows, on)
+        # A hash of the row would keep identical rows together, and a random salt would change when a lost
+        # task is run again. The number of the input partition has neither fault.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        joined = join_on(salted, copies.hint(self._strategy()), [*on, "_salt"], how, null_safe=null_safe)
+        return joined.drop("_salt")
+
+    def _strategy(self) -> str:
+        """A hash join, which need not sort the large side, if a task's share of the table fits in memory."""
+        spark = self.table.sparkSession
+        share = self._bytes / settings.shuffle_partitions(spark)
+        return "shuffle_hash" if share <= settings.broadcast_bytes(spark) else "merge"
+
+    def _tasks_per_key(self, rows: DataFrame, on: Sequence[str]) -> Column:
+        """An expression over the keys: how many tasks share the key's rows.
+
+        Keys are counted by hash slot, so the counts are bounded by the number of shuffle partitions and
+        not by the number of keys. A slot is hot if it holds over a quarter of a partition's fair share.
+        """
+        partitions = settings.shuffle_partitions(rows.sparkSession)
+        slot = F.pmod(F.xxhash64(*on), F.lit(partitions * _SLOTS_PER_PARTITION)).cast("int")
+        counted = self.table.groupBy(slot).sum(self._rows_per_key) if self._rows_per_key else rows.groupBy(slot).count()
+        counts = dict(counted.collect())
+        portion = max(sum(counts.values()) / partitions / 4, 1)
+        hot = {number: math.ceil(count / portion) for number, count in counts.items() if count > portion}
+        if not hot:
+            return F.lit(1)
+        tasks = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return F.when(slot.isin(list(hot)), tasks[slot]).otherwise(1)
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
     """An equi-join that keeps the left side's keys and column order, with null equal to null if asked."""
     names = {key: f"_right_{key}" for key in on}
-    matches = (F.col(key).eqNullSafe(F.col(name)) if null_safe else F.col(key) == F.col(name) for key, name in names.items())
-    return left.join(right.withColumnsRenamed(names), all_of(matches), how).drop(*names.values())
+    pairs = ((F.col(key), F.col(name)) for key, name in names.items())
+    matching = all_of(ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in pairs)
+    return left.join(right.withColumnsRenamed(names), matching, how).drop(*names.values())
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -55,32 +95,3 @@ def _row_bytes(table: DataFrame) -> Column:
         if isinstance(field.dataType, varying)
     ]
     return sum(contents, F.lit(8 * (len(table.columns) + 1)))
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    """A shuffle join in which the table's rows for hot keys are copied to several tasks.
-
-    The salt is the input partition's number. A hash of the row would keep identical rows together, and
-    a random number would change when a lost task is run again.
-    """
-    tasks = _tasks_per_key(rows, on)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return join_on(salted, copies.hint("merge"), [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
-
-
-def _tasks_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """An expression over the keys: how many tasks it takes to give none more than a fair share of rows.
-
-    Keys are counted by hash slot, so the counts are bounded by the number of shuffle partitions and not
-    by the number of keys, and fewer slots than partitions can be above the fair share.
-    """
-    partitions = settings.shuffle_partitions(rows.sparkSession)
-    slot = F.pmod(F.xxhash64(*on), F.lit(partitions * _SLOTS_PER_PARTITION)).cast("int")
-    counts = dict(rows.groupBy(slot).count().collect())
-    fair_share = -(-sum(counts.values()) // partitions)
-    hot = {number: -(-count // fair_share) for number, count in counts.items() if count > fair_share}
-    if not hot:
-        return F.lit(1)
-    tasks = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(slot.isin(list(hot)), tasks[slot]).otherwise(1)

@@ -11,29 +11,34 @@ from pyspark.sql import functions as F
 
 from spendloom.scaling.groups import OrderedGroups, split_by_group_size
 from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.scratch import checkpoint
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """The keys and the ``median`` of their values. Neither keys nor values may be null."""
     small, large = split_by_group_size(rows.select(*keys, value.alias("value")), keys)
     result = _sorted_values(small, keys).select(*keys, _middle("values").alias("median"))
-    return result if large is None else result.unionByName(_sliced_medians(large, keys))
+    if large is None:
+        return result
+    return result.unionByName(_sliced_medians(large.withColumn("count", F.lit(1)), keys))
 
 
 def medians_and_deviations(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """As :func:`medians`, plus ``deviation``: the median distance of the values from their median."""
     small, large = split_by_group_size(rows.select(*keys, value.alias("value")), keys)
+    distances = F.transform("values", lambda item: F.abs(item - F.col("median")))
     result = (
         _sorted_values(small, keys)
         .withColumn("median", _middle("values"))
-        .withColumn("distances", F.sort_array(F.transform("values", lambda item: F.abs(item - F.col("median")))))
+        .withColumn("distances", F.sort_array(distances))
         .select(*keys, "median", _middle("distances").alias("deviation"))
     )
     if large is None:
         return result
-    centred = Lookup(_sliced_medians(large, keys)).join(large, keys).withColumnRenamed("median", "centre")
-    distances = centred.withColumn("value", F.abs(F.col("value") - F.col("centre")))
-    return result.unionByName(_sliced_medians(distances, [*keys, "centre"]).toDF(*keys, "median", "deviation"))
+    counts = checkpoint(large.groupBy(*keys, "value").count())
+    centres = Lookup(_sliced_medians(counts, keys).withColumnRenamed("median", "centre"))
+    centred = centres.join(counts, keys).withColumn("value", F.abs(F.col("value") - F.col("centre")))
+    return result.unionByName(_sliced_medians(centred, [*keys, "centre"]).toDF(*result.columns))
 
 
 def _sorted_values(small_groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,10 +50,10 @@ def _middle(sorted_values: str) -> Column:
     return (F.get(sorted_values, F.shiftright(size - 1, 1)) + F.get(sorted_values, F.shiftright(size, 1))) / 2
 
 
-def _sliced_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sliced_medians(value_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean of the one or two values that have at most half of the group on either side."""
     groups = OrderedGroups(keys, ["value"])
-    counts = groups.slice_all(rows.groupBy(*keys, "value").count())
+    counts = groups.slice_all(value_counts.groupBy(*keys, "value").agg(F.sum("count").alias("count")))
     halves = Lookup(counts.groupBy(*keys).agg((F.sum("count") / 2).alias("half")))
     ranked = halves.join(groups.with_running_sums(counts, reached="count"), keys)
     in_the_middle = F.col("half").between(F.col("reached") - F.col("count"), F.col("reached"))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import csv_fields
+from spendloom.functions.columns import computed_once
 from spendloom.functions.money import round_to_cents
-from spendloom.scaling.lookup import Lookup
 from spendloom.schema import COST_COLUMNS
-from spendloom.sources.export_files import headers, record_lines
+from spendloom.sources.export_files import headers, placed_records
 
 
 def _as_cost(text: Column) -> Column:
@@ -27,62 +27,48 @@ _READERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def first_missing_column() -> Column:
-    """The first cost column that the row's ``header`` does not name; null if it names all nine."""
-    return F.get(F.array_except(F.lit(list(COST_COLUMNS)), F.coalesce("header", F.array())), 0)
-
-
-class ParsedLines:
-    """The records among ``lines``, each read by the header of its own file.
+def parse_lines(lines: DataFrame, file_key: str = "source") -> DataFrame:
+    """Each record among the lines, typed and judged, for :func:`accepted` and :func:`rejected` to divide.
 
     ``lines`` has ``line_no``, ``line`` and the column ``file_key`` that tells its files apart. Columns
     bind by exact name, extra ones are dropped, and nothing is trimmed or deduplicated.
     """
-
-    def __init__(self, lines: DataFrame, file_key: str = "source"):
-        self._origin = [name for name in lines.columns if name != "line"]
-        layouts = headers(lines, file_key).select(
-            file_key,
-            F.size("header").alias("width"),
-            first_missing_column().alias("missing"),
-            F.array(*(F.array_position("header", name).cast("int") - 1 for name in COST_COLUMNS)).alias("positions"),
-        )
-        texts = {
-            name: csv_fields.field_value(F.get("fields", F.col("positions")[index]))
-            for index, name in enumerate(COST_COLUMNS)
-        }
-        misfits = (F.when(F.isnull(name) & F.isnotnull(f"{name}_text"), name) for name in _READERS)
-        self._records = (
-            Lookup(layouts)
-            .join(record_lines(lines), [file_key], "left")
-            .withColumns({f"{name}_text" if name in _READERS else name: text for name, text in texts.items()})
-            .withColumns({name: read(F.col(f"{name}_text")) for name, read in _READERS.items()})
-            .withColumn("missing", F.when(F.isnull("positions"), COST_COLUMNS[0]).otherwise(F.col("missing")))
-            .withColumn("malformed", ~F.array_size("fields").eqNullSafe(F.col("width")))
-            .withColumn("misfit", F.coalesce(*misfits))
-            .select(*self._origin, "line", F.inline(F.array(F.struct(*COST_COLUMNS, *self._verdict()))))
-        )
-
-    @staticmethod
-    def _verdict() -> tuple[Column, Column]:
-        missing, malformed, misfit = F.col("missing"), F.col("malformed"), F.col("misfit")
-        reason = F.when(missing.isNotNull(), "missing_column").when(malformed, "malformed").when(misfit.isNotNull(), "bad_value")
-        return reason.alias("reason"), F.coalesce(missing, F.when(~malformed, misfit)).alias("column_name")
-
-    def accepted(self, *origin: str) -> DataFrame:
-        """The nine cost columns of every line that fits, followed by the named columns of ``lines``."""
-        return self._records.where(F.isnull("reason")).select(*COST_COLUMNS, *origin)
-
-    def rejected(self) -> DataFrame:
-        """Every other line, with the first ``reason`` that applies and the first ``column_name`` at fault.
-
-        The reasons are ``missing_column``, ``malformed`` (quotes or field count) and ``bad_value``.
-        """
-        return self._records.where(F.isnotnull("reason")).select(*self._origin, "reason", "column_name", "line")
+    records = placed_records(lines, headers(lines, file_key), COST_COLUMNS)
+    texts = records.withColumns({name: F.get("values", index) for index, name in enumerate(COST_COLUMNS)})
+    typed = computed_once(texts.drop("values")).withColumns(
+        {f"has_{name}": F.isnotnull(name) for name in _READERS}
+        | {name: read(F.col(name)) for name, read in _READERS.items()}
+    )
+    misfit = F.coalesce(*(F.when(F.col(f"has_{name}") & F.isnull(name), name) for name in _READERS))
+    reason = (
+        F.when(F.isnotnull("lacking"), "missing_column")
+        .when(F.col("malformed"), "malformed")
+        .when(misfit.isNotNull(), "bad_value")
+    )
+    return computed_once(typed).select(
+        *COST_COLUMNS,
+        *(name for name in lines.columns if name != "line"),
+        reason.alias("reason"),
+        F.coalesce("lacking", F.when(~F.col("malformed"), misfit)).alias("column_name"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+    )
+
+
+def accepted(parsed: DataFrame, *origin: str) -> DataFrame:
+    """The nine cost columns of every line that fits, followed by the named columns of its line."""
+    return parsed.where(F.isnull("reason")).select(*COST_COLUMNS, *origin)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Every other line, with the first ``reason`` that applies and the first ``column_name`` at fault.
+
+    The reasons are ``missing_column``, ``malformed`` (quotes or field count) and ``bad_value``.
+    """
+    return parsed.where(F.isnotnull("reason")).drop(*COST_COLUMNS)
 
 
 def normalize_costs(rows: DataFrame) -> DataFrame:
-    """Any DataFrame that has the nine cost columns as a cost table. A value that does not fit is an error."""
+    """Any DataFrame with the nine cost columns as a cost table. A value that does not fit is an error."""
 
     def typed(name: str) -> Column:
         text = F.col(name).cast("string")

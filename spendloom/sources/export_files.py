@@ -4,10 +4,13 @@ Files are read as plain text, which Spark splits by byte range, so one huge expo
 tasks like any other input. Each line then finds its own file's header by a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.csv_fields import header_names, split_fields
+from spendloom.functions.columns import computed_once
+from spendloom.functions.csv_fields import field_value, header_names, split_fields
 from spendloom.scaling.groups import up_to_this_row
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
@@ -53,11 +56,32 @@ def headers(lines: DataFrame, file_key: str = "source") -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(file_key, header_names("line").alias("header"))
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor empty, with their ``fields``; null ones if malformed."""
+def placed_records(lines: DataFrame, file_headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines that are neither a header nor empty, each read by its own file's row of :func:`headers`.
+
+    ``values`` has the text under each of ``names``, null where it is missing. ``lacking`` is the first of
+    the names that the header does not have. ``malformed`` marks bad quotes or a wrong number of fields.
+    """
+    file_key, wanted = file_headers.columns[0], F.lit(list(names)).cast("array<string>")
+    layouts = file_headers.select(
+        file_key,
+        F.array_size("header").alias("width"),
+        F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
+        first_lacking(wanted).alias("lacking"),
+    )
     records = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    # Behind a generator the line is split once, where a projection would be copied into every filter on it.
-    return records.withColumn("fields", F.explode(F.array(split_fields("line"))))
+    laid_out = Lookup(layouts).join(records, [file_key], "left")
+    return computed_once(laid_out.withColumn("fields", split_fields("line"))).select(
+        *lines.columns,
+        F.transform("positions", lambda position: field_value(F.get("fields", position))).alias("values"),
+        F.when(F.isnull("positions"), F.get(wanted, 0)).otherwise(F.col("lacking")).alias("lacking"),
+        F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)).alias("malformed"),
+    )
+
+
+def first_lacking(names: Column) -> Column:
+    """The first of an array of names that the row's ``header`` does not have; null if it has them all."""
+    return F.get(F.array_except(names, F.coalesce("header", F.array())), 0)
 
 
 def delivery_id() -> Column:
@@ -65,7 +89,7 @@ def delivery_id() -> Column:
 
     A delivery is such a folder. It holds one CSV file, or several that each have the header.
     """
-    return F.regexp_extract("source", r".*/file_id=(-?\d+)/", 1).try_cast("long")
+    return F.regexp_extract("source", r"/file_id=(-?\d+)/", 1).try_cast("long")
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:

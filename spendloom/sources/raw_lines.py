@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import csv_fields
-from spendloom.scaling.lookup import Lookup
-from spendloom.sources.export_files import headers, record_lines
+from spendloom.scaling.scratch import checkpoint
+from spendloom.sources.export_files import headers, placed_records
 
 MAX_COLUMNS = 10_000
 HEADER_NAME = "header_name"
@@ -21,19 +21,17 @@ def raw_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each column keeps its exact header name in its metadata, under ``header_name``.
     """
-    file_headers = Lookup(headers(lines))
-    records = file_headers.join(record_lines(lines), ["source"], "left")
-    well_formed = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
+    file_headers = checkpoint(headers(lines))
+    names = _all_names(file_headers)
+    records = placed_records(lines, file_headers, names)
+    values = records.where(~F.col("malformed")).select("values")
 
-    names = _all_names(file_headers.table)
-    types = _infer_types(records.where(well_formed))
+    types = _infer_types(values)
     columns = [
-        csv_fields.field_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
-        .cast(types.get(name, "string"))
-        .alias(stored_name, metadata={HEADER_NAME: name})
-        for name, stored_name in zip(names, _storable_names(names))
+        F.col("values")[index].cast(types.get(index, "string")).alias(stored_name, metadata={HEADER_NAME: name})
+        for index, (name, stored_name) in enumerate(zip(names, _storable_names(names)))
     ]
-    return records.where(well_formed).select(*columns), records.where(~well_formed).select(*lines.columns)
+    return values.select(*columns), records.where("malformed").select(*lines.columns)
 
 
 def _all_names(file_headers: DataFrame) -> list[str]:
@@ -45,15 +43,12 @@ def _all_names(file_headers: DataFrame) -> list[str]:
     return [row.name for row in found]
 
 
-def _infer_types(records: DataFrame) -> dict[str, str]:
-    """The type of each column that has any value."""
-    values = (
-        records.select(F.inline(F.arrays_zip("header", "fields")))
-        .select("header", csv_fields.field_value(F.col("fields")).alias("value"))
-        .where(F.isnotnull("value"))
-    )
-    fitting = (F.when(F.bool_and(read(F.col("value")).isNotNull()), name) for name, read in _CANDIDATE_TYPES.items())
-    return dict(values.groupBy("header").agg(F.coalesce(*fitting, F.lit("string"))).collect())
+def _infer_types(values: DataFrame) -> dict[int, str]:
+    """The type of each column that has any value, by the column's index."""
+    fits = {name: read(F.col("value")).isNotNull() for name, read in _CANDIDATE_TYPES.items()}
+    first_fitting = F.coalesce(*(F.when(F.bool_and(fit), name) for name, fit in fits.items()), F.lit("string"))
+    cells = values.select(F.posexplode("values").alias("index", "value")).where(F.isnotnull("value"))
+    return dict(cells.groupBy("index").agg(first_fitting).collect())
 
 
 def _storable_names(names: Sequence[str]) -> list[str]:

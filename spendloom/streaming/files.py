@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from spendloom.functions.columns import or_zero
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.plans.concurrency import side_by_side
+from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import COST_SCHEMA
-from spendloom.sources.cost_lines import ParsedLines
+from spendloom.sources.cost_lines import accepted, parse_lines, rejected
 from spendloom.sources.export_files import delivery_id, number_lines
 from spendloom.streaming.job import StreamJob
 
@@ -27,11 +28,12 @@ class LandedFiles(StreamJob):
         self.quarantine = self._table("rejected_lines", StructType.fromDDL(_REJECTED_COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed, part = ParsedLines(number_lines(batch).withColumn("file_id", delivery_id())), f"batch-{batch_id}"
+        parsed = checkpoint(parse_lines(number_lines(batch).withColumn("file_id", delivery_id())))
+        part = f"batch-{batch_id}"
         side_by_side(
             self.spark,
-            lambda: self.costs.put_part(part, parsed.accepted("file_id")),
-            lambda: self.quarantine.put_part(part, parsed.rejected()),
+            lambda: self.costs.put_part(part, accepted(parsed, "file_id")),
+            lambda: self.quarantine.put_part(part, rejected(parsed)),
         )
 
     def report(self, deliveries: DataFrame) -> DataFrame:

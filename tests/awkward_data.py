@@ -11,8 +11,8 @@ import random
 from spendloom.schema import COST_COLUMNS
 from tests.builders import charge, day, hour, update
 
-PLANNED_TEAMS = ["atlas", 'north, "east"', "café", "開発", "\U0001f680 launch", "Ａ", "idle plan"]
-TEAMS = [*PLANNED_TEAMS[:-1], " atlas", "ATLAS ", "café", "rogue", ""]
+PLANNED_TEAMS = ["atlas", 'north, "east"', "café", "開発", "\U0001f680 launch", "\uff21", "idle plan"]
+TEAMS = [*PLANNED_TEAMS[:-1], " atlas", "ATLAS ", "cafe\u0301", "rogue", ""]
 CATEGORIES = ["Compute", "Storage", "Queue"]
 NAMES = ["vm-1", "shared-gateway", "x" * 1200, 'disk "old", 2']
 

@@ -18,7 +18,13 @@ def spark(tmp_path_factory) -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs are quickest with little memory per task and the JVM's simple compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -30,7 +30,8 @@ def incidents_by_hand(anomalies: list[tuple]) -> list[tuple]:
     while unassigned:
         members = [unassigned.pop(0)]
         for date, team, _, name, _ in members:
-            linked = [row for row in unassigned if abs((row[0] - date).days) <= 1 and (row[1] == team or row[3] == name)]
+            related = (row for row in unassigned if row[1] == team or row[3] == name)
+            linked = [row for row in related if abs((row[0] - date).days) <= 1]
             unassigned = [row for row in unassigned if row not in linked]
             members += linked
         dates, teams, _, _, amounts = zip(*members)

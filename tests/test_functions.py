@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendloom.functions import csv_fields, dates, moments, money, text
-from tests.builders import frame, spark_settings
+from tests.builders import day, frame, spark_settings
 
 VALUE = "value"
 
@@ -53,7 +53,8 @@ def test_quotients_round_exactly(spark, either_sql_mode):
 
 
 def test_percentages_survive_totals_near_the_limit_of_64_bits(spark):
-    assert evaluate(spark, money.rounded_percent(VALUE, F.lit(8 * 10**18)), [10**18, -4 * 10**14], "long") == [12.5, -0.01]
+    share = money.rounded_percent(VALUE, F.lit(8 * 10**18))
+    assert evaluate(spark, share, [10**18, -4 * 10**14], "long") == [12.5, -0.01]
 
 
 def test_doubles_round_by_their_binary_value_and_never_to_negative_zero(spark):
@@ -91,12 +92,13 @@ def test_an_hour_that_the_session_zone_skips_is_still_an_hour(spark):
 
 def test_fields_split_as_the_csv_module_wrote_them(spark):
     rng = random.Random(2)
-    records = [["".join(rng.choices('a,"\\ é', k=rng.randint(0, 5))) for _ in range(rng.randint(1, 5))] for _ in range(500)]
+    texts = ["".join(rng.choices('a,"\\ é', k=rng.randint(0, 5))) for _ in range(1500)]
+    records = [rng.sample(texts, rng.randint(1, 5)) for _ in range(500)]
     records.append(['"' * 100_000, "x" * 100_000])
     written = io.StringIO()
     for record in records:
         csv.writer(written, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
-    fields = F.transform(csv_fields.split_fields(VALUE), csv_fields.unquote)
+    fields = csv_fields.split_fields(VALUE)
     assert evaluate(spark, fields, written.getvalue().splitlines(), "string") == records
 
 
@@ -112,7 +114,7 @@ def test_lines_with_stray_quotes_have_no_fields(spark):
         (csv_fields.as_bigint, {"+7": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "1.0", "1 "]),
         (csv_fields.as_rounded_int, {"64.5": 64, "65.5": 66, "2147483647.4": 2**31 - 1}, ["2147483647.5", "1e999"]),
         (csv_fields.as_boolean, {"True": True, "fALSE": False}, ["yes", "1", "t", "true "]),
-        (csv_fields.as_date, {"2024-02-29": datetime.date(2024, 2, 29)}, ["2025-02-29", "2025-4-1", "2025", "0000-01-01"]),
+        (csv_fields.as_date, {"2024-02-29": day("2024-02-29")}, ["2025-02-29", "2025-4-1", "2025", "0000-01-01"]),
     ],
 )
 def test_values_are_read_strictly(spark, either_sql_mode, read, fitting, misfitting):

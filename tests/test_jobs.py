@@ -81,7 +81,7 @@ def test_a_stopped_publication_leaves_the_previous_snapshot(spark, warehouse, mo
     assert all(f"/{outputs.SNAPSHOT}/" in file for file in snapshot.inputFiles())
 
 
-def test_exports_read_back_as_the_views_and_are_replaced_by_the_next(spark, awkward_dir, empty_dir, tmp_path, as_if_huge):
+def test_exports_read_back_as_the_views_and_get_replaced(spark, awkward_dir, empty_dir, tmp_path, as_if_huge):
     export_dir, costs = tmp_path / "not" / "there" / "yet", read_costs(spark, awkward_dir)
     publishing.export_views(spark, table_path(awkward_dir, "cost_data"), export_dir)
     for name, view in catalog.VIEWS.items():
@@ -143,5 +143,6 @@ def test_an_upsert_rewrites_only_its_months_and_all_of_them_or_none(spark, wareh
         incremental.upsert_updates(updates, warehouse)
     assert_rows(table.read().drop("update_id", "received_at"), rows)
 
-    assert_rows(incremental.upsert_updates(updates, warehouse).select("cost", "update_id"), [(1, None), (None, 7), (6, 9)])
+    merged = incremental.upsert_updates(updates, warehouse)
+    assert_rows(merged.select("cost", "update_id"), [(1, None), (None, 7), (6, 9)])
     assert table.folders()["2024-01"] == january

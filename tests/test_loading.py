@@ -39,7 +39,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
     folder = write_files(tmp_path, {"long.csv": lines, "nested/short.csv": lines[:3]})
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
         numbered = read_lines(spark, folder)
-    expected = [("long.csv", *line) for line in enumerate(lines, 1)] + [("short.csv", *line) for line in enumerate(lines[:3], 1)]
+    expected = [("long.csv", *line) for line in enumerate(lines, 1)]
+    expected += [("short.csv", *line) for line in enumerate(lines[:3], 1)]
     assert_rows(numbered.select(file_name(), "line_no", "line"), expected)
 
 
@@ -80,7 +81,7 @@ def test_lines_that_do_not_fit_are_quarantined_with_place_and_reason(tmp_path, w
 
 
 def test_compressed_files_byte_order_marks_and_windows_line_ends_load(tmp_path, warehouse):
-    folder, content = tmp_path / "in", f"﻿{HEADER}\r\n{GOOD}\r\n".encode()
+    folder, content = tmp_path / "in", f"\ufeff{HEADER}\r\n{GOOD}\r\n".encode()
     folder.mkdir()
     (folder / "a.csv").write_bytes(content)
     (folder / "b.csv.gz").write_bytes(gzip.compress(content))
@@ -122,7 +123,8 @@ def test_raw_load_of_an_empty_folder_has_no_columns(tmp_path, warehouse):
 
 
 def test_any_frame_can_be_normalized_but_no_misfit_becomes_null(spark):
-    loose = costs_of(spark, [charge()]).withColumns({"cost": F.lit(2.005), "utilization": F.lit("NA"), "zone": F.lit(1)})
+    untidy = {"cost": F.lit(2.005), "utilization": F.lit("NA"), "zone": F.lit(1)}
+    loose = costs_of(spark, [charge()]).withColumns(untidy)
     assert_rows(normalize_costs(loose), [charge(2.01, utilization=None)])
     with pytest.raises(PySparkException, match="utilization cannot hold the value high"):
         normalize_costs(loose.withColumn("utilization", F.lit("high"))).collect()
@@ -140,7 +142,8 @@ class TestDeliveries:
 
     def deliver(self, warehouse, folder, *ids):
         files = {f"file_id={number}/export.csv": self.DELIVERIES[number][2] for number in ids}
-        listed = frame(warehouse.spark, [(number, *self.DELIVERIES[number][:2]) for number in ids], INPUT_SCHEMAS["cost_files"])
+        entries = [(number, *self.DELIVERIES[number][:2]) for number in ids]
+        listed = frame(warehouse.spark, entries, INPUT_SCHEMAS["cost_files"])
         return reload_deliveries(write_files(folder, files | {"unlisted.csv": [HEADER, GOOD]}), listed, warehouse)
 
     @pytest.mark.parametrize("batches", list(permutations([(1, 5), (2, 6), (3, 4)]))[::3])

@@ -176,7 +176,8 @@ class TestUtilizationEstimates:
         assert original == again
 
     def test_without_any_reading_the_estimate_is_half(self, spark):
-        result = estimate_utilization(costs_of(spark, [charge(None, utilization=None), charge(5.0, 1, utilization=255)]))
+        rows = [charge(None, utilization=None), charge(5.0, 1, utilization=255)]
+        result = estimate_utilization(costs_of(spark, rows))
         assert_rows(result.select("measured", "naive", "estimate"), [(None, 50.0, 50.0)] * 2)
 
 
@@ -231,8 +232,8 @@ class TestOutlierScores:
             demand, weekend = rng.gauss(0, 1), date % 7 >= 5
             cost = (100 if weekend else 500) * math.exp(0.15 * demand) * (4 if 200 <= date <= 204 else 1)
             rows[date] = (round(cost, 2), round((30 if weekend else 60) + 8 * demand + rng.gauss(0, 1)))
-        faults = {48: (500.0, None), 100: (500.0, 5), 150: (620.0, 48)}
-        costs = costs_of(spark, [charge(cost, date, utilization=load) for date, (cost, load) in (rows | faults).items()])
+        rows |= {48: (500.0, None), 100: (500.0, 5), 150: (620.0, 48)}
+        costs = costs_of(spark, [charge(cost, date, utilization=load) for date, (cost, load) in rows.items()])
         events = frame(spark, [(1, day(200), day(204), None, None, 4.0)], INPUT_SCHEMAS["planned_events"])
         highest = learned_outlier_scores(costs, events).orderBy(F.desc("outlier_score")).limit(3)
         assert_rows(

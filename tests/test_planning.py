@@ -106,14 +106,15 @@ def test_a_mark_is_reached_on_the_cent_and_a_credit_does_not_undo_it(spark, tmp_
 @pytest.mark.parametrize(("as_of", "forecast"), [("2024-02-10", 310.0), ("2024-02-29", 100.0)])
 def test_month_end_forecast_allows_for_events_still_to_come(spark, tmp_path, as_of, forecast):
     plan = plan_of(spark, tmp_path, planned_events=[event("2024-02-29", "2024-03-05", 3.0)])
-    result = budget.month_end_forecast(costs_of(spark, [charge(100.0, as_of), charge(7.0, 0)]), plan.factors, plan.events)
+    costs = costs_of(spark, [charge(100.0, as_of), charge(7.0, 0)])
+    result = budget.month_end_forecast(costs, plan.factors, plan.events)
     assert_rows(result, [("atlas", "Compute", day(as_of), 100.0, forecast)])
 
 
 def test_misspelt_teams_are_told_from_unplanned_ones(spark):
     rates = frame(spark, [("café", "Compute", 1.0), ("CAFÉ", "Compute", 1.0)], INPUT_SCHEMAS["base_rates"])
-    rows = [charge(team=team) for team in ("café", " Café ", "cafe", None)]
+    rows = [charge(team=team) for team in ("café", " Cafe\u0301 ", "cafe", None)]
     assert_rows(
         budget.unplanned_spend(costs_of(spark, rows), rates).select("team", "reason", "suggested_team"),
-        [(" Café ", "misspelt", "CAFÉ"), ("cafe", "unplanned", None), (None, "untagged", None)],
+        [(" Cafe\u0301 ", "misspelt", "CAFÉ"), ("cafe", "unplanned", None), (None, "untagged", None)],
     )

@@ -25,8 +25,8 @@ CHARGES = [
 
 
 def test_digest_wording_order_and_rounding(spark):
-    sections = [(row.section, row.text.splitlines()) for row in sorted(digest.spend_digest(costs_of(spark, CHARGES)).collect())]
-    assert sections == [
+    sections = sorted(digest.spend_digest(costs_of(spark, CHARGES)).collect())
+    assert [(row.section, row.text.splitlines()) for row in sections] == [
         ("changes", [f"  - Compute Cost {change}%" for change in ("+10.2", "0.0", "-0.0", "-3.9")]),
         ("teams", ["  - spiky: $11,738", "  - f: $5,000", "  - None: $2,401"]),
         ("anomalies", ["  - spiky / None: $10,638 (z-score: 3.2, CRITICAL)"]),

@@ -27,7 +27,8 @@ def skewed(spark):
 
 @pytest.fixture
 def labels(spark):
-    return frame(spark, [("hot", 1), (None, 2), ("unused", 3), *((str(n), n) for n in range(200))], "key string, label int")
+    rows = [("hot", 1), (None, 2), ("unused", 3), *((str(number), number) for number in range(200))]
+    return frame(spark, rows, "key string, label int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -66,7 +67,11 @@ def test_sliced_windows_match_whole_ones(as_if_huge, skewed, slicing):
 
 def test_medians_are_exact_for_groups_of_any_size(spark, any_size):
     rng = random.Random(3)
-    groups = {f"{size} of {kinds}": [rng.randint(-kinds, kinds) for _ in range(size)] for size in (1, 2, 25, 26, 900, 901) for kinds in (0, 2, 10**6)}
+    groups = {
+        f"{size} within {reach}": [rng.randint(-reach, reach) for _ in range(size)]
+        for size in (1, 2, 25, 26, 900, 901)
+        for reach in (0, 2, 10**6)
+    }
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, amount long")
     centres = {key: median(values) for key, values in groups.items()}
     expected = [(key, centre, median(abs(value - centre) for value in groups[key])) for key, centre in centres.items()]

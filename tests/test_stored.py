@@ -61,7 +61,7 @@ def test_only_a_created_table_can_be_read(table):
 @pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=lambda file_format: file_format.name)
 def test_awkward_values_read_back_unchanged(spark, tmp_path, file_format):
     names = ["a,b", '"', 'say "hi"', " padded ", "", None, "NA", "null", "back\\slash\\", "#1", "two\nlines", "a\r\nb"]
-    rows = [charge(123456789.01, name=name) for name in (*names, "café 開発", "x" * 5000)]
+    rows = [charge(123456789.01, name=name) for name in (*names, "cafe\u0301 開発", "x" * 5000)]
     rows += [(None,) * len(COST_COLUMNS), charge(-0.01, "0001-01-01"), charge(1 / 3)]
     table = StoredTable(spark, tmp_path, file_format)
     table.replace(costs_of(spark, rows))

@@ -49,7 +49,7 @@ def feed(data_dir: Path, name: str, records) -> None:
 
 
 @pytest.mark.parametrize("name", OUTCOMES)
-def test_shuffled_batches_and_a_crash_between_two_writes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_a_crash_between_writes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     attribute, extra_columns, sql = OUTCOMES[name]
     records = read_updates(spark, awkward_dir).collect()
 
@@ -108,7 +108,8 @@ def test_a_restart_keeps_the_baselines_of_the_first_start(spark, tmp_path):
     AnomalyAlerts(spark, tmp_path, costs_of(spark, [charge(9.0), charge(10.0), charge(11.0)]))
     job = AnomalyAlerts(spark, tmp_path, costs_of(spark, [charge(1.0), charge(900.0)]))
     job.apply(updates_of(spark, [update(1, 0, 12.0), update(2, 0, 13.0), update(3, 0, 13.01)]), 0)
-    assert_rows(job.alerts.read().select("update_id", "z_score", "severity"), [(2, 3.0, "WARNING"), (3, 3.01, "CRITICAL")])
+    alerts = job.alerts.read().select("update_id", "z_score", "severity")
+    assert_rows(alerts, [(2, 3.0, "WARNING"), (3, 3.01, "CRITICAL")])
 
 
 def test_a_job_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):

@@ -99,7 +99,8 @@ def test_efficiency_limits_can_be_chosen(spark):
 
 
 def test_rows_without_a_cost_are_counted_but_not_averaged(spark):
-    comparison = views.weekend_vs_weekday(costs_of(spark, [charge(10.0), charge(None), charge(0.01, 5), charge(0.02, 6)]))
+    rows = [charge(10.0), charge(None), charge(0.01, 5), charge(0.02, 6)]
+    comparison = views.weekend_vs_weekday(costs_of(spark, rows))
     assert_rows(comparison.drop("team", "resource_category"), [(False, 10.0, 10.0, 2), (True, 0.02, 0.03, 2)])
 
 
