@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom import settings
 from spendloom.functions.columns import present
 from spendloom.functions.dates import SATURDAY
 from spendloom.functions.money import total_cents
@@ -13,6 +12,9 @@ from spendloom.operators.spending_plan import WEEKDAYS
 from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
+_FEWEST_TASKS = 8
+_PROFILES_PER_TASK = 500_000
+
 
 def weekly_profiles(costs: DataFrame, min_rows: int = 8) -> DataFrame:
     """Each resource's ``profile``: its mean positive charge per weekday, relative to the mean of the seven.
@@ -33,22 +35,28 @@ def weekly_profiles(costs: DataFrame, min_rows: int = 8) -> DataFrame:
 
 def cluster_weekly_profiles(costs: DataFrame, clusters: int = 4, min_rows: int = 8, seed: int = 0) -> DataFrame:
     """Each resource's ``weekend_level`` and k-means ``cluster``. Cluster 0 has the quietest weekends."""
-    partitions = settings.shuffle_partitions(costs.sparkSession)
-    # The seeded start of k-means follows the order of the rows, so that order is fixed first.
-    profiles = checkpoint(
-        weekly_profiles(costs, min_rows).repartition(partitions, *RESOURCE).sortWithinPartitions(*RESOURCE)
-    )
-    cluster = F.lit(0)
-    if not profiles.isEmpty():
-        # The block solver fails when there are fewer different profiles than clusters.
-        k_means = KMeans(k=clusters, seed=seed, solver="row")
-        model = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
-        centres = sorted(model.clusterCenters(), key=lambda centre: centre[SATURDAY:].sum())
-        cluster = _nearest([centre.tolist() for centre in centres])
+    profiles = checkpoint(weekly_profiles(costs, min_rows))
     weekend_level = (F.col("profile")[SATURDAY] + F.col("profile")[SATURDAY + 1]) / 2
+    cluster = _nearest(_centres(profiles, clusters, seed))
     return profiles.select(*RESOURCE, weekend_level.alias("weekend_level"), cluster.alias("cluster"))
 
 
+def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """The k-means centres, from the quietest weekend to the busiest.
+
+    The seeded start of k-means follows the layout of the rows, so that is made to depend on the data alone.
+    """
+    resources = profiles.count()
+    if not resources:
+        return [[1.0] * len(WEEKDAYS)]
+    tasks = max(_FEWEST_TASKS, resources // _PROFILES_PER_TASK)
+    laid_out = profiles.repartition(tasks, *RESOURCE).sortWithinPartitions(*RESOURCE)
+    # The block solver fails when there are fewer different profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, solver="row")
+    model = k_means.fit(laid_out.select(array_to_vector("profile").alias("features")))
+    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: sum(centre[SATURDAY:]))
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     """The index of the centre that is closest to the row's profile."""
     distances = F.array(

@@ -41,11 +41,22 @@ def current_charges(updates: DataFrame) -> DataFrame:
 
 
 def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
-    """The table in which each key's winner has replaced all rows of that key. All other rows stay."""
-    earlier_winners = versioned.where(present("update_id"))
-    winners = checkpoint(current_charges(updates.unionByName(earlier_winners)))
-    replaced = Lookup(winners.select(*CHARGE_KEY))
-    return replaced.join(versioned.where(F.isnull("update_id")), CHARGE_KEY, "left_anti").unionByName(winners)
+    """The table in which each updated key's winner has replaced all rows of that key. Other rows stay.
+
+    A stored row competes for its key if an earlier update put it there, so an old batch changes nothing.
+    """
+    keys = Lookup(updates.where(has_charge_key()).select(*CHARGE_KEY).distinct())
+    rivals = keys.join(versioned.where(present("update_id")), CHARGE_KEY, "left_semi")
+    return _without(keys, versioned).unionByName(current_charges(updates.unionByName(rivals)))
+
+
+def _without(keys: Lookup, charges: DataFrame) -> DataFrame:
+    """The charges with none of the keys. If that takes a shuffle, those older than every key are spared it."""
+    if keys.fits_broadcast:
+        return keys.join(charges, CHARGE_KEY, "left_anti")
+    in_reach = F.col("date") >= F.lit(keys.table.agg(F.min("date")).first()[0])
+    older = charges.where(~in_reach | F.isnull("date"))
+    return older.unionByName(keys.join(charges.where(in_reach), CHARGE_KEY, "left_anti"))
 
 
 def cost_version_history(updates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.money import dollars, total_cents
 from spendloom.operators.budget import budget_alerts
-from spendloom.operators.updates import current_charges, has_charge_key
+from spendloom.operators.updates import current_charges, has_charge_key, merge_updates
 from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.incremental import quarantine_keyless
 from spendloom.scaling.lookup import Lookup
@@ -27,7 +27,8 @@ class CurrentCharges(StreamJob):
 
     def _merge(self, batch: DataFrame) -> None:
         if months := part_names(batch.where(has_charge_key()), month_part()):
-            merged = current_charges(batch.unionByName(self.charges.read(months)))
+            stored = self.charges.read(months)
+            merged = current_charges(batch) if stored.isEmpty() else merge_updates(stored, batch)
             self.charges.replace_parts(months, merged, month_part())
             self._months_changed(months)
 

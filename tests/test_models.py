@@ -21,7 +21,7 @@ from spendloom.models.weekly_profiles import cluster_weekly_profiles
 from spendloom.queries.common_sql import CHARGE_KEY, RESOURCE, SERIES, TOTAL, WEEKDAY, present
 from spendloom.schema import INPUT_SCHEMAS
 from spendloom.sources.inputs import read_costs, read_events, read_factors
-from tests.builders import charge, costs_of, day, frame
+from tests.builders import charge, costs_of, day, frame, spark_settings
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 POSITIVE_CHARGES = f"cost_data WHERE cost > 0 AND {present(CHARGE_KEY)}"
@@ -203,9 +203,11 @@ class TestWeeklyProfiles:
         by_level = self.spread(profiles, {resource: level < 0.8 for resource, level in levels.items()})
         assert self.spread(profiles, {row[:3]: row.cluster for row in result}) < 0.5 * by_level
 
-    def test_row_order_has_no_influence(self, spark, awkward_dir):
+    def test_neither_row_order_nor_partitioning_have_any_influence(self, spark, awkward_dir):
         costs = read_costs(spark, awkward_dir)
-        assert_rows(cluster_weekly_profiles(shuffled(costs)), cluster_weekly_profiles(costs).collect())
+        original = cluster_weekly_profiles(costs).collect()
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+            assert_rows(cluster_weekly_profiles(shuffled(costs)), original)
 
     def test_equal_shapes_share_a_cluster_at_any_price(self, spark):
         shapes = {"office": [5, 5, 5, 5, 5, 1, 1], "always on": [1] * 7}
