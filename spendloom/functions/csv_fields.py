@@ -38,6 +38,12 @@ def header_names(line: ColumnOrName) -> Column:
     return F.when(column(line) != "", split_fields(line))
 
 
+def narrowest_type(text: Column) -> Column:
+    """The first of ``bigint``, ``double``, ``boolean`` and ``string`` that a text fits."""
+    number_type = F.when(as_bigint(text).isNotNull(), "bigint").otherwise("double")
+    return F.when(text.rlike(_NUMBER), number_type).when(as_boolean(text).isNotNull(), "boolean").otherwise("string")
+
+
 def as_bigint(text: Column) -> Column:
     """Optionally signed digits within 64 bits, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
@@ -55,7 +61,7 @@ def as_rounded_int(text: Column) -> Column:
 
 def as_boolean(text: Column) -> Column:
     """``true`` or ``false`` in any case, else null."""
-    return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
+    return F.when((F.octet_length(text) <= 5) & F.lower(text).isin("true", "false"), text.try_cast("boolean"))
 
 
 def as_date(text: Column) -> Column:

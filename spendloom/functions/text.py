@@ -19,9 +19,9 @@ def plain_spelling(name: ColumnOrName) -> Column:
     return F.when(column(name).isNotNull(), F.lower(composed))
 
 
-def name_text(name: ColumnOrName) -> Column:
-    """The name, or ``None`` for a missing one."""
-    return F.coalesce(name, F.lit("None"))
+def name_text(name: ColumnOrName, if_missing: str = "None") -> Column:
+    """The name, or what to write in place of a missing one."""
+    return F.coalesce(name, F.lit(if_missing))
 
 
 def dollar_text(amount: ColumnOrName) -> Column:

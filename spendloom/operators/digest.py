@@ -1,23 +1,24 @@
-"""The spend digest: four short rankings, rendered as the text that a spend report is written from.
+"""The spend digest: four rankings taken from the views, as the text that a spend report is written from.
 
 Below, ``by`` names the columns whose values each get a digest of their own: none for the whole company, or
-``team``. Baselines and labels never look beyond a team, so one pass serves all teams.
+``team``. Baselines and labels never look beyond a team, so the same views serve all teams at once.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import ColumnOrName, ascending, largest_first, present, stack
-from spendloom.functions.dates import month_start
 from spendloom.functions.money import dollars, total_cents
 from spendloom.functions.text import change_text, dollar_text, joined_lines, name_text, number_text
 from spendloom.functions.utilization import OVERPROVISIONED
-from spendloom.operators import views
 from spendloom.operators.baselines import CRITICAL
+from spendloom.operators.views import monthly_cost_trend, unsorted_anomalies, utilization_efficiency
 from spendloom.scaling.groups import SLICE, OrderedGroups, top_rows
 from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
 # The sections in order, each with the text that it has when there is nothing to list.
@@ -28,116 +29,76 @@ SECTIONS = {
     "waste": "  - No overprovisioned resources",
 }
 
-# The length of each ranking.
-TOP_TEAMS = 3
-TOP_ANOMALIES = 5
-TOP_WASTE = 3
-
 # The form of a line in each section.
 CHANGE_LINE = "  - %s Cost %s"
 TEAM_LINE = "  - %s: %s"
 ANOMALY_LINE = "  - %s / %s: %s (z-score: %s, CRITICAL)"
 WASTE_LINE = "  - %s (%s): avg cost %s/day, utilization %s%%"
 
+# The length of each ranking.
+TOP_TEAMS = 3
+TOP_ANOMALIES = 5
+TOP_WASTE = 3
+
 
-def latest_month_changes(costs: DataFrame) -> DataFrame:
-    """The monthly trend's different rows for the latest month. Teams are left out but not added together."""
+class DigestViews(NamedTuple):
+    """The three views that a digest is taken from. Where they are stored, it needs no charge at all."""
+
+    trend: DataFrame
+    anomalies: DataFrame
+    efficiency: DataFrame
+
+    @classmethod
+    def of(cls, costs: DataFrame) -> Self:
+        """The views of a cost table. The trend is read several times, so it is computed right away."""
+        return cls(checkpoint(monthly_cost_trend(costs)), unsorted_anomalies(costs), utilization_efficiency(costs))
+
+
+def latest_month_changes(trend: DataFrame) -> DataFrame:
+    """The monthly trend's different rows for its latest month. Teams are left out but not added together."""
     order = [*ascending("resource_category"), *largest_first("total_cost", "mom_pct_change")]
-    return _latest_changes(costs, by=()).orderBy(*order)
+    return _latest_changes(trend, by=()).orderBy(*order)
 
 
-def top_spending_teams(costs: DataFrame, n: int = TOP_TEAMS) -> DataFrame:
-    """The ``n`` teams with the highest spend of all time."""
-    return _top_teams(costs, n, by=()).select("team", "total")
+def top_spending_teams(spend: DataFrame, n: int = TOP_TEAMS, amount: str = "total_cost") -> DataFrame:
+    """The ``n`` teams with the highest sum of ``amount``, in a view or in the cost table itself."""
+    return _top_teams(spend, amount, n, by=())
 
 
-def top_critical_anomalies(costs: DataFrame, n: int = TOP_ANOMALIES) -> DataFrame:
+def top_critical_anomalies(anomalies: DataFrame, n: int = TOP_ANOMALIES) -> DataFrame:
     """The ``n`` costliest critical anomalies of all time."""
-    return _top_anomalies(costs, n, by=()).select(*RESOURCE, "cost", "severity", "z_score")
+    return _top_anomalies(anomalies, n, by=()).select(*RESOURCE, "cost", "severity", "z_score")
 
 
-def top_overprovisioned(costs: DataFrame, n: int = TOP_WASTE) -> DataFrame:
+def top_overprovisioned(efficiency: DataFrame, n: int = TOP_WASTE) -> DataFrame:
     """The ``n`` overprovisioned resources with the highest mean charge."""
-    return _top_waste(costs, n, by=()).select("resource_name", "team", "avg_daily_cost", "avg_utilization")
+    return _top_waste(efficiency, n, by=()).select("resource_name", "team", "avg_daily_cost", "avg_utilization")
 
 
-def spend_digest(costs: DataFrame) -> DataFrame:
+def spend_digest(views: DigestViews) -> DataFrame:
     """The company's digest: always four rows of ``section_order``, ``section`` and ``text``."""
-    the_company = costs.sparkSession.range(0, 1, numPartitions=1).select()
-    return _sections(costs, readers=the_company)
+    the_company = views.trend.sparkSession.range(0, 1, numPartitions=1).select()
+    return _sections(views, readers=the_company)
 
 
-def team_digests(costs: DataFrame) -> DataFrame:
+def team_digests(views: DigestViews) -> DataFrame:
     """Four sections for each named team, as if the cost table held that team's charges alone."""
-    owned = costs.where(present("team"))
-    return _sections(owned, readers=owned.select("team").distinct())
+    owned = DigestViews(*(view.where(present("team")) for view in views))
+    return _sections(owned, readers=owned.trend.select("team").distinct())
 
 
-def digest_lines(costs: DataFrame) -> DataFrame:
+def digest_lines(views: DigestViews) -> DataFrame:
     """The company's digest with one row per numbered line, and none for an empty section.
 
     The changes section has a line for nearly every team and category. Beyond some fifty million of those
     it no longer fits into one text, whereas this form stays distributed at any size.
     """
-    lines = _numbered_lines(costs, by=())
+    lines = _numbered_lines(views, by=())
     return lines.select(_section_order().alias("section_order"), "section", "line_no", "line")
 
 
-def _sections(costs: DataFrame, readers: DataFrame) -> DataFrame:
-    """Each reader's section texts. Lines are sorted and joined in slices, which are then put end to end."""
-    by = readers.columns
-    stretches = (
-        _numbered_lines(costs, by)
-        .groupBy(*by, "section", SLICE)
-        .agg(joined_lines("line", order_by="line_no").alias("text"))
-    )
-    every_section = readers.withColumn("section", F.explode(F.lit(list(SECTIONS))))
-    when_empty = F.element_at(F.lit(list(SECTIONS.values())), _section_order())
-    return (
-        stack([stretches, every_section])
-        .groupBy(*by, _section_order().alias("section_order"), "section")
-        .agg(F.coalesce(joined_lines("text", order_by=SLICE), when_empty).alias("text"))
-    )
-
-
-def _section_order() -> Column:
-    return F.array_position(F.lit(list(SECTIONS)), F.col("section")).cast("int")
-
-
-def _numbered_lines(costs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All lines in slices. One sort order serves every section, as columns that one lacks are null in it."""
-    order = [*ascending("heading"), *largest_first("amount", "mom_pct_change", *CHARGE_KEY)]
-    sections = OrderedGroups([*by, "section"], order)
-    return sections.with_running_sums(sections.slice_all(_lines(costs, by)), line_no=F.lit(1))
-
-
-def _lines(costs: DataFrame, by: Sequence[str]) -> DataFrame:
-    def section(name: str, rows: DataFrame, line: Column, amount: str, *sort_columns: ColumnOrName) -> DataFrame:
-        described = F.lit(name).alias("section"), line.alias("line"), F.col(amount).alias("amount")
-        return rows.select(*described, *sort_columns)
-
-    team, category, resource = (name_text(name) for name in RESOURCE)
-    change = F.format_string(CHANGE_LINE, category, change_text("mom_pct_change"))
-    spender = F.format_string(TEAM_LINE, team, dollar_text("total"))
-    anomaly = F.format_string(ANOMALY_LINE, team, resource, dollar_text("cost"), number_text("z_score", 1))
-    usage = dollar_text("avg_daily_cost"), number_text("avg_utilization", 0)
-    waste = F.format_string(WASTE_LINE, resource, team, *usage)
-
-    changes = _latest_changes(costs, by).where(present("mom_pct_change"))
-    heading = F.col("resource_category").alias("heading")
-    return stack(
-        [
-            section("changes", changes, change, "total_cost", *by, heading, "mom_pct_change"),
-            section("teams", _top_teams(costs, TOP_TEAMS, by), spender, "total", "team"),
-            section("anomalies", _top_anomalies(costs, TOP_ANOMALIES, by), anomaly, "cost", *CHARGE_KEY),
-            section("waste", _top_waste(costs, TOP_WASTE, by), waste, "avg_daily_cost", *RESOURCE),
-        ]
-    )
-
-
-def _latest_changes(costs: DataFrame, by: Sequence[str]) -> DataFrame:
-    trend = views.monthly_cost_trend(costs)
-    latest = costs.groupBy(*by).agg(month_start(F.max("date")).alias("month_start"))
+def _latest_changes(trend: DataFrame, by: Sequence[str]) -> DataFrame:
+    latest = trend.groupBy(*by).agg(F.max("month_start").alias("month_start"))
     if by:
         current = Lookup(latest).join(trend, [*by, "month_start"], "left_semi")
     else:
@@ -145,20 +106,87 @@ def _latest_changes(costs: DataFrame, by: Sequence[str]) -> DataFrame:
     return current.select(*by, "resource_category", "year_month", "total_cost", "mom_pct_change").distinct()
 
 
-def _top_teams(costs: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
-    totals = costs.groupBy("team").agg(dollars(total_cents()).alias("total"))
+def _top_teams(spend: DataFrame, amount: str, n: int, by: Sequence[str]) -> DataFrame:
+    totals = spend.groupBy("team").agg(dollars(total_cents(amount)).alias("total"))
     return _first(totals, n, largest_first("total", "team"), by)
 
 
-def _top_anomalies(costs: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
-    critical = views.unsorted_anomalies(costs).where(F.col("severity") == CRITICAL)
+def _top_anomalies(anomalies: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
+    critical = anomalies.where(F.col("severity") == CRITICAL)
     return _first(critical, n, largest_first("cost", *CHARGE_KEY), by)
 
 
-def _top_waste(costs: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
-    overprovisioned = views.utilization_efficiency(costs).where(F.col("efficiency_label") == OVERPROVISIONED)
+def _top_waste(efficiency: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
+    overprovisioned = efficiency.where(F.col("efficiency_label") == OVERPROVISIONED)
     return _first(overprovisioned, n, largest_first("avg_daily_cost", *RESOURCE), by)
 
 
 def _first(rows: DataFrame, n: int, order: Sequence[Column], by: Sequence[str]) -> DataFrame:
     return top_rows(rows, n, order, by) if by else rows.orderBy(*order).limit(n)
+
+
+def _lines(views: DigestViews, by: Sequence[str]) -> DataFrame:
+    """Every ``line`` of every ``section``, with the columns that put it in its place."""
+    team, category, resource = (name_text(name) for name in RESOURCE)
+    score, usage = number_text("z_score", 1), number_text("avg_utilization", 0)
+    changes = _section(
+        "changes",
+        _latest_changes(views.trend, by).where(present("mom_pct_change")),
+        F.format_string(CHANGE_LINE, category, change_text("mom_pct_change")),
+        amount="total_cost",
+        also=[*by, F.col("resource_category").alias("heading"), "mom_pct_change"],
+    )
+    teams = _section(
+        "teams",
+        _top_teams(views.trend, "total_cost", TOP_TEAMS, by),
+        F.format_string(TEAM_LINE, team, dollar_text("total")),
+        amount="total",
+        also=["team"],
+    )
+    anomalies = _section(
+        "anomalies",
+        _top_anomalies(views.anomalies, TOP_ANOMALIES, by),
+        F.format_string(ANOMALY_LINE, team, resource, dollar_text("cost"), score),
+        amount="cost",
+        also=CHARGE_KEY,
+    )
+    waste = _section(
+        "waste",
+        _top_waste(views.efficiency, TOP_WASTE, by),
+        F.format_string(WASTE_LINE, resource, team, dollar_text("avg_daily_cost"), usage),
+        amount="avg_daily_cost",
+        also=RESOURCE,
+    )
+    return stack([changes, teams, anomalies, waste])
+
+
+def _section(name: str, rows: DataFrame, line: Column, *, amount: str, also: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.select(F.lit(name).alias("section"), line.alias("line"), F.col(amount).alias("amount"), *also)
+
+
+def _numbered_lines(views: DigestViews, by: Sequence[str]) -> DataFrame:
+    """All lines in slices. One sort order serves every section, as columns that one lacks are null in it."""
+    order = [*ascending("heading"), *largest_first("amount", "mom_pct_change", *CHARGE_KEY)]
+    sections = OrderedGroups([*by, "section"], order)
+    return sections.with_running_sums(sections.slice_all(_lines(views, by)), line_no=F.lit(1))
+
+
+def _sections(views: DigestViews, readers: DataFrame) -> DataFrame:
+    """Each reader's section texts. Lines are sorted and joined in slices, which are then put end to end."""
+    by = readers.columns
+    stretches = (
+        _numbered_lines(views, by)
+        .groupBy(*by, "section", SLICE)
+        .agg(joined_lines("line", order_by="line_no").alias("text"))
+    )
+    every_section = readers.withColumn("section", F.explode(F.lit(list(SECTIONS))))
+    when_empty = F.element_at(F.lit(list(SECTIONS.values())), _section_order())
+    return (
+        stack([stretches, every_section])
+        .groupBy(*by, _section_order().alias("section_order"), "section")
+        .agg(F.coalesce(joined_lines("text", order_by=SLICE), when_empty).alias("text"))
+    )
+
+
+def _section_order() -> Column:
+    return F.array_position(F.lit(list(SECTIONS)), F.col("section")).cast("int")

@@ -7,13 +7,14 @@ loop. Events are spread over their days instead, so that every match becomes an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import all_of, or_zero, present
+from spendloom.functions.columns import or_zero, present
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.scaling.lookup import Lookup, join_on
 from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import SERIES
 
 _PERIOD = ("start_date", "end_date")
+_SHORT_PERIOD_DAYS = 60
 
 
 def with_event_multiplier(rows: DataFrame, events: DataFrame, days: DataFrame | None = None) -> DataFrame:
@@ -28,6 +29,7 @@ def with_event_multiplier(rows: DataFrame, events: DataFrame, days: DataFrame |
         .groupBy("team", "date", "resource_category")
         .agg(F.max("multiplier").alias("multiplier"))
     )
+    # One row per team and day, with at most one entry per category, so a join to it never adds rows.
     for_one_category = F.when(present("resource_category"), F.struct("resource_category", "multiplier"))
     calendar = Lookup(
         peaks.groupBy("team", "date").agg(
@@ -55,12 +57,13 @@ def planned_event_impact(costs: DataFrame, events: DataFrame, baseline_days: int
     last_day = F.greatest(F.date_sub("start_date", 1), "end_date")
     periods = events.select(*SERIES, *_PERIOD).distinct()
     watched = checkpoint(_on_each_day(periods, costs, first_day, last_day))
-    totals = _daily_totals_by_scope(costs.where(present("date", "cost")), watched)
+    totals = _daily_totals(costs.where(present("date", "cost")), watched)
 
     before = F.col("date") < F.col("start_date")
     # Spark sizes the watched days by the few events behind them, and without the hint might broadcast them.
     measured = (
-        join_on(watched, totals.hint("merge"), [*SERIES, "date"], "inner", null_safe=True)
+        join_on(watched, totals.hint("merge"), ["team", "date"], "inner", null_safe=True)
+        .where(F.isnull("resource_category") | (F.col("resource_category") == F.col("category")))
         .groupBy(*SERIES, *_PERIOD)
         .agg(
             F.sum(F.when(~before, F.col("rows"))).alias("event_rows"),
@@ -83,34 +86,32 @@ def planned_event_impact(costs: DataFrame, events: DataFrame, baseline_days: int
 
 
 def _on_each_day(events: DataFrame, days: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Repeat each event for every ``date`` of its period that occurs in ``days``.
+    """Repeat each event for every ``date`` of its period.
 
-    Using only dates that occur keeps open-ended events short. Their set is bounded by the calendar.
+    A long period, which may well be open-ended, only gets the dates that occur in ``days``. Their set
+    is bounded by the calendar.
     """
+    occurring = F.filter("_days", lambda day: day.between(first, last))
+    dates = F.when(F.datediff(last, first).between(0, _SHORT_PERIOD_DAYS), F.sequence(first, last)).otherwise(occurring)
     return (
         events.withColumn("_days", days.select("date").distinct().agg(F.collect_list("date")).scalar())
-        .withColumn("date", F.explode(F.filter("_days", lambda day: day.between(first, last))))
+        .withColumn("date", F.explode(dates))
         .drop("_days")
     )
 
 
-def _daily_totals_by_scope(charges: DataFrame, watched: DataFrame) -> DataFrame:
-    """``rows`` and ``cents`` per date and each scope that an event can have, with null meaning any.
+def _daily_totals(charges: DataFrame, watched: DataFrame) -> DataFrame:
+    """``rows`` and ``cents`` per date and ``category``: the company's under a null team, and each team's.
 
-    On a day that none of its own events looks at, a team's charges only count for the company. Dropping
-    its name there lets most charges collapse before the shuffle.
+    A team only gets totals on the days that one of its own events looks at, so most charges collapse
+    into the company's few rows before the shuffle.
     """
-    team_days = Lookup(watched.select("team", "date", F.col("team").alias("watched_team")).distinct())
-    days = (
+    nobody = F.lit(None).cast("string")
+    team_days = Lookup(watched.select("team", "date", F.lit(True).alias("watched")).distinct())
+    owners = F.when(F.col("watched"), F.array(nobody, "team")).otherwise(F.array(nobody))
+    return (
         team_days.join(charges, ["team", "date"], "left")
-        .groupBy("date", F.col("watched_team").alias("team"), "resource_category")
+        .select(F.explode(owners).alias("team"), "date", F.col("resource_category").alias("category"), "cost")
+        .groupBy("team", "date", "category")
         .agg(F.count("*").alias("rows"), total_cents().alias("cents"))
     )
-    scopes = [["date", *SERIES], ["date", "team"], ["date", "resource_category"], ["date"]]
-    named_or_any = all_of(present(name) | (F.grouping(name) == 1) for name in SERIES)
-    return (
-        days.groupingSets(scopes, "date", *SERIES)
-        .agg(F.sum("rows").alias("rows"), F.sum("cents").alias("cents"), named_or_any.alias("is_scope"))
-        .where("is_scope")
-        .drop("is_scope")
-    )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import ColumnOrName, column, largest_first, or_zero, present, stack
-from spendloom.functions.money import dollars, dollars_or_zero, percent, total_cents
-from spendloom.functions.text import count_text, dollar_text, joined_lines, number_text
+from spendloom.functions.money import dollars, percent, total_cents
+from spendloom.functions.text import count_text, dollar_text, joined_lines, name_text, number_text
 from spendloom.functions.utilization import OVERPROVISIONED, EfficiencyRules
 from spendloom.operators import views
 from spendloom.operators.baselines import CRITICAL
@@ -27,9 +27,25 @@ HEADINGS = (
     "Waste & Optimization Opportunities",
     "Executive One-liner",
 )
-SUMMARY, MOVES, ALERTS, WASTE, ONE_LINER = range(1, len(HEADINGS) + 1)
 
-_OPENING = float("inf")
+# The report's sentences, part by part.
+ALL_TIME = "Cloud spend on record totals %s."
+THIS_MONTH = "%s has cost %s so far, %s."
+BIG_SPENDER = "- %s is among the biggest spenders, at %s."
+
+NO_MOVES = "No kind of service costs more or less than in the month before."
+SOME_MOVES = "Against the same days of the month before, %s changed in cost. The largest moves:"
+MOVE = "- %s %s by %s, to %s."
+
+NO_ALERTS = "No charge was unusual enough to need attention."
+SOME_ALERTS = "We found %s far above the usual level, adding %s. Owners should confirm that these were intended:"
+ALERT = "- %s (%s) cost %s on %s, where %s is usual."
+
+NO_WASTE = "No expensive resource is standing mostly unused."
+SOME_WASTE = "We have paid %s for %s with little to do. Smaller sizes would save most here:"
+ADVICE = "- %s (%s) costs %s a day and is %s%% used; resizing it could save up to %s a month."
+
+ONE_LINER = "Cloud spend stands at %s, and we have %s to explain and %s to shrink."
 
 
 def spend_narrative(costs: DataFrame, examples: int = 3) -> DataFrame:
@@ -39,17 +55,17 @@ def spend_narrative(costs: DataFrame, examples: int = 3) -> DataFrame:
     wasteful = checkpoint(views.utilization_efficiency(costs).where(F.col("efficiency_label") == OVERPROVISIONED))
     sums = (or_zero(F.sum(name)).alias(name) for name in ("all", "now", "before"))
     company = categories.agg(F.max("month").alias("month"), *sums)
-    lines = [
-        *_summary(company, top_spending_teams(costs.where(present("cost")), examples)),
-        *_moves(categories, examples),
-        *_alerts(critical, examples),
-        *_waste(wasteful, examples),
+    parts = [
+        _summary(company, top_spending_teams(costs.where(present("cost")), examples, amount="cost")),
+        _moves(categories, examples),
+        _alerts(critical, examples),
+        _waste(wasteful, examples),
         _one_liner(company, critical, wasteful),
     ]
     return (
-        stack(lines)
+        stack(lines.withColumn("part_order", F.lit(order)) for order, lines in enumerate(parts, start=1))
         .groupBy("part_order", F.element_at(F.lit(list(HEADINGS)), F.col("part_order")).alias("heading"))
-        .agg(joined_lines("line", order_by="weight DESC, line").alias("text"))
+        .agg(joined_lines("line", order_by="weight DESC NULLS FIRST, line").alias("text"))
     )
 
 
@@ -73,103 +89,88 @@ def _month_to_date(costs: DataFrame) -> DataFrame:
     )
 
 
-def _say(rows: DataFrame, part: int, line: Column, weight: ColumnOrName | None = None) -> DataFrame:
-    """A line per row. Within a part the opening line, which has no weight, is followed by the heaviest."""
-    rank = F.lit(_OPENING) if weight is None else column(weight).cast("double")
-    return rows.select(F.lit(part).alias("part_order"), rank.alias("weight"), line.alias("line"))
-
+def _summary(company: DataFrame, teams: DataFrame) -> DataFrame:
+    this_month = F.when(present("month"), F.format_string(THIS_MONTH, "month", _money("now"), _trend()))
+    opening = F.concat_ws(" ", F.format_string(ALL_TIME, _money("all")), this_month)
+    spender = F.format_string(BIG_SPENDER, name_text("team", "Untagged use"), dollar_text("total"))
+    return _part(company.select(opening), teams, spender, weight="total")
 
-def _named(name: str, otherwise: str) -> Column:
-    return F.coalesce(name, F.lit(otherwise))
 
-
-def _trend() -> Column:
-    change = percent(F.col("now") - F.col("before"), "before")
-    size, direction = number_text(F.abs(change), 1), F.when(change > 0, "more").otherwise("less")
-    return (
-        F.when(F.col("before") <= 0, "with nothing to compare it to in the month before")
-        .when(change == 0, "the same as by this point of the month before")
-        .otherwise(F.format_string("%s%% %s than by this point of the month before", size, direction))
+def _moves(categories: DataFrame, examples: int) -> DataFrame:
+    moved = categories.withColumn("size", F.abs(F.col("now") - F.col("before"))).where(F.col("size") > 0)
+    move = F.format_string(
+        MOVE,
+        name_text("resource_category", "Uncategorized use"),
+        F.when(F.col("now") > F.col("before"), "rose").otherwise("fell"),
+        _money("size"),
+        _money("now"),
     )
+    opening = _opening(moved, NO_MOVES, F.format_string(SOME_MOVES, count_text(F.count("*"), "service type")))
+    largest = moved.orderBy(*largest_first("size", "resource_category")).limit(examples)
+    return _part(opening, largest, move, weight="size")
 
 
-def _summary(company: DataFrame, teams: DataFrame) -> list[DataFrame]:
-    overall = F.format_string("Cloud spend on record totals %s.", dollar_text(dollars("all")))
-    lately = F.format_string("%s has cost %s so far, %s.", "month", dollar_text(dollars("now")), _trend())
-    team = _named("team", "Untagged use")
-    spender = F.format_string("- %s is among the biggest spenders, at %s.", team, dollar_text("total"))
-    return [
-        _say(company, SUMMARY, F.concat_ws(" ", overall, F.when(present("month"), lately))),
-        _say(teams, SUMMARY, spender, "total"),
-    ]
-
-
-def _moves(categories: DataFrame, examples: int) -> list[DataFrame]:
-    change = F.col("now") - F.col("before")
-    moved = categories.where(change != 0)
-    opening = F.when(F.col("count") == 0, "No kind of service costs more or less than in the month before.").otherwise(
-        "These kinds of service changed most against the same days of the month before:"
-    )
-    move = F.format_string(
-        "- %s %s by %s, to %s.",
-        _named("resource_category", "Uncategorized use"),
-        F.when(change > 0, "rose").otherwise("fell"),
-        dollar_text(dollars(F.abs(change))),
-        dollar_text(dollars("now")),
-    )
-    largest = moved.orderBy(*largest_first(F.abs(change), "resource_category")).limit(examples)
-    return [_say(moved.groupBy().count(), MOVES, opening), _say(largest, MOVES, move, F.abs(change))]
-
-
-def _alerts(critical: DataFrame, examples: int) -> list[DataFrame]:
-    totals = critical.agg(F.count("*").alias("count"), (total_cents() - total_cents("baseline_mean")).alias("excess"))
-    opening = F.when(F.col("count") == 0, "No charge was unusual enough to need attention.").otherwise(
-        F.format_string(
-            "We found %s far above the usual level, adding %s. Owners should confirm that these were intended:",
-            count_text("count", "charge"),
-            dollar_text(dollars("excess")),
-        )
-    )
+def _alerts(critical: DataFrame, examples: int) -> DataFrame:
     alert = F.format_string(
-        "- %s (%s) cost %s %s, where %s is usual.",
-        _named("resource_name", "An unnamed resource"),
+        ALERT,
+        name_text("resource_name", "An unnamed resource"),
         "team",
         dollar_text("cost"),
-        F.coalesce(F.date_format("date", "'on' d MMMM yyyy"), F.lit("on an unknown day")),
+        name_text(F.date_format("date", "d MMMM yyyy"), "an unknown day"),
         dollar_text("baseline_mean"),
     )
+    excess = _money(total_cents() - total_cents("baseline_mean"))
+    opening = _opening(critical, NO_ALERTS, F.format_string(SOME_ALERTS, count_text(F.count("*"), "charge"), excess))
     costliest = critical.orderBy(*largest_first("cost", *CHARGE_KEY)).limit(examples)
-    return [_say(totals, ALERTS, opening), _say(costliest, ALERTS, alert, "cost")]
+    return _part(opening, costliest, alert, weight="cost")
 
 
-def _waste(wasteful: DataFrame, examples: int) -> list[DataFrame]:
-    totals = wasteful.agg(F.count("*").alias("count"), dollars_or_zero(total_cents("total_cost")).alias("cost"))
-    opening = F.when(F.col("count") == 0, "No expensive resource is standing mostly unused.").otherwise(
-        F.format_string(
-            "We have paid %s for %s with little to do. Smaller sizes would save most here:",
-            dollar_text("cost"),
-            count_text("count", "expensive resource"),
-        )
-    )
+def _waste(wasteful: DataFrame, examples: int) -> DataFrame:
     spare = 1 - F.greatest("avg_utilization", F.lit(0)) / EfficiencyRules().high_utilization
     advice = F.format_string(
-        "- %s (%s) costs %s a day and is %s%% used; resizing it could save up to %s a month.",
-        _named("resource_name", "An unnamed resource"),
-        _named("team", "no team"),
+        ADVICE,
+        name_text("resource_name", "An unnamed resource"),
+        name_text("team", "no team"),
         dollar_text("avg_daily_cost"),
         number_text("avg_utilization", 0),
         dollar_text(F.col("avg_daily_cost") * DAYS_PER_MONTH * spare),
     )
+    paid, resources = _money(total_cents("total_cost")), count_text(F.count("*"), "expensive resource")
+    opening = _opening(wasteful, NO_WASTE, F.format_string(SOME_WASTE, paid, resources))
     costliest = wasteful.orderBy(*largest_first("avg_daily_cost", *RESOURCE)).limit(examples)
-    return [_say(totals, WASTE, opening), _say(costliest, WASTE, advice, "avg_daily_cost")]
+    return _part(opening, costliest, advice, weight="avg_daily_cost")
 
 
 def _one_liner(company: DataFrame, critical: DataFrame, wasteful: DataFrame) -> DataFrame:
-    spend = F.when(present("month"), F.format_string("%s in %s, %s", dollar_text(dollars("now")), "month", _trend()))
+    this_month = F.when(present("month"), F.format_string("%s in %s, %s", _money("now"), "month", _trend()))
     sentence = F.format_string(
-        "Cloud spend stands at %s, and we have %s to explain and %s to shrink.",
-        F.coalesce(spend, dollar_text(dollars("all"))),
+        ONE_LINER,
+        F.coalesce(this_month, _money("all")),
         count_text(critical.groupBy().count().scalar(), "unusually high charge"),
         count_text(wasteful.groupBy().count().scalar(), "oversized resource"),
     )
-    return _say(company, ONE_LINER, sentence)
+    return company.select(sentence.alias("line"))
+
+
+def _opening(findings: DataFrame, if_none: str, otherwise: Column) -> DataFrame:
+    """One sentence about all the findings; ``otherwise`` is made of aggregates over them."""
+    return findings.agg(F.when(F.count("*") == 0, if_none).otherwise(otherwise))
+
+
+def _part(opening: DataFrame, examples: DataFrame, line: Column, weight: ColumnOrName) -> DataFrame:
+    """The opening sentence, which has no ``weight``, and a ``line`` for each example."""
+    return stack([opening.toDF("line"), examples.select(line.alias("line"), column(weight).alias("weight"))])
+
+
+def _money(amount_in_cents: ColumnOrName) -> Column:
+    return dollar_text(dollars(amount_in_cents))
+
+
+def _trend() -> Column:
+    change = percent(F.col("now") - F.col("before"), "before")
+    size, direction = number_text(F.abs(change), 1), F.when(change > 0, "more").otherwise("less")
+    return (
+        F.when(F.col("before") <= 0, "with nothing to compare it to in the month before")
+        .when(change == 0, "the same as by this point of the month before")
+        .otherwise(F.format_string("%s%% %s than by this point of the month before", size, direction))
+    )

@@ -11,7 +11,6 @@ from spendloom.functions.columns import all_of, present, stack
 from spendloom.operators.baselines import AlertLevels, anomalous_charges
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup
-from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, SERIES
 
 ARRIVAL = ("received_at", "update_id")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import stack
 from spendloom.functions.money import dollars, total_cents
+from spendloom.operators.digest import DigestViews, spend_digest
 from spendloom.plans import catalog
 from spendloom.plans import warehouse as outputs
-from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.loading import load_costs
 from spendloom.plans.publishing import export_views, exported_view, take_snapshot
-from spendloom.plans.reporting import write_digest
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.scratch import checkpoint
 from spendloom.sources.export_files import fingerprint
@@ -20,6 +19,8 @@ from spendloom.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+_DIGEST_VIEWS = ("VW_MONTHLY_COST_TREND", "VW_COST_ANOMALIES", "VW_UTILIZATION_EFFICIENCY")
+
 
 def process_costs(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the exports, define the views, take the load checks and then the snapshot; return the checks."""
@@ -34,7 +35,7 @@ def full_cost_run(csv_dir: str, warehouse: Warehouse, run_id: str | None = None)
     Every output records the run that wrote it, by default a fingerprint of the input files. Starting a
     stopped run again therefore skips what it had finished, while changed input redoes everything.
     """
-    spark, snapshot_path = warehouse.spark, warehouse.path(outputs.SNAPSHOT)
+    spark = warehouse.spark
     run_id = run_id or fingerprint(spark, csv_dir)
     tables = _run_outputs(warehouse)
     due = {name for name, table in tables.items() if table.run_id() != run_id}
@@ -45,16 +46,11 @@ def full_cost_run(csv_dir: str, warehouse: Warehouse, run_id: str | None = None)
     _define_and_check(tables["table"].read())
     if "snapshot" in due:
         take_snapshot(warehouse, run_id)
-
-    def export() -> None:
-        if names := [name for name in catalog.VIEWS if name in due]:
-            export_views(spark, snapshot_path, warehouse.path(outputs.EXPORTS), names, run_id)
-
-    def condense() -> None:
-        if "digest" in due:
-            write_digest(spark, snapshot_path, warehouse.path(outputs.DIGEST), run_id)
-
-    side_by_side(spark, export, condense)
+    if exports := [name for name in catalog.VIEWS if name in due]:
+        export_views(spark, warehouse.path(outputs.SNAPSHOT), warehouse.path(outputs.EXPORTS), exports, run_id)
+    if "digest" in due:
+        exported = DigestViews(*(tables[name].read() for name in _DIGEST_VIEWS))
+        tables["digest"].replace(spend_digest(exported), run_id=run_id)
     return stack(_control_totals(name, table.read()) for name, table in tables.items())
 
 

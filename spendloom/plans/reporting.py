@@ -11,17 +11,19 @@ from spendloom.sources.folders import Folder
 from spendloom.sources.stored import StoredTable, read_parquet_or_stored
 
 
-def write_digest(spark: SparkSession, costs_path: str, report_dir: str, run_id: str | None = None) -> DataFrame:
+def write_digest(spark: SparkSession, costs_path: str, report_dir: str) -> DataFrame:
     """Replace the four digest sections in the report folder by those of the cost table, and return them."""
+    views = digest.DigestViews.of(read_parquet_or_stored(spark, costs_path))
     report = StoredTable(spark, report_dir)
-    report.replace(digest.spend_digest(read_parquet_or_stored(spark, costs_path)), run_id=run_id)
+    report.replace(digest.spend_digest(views))
     return report.read().orderBy("section_order")
 
 
 def write_team_digests(spark: SparkSession, costs_path: str, report_dir: str) -> DataFrame:
     """Replace the table of all teams' digests. It is sorted, so a filter on one team skips most files."""
+    views = digest.DigestViews.of(read_parquet_or_stored(spark, costs_path))
     report = StoredTable(spark, report_dir)
-    report.replace(digest.team_digests(read_parquet_or_stored(spark, costs_path)).orderBy("team", "section_order"))
+    report.replace(digest.team_digests(views).orderBy("team", "section_order"))
     return report.read()
 
 

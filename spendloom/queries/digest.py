@@ -2,30 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.operators import digest
+from spendloom.operators import digest, views
 from spendloom.plans import reporting
-from spendloom.scaling.scratch import new_folder
+from spendloom.scaling.scratch import checkpoint, new_folder
 from spendloom.sources.inputs import read_costs, table_path
 
 
 def latest_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's totals and percent changes, listed by category."""
-    return digest.latest_month_changes(read_costs(spark, data_dir))
+    return digest.latest_month_changes(checkpoint(views.monthly_cost_trend(read_costs(spark, data_dir))))
 
 
 def top_spending_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three teams that have spent most."""
-    return digest.top_spending_teams(read_costs(spark, data_dir))
+    return digest.top_spending_teams(read_costs(spark, data_dir), amount="cost")
 
 
 def top_critical_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five critical anomalies that cost most."""
-    return digest.top_critical_anomalies(read_costs(spark, data_dir))
+    return digest.top_critical_anomalies(views.unsorted_anomalies(read_costs(spark, data_dir)))
 
 
 def top_overprovisioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three overprovisioned resources that cost most per charge."""
-    return digest.top_overprovisioned(read_costs(spark, data_dir))
+    return digest.top_overprovisioned(views.utilization_efficiency(read_costs(spark, data_dir)))
 
 
 def spend_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def spend_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_digest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's digest as numbered lines, for when a section is too long to be one text."""
-    return digest.digest_lines(read_costs(spark, data_dir))
+    return digest.digest_lines(digest.DigestViews.of(read_costs(spark, data_dir)))
 
 
 def team_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import computed_once
+from spendloom import settings
+from spendloom.functions.columns import computed_once, or_zero
 from spendloom.functions.csv_fields import field_value, header_names, split_fields
 from spendloom.scaling.groups import up_to_this_row
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
+from spendloom.sources.file_stream import arriving_files
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +25,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The text of files as they appear in the folder. Pass each batch to :func:`number_lines`."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).option("recursiveFileLookup", True)
     return _with_origin(reader.text(str(folder)))
 
 
@@ -43,12 +43,28 @@ def number_lines(text: DataFrame) -> DataFrame:
     The text is stored first: row ids only hold for one reading, and every output of a load then comes
     from the same reading even if a sender replaces a file meanwhile.
     """
-    stored = checkpoint(text.withColumn("row_id", F.monotonically_increasing_id()))
-    blocks = stored.groupBy("source", "block").agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+    stored = checkpoint(text.withColumns({"task": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}))
     last_line_no = F.sum("lines").over(up_to_this_row(["source"], "block"))
-    shifts = Lookup(blocks.select("source", "block", (last_line_no - F.col("last_id")).alias("shift")))
-    numbered = shifts.join(stored, ["source", "block"])
-    return numbered.select("source", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+    blocks = Lookup(
+        stored.groupBy("source", "block", "task")
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+        .withColumn("shift", last_line_no - F.col("last_id")),
+        rows_per_key="lines",
+    )
+    numbered = blocks.join(stored.drop("task"), ["source", "block"]).select(
+        "source", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
+    )
+    if _is_lopsided(blocks.table):
+        return numbered.repartition(settings.shuffle_partitions(text.sparkSession), "source", "line_no")
+    return numbered
+
+
+def _is_lopsided(blocks: DataFrame) -> bool:
+    """Whether one task read far more than its share, as it must with a large compressed file."""
+    spark = blocks.sparkSession
+    tasks = blocks.groupBy("task").agg(F.sum("lines").alias("lines"))
+    most, total = tasks.agg(or_zero(F.max("lines")), or_zero(F.sum("lines"))).first()
+    return most > max(2 * total / spark.sparkContext.defaultParallelism, settings.group_rows(spark))
 
 
 def headers(lines: DataFrame, file_key: str = "source") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.operators.spending_plan import CalendarFactors, SpendingPlan
 from spendloom.schema import INPUT_SCHEMAS, UPDATE_SCHEMA
+from spendloom.sources.file_stream import arriving_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,9 +29,7 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_updates(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The same feed as a stream, which picks up files as they are added to the table."""
-    reader = spark.readStream.schema(UPDATE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).schema(UPDATE_SCHEMA)
     # Written as a pattern, the name also matches a table that is a single file, which a stream would refuse.
     return reader.parquet(table_path(data_dir, "{cost_updates}"))
 

@@ -12,9 +12,6 @@ from spendloom.sources.export_files import headers, placed_records
 MAX_COLUMNS = 10_000
 HEADER_NAME = "header_name"
 
-# A column gets the first of these types that fits all of its values, else it stays text.
-_CANDIDATE_TYPES = {"bigint": csv_fields.as_bigint, "double": csv_fields.as_double, "boolean": csv_fields.as_boolean}
-
 
 def raw_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The well-formed records with inferred types, and the lines that had to be set aside.
@@ -23,7 +20,8 @@ def raw_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     file_headers = checkpoint(headers(lines))
     names = _all_names(file_headers)
-    records = placed_records(lines, file_headers, names)
+    placed = placed_records(lines, file_headers, names)
+    records = checkpoint(placed.withColumn("line", F.when(F.col("malformed"), F.col("line"))))
     values = records.where(~F.col("malformed")).select("values")
 
     types = _infer_types(values)
@@ -44,11 +42,15 @@ def _all_names(file_headers: DataFrame) -> list[str]:
 
 
 def _infer_types(values: DataFrame) -> dict[int, str]:
-    """The type of each column that has any value, by the column's index."""
-    fits = {name: read(F.col("value")).isNotNull() for name, read in _CANDIDATE_TYPES.items()}
-    first_fitting = F.coalesce(*(F.when(F.bool_and(fit), name) for name, fit in fits.items()), F.lit("string"))
-    cells = values.select(F.posexplode("values").alias("index", "value")).where(F.isnotnull("value"))
-    return dict(cells.groupBy("index").agg(first_fitting).collect())
+    """The type that fits all values of each column that has any, by the column's index."""
+    cells = values.select(F.posexplode_outer("values").alias("index", "value")).where(F.isnotnull("value"))
+    found = cells.select("index", csv_fields.narrowest_type(F.col("value")).alias("type")).distinct()
+    common = (
+        F.when(F.count("*") == 1, F.max("type"))
+        .when(F.bool_and(F.col("type").isin("bigint", "double")), "double")
+        .otherwise("string")
+    )
+    return dict(found.groupBy("index").agg(common).collect())
 
 
 def _storable_names(names: Sequence[str]) -> list[str]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom.operators.digest import DigestViews, spend_digest
 from spendloom.operators.views import monthly_cost_trend
 from spendloom.plans import catalog, cost_run, incremental, publishing
 from spendloom.plans import warehouse as outputs
@@ -64,6 +65,8 @@ def test_a_full_run_resumes_after_each_stop_and_starts_over_for_new_input(csv_di
         with stop_before_committing(monkeypatch, stage), pytest.raises(SimulatedStop):
             cost_run.full_cost_run(csv_dir, warehouse)
     assert_rows(cost_run.full_cost_run(csv_dir, warehouse), CONTROL_TOTALS)
+    digest = spend_digest(DigestViews.of(costs_of(warehouse.spark, CHARGES)))
+    assert_rows(warehouse.table(outputs.DIGEST).read(), digest.collect())
     rewritten = {path.parent.parent.name for path in Path(warehouse.root).rglob("versions/*2.json")}
     assert rewritten <= {"rejected_lines"}
 

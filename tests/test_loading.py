@@ -44,6 +44,13 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
     assert_rows(numbered.select(file_name(), "line_no", "line"), expected)
 
 
+def test_the_lines_of_a_large_compressed_file_are_shared_out(spark, tmp_path, as_if_huge):
+    (tmp_path / "whole.csv.gz").write_bytes(gzip.compress(b"same line\n" * 4000))
+    numbered = read_lines(spark, tmp_path)
+    assert_rows(numbered.select("line_no"), [(number,) for number in range(1, 4001)])
+    assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_each_file_is_read_by_its_own_header(tmp_path, warehouse, any_size):
     files = {
         "plain.csv": [HEADER, GOOD, "", GOOD, 'NA,"",N/A,"null",NaN,,,,'],

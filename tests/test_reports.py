@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.operators import digest, narrative
+from spendloom.operators import digest, narrative, views
 from spendloom.plans import reporting
 from spendloom.schema import COST_SCHEMA
 from spendloom.sources.inputs import read_costs
@@ -24,8 +24,12 @@ CHARGES = [
 ]
 
 
+def digest_of(costs):
+    return digest.spend_digest(digest.DigestViews.of(costs))
+
+
 def test_digest_wording_order_and_rounding(spark):
-    sections = sorted(digest.spend_digest(costs_of(spark, CHARGES)).collect())
+    sections = sorted(digest_of(costs_of(spark, CHARGES)).collect())
     assert [(row.section, row.text.splitlines()) for row in sections] == [
         ("changes", [f"  - Compute Cost {change}%" for change in ("+10.2", "0.0", "-0.0", "-3.9")]),
         ("teams", ["  - spiky: $11,738", "  - f: $5,000", "  - None: $2,401"]),
@@ -36,7 +40,7 @@ def test_digest_wording_order_and_rounding(spark):
 
 def test_digest_of_nothing_still_has_four_sections(spark):
     assert_rows(
-        digest.spend_digest(costs_of(spark, [])),
+        digest_of(costs_of(spark, [])),
         [
             (1, "changes", "  - No MoM data available"),
             (2, "teams", ""),
@@ -48,15 +52,16 @@ def test_digest_of_nothing_still_has_four_sections(spark):
 
 def test_teams_with_the_same_figures_give_one_change(spark):
     rows = [charge(cost, date, team) for team in "ab" for cost, date in ((10.0, JANUARY), (15.0, FEBRUARY))]
-    assert_rows(digest.latest_month_changes(costs_of(spark, rows)), [("Compute", "2024-02", 15.0, 50.0)])
+    trend = views.monthly_cost_trend(costs_of(spark, rows))
+    assert_rows(digest.latest_month_changes(trend), [("Compute", "2024-02", 15.0, 50.0)])
 
 
 def test_a_teams_digest_is_the_digest_of_its_own_charges(spark, awkward_dir):
     costs = read_costs(spark, awkward_dir)
-    digests = digest.team_digests(costs).collect()
+    digests = digest.team_digests(digest.DigestViews.of(costs)).collect()
     for team in ("atlas", " atlas", "nets out", "no costs", "one credit"):
         own = [row[1:] for row in digests if row.team == team]
-        assert_rows(digest.spend_digest(costs.where(F.col("team") == team)), own)
+        assert_rows(digest_of(costs.where(F.col("team") == team)), own)
 
 
 def test_narrative_retells_the_figures(spark):

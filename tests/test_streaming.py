@@ -1,5 +1,6 @@
 """The streams reach the batch answer whatever the order of arrival, the batch sizes and the restarts."""
 
+import os
 import shutil
 import time
 from pathlib import Path
@@ -127,6 +128,17 @@ def test_a_job_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
     assert_rows(job.charges.read().select("cost"), [(6.0,)])
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    job = CurrentCharges(spark, tmp_path / "output")
+    feed(tmp_path, "new", [update(1, 0, 5.0)])
+    job.catch_up(stream_updates(spark, tmp_path))
+    feed(tmp_path, "restored", [update(2, 1, 6.0)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "cost_updates.parquet" / "restored.parquet", (a_year_ago, a_year_ago))
+    job.catch_up(stream_updates(spark, tmp_path))
+    assert_rows(job.charges.read().select("cost"), [(6.0,)])
+
+
 def test_landed_files_are_loaded_once_across_a_crash(spark, tmp_path, monkeypatch):
     landing, reversed_header = tmp_path / "landing", ",".join(reversed(HEADER.split(",")))
 
