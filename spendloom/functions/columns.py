@@ -30,6 +30,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """A non-null value, held within two bounds."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def ascending(*values: ColumnOrName) -> list[Column]:
     """Ascending sort orders with nulls last, the convention of every report."""
     return [F.asc_nulls_last(value) for value in values]

@@ -59,6 +59,7 @@ def fit_calendar_factors(
 
     Both kinds are scaled to a mean of 1; a period without positive charges has no fitted factor.
     """
+    # One row per resource, with at most 84 cells: twelve months times seven weekdays.
     resources = checkpoint(
         costs.where(present(*CHARGE_KEY) & (F.col("cost") > 0))
         .groupBy(*RESOURCE, (7 * (F.month("date") - 1) + F.weekday("date")).alias("cell"))

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +66,12 @@ def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataF
     """
     charges = costs.where(present(*CHARGE_KEY, "cost")).withColumn("week", F.trunc("date", "week"))
     weekly = F.struct("week", (F.col("median") * 2).cast("long").alias("half_cents"))
-    # Marked as nondeterministic only so that Spark does not call it a second time for a filter.
-    boundaries = F.udf(rules.boundaries, "array<int>", useArrow=True).asNondeterministic()
     segmented = (
         medians(charges, [*RESOURCE, "week"], cents())
         .groupBy(*RESOURCE)
         .agg(F.sort_array(F.collect_list(weekly)).alias("weeks"))
         .where(F.size("weeks") >= 2 * rules.min_weeks)
-        .withColumn("boundaries", boundaries("weeks.half_cents"))
+        .withColumn("boundaries", _boundaries("weeks.half_cents", rules))
     )
     cut = F.col("cut")
     previous, following = (F.get("boundaries", F.col("index") + offset) for offset in (-1, 1))
@@ -88,6 +87,15 @@ def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataF
     )
 
 
+def _boundaries(sequence: str, rules: CutRules) -> Column:
+    @F.pandas_udf("array<int>")
+    def segment(sequences: pd.Series) -> pd.Series:
+        return sequences.map(lambda values: rules.boundaries(values.tolist()))
+
+    # Marked as nondeterministic only so that Spark does not call it a second time for a filter.
+    return segment.asNondeterministic()(sequence)
+
+
 def _level(start: Column, end: Column) -> Column:
     """The mean, in dollars, of the row's weekly medians from index ``start`` up to ``end``."""
     values = F.slice("weeks.half_cents", start + 1, end - start)

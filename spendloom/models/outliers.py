@@ -1,110 +1,130 @@
-"""How unusual each charge is, judging its cost, utilization and calendar position together."""
+"""How unusual each charge is, judging its cost, utilization and calendar position together.
+
+The model works on a charge's *price*, the logarithm of its cost, and its *load*, a valid utilization reading.
+A *cell* is the weekdays, or the weekend days, of one resource in one month.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero, present
+from spendloom.functions.columns import clamped, or_zero
 from spendloom.functions.dates import is_weekend, month_start
 from spendloom.functions.utilization import valid_reading
 from spendloom.operators.events import with_event_multiplier
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
-# What is assumed of a resource before its own charges tell more, and how many charges that is worth.
-PRIOR_LOG_COST_DEVIATION = 0.1
-PRIOR_UTILIZATION_DEVIATION = 5.0
+# The deviations assumed of a resource before its own charges tell more, and how many charges they are worth.
+PRIOR_DEVIATIONS = {"price": 0.1, "load": 5.0}
 PRIOR_CHARGES = 5
 
 # A charge above this score, whose cost and utilization alone are both within it, is an odd combination.
 NOTABLE_SCORE = 3.0
 
 _CELL = (*RESOURCE, "month_start", "on_weekend")
+_ONE_CENT = 0.01
+_NEGLIGIBLE = 1e-9
 
 
 def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
     """Every charge with what was expected of it, its ``outlier_score`` and the ``main_factor`` behind that.
 
-    Each resource learns its usual log cost, net of planned events, and its usual utilization for the
-    weekdays and weekends of each month, and how the two vary together around those. The score is the
-    Mahalanobis distance from the expectation, so above about 4 is rare. It notices what a cost threshold
-    cannot: a weekday's cost on a Sunday, a resource that idles at full price, or cost and load that are
-    each ordinary but contradict each other.
+    Each resource learns the usual price and load of its cells, whether its cost follows planned events,
+    and how price and load vary together. The score is the Mahalanobis distance from the expectation, and
+    chance alone rarely takes it above 4. It notices what a cost threshold cannot: a weekday's cost on a
+    Sunday, a resource that idles at full price, or cost and load that contradict each other.
     """
-    plain_cost = F.col("cost") / F.col("event_multiplier")
-    charges = with_event_multiplier(costs, events).withColumns(
-        {
-            "month_start": month_start(),
-            "on_weekend": is_weekend(),
-            "price": F.signum(plain_cost) * F.log1p(F.abs(plain_cost)),
-            "load": valid_reading().cast("double"),
-        }
-    )
-    price_z, load_z, correlation = F.col("cost_z"), F.col("utilization_z"), F.col("correlation")
-    jointly = F.sqrt((price_z**2 - 2 * correlation * price_z * load_z + load_z**2) / (1 - correlation**2))
-    singly = F.greatest(F.abs(price_z), F.abs(load_z))
-    usual_cost = F.signum("usual_price") * F.expm1(F.abs("usual_price"))
-    return (
-        Lookup(_expectations(charges), rows_per_key="charges")
+    in_cells = costs.withColumns({"month_start": month_start(), "on_weekend": is_weekend()})
+    charges = with_event_multiplier(in_cells, events)
+    expected_price = F.col("usual_price") + F.when(F.col("follows_events"), F.log("event_multiplier")).otherwise(0.0)
+    price = F.log(F.when(F.col("cost") < _ONE_CENT, _ONE_CENT).otherwise(F.col("cost")))
+    compared = (
+        Lookup(_expectations(_cells(charges)), rows_per_key="charges")
         .join(charges, _CELL, null_safe=True)
         .select(
             *CHARGE_KEY,
             "cost",
             "utilization",
-            (usual_cost * F.col("event_multiplier")).alias("expected_cost"),
+            F.exp(expected_price).alias("expected_cost"),
             F.col("usual_load").alias("expected_utilization"),
-            ((F.col("price") - F.col("usual_price")) / F.col("price_deviation")).alias("cost_z"),
-            ((F.col("load") - F.col("usual_load")) / F.col("load_deviation")).alias("utilization_z"),
+            ((price - expected_price) / F.col("price_deviation")).alias("cost_z"),
+            ((valid_reading() - F.col("usual_load")) / F.col("load_deviation")).alias("utilization_z"),
             "correlation",
         )
-        .withColumn("outlier_score", F.coalesce(jointly, singly, F.lit(0.0)))
-        .withColumn(
-            "main_factor",
-            F.when((F.col("outlier_score") > NOTABLE_SCORE) & (singly <= NOTABLE_SCORE), "combination")
-            .when(F.abs(price_z) == singly, "cost")
-            .when(F.abs(load_z) == singly, "utilization"),
-        )
-        .drop("correlation")
     )
 
+    price_z, load_z, correlation = F.col("cost_z"), F.col("utilization_z"), F.col("correlation")
+    jointly = F.hypot(price_z, (load_z - correlation * price_z) / F.sqrt(1 - correlation * correlation))
+    singly = F.greatest(F.abs(price_z), F.abs(load_z))
+    main_factor = (
+        F.when((jointly > NOTABLE_SCORE) & (singly <= NOTABLE_SCORE), "combination")
+        .when(F.abs(price_z) == singly, "cost")
+        .when(F.abs(load_z) == singly, "utilization")
+    )
+    verdict = {"outlier_score": F.coalesce(jointly, singly, F.lit(0.0)), "main_factor": main_factor}
+    return compared.withColumns(verdict).drop("correlation")
+
 
-def _expectations(charges: DataFrame) -> DataFrame:
-    """Per cell the usual price and load, and per resource their deviations and correlation around those."""
+def _cells(charges: DataFrame) -> DataFrame:
+    """Each cell's ``price`` and ``load`` summaries. Credits and zero costs are not learned from.
+
+    Prices are taken net of planned events only for resources that this makes steadier, unlike flat fees.
+    """
+    gross, load = F.log("cost"), valid_reading().cast("double")
     cells = charges.groupBy(*_CELL).agg(
         F.count("*").alias("charges"),
-        *(F.count(name).alias(f"{name}_count") for name in ("price", "load")),
-        *(F.avg(name).alias(f"{name}_mean") for name in ("price", "load")),
-        *(F.var_pop(name).alias(f"{name}_variance") for name in ("price", "load")),
-        (F.covar_pop("price", "load") * F.count_if(present("price", "load"))).alias("joint_scatter"),
+        _summary(gross, load).alias("gross"),
+        _summary(gross - F.log("event_multiplier"), load).alias("net"),
+        _summary(load).alias("load"),
     )
+    scatter_removed = F.col("gross.count") * (F.col("gross.variance") - F.col("net.variance"))
+    return cells.withColumn(
+        "follows_events", or_zero(F.sum(scatter_removed).over(Window.partitionBy(*RESOURCE))) > -_NEGLIGIBLE
+    ).withColumn("price", F.when(F.col("follows_events"), F.col("net")).otherwise(F.col("gross")))
+
+
+def _summary(value: Column, partner: Column | None = None) -> Column:
+    """Aggregate: count, variance, the mean without the two extremes, and the correlation with a partner."""
+    count = F.count(value)
+    trimmed = (F.sum(value) - F.min(value) - F.max(value)) / (count - 2)
+    figures = {
+        "count": count,
+        "mean": F.when(count > 2, trimmed).otherwise(F.try_divide(F.sum(value), count)),
+        "variance": F.when(count > 1, F.var_pop(value) * count / (count - 1)),
+    }
+    if partner is not None:
+        spreads = F.sqrt(F.var_pop(value) * F.var_pop(partner))
+        telling = (count >= PRIOR_CHARGES) & (spreads > _NEGLIGIBLE)
+        figures["correlation"] = F.when(telling, F.covar_pop(value, partner) / spreads)
+    return F.struct(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _expectations(cells: DataFrame) -> DataFrame:
+    """Per cell the usual price and load, and its resource's deviations and correlation around those.
+
+    A resource's figures are medians over its cells, two a month, so the few with a spike do not count.
+    """
     resource, same_days = Window.partitionBy(*RESOURCE), Window.partitionBy(*RESOURCE, "on_weekend")
 
     def usual(name: str) -> Column:
         """The cell's mean. A cell that is nearly empty is filled up from the resource's other months."""
-        count, mean = F.col(f"{name}_count"), F.col(f"{name}_mean")
+        count, mean = F.col(f"{name}.count"), F.col(f"{name}.mean")
         all_months = F.try_divide(F.sum(count * mean).over(same_days), F.sum(count).over(same_days))
         return all_months + or_zero(mean - all_months) * F.least(count / PRIOR_CHARGES, F.lit(1.0))
 
-    def scatter(name: str, prior: float) -> Column:
-        own = F.sum(F.col(f"{name}_count") * F.col(f"{name}_variance")).over(resource)
-        return or_zero(own) + PRIOR_CHARGES * prior**2
-
-    def freedom(name: str) -> Column:
-        return F.sum(F.greatest(F.col(f"{name}_count") - 1, F.lit(0))).over(resource) + PRIOR_CHARGES
-
-    price_scatter = scatter("price", PRIOR_LOG_COST_DEVIATION)
-    load_scatter = scatter("load", PRIOR_UTILIZATION_DEVIATION)
-    return cells.withColumns(
-        {
-            "price_deviation": F.sqrt(price_scatter / freedom("price")),
-            "load_deviation": F.sqrt(load_scatter / freedom("load")),
-            "correlation": or_zero(F.sum("joint_scatter").over(resource)) / F.sqrt(price_scatter * load_scatter),
-        }
-    ).select(
+    def learned(name: str, figure: str, prior: float) -> Column:
+        evidence = F.sum(F.greatest(F.col(f"{name}.count") - 1, F.lit(0))).over(resource)
+        own = F.median(f"{name}.{figure}").over(resource)
+        return prior + or_zero(own - prior) * evidence / (evidence + PRIOR_CHARGES)
+
+    return cells.select(
         *_CELL,
         "charges",
-        usual("price").alias("usual_price"),
-        usual("load").alias("usual_load"),
-        "price_deviation",
-        "load_deviation",
-        "correlation",
+        "follows_events",
+        *(usual(name).alias(f"usual_{name}") for name in PRIOR_DEVIATIONS),
+        *(
+            F.sqrt(learned(name, "variance", deviation**2)).alias(f"{name}_deviation")
+            for name, deviation in PRIOR_DEVIATIONS.items()
+        ),
+        clamped(learned("price", "correlation", 0.0), -0.99, 0.99).alias("correlation"),
     )

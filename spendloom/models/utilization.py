@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero, present
+from spendloom.functions.columns import clamped, or_zero, present
 from spendloom.functions.dates import is_weekend, month_start
 from spendloom.functions.money import cents
 from spendloom.functions.utilization import valid_reading
@@ -52,7 +52,7 @@ def estimate_utilization(costs: DataFrame, held_out_days: Sequence[int] = (7, 17
             }
         )
         .withColumn("predicted", F.col("naive") + _ridge_prediction(resource))
-        .withColumn("estimate", F.least(F.greatest(F.col("predicted") + month_level, F.lit(0.0)), F.lit(100.0)))
+        .withColumn("estimate", clamped(F.col("predicted") + month_level, 0.0, 100.0))
         .where(F.isnull("known"))
         .select(*CHARGE_KEY, "measured", "naive", "estimate")
     )

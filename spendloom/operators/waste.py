@@ -5,7 +5,7 @@ from statistics import mean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero, present
+from spendloom.functions.columns import clamped, or_zero, present
 from spendloom.functions.dates import SATURDAY, is_weekend, month_start, year_month
 from spendloom.functions.moments import exceeds
 from spendloom.functions.money import dollars, dollars_or_zero, mean_dollars, total_cents
@@ -110,7 +110,7 @@ def cost_utilization_heatmap(
     """Resources and their spend per category and cell of mean utilization and mean cost."""
 
     def cell(value: str, step: int, last: int) -> Column:
-        return F.least(F.greatest(F.floor(F.col(value) / step) * step, F.lit(0)), F.lit(last)).cast("int")
+        return clamped(F.floor(F.col(value) / step) * step, 0, last).cast("int")
 
     return (
         utilization_efficiency(costs)

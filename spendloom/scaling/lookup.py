@@ -6,6 +6,7 @@ learns it, and it does not split a skewed partition when the other side comes st
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -68,10 +69,12 @@ class Lookup:
         """
         partitions = settings.shuffle_partitions(rows.sparkSession)
         slot = F.pmod(F.xxhash64(*on), F.lit(partitions * _SLOTS_PER_PARTITION)).cast("int")
-        counted = self.table.groupBy(slot).sum(self._rows_per_key) if self._rows_per_key else rows.groupBy(slot).count()
-        counts = dict(counted.collect())
-        portion = max(sum(counts.values()) / partitions / 4, 1)
-        hot = {number: math.ceil(count / portion) for number, count in counts.items() if count > portion}
+        if self._rows_per_key:
+            counts = Counter(dict(self.table.groupBy(slot).sum(self._rows_per_key).collect()))
+        else:
+            counts = Counter(dict(rows.groupBy(slot).count().collect()))
+        portion = max(counts.total() / partitions / 4, 1)
+        hot = {number: math.ceil(count / portion) for number, count in counts.most_common() if count > portion}
         if not hot:
             return F.lit(1)
         tasks = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

@@ -22,5 +22,6 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that share a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -242,3 +242,17 @@ class TestOutlierScores:
             highest.select("date", "main_factor"),
             [(day(48), "cost"), (day(100), "utilization"), (day(150), "combination")],
         )
+
+    def test_faults_planted_among_real_spikes_and_credits_are_found(self, spark, medium_dir):
+        planted = F.pmod(F.xxhash64("date", "team", "resource_name"), F.lit(300)) == 0
+        doubled = F.col("cost") * F.when(planted, 2).otherwise(1)
+        costs = read_costs(spark, medium_dir).withColumn("cost", doubled)
+        scores = learned_outlier_scores(costs, read_events(spark, medium_dir))
+        flagged = dict(scores.groupBy(planted).agg(F.avg((F.col("outlier_score") > 4).cast("int"))).collect())
+        assert flagged[True] > 0.85 and flagged[False] < 0.06
+
+    def test_a_flat_fee_is_not_expected_to_follow_an_event(self, spark):
+        costs = costs_of(spark, [charge(75.0, date) for date in range(120)])
+        events = frame(spark, [(1, day(50), day(54), None, None, 3.0)], INPUT_SCHEMAS["planned_events"])
+        scores = learned_outlier_scores(costs, events).collect()
+        assert all(row.expected_cost == pytest.approx(75) and row.outlier_score < 0.01 for row in scores)
