@@ -69,7 +69,7 @@ def anomaly_incidents(costs: DataFrame, levels: AlertLevels = AlertLevels()) ->
         .groupBy(*CHARGE_KEY)
         .agg(F.count("*").alias("anomalies"), total_cents().alias("cents"))
     )
-    in_spells = Lookup(_team_spells(anomalies)).join(anomalies, ["team", "date"])
+    in_spells = checkpoint(Lookup(_team_spells(anomalies)).join(anomalies, ["team", "date"]))
     incidents = Lookup(connected_components(_spell_links(in_spells)).toDF("spell", "incident"))
     return (
         incidents.join(in_spells, ["spell"], "left")
@@ -92,12 +92,17 @@ def _team_spells(anomalies: DataFrame) -> DataFrame:
 
 
 def _spell_links(in_spells: DataFrame) -> DataFrame:
-    """Edges that tie all spells in which a resource name occurs on consecutive days to one of them."""
+    """Edges that tie all spells in which a resource name occurs on consecutive days to one of them.
+
+    Most names stay within one spell and link nothing, so they are left out before the join.
+    """
+    run = Window.partitionBy("resource_name", "run")
     anchors = (
         in_spells.groupBy("resource_name", "date")
-        .agg(F.min("spell").alias("target"))
+        .agg(F.min("spell").alias("lowest"), F.max("spell").alias("highest"))
         .withColumn("run", consecutive_days(["resource_name"]))
-        .withColumn("target", F.min("target").over(Window.partitionBy("resource_name", "run")))
-        .drop("run")
+        .withColumns({"lowest": F.min("lowest").over(run), "highest": F.max("highest").over(run)})
+        .where(F.col("lowest") != F.col("highest"))
+        .select("resource_name", "date", F.col("lowest").alias("target"))
     )
     return Lookup(anchors).join(in_spells, ["resource_name", "date"]).select(F.col("spell").alias("source"), "target")

@@ -2,19 +2,22 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from spendloom.functions.columns import or_zero, present
+from spendloom.functions.columns import or_zero, stack
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.plans import warehouse as outputs
+from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
-from spendloom.schema import COST_COLUMNS
+from spendloom.schema import COST_COLUMNS, INPUT_SCHEMAS
 from spendloom.sources.cost_lines import accepted, parse_lines, rejected
 from spendloom.sources.export_files import delivery_id, first_lacking, headers, read_lines
 from spendloom.sources.stored import month_part, part_names
 
-_DELIVERY = ("file_id", "file_name", "landed_at")
+_DELIVERY = tuple(INPUT_SCHEMAS["cost_files"].names)
+_LEDGER_SCHEMA = StructType([*INPUT_SCHEMAS["cost_files"], StructField("usable", BooleanType())])
 
 
 def reload_deliveries(landing_dir: str, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -23,18 +26,17 @@ def reload_deliveries(landing_dir: str, deliveries: DataFrame, warehouse: Wareho
     ``deliveries`` has ``file_id``, ``file_name`` and ``landed_at``; the text of each lies in
     ``<landing_dir>/file_id=<id>/``. One is usable if its header names all nine cost columns. Rows are
     stored by the month in which they landed, and only months that gain or lose a delivery are rewritten.
-    The ledger of deliveries is written last, so a run that stops before that is simply repeated.
+    The ledger of deliveries is written last, so a run that stops before that is simply repeated. Once a
+    delivery is in the ledger as usable it is never loaded again, and its files may be archived.
     """
     ledger = warehouse.table(outputs.DELIVERIES)
-    lines = read_lines(warehouse.spark, landing_dir)
-    arrived = _with_usable(deliveries, lines)
-    ledger.create_if_missing(arrived.schema)
-    known = checkpoint(
-        ledger.read()
-        .join(deliveries, "file_id", "left_anti")
-        .withColumn("arrived", F.lit(False))
-        .unionByName(arrived.withColumn("arrived", F.lit(True)))
-    )
+    ledger.create_if_missing(_LEDGER_SCHEMA)
+    earlier, lines = ledger.read(), read_lines(warehouse.spark, landing_dir)
+    arrived = _with_usable(deliveries.join(earlier.where("usable"), "file_id", "left_anti"), lines)
+    retried = earlier.where(~F.col("usable")).join(deliveries, "file_id", "left_semi")
+    settled = earlier.join(retried, "file_id", "left_anti")
+    known = checkpoint(stack([settled, arrived.withColumn("arrived", F.lit(True))]).fillna({"arrived": False}))
+
     _replace_rows(lines.withColumn("file_id", delivery_id()), known, warehouse)
     ledger.replace(known.drop("arrived"))
     return delivery_report(warehouse)
@@ -76,19 +78,24 @@ def _with_usable(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _replace_rows(lines: DataFrame, known: DataFrame, warehouse: Warehouse) -> None:
-    """For each name whose current delivery has just arrived, swap its stored rows for that delivery's."""
-    current = known.groupBy("file_name").agg(_current_delivery().alias("file_id")).where(present("file_id"))
-    winners = Lookup(known.where("arrived").join(current, "file_id", "left_semi").select(*_DELIVERY))
-    renewed = Lookup(winners.table.select("file_name"))
-    part = month_part("landed_at")
-    months = part_names(renewed.join(known.where("usable"), ["file_name"], "left_semi"), part)
-
-    parsed = checkpoint(parse_lines(winners.join(lines, ["file_id"])))
-    for name, rows in (
-        (outputs.DELIVERED_COSTS, accepted(parsed, *_DELIVERY)),
-        (outputs.REJECTED_DELIVERY_LINES, rejected(parsed)),
-    ):
+    """For each name with a usable arrival, leave only the rows and rejected lines of its current delivery."""
+    usable, part = known.where("usable"), month_part("landed_at")
+    names = usable.groupBy("file_name").agg(_current_delivery().alias("current"), F.bool_or("arrived").alias("touched"))
+    contenders = Lookup(names.where("touched")).join(usable, ["file_name"])
+    is_current, has_arrived = F.col("file_id") == F.col("current"), F.col("arrived")
+    to_load = Lookup(contenders.where(is_current & has_arrived).select(*_DELIVERY))
+    to_clear = Lookup(contenders.where(~is_current | has_arrived).select("file_id", "landed_at"))
+    months = part_names(to_clear.table, part)
+
+    def swap(name: str, new_rows: DataFrame) -> None:
         table = warehouse.table(name)
-        table.create_if_missing(rows.schema)
-        other_files = renewed.join(table.read(months), ["file_name"], "left_anti")
-        table.replace_parts(months, other_files.unionByName(rows), part)
+        table.create_if_missing(new_rows.schema)
+        other_rows = to_clear.join(table.read(months), ["file_id"], "left_anti")
+        table.replace_parts(months, other_rows.unionByName(new_rows), part)
+
+    parsed = checkpoint(parse_lines(to_load.join(lines, ["file_id"])))
+    side_by_side(
+        warehouse.spark,
+        lambda: swap(outputs.DELIVERED_COSTS, accepted(parsed, *_DELIVERY)),
+        lambda: swap(outputs.REJECTED_DELIVERY_LINES, rejected(parsed)),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.scaling.lookup import Lookup
-from spendloom.scaling.scratch import checkpoint
+from spendloom.scaling.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        edges = checkpoint(edges.where(F.col("source") != F.col("target")).distinct())
+        edges = scratch_table(edges.where(F.col("source") != F.col("target")).distinct())
         if edges.isEmpty():
             break
         merge = Lookup(_first_neighbours(edges, step))
@@ -29,6 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges[0].table.toDF("node", "component")
     for merge in merges[1:]:
         components = _follow(components, "component", merge)
+        if not merge.fits_broadcast:
+            components = scratch_table(components)
     return components
 
 

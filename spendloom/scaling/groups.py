@@ -5,7 +5,7 @@ that are consecutive in the group's order. Windows then run per slice, and what
 about its neighbours comes from a table with one row per cut.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -95,7 +95,9 @@ class OrderedGroups:
         """Add a non-null value of the group's next row. ``order`` must consist of column names."""
         return self._with_neighbour(sliced, name, column(value), F.lead, F.min_by)
 
-    def _with_neighbour(self, sliced: DataFrame, name: str, value: Column, shift, at_edge) -> DataFrame:
+    def _with_neighbour(
+        self, sliced: DataFrame, name: str, value: Column, shift: Callable[..., Column], at_edge: Callable[..., Column]
+    ) -> DataFrame:
         edges = self._per_slice(sliced, at_edge(value, F.struct(*self.order)).alias("edge"))
         across = shift("edge").over(Window.partitionBy(*self.keys).orderBy(SLICE))
         within = shift(value).over(Window.partitionBy(*self.keys, SLICE).orderBy(*self.order))

@@ -30,3 +30,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keep them in the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, but through Parquet files, which is what a loop with joins needs.
+
+    A checkpoint keeps its plan's size estimate, and a join multiplies estimates. In a loop their number
+    of digits grows exponentially, until planning takes longer than the work. Files have a real size.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

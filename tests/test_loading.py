@@ -147,9 +147,9 @@ class TestDeliveries:
         6: ("may.csv", hour(1), []),
     }
 
-    def deliver(self, warehouse, folder, *ids):
+    def deliver(self, warehouse, folder, *ids, without_files=()):
         files = {f"file_id={number}/export.csv": self.DELIVERIES[number][2] for number in ids}
-        entries = [(number, *self.DELIVERIES[number][:2]) for number in ids]
+        entries = [(number, *self.DELIVERIES[number][:2]) for number in (*ids, *without_files)]
         listed = frame(warehouse.spark, entries, INPUT_SCHEMAS["cost_files"])
         return reload_deliveries(write_files(folder, files | {"unlisted.csv": [HEADER, GOOD]}), listed, warehouse)
 
@@ -169,3 +169,14 @@ class TestDeliveries:
         report = self.deliver(warehouse, tmp_path / "second", 2)
         assert_rows(report, [("march.csv", 2, 2, 2, 4.0), ("april.csv", 1, 4, 1, 4.0)])
         assert table.folders()["2025-01"] == april
+
+    def test_a_stopped_reload_that_is_overtaken_leaves_no_rows_behind(self, tmp_path, warehouse, monkeypatch):
+        with stop_before_committing(monkeypatch, outputs.DELIVERIES), pytest.raises(SimulatedStop):
+            self.deliver(warehouse, tmp_path / "older", 1)
+        self.deliver(warehouse, tmp_path / "newer", 2)
+        assert_rows(self.deliver(warehouse, tmp_path / "older", 1), [("march.csv", 2, 2, 2, 4.0)])
+
+    def test_a_delivery_may_be_listed_before_its_file_lands_and_after_it_is_archived(self, tmp_path, warehouse):
+        self.deliver(warehouse, tmp_path / "first", 2, without_files=[4])
+        report = self.deliver(warehouse, tmp_path / "second", 1, 4, without_files=[2])
+        assert_rows(report, [("march.csv", 2, 2, 2, 4.0), ("april.csv", 1, 4, 1, 4.0)])

@@ -1,6 +1,7 @@
 """The skew-safe building blocks give what Spark's plain operations give, and do spread a hot key."""
 
 import random
+import re
 from statistics import median
 from types import SimpleNamespace
 
@@ -88,6 +89,15 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, any_size):
     assert all(component in nodes for component, nodes in members)
 
 
+def test_size_estimates_do_not_compound_in_a_loop_over_scratch_tables(spark, capsys):
+    rows = spark.range(100)
+    for _ in range(5):
+        rows = scratch_table(rows.join(rows, "id").join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B\)", capsys.readouterr().out)
+    assert rows.count() == 100
+
+
 def session_on(master: str, options: dict[str, str], chosen: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(conf=options, sparkContext=context)
