@@ -16,12 +16,15 @@ from spendloom.models.calendar_factors import fit_calendar_factors
 from spendloom.models.change_points import CutRules, spend_change_points
 from spendloom.models.forecast import backtest_forecast
 from spendloom.models.outliers import learned_outlier_scores
+from spendloom.models.plan_fitting import fit_base_rates, fit_team_growth
 from spendloom.models.utilization import estimate_utilization
 from spendloom.models.weekly_profiles import cluster_weekly_profiles
+from spendloom.operators.spending_plan import project_costs
 from spendloom.queries.common_sql import CHARGE_KEY, RESOURCE, SERIES, TOTAL, WEEKDAY, present
+from spendloom.queries.models import forecast_coming_weeks
 from spendloom.schema import INPUT_SCHEMAS
-from spendloom.sources.inputs import read_costs, read_events, read_factors
-from tests.builders import charge, costs_of, day, frame, spark_settings
+from spendloom.sources.inputs import read_costs, read_events, read_factors, read_plan
+from tests.builders import NEUTRAL_FACTORS, charge, costs_of, day, frame, spark_settings, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 POSITIVE_CHARGES = f"cost_data WHERE cost > 0 AND {present(CHARGE_KEY)}"
@@ -43,6 +46,19 @@ def shuffled(costs):
     return costs.orderBy(F.rand(3)).repartition(5)
 
 
+def test_growth_and_rates_are_recovered_from_their_own_projection(spark, tmp_path):
+    tables = {
+        "base_rates": [("atlas", "Compute", 9_000_000.0)],
+        "team_growth": [("atlas", 0.25)],
+        "month_factors": [(month, 0.8 + month / 20) for month in range(1, 13)],
+        "weekday_factors": [(weekday, 1.2 - weekday / 10) for weekday in range(7)],
+    }
+    plan = read_plan(spark, write_tables(tmp_path, **tables))
+    costs = project_costs(plan).withColumnRenamed("expected_cost", "cost")
+    assert fit_team_growth(costs, plan).first()[1:] == pytest.approx((365, 1.25, 1.25))
+    assert fit_base_rates(costs, plan).first()[2:] == pytest.approx((9_000_000, 90, 9_000_000))
+
+
 class TestCalendarFactors:
     @staticmethod
     def assert_totals_agree(result: list, charges: list[tuple]) -> None:
@@ -141,6 +157,16 @@ class TestForecast:
     def test_beats_the_mean_of_the_last_four_weeks(self, spark, medium_dir):
         assert error_ratio(self.backtest(spark, medium_dir), "forecast_cost", "naive_cost", "actual_cost") < 0.7
 
+    def test_a_regular_week_is_continued_past_a_spike_and_into_a_planned_event(self, spark, tmp_path):
+        week = [100.0, 100.0, 100.0, 100.0, 80.0, 20.0, 0.0]
+        history = [charge(week[date % 7], date) for date in range(70)] + [charge(5000.0, 66)]
+        events = [(1, day(77), day(78), "atlas", None, 3.0)]
+        data_dir = write_tables(tmp_path, cost_data=history, planned_events=events, **NEUTRAL_FACTORS)
+        assert_rows(
+            forecast_coming_weeks(spark, data_dir).select("date", "forecast_cost"),
+            [(day(date), week[date % 7] * (3 if date in (77, 78) else 1)) for date in range(70, 98)],
+        )
+
     def test_neither_held_out_days_nor_row_order_have_any_influence(self, spark, awkward_dir):
         def tampered(costs):
             held_out = F.col("date") > F.lit(day(326 - 28))

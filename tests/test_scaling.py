@@ -14,7 +14,7 @@ from spendloom.scaling.components import connected_components
 from spendloom.scaling.groups import SLICE, OrderedGroups
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.medians import medians_and_deviations
-from spendloom.scaling.scratch import CHECKPOINT_SETTING, shared_folder
+from spendloom.scaling.scratch import CHECKPOINT_SETTING, scratch_table, shared_folder
 from tests.builders import frame, spark_settings
 from tests.comparison import assert_rows
 
