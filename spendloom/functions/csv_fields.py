@@ -21,11 +21,15 @@ _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The texts of a line's fields; null if a quote is unclosed or stands inside a bare field."""
+    """The texts of a line's fields; null if a quote is unclosed or stands inside a bare field.
+
+    A lambda over the fields would take the whole step out of generated code. They are unescaped as one
+    text instead, divided by line ends, which no line contains.
+    """
     line = column(line)
     inside_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT))
-    unescaped = F.transform(inside_quotes, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unescaped)
+    unescaped = F.replace(F.array_join(inside_quotes, "\n"), F.lit('""'), F.lit('"'))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.split(unescaped, "\n"))
 
 
 def field_value(field: Column) -> Column:

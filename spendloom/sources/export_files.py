@@ -87,9 +87,10 @@ def placed_records(lines: DataFrame, file_headers: DataFrame, names: Sequence[st
     )
     records = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     laid_out = Lookup(layouts).join(records, [file_key], "left")
+    values = (field_value(F.get("fields", F.get("positions", index))) for index in range(len(names)))
     return computed_once(laid_out.withColumn("fields", split_fields("line"))).select(
         *lines.columns,
-        F.transform("positions", lambda position: field_value(F.get("fields", position))).alias("values"),
+        F.array(*values).cast("array<string>").alias("values"),
         F.when(F.isnull("positions"), F.get(wanted, 0)).otherwise(F.col("lacking")).alias("lacking"),
         F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)).alias("malformed"),
     )
