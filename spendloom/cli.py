@@ -66,6 +66,12 @@ def validate(spark: SparkSession, costs: str, warehouse: str) -> DataFrame:
     return publishing.validate_costs(read_parquet_or_stored(spark, costs), Warehouse(spark, warehouse))
 
 
+def repair(spark: SparkSession, costs: str, rates: str, warehouse: str) -> DataFrame:
+    """Store a copy of the charges with repeats, team names, readings and calendar columns mended."""
+    billed, planned = read_parquet_or_stored(spark, costs), read_parquet_or_stored(spark, rates)
+    return publishing.write_repaired_costs(billed, planned, Warehouse(spark, warehouse))
+
+
 def upsert(spark: SparkSession, costs: str, updates: str, warehouse: str) -> DataFrame:
     """Merge updates into the stored costs, refresh the stored trend and report what moved in it."""
     outputs = Warehouse(spark, warehouse)
@@ -139,6 +145,7 @@ COMMANDS = (
     reload,
     publish,
     validate,
+    repair,
     upsert,
     export,
     digest,
@@ -157,6 +164,7 @@ ARGUMENTS = {
     "warehouse": {"help": "folder below which the job keeps its tables"},
     "costs": {"help": "a cost table: Parquet files, or a table or snapshot that a job stored"},
     "updates": {"help": "Parquet files of feed records"},
+    "rates": {"help": "Parquet files of planned rates, whose team names count as rightly spelt"},
     "delivery_list": {"help": "Parquet files with each delivery's file_id, file_name and landed_at"},
     "data_dir": {"help": "folder of input tables, each called <table>.parquet"},
     "output_dir": {"help": "folder to write to"},

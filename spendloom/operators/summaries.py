@@ -25,9 +25,14 @@ def in_days_until(last_day: datetime.date, days: int) -> Column:
     return F.col("date").between(F.date_sub(F.lit(last_day), days - 1), F.lit(last_day))
 
 
+def calendar_columns() -> dict[str, Column]:
+    """The cost table's three calendar columns as they follow from ``date``."""
+    return {"is_weekend": is_weekend(), "month": F.month("date"), "quarter": quarter_label()}
+
+
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Derive ``is_weekend``, ``month`` and ``quarter`` from ``date``, replacing any that are there."""
-    return rows.withColumns({"is_weekend": is_weekend(), "month": F.month("date"), "quarter": quarter_label()})
+    return rows.withColumns(calendar_columns())
 
 
 def load_checks(costs: DataFrame, anomalies: DataFrame, efficiency: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from spendloom.operators.spending_plan import CalendarFactors
 from spendloom.operators.summaries import in_days_until, latest_date
 from spendloom.operators.views import efficiency_by, utilization_efficiency
 from spendloom.scaling.groups import consecutive_days, up_to_this_row
-from spendloom.schema import CHARGE_KEY, RESOURCE
+from spendloom.schema import CHARGE_KEY, RESOURCE, SERIES
 
 
 def rightsizing_savings(
@@ -88,6 +88,36 @@ def weekend_savings(costs: DataFrame, factors: CalendarFactors) -> DataFrame:
     )
 
 
+def commitment_savings(costs: DataFrame, discount_pct: int = 30, days: int = 90) -> DataFrame:
+    """The daily spend that each team and category would best have committed to over the last ``days`` days.
+
+    A commitment is paid every day at the discount, used or not. Another dollar of it pays off while it is
+    used on more than ``100 - discount_pct`` percent of the days, so the best amount is a daily total of
+    a known rank. Teams and categories that are billed on too few days to save anything have no row.
+    """
+    if not 0 < discount_pct < 100:
+        raise ValueError(f"A discount lies between 0 and 100 percent, unlike {discount_pct}.")
+    price_pct = 100 - discount_pct
+    by_size = Window.partitionBy(*SERIES).orderBy(F.desc("cents"))
+    whole_period = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    covered = F.sum(F.least("cents", "commitment"))
+    return (
+        costs.where(present(*SERIES, "cost") & in_days_until(latest_date(costs), days))
+        .groupBy(*SERIES, "date")
+        .agg(total_cents().alias("cents"))
+        .where(F.col("cents") > 0)
+        .withColumn("commitment", F.nth_value("cents", days * price_pct // 100 + 1).over(whole_period))
+        .where(present("commitment"))
+        .groupBy(*SERIES)
+        .agg(
+            dollars(F.max("commitment")).alias("daily_commitment"),
+            dollars(F.sum("cents")).alias("recent_cost"),
+            dollars(covered).alias("covered_cost"),
+            dollars((covered * 100 - F.max("commitment") * days * price_pct) / 100).alias("saving"),
+        )
+    )
+
+
 def efficiency_label_changes(costs: DataFrame, rules: EfficiencyRules = EfficiencyRules()) -> DataFrame:
     """The months in which a resource's efficiency label differs from that of its last billed month."""
     in_time = Window.partitionBy(*RESOURCE).orderBy("month_start")

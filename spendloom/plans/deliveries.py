@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from spendloom.functions.columns import or_zero, stack
 from spendloom.functions.money import dollars_or_zero, total_cents
+from spendloom.operators.resends import delivery_sequence, resent_file_changes
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.warehouse import Warehouse
@@ -66,13 +67,28 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def compare_deliveries(archived_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How the loaded rows of each usable delivery differ from those of the usable one before it.
+
+    ``archived_lines`` has ``file_id``, ``line_no`` and ``line``. Files that came only once are not parsed.
+    """
+    usable = headers(archived_lines, "file_id").where(_names_all_columns())
+    sequence = delivery_sequence(deliveries.join(usable, "file_id", "left_semi"))
+    parsed = parse_lines(sequence.join(archived_lines, ["file_id"], "left_semi"), file_key="file_id")
+    return resent_file_changes(accepted(parsed, "file_id"), sequence)
+
+
+def _names_all_columns() -> Column:
+    return first_lacking(F.lit(list(COST_COLUMNS))).isNull()
+
+
 def _current_delivery() -> Column:
     """Aggregate: the usable delivery that landed last, and the one with the higher id on a tie."""
     return F.max(F.when(F.col("usable"), F.struct("landed_at", "file_id")))["file_id"]
 
 
 def _with_usable(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    complete = F.bool_and(first_lacking(F.lit(list(COST_COLUMNS))).isNull())
+    complete = F.bool_and(_names_all_columns())
     verdicts = headers(lines).groupBy(delivery_id().alias("file_id")).agg(complete.alias("usable"))
     return deliveries.select(*_DELIVERY).join(verdicts, "file_id", "left").fillna({"usable": False})
 

@@ -1,4 +1,4 @@
-"""Jobs that hand the cost table to its readers: as a snapshot, as checked rows, and as CSV views."""
+"""Jobs that hand the cost table to its readers: as a snapshot, as checked or mended rows, and as CSV views."""
 
 from collections.abc import Iterable
 from functools import partial
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import month_start, year_month
 from spendloom.functions.money import cents, dollars
 from spendloom.operators.quality import rule_report, split_by_rules
+from spendloom.operators.repair import repair_costs
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.catalog import VIEWS
 from spendloom.plans.concurrency import side_by_side
@@ -49,6 +50,13 @@ def validate_costs(costs: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rule_report(quarantine.read(), checked_rows=sum(written))
 
 
+def write_repaired_costs(costs: DataFrame, rates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the mended copy of the cost table and return it. The costs themselves stay as they were billed."""
+    table = warehouse.table(outputs.REPAIRED_COSTS)
+    table.replace(repair_costs(costs, rates))
+    return table.read()
+
+
 def exported_view(spark: SparkSession, export_dir: str, view_name: str) -> StoredTable:
     """One view's CSV output."""
     return StoredTable(spark, f"{export_dir}/{view_name}", CSV)

@@ -8,6 +8,7 @@ COSTS = "cost_data"
 RAW_COSTS = "raw_cost_data"
 SNAPSHOT = "snapshot"
 CLEAN_COSTS = "clean_cost_data"
+REPAIRED_COSTS = "repaired_cost_data"
 MERGED_COSTS = "merged_cost_data"
 DELIVERED_COSTS = "delivered_cost_data"
 DELIVERIES = "deliveries"

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.operators import quality
-from spendloom.plans import loading, publishing
+from spendloom.plans import deliveries, loading, publishing
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.scratch import new_folder
-from spendloom.sources.inputs import read_costs, read_table
+from spendloom.sources.inputs import read_costs, read_rates, read_table
 
 
 def rejected_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +15,24 @@ def rejected_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.report_rejected_lines(lines, files, Warehouse(spark, new_folder(spark, "rejects")))
 
 
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each re-sent export kept, added and removed, and the change in cost."""
+    lines, files = read_table(spark, data_dir, "cost_file_lines"), read_table(spark, data_dir, "cost_files")
+    return deliveries.compare_deliveries(lines, files)
+
+
 def validate_cost_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate clean from faulty charges and count the failures of each rule."""
     warehouse = Warehouse(spark, new_folder(spark, "validation"))
     return publishing.validate_costs(read_costs(spark, data_dir), warehouse)
 
 
+def repair_cost_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the charges with repeats, team names, readings and calendar columns mended."""
+    warehouse = Warehouse(spark, new_folder(spark, "repair"))
+    return publishing.write_repaired_costs(read_costs(spark, data_dir), read_rates(spark, data_dir), warehouse)
+
+
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources that were billed several times for one day."""
     return quality.duplicate_charges(read_costs(spark, data_dir))

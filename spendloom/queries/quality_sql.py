@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`spendloom.queries.quality`."""
 
-from spendloom.queries.common_sql import CENTS, CHARGE_KEY, RESOURCE, TOTAL, WEEKDAY, present
+from spendloom.queries.common_sql import CENTS, CHARGE_KEY, COST_COLUMNS, RESOURCE, TOTAL, WEEKDAY, present
 
 NUMBER_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -68,6 +68,25 @@ SELECT file_id, line_no, file_name, reason, column_name, line
 FROM ({TYPED_RECORDS}) LEFT JOIN cost_files USING (file_id) WHERE reason IS NOT NULL
 """
 
+RESENT_FILE_CHANGES = f"""
+WITH resent AS (
+    SELECT file_name, file_id, lag(file_id) OVER (PARTITION BY file_name ORDER BY landed_at, file_id) AS previous_id
+    FROM cost_files JOIN (SELECT file_id, fields AS header FROM ({SPLIT_LINES}) WHERE line_no = 1) USING (file_id)
+    WHERE {FIRST_MISSING_COLUMN} IS NULL QUALIFY previous_id IS NOT NULL
+), loaded AS (SELECT file_id AS origin, {COST_COLUMNS} FROM ({TYPED_RECORDS}) WHERE reason IS NULL),
+newer AS (SELECT file_id, {COST_COLUMNS} FROM resent JOIN loaded ON origin = file_id),
+older AS (SELECT file_id, {COST_COLUMNS} FROM resent JOIN loaded ON origin = previous_id),
+compared AS (
+    SELECT 0 AS effect, * FROM (FROM newer INTERSECT ALL FROM older)
+    UNION ALL SELECT 1, * FROM (FROM newer EXCEPT ALL FROM older)
+    UNION ALL SELECT -1, * FROM (FROM older EXCEPT ALL FROM newer)
+)
+SELECT file_name, file_id, previous_id, count(*) FILTER (effect = 0) AS kept_rows,
+       count(*) FILTER (effect = 1) AS added_rows, count(*) FILTER (effect = -1) AS removed_rows,
+       coalesce(sum(effect * {CENTS}), 0) / 100 AS cost_change
+FROM resent LEFT JOIN compared USING (file_id) GROUP BY ALL
+"""
+
 _RULES = {
     "date_missing": "date IS NULL",
     "team_missing": "team IS NULL",
@@ -92,6 +111,36 @@ VALIDATE_COST_DATA = " UNION ALL ".join(
     for rule, broken in {**_RULES, "any_rule": " OR ".join(_RULES.values())}.items()
 )
 
+REPAIR_COST_DATA = f"""
+WITH folded AS (
+    SELECT *, count(*) AS copies FROM cost_data WHERE {present(CHARGE_KEY)} GROUP BY ALL
+    UNION ALL SELECT *, 1 FROM cost_data WHERE NOT ({present(CHARGE_KEY)})
+), spellings AS (
+    SELECT lower(nfc_normalize(trim(team, ' '))) AS spelling, min(team) AS planned_team
+    FROM base_rates GROUP BY ALL HAVING count(DISTINCT team) = 1
+), respelt AS (
+    SELECT folded.*, coalesce(planned_team, team) AS named_team
+    FROM folded LEFT JOIN spellings ON spelling = lower(nfc_normalize(trim(team, ' ')))
+), owners AS (
+    SELECT resource_category, resource_name, min(named_team) AS sole_team
+    FROM respelt GROUP BY ALL HAVING count(DISTINCT named_team) = 1
+), mended AS (
+    SELECT *, coalesce(named_team, sole_team) AS new_team,
+           if(utilization BETWEEN 0 AND 100, utilization, NULL) AS new_utilization,
+           coalesce({WEEKDAY} >= 5, is_weekend) AS new_weekend, coalesce(month(date), month)::INT AS new_month,
+           coalesce('Q' || quarter(date), quarter) AS new_quarter
+    FROM respelt LEFT JOIN owners USING (resource_category, resource_name)
+)
+SELECT date, new_team AS team, resource_category, resource_name, cost, new_utilization AS utilization,
+       new_weekend AS is_weekend, new_month AS month, new_quarter AS quarter, copies,
+       concat_ws(',', if(copies > 1, 'repeat', NULL), if(m.team <> new_team, 'spelling', NULL),
+                 if(m.team IS NULL AND new_team IS NOT NULL, 'owner', NULL),
+                 if(m.utilization IS DISTINCT FROM new_utilization, 'utilization', NULL),
+                 if(m.is_weekend IS DISTINCT FROM new_weekend OR m.month IS DISTINCT FROM new_month
+                    OR m.quarter IS DISTINCT FROM new_quarter, 'calendar', NULL)) AS repairs
+FROM mended m
+"""
+
 DUPLICATE_CHARGES = f"""
 SELECT {CHARGE_KEY}, record_count, distinct_rows,
        all_cents / 100 AS total_cost, (all_cents - distinct_cents) / 100 AS repeated_cost

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.queries import (
+    accounting,
     anomalies,
     breakdowns,
     digest,
@@ -29,6 +30,7 @@ _MODULES = (
     quality,
     updates,
     planning,
+    accounting,
     breakdowns,
     anomalies,
     waste,

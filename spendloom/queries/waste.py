@@ -21,6 +21,11 @@ def weekend_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return waste.weekend_savings(read_costs(spark, data_dir), read_factors(spark, data_dir))
 
 
+def commitment_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily spend that each team and category should commit to for a 30% discount, and the saving."""
+    return waste.commitment_savings(read_costs(spark, data_dir))
+
+
 def efficiency_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a resource got another efficiency label."""
     return waste.efficiency_label_changes(read_costs(spark, data_dir))

@@ -6,6 +6,7 @@ from spendloom.queries.common_sql import (
     EFFICIENCY_LABEL,
     MONTH,
     RESOURCE,
+    SERIES,
     TOTAL,
     WEEKDAY,
     present,
@@ -48,6 +49,23 @@ FROM (
 ) WHERE weekday_mean > 0 AND weekend_mean > weekday_mean * ratio
 """
 
+# Tries every daily total as the commitment, and takes the smallest of those that save most.
+COMMITMENT_SAVINGS = f"""
+WITH days AS (
+    SELECT {SERIES}, date, sum({CENTS}) AS cents FROM cost_data
+    WHERE {present(SERIES)} AND date > {_LATEST} - 90 GROUP BY ALL HAVING cents > 0
+)
+SELECT {SERIES}, commitment / 100 AS daily_commitment, total / 100 AS recent_cost, covered / 100 AS covered_cost,
+       gain / 10000 AS saving
+FROM (
+    SELECT {SERIES}, commitment, sum(cents) AS total, sum(least(cents, commitment)) AS covered,
+           covered * 100 - commitment * 90 * 70 AS gain
+    FROM days JOIN (SELECT DISTINCT {SERIES}, cents AS commitment FROM days) USING ({SERIES})
+    GROUP BY {SERIES}, commitment
+) WHERE gain > 0
+QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY gain DESC, commitment) = 1
+"""
+
 EFFICIENCY_LABEL_CHANGES = f"""
 SELECT *, lag(year_month) OVER months AS prev_year_month, lag(efficiency_label) OVER months AS prev_label
 FROM (

@@ -39,14 +39,16 @@ def consecutive_days(by: Sequence[str]) -> Column:
     return F.unix_date("date") - F.row_number().over(Window.partitionBy(*by).orderBy("date"))
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups within ``spark.spendloom.groupRows``, and those of larger ones if there are any.
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within ``max_rows``, and those of larger ones if there are any.
 
-    Groups are counted by a hash of their keys, which keeps the shuffle narrow. A collision can only
-    make a small group pass for a large one.
+    The default is ``spark.spendloom.groupRows``. Groups are counted by a hash of their keys, which keeps
+    the shuffle narrow. A collision can only make a small group pass for a large one.
     """
     hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    too_many = F.col("count") > settings.group_rows(rows.sparkSession)
+    too_many = F.col("count") > (max_rows or settings.group_rows(rows.sparkSession))
     large = Lookup(hashed.groupBy("_group").count().where(too_many).select("_group"))
     if not large.rows:
         return rows, None

@@ -17,6 +17,7 @@ EXACT_COLUMNS = frozenset(
     annual_plan event_cost baseline_cost month_to_date daily_cost cost_7d cost_30d prev_cost cost_change
     new_cost retired_cost increase decrease weekend_cost anomaly_cost overprovisioned_cost recent_cost
     idle_cost month_cost late_cost view_cost table_cost prior_year_cost old_total_cost new_total_cost
+    direct_cost allocated_cost charged_cost restated_cost daily_commitment covered_cost
     """.split()
 )
 

@@ -54,6 +54,7 @@ def test_commands_over_a_data_folder(spark, command, csv_dir, small_dir, tmp_pat
     assert "2030-05-06" in command("project", small_dir, tmp_path / "plan", "--start", "2030-05-06", "--days", 1)
     assert "new_total_cost" in command("upsert", costs, updates, tmp_path / "warehouse")
     assert "12.34" in command("reload", csv_dir, files, tmp_path / "warehouse")
+    assert "repairs" in command("repair", costs, table_path(small_dir, "base_rates"), tmp_path / "warehouse")
     command("query", "top_spending_teams", small_dir, "--output-dir", tmp_path / "teams")
     assert StoredTable(spark, tmp_path / "teams").read().count() == 3
 

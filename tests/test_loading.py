@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spendloom.plans import warehouse as outputs
-from spendloom.plans.deliveries import reload_deliveries
+from spendloom.plans.deliveries import compare_deliveries, reload_deliveries
 from spendloom.plans.loading import load_costs, load_raw_costs
 from spendloom.schema import INPUT_SCHEMAS
 from spendloom.sources.cost_lines import normalize_costs
@@ -180,3 +180,13 @@ class TestDeliveries:
         self.deliver(warehouse, tmp_path / "first", 2, without_files=[4])
         report = self.deliver(warehouse, tmp_path / "second", 1, 4, without_files=[2])
         assert_rows(report, [("march.csv", 2, 2, 2, 4.0), ("april.csv", 1, 4, 1, 4.0)])
+
+    def test_each_usable_delivery_is_compared_with_the_usable_one_before_it(self, spark, any_size):
+        sent = self.DELIVERIES | {0: ("march.csv", hour(10), [HEADER, csv_line(charge(2.0)), csv_line(charge(0.5))])}
+        lines = [(number, *line) for number, (*_, text) in sent.items() for line in enumerate(text, 1)]
+        listed = [(number, name, landed_at) for number, (name, landed_at, _) in sent.items()]
+        changes = compare_deliveries(
+            frame(spark, lines, INPUT_SCHEMAS["cost_file_lines"]), frame(spark, listed, INPUT_SCHEMAS["cost_files"])
+        )
+        march = [("march.csv", 2, 1, 0, 2, 1, 3.0), ("march.csv", 0, 2, 1, 1, 1, -1.5)]
+        assert_rows(changes, [*march, ("april.csv", 5, 4, 0, 0, 1, -4.0)])

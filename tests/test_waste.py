@@ -48,3 +48,10 @@ def test_correlation_needs_thirty_readings_and_variation_on_both_sides(spark):
     rows += [charge(float(load), name="young", utilization=load) for load in range(72, 102)]
     fits = waste.cost_utilization_correlation(costs_of(spark, rows)).drop("team", "resource_category")
     assert_rows(fits, [("elastic", 30, -1.0, -2.5), ("fixed", 30, None, None)])
+
+
+def test_a_commitment_stops_where_another_dollar_would_only_break_even(spark):
+    rows = [charge(10.0 * date, date) for date in range(1, 11)] + [charge(9999.0, 0)]
+    rows += [charge(50.0, date, "seven days") for date in range(1, 8)] + [charge(-50.0, 8, "seven days")]
+    savings = waste.commitment_savings(costs_of(spark, rows), discount_pct=30, days=10)
+    assert_rows(savings, [("atlas", "Compute", 30, 550, 270, 60.0)])
