@@ -21,6 +21,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(folder))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the names that match a glob pattern. However many there are, only it leaves the JVM."""
+        in_name_order = self._file_system.globStatus(self._hadoop_path(self.path, pattern))
+        return in_name_order[-1].getPath().getName() if in_name_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path(self.path, name))

@@ -115,6 +115,10 @@ class StoredTable:
         """Add the rows as one part. Doing so again under the same name does not double them."""
         self.replace_parts([name], rows, F.lit(name))
 
+    def merge_parts(self, names: Collection[str], into: str) -> None:
+        """Move the rows of the named parts into one, whose files are as large as a task's input."""
+        self.replace_parts([*names, into], self.read([*names, into]), F.lit(into))
+
     def _write(self, rows: DataFrame, part: Column | None) -> tuple[dict[str, str], int]:
         folder, written = f"data/{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
@@ -126,8 +130,8 @@ class StoredTable:
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in children}, written.get["rows"]
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        name = self._versions.last_name("*.json")
+        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
 
     def _commit(self, version: _Version) -> None:
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))

@@ -1,0 +1,31 @@
+"""Append-only tables get a part per batch, so that a repeated batch replaces its own rows.
+
+Left alone, a stream that runs for months would leave its readers tens of thousands of tiny folders.
+"""
+
+from collections import defaultdict
+
+from spendloom import settings
+from spendloom.sources.stored import StoredTable
+
+_BATCH = "batch-"
+
+
+def batch_part(batch_id: int) -> str:
+    """The name of a batch's part, or the end of it if the batch writes several."""
+    return f"{_BATCH}{batch_id}"
+
+
+def compact_before(table: StoredTable, batch_id: int) -> None:
+    """Merge the parts of earlier batches once there are ``spark.spendloom.batchParts`` that begin alike.
+
+    Spark never offers those batches again. Merged parts are left alone, so a row is copied once at most.
+    """
+    finished = defaultdict(list)
+    for name in table.folders():
+        prefix, is_batch, number = name.rpartition(_BATCH)
+        if is_batch and int(number) < batch_id:
+            finished[prefix].append(name)
+    for prefix, names in finished.items():
+        if len(names) >= settings.batch_parts(table.spark):
+            table.merge_parts(names, f"{prefix}before-{batch_id}")

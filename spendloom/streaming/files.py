@@ -11,6 +11,8 @@ from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import COST_SCHEMA
 from spendloom.sources.cost_lines import accepted, parse_lines, rejected
 from spendloom.sources.export_files import delivery_id, number_lines
+from spendloom.sources.stored import StoredTable
+from spendloom.streaming.batch_parts import batch_part, compact_before
 from spendloom.streaming.job import StreamJob
 
 _REJECTED_COLUMNS = "source string, line_no long, file_id long, reason string, column_name string, line string"
@@ -28,12 +30,15 @@ class LandedFiles(StreamJob):
         self.quarantine = self._table("rejected_lines", StructType.fromDDL(_REJECTED_COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def append(table: StoredTable, rows: DataFrame) -> None:
+            compact_before(table, batch_id)
+            table.put_part(batch_part(batch_id), rows)
+
         parsed = checkpoint(parse_lines(number_lines(batch).withColumn("file_id", delivery_id())))
-        part = f"batch-{batch_id}"
         side_by_side(
             self.spark,
-            lambda: self.costs.put_part(part, accepted(parsed, "file_id")),
-            lambda: self.quarantine.put_part(part, rejected(parsed)),
+            lambda: append(self.costs, accepted(parsed, "file_id")),
+            lambda: append(self.quarantine, rejected(parsed)),
         )
 
     def report(self, deliveries: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.scaling.lookup import Lookup
 from spendloom.sources.stored import StoredTable, month_part, part_names
+from spendloom.streaming.batch_parts import batch_part, compact_before
 
 
 class RecordLog:
@@ -23,13 +25,21 @@ class RecordLog:
 
     def append_new(self, records: DataFrame, batch_id: int) -> list[str]:
         """Add the records that no other batch has brought, and return the months that the batch touches."""
-        month, suffix = month_part("received_at"), f"_batch-{batch_id}"
+        compact_before(self._table, batch_id)
+        month, suffix = month_part("received_at"), f"_{batch_part(batch_id)}"
         if months := part_names(records, month):
             own = {f"{name}{suffix}" for name in months}
-            others = self._table.read(self._parts_of(months) - own)
-            new = records.distinct().join(others, "update_id", "left_anti")
+            new = self._not_in(self._parts_of(months) - own, records.distinct())
             self._table.replace_parts(own, new, F.concat(month, F.lit(suffix)))
         return months
 
+    def _not_in(self, parts: Collection[str], records: DataFrame) -> DataFrame:
+        """An anti-join to the log would shuffle all of it for every batch, so the few repeats are found first."""
+        if not parts:
+            return records
+        logged = self._table.read(parts).select("update_id")
+        repeats = Lookup(records.select("update_id")).join(logged, ["update_id"], "left_semi")
+        return records.join(repeats, "update_id", "left_anti")
+
     def _parts_of(self, months: Collection[str]) -> set[str]:
         return {part for part in self._table.folders() if part.partition("_")[0] in months}

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendloom import settings
 from spendloom.cli import FEED_JOBS
 from spendloom.queries import streams_sql
 from spendloom.schema import INPUT_SCHEMAS, UPDATE_SCHEMA
@@ -15,7 +16,7 @@ from spendloom.sources.export_files import stream_text
 from spendloom.sources.inputs import read_updates, stream_updates
 from spendloom.streaming.charges import BudgetAlerts, CurrentCharges
 from spendloom.streaming.files import LandedFiles
-from spendloom.streaming.monitors import AnomalyAlerts, SilentResources
+from spendloom.streaming.monitors import AnomalyAlerts, FeedLateness, SilentResources
 from tests.builders import (
     HEADER,
     charge,
@@ -24,6 +25,7 @@ from tests.builders import (
     day,
     frame,
     hour,
+    spark_settings,
     stop_before_committing,
     update,
     updates_of,
@@ -164,3 +166,21 @@ def test_landed_files_are_loaded_once_across_a_crash(spark, tmp_path, monkeypatc
         start_and_catch_up().report(listed),
         [(1, "a", 2, 1, 3.0), (2, "a", 1, 1, 2.0), (3, "b", 0, 0, 0.0), (4, "c", 0, 1, 0.0), (5, "d", 0, 0, 0.0)],
     )
+
+
+def test_merging_earlier_batches_doubles_nothing_when_each_batch_comes_twice(spark, tmp_path):
+    job = LandedFiles(spark, tmp_path)
+    with spark_settings(spark, {settings.BATCH_PARTS: "2"}):
+        for batch_id in (0, 1, 1, 2, 2):
+            lines = [(f"{batch_id}.csv", 0, line) for line in (HEADER, csv_line(charge(batch_id)))]
+            job.apply(frame(spark, lines, "source string, block long, line string").coalesce(1), batch_id)
+    assert sorted(job.costs.folders()) == ["batch-2", "before-2"]
+    assert_rows(job.costs.read().select("cost"), [(0,), (1,), (2,)])
+
+
+def test_a_redelivery_is_recognized_after_its_batch_was_merged(spark, tmp_path, any_size):
+    job = FeedLateness(spark, tmp_path)
+    with spark_settings(spark, {settings.BATCH_PARTS: "2"}):
+        for batch_id, ids in enumerate([[1], [2], [1, 3]]):
+            job.apply(updates_of(spark, [update(number, 0) for number in ids]), batch_id)
+    assert_rows(job.hourly.read().select("records"), [(3,)])
