@@ -31,17 +31,22 @@ class AlertLevels:
         return F.when(moments.exceeds(z_score, self.critical), CRITICAL).when(self.is_anomaly(z_score), WARNING)
 
 
-def series_baselines(costs: DataFrame) -> DataFrame:
-    """Per team and category: ``baseline_count``, ``baseline_total`` and ``baseline_deviation``, in cents."""
-    count, total, squares = F.count("*"), total_cents(), F.sum(moments.square(cents()))
+def series_sums(costs: DataFrame) -> DataFrame:
+    """Per team and category: the ``count`` of its costs, and their exact ``total`` and ``squares`` in cents."""
     return (
         costs.where(present(*SERIES, "cost"))
         .groupBy(*SERIES)
-        .agg(
-            count.alias("baseline_count"),
-            total.alias("baseline_total"),
-            moments.sample_deviation(count, total, squares).alias("baseline_deviation"),
-        )
+        .agg(F.count("*").alias("count"), total_cents().alias("total"), F.sum(moments.square(cents())).alias("squares"))
+    )
+
+
+def series_baselines(costs: DataFrame) -> DataFrame:
+    """Per team and category: ``baseline_count``, ``baseline_total`` and ``baseline_deviation``, in cents."""
+    return series_sums(costs).select(
+        *SERIES,
+        F.col("count").alias("baseline_count"),
+        F.col("total").alias("baseline_total"),
+        moments.sample_deviation("count", "total", "squares").alias("baseline_deviation"),
     )
 
 

@@ -1,6 +1,6 @@
 """Faults in a cost table: rows that break its rules, charges billed twice, and days not billed at all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
@@ -11,6 +11,7 @@ from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE
 
 ANY_RULE = "any_rule"
+_DAYS_PER_MASK = 63
 
 
 def rule_violations() -> dict[str, Column]:
@@ -59,14 +60,15 @@ def duplicate_charges(costs: DataFrame) -> DataFrame:
     """Resources billed more than once for a day, with the ``repeated_cost`` that exact copies add.
 
     Almost every charge key occurs once. Counting eight-byte hashes first keeps the wide rows of those
-    keys out of the shuffle; the exact grouping afterwards discards any hash collision.
+    keys out of the shuffle; the exact grouping afterwards discards any hash collision. If the repeated
+    hashes are too many to broadcast, joining to them would cost more than it saves, and all rows are grouped.
     """
     keyed = costs.where(present(*CHARGE_KEY)).withColumn("key_hash", F.xxhash64(*CHARGE_KEY))
     suspects = Lookup(keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
+    candidates = suspects.join(keyed, ["key_hash"], "left_semi") if suspects.fits_broadcast else keyed
     copies = F.col("copies")
     return (
-        suspects.join(keyed, ["key_hash"], "left_semi")
-        .groupBy(*COST_COLUMNS)
+        candidates.groupBy(*COST_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*CHARGE_KEY)
         .agg(
@@ -82,21 +84,28 @@ def duplicate_charges(costs: DataFrame) -> DataFrame:
 def missing_cost_days(costs: DataFrame) -> DataFrame:
     """Each run of days without any row between two billed days of a resource.
 
-    A resource's set of billed days is bounded by the calendar and is merged before the one shuffle.
+    A resource's billed days become bits of one integer per nine weeks before the shuffle. Of those, only
+    days at the edge of a billed run are sorted, since every gap lies between two of them.
     """
-    billed = (
+    bit = F.pmod(F.unix_date("date"), F.lit(_DAYS_PER_MASK))
+    masks = (
         costs.where(present(*CHARGE_KEY))
-        .groupBy(*RESOURCE)
-        .agg(F.sort_array(F.collect_set("date")).alias("billed_days"))
+        .groupBy(*RESOURCE, F.date_sub("date", bit).alias("first_day"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("billed"))
     )
-    next_billed = F.get("billed_days", F.col("index") + 1)
+    between_billed = F.shiftleft("billed", 1).bitwiseAND(F.shiftright("billed", 1))
+    at_an_edge = F.col("billed").bitwiseAND(F.bitwise_not(between_billed))
     return (
-        billed.select("*", F.posexplode("billed_days").alias("index", "date"))
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        .where(F.bit_get(at_an_edge, "bit") == 1)
+        .withColumn("date", F.date_add("first_day", "bit"))
+        .withColumn("next_edge", F.lead("date").over(Window.partitionBy(*RESOURCE).orderBy("date")))
+        .where(F.bit_get("billed", F.col("bit") + 1) == 0)
         .select(
             *RESOURCE,
             F.date_add("date", 1).alias("gap_start"),
-            F.date_sub(next_billed, 1).alias("gap_end"),
-            (F.datediff(next_billed, "date") - 1).alias("missing_days"),
+            F.date_sub("next_edge", 1).alias("gap_end"),
+            (F.datediff("next_edge", "date") - 1).alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)
     )

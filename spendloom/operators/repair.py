@@ -7,7 +7,6 @@ from spendloom.functions.columns import present, stack
 from spendloom.functions.text import plain_spelling
 from spendloom.functions.utilization import valid_reading
 from spendloom.operators.summaries import calendar_columns
-from spendloom.scaling.groups import split_by_group_size
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE
@@ -45,16 +44,10 @@ def repair_costs(costs: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _fold_repeats(costs: DataFrame) -> DataFrame:
-    """The rows with their ``copies``. Only rows that seem to have a copy are shuffled.
-
-    Equal rows that lack part of their key may be different charges, so they all stay.
-    """
+    """The rows with their ``copies``. Equal rows without a complete key may be different charges, and stay."""
     keyed = present(*CHARGE_KEY)
-    single, repeated = split_by_group_size(costs.where(keyed), COST_COLUMNS, max_rows=1)
-    kept = stack([single, costs.where(~keyed)]).withColumn("copies", F.lit(1).cast("long"))
-    if repeated is None:
-        return kept
-    return stack([kept, repeated.groupBy(*COST_COLUMNS).agg(F.count("*").alias("copies"))])
+    folded = costs.where(keyed).groupBy(*COST_COLUMNS).agg(F.count("*").alias("copies"))
+    return stack([folded, costs.where(~keyed).withColumn("copies", F.lit(1))])
 
 
 def _right_teams(costs: DataFrame, rates: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ A feed record gives the whole new value of its charge key. The one received last
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions import moments
 from spendloom.functions.columns import all_of, present, stack
-from spendloom.operators.baselines import AlertLevels, anomalous_charges
+from spendloom.functions.money import cents
+from spendloom.operators.baselines import AlertLevels, series_sums
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, SERIES
 
 ARRIVAL = ("received_at", "update_id")
 VERSIONED_COLUMNS = (*COST_COLUMNS, "update_id", "received_at")
+_SIDES = ("old", "new")
 
 
 def has_charge_key() -> Column:
@@ -43,19 +46,23 @@ def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
     """The table in which each updated key's winner has replaced all rows of that key. Other rows stay.
 
     A stored row competes for its key if an earlier update put it there, so an old batch changes nothing.
+    A small batch shuffles only those rivals. A large one shuffles the rows from its oldest day on, once.
     """
-    keys = Lookup(updates.where(has_charge_key()).select(*CHARGE_KEY).distinct())
-    rivals = keys.join(versioned.where(present("update_id")), CHARGE_KEY, "left_semi")
-    return _without(keys, versioned).unionByName(current_charges(updates.unionByName(rivals)))
+    keys, from_feed = Lookup(updates.where(has_charge_key()).select(*CHARGE_KEY).distinct()), present("update_id")
+    if keys.fits_broadcast:
+        kept = keys.join(versioned, CHARGE_KEY, "left_anti")
+        rivals = keys.join(versioned.where(from_feed), CHARGE_KEY, "left_semi")
+    else:
+        in_reach = _in_reach_of(keys)
+        older = versioned.where(~in_reach | F.isnull("date"))
+        kept = older.unionByName(keys.join(versioned.where(in_reach & ~from_feed), CHARGE_KEY, "left_anti"))
+        rivals = versioned.where(in_reach & from_feed)
+    return kept.unionByName(current_charges(updates.unionByName(rivals)))
 
 
-def _without(keys: Lookup, charges: DataFrame) -> DataFrame:
-    """The charges with none of the keys. If that takes a shuffle, those older than every key are spared it."""
-    if keys.fits_broadcast:
-        return keys.join(charges, CHARGE_KEY, "left_anti")
-    in_reach = F.col("date") >= F.lit(keys.table.agg(F.min("date")).first()[0])
-    older = charges.where(~in_reach | F.isnull("date"))
-    return older.unionByName(keys.join(charges.where(in_reach), CHARGE_KEY, "left_anti"))
+def _in_reach_of(keys: Lookup) -> Column:
+    """Whether a charge is no older than the oldest of the keys. As a literal, that day skips whole files."""
+    return F.col("date") >= F.lit(keys.table.agg(F.min("date")).first()[0])
 
 
 def cost_version_history(updates: DataFrame) -> DataFrame:
@@ -101,22 +108,42 @@ def trend_changes(old_trend: DataFrame, new_trend: DataFrame) -> DataFrame:
 def anomaly_reclassification(costs: DataFrame, updates: DataFrame, levels: AlertLevels = AlertLevels()) -> DataFrame:
     """The charge keys whose alert appears, vanishes or changes severity once the updates are merged.
 
-    ``updated`` is false where the charge itself stayed as it was and only its baseline moved.
+    ``updated`` is false where the charge itself stayed as it was and only its baseline moved. The merged
+    table is never built: one join scores every charge against both its old and its new baseline.
     """
-    before = as_versioned(costs)
-    after = merge_updates(before, updates)
-    findings = [
-        anomalous_charges(before, levels).select(*CHARGE_KEY, F.col("z_score").alias("old_z")),
-        anomalous_charges(after, levels).select(*CHARGE_KEY, F.col("z_score").alias("new_z")),
-        updates.where(has_charge_key()).select(*CHARGE_KEY, "update_id"),
-    ]
+    winners = Lookup(current_charges(updates).select(*CHARGE_KEY, "cost"))
+    stored = costs.where(present(*SERIES, "cost")).select(*CHARGE_KEY, "cost")
+    charges = stack([stored.withColumn("fed", F.lit(False)), winners.table.withColumn("fed", F.lit(True))])
+    old_z, new_z = (moments.z_score(cents(), f"{side}_count", f"{side}_total", f"{side}_deviation") for side in _SIDES)
+    fed, updated = F.col("fed"), F.bool_or("fed")
+
+    def severity(z_score: Column) -> Column:
+        return F.coalesce(levels.severity(F.max(z_score)), F.lit("NONE"))
+
     return (
-        stack(findings)
+        Lookup(_old_and_new_baselines(stored, winners), rows_per_key="charges")
+        .join(charges, SERIES)
+        .where(fed | levels.is_anomaly(F.greatest(old_z, new_z)))
         .groupBy(*CHARGE_KEY)
         .agg(
-            F.coalesce(levels.severity(F.max("old_z")), F.lit("NONE")).alias("old_severity"),
-            F.coalesce(levels.severity(F.max("new_z")), F.lit("NONE")).alias("new_severity"),
-            F.bool_or(present("update_id")).alias("updated"),
+            severity(F.when(~fed, old_z)).alias("old_severity"),
+            F.when(updated, severity(F.when(fed, new_z))).otherwise(severity(new_z)).alias("new_severity"),
+            updated.alias("updated"),
         )
         .where(F.col("old_severity") != F.col("new_severity"))
     )
+
+
+def _old_and_new_baselines(stored: DataFrame, winners: Lookup) -> DataFrame:
+    """Count, total and deviation per series on both sides. Sums are exact, so replaced rows are subtracted."""
+    replaced = winners.join(stored.where(_in_reach_of(winners)), CHARGE_KEY, "left_semi")
+    signed = stack(
+        series_sums(rows).withColumns({"old": F.lit(old), "new": F.lit(new)})
+        for rows, old, new in ((stored, 1, 1), (replaced, 0, -1), (winners.table, 0, 1))
+    )
+    figures = [F.sum("count").alias("charges")]
+    for side in _SIDES:
+        count, total, squares = (F.sum(F.col(side) * F.col(name)) for name in ("count", "total", "squares"))
+        deviation = moments.sample_deviation(count, total, squares)
+        figures += [count.alias(f"{side}_count"), total.alias(f"{side}_total"), deviation.alias(f"{side}_deviation")]
+    return signed.groupBy(*SERIES).agg(*figures)

@@ -39,11 +39,20 @@ def daily_cost_summary(costs: DataFrame) -> DataFrame:
 
 def monthly_cost_trend(costs: DataFrame) -> DataFrame:
     """Spend per month, team and category, with the percent change from the last month that has data."""
-    months = costs.groupBy(month_start().alias("month_start"), "quarter", *SERIES).agg(
+    return trend_of_totals(monthly_totals(costs))
+
+
+def monthly_totals(costs: DataFrame) -> DataFrame:
+    """The ``cents`` and mean utilization behind each row of the monthly trend."""
+    return costs.groupBy(month_start().alias("month_start"), "quarter", *SERIES).agg(
         total_cents().alias("cents"), F.avg("utilization").alias("avg_utilization")
     )
+
+
+def trend_of_totals(totals: DataFrame) -> DataFrame:
+    """The monthly trend from :func:`monthly_totals`, which must include every month of their series."""
     in_time = Window.partitionBy(*SERIES).orderBy(*ascending("month_start", "quarter"))
-    return months.withColumn("previous", F.lag("cents").over(in_time)).select(
+    return totals.withColumn("previous", F.lag("cents").over(in_time)).select(
         "month_start",
         year_month("month_start").alias("year_month"),
         "quarter",

@@ -1,13 +1,16 @@
 """Jobs that bring stored tables up to date from the feed without recomputing all history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spendloom.functions.dates import month_start
+from spendloom.functions.money import cents
 from spendloom.operators import updates as feed
-from spendloom.operators.views import monthly_cost_trend
+from spendloom.operators.views import monthly_cost_trend, monthly_totals, trend_of_totals
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.warehouse import Warehouse
-from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import SERIES
 from spendloom.sources.stored import StoredTable, month_part, part_names
 
@@ -52,15 +55,22 @@ def start_monthly_trend(costs: DataFrame, warehouse: Warehouse) -> None:
 def refresh_monthly_trend(merged_costs: DataFrame, updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Recompute the stored trend for the teams and categories that have updates; return the figures that moved.
 
-    ``merged_costs`` is the cost table with the updates already in it.
+    ``merged_costs`` is the cost table with the updates already in it. Only its months with updates are
+    totalled again, and files from before those are skipped. The other months come from the stored trend.
     """
-    table = warehouse.table(outputs.MONTHLY_TREND)
-    touched = Lookup(updates.where(feed.has_charge_key()).select(*SERIES).distinct())
+    table, keyed = warehouse.table(outputs.MONTHLY_TREND), updates.where(feed.has_charge_key())
     old = table.read()
-    if touched.rows:
-        recomputed = monthly_cost_trend(touched.join(merged_costs, SERIES, "left_semi"))
-        table.replace(touched.join(old, SERIES, "left_anti").unionByName(recomputed))
-    return feed.trend_changes(*(touched.join(trend, SERIES, "left_semi") for trend in (old, table.read())))
+    months = [month for (month,) in keyed.select(month_start()).distinct().collect()]
+    if not months:
+        return feed.trend_changes(old.limit(0), old.limit(0))
+
+    touched, series = checkpoint(keyed.select(*SERIES).distinct()), list(SERIES)
+    recounted = monthly_totals(merged_costs.where((F.col("date") >= min(months)) & month_start().isin(months)))
+    settled = old.where(F.isnull("month_start") | ~F.col("month_start").isin(months))
+    totals = recounted.unionByName(settled.withColumn("cents", cents("total_cost")).select(recounted.columns))
+    refreshed = trend_of_totals(totals.join(touched, series, "left_semi"))
+    table.replace(refreshed.unionByName(old.join(touched, series, "left_anti")))
+    return feed.trend_changes(*(trend.join(touched, series, "left_semi") for trend in (old, table.read())))
 
 
 def write_version_history(updates: DataFrame, warehouse: Warehouse) -> DataFrame:

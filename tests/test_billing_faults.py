@@ -16,6 +16,14 @@ def test_a_day_without_a_cost_is_still_a_billed_day(spark):
     assert_rows(gaps.select("gap_start", "gap_end", "missing_days"), [(day(2), day(2), 1), (day(4), day(9), 6)])
 
 
+def test_a_gap_is_found_wherever_it_lies_in_a_long_run(spark):
+    days = range(-19_790, -19_650)
+    rows = [charge(date=date, name=str(lacking)) for lacking in days[1:-1] for date in days if date != lacking]
+    gaps = quality.missing_cost_days(costs_of(spark, rows)).drop("team", "resource_category")
+    assert day(days[0]).year == 1969 and day(days[-1]).year == 1970
+    assert_rows(gaps, [(str(lacking), day(lacking), day(lacking), 1) for lacking in days[1:-1]])
+
+
 def test_a_version_opens_only_on_a_change_even_within_one_instant(spark):
     feed = [update(9, 0, 1.0), update(2, 1, 1.0), update(3, 2, None), update(4, 2, 1.0), update(4, 2, 1.0)]
     history = updates.cost_version_history(updates_of(spark, feed))

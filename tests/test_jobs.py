@@ -149,3 +149,12 @@ def test_an_upsert_rewrites_only_its_months_and_all_of_them_or_none(spark, wareh
     merged = incremental.upsert_updates(updates, warehouse)
     assert_rows(merged.select("cost", "update_id"), [(1, None), (None, 7), (6, 9)])
     assert table.folders()["2024-01"] == january
+
+
+def test_a_refresh_takes_months_without_updates_from_the_stored_trend(spark, warehouse):
+    history = [charge(100.0, 0), charge(100.0, 40), charge(100.0, 70), charge(100.0, 40, "untouched")]
+    incremental.start_monthly_trend(costs_of(spark, history), warehouse)
+    february_alone = costs_of(spark, [charge(50.0, 40)])
+    moved = incremental.refresh_monthly_trend(february_alone, updates_of(spark, [update(1, 0, 50.0, 40)]), warehouse)
+    assert_rows(moved.select("year_month", "new_mom_pct_change"), [("2024-02", -50.0), ("2024-03", 100.0)])
+    assert warehouse.table(outputs.MONTHLY_TREND).read().count() == 4
