@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import or_zero, present, stack
 from spendloom.functions.dates import month_start, year_month
 from spendloom.functions.money import WIDE_INTEGER, cents, dollars, dollars_or_zero, rounded_quotient, total_cents
-from spendloom.operators.updates import ARRIVAL, has_charge_key
+from spendloom.operators.updates import ARRIVAL, has_charge_key, in_reach_of
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, SERIES
@@ -19,7 +19,7 @@ def team_chargeback(costs: DataFrame) -> DataFrame:
 
     Shares are in proportion to the teams' positive totals. Each is the step between two rounded running
     totals, in the order of the team names, so it is within a cent of the exact share and no cent is lost.
-    Untagged spend stays under a null team where no team has a positive total to bear it.
+    The null team's row shows the untagged spend leaving, or staying if no team has a positive total.
     """
     in_name_order = OrderedGroups(_POOL, ["team"])
     totals = in_name_order.slice_all(
@@ -65,10 +65,10 @@ def post_close_adjustments(costs: DataFrame, updates: DataFrame, grace_days: int
         .agg(F.max(F.when(in_time, version))["cents"].alias("fed"), F.max(version)["cents"].alias("now"))
         .where(~F.col("fed").eqNullSafe(F.col("now")))
     )
-    stored = reopened.join(costs, CHARGE_KEY, "left_semi").select(*CHARGE_KEY, or_zero(cents()).alias("stored"))
+    stored = costs.where(in_reach_of(reopened)).select(*CHARGE_KEY, or_zero(cents()).alias("stored"))
     late, change = F.isnull("at_close"), F.col("now") - or_zero("at_close")
     return (
-        stack([reopened.table, stored])
+        stack([reopened.table, reopened.join(stored, CHARGE_KEY, "left_semi")])
         .groupBy(*CHARGE_KEY)
         .agg(F.coalesce(F.max("fed"), F.sum("stored")).alias("at_close"), F.max("now").alias("now"))
         .where(change != 0)

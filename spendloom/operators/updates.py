@@ -53,14 +53,14 @@ def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
         kept = keys.join(versioned, CHARGE_KEY, "left_anti")
         rivals = keys.join(versioned.where(from_feed), CHARGE_KEY, "left_semi")
     else:
-        in_reach = _in_reach_of(keys)
+        in_reach = in_reach_of(keys)
         older = versioned.where(~in_reach | F.isnull("date"))
         kept = older.unionByName(keys.join(versioned.where(in_reach & ~from_feed), CHARGE_KEY, "left_anti"))
         rivals = versioned.where(in_reach & from_feed)
     return kept.unionByName(current_charges(updates.unionByName(rivals)))
 
 
-def _in_reach_of(keys: Lookup) -> Column:
+def in_reach_of(keys: Lookup) -> Column:
     """Whether a charge is no older than the oldest of the keys. As a literal, that day skips whole files."""
     return F.col("date") >= F.lit(keys.table.agg(F.min("date")).first()[0])
 
@@ -136,7 +136,7 @@ def anomaly_reclassification(costs: DataFrame, updates: DataFrame, levels: Alert
 
 def _old_and_new_baselines(stored: DataFrame, winners: Lookup) -> DataFrame:
     """Count, total and deviation per series on both sides. Sums are exact, so replaced rows are subtracted."""
-    replaced = winners.join(stored.where(_in_reach_of(winners)), CHARGE_KEY, "left_semi")
+    replaced = winners.join(stored.where(in_reach_of(winners)), CHARGE_KEY, "left_semi")
     signed = stack(
         series_sums(rows).withColumns({"old": F.lit(old), "new": F.lit(new)})
         for rows, old, new in ((stored, 1, 1), (replaced, 0, -1), (winners.table, 0, 1))

@@ -40,3 +40,12 @@ def test_restating_a_spike_uncovers_the_smaller_one_behind_it(spark, any_size):
         changes.select("date", "old_severity", "new_severity", "updated"),
         [(day(20), "NONE", "CRITICAL", False), (day(21), "CRITICAL", "NONE", True)],
     )
+
+
+def test_an_older_batch_cannot_undo_what_an_earlier_merge_stored(spark, any_size):
+    stored = updates.as_versioned(costs_of(spark, [charge(1.0, date) for date in (None, 0, 5, 6, 8, 8)]))
+    newer = [update(date, 9, 2.0, date) for date in (1, 5, 7)]
+    older = [update(10 + date, 0, 3.0, date) for date in (5, 6)]
+    merged = updates.merge_updates(updates.merge_updates(stored, updates_of(spark, newer)), updates_of(spark, older))
+    expected = [(None, 1), (0, 1), (1, 2), (5, 2), (6, 3), (7, 2), (8, 1), (8, 1)]
+    assert_rows(merged.select("date", "cost"), [(day(date), cost) for date, cost in expected])

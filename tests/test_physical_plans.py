@@ -64,6 +64,16 @@ def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<cost:double,month:int>" in plan_of("monthly_total_spend")
 
 
-@pytest.mark.parametrize("name", ["month_end_forecast", "fit_base_rates", "rightsizing_savings", "plan_vs_actual"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "month_end_forecast",
+        "fit_base_rates",
+        "rightsizing_savings",
+        "plan_vs_actual",
+        "commitment_savings",
+        "post_close_adjustments",
+    ],
+)
 def test_a_period_reaches_the_scan_as_a_literal(plan_of, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,20", plan_of(name))
