@@ -39,7 +39,7 @@ def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
     expected_price = F.col("usual_price") + F.when(F.col("follows_events"), F.log("event_multiplier")).otherwise(0.0)
     price = F.log(F.when(F.col("cost") < _ONE_CENT, _ONE_CENT).otherwise(F.col("cost")))
     compared = (
-        Lookup(_expectations(_cells(charges)), rows_per_key="charges")
+        Lookup(_expectations(_cells(charges)))
         .join(charges, _CELL, null_safe=True)
         .select(
             *CHARGE_KEY,

@@ -52,7 +52,7 @@ def series_baselines(costs: DataFrame) -> DataFrame:
 
 def own_baselines(costs: DataFrame) -> Lookup:
     """The baselines of the costs, ready to be joined back to those same costs."""
-    return Lookup(series_baselines(costs), rows_per_key="baseline_count")
+    return Lookup(series_baselines(costs))
 
 
 def baseline_mean() -> Column:

@@ -32,7 +32,7 @@ _BANDS_PER_DOUBLING = 4
 def clipped_baselines(costs: DataFrame, levels: AlertLevels = AlertLevels()) -> DataFrame:
     """Each team and category's mean and alert threshold after removing critical charges until none is left."""
     charges = costs.where(present(*SERIES, "cost")).select(*SERIES, cents().alias("amount"))
-    floors = Lookup(_stable_floors(charges, levels), rows_per_key="all_count")
+    floors = Lookup(_stable_floors(charges, levels))
     candidates = floors.join(charges, SERIES).where(F.col("amount") >= F.col("floor"))
     outcomes = _replay(_remainders(candidates), levels).select(*SERIES, "all_count", "state.*")
     mean = mean_dollars("kept.total", "kept.count")

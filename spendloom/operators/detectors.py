@@ -96,7 +96,7 @@ def adjusted_anomalies(
         F.when(deviation > F.abs(mean) * _ROUNDING_NOISE, deviation).alias("deviation"),
     )
     return (
-        Lookup(baselines, rows_per_key="count")
+        Lookup(baselines)
         .join(adjusted, SERIES)
         .withColumn("z_score", (F.col("adjusted_cost") - F.col("mean")) / F.col("deviation"))
         .where(levels.is_anomaly("z_score"))

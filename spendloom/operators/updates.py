@@ -121,7 +121,7 @@ def anomaly_reclassification(costs: DataFrame, updates: DataFrame, levels: Alert
         return F.coalesce(levels.severity(F.max(z_score)), F.lit("NONE"))
 
     return (
-        Lookup(_old_and_new_baselines(stored, winners), rows_per_key="charges")
+        Lookup(_old_and_new_baselines(stored, winners))
         .join(charges, SERIES)
         .where(fed | levels.is_anomaly(F.greatest(old_z, new_z)))
         .groupBy(*CHARGE_KEY)

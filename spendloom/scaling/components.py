@@ -1,25 +1,34 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom import settings
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import scratch_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """For edges from ``source`` to ``target``: each linked ``node``, and one member of its ``component``.
 
     In every step each node merges into the first of itself and its neighbours, in an order that is
     shuffled anew. That shrinks the graph by a constant factor on average, so even a long chain takes a
     logarithmic number of steps, and a node with very many neighbours is only ever aggregated.
+
+    ``finish`` can save the last steps. It is given what is left of the graph once that is within
+    ``spark.spendloom.groupRows`` edges, and returns those nodes with their components.
     """
     merges = []
     for step in count():
         edges = scratch_table(edges.where(F.col("source") != F.col("target")).distinct())
-        if edges.isEmpty():
+        left = edges.count()
+        if not left:
+            break
+        if finish and left <= settings.group_rows(edges.sparkSession):
+            merges.append(Lookup(finish(edges).toDF("_from", "_into")))
             break
         merge = Lookup(_first_neighbours(edges, step))
         merges.append(merge)

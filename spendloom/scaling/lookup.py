@@ -5,36 +5,30 @@ Left to itself, though, Spark cannot estimate an aggregate's size and shuffles t
 learns it, and it does not split a skewed partition when the other side comes straight from an aggregate.
 """
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from spendloom import settings
 from spendloom.functions.columns import all_of, or_zero
 from spendloom.scaling.scratch import checkpoint
 
-_SLOTS_PER_PARTITION = 16
-
 
 class Lookup:
     """A table that is computed once, measured, and then joined in the way that its size allows.
 
     Within ``spark.spendloom.broadcastBytes`` it is broadcast and the other side is never shuffled.
-    Beyond that both sides are shuffled, and each hot key is spread over as many tasks as it needs.
+    Beyond that both sides are shuffled, and adaptive execution splits the partitions of hot keys.
     """
 
-    def __init__(self, table: DataFrame, *, rows_per_key: str | None = None):
-        """``rows_per_key`` may name a column that counts the rows to be joined, which saves counting them."""
+    def __init__(self, table: DataFrame):
         measured = Observation()
         sizes = F.count("*").alias("rows"), or_zero(F.sum(_row_bytes(table))).alias("bytes")
         self.table = checkpoint(table.observe(measured, *sizes))
         self.rows: int = measured.get["rows"]
         self._bytes: int = measured.get["bytes"]
-        self._rows_per_key = rows_per_key
 
     @property
     def fits_broadcast(self) -> bool:
@@ -45,41 +39,16 @@ class Lookup:
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
     ) -> DataFrame:
         """``rows`` joined to this table; ``how`` is inner, left, left_semi or left_anti."""
-        if self.fits_broadcast:
-            return join_on(rows, F.broadcast(self.table), on, how, null_safe=null_safe)
-        tasks = self._tasks_per_key(rows, on)
-        # A hash of the row would keep identical rows together, and a random salt would change when a lost
-        # task is run again. The number of the input partition has neither fault.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-        joined = join_on(salted, copies.hint(self._strategy()), [*on, "_salt"], how, null_safe=null_safe)
-        return joined.drop("_salt")
+        return join_on(rows, self.table.hint(self._strategy()), on, how, null_safe=null_safe)
 
     def _strategy(self) -> str:
-        """A hash join, which need not sort the large side, if a task's share of the table fits in memory."""
+        """Short of a broadcast, a hash join spares sorting the large side if a task's share fits in memory."""
+        if self.fits_broadcast:
+            return "broadcast"
         spark = self.table.sparkSession
         share = self._bytes / settings.shuffle_partitions(spark)
         return "shuffle_hash" if share <= settings.broadcast_bytes(spark) else "merge"
 
-    def _tasks_per_key(self, rows: DataFrame, on: Sequence[str]) -> Column:
-        """An expression over the keys: how many tasks share the key's rows.
-
-        Keys are counted by hash slot, so the counts are bounded by the number of shuffle partitions and
-        not by the number of keys. A slot is hot if it holds over a quarter of a partition's fair share.
-        """
-        partitions = settings.shuffle_partitions(rows.sparkSession)
-        slot = F.pmod(F.xxhash64(*on), F.lit(partitions * _SLOTS_PER_PARTITION)).cast("int")
-        if self._rows_per_key:
-            counts = Counter(dict(self.table.groupBy(slot).sum(self._rows_per_key).collect()))
-        else:
-            counts = Counter(dict(rows.groupBy(slot).count().collect()))
-        portion = max(counts.total() / partitions / 4, 1)
-        hot = {number: math.ceil(count / portion) for number, count in counts.most_common() if count > portion}
-        if not hot:
-            return F.lit(1)
-        tasks = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        return F.when(slot.isin(list(hot)), tasks[slot]).otherwise(1)
-
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
     """An equi-join that keeps the left side's keys and column order, with null equal to null if asked."""
@@ -91,7 +60,7 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, n
 
 def _row_bytes(table: DataFrame) -> Column:
     """A row's size in memory: eight bytes per field, plus the content of those that vary in length."""
-    varying = (StringType, ArrayType, MapType, StructType)
+    varying = (StringType, BinaryType, ArrayType, MapType, StructType)
     contents = [
         or_zero(F.octet_length(F.col(field.name).cast("string")))
         for field in table.schema

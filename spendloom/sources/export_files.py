@@ -49,7 +49,6 @@ def number_lines(text: DataFrame) -> DataFrame:
         stored.groupBy("source", "block", "task")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .withColumn("shift", last_line_no - F.col("last_id")),
-        rows_per_key="lines",
     )
     numbered = blocks.join(stored.drop("task"), ["source", "block"]).select(
         "source", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"

@@ -18,6 +18,12 @@ from spendloom.scaling.scratch import CHECKPOINT_SETTING, scratch_table, shared_
 from tests.builders import frame, spark_settings
 from tests.comparison import assert_rows
 
+TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -46,13 +52,19 @@ def test_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):
         assert not Lookup(frame(spark, [("x" * 1000,)] * 10, "key string")).fits_broadcast
 
 
-def test_a_hot_key_is_joined_in_several_tasks(as_if_huge, skewed, labels):
-    joined = Lookup(labels).join(skewed.select("key"), ["key"]).select("key", F.spark_partition_id().alias("task"))
-    tasks = [row.task for row in joined.collect() if row.key == "hot"]
+def test_a_hot_key_is_joined_in_several_tasks(spark, as_if_huge, skewed, labels):
+    with spark_settings(spark, TINY_SKEW_LIMITS):
+        joined = Lookup(labels).join(skewed, ["key"]).withColumn("task", F.spark_partition_id())
+        tasks = [row.task for row in joined.collect() if row.key == "hot"]
     assert len(tasks) == 2000
     assert max(map(tasks.count, set(tasks))) <= 1000
 
 
+def test_filters_reach_the_scan_through_a_lookup_that_is_too_large_to_broadcast(as_if_huge, skewed, labels):
+    joined = Lookup(labels).join(scratch_table(skewed), ["key"], "left").where(F.col("id") == 7)
+    assert "EqualTo(id,7)" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("slicing", [OrderedGroups.slice_all, OrderedGroups.slice_large])
 def test_sliced_windows_match_whole_ones(as_if_huge, skewed, slicing):
     groups, whole = OrderedGroups(["key"], ["id"]), Window.partitionBy("key").orderBy("id")
