@@ -13,7 +13,7 @@ _ADVERTS = ('div class="ad"', 'aside class="sponsored"', 'div class="promo"', 'p
 _SIDEBARS = ("aside", 'div class="sidebar"', 'section class="related-posts"', 'div class="widget"', 'div class="c3"')
 _COMMENTS = ('section id="comments"', 'div class="comment-list"', 'ol class="replies"', 'div class="discussion"')
 _FOOTERS = ("footer", 'div id="footer"', 'div class="legal"', 'div class="bottom"', "div")
-_ARTICLES = ("article", "article", "main", 'div class="post-body"', 'div id="content"', 'div class="c2"', "div", "section", "td")
+_ARTICLES = ("article", "article", "main", 'div class="post-body"', 'div id="content"', 'div class="c2"', "div", "section")
 _WRAPPERS = ("div", 'div class="row"', "main", 'div id="main"', 'div class="page"', "center", "form", 'div class="content"')
 
 
@@ -53,7 +53,10 @@ class _Composer:
         before = self._some(header, self._one_of(_MENUS, self._links()), self._notice(), self._advert(), self._sidebar())
         footer = self._one_of(_FOOTERS, *self._some("© " + self._words(12), self._links(), self._paragraph(14)))
         after = self._some(self._sidebar(), self._comments(), self._form(), self._notice())
-        return _element("html", _element("body", *before, body, *after, footer))
+        regions = [*before, body, *after, footer]
+        if self._chance(0.1):
+            regions = [_element("table", *(_element("tr", _element("td", region)) for region in regions))]
+        return _element("html", _element("body", *regions))
 
     def _article(self, titled: bool) -> str:
         opening = self._random.choice(_ARTICLES)

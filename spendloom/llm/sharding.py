@@ -44,13 +44,13 @@ def assign_shards(
     for depth, directory in _directory_levels(scratch_table(hashes), max_bytes):
         looked_up = directory.join(placed.withColumn("slot", _prefix("hash", HASH_BITS - depth)), ["slot"], "left")
         placed = looked_up.withColumn("bucket", F.coalesce("bucket", "entry")).drop("slot", "entry")
-        overflows = overflows or not directory.table.where(F.col("entry.bytes") > max_bytes).isEmpty()
+        overflows = overflows or not directory.table.where(_overflows("entry", max_bytes)).isEmpty()
 
     depth = F.col("bucket.depth")
     name = F.concat(F.lit("s"), F.right(F.lpad(F.bin("bucket.prefix"), HASH_BITS, "0"), depth))
     named = placed.withColumns({"shard": name, "depth": depth})
     if overflows:
-        too_large = F.col("bucket.bytes") > max_bytes
+        too_large = _overflows("bucket", max_bytes)
         named = named.where(~too_large).unionByName(_overflow_shards(named.where(too_large), max_bytes))
     return unpack(named, "n_bytes", "shard", "depth")
 
@@ -96,6 +96,11 @@ def _directory(slotted: DataFrame, shallowest: int, depth: int, max_bytes: int)
     return candidates.groupBy("slot").agg(F.min("entry").alias("entry"))
 
 
+def _overflows(bucket: str, max_bytes: int) -> Column:
+    """Whether a bucket is too large, and not merely because of one text."""
+    return F.col(f"{bucket}.bytes") > F.greatest(f"{bucket}.longest", F.lit(max_bytes))
+
+
 def _overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Deal the rows of each bucket, however many, into shards of as many rows as are sure to fit."""
     order = {"content": F.xxhash64(F.col("row").cast("string")), "number": F.monotonically_increasing_id()}

@@ -1,17 +1,10 @@
-"""The corpus tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
+"""The corpus tables of a data folder: ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.inputs import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "pages": "page_id long, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all columns that its files have, of which :data:`SCHEMAS` names those that are needed."""
+    """A table with whatever columns its files have, so that a pipeline can carry extra ones along."""
     return spark.read.parquet(table_path(data_dir, name))
