@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.plans import catalog, cost_run, deliveries, incremental, loading, projection, publishing, reporting
+from spendloom.plans.shared_catalog import SharedCatalog
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.registry import all_queries
 from spendloom.session import build_session
@@ -86,6 +87,13 @@ def export(spark: SparkSession, costs: str, output_dir: str) -> DataFrame:
     return publishing.export_views(spark, costs, output_dir)
 
 
+def share(spark: SparkSession, costs: str, schema: str, output_dir: str) -> DataFrame:
+    """Put the cost table and its seven views into the catalog, for readers who use plain SQL."""
+    shared = SharedCatalog(spark, schema, output_dir)
+    shared.publish(read_parquet_or_stored(spark, costs))
+    return shared.view_totals(spark)
+
+
 def digest(spark: SparkSession, costs: str, output_dir: str, per_team: bool = False) -> DataFrame:
     """Write the four sections of the spend digest."""
     return (reporting.write_team_digests if per_team else reporting.write_digest)(spark, costs, output_dir)
@@ -124,10 +132,11 @@ def watch_files(spark: SparkSession, csv_dir: str, output_dir: str, interval: st
     LandedFiles(spark, output_dir).start(stream_text(spark, csv_dir), interval).awaitTermination()
 
 
-def watch_feed(spark: SparkSession, job: str, data_dir: str, output_dir: str, interval: str | None = None) -> None:
+def watch_feed(spark: SparkSession, job: str, data_dir: str, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep a table current from the update feed."""
-    stream = inputs.stream_updates(spark, data_dir)
-    FEED_JOBS[job](spark, data_dir, output_dir).start(stream, interval).awaitTermination()
+    watcher = FEED_JOBS[job](spark, data_dir, output_dir)
+    watcher.start(inputs.stream_updates(spark, data_dir), interval).awaitTermination()
+    return watcher.result()
 
 
 def folders(spark: SparkSession, table: str, superseded: bool = False) -> None:
@@ -148,6 +157,7 @@ COMMANDS = (
     repair,
     upsert,
     export,
+    share,
     digest,
     narrative,
     project,
@@ -168,7 +178,8 @@ ARGUMENTS = {
     "delivery_list": {"help": "Parquet files with each delivery's file_id, file_name and landed_at"},
     "data_dir": {"help": "folder of input tables, each called <table>.parquet"},
     "output_dir": {"help": "folder to write to"},
-    "table": {"help": "the location of a stored table or export"},
+    "table": {"help": "the location of a stored table"},
+    "schema": {"help": "the catalog schema to keep the table and the views in"},
     "statement": {"help": "the SQL to run"},
     "name": {"help": "one of: %(choices)s", "choices": all_queries(), "metavar": "name"},
     "job": {"help": "the table to keep", "choices": FEED_JOBS},

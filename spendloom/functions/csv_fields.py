@@ -12,8 +12,10 @@ from spendloom.functions.columns import ColumnOrName, column
 # The ways in which exports spell a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)'
+_BARE_FIELD = r'[^",]++(?:"[^",]*+"[^",]*+)*+'
+_FIELD = rf'(?:"(?:[^"]++|"")*+"|{_BARE_FIELD}|)'
+_FIELD_CONTENT = r',("(?:[^"]++|"")*+|[^,]*+)'
+_DOUBLED_QUOTE = r'(\n"|\G(?!\A))([^"\n]*+)""'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -21,15 +23,16 @@ _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The texts of a line's fields; null if a quote is unclosed or stands inside a bare field.
+    """The texts of a line's fields; null if a quote is unclosed. In a bare field, closed quotes are plain text.
 
-    A lambda over the fields would take the whole step out of generated code. They are unescaped as one
-    text instead, divided by line ends, which no line contains.
+    A lambda over the fields would take the whole step out of generated code. They are unescaped as one text
+    instead, in which each follows a line end and a quoted one still has its opening quote.
     """
     line = column(line)
-    inside_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT))
-    unescaped = F.replace(F.array_join(inside_quotes, "\n"), F.lit('""'), F.lit('"'))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.split(unescaped, "\n"))
+    contents = F.regexp_extract_all(F.concat(F.lit(",,"), line), F.lit(_FIELD_CONTENT))
+    unescaped = F.regexp_replace(F.array_join(contents, "\n"), _DOUBLED_QUOTE, '$1$2"')
+    unquoted = F.substr(F.replace(unescaped, F.lit('\n"'), F.lit("\n")), F.lit(2))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.split(unquoted, "\n"))
 
 
 def field_value(field: Column) -> Column:
@@ -38,14 +41,24 @@ def field_value(field: Column) -> Column:
 
 
 def header_names(line: ColumnOrName) -> Column:
-    """The column names in a header line; null if it is empty or malformed."""
-    return F.when(column(line) != "", split_fields(line))
+    """The column names in a header line, after any byte order mark; null if it is empty or malformed."""
+    text = F.regexp_replace(line, "\\A\ufeff+", "")
+    return F.when(text != "", split_fields(text))
 
 
-def narrowest_type(text: Column) -> Column:
-    """The first of ``bigint``, ``double``, ``boolean`` and ``string`` that a text fits."""
-    number_type = F.when(as_bigint(text).isNotNull(), "bigint").otherwise("double")
-    return F.when(text.rlike(_NUMBER), number_type).when(as_boolean(text).isNotNull(), "boolean").otherwise("string")
+def narrowest_type(texts: Column) -> Column:
+    """Aggregate: the first of ``bigint``, ``double``, ``boolean`` and ``string`` that all texts fit.
+
+    Nulls fit anything, but if there is nothing else the type is ``string``.
+    """
+    integer, fraction, boolean, other = 1, 2, 4, 8
+    kinds = F.bit_or(
+        F.when(texts.rlike(_NUMBER), F.when(as_bigint(texts).isNotNull(), integer).otherwise(fraction))
+        .when(as_boolean(texts).isNotNull(), boolean)
+        .when(texts.isNotNull(), other)
+    )
+    numeric = F.when(kinds == integer, "bigint").when(kinds <= integer + fraction, "double")
+    return numeric.when(kinds == boolean, "boolean").otherwise("string")
 
 
 def as_bigint(text: Column) -> Column:

@@ -11,12 +11,15 @@ from spendloom.functions.columns import ColumnOrName, column
 from spendloom.functions.money import WIDE_INTEGER, round_to_cents
 
 # A result within this factor of a boundary is on it. It covers the few roundings after the exact sums.
-_ON_BOUNDARY = 1 + 2e-15
+ON_BOUNDARY = 1 + 2e-15
+
+# While a sum of squares is below this, it fits 38 digits and each of its amounts fits 64 bits.
+EXACT_SQUARES = 1e37
 
 
 def square(amount: ColumnOrName) -> Column:
-    """The exact square of a 64-bit integer."""
-    wide = column(amount).cast("decimal(19,0)")
+    """The exact square of an integer; null if that has more than 38 digits."""
+    wide = column(amount).try_cast("decimal(19,0)")
     return wide * wide
 
 
@@ -25,7 +28,8 @@ def sample_deviation(count: ColumnOrName, total: ColumnOrName, squares: ColumnOr
     n = column(count).cast("double")
     exact = F.try_multiply(column(count).cast(WIDE_INTEGER), squares) - square(total)
     beyond_38_digits = n * column(squares).cast("double") - F.pow(total, 2)
-    return F.sqrt(F.try_divide(F.coalesce(exact.cast("double"), beyond_38_digits), n * (n - 1)))
+    spread = F.greatest(F.coalesce(exact.cast("double"), beyond_38_digits), F.lit(0.0))
+    return F.sqrt(F.try_divide(spread, n * (n - 1)))
 
 
 def z_score(amount: ColumnOrName, count: ColumnOrName, total: ColumnOrName, deviation: ColumnOrName) -> Column:
@@ -36,9 +40,9 @@ def z_score(amount: ColumnOrName, count: ColumnOrName, total: ColumnOrName, devi
 
 def exceeds(value: ColumnOrName, boundary: Column | float) -> Column:
     """Whether a computed value is strictly above a positive boundary, and not merely by rounding error."""
-    return column(value) > boundary * _ON_BOUNDARY
+    return column(value) > boundary * ON_BOUNDARY
 
 
 def round_computed(value: ColumnOrName) -> Column:
     """A computed value to two places, halves away from zero, also where rounding error fell short of one."""
-    return round_to_cents(column(value) * _ON_BOUNDARY)
+    return round_to_cents(column(value) * ON_BOUNDARY)

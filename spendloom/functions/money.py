@@ -1,8 +1,7 @@
 """Exact money arithmetic.
 
 Costs are stored as double dollars, but a sum of doubles depends on the order of its terms and so on
-partitioning. All sums here are taken over whole cents in 64-bit integers, which is exact, as fast as
-a sum can be, and good for totals of up to 9e16 dollars.
+partitioning. All sums here are taken over whole cents, in integers, and come out with 38 digits.
 """
 
 from pyspark.sql import Column
@@ -12,20 +11,37 @@ from spendloom.functions.columns import ColumnOrName, column, or_zero
 
 WIDE_INTEGER = "decimal(38,0)"
 
+# Reports can total and compare any number of charges below this many dollars.
+MAX_DOLLARS = 1e20
+
+# Amounts are added up in two 64-bit parts, the multiples of this many cents and the rest.
+HIGH_UNIT = 2**40
+
+
+def cents_as_double(amount: ColumnOrName = "cost") -> Column:
+    """A dollar amount of any size as whole cents."""
+    return F.rint(column(amount) * 100)
+
 
 def cents(amount: ColumnOrName = "cost") -> Column:
-    """A dollar amount as whole cents."""
-    return F.rint(column(amount) * 100).cast("long")
+    """A dollar amount as whole cents in 64 bits. Beyond 9e16 dollars, that is an error."""
+    return cents_as_double(amount).cast("long")
 
 
 def total_cents(amount: ColumnOrName = "cost") -> Column:
-    """Aggregate: the exact sum of dollar amounts, in cents; null if all of them are null."""
-    return F.sum(cents(amount))
+    """Aggregate: the exact sum of dollar amounts, in cents; null if all of them are null.
+
+    Wide arithmetic is slow, so it is only used once per group, to put the sums of both parts together.
+    """
+    whole = cents_as_double(amount)
+    high = (whole / HIGH_UNIT).cast("long")
+    low = (whole - high * float(HIGH_UNIT)).cast("long")
+    return F.when(F.sum(high) == 0, F.sum(low)).otherwise(F.sum(high).cast(WIDE_INTEGER) * HIGH_UNIT + F.sum(low))
 
 
 def dollars(amount: ColumnOrName) -> Column:
     """An amount of cents as double dollars."""
-    return column(amount) / 100
+    return column(amount).cast("double") / 100
 
 
 def dollars_or_zero(amount: ColumnOrName) -> Column:
@@ -35,7 +51,7 @@ def dollars_or_zero(amount: ColumnOrName) -> Column:
 
 def mean_dollars(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean of ``count`` amounts that total so many cents. One division, so equal means are equal."""
-    return F.try_divide(total, column(count) * 100)
+    return F.try_divide(column(total).cast("double"), column(count) * 100)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -45,7 +61,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The exact percentage of two integers to two places, halves away from zero; null if ``whole`` is 0."""
-    return rounded_quotient(column(part).cast(WIDE_INTEGER) * 10_000, whole) / 100
+    return rounded_quotient(column(part).cast(WIDE_INTEGER) * 10_000, whole).cast("double") / 100
 
 
 def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName, *, half_even: bool = False) -> Column:
@@ -55,7 +71,9 @@ def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName, *, half_even
     """
     top = F.abs(column(dividend).cast(WIDE_INTEGER))
     bottom = F.nullifzero(F.abs(column(divisor).cast(WIDE_INTEGER)))
-    nearest = F.call_function("div", top * 2 + bottom, bottom * 2)
+    raised, step = top * 2 + bottom, bottom * 2
+    beyond_64_bits = ((raised - raised % step) / step).cast(WIDE_INTEGER)
+    nearest = F.when(raised < 2**62, F.call_function("div", raised, step)).otherwise(beyond_64_bits)
     if half_even:
         nearest = nearest - F.when((top % bottom) * 2 == bottom, nearest % 2).otherwise(0)
     return F.when((column(dividend) < 0) != (column(divisor) < 0), -1).otherwise(1) * nearest

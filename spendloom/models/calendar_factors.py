@@ -63,7 +63,7 @@ def fit_calendar_factors(
     resources = checkpoint(
         costs.where(present(*CHARGE_KEY) & (F.col("cost") > 0))
         .groupBy(*RESOURCE, (7 * (F.month("date") - 1) + F.weekday("date")).alias("cell"))
-        .agg(F.count("*").alias("rows"), total_cents().alias("cents"))
+        .agg(F.count("*").alias("rows"), total_cents().cast("double").alias("cents"))
         .groupBy(*RESOURCE)
         .agg(F.collect_list(F.struct("cell", "rows", "cents")).alias("cells"))
         .select("cells")

@@ -1,7 +1,7 @@
 """A daily spend forecast per team and category: a level times a weekly profile, season and events.
 
-Level and profile are medians, so neither a spike nor a credit moves them. Each is taken over a fixed
-number of daily totals, however many charges stand behind those.
+Level and profile are medians, so neither a spike nor a credit moves them. The profile is learned from
+all history, with recent weeks weighing most. A series has one total per day, however many charges stand behind it.
 """
 
 import datetime
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import present
 from spendloom.functions.money import dollars, mean_dollars, total_cents
 from spendloom.operators.events import with_event_multiplier
-from spendloom.operators.spending_plan import WEEKDAYS, CalendarFactors, days_until, on_planned_days
+from spendloom.operators.spending_plan import WEEKDAYS, CalendarFactors, on_planned_days
 from spendloom.operators.summaries import in_days_until, latest_date
 from spendloom.schema import SERIES
 
-PROFILE_DAYS = 84
+# A week's weight in the profile halves every so many weeks, from this value down to 1.
+HALF_LIFE_WEEKS = 6
+LATEST_WEIGHT = 1024
+
 LEVEL_DAYS = 14
 ACTIVE_DAYS = 28
 
@@ -47,7 +50,8 @@ def backtest_forecast(costs: DataFrame, factors: CalendarFactors, events: DataFr
     """The forecast that would have been made ``days`` days ago, beside each day's ``actual_cost``."""
     last_day = _last_day_with_spend(costs)
     forecast = forecast_spend(costs, factors, events, last_day - datetime.timedelta(days=days), days)
-    actual = _daily_totals(costs, last_day, days).select("date", *SERIES, dollars("cents").alias("actual_cost"))
+    held_out = _daily_totals(costs.where(in_days_until(last_day, days)))
+    actual = held_out.select("date", *SERIES, dollars("cents").alias("actual_cost"))
     return forecast.join(actual, ["date", *SERIES], "left")
 
 
@@ -55,19 +59,17 @@ def _last_day_with_spend(costs: DataFrame) -> datetime.date:
     return latest_date(costs.where(present(*SERIES, "cost")))
 
 
-def _daily_totals(costs: DataFrame, last_day: datetime.date, days: int) -> DataFrame:
-    recent = costs.where(present(*SERIES, "cost") & in_days_until(last_day, days))
-    return recent.groupBy("date", *SERIES).agg(total_cents().alias("cents"))
+def _daily_totals(costs: DataFrame) -> DataFrame:
+    return costs.where(present(*SERIES, "cost")).groupBy("date", *SERIES).agg(total_cents().alias("cents"))
 
 
 def _fit(costs: DataFrame, factors: CalendarFactors, events: DataFrame, as_of: datetime.date) -> DataFrame:
     """Per active series: the ``profile`` of each weekday relative to its week, and the latest ``level``."""
-    history = with_event_multiplier(
-        _daily_totals(costs, as_of, PROFILE_DAYS), events, days_until(costs.sparkSession, as_of, PROFILE_DAYS)
-    )
+    history = with_event_multiplier(_daily_totals(costs.where(F.col("date") <= F.lit(as_of))), events)
     age = F.datediff(F.lit(as_of), "date")
     typical_day = F.median("plain").over(Window.partitionBy(*SERIES, "week"))
-    profile = F.median("relative").over(Window.partitionBy(*SERIES, "weekday"))
+    weight = F.ceil(LATEST_WEIGHT * F.pow(0.5, F.col("week") / HALF_LIFE_WEEKS))
+    profile = F.percentile("relative", 0.5, weight).over(Window.partitionBy(*SERIES, "weekday"))
     active = F.when(age < ACTIVE_DAYS, F.col("cents"))
     return (
         history.withColumns(

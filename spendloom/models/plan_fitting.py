@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import present
 from spendloom.functions.money import dollars, total_cents
 from spendloom.operators.events import with_event_multiplier
-from spendloom.operators.spending_plan import DAYS_PER_MONTH, SpendingPlan, days_until
+from spendloom.operators.spending_plan import DAYS_PER_MONTH, SpendingPlan
 from spendloom.operators.summaries import in_days_until, latest_date
 from spendloom.schema import SERIES
 
@@ -42,7 +42,7 @@ def fit_base_rates(costs: DataFrame, plan: SpendingPlan, days: int = 90) -> Data
         .groupBy(*SERIES, "date")
         .agg(dollars(total_cents()).alias("total"))
     )
-    tagged = with_event_multiplier(recent, plan.events, days_until(costs.sparkSession, last_day, days))
+    tagged = with_event_multiplier(recent, plan.events)
     scale = plan.growth_factor() * plan.factors.of_day() * F.col("event_multiplier")
     return (
         plan.rates_with_growth()

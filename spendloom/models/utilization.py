@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import clamped, or_zero, present
 from spendloom.functions.dates import is_weekend, month_start
 from spendloom.functions.money import cents
 from spendloom.functions.utilization import valid_reading
+from spendloom.scaling.groups import in_one_shuffle
 from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
@@ -28,22 +29,33 @@ def estimate_utilization(costs: DataFrame, held_out_days: Sequence[int] = (7, 17
     from all of it. ``naive``, the resource's mean reading, is the yardstick that the model has to beat.
     """
     held_out = F.day("date").isin(list(held_out_days))
-    days = checkpoint(
-        costs.where(present(*CHARGE_KEY))
-        .groupBy(*CHARGE_KEY)
+    days = in_one_shuffle(costs.where(present(*CHARGE_KEY)), RESOURCE, lambda charges: _estimates(charges, held_out))
+
+    # The company's mean is only needed for resources without any reading, so it is taken in passing.
+    company, mean = Observation(), F.avg(F.col("known").cast("decimal(18,14)")).cast("double")
+    wanted = days.observe(company, mean.alias("mean")).where(F.isnull("known"))
+    estimates = checkpoint(wanted.select(*CHARGE_KEY, "measured", "naive", "estimate"))
+    fallback = UNKNOWN_UTILIZATION if company.get["mean"] is None else company.get["mean"]
+    return estimates.fillna(fallback, ["naive", "estimate"])
+
+
+def _estimates(charges: DataFrame, held_out: Column) -> DataFrame:
+    """Every resource and day. ``naive`` and ``estimate`` are null for a resource that has no ``known`` reading."""
+    days = (
+        charges.groupBy(*CHARGE_KEY)
         .agg(F.avg(valid_reading()).alias("measured"), F.log(F.avg(F.when(cents() > 0, cents()))).alias("log_cost"))
-    ).withColumns({"known": F.when(~held_out, F.col("measured")), "month": month_start()})
+        .withColumns({"known": F.when(~held_out, F.col("measured")), "month": month_start()})
+    )
 
     # A window has one row per day. Their fixed order makes every sum of doubles repeatable.
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     resource = Window.partitionBy(*RESOURCE).orderBy("month", "date").rowsBetween(*whole)
     month = Window.partitionBy(*RESOURCE, "month").orderBy("date").rowsBetween(*whole)
-    company_mean = days.agg(F.avg(F.col("known").cast("decimal(18,14)")).cast("double")).scalar()
 
     unexplained = F.col("known") - F.col("predicted")
     month_level = or_zero(F.sum(unexplained).over(month)) / (F.count("known").over(month) + MONTH_PENALTY)
     return (
-        days.withColumn("naive", F.coalesce(F.avg("known").over(resource), company_mean, F.lit(UNKNOWN_UTILIZATION)))
+        days.withColumn("naive", F.avg("known").over(resource))
         .withColumns(
             {
                 "excess": F.col("known") - F.col("naive"),
@@ -52,9 +64,8 @@ def estimate_utilization(costs: DataFrame, held_out_days: Sequence[int] = (7, 17
             }
         )
         .withColumn("predicted", F.col("naive") + _ridge_prediction(resource))
-        .withColumn("estimate", clamped(F.col("predicted") + month_level, 0.0, 100.0))
-        .where(F.isnull("known"))
-        .select(*CHARGE_KEY, "measured", "naive", "estimate")
+        .withColumn("estimate", F.when(present("naive"), clamped(F.col("predicted") + month_level, 0.0, 100.0)))
+        .select(*CHARGE_KEY, "measured", "known", "naive", "estimate")
     )
 
 

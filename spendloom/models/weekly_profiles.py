@@ -26,7 +26,7 @@ def weekly_profiles(costs: DataFrame, min_rows: int = 8) -> DataFrame:
     return (
         costs.where(present(*CHARGE_KEY) & (F.col("cost") > 0))
         .groupBy(*RESOURCE, F.weekday("date").alias("weekday"))
-        .agg(F.when(F.count("*") >= min_rows, total_cents() / F.count("*")).alias("mean"))
+        .agg(F.when(F.count("*") >= min_rows, total_cents().cast("double") / F.count("*")).alias("mean"))
         .groupBy(*RESOURCE)
         .agg(F.when(level.isNotNull(), F.array(*(mean / level for mean in means))).alias("profile"))
         .where(present("profile"))

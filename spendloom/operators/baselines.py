@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import moments
 from spendloom.functions.columns import ColumnOrName, present
-from spendloom.functions.money import cents, mean_dollars, total_cents
+from spendloom.functions.money import cents, cents_as_double, mean_dollars, rounded_quotient, total_cents
+from spendloom.operators.totals import Totals
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import SERIES
 
@@ -40,17 +41,24 @@ def series_sums(costs: DataFrame) -> DataFrame:
     )
 
 
-def series_baselines(costs: DataFrame) -> DataFrame:
-    """Per team and category: ``baseline_count``, ``baseline_total`` and ``baseline_deviation``, in cents."""
-    return series_sums(costs).select(
-        *SERIES,
-        F.col("count").alias("baseline_count"),
-        F.col("total").alias("baseline_total"),
-        moments.sample_deviation("count", "total", "squares").alias("baseline_deviation"),
+def series_baselines(costs: DataFrame | Totals) -> DataFrame:
+    """Per team and category: ``baseline_count``, and in cents their total, deviation and rounded mean."""
+    exact, rough = (moments.sample_deviation("priced", "cents", name) for name in ("squares", "rough_squares"))
+    return (
+        Totals.of(costs)
+        .by(*SERIES, spread=True)
+        .where(present(*SERIES, "cents"))
+        .select(
+            *SERIES,
+            F.col("priced").alias("baseline_count"),
+            F.col("cents").cast("double").alias("baseline_total"),
+            F.when(F.col("rough_squares") < moments.EXACT_SQUARES, exact).otherwise(rough).alias("baseline_deviation"),
+            rounded_quotient("cents", "priced").cast("double").alias("baseline_rounded_mean"),
+        )
     )
 
 
-def own_baselines(costs: DataFrame) -> Lookup:
+def own_baselines(costs: DataFrame | Totals) -> Lookup:
     """The baselines of the costs, ready to be joined back to those same costs."""
     return Lookup(series_baselines(costs))
 
@@ -74,7 +82,7 @@ def score_charges(charges: DataFrame, baselines: Lookup, levels: AlertLevels = A
     """Every charge with its baseline, ``z_score`` and ``severity``, which are null where none applies."""
     return (
         baselines.join(charges, SERIES, "left")
-        .withColumn("z_score", baseline_z_score(cents()))
+        .withColumn("z_score", baseline_z_score(cents_as_double()))
         .withColumn("severity", levels.severity("z_score"))
     )
 

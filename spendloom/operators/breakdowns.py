@@ -152,7 +152,7 @@ def spend_concentration(costs: DataFrame) -> DataFrame:
     resources = costs.groupBy(*RESOURCE).agg(total_cents().alias("cents")).where(F.col("cents") > 0)
     ranking = OrderedGroups([], largest_first("cents", *RESOURCE))
     sliced = ranking.slice_all(resources)
-    share = F.col("cumulative") / sliced.agg(F.sum("cents")).scalar()
+    share = F.col("cumulative").cast("double") / sliced.agg(F.sum("cents")).scalar()
     return ranking.with_running_sums(sliced, place=F.lit(1), cumulative="cents").select(
         *RESOURCE, dollars("cents").alias("total_cost"), "place", (share * 100).alias("cumulative_pct")
     )

@@ -86,12 +86,11 @@ def adjusted_anomalies(
 ) -> DataFrame:
     """Anomalies that remain, or first show, once planned season, weekday and event effects are divided out."""
     charges = costs.where(present("date", *SERIES, "cost"))
-    adjusted = with_event_multiplier(charges, events, days=costs).withColumn(
+    adjusted = with_event_multiplier(charges, events).withColumn(
         "adjusted_cost", F.col("cost") / (factors.of_day() * F.col("event_multiplier"))
     )
     mean, deviation = F.avg("adjusted_cost"), F.stddev_samp("adjusted_cost")
     baselines = adjusted.groupBy(*SERIES).agg(
-        F.count("*").alias("count"),
         mean.alias("mean"),
         F.when(deviation > F.abs(mean) * _ROUNDING_NOISE, deviation).alias("deviation"),
     )

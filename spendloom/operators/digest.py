@@ -15,7 +15,7 @@ from spendloom.functions.money import dollars, total_cents
 from spendloom.functions.text import change_text, dollar_text, joined_lines, name_text, number_text
 from spendloom.functions.utilization import OVERPROVISIONED
 from spendloom.operators.baselines import CRITICAL
-from spendloom.operators.views import monthly_cost_trend, unsorted_anomalies, utilization_efficiency
+from spendloom.operators.views import anomalies_and_efficiency, monthly_cost_trend
 from spendloom.scaling.groups import SLICE, OrderedGroups, top_rows
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
@@ -51,7 +51,7 @@ class DigestViews(NamedTuple):
     @classmethod
     def of(cls, costs: DataFrame) -> Self:
         """The views of a cost table. The trend is read several times, so it is computed right away."""
-        return cls(checkpoint(monthly_cost_trend(costs)), unsorted_anomalies(costs), utilization_efficiency(costs))
+        return cls(checkpoint(monthly_cost_trend(costs)), *anomalies_and_efficiency(costs))
 
 
 def latest_month_changes(trend: DataFrame) -> DataFrame:
@@ -168,7 +168,8 @@ def _numbered_lines(views: DigestViews, by: Sequence[str]) -> DataFrame:
     """All lines in slices. One sort order serves every section, as columns that one lacks are null in it."""
     order = [*ascending("heading"), *largest_first("amount", "mom_pct_change", *CHARGE_KEY)]
     sections = OrderedGroups([*by, "section"], order)
-    return sections.with_running_sums(sections.slice_all(_lines(views, by)), line_no=F.lit(1))
+    # Slicing reads its input twice, once to choose the cuts.
+    return sections.with_running_sums(sections.slice_all(checkpoint(_lines(views, by))), line_no=F.lit(1))
 
 
 def _sections(views: DigestViews, readers: DataFrame) -> DataFrame:

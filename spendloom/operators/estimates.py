@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
 from spendloom.functions.dates import month_start, year_month
-from spendloom.functions.money import cents, total_cents
+from spendloom.functions.money import WIDE_INTEGER, cents_as_double, total_cents
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
-_SAMPLE_BUCKETS = 8192
+_BUCKETS_PER_DRAW = 16
 _UNIFORM_STEPS = 2**53
 
 
@@ -60,26 +60,29 @@ def cost_weighted_sample(costs: DataFrame, size: int = 1000, seed: int = 0) -> D
     The draw is a hash of the charge, so it depends on neither row order nor partitioning. Identical
     charges share that hash: of ``n`` copies with probability ``p``, ``ceil(n * p - draw)`` are taken.
     Counting copies takes a shuffle, but a charge can only be taken if its draw is below the summed
-    probability of its whole hash bucket, and that rules out most charges beforehand.
+    probability of its whole hash bucket. That rules out fifteen in sixteen, and a second hash as many of the rest.
     """
     charge = (*CHARGE_KEY, "cost")
     fingerprint = F.xxhash64(*charge, F.lit(seed))
-    charges = costs.where(F.col("cost") > 0).select(
-        *charge,
-        F.pmod(fingerprint, F.lit(_SAMPLE_BUCKETS)).alias("bucket"),
-        (F.pmod(F.xxhash64(fingerprint), F.lit(_UNIFORM_STEPS)) / _UNIFORM_STEPS).alias("draw"),
-    )
-    buckets = Lookup(
-        charges.groupBy("resource_category", "bucket")
-        .agg(total_cents().alias("bucket_cents"))
-        .withColumn("category_cents", F.sum("bucket_cents").over(Window.partitionBy("resource_category")))
-    )
-    probability = F.least(F.lit(1.0), cents() * float(size) / F.col("category_cents"))
+    draw = F.pmod(F.xxhash64(fingerprint), F.lit(_UNIFORM_STEPS)) / _UNIFORM_STEPS
+    charges, categories = costs.where(F.col("cost") > 0).select(*charge, draw.alias("draw")), None
+    for sieve in range(2):
+        charges = charges.withColumn("bucket", F.pmod(F.xxhash64(fingerprint, F.lit(sieve)), size * _BUCKETS_PER_DRAW))
+        in_bucket = total_cents().cast("double").alias("bucket_cents")
+        buckets = Lookup(charges.groupBy("resource_category", "bucket").agg(in_bucket))
+        if categories is None:
+            in_category = F.sum(F.col("bucket_cents").cast(WIDE_INTEGER)).cast("double").alias("category_cents")
+            categories = Lookup(buckets.table.groupBy("resource_category").agg(in_category))
+            charges = categories.join(charges, ["resource_category"], null_safe=True)
+        charges = (
+            buckets.join(charges, ["resource_category", "bucket"], null_safe=True)
+            .where(F.col("draw") <= F.col("bucket_cents") * float(size) / F.col("category_cents"))
+            .drop("bucket_cents")
+        )
+    probability = F.least(F.lit(1.0), cents_as_double() * float(size) / F.col("category_cents"))
     taken = F.ceil(F.col("count") * F.col("probability") - F.col("draw")).cast("int")
     return (
-        buckets.join(charges, ["resource_category", "bucket"], null_safe=True)
-        .where(F.col("draw") <= F.col("bucket_cents") * float(size) / F.col("category_cents"))
-        .groupBy(*charge, "draw", probability.alias("probability"))
+        charges.groupBy(*charge, "draw", probability.alias("probability"))
         .count()
         .select(*charge, F.explode(F.array_repeat("probability", taken)).alias("probability"))
     )

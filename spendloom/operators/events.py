@@ -1,69 +1,62 @@
 """Planned events: periods in which a team, a category or the whole company is meant to spend more.
 
-Matching charges to periods is an interval join with wildcards, which Spark could only run as a nested
-loop. Events are spread over their days instead, so that every match becomes an equi-join.
+Matching charges to periods is an interval join with wildcards, which Spark could only run as a nested loop.
+A period is filed under the months of the year that it touches instead, twelve at most however long it is.
+Rows meet it in an equi-join on team and month, and only then are their dates compared.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import or_zero, present
-from spendloom.functions.money import dollars_or_zero, total_cents
+from spendloom.functions.money import dollars_or_zero, mean_dollars, total_cents
 from spendloom.scaling.lookup import Lookup, join_on
-from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import SERIES
 
 _PERIOD = ("start_date", "end_date")
-_SHORT_PERIOD_DAYS = 60
+_MONTH = "_month"
 
 
-def with_event_multiplier(rows: DataFrame, events: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def with_event_multiplier(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``event_multiplier``: the largest of 1 and the multipliers of the events that cover the row.
 
-    An event covers its first and last day, and a null team or category on it means any. ``rows`` is read
-    a second time to learn its dates, unless ``days`` offers a cheaper ``date`` column that includes them.
+    An event covers its first and last day, and a null team or category on it means any.
     """
-    raising = events.where(F.col("multiplier") > 1)
-    peaks = (
-        _on_each_day(raising, rows if days is None else days, F.col("start_date"), F.col("end_date"))
-        .groupBy("team", "date", "resource_category")
-        .agg(F.max("multiplier").alias("multiplier"))
-    )
-    # One row per team and day, with at most one entry per category, so a join to it never adds rows.
-    for_one_category = F.when(present("resource_category"), F.struct("resource_category", "multiplier"))
-    calendar = Lookup(
-        peaks.groupBy("team", "date").agg(
-            F.max(F.when(F.isnull("resource_category"), F.col("multiplier"))).alias("_any_category"),
-            F.map_from_entries(F.collect_list(for_one_category)).alias("_by_category"),
-        )
-    )
+    first, last = F.col("_first"), F.col("_last")
+    calendar = Lookup(_stretches(events).withColumn(_MONTH, _each_month(first, last)))
     company_wide = Lookup(calendar.table.where(F.isnull("team")).drop("team"))
 
     largest = F.greatest("event_multiplier", "_any_category", F.try_element_at("_by_category", "resource_category"))
-    tagged = rows.withColumn("event_multiplier", F.lit(1.0))
-    for lookup, keys in ((calendar, ["team", "date"]), (company_wide, ["date"])):
-        tagged = lookup.join(tagged, keys, "left").withColumn("event_multiplier", largest)
-        tagged = tagged.drop("_any_category", "_by_category")
-    return tagged
+    tagged = rows.withColumns({"event_multiplier": F.lit(1.0), _MONTH: F.month("date")})
+    for lookup, keys in ((calendar, ["team", _MONTH]), (company_wide, [_MONTH])):
+        tagged = lookup.join(tagged, keys, "left", also=F.col("date").between(first, last))
+        tagged = tagged.withColumn("event_multiplier", largest).drop("_first", "_last", "_any_category", "_by_category")
+    return tagged.drop(_MONTH)
 
 
 def planned_event_impact(costs: DataFrame, events: DataFrame, baseline_days: int = 28) -> DataFrame:
     """How much each event really raised the mean charge in its scope, against the days just before it.
 
-    Charges are totalled per scope and day first, and events with the same scope and period are measured
-    once, so the work does not grow with the number of events that a charge falls under.
+    Charges are totalled per team and day, and for the company under a null team, before anything is joined to
+    them. Events with the same scope and period are measured once.
     """
     first_day = F.date_sub("start_date", baseline_days)
     last_day = F.greatest(F.date_sub("start_date", 1), "end_date")
-    periods = events.select(*SERIES, *_PERIOD).distinct()
-    watched = checkpoint(_on_each_day(periods, costs, first_day, last_day))
-    totals = _daily_totals(costs.where(present("date", "cost")), watched)
+    periods = Lookup(events.select(*SERIES, *_PERIOD).distinct().withColumn(_MONTH, _each_month(first_day, last_day)))
+    owners = F.when(present("team"), F.array(F.lit(None), "team")).otherwise(F.array("team"))
+    totals = (
+        costs.where(present("date", "cost"))
+        .select(F.explode(owners).alias("team"), "date", F.col("resource_category").alias("category"), "cost")
+        .groupBy("team", "date", "category")
+        .agg(F.count("*").alias("rows"), total_cents().alias("cents"))
+        .withColumn(_MONTH, F.month("date"))
+    )
 
+    in_scope = F.isnull("resource_category") | (F.col("resource_category") == F.col("category"))
     before = F.col("date") < F.col("start_date")
-    # Spark sizes the watched days by the few events behind them, and without the hint might broadcast them.
     measured = (
-        join_on(watched, totals.hint("merge"), ["team", "date"], "inner", null_safe=True)
-        .where(F.isnull("resource_category") | (F.col("resource_category") == F.col("category")))
+        periods.join(totals, ["team", _MONTH], null_safe=True)
+        .where(in_scope & F.col("date").between(first_day, last_day))
         .groupBy(*SERIES, *_PERIOD)
         .agg(
             F.sum(F.when(~before, F.col("rows"))).alias("event_rows"),
@@ -72,8 +65,7 @@ def planned_event_impact(costs: DataFrame, events: DataFrame, baseline_days: int
             F.sum(F.when(before, F.col("cents"))).alias("baseline_cents"),
         )
     )
-    event_mean = F.try_divide("event_cents", "event_rows")
-    baseline_mean = F.try_divide("baseline_cents", "baseline_rows")
+    event_mean, baseline_mean = (mean_dollars(f"{part}_cents", f"{part}_rows") for part in ("event", "baseline"))
     return join_on(events, measured, [*SERIES, *_PERIOD], "left", null_safe=True).select(
         "event_id",
         "multiplier",
@@ -85,33 +77,39 @@ def planned_event_impact(costs: DataFrame, events: DataFrame, baseline_days: int
     )
 
 
-def _on_each_day(events: DataFrame, days: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Repeat each event for every ``date`` of its period.
+def _stretches(events: DataFrame) -> DataFrame:
+    """Per team, the stretches from ``_first`` to ``_last`` in which no event starts or ends, with their multipliers.
 
-    A long period, which may well be open-ended, only gets the dates that occur in ``days``. Their set
-    is bounded by the calendar.
+    A team's stretches do not overlap, so a join to them never adds rows. They are at most two per event, and
+    at most one per day however many events a team has.
     """
-    occurring = F.filter("_days", lambda day: day.between(first, last))
-    dates = F.when(F.datediff(last, first).between(0, _SHORT_PERIOD_DAYS), F.sequence(first, last)).otherwise(occurring)
+    raising = events.where((F.col("multiplier") > 1) & (F.col("start_date") <= F.col("end_date")))
+    turns = Lookup(
+        raising.select("team", F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("day"))
+        .groupBy("team")
+        .agg(F.sort_array(F.collect_set("day")).alias("turns"))
+    )
+    own = F.filter("turns", lambda day: day.between(F.col("start_date"), F.date_add("end_date", 1)))
+    covered = F.transform(
+        "own", lambda day, index: F.struct(day.alias("_first"), F.date_sub(F.get("own", index + 1), 1).alias("_last"))
+    )
+    for_one_category = F.when(present("resource_category"), F.struct("resource_category", "multiplier"))
     return (
-        events.withColumn("_days", days.select("date").distinct().agg(F.collect_list("date")).scalar())
-        .withColumn("date", F.explode(dates))
-        .drop("_days")
+        turns.join(raising, ["team"], null_safe=True)
+        .withColumn("own", own)
+        .select(*SERIES, "multiplier", F.inline(covered))
+        .where(present("_last"))
+        .groupBy(*SERIES, "_first", "_last")
+        .agg(F.max("multiplier").alias("multiplier"))
+        .groupBy("team", "_first", "_last")
+        .agg(
+            F.max(F.when(F.isnull("resource_category"), F.col("multiplier"))).alias("_any_category"),
+            F.map_from_entries(F.collect_list(for_one_category)).alias("_by_category"),
+        )
     )
 
 
-def _daily_totals(charges: DataFrame, watched: DataFrame) -> DataFrame:
-    """``rows`` and ``cents`` per date and ``category``: the company's under a null team, and each team's.
-
-    A team only gets totals on the days that one of its own events looks at, so most charges collapse
-    into the company's few rows before the shuffle.
-    """
-    nobody = F.lit(None).cast("string")
-    team_days = Lookup(watched.select("team", "date", F.lit(True).alias("watched")).distinct())
-    owners = F.when(F.col("watched"), F.array(nobody, "team")).otherwise(F.array(nobody))
-    return (
-        team_days.join(charges, ["team", "date"], "left")
-        .select(F.explode(owners).alias("team"), "date", F.col("resource_category").alias("category"), "cost")
-        .groupBy("team", "date", "category")
-        .agg(F.count("*").alias("rows"), total_cents().alias("cents"))
-    )
+def _each_month(first: Column, last: Column) -> Column:
+    """A generator of the months of the year, from 1 to 12, that a period has a day in."""
+    start, end = (F.year(day) * 12 + F.month(day) - 1 for day in (first, last))
+    return F.explode(F.transform(F.sequence(start, F.least(end, start + 11)), lambda month: F.pmod(month, 12) + 1))

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
@@ -25,6 +25,16 @@ def hourly_lateness(records: DataFrame, allowed_days: int = 1) -> DataFrame:
     )
 
 
+def merge_hours(hourly: DataFrame) -> DataFrame:
+    """The :func:`hourly_lateness` of several sets of records as that of all of them."""
+    return hourly.groupBy("hour_start", "resource_category").agg(
+        F.sum("records").alias("records"),
+        F.sum("late_records").alias("late_records"),
+        dollars_or_zero(total_cents("late_cost")).alias("late_cost"),
+        F.max("max_lag_days").alias("max_lag_days"),
+    )
+
+
 def daily_contacts(updates: DataFrame) -> DataFrame:
     """When each resource was ``first_heard`` and ``last_heard`` on each day of the feed.
 
@@ -53,12 +63,19 @@ def merge_contacts(contacts: DataFrame, silence: datetime.timedelta = SILENCE) -
     )
 
 
-def silences(merged_contacts: DataFrame, silence: datetime.timedelta = SILENCE) -> DataFrame:
-    """The silences between a resource's contacts, and those still open when the feed's last record came."""
-    feed_end = merged_contacts.agg(F.max("last_heard")).scalar()
+def feed_end(contacts: DataFrame) -> Column:
+    """When the last record behind these contacts came."""
+    return contacts.agg(F.max("last_heard")).scalar()
+
+
+def silences(merged_contacts: DataFrame, end: Column, silence: datetime.timedelta = SILENCE) -> DataFrame:
+    """Each resource with the list of its ``silences``: between its contacts, or still open at the feed's end."""
     resumed_at = F.lead("first_heard").over(Window.partitionBy(*RESOURCE).orderBy("first_heard"))
+    is_silence = F.coalesce("resumed_at", end) > F.col("last_heard") + F.lit(silence)
     return (
         merged_contacts.where(present(*RESOURCE))
-        .select(*RESOURCE, "last_heard", resumed_at.alias("resumed_at"))
-        .where(F.coalesce("resumed_at", feed_end) > F.col("last_heard") + F.lit(silence))
+        .withColumn("resumed_at", resumed_at)
+        .withColumn("silence", F.when(is_silence, F.struct("last_heard", "resumed_at")))
+        .groupBy(*RESOURCE)
+        .agg(F.collect_list("silence").alias("silences"))
     )

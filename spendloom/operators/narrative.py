@@ -4,6 +4,8 @@ Each part is written from aggregates and short rankings, so the text stays a pag
 every figure in it can be traced to the cost table.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from spendloom.operators.baselines import CRITICAL
 from spendloom.operators.digest import top_spending_teams
 from spendloom.operators.spending_plan import DAYS_PER_MONTH
 from spendloom.operators.summaries import latest_date
-from spendloom.scaling.scratch import checkpoint
-from spendloom.schema import CHARGE_KEY, RESOURCE
+from spendloom.scaling.scratch import checkpoint, scratch_table
+from spendloom.schema import CHARGE_KEY, RESOURCE, SERIES
 
 # The report's parts, in order.
 HEADINGS = (
@@ -48,11 +50,26 @@ ADVICE = "- %s (%s) costs %s a day and is %s%% used; resizing it could save up t
 ONE_LINER = "Cloud spend stands at %s, and we have %s to explain and %s to shrink."
 
 
-def spend_narrative(costs: DataFrame, examples: int = 3) -> DataFrame:
+class NarrativeViews(NamedTuple):
+    """The three views that a narrative is written from. Where they are stored, it needs no charge at all."""
+
+    daily: DataFrame
+    anomalies: DataFrame
+    efficiency: DataFrame
+
+    @classmethod
+    def of(cls, costs: DataFrame) -> Self:
+        """The views of a cost table. The daily totals are read several times, so they are computed right away."""
+        daily = views.daily_cost_summary(costs).select("date", *SERIES, "total_cost")
+        return cls(scratch_table(daily), *views.anomalies_and_efficiency(costs))
+
+
+def spend_narrative(source: NarrativeViews, examples: int = 3) -> DataFrame:
     """Always five rows of ``part_order``, ``heading`` and ``text``, each naming up to so many examples."""
+    costs = source.daily.withColumnRenamed("total_cost", "cost")
     categories = checkpoint(_month_to_date(costs))
-    critical = checkpoint(views.unsorted_anomalies(costs).where(F.col("severity") == CRITICAL))
-    wasteful = checkpoint(views.utilization_efficiency(costs).where(F.col("efficiency_label") == OVERPROVISIONED))
+    critical = checkpoint(source.anomalies.where(F.col("severity") == CRITICAL))
+    wasteful = checkpoint(source.efficiency.where(F.col("efficiency_label") == OVERPROVISIONED))
     sums = (or_zero(F.sum(name)).alias(name) for name in ("all", "now", "before"))
     company = categories.agg(F.max("month").alias("month"), *sums)
     parts = [

@@ -7,7 +7,7 @@ from spendloom.functions.columns import present
 from spendloom.functions.dates import is_weekend, quarter_label
 from spendloom.functions.money import cents, dollars_or_zero, total_cents
 from spendloom.functions.utilization import valid_reading
-from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.groups import in_one_shuffle
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE
 
 ANY_RULE = "any_rule"
@@ -57,18 +57,14 @@ def rule_report(failing: DataFrame, checked_rows: int) -> DataFrame:
 
 
 def duplicate_charges(costs: DataFrame) -> DataFrame:
-    """Resources billed more than once for a day, with the ``repeated_cost`` that exact copies add.
+    """Resources billed more than once for a day, with the ``repeated_cost`` that exact copies add."""
+    return in_one_shuffle(costs.where(present(*CHARGE_KEY)), CHARGE_KEY, _repeated_keys)
 
-    Almost every charge key occurs once. Counting eight-byte hashes first keeps the wide rows of those
-    keys out of the shuffle; the exact grouping afterwards discards any hash collision. If the repeated
-    hashes are too many to broadcast, joining to them would cost more than it saves, and all rows are grouped.
-    """
-    keyed = costs.where(present(*CHARGE_KEY)).withColumn("key_hash", F.xxhash64(*CHARGE_KEY))
-    suspects = Lookup(keyed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
-    candidates = suspects.join(keyed, ["key_hash"], "left_semi") if suspects.fits_broadcast else keyed
+
+def _repeated_keys(charges: DataFrame) -> DataFrame:
     copies = F.col("copies")
     return (
-        candidates.groupBy(*COST_COLUMNS)
+        charges.groupBy(*COST_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*CHARGE_KEY)
         .agg(

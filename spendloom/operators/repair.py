@@ -17,7 +17,7 @@ _SERVICE = ("resource_category", "resource_name")
 def repair_costs(costs: DataFrame, rates: DataFrame) -> DataFrame:
     """The mended charges, each with the number of ``copies`` it stands for and the names of its ``repairs``.
 
-    - ``repeat``: exact copies of a row with a complete charge key became one row.
+    - ``repeat``: rows with a complete charge key that are equal once mended became one, with all their repairs.
     - ``spelling``: the team differed from one planned team only in case, outer spaces or Unicode form.
     - ``owner``: the team was missing, and only one team was ever billed for that category and resource name.
     - ``utilization``: a reading outside 0 to 100 became null.
@@ -27,26 +27,26 @@ def repair_costs(costs: DataFrame, rates: DataFrame) -> DataFrame:
     """
     calendar = {name: F.coalesce(value, name) for name, value in calendar_columns().items()}
     faults = {
-        "repeat": F.col("copies") > 1,
         "spelling": present("right_team", "team"),
         "owner": present("right_team") & F.isnull("team"),
         "utilization": present("utilization") & valid_reading().isNull(),
         "calendar": F.greatest(*(~F.col(name).eqNullSafe(value) for name, value in calendar.items())),
     }
-    repairs = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
-    return (
+    mended = (
         Lookup(_right_teams(costs, rates))
-        .join(_fold_repeats(costs), RESOURCE, "left", null_safe=True)
-        .withColumn("repairs", repairs)
+        .join(costs, RESOURCE, "left", null_safe=True)
+        .withColumns({f"bad_{name}": found for name, found in faults.items()})
         .withColumns({"team": F.coalesce("right_team", "team"), "utilization": valid_reading(), **calendar})
-        .select(*COST_COLUMNS, "copies", "repairs")
     )
+    repairs = F.when(F.col("copies") > 1, "repeat"), *(F.when(F.col(f"bad_{name}"), name) for name in faults)
+    folded = _fold_repeats(mended, [f"bad_{name}" for name in faults])
+    return folded.select(*COST_COLUMNS, "copies", F.concat_ws(",", *repairs).alias("repairs"))
 
 
-def _fold_repeats(costs: DataFrame) -> DataFrame:
+def _fold_repeats(costs: DataFrame, flags: list[str]) -> DataFrame:
     """The rows with their ``copies``. Equal rows without a complete key may be different charges, and stay."""
-    keyed = present(*CHARGE_KEY)
-    folded = costs.where(keyed).groupBy(*COST_COLUMNS).agg(F.count("*").alias("copies"))
+    keyed, any_flagged = present(*CHARGE_KEY), (F.bool_or(name).alias(name) for name in flags)
+    folded = costs.where(keyed).groupBy(*COST_COLUMNS).agg(F.count("*").alias("copies"), *any_flagged)
     return stack([folded, costs.where(~keyed).withColumn("copies", F.lit(1))])
 
 

@@ -4,7 +4,7 @@ import datetime
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom import settings
@@ -94,19 +94,13 @@ def each_day(first: datetime.date, days: int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.date_add(F.lit(first), days - 1)))
 
 
-def days_until(spark: SparkSession, last: datetime.date, days: int) -> DataFrame:
-    """A ``date`` column of the ``days`` consecutive dates that end on ``last``."""
-    first = last - datetime.timedelta(days=days - 1)
-    return spark.range(0, 1, numPartitions=1).select(each_day(first, days).alias("date"))
-
-
 def on_planned_days(series: DataFrame, events: DataFrame, first: datetime.date, days: int) -> DataFrame:
     """Repeat each team and category for every ``date`` of a period, with that day's ``event_multiplier``."""
     spark = series.sparkSession
     # Tasks are sized by their input, which here is far smaller than their output.
     spread = series.repartition(settings.shuffle_partitions(spark), *SERIES)
     daily = spread.withColumn("date", each_day(first, days))
-    return with_event_multiplier(daily, events, days_until(spark, first + datetime.timedelta(days=days - 1), days))
+    return with_event_multiplier(daily, events)
 
 
 def project_costs(

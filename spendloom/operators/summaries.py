@@ -5,11 +5,12 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import present
+from spendloom.functions.columns import or_zero, present
 from spendloom.functions.dates import is_weekend, quarter_label
 from spendloom.functions.money import dollars, dollars_or_zero, rounded_quotient, total_cents
 from spendloom.functions.utilization import OVERPROVISIONED
 from spendloom.operators.baselines import CRITICAL
+from spendloom.operators.views import anomalies_and_efficiency, resource_totals
 
 
 def latest_date(costs: DataFrame) -> datetime.date:
@@ -35,14 +36,16 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_columns())
 
 
-def load_checks(costs: DataFrame, anomalies: DataFrame, efficiency: DataFrame) -> DataFrame:
+def load_checks(costs: DataFrame) -> DataFrame:
     """One row of counts, over a cost table and two of its views, that shows whether a load looks sane."""
+    resources = resource_totals(costs)
+    anomalies, efficiency = anomalies_and_efficiency(costs, resources)
     overprovisioned = efficiency.where(F.col("efficiency_label") == OVERPROVISIONED)
     alerts = anomalies.agg(
         F.count("*").alias("anomalies"), F.count_if(F.col("severity") == CRITICAL).alias("critical_anomalies")
     )
     return alerts.select(
-        costs.agg(F.count("*")).scalar().alias("raw_records"),
+        resources.rows.agg(or_zero(F.sum("records"))).scalar().alias("raw_records"),
         "anomalies",
         "critical_anomalies",
         overprovisioned.agg(F.count("*")).scalar().alias("overprovisioned"),

@@ -22,7 +22,7 @@ def anomalies_vs_events(costs: DataFrame, events: DataFrame, levels: AlertLevels
         .when(levels.is_anomaly(baseline_z_score(cents() / multiplier)), "above_plan")
         .otherwise("explained")
     )
-    anomalies = with_event_multiplier(checkpoint(anomalous_charges(costs, levels)), events)
+    anomalies = with_event_multiplier(anomalous_charges(costs, levels), events)
     return anomalies.select(*CHARGE_KEY, "cost", "severity", multiplier, verdict.alias("verdict"))
 
 

@@ -141,7 +141,7 @@ def _old_and_new_baselines(stored: DataFrame, winners: Lookup) -> DataFrame:
         series_sums(rows).withColumns({"old": F.lit(old), "new": F.lit(new)})
         for rows, old, new in ((stored, 1, 1), (replaced, 0, -1), (winners.table, 0, 1))
     )
-    figures = [F.sum("count").alias("charges")]
+    figures = []
     for side in _SIDES:
         count, total, squares = (F.sum(F.col(side) * F.col(name)) for name in ("count", "total", "squares"))
         deviation = moments.sample_deviation(count, total, squares)

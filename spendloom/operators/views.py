@@ -2,7 +2,8 @@
 
 They report the cost table as it is: names compare exactly, null is a group like any other, repeated rows
 all count, and the stored calendar columns are trusted. Every window runs over aggregated rows, so its
-groups are bounded by the calendar however many charges a team has.
+groups are bounded by the calendar however many charges a team has. In place of charges, a view can be given
+:class:`Totals` by at least the columns that it groups by.
 """
 
 from collections.abc import Sequence
@@ -13,40 +14,38 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import ColumnOrName, ascending, largest_first
 from spendloom.functions.dates import month_start, year_month
 from spendloom.functions.moments import round_computed
-from spendloom.functions.money import dollars, mean_dollars, rounded_percent, rounded_quotient, total_cents
+from spendloom.functions.money import dollars, mean_dollars, rounded_percent, rounded_quotient
 from spendloom.functions.utilization import EfficiencyRules
-from spendloom.operators.baselines import AlertLevels, anomalous_charges, baseline_threshold
+from spendloom.operators.baselines import AlertLevels, anomalous_charges, baseline_threshold, own_baselines
+from spendloom.operators.totals import Totals, mean_utilization
 from spendloom.scaling.groups import up_to_this_row
-from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.lookup import Lookup, join_on
 from spendloom.schema import CHARGE_KEY, RESOURCE, SERIES
 
 
-def daily_cost_summary(costs: DataFrame) -> DataFrame:
+def daily_cost_summary(costs: DataFrame | Totals) -> DataFrame:
     """Spend and mean utilization per day, team and category, with a running total that never resets."""
-    days = costs.groupBy("date", *SERIES, "quarter").agg(
-        total_cents().alias("cents"), F.avg("utilization").alias("avg_utilization")
-    )
+    days = Totals.of(costs).by("date", *SERIES, "quarter")
     so_far = up_to_this_row(SERIES, *ascending("date", "quarter"))
     return days.select(
         "date",
         *SERIES,
         "quarter",
         dollars("cents").alias("total_cost"),
-        "avg_utilization",
+        mean_utilization(),
         dollars(F.sum("cents").over(so_far)).alias("running_total_cost"),
     )
 
 
-def monthly_cost_trend(costs: DataFrame) -> DataFrame:
+def monthly_cost_trend(costs: DataFrame | Totals) -> DataFrame:
     """Spend per month, team and category, with the percent change from the last month that has data."""
     return trend_of_totals(monthly_totals(costs))
 
 
-def monthly_totals(costs: DataFrame) -> DataFrame:
+def monthly_totals(costs: DataFrame | Totals) -> DataFrame:
     """The ``cents`` and mean utilization behind each row of the monthly trend."""
-    return costs.groupBy(month_start().alias("month_start"), "quarter", *SERIES).agg(
-        total_cents().alias("cents"), F.avg("utilization").alias("avg_utilization")
-    )
+    months = Totals.of(costs).by(month_start().alias("month_start"), "quarter", *SERIES)
+    return months.select("month_start", "quarter", *SERIES, "cents", mean_utilization())
 
 
 def trend_of_totals(totals: DataFrame) -> DataFrame:
@@ -64,11 +63,11 @@ def trend_of_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def team_cost_share(costs: DataFrame) -> DataFrame:
+def team_cost_share(costs: DataFrame | Totals) -> DataFrame:
     """Each team and category's share of a quarter's spend. The label has no year, so years are pooled."""
-    quarters = Lookup(costs.groupBy("quarter").agg(total_cents().alias("quarter_cents")))
-    shares = costs.groupBy(*SERIES, "quarter").agg(total_cents().alias("cents"))
-    return quarters.join(shares, ["quarter"], null_safe=True).select(
+    shares = Totals.of(costs).by(*SERIES, "quarter").select(*SERIES, "quarter", "cents")
+    quarters = shares.groupBy("quarter").agg(F.sum("cents").alias("quarter_cents"))
+    return join_on(shares, quarters, ["quarter"], "inner", null_safe=True).select(
         *SERIES,
         "quarter",
         dollars("cents").alias("total_cost"),
@@ -76,12 +75,14 @@ def team_cost_share(costs: DataFrame) -> DataFrame:
     )
 
 
-def unsorted_anomalies(costs: DataFrame, levels: AlertLevels = AlertLevels()) -> DataFrame:
+def unsorted_anomalies(
+    costs: DataFrame, levels: AlertLevels = AlertLevels(), baselines: Lookup | None = None
+) -> DataFrame:
     """The rows of :func:`cost_anomalies`, for callers that rank or count them themselves."""
-    return anomalous_charges(costs, levels).select(
+    return anomalous_charges(costs, levels, baselines).select(
         *CHARGE_KEY,
         "cost",
-        dollars(rounded_quotient("baseline_total", "baseline_count")).alias("baseline_mean"),
+        dollars("baseline_rounded_mean").alias("baseline_mean"),
         round_computed(baseline_threshold(levels.warning)).alias("anomaly_threshold"),
         round_computed("z_score").alias("z_score"),
         "severity",
@@ -90,45 +91,61 @@ def unsorted_anomalies(costs: DataFrame, levels: AlertLevels = AlertLevels()) ->
 
 def cost_anomalies(costs: DataFrame, levels: AlertLevels = AlertLevels()) -> DataFrame:
     """Charges far above the all-time mean of their team and category, costliest first."""
-    # A global sort reads its input twice. Shuffling the few anomalies first spares a scan of all charges.
-    shuffled = unsorted_anomalies(costs, levels).hint("rebalance", *CHARGE_KEY)
-    return shuffled.orderBy(*largest_first("cost", *CHARGE_KEY))
+    return costliest_first(unsorted_anomalies(costs, levels))
+
+
+def costliest_first(anomalies: DataFrame) -> DataFrame:
+    """Sorted anomalies. A global sort reads its input twice, so shuffling them first spares a scan of all charges."""
+    return anomalies.hint("rebalance", *CHARGE_KEY).orderBy(*largest_first("cost", *CHARGE_KEY))
+
+
+def resource_totals(costs: DataFrame) -> Totals:
+    """The stored sums per resource, from which follow both the efficiency labels and the anomaly baselines."""
+    return Totals.of(costs).stored_by(*RESOURCE, spread=True)
+
+
+def anomalies_and_efficiency(costs: DataFrame, resources: Totals | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`unsorted_anomalies` and :func:`utilization_efficiency`, which together scan the charges twice."""
+    resources = resources or resource_totals(costs)
+    return unsorted_anomalies(costs, baselines=own_baselines(resources)), utilization_efficiency(resources)
 
 
 def efficiency_by(
-    costs: DataFrame, keys: Sequence[ColumnOrName], rules: EfficiencyRules = EfficiencyRules()
+    costs: DataFrame | Totals, keys: Sequence[ColumnOrName], rules: EfficiencyRules = EfficiencyRules()
 ) -> DataFrame:
     """Mean cost per charge, mean utilization, total cost and efficiency label of each group."""
-    return (
-        costs.groupBy(*keys)
-        .agg(
-            mean_dollars(total_cents(), F.count("cost")).alias("avg_daily_cost"),
-            F.avg("utilization").alias("avg_utilization"),
-            dollars(total_cents()).alias("total_cost"),
-        )
-        .withColumn("efficiency_label", rules.label("avg_utilization", "avg_daily_cost"))
-    )
+    groups = Totals.of(costs).by(*keys)
+    return groups.select(
+        *groups.columns[: len(keys)],
+        mean_dollars("cents", "priced").alias("avg_daily_cost"),
+        mean_utilization(),
+        dollars("cents").alias("total_cost"),
+    ).withColumn("efficiency_label", rules.label("avg_utilization", "avg_daily_cost"))
 
 
-def utilization_efficiency(costs: DataFrame, rules: EfficiencyRules = EfficiencyRules()) -> DataFrame:
+def utilization_efficiency(costs: DataFrame | Totals, rules: EfficiencyRules = EfficiencyRules()) -> DataFrame:
     """Each resource labelled by its all-time means. Expensive and little used means overprovisioned."""
     return efficiency_by(costs, RESOURCE, rules)
 
 
-def weekend_vs_weekday(costs: DataFrame) -> DataFrame:
+def weekend_vs_weekday(costs: DataFrame | Totals) -> DataFrame:
     """Mean charge, total spend and number of rows per team and category, on weekends and on weekdays."""
-    return costs.groupBy(*SERIES, "is_weekend").agg(
-        dollars(rounded_quotient(total_cents(), F.count("cost"))).alias("avg_cost"),
-        dollars(total_cents()).alias("total_cost"),
-        F.count("*").alias("record_count"),
+    kinds_of_day = Totals.of(costs).by(*SERIES, "is_weekend")
+    return kinds_of_day.select(
+        *SERIES,
+        "is_weekend",
+        dollars(rounded_quotient("cents", "priced")).alias("avg_cost"),
+        dollars("cents").alias("total_cost"),
+        F.col("records").alias("record_count"),
     )
 
 
-def top_expensive_days(costs: DataFrame, n: int = 10) -> DataFrame:
+def top_expensive_days(costs: DataFrame | Totals, n: int = 10) -> DataFrame:
     """The ``n`` days with the highest spend. ``resource_count`` is the day's number of rows."""
     return (
-        costs.groupBy("date")
-        .agg(dollars(total_cents()).alias("total_daily_spend"), F.count("*").alias("resource_count"))
+        Totals.of(costs)
+        .by("date")
+        .select("date", dollars("cents").alias("total_daily_spend"), F.col("records").alias("resource_count"))
         .orderBy(*largest_first("total_daily_spend", "date"))
         .limit(n)
     )

@@ -11,6 +11,9 @@ from spendloom.functions.money import dollars, total_cents
 from spendloom.functions.utilization import EFFICIENCY_LABELS
 from spendloom.operators import summaries, views
 from spendloom.operators.baselines import CRITICAL, WARNING
+from spendloom.operators.totals import Totals
+from spendloom.plans.concurrency import side_by_side
+from spendloom.plans.view_statements import view_queries
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE, SERIES
 
 COST_TABLE = "cost_data"
@@ -23,6 +26,7 @@ class View:
     build: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
     cost_column: str = "total_cost"
+    ratio_column: str | None = None
     covers_all_spend: bool = True
     count_bad_rows: Callable[[], Column] = lambda: F.lit(0)
 
@@ -40,16 +44,19 @@ VIEWS = {
         views.monthly_cost_trend,
         ("month_start", "year_month", "quarter", *SERIES)
         + ("total_cost", "avg_utilization", "prev_month_cost", "mom_pct_change"),
+        ratio_column="mom_pct_change",
     ),
     "VW_TEAM_COST_SHARE": View(
         views.team_cost_share,
         (*SERIES, "quarter", "total_cost", "pct_of_quarter_spend"),
+        ratio_column="pct_of_quarter_spend",
         count_bad_rows=lambda: _count_unless(F.col("pct_of_quarter_spend").between(0, 100)),
     ),
     "VW_COST_ANOMALIES": View(
         views.cost_anomalies,
         (*CHARGE_KEY, "cost", "baseline_mean", "anomaly_threshold", "z_score", "severity"),
         cost_column="cost",
+        ratio_column="z_score",
         covers_all_spend=False,
         count_bad_rows=lambda: _count_unless(F.col("severity").isin(WARNING, CRITICAL)),
     ),
@@ -73,11 +80,25 @@ VIEWS = {
 }
 
 
+def all_views(costs: DataFrame) -> dict[str, DataFrame]:
+    """The seven views of the charges as they are now, at the price of three scans for all of them."""
+    days, (anomalies, efficiency) = side_by_side(
+        costs.sparkSession,
+        lambda: Totals.of(costs).stored_by("date", *SERIES, "quarter", "is_weekend"),
+        lambda: views.anomalies_and_efficiency(costs),
+    )
+    by_resource = {"VW_COST_ANOMALIES": views.costliest_first(anomalies), "VW_UTILIZATION_EFFICIENCY": efficiency}
+    return {name: by_resource[name] if name in by_resource else view.build(days) for name, view in VIEWS.items()}
+
+
 def register_views(costs: DataFrame) -> list[str]:
-    """Create or replace the cost table's name and the seven views in the session, and list them."""
+    """Create or replace the cost table's name and the seven views in the session, and list them.
+
+    Nothing is read. Each view shows whatever the name holds when the view is queried.
+    """
     costs.createOrReplaceTempView(COST_TABLE)
-    for name, view in VIEWS.items():
-        view.build(costs).createOrReplaceTempView(name)
+    for name, query in view_queries(COST_TABLE).items():
+        costs.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS{query}")
     return registered_names(costs.sparkSession)
 
 
@@ -97,11 +118,6 @@ def describe_registered(spark: SparkSession) -> DataFrame:
     )
 
 
-def load_checks(spark: SparkSession) -> DataFrame:
-    """The four load checks, taken from the registered table and views."""
-    return summaries.load_checks(*map(spark.table, (COST_TABLE, "VW_COST_ANOMALIES", "VW_UTILIZATION_EFFICIENCY")))
-
-
 def verify_views(spark: SparkSession) -> DataFrame:
     """Per registered view: its rows, those that break its rules, and whether it adds up to the cost table.
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import stack
-from spendloom.functions.money import dollars, total_cents
+from spendloom.functions.money import MAX_DOLLARS, dollars, total_cents
 from spendloom.operators.digest import DigestViews, spend_digest
+from spendloom.operators.summaries import load_checks
 from spendloom.plans import catalog
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.loading import load_costs
-from spendloom.plans.publishing import export_views, exported_view, take_snapshot
+from spendloom.plans.publishing import export_views, take_snapshot
 from spendloom.plans.warehouse import Warehouse
-from spendloom.scaling.scratch import checkpoint
+from spendloom.sources.csv_export import CsvExport
 from spendloom.sources.export_files import fingerprint
 from spendloom.sources.stored import StoredTable
 
@@ -23,8 +24,12 @@ _DIGEST_VIEWS = ("VW_MONTHLY_COST_TREND", "VW_COST_ANOMALIES", "VW_UTILIZATION_E
 
 
 def process_costs(csv_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Load the exports, define the views, take the load checks and then the snapshot; return the checks."""
-    checks = _define_and_check(load_costs(csv_dir, warehouse))
+    """Load the exports, define the views, take the load checks and then the snapshot; return the checks.
+
+    A cost too large for the reports stops the job before it has replaced anything.
+    """
+    load_costs(csv_dir, warehouse, max_cost=MAX_DOLLARS)
+    checks = _define_and_check(warehouse)
     take_snapshot(warehouse)
     return checks
 
@@ -42,8 +47,8 @@ def full_cost_run(csv_dir: str, warehouse: Warehouse, run_id: str | None = None)
     log.info("Run %s has %d of %d outputs left to write.", run_id, len(due), len(tables))
 
     if due & {"table", "quarantine"}:
-        load_costs(csv_dir, warehouse, run_id)
-    _define_and_check(tables["table"].read())
+        load_costs(csv_dir, warehouse, run_id, MAX_DOLLARS)
+    _define_and_check(warehouse, run_id)
     if "snapshot" in due:
         take_snapshot(warehouse, run_id)
     if exports := [name for name in catalog.VIEWS if name in due]:
@@ -54,20 +59,23 @@ def full_cost_run(csv_dir: str, warehouse: Warehouse, run_id: str | None = None)
     return stack(_control_totals(name, table.read()) for name, table in tables.items())
 
 
-def _define_and_check(costs: DataFrame) -> DataFrame:
+def _define_and_check(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Define the views and return the stored load checks, which are taken unless this run already has."""
+    costs, checks = warehouse.table(outputs.COSTS).read(), warehouse.table(outputs.LOAD_CHECKS)
     log.info("Ready to query: %s", ", ".join(catalog.register_views(costs)))
-    checks = checkpoint(catalog.load_checks(costs.sparkSession))
-    log.info("Load checks: %s", checks.first().asDict())
-    return checks
+    if run_id is None or checks.run_id() != run_id:
+        checks.replace(load_checks(costs), run_id=run_id)
+    log.info("Load checks: %s", checks.read().first().asDict())
+    return checks.read()
 
 
-def _run_outputs(warehouse: Warehouse) -> dict[str, StoredTable]:
+def _run_outputs(warehouse: Warehouse) -> dict[str, StoredTable | CsvExport]:
     return {
         "table": warehouse.table(outputs.COSTS),
         "snapshot": warehouse.table(outputs.SNAPSHOT),
         "quarantine": warehouse.table(outputs.REJECTED_LINES),
         "digest": warehouse.table(outputs.DIGEST),
-    } | {name: exported_view(warehouse.spark, warehouse.path(outputs.EXPORTS), name) for name in catalog.VIEWS}
+    } | {name: CsvExport(warehouse.spark, warehouse.path(outputs.EXPORTS), name) for name in catalog.VIEWS}
 
 
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from spendloom import settings
 from spendloom.functions.columns import or_zero, stack
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.operators.resends import delivery_sequence, resent_file_changes
@@ -13,8 +14,8 @@ from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import COST_COLUMNS, INPUT_SCHEMAS
-from spendloom.sources.cost_lines import accepted, parse_lines, rejected
-from spendloom.sources.export_files import delivery_id, first_lacking, headers, read_lines
+from spendloom.sources.cost_lines import accepted, parse_archive, parse_files
+from spendloom.sources.export_files import ExportFiles, archived_headers, delivery_id, first_lacking, read_text
 from spendloom.sources.stored import month_part, part_names
 
 _DELIVERY = tuple(INPUT_SCHEMAS["cost_files"].names)
@@ -28,17 +29,19 @@ def reload_deliveries(landing_dir: str, deliveries: DataFrame, warehouse: Wareho
     ``<landing_dir>/file_id=<id>/``. One is usable if its header names all nine cost columns. Rows are
     stored by the month in which they landed, and only months that gain or lose a delivery are rewritten.
     The ledger of deliveries is written last, so a run that stops before that is simply repeated. Once a
-    delivery is in the ledger as usable it is never loaded again, and its files may be archived.
+    delivery is in the ledger as usable its files are not read again, and may be archived.
     """
     ledger = warehouse.table(outputs.DELIVERIES)
     ledger.create_if_missing(_LEDGER_SCHEMA)
-    earlier, lines = ledger.read(), read_lines(warehouse.spark, landing_dir)
-    arrived = _with_usable(deliveries.join(earlier.where("usable"), "file_id", "left_anti"), lines)
+    earlier = ledger.read()
+    unsettled = Lookup(deliveries.join(earlier.where("usable"), "file_id", "left_anti").select(*_DELIVERY))
+    files = ExportFiles(_text_of(unsettled, landing_dir))
+    arrived = _with_usable(unsettled.table, files)
     retried = earlier.where(~F.col("usable")).join(deliveries, "file_id", "left_semi")
     settled = earlier.join(retried, "file_id", "left_anti")
     known = checkpoint(stack([settled, arrived.withColumn("arrived", F.lit(True))]).fillna({"arrived": False}))
 
-    _replace_rows(lines.withColumn("file_id", delivery_id()), known, warehouse)
+    _replace_rows(files, known, warehouse)
     ledger.replace(known.drop("arrived"))
     return delivery_report(warehouse)
 
@@ -72,9 +75,9 @@ def compare_deliveries(archived_lines: DataFrame, deliveries: DataFrame) -> Data
 
     ``archived_lines`` has ``file_id``, ``line_no`` and ``line``. Files that came only once are not parsed.
     """
-    usable = headers(archived_lines, "file_id").where(_names_all_columns())
+    usable = archived_headers(archived_lines).where(_names_all_columns())
     sequence = delivery_sequence(deliveries.join(usable, "file_id", "left_semi"))
-    parsed = parse_lines(sequence.join(archived_lines, ["file_id"], "left_semi"), file_key="file_id")
+    parsed = parse_archive(sequence.join(archived_lines, ["file_id"], "left_semi"))
     return resent_file_changes(accepted(parsed, "file_id"), sequence)
 
 
@@ -87,13 +90,23 @@ def _current_delivery() -> Column:
     return F.max(F.when(F.col("usable"), F.struct("landed_at", "file_id")))["file_id"]
 
 
-def _with_usable(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+def _text_of(deliveries: Lookup, landing_dir: str) -> DataFrame:
+    """The lines of these deliveries. While their ids are few enough to be literals, no other file is opened."""
+    spark = deliveries.table.sparkSession
+    text = read_text(spark, landing_dir).withColumn("file_id", delivery_id())
+    if deliveries.rows > settings.group_rows(spark):
+        return deliveries.join(text, ["file_id"], "left_semi").drop("file_id")
+    ids = "".join(f", {row.file_id}" for row in deliveries.table.select("file_id").dropna().collect())
+    return text.where(f"file_id IN (NULL{ids})").drop("file_id")
+
+
+def _with_usable(deliveries: DataFrame, files: ExportFiles) -> DataFrame:
     complete = F.bool_and(_names_all_columns())
-    verdicts = headers(lines).groupBy(delivery_id().alias("file_id")).agg(complete.alias("usable"))
+    verdicts = files.headers.groupBy(delivery_id().alias("file_id")).agg(complete.alias("usable"))
     return deliveries.select(*_DELIVERY).join(verdicts, "file_id", "left").fillna({"usable": False})
 
 
-def _replace_rows(lines: DataFrame, known: DataFrame, warehouse: Warehouse) -> None:
+def _replace_rows(files: ExportFiles, known: DataFrame, warehouse: Warehouse) -> None:
     """For each name with a usable arrival, leave only the rows and rejected lines of its current delivery."""
     usable, part = known.where("usable"), month_part("landed_at")
     names = usable.groupBy("file_name").agg(_current_delivery().alias("current"), F.bool_or("arrived").alias("touched"))
@@ -103,15 +116,16 @@ def _replace_rows(lines: DataFrame, known: DataFrame, warehouse: Warehouse) -> N
     to_clear = Lookup(contenders.where(~is_current | has_arrived).select("file_id", "landed_at"))
     months = part_names(to_clear.table, part)
 
-    def swap(name: str, new_rows: DataFrame) -> None:
+    def swap(name: str, parsed: DataFrame, columns: list[str]) -> None:
+        new_rows = to_load.join(parsed.withColumn("file_id", delivery_id()), ["file_id"]).select(*columns, *_DELIVERY)
         table = warehouse.table(name)
         table.create_if_missing(new_rows.schema)
         other_rows = to_clear.join(table.read(months), ["file_id"], "left_anti")
         table.replace_parts(months, other_rows.unionByName(new_rows), part)
 
-    parsed = checkpoint(parse_lines(to_load.join(lines, ["file_id"])))
-    side_by_side(
-        warehouse.spark,
-        lambda: swap(outputs.DELIVERED_COSTS, accepted(parsed, *_DELIVERY)),
-        lambda: swap(outputs.REJECTED_DELIVERY_LINES, rejected(parsed)),
-    )
+    with parse_files(files) as (charges, refused):
+        side_by_side(
+            warehouse.spark,
+            lambda: swap(outputs.DELIVERED_COSTS, charges, list(COST_COLUMNS)),
+            lambda: swap(outputs.REJECTED_DELIVERY_LINES, refused, refused.columns),
+        )

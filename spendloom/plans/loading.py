@@ -9,28 +9,35 @@ from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
-from spendloom.sources.cost_lines import accepted, parse_lines, rejected
-from spendloom.sources.export_files import read_lines
+from spendloom.sources.cost_lines import parse_archive, parse_files, rejected
+from spendloom.sources.export_files import ExportFiles, read_text
 from spendloom.sources.raw_lines import HEADER_NAME, raw_records
 
 
-def load_costs(csv_dir: str, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Replace the cost table by the lines that fit it and the quarantine by the rest; return the table."""
-    parsed = checkpoint(parse_lines(read_lines(warehouse.spark, csv_dir)))
+def load_costs(
+    csv_dir: str, warehouse: Warehouse, run_id: str | None = None, max_cost: float | None = None
+) -> DataFrame:
+    """Replace the cost table by the lines that fit it and the quarantine by the rest; return the table.
+
+    A charge or credit that reaches ``max_cost`` is an error, and nothing is replaced.
+    """
     table, quarantine = warehouse.table(outputs.COSTS), warehouse.table(outputs.REJECTED_LINES)
-    side_by_side(
-        warehouse.spark,
-        lambda: table.replace(accepted(parsed), run_id=run_id),
-        lambda: quarantine.replace(rejected(parsed), run_id=run_id),
-    )
+    with parse_files(ExportFiles(read_text(warehouse.spark, csv_dir))) as (charges, refused):
+        if max_cost and (found := charges.where((F.col("cost") >= max_cost) | (F.col("cost") <= -max_cost)).first()):
+            raise ValueError(f"{found.source} has a cost of {found.cost}, which is too large to report on.")
+        side_by_side(
+            warehouse.spark,
+            lambda: table.replace(charges.drop("source"), run_id=run_id),
+            lambda: quarantine.replace(refused, run_id=run_id),
+        )
     return table.read()
 
 
 def load_raw_costs(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table by all well-formed records with inferred types, and describe what it holds."""
-    records, set_aside = raw_records(read_lines(warehouse.spark, csv_dir))
     table, quarantine = warehouse.table(outputs.RAW_COSTS), warehouse.table(outputs.MALFORMED_LINES)
-    side_by_side(warehouse.spark, lambda: table.replace(records), lambda: quarantine.replace(set_aside))
+    with raw_records(ExportFiles(read_text(warehouse.spark, csv_dir))) as (records, set_aside):
+        side_by_side(warehouse.spark, lambda: table.replace(records), lambda: quarantine.replace(set_aside))
     stored = table.read()
     as_sent = stored.toDF(*(field.metadata[HEADER_NAME] for field in stored.schema))
     return filled_columns(as_sent).select("column_name", F.col("data_type").alias("inferred_type"), "records", "filled")
@@ -38,7 +45,7 @@ def load_raw_costs(csv_dir: str, warehouse: Warehouse) -> DataFrame:
 
 def report_rejected_lines(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine and return the archived lines that a load refuses, with their file's name for the sender."""
-    refused = checkpoint(rejected(parse_lines(lines, file_key="file_id")))
+    refused = checkpoint(rejected(parse_archive(lines)))
     named = Lookup(files.select("file_id", "file_name")).join(refused, ["file_id"], "left")
     quarantine = warehouse.table(outputs.SENDER_REPORT)
     quarantine.replace(named.select("file_id", "line_no", "file_name", "reason", "column_name", "line"))

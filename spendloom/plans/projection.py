@@ -5,16 +5,18 @@ import datetime
 from pyspark.sql import DataFrame
 
 from spendloom.operators.spending_plan import DAYS_PER_YEAR, SpendingPlan, project_costs
-from spendloom.sources.stored import CSV, StoredTable
+from spendloom.sources.csv_export import CsvExport
+
+PROJECTION = "expected_costs"
 
 
 def write_projection(
     plan: SpendingPlan, output_dir: str, start: datetime.date | None = None, days: int = DAYS_PER_YEAR
 ) -> DataFrame:
-    """Replace the projection's CSV output and return its rows.
+    """Replace the CSV files in ``<output_dir>/expected_costs`` by the projection, and return its rows.
 
     A missing growth rate or factor stops the job with an error, and the earlier output stays current.
     """
-    output = StoredTable(plan.rates.sparkSession, output_dir, CSV)
+    output = CsvExport(plan.rates.sparkSession, output_dir, PROJECTION)
     output.replace(project_costs(plan, start, days))
     return output.read()

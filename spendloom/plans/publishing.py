@@ -11,11 +11,12 @@ from spendloom.functions.money import cents, dollars
 from spendloom.operators.quality import rule_report, split_by_rules
 from spendloom.operators.repair import repair_costs
 from spendloom.plans import warehouse as outputs
-from spendloom.plans.catalog import VIEWS
+from spendloom.plans.catalog import VIEWS, all_views
 from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.warehouse import Warehouse
 from spendloom.schema import COST_COLUMNS
-from spendloom.sources.stored import CSV, StoredTable, read_parquet_or_stored
+from spendloom.sources.csv_export import CsvExport
+from spendloom.sources.stored import read_parquet_or_stored
 
 
 def take_snapshot(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -57,22 +58,14 @@ def write_repaired_costs(costs: DataFrame, rates: DataFrame, warehouse: Warehous
     return table.read()
 
 
-def exported_view(spark: SparkSession, export_dir: str, view_name: str) -> StoredTable:
-    """One view's CSV output."""
-    return StoredTable(spark, f"{export_dir}/{view_name}", CSV)
-
-
 def export_views(
     spark: SparkSession, snapshot_path: str, export_dir: str, names: Iterable[str] = VIEWS, run_id: str | None = None
 ) -> DataFrame:
-    """Replace each view's CSV output by its rows over the snapshot, and report how many were written.
-
-    An output is a folder of headered files, which in the order of their names keep a sorted view's order.
-    """
-    snapshot = read_parquet_or_stored(spark, snapshot_path)
+    """Replace ``<export_dir>/<view>`` by each view's rows over the snapshot, and report how many were written."""
+    views = all_views(read_parquet_or_stored(spark, snapshot_path))
 
     def export(name: str) -> Column:
-        written = exported_view(spark, export_dir, name).replace(VIEWS[name].build(snapshot), run_id=run_id)
+        written = CsvExport(spark, export_dir, name).replace(views[name], run_id=run_id)
         return F.struct(F.lit(name).alias("view_name"), F.lit(written).cast("long").alias("row_count"))
 
     reports = side_by_side(spark, *(partial(export, name) for name in names))

@@ -38,7 +38,8 @@ def write_narrative(
 
     ``editor`` may reword the text before it is saved, for instance by handing it to a language model.
     """
-    parts = checkpoint(narrative.spend_narrative(read_parquet_or_stored(spark, costs_path)))
+    views = narrative.NarrativeViews.of(read_parquet_or_stored(spark, costs_path))
+    parts = checkpoint(narrative.spend_narrative(views))
     body = "\n\n".join(f"## {order}. {heading}\n\n{text}" for order, heading, text in sorted(parts.collect()))
     stamp = (now or datetime.datetime.now(datetime.UTC)).strftime("%Y-%m-%d_%H-%M-%S")
     document = f"# Cloud spend report, {stamp}\n\n{editor(body) if editor else body}\n"

@@ -14,6 +14,7 @@ DELIVERED_COSTS = "delivered_cost_data"
 DELIVERIES = "deliveries"
 MONTHLY_TREND = "monthly_cost_trend"
 VERSION_HISTORY = "cost_version_history"
+LOAD_CHECKS = "load_checks"
 DIGEST = "digest"
 EXPORTS = "exports"
 REJECTED_LINES = "quarantine/rejected_lines"

@@ -1,11 +1,14 @@
 """Handing the cost table and its views to readers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendloom.operators.updates import as_versioned, merge_updates
 from spendloom.plans import catalog, publishing
+from spendloom.plans.shared_catalog import SharedCatalog
 from spendloom.plans.warehouse import Warehouse
-from spendloom.scaling.scratch import new_folder
-from spendloom.sources.inputs import read_costs, table_path
+from spendloom.scaling.scratch import checkpoint, new_folder
+from spendloom.sources.inputs import read_costs, read_updates, table_path
 
 
 def publish_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +31,16 @@ def verify_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven views as CSV, with the folder's stored cost table as the snapshot."""
     return publishing.export_views(spark, table_path(data_dir, "cost_data"), new_folder(spark, "exports"))
+
+
+def shared_cost_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds in the catalog's views, before and after the feed is merged into their table."""
+    shared, reader = SharedCatalog(spark, "spendloom_trial", new_folder(spark, "catalog")), spark.newSession()
+
+    def figures(stage: str) -> DataFrame:
+        return checkpoint(shared.view_totals(reader).select(F.lit(stage).alias("stage"), "*"))
+
+    shared.publish(read_costs(spark, data_dir))
+    before = figures("before")
+    shared.replace_rows(merge_updates(as_versioned(shared.costs()), read_updates(spark, data_dir)))
+    return before.union(figures("after"))

@@ -2,6 +2,7 @@
 
 from spendloom.queries import views_sql
 from spendloom.queries.common_sql import COST_COLUMNS, MONTH, TOTAL
+from spendloom.queries.updates_sql import UPSERT_COST_UPDATES
 
 _VIEWS = {
     "VW_DAILY_COST_SUMMARY": views_sql.DAILY_COST_SUMMARY,
@@ -16,6 +17,11 @@ _BAD_ROW = {
     "VW_TEAM_COST_SHARE": "(pct_of_quarter_spend BETWEEN 0 AND 100) IS NOT TRUE",
     "VW_WEEKEND_VS_WEEKDAY": "is_weekend IS NULL",
 }
+_RATIOS = {
+    "VW_MONTHLY_COST_TREND": "mom_pct_change",
+    "VW_TEAM_COST_SHARE": "pct_of_quarter_spend",
+    "VW_COST_ANOMALIES": "z_score",
+}
 
 PUBLISH_COSTS = f"""
 SELECT {MONTH} AS year_month, count(*) AS record_count,
@@ -53,3 +59,21 @@ FROM (
     FROM ({VIEW_TOTALS})
 )
 """
+
+_VIEW_FIGURES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS view_name, count(*) AS row_count, coalesce({TOTAL}, 0) AS total_cost,
+           if({name in _RATIOS}, coalesce(sum(round(ratio * 100)::HUGEINT) / 100, 0), NULL) AS derived_total
+    FROM (
+        SELECT COLUMNS('^(cost|total_cost|total_daily_spend)$') AS cost, {_RATIOS.get(name, 0)} AS ratio FROM ({sql})
+    )
+    """
+    for name, sql in _VIEWS.items()
+)
+
+SHARED_COST_CATALOG = f"""
+WITH merged AS MATERIALIZED (SELECT {COST_COLUMNS} FROM ({UPSERT_COST_UPDATES}))
+SELECT 'before' AS stage, * FROM ({_VIEW_FIGURES})
+UNION ALL
+SELECT 'after', * FROM (WITH cost_data AS (FROM merged) {_VIEW_FIGURES})
+"""

@@ -9,7 +9,10 @@ SPLIT_LINES = """
 SELECT file_id, line_no, line,
        CASE WHEN array_to_string(pieces, ',') = line
             THEN [if(piece LIKE '"%', replace(piece[2:-2], '""', '"'), piece) FOR piece IN pieces] END AS fields
-FROM (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]*)', 1) AS pieces FROM cost_file_lines)
+FROM (
+    SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]+(?:"[^",]*"[^",]*)*|)', 1) AS pieces
+    FROM (SELECT file_id, line_no, if(line_no = 1, ltrim(line, chr(65279)), line) AS line FROM cost_file_lines)
+)
 """
 
 # Every record with its file's header, and with null for missing values.
@@ -112,15 +115,12 @@ VALIDATE_COST_DATA = " UNION ALL ".join(
 )
 
 REPAIR_COST_DATA = f"""
-WITH folded AS (
-    SELECT *, count(*) AS copies FROM cost_data WHERE {present(CHARGE_KEY)} GROUP BY ALL
-    UNION ALL SELECT *, 1 FROM cost_data WHERE NOT ({present(CHARGE_KEY)})
-), spellings AS (
+WITH spellings AS (
     SELECT lower(nfc_normalize(trim(team, ' '))) AS spelling, min(team) AS planned_team
     FROM base_rates GROUP BY ALL HAVING count(DISTINCT team) = 1
 ), respelt AS (
-    SELECT folded.*, coalesce(planned_team, team) AS named_team
-    FROM folded LEFT JOIN spellings ON spelling = lower(nfc_normalize(trim(team, ' ')))
+    SELECT cost_data.*, row_number() OVER () AS row_id, coalesce(planned_team, team) AS named_team
+    FROM cost_data LEFT JOIN spellings ON spelling = lower(nfc_normalize(trim(team, ' ')))
 ), owners AS (
     SELECT resource_category, resource_name, min(named_team) AS sole_team
     FROM respelt GROUP BY ALL HAVING count(DISTINCT named_team) = 1
@@ -132,13 +132,14 @@ WITH folded AS (
     FROM respelt LEFT JOIN owners USING (resource_category, resource_name)
 )
 SELECT date, new_team AS team, resource_category, resource_name, cost, new_utilization AS utilization,
-       new_weekend AS is_weekend, new_month AS month, new_quarter AS quarter, copies,
-       concat_ws(',', if(copies > 1, 'repeat', NULL), if(m.team <> new_team, 'spelling', NULL),
-                 if(m.team IS NULL AND new_team IS NOT NULL, 'owner', NULL),
-                 if(m.utilization IS DISTINCT FROM new_utilization, 'utilization', NULL),
-                 if(m.is_weekend IS DISTINCT FROM new_weekend OR m.month IS DISTINCT FROM new_month
-                    OR m.quarter IS DISTINCT FROM new_quarter, 'calendar', NULL)) AS repairs
+       new_weekend AS is_weekend, new_month AS month, new_quarter AS quarter, count(*) AS copies,
+       concat_ws(',', if(count(*) > 1, 'repeat', NULL), if(bool_or(m.team <> new_team), 'spelling', NULL),
+                 if(bool_or(m.team IS NULL AND new_team IS NOT NULL), 'owner', NULL),
+                 if(bool_or(m.utilization IS DISTINCT FROM new_utilization), 'utilization', NULL),
+                 if(bool_or(m.is_weekend IS DISTINCT FROM new_weekend OR m.month IS DISTINCT FROM new_month
+                            OR m.quarter IS DISTINCT FROM new_quarter), 'calendar', NULL)) AS repairs
 FROM mended m
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, if({present("date, new_team, resource_category, resource_name")}, 0, row_id)
 """
 
 DUPLICATE_CHARGES = f"""

@@ -43,8 +43,7 @@ def top_expensive_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of records, anomalies, critical anomalies and overprovisioned resources."""
-    costs = read_costs(spark, data_dir)
-    return summaries.load_checks(costs, views.unsorted_anomalies(costs), views.utilization_efficiency(costs))
+    return summaries.load_checks(read_costs(spark, data_dir))
 
 
 def team_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,16 @@ class Lookup:
         return self._bytes <= settings.broadcast_bytes(self.table.sparkSession)
 
     def join(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        null_safe: bool = False,
+        also: Column | None = None,
     ) -> DataFrame:
-        """``rows`` joined to this table; ``how`` is inner, left, left_semi or left_anti."""
-        return join_on(rows, self.table.hint(self._strategy()), on, how, null_safe=null_safe)
+        """``rows`` joined to this table as by :func:`join_on`; ``how`` is inner, left, left_semi or left_anti."""
+        return join_on(rows, self.table.hint(self._strategy()), on, how, null_safe=null_safe, also=also)
 
     def _strategy(self) -> str:
         """Short of a broadcast, a hash join spares sorting the large side if a task's share fits in memory."""
@@ -50,11 +56,18 @@ class Lookup:
         return "shuffle_hash" if share <= settings.broadcast_bytes(spark) else "merge"
 
 
-def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
-    """An equi-join that keeps the left side's keys and column order, with null equal to null if asked."""
+def join_on(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool, also: Column | None = None
+) -> DataFrame:
+    """An equi-join that keeps the left side's keys and column order, with null equal to null if asked.
+
+    ``also`` is a further condition that matching rows have to meet.
+    """
     names = {key: f"_right_{key}" for key in on}
     pairs = ((F.col(key), F.col(name)) for key, name in names.items())
     matching = all_of(ours.eqNullSafe(theirs) if null_safe else ours == theirs for ours, theirs in pairs)
+    if also is not None:
+        matching &= also
     return left.join(right.withColumnsRenamed(names), matching, how).drop(*names.values())
 
 

@@ -1,10 +1,16 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="spendloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,7 +44,23 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps its plan's size estimate, and a join multiplies estimates. In a loop their number
     of digits grows exponentially, until planning takes longer than the work. Files have a real size.
+    They are also compressed and can be read by column, which suits large results. They go when Spark ends.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_scratch(rows)[1]
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`scratch_table`, but the files go as soon as the block ends, which is what a stream needs."""
+    folder, stored = _write_scratch(rows)
+    try:
+        yield stored
+    finally:
+        folder.delete()
+
+
+def _write_scratch(rows: DataFrame) -> tuple[Folder, DataFrame]:
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
+    rows.write.parquet(folder.path)
+    folder.delete_on_exit()
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -1,6 +1,7 @@
 """CSV lines as typed charges. A line either fits the cost table in full or is rejected with a reason."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from spendloom.functions import csv_fields
 from spendloom.functions.columns import computed_once
 from spendloom.functions.money import round_to_cents
 from spendloom.schema import COST_COLUMNS
-from spendloom.sources.export_files import headers, placed_records
+from spendloom.sources.export_files import ExportFiles, archived_headers, numbered_records, placed_fields
 
 
 def _as_cost(text: Column) -> Column:
@@ -27,13 +28,27 @@ _READERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def parse_lines(lines: DataFrame, file_key: str = "source") -> DataFrame:
-    """Each record among the lines, typed and judged, for :func:`accepted` and :func:`rejected` to divide.
+@contextmanager
+def parse_files(files: ExportFiles) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The files' :func:`accepted` rows with their ``source``, and their :func:`rejected` lines with their places.
 
-    ``lines`` has ``line_no``, ``line`` and the column ``file_key`` that tells its files apart. Columns
-    bind by exact name, extra ones are dropped, and nothing is trimmed or deduplicated.
+    The lines are parsed once for both, and only the rejected ones are numbered.
     """
-    records = placed_records(lines, headers(lines, file_key), COST_COLUMNS)
+    with files.parsed(_parse) as parsed:
+        yield accepted(parsed, "source"), numbered_records(rejected(parsed), parsed)
+
+
+def parse_archive(archived_lines: DataFrame) -> DataFrame:
+    """Each record among rows of ``file_id``, ``line_no`` and ``line``, for :func:`accepted` and :func:`rejected`."""
+    return _parse(archived_lines.where(F.col("line_no") > 1), archived_headers(archived_lines))
+
+
+def _parse(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
+    """Each line, typed and judged. Neither a header nor an empty line can pass for a charge.
+
+    Columns bind by exact name, extra ones are dropped, and nothing is trimmed or deduplicated.
+    """
+    records = placed_fields(lines, file_headers, COST_COLUMNS)
     texts = records.withColumns({name: F.get("values", index) for index, name in enumerate(COST_COLUMNS)})
     typed = computed_once(texts.drop("values")).withColumns(
         {f"has_{name}": F.isnotnull(name) for name in _READERS}
@@ -60,11 +75,11 @@ def accepted(parsed: DataFrame, *origin: str) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """Every other line, with the first ``reason`` that applies and the first ``column_name`` at fault.
+    """Every other line that is not empty, with the first ``reason`` that applies and ``column_name`` at fault.
 
     The reasons are ``missing_column``, ``malformed`` (quotes or field count) and ``bad_value``.
     """
-    return parsed.where(F.isnotnull("reason")).drop(*COST_COLUMNS)
+    return parsed.where(F.isnotnull("reason") & (F.col("line") != "")).drop(*COST_COLUMNS)
 
 
 def normalize_costs(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Folders of CSV exports as numbered lines.
+"""Folders of CSV exports as lines of text.
 
-Files are read as plain text, which Spark splits by byte range, so one huge export is shared among many
-tasks like any other input. Each line then finds its own file's header by a join.
+Files are read as plain text, which Spark splits by byte range into *blocks*, so one huge export is shared among
+many tasks like any other input. Each line then finds its own file's header by a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,17 @@ from spendloom.functions.columns import computed_once, or_zero
 from spendloom.functions.csv_fields import field_value, header_names, split_fields
 from spendloom.scaling.groups import up_to_this_row
 from spendloom.scaling.lookup import Lookup
-from spendloom.scaling.scratch import checkpoint
+from spendloom.scaling.scratch import checkpoint, temporary_table
 from spendloom.sources.file_stream import arriving_files
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``source``, ``line_no`` and ``line`` for all files in and below the folder."""
-    return number_lines(_with_origin(spark.read.option("recursiveFileLookup", True).text(str(folder))))
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of all files in and below the folder, with its ``source`` and ``block``."""
+    return _with_origin(spark.read.option("recursiveFileLookup", True).text(str(folder)))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The text of files as they appear in the folder. Pass each batch to :func:`number_lines`."""
+    """The same for files as they appear in the folder."""
     reader = arriving_files(spark, files_per_batch).option("recursiveFileLookup", True)
     return _with_origin(reader.text(str(folder)))
 
@@ -37,25 +38,59 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give each line its position in its file, from its position in its block and the blocks before it.
+class ExportFiles:
+    """The text of some files, after a first reading that keeps nothing but their ``headers``.
 
-    The text is stored first: row ids only hold for one reading, and every output of a load then comes
-    from the same reading even if a sender replaces a file meanwhile.
+    The files must not change until they have been parsed.
+    """
+
+    def __init__(self, text: DataFrame):
+        self._lines = text.withColumn("row_id", F.monotonically_increasing_id())
+        # With a set among the aggregates, Spark groups by hash and need not sort the text to find first lines.
+        blocks = checkpoint(
+            self._lines.withColumn("task", F.spark_partition_id())
+            .groupBy("source", "block")
+            .agg(
+                F.count("*").alias("lines"),
+                F.collect_set("task").alias("task"),
+                F.min_by("line", "row_id").alias("line"),
+            )
+        )
+        self.headers = blocks.where(F.col("block") == 0).select("source", header_names("line").alias("header"))
+        if _is_lopsided(blocks):
+            self._lines = self._lines.repartition(settings.shuffle_partitions(text.sparkSession), "row_id")
+
+    def parsed(self, parse: Callable[[DataFrame, DataFrame], DataFrame]) -> AbstractContextManager[DataFrame]:
+        """What ``parse`` makes of the lines and the headers, stored for the length of a ``with`` block.
+
+        It must give a row for every line, with that line's columns.
+        """
+        return temporary_table(parse(self._lines, self.headers))
+
+
+def numbered_records(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Some rows of :meth:`ExportFiles.parsed`, less the headers, with ``line_no`` for their place in their file.
+
+    A file may be one part of an export that repeats the header in each. If it then lies in a folder called
+    ``first_line=<number>``, that is the number of its first record.
     """
-    stored = checkpoint(text.withColumns({"task": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}))
     last_line_no = F.sum("lines").over(up_to_this_row(["source"], "block"))
     blocks = Lookup(
-        stored.groupBy("source", "block", "task")
+        parsed.groupBy("source", "block")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .withColumn("shift", last_line_no - F.col("last_id")),
+        .select(
+            "source",
+            "block",
+            (F.col("last_id") - last_line_no + 2).alias("first_record"),
+            F.coalesce(_folder_number("first_line"), F.lit(2)).alias("first_line"),
+        )
     )
-    numbered = blocks.join(stored.drop("task"), ["source", "block"]).select(
-        "source", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
+    others = (name for name in chosen.columns if name not in ("source", "block", "row_id"))
+    return (
+        blocks.join(chosen, ["source", "block"])
+        .where(F.col("row_id") >= F.col("first_record"))
+        .select("source", (F.col("row_id") - F.col("first_record") + F.col("first_line")).alias("line_no"), *others)
     )
-    if _is_lopsided(blocks.table):
-        return numbered.repartition(settings.shuffle_partitions(text.sparkSession), "source", "line_no")
-    return numbered
 
 
 def _is_lopsided(blocks: DataFrame) -> bool:
@@ -66,13 +101,13 @@ def _is_lopsided(blocks: DataFrame) -> bool:
     return most > max(2 * total / spark.sparkContext.defaultParallelism, settings.group_rows(spark))
 
 
-def headers(lines: DataFrame, file_key: str = "source") -> DataFrame:
-    """Each file's ``header``: the names in its first line, or null if that is empty or malformed."""
-    return lines.where(F.col("line_no") == 1).select(file_key, header_names("line").alias("header"))
+def archived_headers(archived_lines: DataFrame) -> DataFrame:
+    """Each ``file_id`` with its ``header``: the names in its first line, or null if that is empty or malformed."""
+    return archived_lines.where(F.col("line_no") == 1).select("file_id", header_names("line").alias("header"))
 
 
-def placed_records(lines: DataFrame, file_headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The lines that are neither a header nor empty, each read by its own file's row of :func:`headers`.
+def placed_fields(lines: DataFrame, file_headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines, each read by its own file's header. The first column of ``file_headers`` tells files apart.
 
     ``values`` has the text under each of ``names``, null where it is missing. ``lacking`` is the first of
     the names that the header does not have. ``malformed`` marks bad quotes or a wrong number of fields.
@@ -84,8 +119,7 @@ def placed_records(lines: DataFrame, file_headers: DataFrame, names: Sequence[st
         F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
         first_lacking(wanted).alias("lacking"),
     )
-    records = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    laid_out = Lookup(layouts).join(records, [file_key], "left")
+    laid_out = Lookup(layouts).join(lines, [file_key], "left")
     values = (field_value(F.get("fields", F.get("positions", index))) for index in range(len(names)))
     return computed_once(laid_out.withColumn("fields", split_fields("line"))).select(
         *lines.columns,
@@ -105,7 +139,11 @@ def delivery_id() -> Column:
 
     A delivery is such a folder. It holds one CSV file, or several that each have the header.
     """
-    return F.regexp_extract("source", r"/file_id=(-?\d+)/", 1).try_cast("long")
+    return _folder_number("file_id")
+
+
+def _folder_number(name: str) -> Column:
+    return F.regexp_extract("source", rf"/{name}=(-?\d+)/", 1).try_cast("long")
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:

@@ -26,6 +26,31 @@ class Folder:
         in_name_order = self._file_system.globStatus(self._hadoop_path(self.path, pattern))
         return in_name_order[-1].getPath().getName() if in_name_order else None
 
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one another relative path, which must be free."""
+        source, target = (self._hadoop_path(self.path, part) for part in (name, new_name))
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
+    def delete(self, name: str = ".") -> None:
+        """Remove the folder, or something inside it. Only for what the caller itself has made."""
+        path = self._hadoop_path(self.path, name)
+        self._file_system.delete(path, True)
+        self._file_system.cancelDeleteOnExit(path)
+
+    def delete_on_exit(self) -> None:
+        """Remove the folder when Spark's JVM ends. Only for one that the caller itself has made."""
+        self._file_system.deleteOnExit(self._hadoop_path(self.path))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path(self.path, name))
@@ -36,12 +61,11 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> str:
         """Create a small file that appears whole or not at all, and return its path. It must be new."""
-        draft, target = (self._hadoop_path(self.path, part) for part in (f"_draft-{uuid.uuid4().hex}", name))
-        stream = self._file_system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._hadoop_path(self.path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
         return f"{self.path}/{name}"

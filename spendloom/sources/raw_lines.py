@@ -1,56 +1,44 @@
 """CSV lines as they are: under every column that any file has, with inferred types."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import csv_fields
-from spendloom.scaling.scratch import checkpoint
-from spendloom.sources.export_files import headers, placed_records
+from spendloom.sources.export_files import ExportFiles, numbered_records, placed_fields
 
-MAX_COLUMNS = 10_000
 HEADER_NAME = "header_name"
 
 
-def raw_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def raw_records(files: ExportFiles) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The well-formed records with inferred types, and the lines that had to be set aside.
 
     Each column keeps its exact header name in its metadata, under ``header_name``.
     """
-    file_headers = checkpoint(headers(lines))
-    names = _all_names(file_headers)
-    placed = placed_records(lines, file_headers, names)
-    records = checkpoint(placed.withColumn("line", F.when(F.col("malformed"), F.col("line"))))
-    values = records.where(~F.col("malformed")).select("values")
-
-    types = _infer_types(values)
-    columns = [
-        F.col("values")[index].cast(types.get(index, "string")).alias(stored_name, metadata={HEADER_NAME: name})
-        for index, (name, stored_name) in enumerate(zip(names, _storable_names(names)))
-    ]
-    return values.select(*columns), records.where("malformed").select(*lines.columns)
-
-
-def _all_names(file_headers: DataFrame) -> list[str]:
-    """Every header name, ordered by the mean of its positions."""
-    named = file_headers.select(F.posexplode("header").alias("position", "name")).groupBy("name")
-    found = named.agg(F.avg("position").alias("position")).orderBy("position", "name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} columns; some of them probably have no header.")
-    return [row.name for row in found]
-
-
-def _infer_types(values: DataFrame) -> dict[int, str]:
-    """The type that fits all values of each column that has any, by the column's index."""
-    cells = values.select(F.posexplode_outer("values").alias("index", "value")).where(F.isnotnull("value"))
-    found = cells.select("index", csv_fields.narrowest_type(F.col("value")).alias("type")).distinct()
-    common = (
-        F.when(F.count("*") == 1, F.max("type"))
-        .when(F.bool_and(F.col("type").isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
-    return dict(found.groupBy("index").agg(common).collect())
+    names = column_names(files)
+
+    def parse(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
+        unusable = F.col("malformed") | (F.col("line") == "")
+        return placed_fields(lines, file_headers, names).withColumn("line", F.when(unusable, F.col("line")))
+
+    with files.parsed(parse) as parsed:
+        records = numbered_records(parsed, parsed)
+        usable, texts = records.where(F.isnull("line")), [F.col("values")[index] for index in range(len(names))]
+        (types,) = usable.agg(F.array(*map(csv_fields.narrowest_type, texts))).first()
+        columns = (
+            text.cast(kind).alias(stored_name, metadata={HEADER_NAME: name})
+            for text, kind, name, stored_name in zip(texts, types, names, _storable_names(names))
+        )
+        yield usable.select(*columns), records.where(F.col("line") != "").select("source", "line_no", "line")
+
+
+def column_names(files: ExportFiles) -> list[str]:
+    """Every header name, ordered by the mean of its positions. They make up the raw table's schema."""
+    named = files.headers.select(F.posexplode("header").alias("position", "name")).groupBy("name")
+    return [name for name, _ in sorted(named.avg("position").collect(), key=lambda row: row[::-1])]
 
 
 def _storable_names(names: Sequence[str]) -> list[str]:

@@ -7,7 +7,7 @@ the folders that make up the table::
     <table>/data/<id>/...          written once by Spark and never changed
     <table>/versions/<n>.json      the highest number is the current table
 
-Nothing is deleted, so a reader keeps the version that it opened.
+A write deletes nothing, so a reader keeps the version that it opened.
 """
 
 import json
@@ -19,31 +19,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom import settings
 from spendloom.functions.dates import year_month
 from spendloom.sources.folders import Folder
 
 _PART = "stored_part"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options under which its files read back unchanged."""
-
-    name: str
-    write_options: dict[str, str] = field(default_factory=dict)
-    read_options: dict[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-_CSV_DIALECT = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd"}
-CSV = FileFormat(
-    "csv",
-    write_options={**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    # With a null marker that never occurs, an empty field reads as null but "" as an empty text.
-    read_options={**_CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "\0"},
-)
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -51,15 +33,23 @@ class _Version:
     parts: dict[str, str] = field(default_factory=dict)
     run_id: str | None = None
 
+    def file_name(self) -> str:
+        return f"{self.number:010d}.json"
+
+    def files(self) -> set[str]:
+        """The version's own file and the written folders that it uses, relative to the table."""
+        return {f"versions/{self.file_name()}", *("/".join(folder.split("/")[:2]) for folder in self.parts.values())}
+
 
 class StoredTable:
     """A table of named parts, such as months or batches, that can be replaced singly. It has one writer."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._format = file_format
         self._versions = Folder(spark, f"{self.path}/versions")
+        # What this object has written, each with the version at which it was first seen to be out of use.
+        self._own_files: dict[str, int | None] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -75,9 +65,20 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The written folders that the current version does not use, for a retention policy to expire."""
-        in_use = {folder.split("/")[1] for folder in self._current().parts.values()}
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
+        in_use, data = self._current().files(), Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if f"data/{name}" not in in_use]
+
+    def discard_superseded(self) -> None:
+        """Delete what this very object wrote and has been out of use for ``spark.spendloom.batchParts`` versions.
+
+        That keeps the storage of a long-running stream bounded, and gives its readers that long to finish.
+        """
+        version = self._current()
+        for name in self._own_files.keys() - version.files():
+            self._own_files[name] = since = self._own_files[name] or version.number
+            if version.number - since >= settings.batch_parts(self.spark):
+                Folder(self.spark, self.path).delete(name)
+                del self._own_files[name]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones."""
@@ -88,7 +89,7 @@ class StoredTable:
         schema = StructType.fromJson(version.schema)
         if not wanted:
             return empty_frame(self.spark, schema)
-        return self.spark.read.load(wanted, self._format.name, schema, **self._format.read_options)
+        return self.spark.read.schema(schema).parquet(*wanted)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it is there already."""
@@ -123,7 +124,8 @@ class StoredTable:
         folder, written = f"data/{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         writer = counted.write if part is None else counted.withColumn(_PART, part).write.partitionBy(_PART)
-        writer.format(self._format.name).options(**self._format.write_options).save(f"{self.path}/{folder}")
+        writer.parquet(f"{self.path}/{folder}")
+        self._own_files[folder] = None
         if part is None:
             return {"all": folder}, written.get["rows"]
         children = (name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(_PART))
@@ -134,7 +136,8 @@ class StoredTable:
         return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
 
     def _commit(self, version: _Version) -> None:
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(version.file_name(), json.dumps(asdict(version)))
+        self._own_files[f"versions/{version.file_name()}"] = None
 
 
 def month_part(moment: str = "date") -> Column:

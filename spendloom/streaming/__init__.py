@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current while exports and feed records arrive.
 
 A restatement can come months late and must still count, so no watermark could ever release anything from
-Spark's state store. The jobs keep their state in stored tables instead, of which a batch reads only the
-parts that it touches. Every batch can be applied twice without harm, which together with the stream's
-checkpoint gives exactly-once results across restarts.
+Spark's state store. The jobs keep their state in stored tables instead, to which a batch adds only its own
+changes. Every batch can be applied twice without harm, which together with the stream's checkpoint gives
+exactly-once results across restarts.
 """

@@ -16,16 +16,27 @@ def batch_part(batch_id: int) -> str:
     return f"{_BATCH}{batch_id}"
 
 
-def compact_before(table: StoredTable, batch_id: int) -> None:
-    """Merge the parts of earlier batches once there are ``spark.spendloom.batchParts`` that begin alike.
+def merged_part(batch_id: int) -> str:
+    """The name, or the end of the name, of the part that batches before this one are merged into."""
+    return f"before-{batch_id}"
 
-    Spark never offers those batches again. Merged parts are left alone, so a row is copied once at most.
-    """
+
+def finished_batches(table: StoredTable, batch_id: int) -> dict[str, list[str]]:
+    """The parts of the batches before this one, which Spark never offers again, by how their names begin."""
     finished = defaultdict(list)
     for name in table.folders():
         prefix, is_batch, number = name.rpartition(_BATCH)
         if is_batch and int(number) < batch_id:
             finished[prefix].append(name)
-    for prefix, names in finished.items():
+    return finished
+
+
+def compact_before(table: StoredTable, batch_id: int) -> None:
+    """Merge the parts of earlier batches once there are ``spark.spendloom.batchParts`` that begin alike.
+
+    Merged parts are left alone, so a row is copied once at most.
+    """
+    table.discard_superseded()
+    for prefix, names in finished_batches(table, batch_id).items():
         if len(names) >= settings.batch_parts(table.spark):
-            table.merge_parts(names, f"{prefix}before-{batch_id}")
+            table.merge_parts(names, prefix + merged_part(batch_id))

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.columns import present
+from spendloom.functions.dates import month_start, year_month
 from spendloom.functions.money import dollars, total_cents
 from spendloom.operators.budget import budget_alerts
-from spendloom.operators.updates import current_charges, has_charge_key, merge_updates
+from spendloom.operators.updates import current_charges, has_charge_key
 from spendloom.plans.concurrency import side_by_side
-from spendloom.plans.incremental import quarantine_keyless
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import SERIES, UPDATE_SCHEMA
-from spendloom.sources.stored import month_part, part_names
+from spendloom.streaming.delta_table import latest_by, stamped, unstamped
 from spendloom.streaming.job import StreamJob
+from spendloom.streaming.record_log import RecordLog
+
+_SERIES_DAY = ("date", *SERIES)
+_SERIES_MONTH = ("year_month", *SERIES)
 
 
 class CurrentCharges(StreamJob):
@@ -19,21 +24,21 @@ class CurrentCharges(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.charges = self._table("current_charges", current_charges(self._no_updates()).schema)
+        self.charges = self._delta_table("current_charges", current_charges(self._no_updates()), current_charges)
         self.quarantine = self._table("keyless_updates", UPDATE_SCHEMA)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        side_by_side(self.spark, lambda: self._merge(batch), lambda: quarantine_keyless(batch, self.quarantine))
+    def result(self) -> DataFrame:
+        return self.charges.read()
 
-    def _merge(self, batch: DataFrame) -> None:
-        if months := part_names(batch.where(has_charge_key()), month_part()):
-            stored = self.charges.read(months)
-            merged = current_charges(batch) if stored.isEmpty() else merge_updates(stored, batch)
-            self.charges.replace_parts(months, merged, month_part())
-            self._months_changed(months)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self._merge(batch.where(has_charge_key()), batch_id),
+            lambda: RecordLog(self.quarantine).append_new(batch.where(~has_charge_key()), batch_id),
+        )
 
-    def _months_changed(self, months: list[str]) -> None:
-        """Called once the charges of these months are current, for jobs that derive a table from them."""
+    def _merge(self, keyed: DataFrame, batch_id: int) -> None:
+        self.charges.add(current_charges(keyed), batch_id)
 
 
 class DailySpend(CurrentCharges):
@@ -41,10 +46,16 @@ class DailySpend(CurrentCharges):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.summary = self._table("daily_spend", _daily_totals(self._no_updates()).schema)
+        no_totals = stamped(_daily_totals(self._no_updates()), 0)
+        self.summary = self._delta_table("daily_spend", no_totals, latest_by(_SERIES_DAY), unstamped)
 
-    def _months_changed(self, months: list[str]) -> None:
-        self.summary.replace_parts(months, _daily_totals(self.charges.read(months)), month_part())
+    def result(self) -> DataFrame:
+        return self.summary.read()
+
+    def _merge(self, keyed: DataFrame, batch_id: int) -> None:
+        super()._merge(keyed, batch_id)
+        touched = Lookup(keyed.select(*_SERIES_DAY).distinct())
+        self.summary.add(stamped(_daily_totals(self.charges.read(touched)), batch_id), batch_id)
 
 
 class BudgetAlerts(CurrentCharges):
@@ -53,14 +64,28 @@ class BudgetAlerts(CurrentCharges):
     def __init__(self, spark: SparkSession, output_dir: str, rates: DataFrame):
         super().__init__(spark, output_dir)
         self._rates = Lookup(rates)
-        self.alerts = self._table("budget_alerts", budget_alerts(self._no_updates(), self._rates).schema)
-
-    def _months_changed(self, months: list[str]) -> None:
-        self.alerts.replace_parts(months, budget_alerts(self.charges.read(months), self._rates), F.col("year_month"))
+        self.alerts = self._delta_table(
+            "budget_alerts",
+            stamped(budget_alerts(self._no_updates(), self._rates), 0),
+            latest_by(_SERIES_MONTH),
+            lambda verdicts: unstamped(verdicts.where(present("month_cost"))),
+        )
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _merge(self, keyed: DataFrame, batch_id: int) -> None:
+        """Every touched month gets a row. One without figures withdraws whatever alert the month had."""
+        super()._merge(keyed, batch_id)
+        months = keyed.select(month_start().alias("first"), *SERIES).distinct()
+        days = Lookup(months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"), *SERIES))
+        alerts = budget_alerts(self.charges.read(days), self._rates)
+        touched = months.select(year_month("first").alias("year_month"), *SERIES)
+        self.alerts.add(stamped(touched.join(alerts, list(_SERIES_MONTH), "left"), batch_id), batch_id)
 
 
 def _daily_totals(charges: DataFrame) -> DataFrame:
-    return charges.groupBy("date", *SERIES).agg(
+    return charges.groupBy(*_SERIES_DAY).agg(
         F.count("*").alias("resources"),
         dollars(total_cents()).alias("total_cost"),
         F.avg("utilization").alias("avg_utilization"),

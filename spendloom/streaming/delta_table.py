@@ -1,0 +1,83 @@
+"""Tables to which a batch only adds its own changes, however much history they restate."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spendloom import settings
+from spendloom.scaling.lookup import Lookup
+from spendloom.sources.folders import Folder
+from spendloom.sources.stored import StoredTable
+from spendloom.streaming.batch_parts import batch_part, finished_batches, merged_part
+
+Step = Callable[[DataFrame], DataFrame]
+
+_BATCH_ID = "batch_id"
+
+
+class DeltaTable:
+    """A part per batch, which ``merge`` combines when the table is read.
+
+    ``merge`` must give the same result whether or not some of its input was merged before. ``present`` turns
+    merged rows into what readers see.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Step, present: Step | None = None):
+        self._stored, self._merge, self._present = StoredTable(spark, path), merge, present
+        self._stored.create_if_missing(schema)
+        self.path = self._stored.path
+
+    def read(self, keys: Lookup | None = None) -> DataFrame:
+        """The current rows. With ``keys``, only those that match one are shuffled and merged."""
+        rows = self._stored.read()
+        merged = self._merge(keys.join(rows, keys.table.columns, "left_semi") if keys else rows)
+        return self._present(merged) if self._present else merged
+
+    def unmerged(self, without_batch: int | None = None) -> DataFrame:
+        """The rows as they are stored, on which filters skip files, if asked without those of one batch."""
+        return self._stored.read(self._stored.folders().keys() - {batch_part(without_batch)})
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes. If the batch is offered again, they replace those of its first attempt."""
+        self._stored.discard_superseded()
+        self._compact_before(batch_id)
+        self._stored.put_part(batch_part(batch_id), changes)
+
+    def _compact_before(self, batch_id: int) -> None:
+        """Merge the earlier batches once they are ``spark.spendloom.batchParts``, with older parts of like size.
+
+        Merged parts thus more than double in size from one to the next. That bounds their number and their
+        total, and a large part is only rewritten once comparably many changes have come.
+        """
+        spark, folders = self._stored.spark, self._stored.folders()
+        due = finished_batches(self._stored, batch_id)[""]
+        if len(due) < settings.batch_parts(spark):
+            return
+        sizes = {name: Folder(spark, folder).size() for name, folder in folders.items() if name != batch_part(batch_id)}
+        for name in sorted(sizes.keys() - set(due), key=sizes.get):
+            if sizes[name] <= 2 * sum(map(sizes.get, due)):
+                due.append(name)
+        into = merged_part(batch_id)
+        self._stored.replace_parts([*due, into], self._merge(self._stored.read([*due, into])), F.lit(into))
+
+
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the batch that computed them, for :func:`latest_by`."""
+    return rows.withColumn(_BATCH_ID, F.lit(batch_id).cast("long"))
+
+
+def unstamped(rows: DataFrame) -> DataFrame:
+    """The rows without their batch."""
+    return rows.drop(_BATCH_ID)
+
+
+def latest_by(keys: Sequence[str]) -> Step:
+    """The merge under which each key has the :func:`stamped` row of the last batch that wrote it."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(F.max_by(values, _BATCH_ID).alias("latest")).select(*keys, "latest.*")
+
+    return merge

@@ -7,15 +7,14 @@ from pyspark.sql.types import StructType
 from spendloom.functions.columns import or_zero
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.plans.concurrency import side_by_side
-from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import COST_SCHEMA
-from spendloom.sources.cost_lines import accepted, parse_lines, rejected
-from spendloom.sources.export_files import delivery_id, number_lines
+from spendloom.sources.cost_lines import parse_files
+from spendloom.sources.export_files import ExportFiles, delivery_id
 from spendloom.sources.stored import StoredTable
 from spendloom.streaming.batch_parts import batch_part, compact_before
 from spendloom.streaming.job import StreamJob
 
-_REJECTED_COLUMNS = "source string, line_no long, file_id long, reason string, column_name string, line string"
+_REJECTED_COLUMNS = "source string, line_no long, reason string, column_name string, line string, file_id long"
 
 
 class LandedFiles(StreamJob):
@@ -29,17 +28,20 @@ class LandedFiles(StreamJob):
         self.costs = self._table("cost_data", StructType([*COST_SCHEMA]).add("file_id", "long"))
         self.quarantine = self._table("rejected_lines", StructType.fromDDL(_REJECTED_COLUMNS))
 
+    def result(self) -> DataFrame:
+        return self.costs.read()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def append(table: StoredTable, rows: DataFrame) -> None:
             compact_before(table, batch_id)
             table.put_part(batch_part(batch_id), rows)
 
-        parsed = checkpoint(parse_lines(number_lines(batch).withColumn("file_id", delivery_id())))
-        side_by_side(
-            self.spark,
-            lambda: append(self.costs, accepted(parsed, "file_id")),
-            lambda: append(self.quarantine, rejected(parsed)),
-        )
+        with parse_files(ExportFiles(batch)) as (charges, refused):
+            side_by_side(
+                self.spark,
+                lambda: append(self.costs, charges.withColumn("file_id", delivery_id()).drop("source")),
+                lambda: append(self.quarantine, refused.withColumn("file_id", delivery_id())),
+            )
 
     def report(self, deliveries: DataFrame) -> DataFrame:
         """For each delivery's ``file_id`` and ``file_name``: what was loaded of it and what was rejected."""

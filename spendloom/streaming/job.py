@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.schema import UPDATE_SCHEMA
 from spendloom.sources.stored import StoredTable, empty_frame
+from spendloom.streaming.delta_table import DeltaTable, Step
 
 
 class StreamJob(ABC):
@@ -21,6 +22,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch. After a stop, Spark offers the same batch again."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The current rows of the job's main table."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, such as ``"5 minutes"``, or without one end when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -41,5 +46,9 @@ class StreamJob(ABC):
         table.create_if_missing(schema)
         return table
 
+    def _delta_table(self, name: str, like: DataFrame, merge: Step, present: Step | None = None) -> DeltaTable:
+        """One of the job's tables whose rows change. Batches add rows with the columns of ``like``."""
+        return DeltaTable(self.spark, f"{self.output_dir}/{name}", like.schema, merge, present)
+
     def _no_updates(self) -> DataFrame:
         return empty_frame(self.spark, UPDATE_SCHEMA)

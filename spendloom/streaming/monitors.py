@@ -2,14 +2,17 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendloom.functions.columns import present, stack
 from spendloom.functions.moments import round_computed
 from spendloom.operators import feed
 from spendloom.operators.baselines import AlertLevels, anomalous_charges, series_baselines
 from spendloom.scaling.lookup import Lookup
-from spendloom.schema import CHARGE_KEY
-from spendloom.sources.stored import StoredTable, month_part
+from spendloom.schema import CHARGE_KEY, RESOURCE
+from spendloom.sources.stored import StoredTable
+from spendloom.streaming.delta_table import latest_by, stamped
 from spendloom.streaming.job import StreamJob
 from spendloom.streaming.record_log import RecordLog
 
@@ -28,6 +31,9 @@ class AnomalyAlerts(StreamJob):
         self._baselines, self._levels = Lookup(baselines.read()), levels
         self.alerts = self._table("anomaly_alerts", self._judge(self._no_updates()).schema)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         RecordLog(self.alerts).append_new(self._judge(batch), batch_id)
 
@@ -45,11 +51,15 @@ class FeedLateness(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._seen = RecordLog(self._table("seen_records", self._no_updates().select(*self._NEEDED).schema))
-        self.hourly = self._table("hourly_lateness", feed.hourly_lateness(self._no_updates()).schema)
+        no_hours = feed.hourly_lateness(self._no_updates())
+        self.hourly = self._delta_table("hourly_lateness", no_hours, feed.merge_hours)
+
+    def result(self) -> DataFrame:
+        return self.hourly.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if months := self._seen.append_new(batch.select(*self._NEEDED), batch_id):
-            self.hourly.replace_parts(months, feed.hourly_lateness(self._seen.read(months)), month_part("hour_start"))
+        new = self._seen.append_new(batch.select(*self._NEEDED), batch_id)
+        self.hourly.add(feed.hourly_lateness(new), batch_id)
 
 
 class SilentResources(StreamJob):
@@ -61,11 +71,30 @@ class SilentResources(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, silence: datetime.timedelta = feed.SILENCE):
         super().__init__(spark, output_dir)
         self._silence = silence
-        no_contacts = feed.merge_contacts(feed.daily_contacts(self._no_updates()), silence)
-        self._contacts = self._table("contacts", no_contacts.schema)
-        self.silences = self._table("silences", feed.silences(no_contacts).schema)
+        no_contacts = self._merge_contacts(feed.daily_contacts(self._no_updates()))
+        self._contacts = self._delta_table("contacts", no_contacts, self._merge_contacts)
+        self.silences = self._delta_table(
+            "silences",
+            stamped(self._per_resource(no_contacts, feed.feed_end(no_contacts)), 0),
+            latest_by(RESOURCE),
+            lambda resources: resources.select(*RESOURCE, F.inline("silences")),
+        )
+
+    def result(self) -> DataFrame:
+        return self.silences.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        contacts = feed.daily_contacts(batch).unionByName(self._contacts.read())
-        self._contacts.replace(feed.merge_contacts(contacts, self._silence))
-        self.silences.replace(feed.silences(self._contacts.read(), self._silence))
+        """Judge anew the resources that the batch has heard, and those whose silence its progress completes."""
+        self._contacts.add(self._merge_contacts(feed.daily_contacts(batch)), batch_id)
+        earlier, end = self._contacts.unmerged(batch_id), feed.feed_end(self._contacts.unmerged())
+        silent_from = F.col("last_heard") + F.lit(self._silence)
+        overdue = earlier.where((silent_from >= feed.feed_end(earlier)) & (silent_from < end))
+        resources = stack(rows.select(*RESOURCE) for rows in (batch, overdue))
+        touched = Lookup(resources.where(present(*RESOURCE)).distinct())
+        self.silences.add(stamped(self._per_resource(self._contacts.read(touched), end), batch_id), batch_id)
+
+    def _merge_contacts(self, contacts: DataFrame) -> DataFrame:
+        return feed.merge_contacts(contacts, self._silence)
+
+    def _per_resource(self, contacts: DataFrame, end: Column) -> DataFrame:
+        return feed.silences(contacts, end, self._silence)

@@ -19,19 +19,15 @@ class RecordLog:
     def __init__(self, table: StoredTable):
         self._table = table
 
-    def read(self, months: Collection[str]) -> DataFrame:
-        """The records that were received in these months."""
-        return self._table.read(self._parts_of(months))
-
-    def append_new(self, records: DataFrame, batch_id: int) -> list[str]:
-        """Add the records that no other batch has brought, and return the months that the batch touches."""
+    def append_new(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Add the records that no other batch has brought, and return them."""
         compact_before(self._table, batch_id)
         month, suffix = month_part("received_at"), f"_{batch_part(batch_id)}"
-        if months := part_names(records, month):
-            own = {f"{name}{suffix}" for name in months}
+        months = part_names(records, month)
+        if own := {f"{name}{suffix}" for name in months}:
             new = self._not_in(self._parts_of(months) - own, records.distinct())
             self._table.replace_parts(own, new, F.concat(month, F.lit(suffix)))
-        return months
+        return self._table.read(own)
 
     def _not_in(self, parts: Collection[str], records: DataFrame) -> DataFrame:
         """An anti-join to the log would shuffle all of it for every batch, so the few repeats are found first."""

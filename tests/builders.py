@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendloom.schema import COST_COLUMNS, COST_SCHEMA, INPUT_SCHEMAS, UPDATE_SCHEMA
+from spendloom.sources.csv_export import CsvExport
 from spendloom.sources.stored import StoredTable
 
 HEADER = ",".join(COST_COLUMNS)
@@ -118,13 +119,19 @@ def spark_settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[
 @contextmanager
 def stop_before_committing(monkeypatch, table_name: str) -> Iterator[None]:
     """Stop any job at the point where it has written that table's new files but not made them current."""
-    commit = StoredTable._commit
+    commit, swap_in = StoredTable._commit, CsvExport._commit
 
     def stopping(table: StoredTable, version) -> None:
         if table.path.endswith(f"/{table_name}") and version.parts:
             raise SimulatedStop
         commit(table, version)
 
+    def stopping_export(export: CsvExport, draft: str) -> None:
+        if export.path.endswith(f"/{table_name}"):
+            raise SimulatedStop
+        swap_in(export, draft)
+
     with monkeypatch.context() as patch:
+        patch.setattr(CsvExport, "_commit", stopping_export)
         patch.setattr(StoredTable, "_commit", stopping)
         yield

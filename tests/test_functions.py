@@ -102,6 +102,11 @@ def test_fields_split_as_the_csv_module_wrote_them(spark):
     assert evaluate(spark, fields, written.getvalue().splitlines(), "string") == records
 
 
+def test_closed_quotes_in_a_bare_field_are_plain_text(spark):
+    lines = ['vm "blue" 1,x', '"a""b",a""b,""', ',"",c""']
+    assert evaluate(spark, csv_fields.split_fields(VALUE), lines, "string") == list(csv.reader(lines))
+
+
 def test_lines_with_stray_quotes_have_no_fields(spark):
     lines = ['a,"b', '"a""', '"a"b,c', 'a"b', '"']
     assert evaluate(spark, csv_fields.split_fields(VALUE), lines, "string") == [None] * len(lines)

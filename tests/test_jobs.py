@@ -11,6 +11,7 @@ from spendloom.operators.views import monthly_cost_trend
 from spendloom.plans import catalog, cost_run, incremental, publishing
 from spendloom.plans import warehouse as outputs
 from spendloom.queries.updates_sql import UPSERT_COST_UPDATES
+from spendloom.sources.csv_export import CsvExport
 from spendloom.sources.inputs import read_costs, read_updates, table_path
 from tests.builders import (
     HEADER,
@@ -46,10 +47,9 @@ def csv_dir(tmp_path) -> str:
     return write_files(tmp_path / "exports", {"a.csv": [HEADER, *map(csv_line, CHARGES), "cut off"]})
 
 
-def exported_records(spark, export_dir, view_name: str) -> list[list[list[str]]]:
-    """The records of each of a view's files, as a program other than Spark reads them."""
-    (folder,) = publishing.exported_view(spark, export_dir, view_name).folders().values()
-    return [list(csv.reader(file.read_text().splitlines())) for file in sorted(Path(folder).glob("*.csv"))]
+def exported_records(export_dir: Path, view_name: str) -> list[list[list[str]]]:
+    """The records of each file below a view's folder, as a program other than Spark reads them."""
+    return [list(csv.reader(file.read_text().splitlines())) for file in sorted((export_dir / view_name).rglob("*.csv"))]
 
 
 def test_processing_twice_leaves_the_same_table_snapshot_and_views(spark, csv_dir, warehouse):
@@ -60,6 +60,17 @@ def test_processing_twice_leaves_the_same_table_snapshot_and_views(spark, csv_di
     assert_rows(spark.sql("SELECT cost, severity FROM VW_COST_ANOMALIES"), [(4000, "CRITICAL")])
 
 
+def test_a_cost_beyond_64_bits_of_cents_is_reported_and_an_absurd_one_replaces_nothing(spark, csv_dir, warehouse):
+    write_files(Path(csv_dir), {"b.csv": [HEADER, csv_line(charge("1e17"))]})
+    assert_rows(cost_run.process_costs(csv_dir, warehouse), [(13, 1, 1, 1)])
+    assert [row.view_cost for row in catalog.verify_views(spark).collect()] == pytest.approx([1e17] * 7, rel=1e-12)
+
+    write_files(Path(csv_dir), {"c.csv": [HEADER, csv_line(charge("-1e300"))]})
+    with pytest.raises(ValueError, match="c.csv has a cost of"):
+        cost_run.process_costs(csv_dir, warehouse)
+    assert warehouse.table(outputs.COSTS).read().count() == 13
+
+
 def test_a_full_run_resumes_after_each_stop_and_starts_over_for_new_input(csv_dir, warehouse, monkeypatch):
     for stage in (outputs.COSTS, outputs.SNAPSHOT, "VW_TEAM_COST_SHARE"):
         with stop_before_committing(monkeypatch, stage), pytest.raises(SimulatedStop):
@@ -68,7 +79,8 @@ def test_a_full_run_resumes_after_each_stop_and_starts_over_for_new_input(csv_di
     digest = spend_digest(DigestViews.of(costs_of(warehouse.spark, CHARGES)))
     assert_rows(warehouse.table(outputs.DIGEST).read(), digest.collect())
     rewritten = {path.parent.parent.name for path in Path(warehouse.root).rglob("versions/*2.json")}
-    assert rewritten <= {"rejected_lines"}
+    assert rewritten <= {"rejected_lines"} and not Path(warehouse.path(outputs.EXPORTS), "_superseded").exists()
+    assert_rows(warehouse.table(outputs.LOAD_CHECKS).read(), [(12, 1, 1, 1)])
 
     write_files(Path(csv_dir), {"b.csv": [HEADER, csv_line(charge(0.5))]})
     totals = {name: cost for name, _, cost in cost_run.full_cost_run(csv_dir, warehouse).collect()}
@@ -88,15 +100,15 @@ def test_exports_read_back_as_the_views_and_get_replaced(spark, awkward_dir, emp
     export_dir, costs = tmp_path / "not" / "there" / "yet", read_costs(spark, awkward_dir)
     publishing.export_views(spark, table_path(awkward_dir, "cost_data"), export_dir)
     for name, view in catalog.VIEWS.items():
-        assert_rows(publishing.exported_view(spark, export_dir, name).read(), view.build(costs).collect())
+        assert_rows(CsvExport(spark, export_dir, name).read(), view.build(costs).collect())
     for name in ("VW_COST_ANOMALIES", "VW_TOP_EXPENSIVE_DAYS"):
         position = catalog.VIEWS[name].columns.index(catalog.VIEWS[name].cost_column)
-        amounts = [float(record[position]) for file in exported_records(spark, export_dir, name) for record in file[1:]]
+        amounts = [float(record[position]) for file in exported_records(export_dir, name) for record in file[1:]]
         assert len(amounts) >= 10 and amounts == sorted(amounts, reverse=True)
 
     publishing.export_views(spark, table_path(empty_dir, "cost_data"), export_dir)
     for name, view in catalog.VIEWS.items():
-        assert exported_records(spark, export_dir, name) == [[list(view.columns)]]
+        assert exported_records(export_dir, name) == [[list(view.columns)]]
 
 
 def test_a_failing_row_is_quarantined_once_with_all_its_rules(spark, warehouse):

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.deliveries import compare_deliveries, reload_deliveries
-from spendloom.plans.loading import load_costs, load_raw_costs
+from spendloom.plans.loading import load_costs, load_raw_costs, report_rejected_lines
 from spendloom.schema import INPUT_SCHEMAS
 from spendloom.sources.cost_lines import normalize_costs
-from spendloom.sources.export_files import read_lines
+from spendloom.sources.export_files import ExportFiles, numbered_records, read_text
+from spendloom.sources.raw_lines import column_names
 from tests.builders import (
     HEADER,
     SimulatedStop,
@@ -36,19 +37,20 @@ def file_name():
 
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path, any_size):
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 2001)]
-    folder = write_files(tmp_path, {"long.csv": lines, "nested/short.csv": lines[:3]})
+    folder = write_files(tmp_path, {"long.csv": lines, "nested/first_line=702/short.csv": lines[:3]})
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = read_lines(spark, folder)
-    expected = [("long.csv", *line) for line in enumerate(lines, 1)]
-    expected += [("short.csv", *line) for line in enumerate(lines[:3], 1)]
-    assert_rows(numbered.select(file_name(), "line_no", "line"), expected)
+        with ExportFiles(read_text(spark, folder)).parsed(lambda text, _: text) as parsed:
+            numbered = numbered_records(parsed, parsed).select(file_name(), "line_no", "line").collect()
+    expected = [("long.csv", *line) for line in enumerate(lines[1:], 2)]
+    assert sorted(numbered) == expected + [("short.csv", 702, lines[1]), ("short.csv", 703, lines[2])]
 
 
 def test_the_lines_of_a_large_compressed_file_are_shared_out(spark, tmp_path, as_if_huge):
     (tmp_path / "whole.csv.gz").write_bytes(gzip.compress(b"same line\n" * 4000))
-    numbered = read_lines(spark, tmp_path)
-    assert_rows(numbered.select("line_no"), [(number,) for number in range(1, 4001)])
-    assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 1000
+    files = ExportFiles(read_text(spark, tmp_path))
+    with files.parsed(lambda text, _: text.withColumn("task", F.spark_partition_id())) as parsed:
+        assert_rows(numbered_records(parsed, parsed).select("line_no"), [(number,) for number in range(2, 4001)])
+        assert max(count for _, count in parsed.groupBy("task").count().collect()) < 1000
 
 
 def test_each_file_is_read_by_its_own_header(tmp_path, warehouse, any_size):
@@ -95,6 +97,23 @@ def test_compressed_files_byte_order_marks_and_windows_line_ends_load(tmp_path,
     assert_rows(load_costs(folder, warehouse), [charge()] * 2)
 
 
+def test_loaded_and_reported_lines_are_disjoint_and_complete_despite_a_byte_order_mark(spark, tmp_path, warehouse):
+    lines = [f"\ufeff{HEADER}", GOOD, "", "broken", csv_line(charge(name='vm "blue" 1')), csv_line(charge("free"))]
+    loaded = load_costs(write_files(tmp_path / "in", {"a.csv": lines}), warehouse)
+    assert_rows(loaded, [charge(), charge(name='vm "blue" 1')])
+
+    numbered = [(7, *line) for line in enumerate(lines, 1)]
+    archive = frame(spark, [*numbered, (8, 2, GOOD)], INPUT_SCHEMAS["cost_file_lines"])
+    assert_rows(
+        report_rejected_lines(archive, frame(spark, [(7, "a.csv", hour(0))], INPUT_SCHEMAS["cost_files"]), warehouse),
+        [
+            (7, 4, "a.csv", "malformed", None, "broken"),
+            (7, 6, "a.csv", "bad_value", "cost", lines[5]),
+            (8, 2, None, "missing_column", "date", GOOD),
+        ],
+    )
+
+
 def test_a_load_replaces_the_earlier_one_whole(tmp_path, warehouse):
     load_costs(write_files(tmp_path / "old", {"a.csv": [HEADER, GOOD, "broken"]}), warehouse)
     assert load_costs(write_files(tmp_path / "new", {}), warehouse).isEmpty()
@@ -125,6 +144,11 @@ def test_raw_load_keeps_every_column_and_infers_its_type(tmp_path, warehouse, an
     assert_rows(warehouse.table(outputs.MALFORMED_LINES).read().drop("source"), [(4, "3,short"), (5, '4,",,,')])
 
 
+def test_there_is_no_limit_on_the_number_of_column_names(spark, tmp_path):
+    names = [f"tag_{number}" for number in range(12_000)]
+    assert column_names(ExportFiles(read_text(spark, write_files(tmp_path, {"a.csv": [",".join(names)]})))) == names
+
+
 def test_raw_load_of_an_empty_folder_has_no_columns(tmp_path, warehouse):
     assert load_raw_costs(write_files(tmp_path / "in", {}), warehouse).collect() == []
 
@@ -181,6 +205,11 @@ class TestDeliveries:
         report = self.deliver(warehouse, tmp_path / "second", 1, 4, without_files=[2])
         assert_rows(report, [("march.csv", 2, 2, 2, 4.0), ("april.csv", 1, 4, 1, 4.0)])
 
+    def test_the_files_of_a_settled_delivery_are_not_opened_again(self, tmp_path, warehouse):
+        self.deliver(warehouse, tmp_path / "landing", 1)
+        (tmp_path / "landing" / "file_id=1" / "unreadable.csv.gz").write_text("not compressed at all")
+        assert_rows(self.deliver(warehouse, tmp_path / "landing", 1, 2), [("march.csv", 2, 2, 2, 4.0)])
+
     def test_each_usable_delivery_is_compared_with_the_usable_one_before_it(self, spark, any_size):
         sent = self.DELIVERIES | {0: ("march.csv", hour(10), [HEADER, csv_line(charge(2.0)), csv_line(charge(0.5))])}
         lines = [(number, *line) for number, (*_, text) in sent.items() for line in enumerate(text, 1)]

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendloom import settings
+from spendloom.operators import digest, narrative, summaries, views
+from spendloom.plans import catalog
 from spendloom.queries.registry import all_queries
+from spendloom.sources.inputs import read_costs
 from tests.builders import spark_settings
 
 QUERIES = all_queries()
@@ -77,3 +81,38 @@ def test_only_the_needed_columns_are_read(plan_of):
 )
 def test_a_period_reaches_the_scan_as_a_literal(plan_of, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,20", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["with_event_multiplier", "cost_anomalies"])
+def test_a_readers_filter_reaches_the_scan_when_lookups_are_large(spark, small_dir, as_if_huge, capsys, name):
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        QUERIES[name](spark, small_dir).where((F.col("team") == "atlas") & (F.col("date") == "2024-03-01")).explain()
+    assert re.search(r"PushedFilters: .*EqualTo\(team,atlas\), EqualTo\(date,2024-03-01\)", capsys.readouterr().out)
+
+
+def test_duplicates_are_found_in_one_shuffle(plan_of):
+    assert plan_of("duplicate_charges").count("Exchange ") == 1
+
+
+@pytest.mark.parametrize(
+    ("results", "scans"),
+    [
+        pytest.param(lambda costs: catalog.register_views(costs) and [], 0, id="registration"),
+        pytest.param(lambda costs: [views.team_cost_share(costs)], 1, id="shares"),
+        pytest.param(lambda costs: [summaries.load_checks(costs)], 2, id="load checks"),
+        pytest.param(lambda costs: catalog.all_views(costs).values(), 3, id="exports"),
+        pytest.param(lambda costs: [digest.spend_digest(digest.DigestViews.of(costs))], 3, id="digest"),
+        pytest.param(lambda costs: [narrative.spend_narrative(narrative.NarrativeViews.of(costs))], 3, id="narrative"),
+    ],
+)
+def test_reports_share_their_scans_of_the_cost_table(spark, small_dir, results, scans):
+    costs, rows_read = read_costs(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for result in results(costs.mapInArrow(counting, costs.schema)):
+        result.collect()
+    assert rows_read.value == scans * costs.count()

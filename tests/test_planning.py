@@ -6,10 +6,10 @@ from pyspark.errors import PySparkException
 from spendloom.operators import budget
 from spendloom.operators.events import planned_event_impact, with_event_multiplier
 from spendloom.operators.spending_plan import project_costs
-from spendloom.plans.projection import write_projection
+from spendloom.plans.projection import PROJECTION, write_projection
 from spendloom.schema import INPUT_SCHEMAS
 from spendloom.sources.inputs import read_plan
-from spendloom.sources.stored import CSV, StoredTable
+from spendloom.sources.csv_export import CsvExport
 from tests.builders import NEUTRAL_FACTORS, charge, costs_of, day, frame, write_tables
 from tests.comparison import assert_rows
 
@@ -94,7 +94,7 @@ def test_an_incomplete_plan_is_an_error_and_leaves_the_earlier_projection(spark,
     with pytest.raises((ValueError, PySparkException), match=message):
         write_projection(plan_of(spark, tmp_path / "incomplete", **gap), output)
     assert len(earlier) == 3
-    assert_rows(StoredTable(spark, output, CSV).read(), earlier)
+    assert_rows(CsvExport(spark, output, PROJECTION).read(), earlier)
 
 
 def test_a_mark_is_reached_on_the_cent_and_a_credit_does_not_undo_it(spark, tmp_path):

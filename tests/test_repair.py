@@ -12,7 +12,7 @@ def repaired(spark, rows, planned_teams=("atlas",)):
 
 
 def test_a_team_is_respelt_only_if_one_planned_team_reads_like_it(spark):
-    rows = [charge(team=team) for team in (" CAFÉ ", "café", "Ops", "ops", "rogue")]
+    rows = [charge(date=date, team=team) for date, team in enumerate((" CAFÉ ", "café", "Ops", "ops", "rogue"))]
     assert_rows(
         repaired(spark, rows, ["café", "ops", "OPS"]).select("team", "repairs"),
         [("café", "spelling"), ("café", ""), ("Ops", ""), ("ops", ""), ("rogue", "")],
@@ -36,3 +36,8 @@ def test_copies_are_folded_and_values_mended_unless_the_date_is_unknown(spark):
         repaired(spark, [corrupted] * 3 + [undated] * 2 + [blank]),
         [(*charge(utilization=None), 3, "repeat,utilization,calendar"), *[(*undated, 1, "")] * 2, (*blank, 1, "")],
     )
+
+
+def test_rows_that_become_equal_by_mending_are_folded_with_all_their_repairs(spark):
+    rows = [charge(), charge(team="ATLAS"), charge(team=None), charge(month=13), charge(2.0)]
+    assert_rows(repaired(spark, rows), [(*charge(), 4, "repeat,spelling,owner,calendar"), (*charge(2.0), 1, "")])

@@ -28,6 +28,10 @@ def digest_of(costs):
     return digest.spend_digest(digest.DigestViews.of(costs))
 
 
+def narrative_of(costs):
+    return narrative.spend_narrative(narrative.NarrativeViews.of(costs))
+
+
 def test_digest_wording_order_and_rounding(spark):
     sections = sorted(digest_of(costs_of(spark, CHARGES)).collect())
     assert [(row.section, row.text.splitlines()) for row in sections] == [
@@ -38,6 +42,14 @@ def test_digest_wording_order_and_rounding(spark):
     ]
 
 
+def test_digest_lines_are_numbered_within_their_sections(spark):
+    rows = [charge(10.0, JANUARY, "a"), charge(15.0, FEBRUARY, "a"), charge(2000.0, FEBRUARY, "b")]
+    assert_rows(
+        digest.digest_lines(digest.DigestViews.of(costs_of(spark, rows))),
+        [(1, "changes", 1, "  - Compute Cost +50.0%"), (2, "teams", 1, "  - b: $2,000"), (2, "teams", 2, "  - a: $25")],
+    )
+
+
 def test_digest_of_nothing_still_has_four_sections(spark):
     assert_rows(
         digest_of(costs_of(spark, [])),
@@ -65,7 +77,7 @@ def test_a_teams_digest_is_the_digest_of_its_own_charges(spark, awkward_dir):
 
 
 def test_narrative_retells_the_figures(spark):
-    parts = sorted(narrative.spend_narrative(costs_of(spark, CHARGES)).collect())
+    parts = sorted(narrative_of(costs_of(spark, CHARGES)).collect())
     summary, moves, alerts, waste, one_liner = (part.text for part in parts)
     assert tuple(part.heading for part in parts) == narrative.HEADINGS
     assert "totals $19,952" in summary and "February 2024 has cost $413 so far, 97.2% less" in summary
@@ -82,7 +94,7 @@ def test_narrative_retells_the_figures(spark):
 
 @pytest.mark.parametrize("rows", [[], [charge(None, None, None, None, None, None)]], ids=["no rows", "all null"])
 def test_narrative_of_nothing_has_no_holes(spark, rows):
-    texts = [part.text for part in narrative.spend_narrative(costs_of(spark, rows)).collect()]
+    texts = [part.text for part in narrative_of(costs_of(spark, rows)).collect()]
     assert len(texts) == 5 and not any(hole in text for text in texts for hole in ("null", "$nan", "1970"))
 
 

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spendloom.schema import COST_COLUMNS, COST_SCHEMA
+from spendloom.sources.csv_export import CsvExport
 from spendloom.sources.folders import Folder
-from spendloom.sources.stored import CSV, PARQUET, StoredTable, month_part
+from spendloom.sources.stored import StoredTable, month_part
 from tests.builders import charge, costs_of
 from tests.comparison import assert_rows
 
@@ -58,20 +59,26 @@ def test_only_a_created_table_can_be_read(table):
     assert table.read().schema == COST_SCHEMA and table.read().isEmpty()
 
 
-@pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=lambda file_format: file_format.name)
-def test_awkward_values_read_back_unchanged(spark, tmp_path, file_format):
+def test_awkward_values_read_back_unchanged(spark, tmp_path, table):
     names = ["a,b", '"', 'say "hi"', " padded ", "", None, "NA", "null", "back\\slash\\", "#1", "two\nlines", "a\r\nb"]
     rows = [charge(123456789.01, name=name) for name in (*names, "cafe\u0301 開発", "x" * 5000)]
     rows += [(None,) * len(COST_COLUMNS), charge(-0.01, "0001-01-01"), charge(1 / 3)]
-    table = StoredTable(spark, tmp_path, file_format)
-    table.replace(costs_of(spark, rows))
-    assert_rows(table.read(), rows)
+    for output in (table, CsvExport(spark, tmp_path, "export")):
+        output.replace(costs_of(spark, rows))
+        assert_rows(output.read(), rows)
+
+
+def test_a_failed_export_leaves_the_earlier_one_in_its_place(spark, tmp_path):
+    export = CsvExport(spark, tmp_path, "export")
+    export.replace(spark.range(2))
+    with pytest.raises(PySparkException):
+        export.replace(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
+    assert_rows(spark.read.csv(str(tmp_path / "export"), header=True), [("0",), ("1",)])
 
 
 def test_csv_files_are_plain_csv(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, CSV)
-    table.replace(costs_of(spark, [charge(None, 5, ' north, "east"')]).coalesce(1))
-    (file,) = (file for folder in table.folders().values() for file in Path(folder).glob("*.csv"))
+    CsvExport(spark, tmp_path, "export").replace(costs_of(spark, [charge(None, 5, ' north, "east"')]).coalesce(1))
+    (file,) = Path(tmp_path, "export").glob("*.csv")
     assert list(csv.reader(file.read_text().splitlines())) == [
         list(COST_COLUMNS),
         ["2024-01-06", ' north, "east"', "Compute", "vm-1", "", "50", "true", "1", "Q1"],

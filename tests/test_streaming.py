@@ -5,6 +5,7 @@ import shutil
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from spendloom.queries import streams_sql
 from spendloom.schema import INPUT_SCHEMAS, UPDATE_SCHEMA
 from spendloom.sources.export_files import stream_text
 from spendloom.sources.inputs import read_updates, stream_updates
-from spendloom.streaming.charges import BudgetAlerts, CurrentCharges
+from spendloom.streaming.charges import BudgetAlerts, CurrentCharges, DailySpend
 from spendloom.streaming.files import LandedFiles
 from spendloom.streaming.monitors import AnomalyAlerts, FeedLateness, SilentResources
 from tests.builders import (
@@ -80,6 +81,48 @@ def test_a_batch_that_is_offered_again_changes_nothing(spark, awkward_dir, tmp_p
     assert_matches_sql(getattr(job, attribute).read().drop(*extra_columns), awkward_dir, sql)
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("name", OUTCOMES)
+def test_a_small_batch_writes_few_rows_however_large_the_table(spark, medium_dir, tmp_path, name):
+    _, extra_columns, sql = OUTCOMES[name]
+    job, records = FEED_JOBS[name](spark, medium_dir, tmp_path), read_updates(spark, medium_dir).collect()
+    job.apply(updates_of(spark, records[:-50]), 0)
+    before = rows_on_disk(tmp_path)
+    job.apply(updates_of(spark, records[-50:]), 1)
+    assert rows_on_disk(tmp_path) - before <= 3 * 50
+    assert_matches_sql(job.result().drop(*extra_columns), medium_dir, sql)
+
+
+def test_storage_stops_growing_while_the_same_charges_are_restated(spark, tmp_path):
+    job, sizes = CurrentCharges(spark, tmp_path), []
+    with spark_settings(spark, {settings.BATCH_PARTS: "2"}):
+        for batch_id in range(12):
+            job.apply(updates_of(spark, [update(batch_id, batch_id, batch_id, date) for date in range(5)]), batch_id)
+            sizes.append(len(list(tmp_path.rglob("*"))))
+    assert max(sizes[8:]) <= max(sizes[:8])
+    assert_rows(job.charges.read().select("cost"), [(11,)] * 5)
+
+
+def test_lateness_adds_up_over_batches(spark, tmp_path):
+    job, late = FeedLateness(spark, tmp_path), update(2, 0.5, 0.1, "2024-11-29")
+    job.apply(updates_of(spark, [update(1, 0, 7.0, "2024-11-30"), late, update(3, 1, 9.0, None)]), 0)
+    job.apply(updates_of(spark, [late, update(4, 0.9, 0.2, "2024-11-21"), update(5, 2, 4.0, "2024-12-03")]), 1)
+    assert_rows(
+        job.hourly.read().drop("resource_category"),
+        [(hour(0), 3, 2, 0.3, 10), (hour(1), 1, 0, 0.0, None), (hour(2), 1, 0, 0.0, -2)],
+    )
+
+
+def test_a_restatement_replaces_its_part_of_a_daily_total(spark, tmp_path):
+    job = DailySpend(spark, tmp_path)
+    job.apply(updates_of(spark, [update(1, 1, 10.0), update(2, 1, 5.0, name="vm-2"), update(3, 1, 1.0, 1)]), 0)
+    job.apply(updates_of(spark, [update(4, 2, 7.5, utilization=None), update(5, 0, 99.0, name="vm-2")]), 1)
+    assert_rows(job.summary.read().drop("team", "resource_category"), [(day(0), 2, 12.5, 50), (day(1), 1, 1.0, 50)])
+
+
 def test_a_budget_alert_is_raised_moved_and_withdrawn(spark, tmp_path):
     job = BudgetAlerts(spark, tmp_path, frame(spark, [("atlas", "Compute", 100.0)], INPUT_SCHEMAS["base_rates"]))
     steps = [
