@@ -1,9 +1,11 @@
 """Lasting changes in a resource's cost, found by binary segmentation of its weekly medians."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ ship_with_tasks(__name__)
 
 _HALF_CENTS_PER_DOLLAR = 200
 
+# Comparisons of doubles that are closer than this, relative to their scale, are repeated in exact arithmetic.
+_DOUBT = 1e-9
+
 
 @dataclass(frozen=True)
 class CutRules:
@@ -31,18 +36,48 @@ class CutRules:
     max_spread_left: Fraction = Fraction(1, 2)
     min_shift: Fraction = Fraction(1, 4)
 
-    def boundaries(self, values: list[int]) -> list[int]:
-        """Where the segments of a sequence start, followed by its length."""
-        boundaries, open_segments = [0, len(values)], [(0, len(values))]
-        while open_segments:
-            start, end = open_segments.pop()
-            if offset := self._cut(values[start:end]):
-                boundaries.append(start + offset)
-                open_segments += pairwise((start, start + offset, end))
-        return sorted(boundaries)
-
-    def _cut(self, values: list[int]) -> int | None:
-        """The length of the left side of the earliest best cut, if it qualifies. All arithmetic is exact."""
+    def boundaries(self, sequences: Sequence[Sequence[int]]) -> list[np.ndarray]:
+        """For each sequence, where its segments start, followed by its length. All are cut side by side."""
+        lengths = np.array([len(sequence) for sequence in sequences])
+        values, ends = np.concatenate(sequences), np.cumsum(lengths)
+        firsts = ends - lengths
+        starts, found = firsts, [firsts]
+        while len(starts):
+            offsets = self._cuts(values, starts, ends - starts)
+            made = offsets > 0
+            found.append((starts + offsets)[made])
+            starts, ends = np.concatenate([starts[made], found[-1]]), np.concatenate([found[-1], ends[made]])
+        starts = np.sort(np.concatenate(found))
+        own_starts = np.split(starts, np.searchsorted(starts, firsts[1:]))
+        return [np.append(own - own[0], length) for own, length in zip(own_starts, lengths)]
+
+    def _cuts(self, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """:meth:`_exact_cut` for many segments, from prefix sums in a matrix with a row for each."""
+        rows, n, k = np.arange(len(starts)), lengths[:, None], np.arange(1, lengths.max() + 1)
+        first = values[starts]
+        centred = np.where(k <= n, values.take(starts[:, None] + k - 1, mode="clip") - first[:, None], 0).astype(float)
+        sums = centred.cumsum(axis=1)
+        total = sums[:, -1]
+        spread = lengths * (centred * centred).sum(axis=1) - total * total
+        allowed = (k >= self.min_weeks) & (n - k >= self.min_weeks)
+        gains = np.where(allowed, (n * sums - k * total[:, None]) ** 2 / np.maximum(k * (n - k), 1), 0)
+        left, gain = gains.argmax(axis=1) + 1, gains.max(axis=1)
+
+        before = first + sums[rows, left - 1] / left
+        after = first + (total - sums[rows, left - 1]) / np.maximum(lengths - left, 1)
+        level = np.maximum(abs(before), abs(after))
+        spare_gain = gain - float(1 - self.max_spread_left) * spread
+        spare_shift = abs(after - before) - float(self.min_shift) * level
+        unique = (gains >= (gain - _DOUBT * spread)[:, None]).sum(axis=1) == 1
+        certain = unique & (spare_gain > _DOUBT * spread) & (spare_shift > _DOUBT * level)
+        possible = (gain > 0) & (spare_gain >= -_DOUBT * spread) & (spare_shift >= -_DOUBT * level)
+        offsets = np.where(certain, left, 0)
+        for row in np.flatnonzero(possible & ~certain):
+            offsets[row] = self._exact_cut(values[starts[row] : starts[row] + lengths[row]].tolist())
+        return offsets
+
+    def _exact_cut(self, values: list[int]) -> int:
+        """The length of the left side of the earliest best cut if it qualifies, and otherwise 0."""
         n, sums = len(values), [0, *accumulate(values)]
         left, gain, weight = None, 0, 1
         for k in range(self.min_weeks, n - self.min_weeks + 1):
@@ -50,12 +85,12 @@ class CutRules:
             if contrast * weight > gain * k * (n - k):
                 left, gain, weight = k, contrast, k * (n - k)
         if left is None:
-            return None
+            return 0
         spread = n * sum(value * value for value in values) - sums[n] ** 2
         if spread - Fraction(gain, weight) >= self.max_spread_left * spread:
-            return None
+            return 0
         before, after = Fraction(sums[left], left), Fraction(sums[n] - sums[left], n - left)
-        return left if abs(after - before) > self.min_shift * max(abs(before), abs(after)) else None
+        return left if abs(after - before) > self.min_shift * max(abs(before), abs(after)) else 0
 
 
 def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataFrame:
@@ -90,7 +125,7 @@ def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataF
 def _boundaries(sequence: str, rules: CutRules) -> Column:
     @F.pandas_udf("array<int>")
     def segment(sequences: pd.Series) -> pd.Series:
-        return sequences.map(lambda values: rules.boundaries(values.tolist()))
+        return pd.Series(rules.boundaries(sequences.tolist()))
 
     # Marked as nondeterministic only so that Spark does not call it a second time for a filter.
     return segment.asNondeterministic()(sequence)
