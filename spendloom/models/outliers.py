@@ -12,17 +12,24 @@ from spendloom.functions.dates import is_weekend, month_start
 from spendloom.functions.utilization import valid_reading
 from spendloom.operators.events import with_event_multiplier
 from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
 # The deviations assumed of a resource before its own charges tell more, and how many charges they are worth.
 PRIOR_DEVIATIONS = {"price": 0.1, "load": 5.0}
 PRIOR_CHARGES = 5
 
+# However steady a resource, its price is allowed this much play. Otherwise any change in a flat fee would lead
+# the ranking, ahead of charges that are many times too high.
+LEAST_PRICE_DEVIATION = 0.1
+
+# How many charges the company's rate of credits, zeros or impossible readings is worth beside a resource's own.
+PRIOR_RATE_CHARGES = 100
+
 # A charge above this score, whose cost and utilization alone are both within it, is an odd combination.
 NOTABLE_SCORE = 3.0
 
 _CELL = (*RESOURCE, "month_start", "on_weekend")
-_ONE_CENT = 0.01
 _NEGLIGIBLE = 1e-9
 
 
@@ -33,13 +40,18 @@ def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
     and how price and load vary together. The score is the Mahalanobis distance from the expectation, and
     chance alone rarely takes it above 4. It notices what a cost threshold cannot: a weekday's cost on a
     Sunday, a resource that idles at full price, or cost and load that contradict each other.
+
+    A credit, a zero cost and an impossible reading have no distance. Each adds the distance that is as rare as
+    it is for the resource, so the refund that comes every month scores lower than the only one ever.
     """
     in_cells = costs.withColumns({"month_start": month_start(), "on_weekend": is_weekend()})
     charges = with_event_multiplier(in_cells, events)
     expected_price = F.col("usual_price") + F.when(F.col("follows_events"), F.log("event_multiplier")).otherwise(0.0)
-    price = F.log(F.when(F.col("cost") < _ONE_CENT, _ONE_CENT).otherwise(F.col("cost")))
+    cells, gap = checkpoint(_cells(charges)), F.log("cost") - expected_price
+    # A cost can fall by no more than all of itself. In logarithms, one cent would outrank any overcharge.
+    price_gap = F.when(gap < 0, F.expm1(gap)).otherwise(gap)
     compared = (
-        Lookup(_expectations(_cells(charges)))
+        Lookup(_expectations(cells))
         .join(charges, _CELL, null_safe=True)
         .select(
             *CHARGE_KEY,
@@ -47,22 +59,37 @@ def learned_outlier_scores(costs: DataFrame, events: DataFrame) -> DataFrame:
             "utilization",
             F.exp(expected_price).alias("expected_cost"),
             F.col("usual_load").alias("expected_utilization"),
-            ((price - expected_price) / F.col("price_deviation")).alias("cost_z"),
+            (price_gap / F.col("price_deviation")).alias("cost_z"),
             ((valid_reading() - F.col("usual_load")) / F.col("load_deviation")).alias("utilization_z"),
             "correlation",
+            *(F.when(found, F.col(f"{name}_z")).alias(f"{name}_z") for name, found in _oddities().items()),
         )
     )
 
     price_z, load_z, correlation = F.col("cost_z"), F.col("utilization_z"), F.col("correlation")
     jointly = F.hypot(price_z, (load_z - correlation * price_z) / F.sqrt(1 - correlation * correlation))
     singly = F.greatest(F.abs(price_z), F.abs(load_z))
-    main_factor = (
+    distance = F.coalesce(jointly, singly)
+    factor = (
         F.when((jointly > NOTABLE_SCORE) & (singly <= NOTABLE_SCORE), "combination")
         .when(F.abs(price_z) == singly, "cost")
         .when(F.abs(load_z) == singly, "utilization")
     )
-    verdict = {"outlier_score": F.coalesce(jointly, singly, F.lit(0.0)), "main_factor": main_factor}
-    return compared.withColumns(verdict).drop("correlation")
+    oddities = {name: F.col(f"{name}_z") for name in _oddities()}
+    largest = F.greatest(distance, *oddities.values())
+    verdict = {
+        "outlier_score": F.sqrt(sum(or_zero(part * part) for part in (distance, *oddities.values()))),
+        "main_factor": F.coalesce(*(F.when(part == largest, name) for name, part in oddities.items()), factor),
+    }
+    return compared.withColumns(verdict).drop("correlation", *(f"{name}_z" for name in oddities))
+
+
+def _oddities() -> dict[str, Column]:
+    return {
+        "credit": F.col("cost") < 0,
+        "zero_cost": F.col("cost") == 0,
+        "invalid_reading": ~F.col("utilization").between(0, 100),
+    }
 
 
 def _cells(charges: DataFrame) -> DataFrame:
@@ -73,6 +100,7 @@ def _cells(charges: DataFrame) -> DataFrame:
     gross, load = F.log("cost"), valid_reading().cast("double")
     cells = charges.groupBy(*_CELL).agg(
         F.count("*").alias("charges"),
+        *(F.count_if(found).alias(name) for name, found in _oddities().items()),
         _summary(gross, load).alias("gross"),
         _summary(gross - F.log("event_multiplier"), load).alias("net"),
         _summary(load).alias("load"),
@@ -117,14 +145,21 @@ def _expectations(cells: DataFrame) -> DataFrame:
         own = F.median(f"{name}.{figure}").over(resource)
         return prior + or_zero(own - prior) * evidence / (evidence + PRIOR_CHARGES)
 
+    company = cells.agg(*(or_zero(F.sum(name) / F.sum("charges")).alias(name) for name in _oddities())).first()
+
+    def rarity(name: str) -> Column:
+        """The distance that a share of ordinary charges as large as this oddity's would exceed."""
+        cases = F.sum(name).over(resource) + PRIOR_RATE_CHARGES * company[name]
+        return F.sqrt(F.abs(2 * F.log(cases / (F.sum("charges").over(resource) + PRIOR_RATE_CHARGES))))
+
+    price, load = (F.sqrt(learned(name, "variance", prior**2)) for name, prior in PRIOR_DEVIATIONS.items())
+    with_play = F.greatest(price, F.lit(LEAST_PRICE_DEVIATION))
     return cells.select(
         *_CELL,
-        "charges",
+        *(rarity(name).alias(f"{name}_z") for name in _oddities()),
         "follows_events",
         *(usual(name).alias(f"usual_{name}") for name in PRIOR_DEVIATIONS),
-        *(
-            F.sqrt(learned(name, "variance", deviation**2)).alias(f"{name}_deviation")
-            for name, deviation in PRIOR_DEVIATIONS.items()
-        ),
-        clamped(learned("price", "correlation", 0.0), -0.99, 0.99).alias("correlation"),
+        with_play.alias("price_deviation"),
+        load.alias("load_deviation"),
+        clamped(learned("price", "correlation", 0.0) * price / with_play, -0.99, 0.99).alias("correlation"),
     )

@@ -128,10 +128,13 @@ class TestChangePoints:
 
     def test_ties_and_exact_limits_are_decided_as_by_hand(self):
         rng = random.Random(5)
-        for _ in range(400):
-            values = [level for _ in range(4) for level in [rng.choice([-4, 0, 3, 4, 8])] * rng.randint(1, 6)]
+        sequences = [
+            [base + level for _ in range(4) for level in [rng.choice([-4, 0, 3, 4, 8]) * scale] * rng.randint(1, 6)]
+            for base, scale in [(0, 1), (0, 10**15 + 1), (12, 1)] * 400
+        ]
+        for values, boundaries in zip(sequences, CutRules().boundaries(sequences), strict=True):
             lengths = [len(segment) for segment in self.segments_by_hand(list(map(Fraction, values)))]
-            assert [end - start for start, end in pairwise(CutRules().boundaries(values))] == lengths
+            assert [end - start for start, end in pairwise(boundaries)] == lengths
 
 
 class TestForecast:
@@ -167,6 +170,11 @@ class TestForecast:
             [(day(date), week[date % 7] * (3 if date in (77, 78) else 1)) for date in range(70, 98)],
         )
 
+    def test_a_weekday_that_was_last_billed_long_ago_keeps_its_share(self, spark, tmp_path):
+        history = [charge(25.0 if date % 7 == 6 else 100.0, date) for date in range(350) if date < 70 or date % 7 != 6]
+        forecast = forecast_coming_weeks(spark, write_tables(tmp_path, cost_data=history, **NEUTRAL_FACTORS))
+        assert_rows(forecast.where(F.weekday("date") == 6).select("forecast_cost"), [(25.0,)] * 4)
+
     def test_neither_held_out_days_nor_row_order_have_any_influence(self, spark, awkward_dir):
         def tampered(costs):
             held_out = F.col("date") > F.lit(day(326 - 28))
@@ -277,6 +285,25 @@ class TestOutlierScores:
         flagged = dict(scores.groupBy(planted).agg(F.avg((F.col("outlier_score") > 4).cast("int"))).collect())
         assert flagged[True] > 0.85 and flagged[False] < 0.06
 
+    def test_planted_faults_and_not_credits_lead_the_ranking_of_real_charges(self, spark, medium_dir):
+        planted = (F.pmod(F.xxhash64("date", "team", "resource_name"), F.lit(700)) == 0) & (F.col("cost") > 0)
+        costs = read_costs(spark, medium_dir).withColumn("cost", F.col("cost") * F.when(planted, 20).otherwise(1))
+        scores, count = learned_outlier_scores(costs, read_events(spark, medium_dir)), costs.where(planted).count()
+        top = scores.orderBy(F.desc("outlier_score")).limit(count)
+        found, credits = top.agg(F.count_if(planted), F.count_if(F.col("cost") <= 0)).first()
+        assert found > 0.7 * count and credits == 0
+
+    def test_credits_zeros_and_impossible_readings_score_by_how_rare_they_are(self, spark):
+        odd = {date: (-5.0, 50) for date in range(0, 200, 10)} | {1: (0.0, 50), 2: (75.0, 140)}
+        days = dict.fromkeys(range(200), (75.0, 50)) | odd
+        rows = [charge(cost, date, utilization=load) for date, (cost, load) in days.items()]
+        scores = learned_outlier_scores(costs_of(spark, rows), frame(spark, [], INPUT_SCHEMAS["planned_events"]))
+        shares = {"credit": 0.1, "zero_cost": 0.005, "invalid_reading": 0.005}
+        assert_rows(
+            scores.where(F.col("date") <= day(2)).select("main_factor", "outlier_score"),
+            [(name, math.sqrt(-2 * math.log(share))) for name, share in shares.items()],
+        )
+
     def test_a_flat_fee_is_not_expected_to_follow_an_event(self, spark):
         costs = costs_of(spark, [charge(75.0, date) for date in range(120)])
         events = frame(spark, [(1, day(50), day(54), None, None, 3.0)], INPUT_SCHEMAS["planned_events"])
