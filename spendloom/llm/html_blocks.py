@@ -1,4 +1,4 @@
-"""A page as its leaf blocks, the runs of text between block-level tags, and the features of each."""
+"""A page as its leaf blocks: the runs of text between block-level tags, each with the element that holds it."""
 
 import re
 from collections import Counter
@@ -17,12 +17,12 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-_ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS} | dict.fromkeys(_HEADINGS, _HEADINGS | {"p"})
+_ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS} | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
 # The tags that hold a passage of a text, as opposed to a region of the page.
-_PASSAGE_TAGS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_PASSAGE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # The tags, roles and words in class names and ids by which sites commonly mark their regions.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -45,16 +45,15 @@ _MODIFIER = re.compile(r"\S*(?:^|[\s_-])(?:has|with|no|category|tag)[_-]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 FURNITURE, CONTENT = "furniture", "content"
-JOINT_KINDS = 3
 
 
 class Element:
     """An element, with what it inherits: the ``tags`` above it and the nearest ``furniture`` and ``landmark``."""
 
-    __slots__ = ("tag", "parent", "depth", "tags", "unread", "role", "furniture", "landmark", "block", "region")
+    __slots__ = ("tag", "kind", "parent", "depth", "tags", "unread", "role", "furniture", "landmark", "block", "region")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
-        self.tag, self.parent = tag, parent
+        self.tag, self.kind, self.parent = tag, (tag, attributes.get("class")), parent
         if parent is None:
             self.depth, self.tags, self.unread, self.block, self.region = 0, frozenset(), False, self, self
             self.role = self.furniture = self.landmark = None
@@ -168,59 +167,3 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html + "\n")
     reader.end_block()
     return reader.blocks
-
-
-def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
-    """The names of each block's features, and its joint: 0 for the first, 1 in a new region, else 2."""
-    core = _core(blocks)
-    meetings = {}
-    while core:
-        meetings[core], core = core, core.parent
-    core = next(iter(meetings), None)
-    features = [[*_text_features(block), *_place_features(block.element, core, meetings)] for block in blocks]
-    regions = [block.element.region for block in blocks]
-    return features, [1 + (region is regions[index - 1]) if index else 0 for index, region in enumerate(regions)]
-
-
-def _core(blocks: list[Block]) -> Element | None:
-    """The region with the most text outside links, where text counts for more or less by the markup around it."""
-    mass = Counter()
-    for block in blocks:
-        element = block.element
-        trust = (0.01 if element.furniture else 1) * (4 if element.role == CONTENT else 1)
-        mass[element.region] += len(block.text) * (1.01 - block.linked) * trust
-    return max(mass, key=mass.get, default=None)
-
-
-def _text_features(block: Block) -> list[str]:
-    return [
-        "bias",
-        f"length={min(len(block.text).bit_length(), 9) // 2}",
-        f"linked={round(block.linked * 3)}",
-        f"sentence={block.text[-1] in '.!?'}",
-        f"copyright={'©' in block.text}",
-    ]
-
-
-def _place_features(element: Element, core: Element, meetings: dict[Element, Element]) -> list[str]:
-    """The tags above a block and its place relative to the core. ``meetings`` remembers where paths join the core's."""
-    path = [element]
-    while path[-1] not in meetings:
-        path.append(path[-1].parent)
-    meeting = meetings[path[-1]]
-    meetings.update(dict.fromkeys(path, meeting))
-
-    def relation(ancestor: Element | None) -> str:
-        return "none" if ancestor is None else "own" if ancestor.depth > meeting.depth else "shared"
-
-    place = "in" if element.region is core else f"up{min(core.depth - meeting.depth, 3)}"
-    furniture = relation(element.furniture)
-    return [
-        *(f"above={tag}" for tag in element.tags),
-        f"tag={element.block.tag}",
-        f"place={place}",
-        f"place={place},heading={element.block.tag in _HEADINGS},title={element.block.tag == 'h1'}",
-        f"furniture={furniture}",
-        f"furniture={furniture},role={element.role},form={element.furniture is not None and element.furniture.tag == 'form'}",
-        f"landmark={relation(element.landmark)},core={core.landmark is not None}",
-    ]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendloom.llm.chain_crf import ChainCrf, LabelledChains, feature_slots
-from spendloom.llm.html_blocks import JOINT_KINDS, describe, leaf_blocks
+from spendloom.llm.html_blocks import leaf_blocks
+from spendloom.llm.html_features import JOINT_KINDS, describe
 from spendloom.llm.page_labels import composed_page, marked_main_text
 from spendloom.llm.tasks import with_text_results
 
@@ -54,7 +55,7 @@ def self_labelled_pages(pages: DataFrame, limit: int = 200, *, html: str = "html
     ).dropna()
 
 
-def composed_pages(spark: SparkSession, count: int = 600) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 800) -> DataFrame:
     """Labelled pages in many layouts, which teach the model markup that says little or nothing."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

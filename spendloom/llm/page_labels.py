@@ -5,7 +5,8 @@ from html import escape
 
 from spendloom.llm.html_blocks import leaf_blocks
 
-# Ways in which pages open their regions, from explicit to meaningless.
+# Ways in which pages open their regions.
+_PLAIN = ("div", "section")
 _MENUS = ("nav", 'div class="menu"', 'div id="navbar"', 'div role="navigation"', 'div class="c1"', "div")
 _HEADERS = ("header", 'div id="header"', 'div class="masthead"', 'div class="top"')
 _NOTICES = ('div class="cookie-notice"', 'div role="alert"', 'p class="notice"', 'div class="newsletter"', "div")
@@ -13,8 +14,8 @@ _ADVERTS = ('div class="ad"', 'aside class="sponsored"', 'div class="promo"', 'p
 _SIDEBARS = ("aside", 'div class="sidebar"', 'section class="related-posts"', 'div class="widget"', 'div class="c3"')
 _COMMENTS = ('section id="comments"', 'div class="comment-list"', 'ol class="replies"', 'div class="discussion"')
 _FOOTERS = ("footer", 'div id="footer"', 'div class="legal"', 'div class="bottom"', "div")
-_ARTICLES = ("article", "article", "main", 'div class="post-body"', 'div id="content"', 'div class="c2"', "div", "section")
-_WRAPPERS = ("div", 'div class="row"', "main", 'div id="main"', 'div class="page"', "center", "form", 'div class="content"')
+_ARTICLES = ("article", "article", "main", 'div class="post-body"', 'div id="content"', "div", "section")
+_WRAPPERS = ("div", 'div class="row"', "main", 'div id="main"', "center", "form", 'div class="content"')
 
 
 def marked_main_text(html: str) -> str | None:
@@ -38,29 +39,43 @@ class _Composer:
     def __init__(self, seed: int):
         self.main_text: list[str] = []
         self._random = random.Random(seed)
+        self._has_generated_names = self._chance(0.25)
 
     def page(self) -> str:
-        """Now and then a page has no article, and only regions that say what they are."""
-        if self._chance(0.06):
-            parts = [_element(openings[0], self._paragraph()) for openings in (_HEADERS, _ADVERTS, _COMMENTS, _FOOTERS)]
-            return _element("body", *self._some(_element("nav", self._links()), *parts))
+        layouts = {self._in_regions: 76, self._in_a_table: 10, self._all_article: 8, self._no_article: 6}
+        return _element("html", _element("body", self._random.choices(list(layouts), layouts.values())[0]()))
+
+    def _all_article(self) -> str:
+        opening = self._opening(_ARTICLES)
+        return self._article(opening) if self._chance(0.5) else self._kept(opening, 120)
+
+    def _no_article(self) -> str:
+        parts = [_element(openings[0], self._paragraph()) for openings in (_HEADERS, _ADVERTS, _COMMENTS, _FOOTERS)]
+        return "".join(self._some(_element("nav", self._links()), *parts))
+
+    def _in_a_table(self) -> str:
+        def cells() -> str:
+            contents = self._some(self._links(), self._sidebar(), self._words(14), "© " + self._words(12))
+            return "".join(_element("td", content) for content in contents)
+
+        middle = _element("td", self._links()) + self._article("td")
+        return _element("table", *(_element("tr", row) for row in (cells(), middle, cells())))
+
+    def _in_regions(self) -> str:
         title = self._kept("h1", 8) if self._chance(0.15) else ""
-        body = self._article(titled=bool(title))
+        body = self._article(self._opening(_ARTICLES), titled=bool(title))
         for _ in range(self._random.randint(bool(title), 2)):
             beside = self._some(self._sidebar(), self._comments(), self._advert(), self._form())
-            body, title = self._one_of(_WRAPPERS, title, body, *beside), ""
-        header = self._one_of(_HEADERS, self._one_of(("h1", "div", "a"), self._link()), *self._some(self._paragraph(8)))
-        before = self._some(header, self._one_of(_MENUS, self._links()), self._notice(), self._advert(), self._sidebar())
-        footer = self._one_of(_FOOTERS, *self._some("© " + self._words(12), self._links(), self._paragraph(14)))
+            body, title = self._region(_WRAPPERS, title, body, *beside), ""
+        header = self._region(_HEADERS, self._one_of(("h1", "div", "a"), self._link()), *self._some(self._paragraph(8)))
+        menu = self._region(_MENUS, self._links())
+        before = self._some(header, menu, self._notice(), self._advert(), self._sidebar())
+        footer = self._region(_FOOTERS, *self._some("© " + self._words(12), self._links(), self._paragraph(14)))
         after = self._some(self._sidebar(), self._comments(), self._form(), self._notice())
-        regions = [*before, body, *after, footer]
-        if self._chance(0.1):
-            regions = [_element("table", *(_element("tr", _element("td", region)) for region in regions))]
-        return _element("html", _element("body", *regions))
-
-    def _article(self, titled: bool) -> str:
-        opening = self._random.choice(_ARTICLES)
-        title = "" if titled or self._chance(0.2) else self._kept(self._random.choice(("h1", "h1", "h2")), 8)
+        return "".join([*before, body, *after, footer])
+
+    def _article(self, opening: str, titled: bool = False) -> str:
+        title = "" if titled or self._chance(0.1) else self._kept(self._random.choice(("h1", "h1", "h2")), 8)
         if opening == "article" and self._chance(0.3):
             title = _element("header", title)
         tag = self._random.choice(("p", "p", "p", "p", "div"))
@@ -92,28 +107,31 @@ class _Composer:
         return _element(tag, self._one_of(("a", "b", "em", "span"), first) if self._chance(0.3) else first, space, rest)
 
     def _sidebar(self) -> str:
-        return self._one_of(_SIDEBARS, _element("h3", self._words(3)), self._links(), *self._some(self._paragraph(20)))
+        return self._region(_SIDEBARS, _element("h3", self._words(3)), self._links(), *self._some(self._paragraph(20)))
 
     def _comments(self) -> str:
-        opening = self._random.choice(("article", "li", "div", 'div class="comment"', 'div class="text"'))
-        comments = (_element(opening, _element("b", self._words(2)), self._paragraph(120)) for _ in range(2))
-        return self._one_of(_COMMENTS, *self._some(self._one_of(("h2", "h3"), self._words(2))), *comments)
+        opening = self._opening(_COMMENTS)
+        like_articles = ("article", 'div class="text"') if opening in _COMMENTS else ()
+        item = self._random.choice(("li", "div", 'div class="item"', 'div class="comment"', *like_articles))
+        comments = (_element(item, _element("b", self._words(2)), self._paragraph(100)) for _ in range(2))
+        return _element(opening, *self._some(self._one_of(("h2", "h3"), self._words(2))), *comments)
 
     def _form(self) -> str:
         return _element("form", _element("label", self._words(5)), "<input>", *self._some(self._paragraph(15)))
 
     def _advert(self) -> str:
-        return self._one_of(_ADVERTS, self._random.choice((self._words(40), self._link())))
+        opening = self._opening(_ADVERTS)
+        return _element(opening, self._words(40) if opening in _ADVERTS and self._chance(0.5) else self._link())
 
     def _notice(self) -> str:
-        return self._one_of(_NOTICES, self._words(25), *self._some(" " + self._link()))
+        return self._region(_NOTICES, self._words(25), *self._some(" " + self._link()))
 
     def _links(self) -> str:
         links = [self._link() for _ in range(self._random.randint(1, 4))]
         return _element("ul", *(_element("li", link) for link in links)) if self._chance(0.7) else " | ".join(links)
 
     def _link(self) -> str:
-        return _element("a", self._words(self._random.choice((1, 2, 8))))
+        return _element("a", self._words(self._random.choice((1, 2, 8, 16))))
 
     def _paragraph(self, most_words: int = 40) -> str:
         return _element("p", self._words(most_words))
@@ -123,6 +141,15 @@ class _Composer:
         words = " ".join(f"w{self._random.getrandbits(14)}" for _ in range(count))
         return words + "." * self._chance(0.8 if most > 10 else 0.3)
 
+    def _region(self, openings: tuple[str, ...], *parts: str) -> str:
+        return _element(self._opening(openings), *parts)
+
+    def _opening(self, openings: tuple[str, ...]) -> str:
+        """Site builders often leave nothing but ``div`` elements with class names that mean nothing."""
+        if self._has_generated_names:
+            return f'div class="c{self._random.getrandbits(16)}"'
+        return self._random.choice(_PLAIN if self._chance(0.15) else openings)
+
     def _one_of(self, openings: tuple[str, ...], *parts: str) -> str:
         return _element(self._random.choice(openings), *parts)
 

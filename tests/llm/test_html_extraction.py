@@ -31,7 +31,11 @@ LAYOUTS = {
         <div>{SECOND}</div></div><div class=x4><h3>More</h3>{LINKS}</div></div><div class=x5>&copy; 2024 Acme</div>""",
     "table": f"""<table><tr><td><a href=/>Home</a> | <a href=/b>Back</a><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}
         <p>{SECOND}<tr><td>&copy; Acme</table>""",
-    "all in a form": f"<form><nav>{LINKS}</nav><div id=content><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><footer>{OTHER}",
+    "all in a form": f"""<form><nav>{LINKS}</nav><div id=content><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>
+        <footer>{OTHER}""",
+    "unmarked comments": f"""<div class=q7><p>{OTHER}</div><div class=k2>{LINKS}</div><div class=z1><div class=m4>
+        <h1>Title</h1><p>{FIRST}<div class=b8><a href=/buy>{OTHER}</a></div><p>{SECOND}</div><div class=r5>
+        <div class=t3><b>kim</b><p>{RANT}</div><div class=t3><b>lee</b><p>{OTHER}</div></div></div>""",
 }
 
 
@@ -42,13 +46,15 @@ def model(spark) -> ChainCrf:
 
 def path_score(model: ChainCrf, chain: list[tuple], labels: tuple[int, ...]) -> float:
     steps = zip(chain, (0, *labels), labels)
-    return sum(model.transitions[joint, last, own] + own * model.weights[slots].sum() for (slots, joint, _), last, own in steps)
+    return sum(
+        model.transitions[joint, last, own] + own * model.weights[slots].sum() for (slots, joint, _), last, own in steps
+    )
 
 
 def test_viterbi_and_gradient_agree_with_enumerating_all_labellings():
     rng = np.random.default_rng(1)
     model = ChainCrf(rng.normal(size=FEATURE_SLOTS), rng.normal(size=(2, 2, 2)))
-    chains = [[(list(rng.choice(6, 2, False)), *rng.integers(2, size=2)) for _ in range(length)] for length in (1, 3, 6, 6)]
+    chains = [[(list(rng.choice(6, 2, False)), *rng.integers(2, size=2)) for _ in range(n)] for n in (1, 3, 6, 6)]
 
     def likelihood() -> float:
         total = 0
