@@ -118,7 +118,7 @@ def _byte_alphabet() -> dict[int, int]:
 def _pattern() -> str:
     """The splitting pattern, without the letters and numbers that are too new for ``tokenizers`` to know."""
     everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    recent = "".join(found for found in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(found) == "Cn")
+    recent = "".join(sign for sign in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(sign) == "Cn")
     known = tokenizers.pre_tokenizers.Split(tokenizers.Regex(r"[\p{L}\p{N}]+"), "removed")
     too_new = "".join(text for text, _ in known.pre_tokenize_str(recent))
     runs = (list(run) for _, run in groupby(enumerate(too_new), lambda item: ord(item[1]) - item[0]))

@@ -68,7 +68,8 @@ class EmbeddingLinks:
     def components(self) -> DataFrame:
         """The rows with ``n_links``, ``component_id`` (the smallest id that their links lead to) and ``kept``.
 
-        Tasks pass on counts and a spanning forest, never the links themselves.
+        ``first_id`` is the smallest id with the very same vector, by which :meth:`pairs` names a row. Tasks
+        pass on counts and a spanning forest, never the links themselves.
         """
         found = scratch_table(self._traverse(_summaries, "point long, links long, root long"))
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -77,16 +78,16 @@ class EmbeddingLinks:
         names = Lookup(linked.groupBy("component").agg(F.min("first_id").alias("name")))
         points = self._points.join(names.join(linked, ["component"]).drop("first_id"), "point", "left").select(
             "vector",
+            "first_id",
             (or_zero("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("name", "first_id").alias("component_id"),
         )
         rows = (
-            Lookup(points)
-            .join(self._rows, ["vector"], "left")
+            self._rows.join(points, "vector", "left")
             .withColumns({"n_links": or_zero("n_links"), "component_id": F.coalesce("component_id", "id")})
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
         )
-        return unpack(rows, "n_links", "component_id", "kept")
+        return unpack(rows, "n_links", "component_id", "kept", "first_id")
 
     def pairs(self) -> DataFrame:
         """Every link between different vectors, each named by its smallest id: ``id_a`` and ``id_b``."""

@@ -56,21 +56,24 @@ class JaccardJoin:
         self._postings = scratch_table(_postings(self._members))
 
     def components(self) -> DataFrame:
-        """The documents with ``n_shingles`` and ``component_id``, the smallest id that their links lead to."""
+        """The documents with ``n_shingles`` and ``component_id``, the smallest id that their links lead to.
+
+        ``first_id`` is the smallest id with the very same text, by which :meth:`pairs` names a document.
+        """
         texts = self._texts_with_components()
         names = Lookup(texts.where(F.col("n_shared") > 0).groupBy("component").agg(F.min("first_id").alias("name")))
         named = names.join(texts, ["component"], "left").select(
-            "fingerprint", F.col("size").alias("n_shingles"), F.coalesce("name", "first_id").alias("name")
+            "fingerprint", "first_id", F.col("size").alias("n_shingles"), F.coalesce("name", "first_id").alias("name")
         )
         component_id = F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("id"))
         docs = Lookup(named).join(self._docs, ["fingerprint"]).withColumn("component_id", component_id)
-        return unpack(docs, "n_shingles", "component_id")
+        return unpack(docs, "n_shingles", "component_id", "first_id")
 
     def deduplicated(self) -> DataFrame:
         """Exactly one row of each component, with its smallest id, and all documents without words."""
         texts = self._texts_with_components()
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "fingerprint", "size")).alias("first")
-        winners = Lookup(texts.groupBy("component").agg(first).select("first.fingerprint", "first.first_id", "first.size"))
+        winners = Lookup(texts.groupBy("component").agg(first).select("first.*"))
         stays = (F.col("size") == 0) | F.col("id").eqNullSafe(F.col("first_id"))
         staying = Lookup(
             winners.join(self._docs.groupBy("fingerprint", "id").count(), ["fingerprint"])
@@ -104,13 +107,14 @@ class JaccardJoin:
         return _with_components(self._texts, found)
 
     def _probes(self) -> DataFrame:
-        """Each text with its group's leader, and with a typical and an arbitrary leader that it shares a shingle with."""
+        """Each text with its group's leader, and with a typical and an arbitrary leader of groups that it meets."""
 
         def partner(kind: str) -> Column:
-            return F.when(F.col(f"{kind}.node") != F.col("leader"), F.when(self._may_link("bound", kind), F.col(kind)))
+            promising = (F.col(f"{kind}.node") != F.col("leader")) & self._may_link("bound", kind)
+            return F.min(F.when(promising, F.col(kind)))["node"]
 
         partners = self._postings.groupBy("group").agg(
-            F.array(F.min("leader"), F.min(partner("typical"))["node"], F.min(partner("arbitrary"))["node"]).alias("nodes")
+            F.array(F.min("leader"), partner("typical"), partner("arbitrary")).alias("nodes")
         )
         probes = self._members.select("group", "node").join(partners, "group")
         return probes.select("node", F.explode(F.array_compact("nodes")))
@@ -153,7 +157,7 @@ class JaccardJoin:
         ordered = candidates.select(F.least(*candidates.columns), F.greatest(*candidates.columns))
         pairs = ordered.toDF("node_a", "node_b").where(F.col("node_a") != F.col("node_b")).distinct()
         for side in "ab":
-            sets = self._members.select(F.col("node").alias(f"node_{side}"), F.struct("first_id", "size", "shared").alias(side))
+            sets = self._members.select("node", F.struct("first_id", "size", "shared")).toDF(f"node_{side}", side)
             pairs = pairs.join(sets, f"node_{side}")
         compared = pairs.withColumn("overlap", F.size(F.array_intersect("a.shared", "b.shared")).cast("long"))
         return compared.where(self._is_enough(F.col("overlap"), "a", "b"))
@@ -178,7 +182,8 @@ def _prefixes(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
             yield from distinct_texts(pa.table(batch)).to_batches(max_chunksize=1000)
 
     texts = docs.select("fingerprint", F.col("id").alias("first_id"), "text")
-    blocks = texts.mapInArrow(without_copies, texts.schema).withColumn("block", F.pmod(F.xxhash64("fingerprint"), count))
+    block = F.pmod(F.xxhash64("fingerprint"), count)
+    blocks = texts.mapInArrow(without_copies, texts.schema).withColumn("block", block)
     tallies = blocks.groupBy("block").applyInArrow(
         lambda rows: Block(rows, width, bucket_bits).tallies(),
         "block long, bucket long, shingles array<int>, counts array<int>",
@@ -223,7 +228,12 @@ def _postings(members: DataFrame) -> DataFrame:
         .select("first.*")
     )
     return shingles.join(entries, ["shingle"]).select(
-        "shingle", "group", F.col("node").alias("leader"), F.struct("size", "rest").alias("bound"), "typical", "arbitrary"
+        "shingle",
+        "group",
+        F.col("node").alias("leader"),
+        F.struct("size", "rest").alias("bound"),
+        "typical",
+        "arbitrary",
     )
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import text_slices
@@ -104,9 +104,14 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier, *, text:
     return with_text_results(docs, text, classifier.predict, "lang_pred string, score double")
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text can be in any language at all."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     """Each language's distinct texts with the lowest hashes, numbered in ``place``. Only those are shuffled."""
-    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
+    usable = labelled.where(F.isnotnull("lang") & has_letter("text")).withColumn("draw", F.xxhash64("text"))
     drawn = Lookup(top_rows(usable.select("lang", "draw").distinct(), limit, [F.col("draw")], ["lang"]))
     if drawn.table.where(F.col("place") == 1).count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")

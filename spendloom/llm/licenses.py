@@ -72,15 +72,20 @@ def _passages(rows: DataFrame) -> DataFrame:
     cues = F.array_compact(F.transform("fragments", lambda fragment, index: F.when(fragment.rlike(_CUE), index + 1)))
 
     def run_ends(step: int) -> Column:
-        return F.filter("cues", lambda at, index: ~(F.abs(F.get("cues", index + step) - at) <= _MAX_GAP + 1).eqNullSafe(True))
+        return F.filter("cues", lambda at, index: ~_is_near(at, F.get("cues", index + step)))
 
     def between(firsts: Column, lasts: Column) -> Column:
-        return F.zip_with(firsts, lasts, lambda first, last: F.array_join(F.slice("fragments", first, last - first + 1), " "))
+        stretches = F.zip_with(firsts, lasts, lambda first, last: F.slice("fragments", first, last - first + 1))
+        return F.transform(stretches, lambda stretch: F.array_join(stretch, " "))
 
     passages = F.array_union(between(run_ends(-1), run_ends(1)), between(F.col("cues"), F.col("cues")))
     return computed_once(fragments.withColumn("cues", cues)).select("content", F.explode(passages).alias("text"))
 
 
+def _is_near(cue: Column, other: Column) -> Column:
+    return other.isNotNull() & (F.abs(other - cue) <= _MAX_GAP + 1)
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in a text: its lower-cased words and pairs of adjacent words."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))

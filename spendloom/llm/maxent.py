@@ -116,7 +116,9 @@ class MaxEnt:
         odds *= self._priors.take(node, axis=0)
         return odds, odds @ np.ones(WIDTH, np.float32)
 
-    def _step(self, weights: np.ndarray, uses: np.ndarray, rows: np.ndarray, node: np.ndarray, outcome: np.ndarray) -> None:
+    def _step(
+        self, weights: np.ndarray, uses: np.ndarray, rows: np.ndarray, node: np.ndarray, outcome: np.ndarray
+    ) -> None:
         gradient, total = self._odds(weights, rows, node)
         gradient *= -1 / total[:, None]
         gradient.ravel()[outcome] += 1

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom import settings
 from spendloom.functions.columns import ColumnOrName, column, or_zero
 from spendloom.llm.columns import pack, unpack
 from spendloom.scaling.groups import OrderedGroups
@@ -30,7 +31,7 @@ class Mix:
     _spans: DataFrame
 
     def documents(self) -> DataFrame:
-        """The documents with ``size``, ``source_size``, ``target`` and ``taken``: their words in the mix, with repeats."""
+        """The documents with ``size``, ``source_size``, ``target`` and the words ``taken``, repeats included."""
         taken = Lookup(self._spans.groupBy("number").agg(F.sum("n_words").alias("taken")))
         docs = self.sources.join(taken.join(self._docs, ["number"], "left"), ["source"], null_safe=True)
         return unpack(docs.withColumn("taken", or_zero("taken")), "size", "source_size", "target", "taken")
@@ -78,8 +79,10 @@ def mix_sources(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], *, source: str = "source") -> DataFrame:
     """Each ``source`` with a ``weight``: those of the cycle over and over, in code point order with null last."""
-    ranked = _with_running_sums(docs.select(F.col(source).alias("source")).distinct(), [F.asc_nulls_last("source")], rank=F.lit(1))
-    return ranked.select("source", F.get(F.lit(list(cycle)), ((F.col("rank") - 1) % len(cycle)).cast("int")).alias("weight"))
+    sources = docs.select(F.col(source).alias("source")).distinct()
+    ranked = _with_running_sums(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
+    turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
@@ -111,7 +114,7 @@ def _slots(sources: DataFrame) -> DataFrame:
     start, last = F.col("stop") - F.col("blocks"), F.col("stop") - 1
     points = (
         owning.withColumn("first", F.explode(F.sequence(start, last, F.lit(_POINTS_PER_ROW))))
-        .repartition("first")
+        .repartition(settings.shuffle_partitions(sources.sparkSession), "first")
         .withColumn("point", F.explode(F.sequence("first", F.least(F.col("first") + _POINTS_PER_ROW - 1, last))))
     )
     return points.select(

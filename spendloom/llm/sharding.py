@@ -105,7 +105,9 @@ def _overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Deal the rows of each bucket, however many, into shards of as many rows as are sure to fit."""
     order = {"content": F.xxhash64(F.col("row").cast("string")), "number": F.monotonically_increasing_id()}
     buckets = OrderedGroups(["hash"], list(order))
-    counted = buckets.with_running_sums(buckets.slice_all(rows.withColumns(order)), place=F.lit(1))
+    # The numbers are stored before rows are dealt by them, as a task that is run again might number otherwise.
+    numbered = scratch_table(rows.withColumns(order))
+    counted = buckets.with_running_sums(buckets.slice_all(numbered), place=F.lit(1))
     capacity = F.greatest(F.floor(max_bytes / F.col("bucket.longest")), F.lit(1))
     named = counted.withColumn("shard", F.concat_ws("-", "shard", F.ceil(F.col("place") / capacity)))
     return named.drop(*order, SLICE, "place")

@@ -42,9 +42,8 @@ CLASHING_NAMES = """
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Random words, in lines of twelve."""
     rng = random.Random(seed)
-    return "".join(
-        "".join(rng.choices(letters, k=rng.randint(3, 9))) + (" " if (place + 1) % 12 else ".\n") for place in range(words)
-    ).strip()
+    drawn = ("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(words))
+    return "".join(word + (" " if place % 12 else ".\n") for place, word in enumerate(drawn, 1)).strip()
 
 
 def texts_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -42,7 +42,8 @@ def streamed(vocabulary: Vocabulary, text: str, chunk: int) -> tuple[list[int],
 
 def toy_vocabulary(pairs: list[tuple[bytes, bytes]]) -> Vocabulary:
     tokens = [bytes([byte]) for byte in range(256)] + [left + right for left, right in pairs]
-    return Vocabulary(tokens, [tuple(map(tokens.index, (left, right, left + right))) for left, right in pairs], {}, ".+")
+    merges = [tuple(map(tokens.index, (left, right, left + right))) for left, right in pairs]
+    return Vocabulary(tokens, merges, {}, ".+")
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -60,7 +61,7 @@ def test_an_endless_piece_is_encoded_in_bounded_memory(vocabulary, library, lett
 
 
 def test_the_lookahead_covers_a_chain_of_merges_that_the_last_byte_overturns():
-    chain = toy_vocabulary([(bytes([letter]), bytes([letter + 1])) for letter in reversed(b"abcdefghijklmnopqrstuvwxy")])
+    chain = toy_vocabulary([(bytes([letter - 1]), bytes([letter])) for letter in range(ord("z"), ord("a"), -1)])
     assert chain.lookahead == 25
     for text in ("abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxy"):
         assert streamed(chain, text * 3, 1)[0] == chain.merge(text.encode() * 3)

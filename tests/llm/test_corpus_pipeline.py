@@ -27,7 +27,8 @@ QUERIES = [
 def test_each_stage_drops_what_it_is_there_for_and_keeps_the_columns(spark, tmp_path):
     alphabets = {"north": "aeiktnsl", "south": "ouñrmbdg"}
     clean = [(own, prose(own, 60, alphabets[lang]), lang, "web") for own, lang in enumerate([*alphabets] * 90)]
-    clean += [(500, prose(500, 20_000, alphabets["north"]), None, "web"), (None, prose(501, 60, alphabets["south"]), None, None)]
+    clean.append((500, prose(500, 20_000, alphabets["north"]), None, "web"))
+    clean.append((None, prose(501, 60, alphabets["south"]), None, None))
     junk = [(200, None, "north", "web"), (201, "", None, None), (202, clean[0][1].replace(" ", "### "), "north", "web")]
     figures = [(300, prose(300, 60, "0123456789"), "north", "web")]
     copies = [clean[0], (400, *clean[1][1:]), (401, f"{clean[2][1]} kite", "north", "books")]
@@ -46,7 +47,8 @@ def test_each_stage_drops_what_it_is_there_for_and_keeps_the_columns(spark, tmp_
     assert filtered == [Counter(clean + figures + copies), Counter(clean + copies), Counter(clean)]
     assert mixed.pop(clean[-1]) == 3 and mixed < Counter(clean) and len(mixed) > 170
     tokens = tokenize(spark, docs, data_dir).collect()
-    assert len(tokens) == len(mixed) + 3 and all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
+    assert len(tokens) == len(mixed) + 3
+    assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

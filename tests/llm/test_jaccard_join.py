@@ -54,7 +54,7 @@ def test_links_and_components_match_comparing_all_pairs(spark, request, threshol
     sets = [shingles(text, width) for text in texts]
     join = JaccardJoin(texts_of(spark, texts), threshold=float(threshold), width=width, block_bytes=2000)
     assert_rows(join.pairs(), [(*pair, value) for pair, value in links_by_hand(sets, threshold).items()])
-    assert_rows(join.components().drop("text"), components_by_hand(sets, threshold))
+    assert_rows(join.components().drop("text", "first_id"), components_by_hand(sets, threshold))
 
 
 def test_odd_and_long_texts_and_a_tie_with_the_threshold(spark):
@@ -68,7 +68,8 @@ def test_odd_and_long_texts_and_a_tie_with_the_threshold(spark):
 
 def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (5, other), (None, "alone"), (8, ""), (8, ""), (9, None)]
+    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (5, other), (None, "alone")]
+    rows += [(8, ""), (8, ""), (9, None)]
     staying = JaccardJoin(frame(spark, rows, "doc_id long, text string")).deduplicated()
     assert_rows(staying, [(5, text), (5, other), (None, "alone"), (8, ""), (8, ""), (9, None)])
 
@@ -83,7 +84,7 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monke
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
     result = JaccardJoin(texts_of(spark, family + family[:1] * 300)).components()
-    assert_rows(result.groupBy("component_id").count(), [(0, 900)])
+    assert_rows(result.select("component_id", "first_id"), [(0, own if own < 600 else 0) for own in range(900)])
     assert sum(compared) <= 4 * len(family)
 
 
@@ -91,4 +92,4 @@ def test_realistic_documents(spark, medium_dir):
     docs = sorted(stored_rows(medium_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected = components_by_hand([shingles(doc["text"]) for doc in docs])
     named = [(docs[number]["doc_id"], size, docs[name]["doc_id"]) for number, size, name in expected]
-    assert_rows(queries.near_duplicate_texts(spark, medium_dir), named)
+    assert_rows(queries.near_duplicate_texts(spark, medium_dir).drop("first_id"), named)

@@ -62,5 +62,6 @@ def test_without_labels_every_text_is_undetermined(spark):
 def test_realistic_held_out_documents_are_recognised(spark, medium_dir):
     docs = stored_rows(medium_dir, "documents")
     truth = {doc["doc_id"]: doc["lang"] for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2}
-    found = {row.doc_id: row.lang_pred for row in queries.document_languages(spark, medium_dir).collect() if row.held_out}
+    held_out = queries.document_languages(spark, medium_dir).where("held_out")
+    found = dict(held_out.select("doc_id", "lang_pred").collect())
     assert found.keys() == truth.keys() and len(found.items() & truth.items()) > 0.98 * len(truth)

@@ -20,7 +20,8 @@ BASE_COLUMNS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "ba
 
 def frequency_scores(docs: list[dict]) -> list[tuple]:
     with duckdb.connect() as database:
-        return database.register("documents", pa.Table.from_pylist(docs)).sql(queries_sql.TOKEN_FREQUENCY_SCORES).fetchall()
+        database.register("documents", pa.Table.from_pylist(docs))
+        return database.sql(queries_sql.TOKEN_FREQUENCY_SCORES).fetchall()
 
 
 def trained_on(texts: list[str]) -> MaxEnt:
@@ -53,8 +54,9 @@ def test_counts_are_exact_for_odd_long_and_repeated_texts_when_most_words_are_ra
     texts = [*ODD_TEXTS, prose(1, 20_000, "abc"), prose(2, 50), prose(2, 50), *ODD_TEXTS[:5], prose(3, 500, "abcd")]
     docs = texts_of(spark, texts)
     model = train_language_model(docs.where("doc_id < 14"), common_words=20, table_bits=10)
-    rows = sorted(collect_unclashed(score_texts(with_clashes(docs.union(docs), "score"), model)), key=lambda row: row.doc_id)
-    expected = frequency_scores([{"doc_id": own, "text": text, "held_out": own >= 14} for own, text in enumerate(texts)])
+    scored = score_texts(with_clashes(docs.union(docs), "score"), model)
+    rows = sorted(collect_unclashed(scored), key=lambda row: row.doc_id)
+    expected = frequency_scores([dict(doc_id=own, text=text, held_out=own >= 14) for own, text in enumerate(texts)])
     assert len(rows) == 2 * len(texts) and len(model.common_counts) <= 20
     for row, (doc_id, _, *figures) in zip(rows, sorted(expected * 2)):
         assert [row.n_tokens, row.n_known, model.train_tokens, row.base_score] == pytest.approx(figures, rel=1e-9)
@@ -67,7 +69,8 @@ def test_a_model_of_no_documents_still_gives_finite_scores(spark):
 
 
 def test_realistic_held_out_documents_are_likelier_than_by_frequencies_alone(spark, medium_dir):
-    docs = [doc | {"held_out": zlib.crc32(b"%d" % doc["doc_id"]) % 10 == 0} for doc in stored_rows(medium_dir, "documents")]
+    docs = stored_rows(medium_dir, "documents")
+    docs = [doc | {"held_out": zlib.crc32(b"%d" % doc["doc_id"]) % 10 == 0} for doc in docs]
     result = queries.language_model_scores(spark, medium_dir)
     assert_rows(result.select(*BASE_COLUMNS), frequency_scores(docs))
     held_out = result.where("held_out").toPandas()

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from spendloom.llm.license_templates import RESERVED, TEMPLATES
+from spendloom.llm.license_templates import TEMPLATES
 from spendloom.llm.licenses import scan_licenses
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -19,7 +19,8 @@ MIT, GPL = "Released under the MIT License.", "This work is licensed under the G
 
 def test_every_template_is_recognised_as_a_comment_and_notices_anywhere_in_a_text(spark):
     def commented(text: str) -> str:
-        return "".join(f"# {line}\n" for line in f"Copyright 2024 Acme Ltd. All rights reserved.\n\n{text}".splitlines())
+        lines = ["Copyright 2024 Acme Ltd. All rights reserved.", "", *text.splitlines()]
+        return "".join(f"# {line}\n" for line in lines)
 
     declared = {commented(text) + prose(1, 100): name for name, text in TEMPLATES}
     declared |= {
@@ -56,7 +57,8 @@ def test_the_nearest_licence_file_is_inherited(spark, any_size):
 
 
 def test_similarity_is_the_tf_idf_cosine_and_a_tie_goes_to_the_first_name(spark):
-    templates = [("twin", "license to use use freely"), ("first", "license to use use freely"), ("other", "license to look")]
+    wording = "license to use use freely"
+    templates = [("twin", wording), ("first", wording), ("other", "license to look")]
 
     def terms(text: str) -> Counter:
         words = re.findall(r"\w+", text)
@@ -64,7 +66,8 @@ def test_similarity_is_the_tf_idf_cosine_and_a_tie_goes_to_the_first_name(spark)
 
     def vector(text: str) -> dict:
         holders = Counter(term for _, wording in templates for term in terms(wording))
-        weights = {term: (1 + math.log(n)) * (1 + math.log(3 / holders.get(term, 3))) for term, n in terms(text).items()}
+        idf = {term: 1 + math.log(len(templates) / count) for term, count in holders.items()}
+        weights = {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     text = "a license to use freely"

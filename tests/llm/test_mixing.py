@@ -59,7 +59,8 @@ def test_the_schedule_follows_the_sequence_and_reruns_agree(spark):
 
     owners = "a" * 21 + "b" * 42 + "c" * 63
     points = (int(f"{index:07b}"[::-1], 2) for index in range(128))
-    assert sorted({(span.slot, span.source) for span in spans}) == list(enumerate(owners[at] for at in points if at < 126))
+    turns = [owners[point] for point in points if point < len(owners)]
+    assert sorted({(span.slot, span.source) for span in spans}) == list(enumerate(turns))
     filled = [(span.slot, span.block_offset + word) for span in spans for word in range(span.n_words)]
     assert sorted(filled) == [(slot, offset) for slot in range(126) for offset in range(10)]
     assert all(0 <= span.first_word < span.first_word + span.n_words <= span.length for span in spans)
@@ -67,14 +68,16 @@ def test_the_schedule_follows_the_sequence_and_reruns_agree(spark):
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     sources = ["", "B", "a", "￿", "😀", None]
-    assert_rows(cyclic_weights(frame(spark, zip(sources * 2), "source string"), (1, 2, 3, 4)), zip(sources, cycle((1, 2, 3, 4))))
+    weights = cyclic_weights(frame(spark, zip(sources * 2), "source string"), (1, 2, 3, 4))
+    assert_rows(weights, zip(sources, (1, 2, 3, 4, 1, 2)))
 
 
 def test_only_ascii_white_space_separates_words(spark):
-    assert_rows(texts_of(spark, ODD_TEXTS).select(word_count("text")), [(len((text or "").encode().split()),) for text in ODD_TEXTS])
+    counts = texts_of(spark, ODD_TEXTS).select(word_count("text"))
+    assert_rows(counts, [(len((text or "").encode().split()),) for text in ODD_TEXTS])
 
 
 def test_realistic_documents(spark, small_dir):
     docs, rows = stored_rows(small_dir, "documents"), queries.source_mix(spark, small_dir).collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((doc["doc_id"], len(doc["text"].split())) for doc in docs)
+    assert sorted(row[:2] for row in rows) == sorted((doc["doc_id"], len(doc["text"].split())) for doc in docs)
     assert_mixed(rows, dict(zip(sorted({doc["source"] for doc in docs}), cycle((1, 2, 3)))))

@@ -39,7 +39,8 @@ def test_cutoffs_exceed_the_risk_no_more_often_than_promised_although_stricter_o
 
 
 def test_each_stratum_gets_its_own_cutoff_and_small_ones_share_one(spark, any_size):
-    kinds = [("code", 1, 9, 120), ("code", 0, 21, 20), (None, 1, 0, 120), (None, 0, 9, 20), ("a", 1, 0, 60), ("b", 1, 0, 60)]
+    kinds = [("code", 1, 9, 120), ("code", 0, 21, 20), (None, 1, 0, 120), (None, 0, 9, 20)]
+    kinds += [("a", 1, 0, 60), ("b", 1, 0, 60)]
     rows = [(lang, label, symbols) for lang, label, symbols, count in kinds for _ in range(count)] + [("new", None, 9)]
     docs = [(own, prose(own, 30) + "#" * symbols, lang, None) for own, (lang, _, symbols) in enumerate(rows)]
     labels = [(own, label) for own, (_, label, _) in enumerate(rows)] + [(0, 1), (0, 0), (None, 1)]
@@ -47,7 +48,7 @@ def test_each_stratum_gets_its_own_cutoff_and_small_ones_share_one(spark, any_si
     cutoffs = calibrate(docs, frame(spark, labels, SCHEMAS["labels"]))
     assert_rows(
         cutoffs.strata.table.drop("p_value"),
-        [("code", False, 2 ** (13 / 8), 120, 0), (None, False, 1, 120, 0), ("a", True, 1, 120, 0), ("b", True, 1, 120, 0)],
+        [(*own, 120, 0) for own in (("code", False, 2 ** (13 / 8)), (None, False, 1), ("a", True, 1), ("b", True, 1))],
     )
     verdicts = [(own, None if label else "symbols") for own, (_, label, _) in enumerate(rows)]
     assert_rows(apply_rules(docs, cutoffs).select("doc_id", "failed_rule"), verdicts)
@@ -56,7 +57,8 @@ def test_each_stratum_gets_its_own_cutoff_and_small_ones_share_one(spark, any_si
 def test_without_labels_only_the_base_rules_judge_odd_long_and_repeated_texts(spark):
     run = prose(1, 9)
     at_the_limit, above_it = (f"{run} {prose(2, words)} {run}" for words in (42, 41))
-    texts = [at_the_limit, above_it, prose(3, 20) + "#" * 500, prose(3, 19), "a\n\n \na\n \na\r\na", "ha " * 9, prose(4, 20_000)]
+    texts = [at_the_limit, above_it, prose(3, 20) + "#" * 500, prose(3, 19)]
+    texts += ["a\n\n \na\n \na\r\na", "ha " * 9, prose(4, 20_000)]
     docs = frame(spark, [(own, text, None, None) for own, text in enumerate(texts + ODD_TEXTS)], SCHEMAS["documents"])
     cutoffs = calibrate(docs, frame(spark, [], SCHEMAS["labels"]))
     rows = collect_unclashed(apply_rules(with_clashes(docs.union(docs), "kept", "n_words"), cutoffs))

@@ -23,7 +23,8 @@ def test_only_oversized_buckets_split_however_deep_that_goes(spark, any_size):
     texts = [*ODD_TEXTS, *("é" * (400 if number % 4 == 0 else number % 9) for number in range(400))]
     docs = texts_of(spark, texts)
     hashes = docs.select("doc_id", F.xxhash64("doc_id", "text")).collect()
-    expected = split_by_hand([(own, f"{value % 2**64:064b}", len((texts[own] or "").encode())) for own, value in hashes], 1000)
+    sizes = [len((text or "").encode()) for text in texts]
+    expected = split_by_hand([(own, f"{value % 2**64:064b}", sizes[own]) for own, value in hashes], 1000)
     rows = collect_unclashed(assign_shards(with_clashes(docs, "shard", "depth"), 1000))
     assert sorted((row.doc_id, row.n_bytes, row.shard, row.depth) for row in rows) == sorted(expected)
     assert max(row.depth for row in rows) > 12
