@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 were given. Every stage's result is written as Parquet and read again, so a lost executor costs one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from spendloom.llm.jaccard_join import JaccardJoin
 from spendloom.llm.queries import SOURCE_WEIGHTS, standard_vocabulary
 from spendloom.llm.tables import read_corpus_table
 from spendloom.scaling.scratch import scratch_table
+from spendloom.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -30,11 +33,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are clearly in one of the languages that ``lang`` names, whatever their own label.
 
-    Null texts and those without a letter go. If no document has a label, no language is known and all go.
+    Null texts and those without a letter go. If no document has a label, nothing can be learned and the rest stay.
     """
     rows = _beside(docs, "text", "lang")
-    identified = language_id.identify_languages(rows, language_id.fit_classifier(rows))
-    return unpack(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    classifier = language_id.fit_classifier(rows)
+    if classifier.languages == (language_id.UNDETERMINED,):
+        return unpack(rows.where(language_id.has_letter("text")))
+    return unpack(language_id.identify_languages(rows, classifier).where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,3 +93,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns for an operator to work on, beside the documents, where its results cannot replace any."""
     return pack(docs, **{name: F.col(name) for name in names})
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
