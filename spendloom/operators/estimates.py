@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
 from spendloom.functions.dates import month_start, year_month
-from spendloom.functions.money import WIDE_INTEGER, cents_as_double, total_cents
+from spendloom.functions.money import cents_as_double, total_cents
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, RESOURCE
 
@@ -65,24 +65,24 @@ def cost_weighted_sample(costs: DataFrame, size: int = 1000, seed: int = 0) -> D
     charge = (*CHARGE_KEY, "cost")
     fingerprint = F.xxhash64(*charge, F.lit(seed))
     draw = F.pmod(F.xxhash64(fingerprint), F.lit(_UNIFORM_STEPS)) / _UNIFORM_STEPS
-    charges, categories = costs.where(F.col("cost") > 0).select(*charge, draw.alias("draw")), None
-    for sieve in range(2):
-        charges = charges.withColumn("bucket", F.pmod(F.xxhash64(fingerprint, F.lit(sieve)), size * _BUCKETS_PER_DRAW))
-        in_bucket = total_cents().cast("double").alias("bucket_cents")
-        buckets = Lookup(charges.groupBy("resource_category", "bucket").agg(in_bucket))
-        if categories is None:
-            in_category = F.sum(F.col("bucket_cents").cast(WIDE_INTEGER)).cast("double").alias("category_cents")
-            categories = Lookup(buckets.table.groupBy("resource_category").agg(in_category))
-            charges = categories.join(charges, ["resource_category"], null_safe=True)
-        charges = (
-            buckets.join(charges, ["resource_category", "bucket"], null_safe=True)
-            .where(F.col("draw") <= F.col("bucket_cents") * float(size) / F.col("category_cents"))
-            .drop("bucket_cents")
-        )
+
+    def with_bucket_totals(rows: DataFrame, sieve: int) -> tuple[DataFrame, DataFrame]:
+        bucket = F.pmod(F.xxhash64(fingerprint, F.lit(sieve)), size * _BUCKETS_PER_DRAW)
+        rows, keys = rows.drop("bucket_cents").withColumn("bucket", bucket), ["resource_category", "bucket"]
+        totals = Lookup(rows.groupBy(*keys).agg(total_cents().alias("bucket_cents")))
+        return totals.join(rows, keys, null_safe=True), totals.table
+
+    charges, buckets = with_bucket_totals(costs.where(F.col("cost") > 0).select(*charge, draw.alias("draw")), 0)
+    categories = Lookup(buckets.groupBy("resource_category").agg(F.sum("bucket_cents").alias("category_cents")))
+    stands_a_chance = F.col("draw") <= F.col("bucket_cents") * float(size) / F.col("category_cents")
+    sifted = categories.join(charges, ["resource_category"], null_safe=True).where(stands_a_chance)
+    charges, _ = with_bucket_totals(sifted, 1)
+
     probability = F.least(F.lit(1.0), cents_as_double() * float(size) / F.col("category_cents"))
     taken = F.ceil(F.col("count") * F.col("probability") - F.col("draw")).cast("int")
     return (
-        charges.groupBy(*charge, "draw", probability.alias("probability"))
+        charges.where(stands_a_chance)
+        .groupBy(*charge, "draw", probability.alias("probability"))
         .count()
         .select(*charge, F.explode(F.array_repeat("probability", taken)).alias("probability"))
     )
