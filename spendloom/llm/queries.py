@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm import bpe, html_extraction, language_id, language_model, mixing, quality, sharding
 from spendloom.llm.bpe_transducer import Vocabulary
-from spendloom.llm.columns import fold, word_count
+from spendloom.llm.columns import fold, names_except, word_count
 from spendloom.llm.embedding_dedup import EmbeddingLinks
 from spendloom.llm.jaccard_join import JaccardJoin
 from spendloom.llm.tables import read_corpus_table
@@ -84,7 +84,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals and verdict, under cutoffs that the labels certify for its language."""
     docs = _texts(spark, data_dir, "lang")
     cutoffs = quality.calibrate(docs, read_corpus_table(spark, data_dir, "labels"))
-    return quality.apply_rules(docs, cutoffs).drop("text", "lang")
+    judged = quality.apply_rules(docs, cutoffs).drop("text", "lang")
+    leading = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select(*leading, *names_except(judged, leading))
 
 
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
