@@ -112,9 +112,14 @@ def has_letter(text: str) -> Column:
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     """Each language's distinct texts with the lowest hashes, numbered in ``place``. Only those are shuffled."""
     usable = labelled.where(F.isnotnull("lang") & has_letter("text")).withColumn("draw", F.xxhash64("text"))
-    drawn = Lookup(top_rows(usable.select("lang", "draw").distinct(), limit, [F.col("draw")], ["lang"]))
-    if drawn.table.where(F.col("place") == 1).count() > MAX_LANGUAGES:
+    draws = scratch_table(usable.select("lang", "draw").distinct())
+    languages = Lookup(draws.groupBy("lang").count())
+    if languages.rows > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    # Hashes are spread evenly, so each tells its own rank closely enough to keep nearly all out of the ranking.
+    likely_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    contenders = languages.join(draws, ["lang"]).where(likely_rank <= limit + 6 * limit**0.5 + 20).drop("count")
+    drawn = Lookup(top_rows(contenders, limit, [F.col("draw")], ["lang"]))
     texts = drawn.join(usable, ["lang", "draw"]).distinct()
     return scratch_table(texts.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "draw"))
 
