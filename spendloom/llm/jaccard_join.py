@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import or_zero
 from spendloom.llm.columns import fingerprint, pack, unpack
 from spendloom.llm.shingle_blocks import Block, corpus_totals, distinct_texts
-from spendloom.llm.tasks import linked_components
+from spendloom.llm.tasks import linked_components, prefer_small_batches
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import scratch_table
 
@@ -181,6 +181,7 @@ def _prefixes(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int
         for batch in batches:
             yield from distinct_texts(pa.table(batch)).to_batches(max_chunksize=1000)
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select("fingerprint", F.col("id").alias("first_id"), "text")
     block = F.pmod(F.xxhash64("fingerprint"), count)
     blocks = texts.mapInArrow(without_copies, texts.schema).withColumn("block", block)

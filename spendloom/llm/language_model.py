@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from spendloom.scaling.scratch import scratch_table
 
 SMOOTHING = 0.1
 
+_SLICES_PER_TALLY = 32
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -102,9 +105,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, text: str = "text", ke
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.concatenate([token_keys(texts)[0] for texts in text_slices(batch["text"])])
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["token", "count"])
+    slices = (texts for batch in batches for texts in text_slices(batch["text"]))
+    while keys := [token_keys(texts)[0] for texts in islice(slices, _SLICES_PER_TALLY)]:
+        yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["token", "count"])
 
 
 def _commonest(counts: DataFrame, limit: int) -> pd.Series:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,14 +13,26 @@ from spendloom.llm.arrays import SLICE_BYTES, smallest_reachable, text_slices
 from spendloom.llm.columns import names_except, quoted
 from spendloom.scaling.components import connected_components
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STRIPE = 2**16
 _FAN_IN = 256
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MB at a time, unless the session has a setting of its own.
+
+    Spark's default suits short rows. With documents, the JVM and each worker would hold several copies of a
+    batch of tens of megabytes, outside the heap, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def with_text_results(
     rows: DataFrame, text: str, work: Callable[[pa.Array], Mapping], fields: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns declared in ``fields``, which ``work`` computes by name for a slice of non-null texts."""
+    prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -55,6 +67,7 @@ def summed_over_tasks(
             total = sum((np.frombuffer(values.as_buffer(), dtype) for values in batch["values"]), total)
         yield pa.record_batch({"start": start, "values": [total.astype(dtype).tobytes()]})
 
+    prefer_small_batches(rows.sparkSession)
     schema = "start long, values binary"
     partials = rows.mapInArrow(stripes, schema).withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
     branches = partials.groupBy("start", "branch").applyInArrow(add_up, schema)
