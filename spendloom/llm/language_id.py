@@ -72,12 +72,13 @@ def fit_classifier(
 
     examples = _with_excerpts(sample)
     chosen = examples.orderBy("place", F.desc("excerpt"), "lang").limit(max(landmarks, len(languages)))
-    basis = Passages(chosen.select(F.left("text", F.lit(PASSAGE_CHARS // 2))).toArrow().column(0)).vectors().T
-    count, known = basis.shape[1], np.array(languages, object)
+    # A landmark is one passage. Tasks are sent the landmarks as text, which is far smaller than their vectors.
+    landmark_texts = chosen.select(F.left("text", F.lit(PASSAGE_CHARS // 2))).toArrow().column(0)
+    count, known = len(landmark_texts), np.array(languages, object)
     shape = (count, count + len(languages))
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(shape)
+        basis, sums = Passages(landmark_texts).vectors().T, np.zeros(shape)
         for batch in batches:
             labels = batch["lang"].to_numpy(zero_copy_only=False)
             for texts in text_slices(batch["text"]):
@@ -88,6 +89,7 @@ def fit_classifier(
         return sums
 
     sums = summed_over_tasks(examples.select("lang", "text"), normal_equations, shape, np.float64)
+    basis = Passages(landmark_texts).vectors().T
     # The small diagonal keeps the system solvable when landmarks coincide.
     penalty = ridge * (basis.T @ basis + 1e-3 * np.eye(count))
     coefficients = np.linalg.solve(sums[:, :count] + penalty, sums[:, count:])

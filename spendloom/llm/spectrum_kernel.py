@@ -7,6 +7,7 @@ kernels of many passages are one matrix product.
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +44,14 @@ class Passages:
 
     def vectors(self) -> np.ndarray:
         """A row of unit length for each passage. The product of two rows is their kernel."""
-        return np.vstack([presence / np.sqrt(presence.sum(axis=1, keepdims=True)) for presence in self._presence()])
+        vectors = np.empty((len(self.text_of), COLUMNS), np.float32)
+        for first, presence in zip(count(0, _BATCH_PASSAGES), self._presence()):
+            vectors[first : first + _BATCH_PASSAGES] = presence / _lengths(presence)
+        return vectors
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of :meth:`vectors` and a matrix, made a few passages at a time."""
-        with_counter = np.column_stack([matrix, np.ones(COLUMNS, np.float32)])
-        products = np.vstack([presence @ with_counter for presence in self._presence()])
-        return products[:, :-1] / np.sqrt(products[:, -1:])
+        return np.vstack([presence @ matrix / _lengths(presence) for presence in self._presence()])
 
     def _presence(self) -> Iterator[np.ndarray]:
         for first in range(0, len(self.text_of), _BATCH_PASSAGES):
@@ -66,6 +68,10 @@ class Passages:
             yield presence
 
 
+def _lengths(presence: np.ndarray) -> np.ndarray:
+    return np.sqrt(presence @ np.ones((COLUMNS, 1), np.float32))
+
+
 def _normalized(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The normal form of each code point, and whether it is a letter."""
     codes = codes.astype(np.intp)
