@@ -19,9 +19,9 @@ _BLOCK = 256
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """The non-zero rows at length 1, also where their squares would overflow or vanish."""
+    """The non-zero rows at length 1 in double precision, also where their squares would overflow or vanish."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    scaled = np.ldexp(vectors, -exponents)
+    scaled = np.ldexp(vectors.astype(float), -exponents)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
@@ -62,16 +62,17 @@ class CoverTree:
             nodes.extend(children)
         return cls(points, *map(np.array, zip(*rows)))
 
-    def to_bytes(self) -> bytes:
-        """The tree as one value of a table."""
+    def to_bytes(self, vectors: np.ndarray) -> bytes:
+        """The tree as one value of a table. The vectors that its points come from often take half their room."""
         buffer = io.BytesIO()
-        np.savez(buffer, **vars(self))
+        np.savez(buffer, **vars(self) | {"points": vectors})
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "CoverTree":
         """The tree that :meth:`to_bytes` wrote."""
-        return cls(**np.load(io.BytesIO(data)))
+        arrays = dict(np.load(io.BytesIO(data)))
+        return cls(unit_vectors(arrays.pop("points")), **arrays)
 
     def children(self, node: int) -> np.ndarray:
         """The nodes directly below this one."""

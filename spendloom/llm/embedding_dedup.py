@@ -1,36 +1,37 @@
 """Exact near-duplicate detection among embeddings, by the dual traversal of a tree of nested balls.
 
 The top of the tree is a set of tables. Its nodes are split around centres until each fits a task, and are paired
-level by level through joins on their parents. Below each of those *cells* hangs a cover tree with halving radii,
-and a task traverses the trees of two cells. At every level, a pair of nodes is dropped if their covering radii
-show that no points below them are close enough.
+level by level through joins on their parents. Below each of those *cells* hangs a cover tree with halving radii.
+Neighbouring cells travel together as a *bundle*, and a task traverses the pairs of trees between two bundles. At
+every level, a pair of nodes is dropped if their covering radii show that no points below them are close enough.
 
 How much that saves depends on the data. Where vectors fill many dimensions evenly, no radius is small enough, and
 the traversal comes down to matrix products of all cells: still exact and in bounded memory, but quadratic.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import or_zero, stack
-from spendloom.llm.arrays import scrambled, smallest_reachable
+from spendloom.llm.arrays import bounds_of, scrambled, smallest_reachable
 from spendloom.llm.columns import pack, unpack
 from spendloom.llm.cover_tree import DISTANCE_SLACK, CoverTree, close_pairs, distance_at, unit_vectors
-from spendloom.llm.tasks import linked_components
-from spendloom.scaling.groups import top_rows
+from spendloom.llm.tasks import linked_components, prefer_small_batches
+from spendloom.scaling.groups import OrderedGroups, top_rows
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import scratch_table
 
 _MAX_CHILDREN = 256
 _ROWS_PER_SPLIT = 2**14
 _PENDING_LINKS = 2**18
-_POINT_FIELDS = "point long, first_id long, copies long, vector array<double>"
+_POINT_COLUMNS = ("point", "first_id", "copies", "vector")
 
 
 class EmbeddingLinks:
@@ -38,8 +39,8 @@ class EmbeddingLinks:
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither
     do vectors of different lengths. A cosine on the threshold links. Every row is a vector of its own, so a
-    repeated row links with its copy; ids only name the results, and null ids are passed over in that. A task
-    holds at most twice ``cell_points`` distinct vectors.
+    repeated row links with its copy; ids only name the results, and null ids are passed over in that. A cell
+    has at most ``cell_points`` distinct vectors, and a task holds two bundles of about ``bundle_bytes``.
     """
 
     def __init__(
@@ -50,8 +51,10 @@ class EmbeddingLinks:
         key: str = "vec_id",
         embedding: str = "embedding",
         cell_points: int = 8192,
+        bundle_bytes: int = 32 * 2**20,
     ):
-        vector = F.col(embedding).cast("array<double>")
+        ((_, given_type),) = rows.select(embedding).dtypes
+        vector = F.col(embedding).cast(given_type if given_type == "array<float>" else "array<double>")
         usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
         self._min_cosine = min_cosine
         self._rows = pack(rows, id=F.col(key).cast("long"), vector=F.when(usable, vector))
@@ -61,9 +64,10 @@ class EmbeddingLinks:
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
             .select(F.monotonically_increasing_id().alias("point"), "first_id", "copies", "vector")
         )
-        cells, self._cell_pairs = _descend(self._points, cell_points, float(distance_at(min_cosine)))
+        cells, cell_pairs = _descend(self._points, cell_points, float(distance_at(min_cosine)))
         fields = "node string, tree binary, points array<long>, first_ids array<long>, copies array<long>"
         self._trees = scratch_table(cells.groupBy("node").applyInArrow(_plant, fields))
+        self._visits = _visits(cell_pairs, _bundles(self._trees, bundle_bytes))
 
     def components(self) -> DataFrame:
         """The rows with ``n_links``, ``component_id`` (the smallest id that their links lead to) and ``kept``.
@@ -77,13 +81,14 @@ class EmbeddingLinks:
         linked = scratch_table(self._points.select("point", "first_id").join(components, "point").join(links, "point"))
         names = Lookup(linked.groupBy("component").agg(F.min("first_id").alias("name")))
         points = self._points.join(names.join(linked, ["component"]).drop("first_id"), "point", "left").select(
-            "vector",
+            _fingerprint("vector").alias("fingerprint"),
             "first_id",
             (or_zero("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("name", "first_id").alias("component_id"),
         )
         rows = (
-            self._rows.join(points, "vector", "left")
+            Lookup(points)
+            .join(self._rows.withColumn("fingerprint", _fingerprint("vector")), ["fingerprint"], "left")
             .withColumns({"n_links": or_zero("n_links"), "component_id": F.coalesce("component_id", "id")})
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
         )
@@ -100,8 +105,33 @@ class EmbeddingLinks:
         def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from report(pa.Table.from_batches(batches))
 
-        sides = self._cell_pairs.withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
-        return sides.join(self._trees, "node").groupBy("a", "b").applyInArrow(traverse, fields)
+        prefer_small_batches(self._trees.sparkSession)
+        return self._visits.join(self._trees, ["node"]).groupBy("bundle_a", "bundle_b").applyInArrow(traverse, fields)
+
+
+def _fingerprint(vector: str) -> Column:
+    """128 bits by which a row finds the result of its vector, so that the vector need not be shuffled again."""
+    return F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
+
+
+def _bundles(trees: DataFrame, bundle_bytes: int) -> Lookup:
+    """The ``bundle`` of each cell's ``node``. Bundles are smaller where their pairs would leave cores idle."""
+    along_paths = OrderedGroups([], ["node"])
+    sizes = along_paths.slice_all(trees.select("node", F.length("tree").alias("bytes")))
+    (total,) = sizes.agg(or_zero(F.sum("bytes"))).first()
+    fewest = math.ceil(math.sqrt(2 * trees.sparkSession.sparkContext.defaultParallelism))
+    bundle = F.floor((F.col("end") - F.col("bytes") / 2) / max(min(bundle_bytes, total / fewest), 1))
+    return Lookup(along_paths.with_running_sums(sizes, end="bytes").select("node", bundle.alias("bundle")))
+
+
+def _visits(pairs: DataFrame, bundles: Lookup) -> Lookup:
+    """Each cell once for every pair of bundles that needs it, with the ``partners`` that it is traversed with there."""
+    for side in "ab":
+        bundled = bundles.join(pairs.withColumn("node", F.col(side)), ["node"])
+        pairs = bundled.withColumnRenamed("bundle", f"bundle_{side}")
+    sides = pairs.withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
+    partners = F.collect_list(F.when(F.col("node") == F.col("a"), F.col("b")))
+    return Lookup(sides.groupBy("bundle_a", "bundle_b", "node").agg(partners.alias("partners")))
 
 
 def _descend(points: DataFrame, cell_points: int, reach: float) -> tuple[DataFrame, DataFrame]:
@@ -131,10 +161,11 @@ def _split(crowded: DataFrame, cell_points: int) -> DataFrame:
         .select("node", "place", "vector", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
     )
     points = crowded.withColumn("share", F.pmod(F.xxhash64("point"), shares))
+    point_fields = ", ".join(map(" ".join, points.select(*_POINT_COLUMNS).dtypes))
     return (
         points.groupBy("node", "share")
         .cogroup(scratch_table(centres).groupBy("node", "share"))
-        .applyInArrow(_assign, f"{_POINT_FIELDS}, parent string, node string, distance double, centre array<double>")
+        .applyInArrow(_assign, f"{point_fields}, parent string, node string, distance double, centre array<double>")
     )
 
 
@@ -148,8 +179,12 @@ def _child_pairs(pairs: DataFrame, balls: DataFrame, reach: float) -> DataFrame:
     return pairs.where((a == b) | ((a < b) & (gap <= reach + DISTANCE_SLACK)))
 
 
+def _vectors(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+
 def _units(rows: pa.Table) -> np.ndarray:
-    return unit_vectors(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1))
+    return unit_vectors(_vectors(rows))
 
 
 def _assign(points: pa.Table, centres: pa.Table) -> pa.Table:
@@ -168,23 +203,26 @@ def _assign(points: pa.Table, centres: pa.Table) -> pa.Table:
         "distance": distance_at(cosines[rows, child]),
         "centre": pa.array(list(units)).take(pa.array(child, mask=~carries)),
     }
-    return pa.table({name: points[name] for name in ("point", "first_id", "copies", "vector")} | placed)
+    return pa.table({name: points[name] for name in _POINT_COLUMNS} | placed)
 
 
 def _plant(cell: pa.Table) -> pa.Table:
     lists = {"points": "point", "first_ids": "first_id", "copies": "copies"}
     return pa.table(
-        {"node": cell["node"][:1], "tree": [CoverTree.build(_units(cell)).to_bytes()]}
+        {"node": cell["node"][:1], "tree": [CoverTree.build(_units(cell)).to_bytes(_vectors(cell))]}
         | {name: pa.ListArray.from_arrays([0, len(cell)], cell[own].combine_chunks()) for name, own in lists.items()}
     )
 
 
 def _links(min_cosine: float, cells: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The links within one cell or between two, as positions among the points of both."""
+    """The links between each cell and its partners, as positions among the points of all these cells."""
     trees = [CoverTree.from_bytes(tree.as_buffer()) for tree in cells["tree"]]
-    offset = len(trees[0].points) * (len(trees) - 1)
-    for ours, theirs in close_pairs(trees[0], trees[-1], min_cosine):
-        yield ours, theirs + offset
+    starts = bounds_of([len(tree.points) for tree in trees])
+    row_of = {node: row for row, node in enumerate(cells["node"].to_pylist())}
+    for row, partners in enumerate(cells["partners"].to_pylist()):
+        for other in map(row_of.get, partners):
+            for ours, theirs in close_pairs(trees[row], trees[other], min_cosine):
+                yield ours + starts[row], theirs + starts[other]
 
 
 def _named_pairs(min_cosine: float, cells: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,19 @@ def test_links_and_components_across_many_cells(spark, request, dimensions, larg
     assert_rows(links.components().drop("embedding"), expected)
 
 
+@pytest.mark.parametrize("bundle_bytes", [1, 2**30])
+def test_single_precision_vectors_are_compared_in_double_precision_however_bundled(spark, bundle_bytes):
+    # Each vector has a partner whose cosine differs from the threshold only by the rounding of their components.
+    rng = np.random.default_rng(1)
+    ours, aside = unit_vectors(rng.normal(size=(100, 16))), rng.normal(size=(100, 16))
+    aside = unit_vectors(aside - (aside * ours).sum(axis=1, keepdims=True) * ours)
+    vectors = np.vstack([ours, 0.95 * ours + (1 - 0.95**2) ** 0.5 * aside]).astype(np.float32).astype(float)
+    by_hand = links_by_hand(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    assert 20 < len(by_hand) < 80
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    assert_rows(EmbeddingLinks(rows, cell_points=50, bundle_bytes=bundle_bytes).pairs(), by_hand)
+
+
 def test_odd_vectors_repeated_rows_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.0]), (22, [0.0, 1.0]), (22, [-0.0, 1.0])]
