@@ -7,10 +7,10 @@ from spendloom.functions.columns import present
 from spendloom.functions.dates import month_start, year_month
 from spendloom.functions.money import dollars, total_cents
 from spendloom.operators.budget import budget_alerts
-from spendloom.operators.updates import current_charges, has_charge_key
+from spendloom.operators.updates import current_charges, has_charge_key, in_reach_of
 from spendloom.plans.concurrency import side_by_side
 from spendloom.scaling.lookup import Lookup
-from spendloom.schema import SERIES, UPDATE_SCHEMA
+from spendloom.schema import CHARGE_KEY, SERIES, UPDATE_SCHEMA
 from spendloom.streaming.delta_table import latest_by, stamped, unstamped
 from spendloom.streaming.job import StreamJob
 from spendloom.streaming.record_log import RecordLog
@@ -24,7 +24,8 @@ class CurrentCharges(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.charges = self._delta_table("current_charges", current_charges(self._no_updates()), current_charges)
+        no_charges = current_charges(self._no_updates())
+        self.charges = self._delta_table("current_charges", no_charges, current_charges, order=CHARGE_KEY)
         self.quarantine = self._table("keyless_updates", UPDATE_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -40,6 +41,10 @@ class CurrentCharges(StreamJob):
     def _merge(self, keyed: DataFrame, batch_id: int) -> None:
         self.charges.add(current_charges(keyed), batch_id)
 
+    def charges_of(self, series_days: Lookup) -> DataFrame:
+        """The current charges of some days of some series. Files of older history are skipped."""
+        return self.charges.read(series_days).where(in_reach_of(series_days))
+
 
 class DailySpend(CurrentCharges):
     """Keeps totals per day, team and category in ``summary``. A restatement replaces its earlier amount."""
@@ -55,7 +60,7 @@ class DailySpend(CurrentCharges):
     def _merge(self, keyed: DataFrame, batch_id: int) -> None:
         super()._merge(keyed, batch_id)
         touched = Lookup(keyed.select(*_SERIES_DAY).distinct())
-        self.summary.add(stamped(_daily_totals(self.charges.read(touched)), batch_id), batch_id)
+        self.summary.add(stamped(_daily_totals(self.charges_of(touched)), batch_id), batch_id)
 
 
 class BudgetAlerts(CurrentCharges):
@@ -79,7 +84,7 @@ class BudgetAlerts(CurrentCharges):
         super()._merge(keyed, batch_id)
         months = keyed.select(month_start().alias("first"), *SERIES).distinct()
         days = Lookup(months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"), *SERIES))
-        alerts = budget_alerts(self.charges.read(days), self._rates)
+        alerts = budget_alerts(self.charges_of(days), self._rates)
         touched = months.select(year_month("first").alias("year_month"), *SERIES)
         self.alerts.add(stamped(touched.join(alerts, list(_SERIES_MONTH), "left"), batch_id), batch_id)
 

@@ -21,11 +21,20 @@ class DeltaTable:
     """A part per batch, which ``merge`` combines when the table is read.
 
     ``merge`` must give the same result whether or not some of its input was merged before. ``present`` turns
-    merged rows into what readers see.
+    merged rows into what readers see. Compacted parts are sorted by ``order``, so that filters on its first
+    column skip most of their files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Step, present: Step | None = None):
-        self._stored, self._merge, self._present = StoredTable(spark, path), merge, present
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Step,
+        present: Step | None = None,
+        order: Sequence[str] = (),
+    ):
+        self._stored, self._merge, self._present, self._order = StoredTable(spark, path), merge, present, order
         self._stored.create_if_missing(schema)
         self.path = self._stored.path
 
@@ -60,7 +69,8 @@ class DeltaTable:
             if sizes[name] <= 2 * sum(map(sizes.get, due)):
                 due.append(name)
         into = merged_part(batch_id)
-        self._stored.replace_parts([*due, into], self._merge(self._stored.read([*due, into])), F.lit(into))
+        merged = self._merge(self._stored.read([*due, into]))
+        self._stored.replace_parts([*due, into], merged.orderBy(*self._order) if self._order else merged, F.lit(into))
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:

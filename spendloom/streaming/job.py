@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -46,9 +47,11 @@ class StreamJob(ABC):
         table.create_if_missing(schema)
         return table
 
-    def _delta_table(self, name: str, like: DataFrame, merge: Step, present: Step | None = None) -> DeltaTable:
+    def _delta_table(
+        self, name: str, like: DataFrame, merge: Step, present: Step | None = None, order: Sequence[str] = ()
+    ) -> DeltaTable:
         """One of the job's tables whose rows change. Batches add rows with the columns of ``like``."""
-        return DeltaTable(self.spark, f"{self.output_dir}/{name}", like.schema, merge, present)
+        return DeltaTable(self.spark, f"{self.output_dir}/{name}", like.schema, merge, present, order)
 
     def _no_updates(self) -> DataFrame:
         return empty_frame(self.spark, UPDATE_SCHEMA)

@@ -1,0 +1,29 @@
+"""A stream's batches need not read the charges of days that they cannot touch."""
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from spendloom import settings
+from spendloom.scaling.lookup import Lookup
+from spendloom.schema import SERIES
+from spendloom.streaming.charges import CurrentCharges
+from tests.builders import day, spark_settings, update, updates_of
+from tests.comparison import assert_rows
+
+
+def test_history_is_compacted_in_date_order_and_read_with_a_pushed_date_filter(spark, tmp_path, capsys):
+    job, days = CurrentCharges(spark, tmp_path), [number * 7 % 60 for number in range(60)]
+    restatement = updates_of(spark, [update(100, 1, 5.0, 58)])
+    with spark_settings(spark, {settings.BATCH_PARTS: "1"}):
+        job.apply(updates_of(spark, [update(number, 0, 1.0, number) for number in days]), 0)
+        job.apply(restatement, 1)
+
+    compacted = sorted(Path(job.charges.path).glob("data/*/*before-1/*.parquet"))
+    stored_days = [date for file in compacted for date in pq.ParquetFile(file).read()["date"].to_pylist()]
+    assert stored_days == [day(number) for number in range(60)]
+
+    touched = job.charges_of(Lookup(restatement.select("date", *SERIES)))
+    touched.explain("formatted")
+    assert "GreaterThanOrEqual(date," in capsys.readouterr().out
+    assert_rows(touched.select("date", "cost"), [(day(58), 5.0)])
