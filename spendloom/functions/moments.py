@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import ColumnOrName, column
-from spendloom.functions.money import WIDE_INTEGER, round_to_cents
+from spendloom.functions.money import HIGH_UNIT, WIDE_INTEGER, high_and_low, round_to_cents
 
 # A result within this factor of a boundary is on it. It covers the few roundings after the exact sums.
 ON_BOUNDARY = 1 + 2e-15
@@ -16,6 +16,9 @@ ON_BOUNDARY = 1 + 2e-15
 # While a sum of squares is below this, it fits 38 digits and each of its amounts fits 64 bits.
 EXACT_SQUARES = 1e37
 
+# The usual names of the sums that :func:`sample_deviation` takes, in its order.
+SUMS = ("count", "total", "squares", "high_squares")
+
 
 def square(amount: ColumnOrName) -> Column:
     """The exact square of an integer; null if that has more than 38 digits."""
@@ -23,11 +26,32 @@ def square(amount: ColumnOrName) -> Column:
     return wide * wide
 
 
-def sample_deviation(count: ColumnOrName, total: ColumnOrName, squares: ColumnOrName) -> Column:
-    """The sample standard deviation: exactly 0 for equal values, null for a single one."""
-    n = column(count).cast("double")
+def square_parts(amount: ColumnOrName) -> dict[str, Column]:
+    """The square of a whole number as ``squares`` plus ``HIGH_UNIT`` times ``high_squares``.
+
+    Sums of both parts are exact beyond 38 digits, so an enormous charge can be taken out again without a trace.
+    """
+    high, low = (part.cast(WIDE_INTEGER) for part in high_and_low(amount))
+    ordinary = F.abs(amount) < HIGH_UNIT
+    return {
+        "squares": F.when(ordinary, square(column(amount).cast("long"))).otherwise(low * low),
+        "high_squares": F.when(ordinary, 0).otherwise(high * (high * HIGH_UNIT + low * 2)),
+    }
+
+
+def sample_deviation(
+    count: ColumnOrName, total: ColumnOrName, squares: ColumnOrName, high_squares: ColumnOrName | None = None
+) -> Column:
+    """The sample standard deviation: exactly 0 for equal values, null for a single one.
+
+    The squares are given whole, or as the sums of both :func:`square_parts`.
+    """
+    n, rough_squares = column(count).cast("double"), column(squares).cast("double")
+    if high_squares is not None:
+        rough_squares += column(high_squares).cast("double") * HIGH_UNIT
+        squares = F.try_add(squares, F.try_multiply(high_squares, F.lit(HIGH_UNIT)))
     exact = F.try_multiply(column(count).cast(WIDE_INTEGER), squares) - square(total)
-    beyond_38_digits = n * column(squares).cast("double") - F.pow(total, 2)
+    beyond_38_digits = n * rough_squares - F.pow(total, 2)
     spread = F.greatest(F.coalesce(exact.cast("double"), beyond_38_digits), F.lit(0.0))
     return F.sqrt(F.try_divide(spread, n * (n - 1)))
 

@@ -24,18 +24,29 @@ def cents_as_double(amount: ColumnOrName = "cost") -> Column:
 
 
 def cents(amount: ColumnOrName = "cost") -> Column:
-    """A dollar amount as whole cents in 64 bits. Beyond 9e16 dollars, that is an error."""
-    return cents_as_double(amount).cast("long")
+    """A dollar amount as whole cents with 38 digits. For sums, :func:`total_cents` is faster."""
+    return wide_integer(cents_as_double(amount))
 
 
-def total_cents(amount: ColumnOrName = "cost") -> Column:
-    """Aggregate: the exact sum of dollar amounts, in cents; null if all of them are null.
+def high_and_low(whole: ColumnOrName) -> tuple[Column, Column]:
+    """A whole number as its multiples of :data:`HIGH_UNIT` and the rest, each in 64 bits."""
+    number = column(whole)
+    low = F.when(F.abs(number) < HIGH_UNIT, number).otherwise(number % HIGH_UNIT)
+    return ((number - low) / HIGH_UNIT).cast("long"), low.cast("long")
+
+
+def wide_integer(whole: ColumnOrName) -> Column:
+    """A whole double with all its digits. A cast would keep only those that tell it from the next double."""
+    high, low = high_and_low(whole)
+    return F.when(high == 0, low).otherwise(high.cast(WIDE_INTEGER) * HIGH_UNIT + low)
+
+
+def total_cents(amount: ColumnOrName = "cost", *, times: Column | None = None) -> Column:
+    """Aggregate: the exact sum of dollar amounts, each taken once or so many ``times``, in cents; null if all are null.
 
     Wide arithmetic is slow, so it is only used once per group, to put the sums of both parts together.
     """
-    whole = cents_as_double(amount)
-    high = (whole / HIGH_UNIT).cast("long")
-    low = (whole - high * float(HIGH_UNIT)).cast("long")
+    high, low = (part if times is None else part * times for part in high_and_low(cents_as_double(amount)))
     return F.when(F.sum(high) == 0, F.sum(low)).otherwise(F.sum(high).cast(WIDE_INTEGER) * HIGH_UNIT + F.sum(low))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
-from spendloom.functions.money import cents
+from spendloom.functions.money import cents_as_double
 from spendloom.scaling.medians import medians
 from spendloom.scaling.workers import ship_with_tasks
 from spendloom.schema import CHARGE_KEY, RESOURCE
@@ -36,8 +36,8 @@ class CutRules:
     max_spread_left: Fraction = Fraction(1, 2)
     min_shift: Fraction = Fraction(1, 4)
 
-    def boundaries(self, sequences: Sequence[Sequence[int]]) -> list[np.ndarray]:
-        """For each sequence, where its segments start, followed by its length. All are cut side by side."""
+    def boundaries(self, sequences: Sequence[Sequence[float]]) -> list[np.ndarray]:
+        """For each sequence of whole numbers, where its segments start, then its length. All are cut side by side."""
         lengths = np.array([len(sequence) for sequence in sequences])
         values, ends = np.concatenate(sequences), np.cumsum(lengths)
         firsts = ends - lengths
@@ -73,7 +73,7 @@ class CutRules:
         possible = (gain > 0) & (spare_gain >= -_DOUBT * spread) & (spare_shift >= -_DOUBT * level)
         offsets = np.where(certain, left, 0)
         for row in np.flatnonzero(possible & ~certain):
-            offsets[row] = self._exact_cut(values[starts[row] : starts[row] + lengths[row]].tolist())
+            offsets[row] = self._exact_cut(list(map(int, values[starts[row] : starts[row] + lengths[row]])))
         return offsets
 
     def _exact_cut(self, values: list[int]) -> int:
@@ -100,9 +100,9 @@ def spend_change_points(costs: DataFrame, rules: CutRules = CutRules()) -> DataF
     bounds each resource's sequence by the calendar. Only the choice of cuts runs in Python.
     """
     charges = costs.where(present(*CHARGE_KEY, "cost")).withColumn("week", F.trunc("date", "week"))
-    weekly = F.struct("week", (F.col("median") * 2).cast("long").alias("half_cents"))
+    weekly = F.struct("week", (F.col("median") * 2).alias("half_cents"))
     segmented = (
-        medians(charges, [*RESOURCE, "week"], cents())
+        medians(charges, [*RESOURCE, "week"], cents_as_double())
         .groupBy(*RESOURCE)
         .agg(F.sort_array(F.collect_list(weekly)).alias("weeks"))
         .where(F.size("weeks") >= 2 * rules.min_weeks)
@@ -134,5 +134,5 @@ def _boundaries(sequence: str, rules: CutRules) -> Column:
 def _level(start: Column, end: Column) -> Column:
     """The mean, in dollars, of the row's weekly medians from index ``start`` up to ``end``."""
     values = F.slice("weeks.half_cents", start + 1, end - start)
-    total = F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
     return total / ((end - start) * _HALF_CENTS_PER_DOLLAR)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import clamped, or_zero, present
 from spendloom.functions.dates import is_weekend, month_start
-from spendloom.functions.money import cents
+from spendloom.functions.money import cents_as_double
 from spendloom.functions.utilization import valid_reading
 from spendloom.scaling.groups import in_one_shuffle
 from spendloom.scaling.scratch import checkpoint
@@ -41,9 +41,10 @@ def estimate_utilization(costs: DataFrame, held_out_days: Sequence[int] = (7, 17
 
 def _estimates(charges: DataFrame, held_out: Column) -> DataFrame:
     """Every resource and day. ``naive`` and ``estimate`` are null for a resource that has no ``known`` reading."""
+    billed = F.when(cents_as_double() > 0, cents_as_double())
     days = (
         charges.groupBy(*CHARGE_KEY)
-        .agg(F.avg(valid_reading()).alias("measured"), F.log(F.avg(F.when(cents() > 0, cents()))).alias("log_cost"))
+        .agg(F.avg(valid_reading()).alias("measured"), F.log(F.avg(billed)).alias("log_cost"))
         .withColumns({"known": F.when(~held_out, F.col("measured")), "month": month_start()})
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import moments
 from spendloom.functions.columns import ColumnOrName, present
-from spendloom.functions.money import cents, cents_as_double, mean_dollars, rounded_quotient, total_cents
+from spendloom.functions.money import cents_as_double, mean_dollars, rounded_quotient, total_cents
 from spendloom.operators.totals import Totals
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import SERIES
@@ -33,11 +33,12 @@ class AlertLevels:
 
 
 def series_sums(costs: DataFrame) -> DataFrame:
-    """Per team and category: the ``count`` of its costs, and their exact ``total`` and ``squares`` in cents."""
+    """Per team and category: the exact :data:`moments.SUMS` of its costs in cents."""
+    squares = (F.sum(part).alias(name) for name, part in moments.square_parts(cents_as_double()).items())
     return (
         costs.where(present(*SERIES, "cost"))
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("count"), total_cents().alias("total"), F.sum(moments.square(cents())).alias("squares"))
+        .agg(F.count("*").alias("count"), total_cents().alias("total"), *squares)
     )
 
 

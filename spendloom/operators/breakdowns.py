@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import largest_first, or_zero, present
 from spendloom.functions.dates import month_start, quarter_label, year_month
-from spendloom.functions.money import cents, dollars, dollars_or_zero, mean_dollars, percent, total_cents
+from spendloom.functions.money import dollars, dollars_or_zero, mean_dollars, percent, total_cents
 from spendloom.functions.utilization import OVERPROVISIONED, EfficiencyRules
 from spendloom.operators.baselines import CRITICAL, AlertLevels, own_baselines, score_charges
 from spendloom.scaling.groups import OrderedGroups, top_rows, up_to_this_row
@@ -187,8 +187,8 @@ def team_scorecard(
 ) -> DataFrame:
     """One line per team: its share of the bill, weekend spend, anomalies and overprovisioned resources."""
 
-    def cents_where(condition: Column, amount: Column) -> Column:
-        return F.sum(F.when(condition, amount))
+    def cents_where(condition: Column) -> Column:
+        return total_cents(F.when(condition, F.col("cost")))
 
     label = rules.label(F.avg("utilization"), mean_dollars(total_cents(), F.count("cost")))
     resources = (
@@ -196,10 +196,10 @@ def team_scorecard(
         .groupBy(*RESOURCE)
         .agg(
             total_cents().alias("cents"),
-            cents_where(F.col("is_weekend"), cents()).alias("weekend_cents"),
+            cents_where(F.col("is_weekend")).alias("weekend_cents"),
             F.count("severity").alias("anomalies"),
             F.count_if(F.col("severity") == CRITICAL).alias("critical_anomalies"),
-            cents_where(present("severity"), cents()).alias("anomaly_cents"),
+            cents_where(present("severity")).alias("anomaly_cents"),
             (label == OVERPROVISIONED).alias("wasteful"),
         )
     )
@@ -212,5 +212,5 @@ def team_scorecard(
         dollars_or_zero(F.sum("anomaly_cents")).alias("anomaly_cost"),
         F.count("*").alias("resources"),
         F.count_if("wasteful").alias("overprovisioned"),
-        dollars_or_zero(cents_where(F.col("wasteful"), F.col("cents"))).alias("overprovisioned_cost"),
+        dollars_or_zero(F.sum(F.when(F.col("wasteful"), F.col("cents")))).alias("overprovisioned_cost"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import ColumnOrName, or_zero, present, stack
 from spendloom.functions.dates import month_start, year_month
-from spendloom.functions.money import WIDE_INTEGER, cents, dollars, dollars_or_zero, percent, total_cents
+from spendloom.functions.money import WIDE_INTEGER, dollars, dollars_or_zero, percent, total_cents
 from spendloom.functions.text import plain_spelling
 from spendloom.operators.spending_plan import (
     DAYS_PER_YEAR,
@@ -81,13 +81,13 @@ def _planned_and_actual(
     costs: DataFrame, plan: SpendingPlan, last_day: datetime.date, keys: Sequence[ColumnOrName]
 ) -> DataFrame:
     """``planned`` and ``actual`` cents per group. Stacking both sides needs one shuffle and no outer join."""
-    planned = project_costs(plan).select("date", *SERIES, cents("expected_cost").alias("planned"))
-    actual = costs.select("date", *SERIES, cents().alias("actual"))
+    planned = project_costs(plan).select("date", *SERIES, F.col("expected_cost").alias("planned"))
+    actual = costs.select("date", *SERIES, F.col("cost").alias("actual"))
     return (
         stack([planned, actual])
         .where(F.col("date").between(F.lit(plan.base_date), F.lit(last_day)))
         .groupBy(*keys)
-        .agg(or_zero(F.sum("planned")).alias("planned"), or_zero(F.sum("actual")).alias("actual"))
+        .agg(or_zero(total_cents("planned")).alias("planned"), or_zero(total_cents("actual")).alias("actual"))
     )
 
 

@@ -17,21 +17,20 @@ from pyspark.sql import functions as F
 from spendloom import settings
 from spendloom.functions import moments
 from spendloom.functions.columns import present
-from spendloom.functions.money import cents, mean_dollars
+from spendloom.functions.money import cents_as_double, mean_dollars, total_cents, wide_integer
 from spendloom.operators.baselines import AlertLevels
 from spendloom.scaling.groups import OrderedGroups, up_to_this_row
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import checkpoint
 from spendloom.schema import SERIES
 
-_SUMS = ("count", "total", "squares")
-_SERIES_SUMS = tuple(f"all_{name}" for name in _SUMS)
+_SERIES_SUMS = tuple(f"all_{name}" for name in moments.SUMS)
 _BANDS_PER_DOUBLING = 4
 
 
 def clipped_baselines(costs: DataFrame, levels: AlertLevels = AlertLevels()) -> DataFrame:
     """Each team and category's mean and alert threshold after removing critical charges until none is left."""
-    charges = costs.where(present(*SERIES, "cost")).select(*SERIES, cents().alias("amount"))
+    charges = costs.where(present(*SERIES, "cost")).select(*SERIES, "cost", cents_as_double().alias("amount"))
     floors = Lookup(_stable_floors(charges, levels))
     candidates = floors.join(charges, SERIES).where(F.col("amount") >= F.col("floor"))
     outcomes = _replay(_remainders(candidates), levels).select(*SERIES, "all_count", "state.*")
@@ -48,7 +47,7 @@ def clipped_baselines(costs: DataFrame, levels: AlertLevels = AlertLevels()) ->
 
 def _remainder() -> Column:
     """The charges up to the row's amount, described by the row's sums."""
-    return F.struct("amount", "count", "total", moments.sample_deviation(*_SUMS).alias("deviation"))
+    return F.struct("amount", "count", "total", moments.sample_deviation(*moments.SUMS).alias("deviation"))
 
 
 def _is_outlier(amount: Column, remainder: Column, levels: AlertLevels) -> Column:
@@ -62,18 +61,18 @@ def _stable_floors(charges: DataFrame, levels: AlertLevels) -> DataFrame:
     band = F.floor(F.signum(amount) * F.log2(F.abs(amount) + 1) * _BANDS_PER_DOUBLING)
     bands = charges.groupBy(*SERIES, band.alias("band")).agg(
         F.count("*").alias("count"),
-        F.sum(amount).alias("total"),
-        F.sum(moments.square(amount)).alias("squares"),
+        total_cents().alias("total"),
+        *(F.sum(part).alias(name) for name, part in moments.square_parts(amount).items()),
         F.min(amount).alias("lowest"),
         F.max(amount).alias("amount"),
     )
     highest_stable = F.max(F.when(~_is_outlier(amount, _remainder(), levels), amount))
     return (
-        bands.withColumns({name: F.sum(name).over(up_to_this_row(SERIES, "band")) for name in _SUMS})
+        bands.withColumns({name: F.sum(name).over(up_to_this_row(SERIES, "band")) for name in moments.SUMS})
         .groupBy(*SERIES)
         .agg(
             F.coalesce(highest_stable, F.min("lowest")).alias("floor"),
-            *(F.max_by(name, "band").alias(whole) for name, whole in zip(_SUMS, _SERIES_SUMS)),
+            *(F.max_by(name, "band").alias(whole) for name, whole in zip(moments.SUMS, _SERIES_SUMS)),
         )
     )
 
@@ -81,12 +80,12 @@ def _stable_floors(charges: DataFrame, levels: AlertLevels) -> DataFrame:
 def _remainders(candidates: DataFrame) -> DataFrame:
     """Each distinct amount's ``rank`` from the top, and the ``remainder`` of its series up to that amount."""
     amounts = checkpoint(candidates.groupBy(*SERIES, "amount", *_SERIES_SUMS).agg(F.count("*").alias("copies")))
-    copies = F.col("copies")
-    own = {"count": copies, "total": copies * F.col("amount"), "squares": copies * moments.square("amount")}
+    each = {"count": F.lit(1), "total": wide_integer("amount"), **moments.square_parts("amount")}
+    own = {name: F.col("copies") * value for name, value in each.items()}
     downwards = OrderedGroups(SERIES, [F.desc("amount")])
     return (
         downwards.with_running_sums(downwards.slice_large(amounts), rank=F.lit(1), **own)
-        .withColumns({name: F.col(whole) - F.col(name) + own[name] for name, whole in zip(_SUMS, _SERIES_SUMS)})
+        .withColumns({name: F.col(whole) - F.col(name) + own[name] for name, whole in zip(moments.SUMS, _SERIES_SUMS)})
         .select(*SERIES, "all_count", "rank", _remainder().alias("remainder"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import moments
 from spendloom.functions.columns import or_zero, present
-from spendloom.functions.money import cents, dollars, mean_dollars, total_cents
+from spendloom.functions.money import cents_as_double, dollars, mean_dollars, total_cents
 from spendloom.operators.baselines import CRITICAL, AlertLevels
 from spendloom.operators.events import with_event_multiplier
 from spendloom.operators.spending_plan import CalendarFactors
@@ -37,18 +37,13 @@ def trailing_anomalies(
         costs.where(present("date", *SERIES, "cost"))
         .groupBy("date", *SERIES)
         .agg(total_cents().alias("cents"))
-        .withColumns({"day": F.unix_date("date"), "square": moments.square("cents")})
+        .withColumns({"day": F.unix_date("date"), "count": F.lit(1), "total": F.col("cents")})
+        .withColumns(moments.square_parts("cents"))
     )
     scored = (
-        daily.withColumns(
-            {
-                "count": trailing_sum(F.lit(1)),
-                "total": trailing_sum(F.col("cents")),
-                "squares": trailing_sum(F.col("square")),
-            }
-        )
+        daily.withColumns({name: trailing_sum(F.col(name)) for name in moments.SUMS})
         .where((F.col("count") >= min_days) & (F.col("cents") * F.col("count") > F.col("total")))
-        .withColumn("deviation", moments.sample_deviation("count", "total", "squares"))
+        .withColumn("deviation", moments.sample_deviation(*moments.SUMS))
         .withColumn("z_score", moments.z_score("cents", "count", "total", "deviation"))
     )
     above_flat_baseline = F.lit(float("inf"))
@@ -66,8 +61,8 @@ def trailing_anomalies(
 def robust_anomalies(costs: DataFrame, limit: float = 3.5) -> DataFrame:
     """Charges far above their own resource's median, which large spikes cannot inflate to hide small ones."""
     charges = costs.where(present(*RESOURCE, "cost"))
-    baselines = Lookup(medians_and_deviations(charges, RESOURCE, cents()))
-    robust_z = F.try_divide(MAD_PER_DEVIATION * (cents() - F.col("median")), "deviation")
+    baselines = Lookup(medians_and_deviations(charges, RESOURCE, cents_as_double()))
+    robust_z = F.try_divide(MAD_PER_DEVIATION * (cents_as_double() - F.col("median")), "deviation")
     return (
         baselines.join(charges, RESOURCE)
         .where(moments.exceeds(robust_z, limit))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
 from spendloom.functions.dates import is_weekend, quarter_label
-from spendloom.functions.money import cents, dollars_or_zero, total_cents
+from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.functions.utilization import valid_reading
 from spendloom.scaling.groups import in_one_shuffle
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE
@@ -70,8 +70,8 @@ def _repeated_keys(charges: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("record_count"),
             F.count("*").alias("distinct_rows"),
-            dollars_or_zero(F.sum(cents() * copies)).alias("total_cost"),
-            dollars_or_zero(F.sum(cents() * (copies - 1))).alias("repeated_cost"),
+            dollars_or_zero(total_cents(times=copies)).alias("total_cost"),
+            dollars_or_zero(total_cents(times=copies - 1)).alias("repeated_cost"),
         )
         .where(F.col("record_count") > 1)
     )

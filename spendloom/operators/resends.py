@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import or_zero, present
-from spendloom.functions.money import cents, dollars_or_zero
+from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import COST_COLUMNS
@@ -44,7 +44,7 @@ def resent_file_changes(charges: DataFrame, sequence: Lookup) -> DataFrame:
             F.sum(F.least(before, after)).alias("kept"),
             surplus(after, over=before).alias("added"),
             surplus(before, over=after).alias("removed"),
-            F.sum((after - before) * cents()).alias("cents"),
+            total_cents(times=after - before).alias("cents"),
         )
     )
     return (

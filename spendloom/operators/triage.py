@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present
-from spendloom.functions.money import cents, dollars, total_cents
+from spendloom.functions.money import cents_as_double, dollars, total_cents
 from spendloom.operators.baselines import AlertLevels, anomalous_charges, baseline_mean, baseline_z_score
 from spendloom.operators.events import with_event_multiplier
 from spendloom.scaling.components import connected_components
@@ -19,7 +19,7 @@ def anomalies_vs_events(costs: DataFrame, events: DataFrame, levels: AlertLevels
     multiplier = F.col("event_multiplier")
     verdict = (
         F.when(multiplier == 1, "unplanned")
-        .when(levels.is_anomaly(baseline_z_score(cents() / multiplier)), "above_plan")
+        .when(levels.is_anomaly(baseline_z_score(cents_as_double() / multiplier)), "above_plan")
         .otherwise("explained")
     )
     anomalies = with_event_multiplier(anomalous_charges(costs, levels), events)

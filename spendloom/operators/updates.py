@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import moments
 from spendloom.functions.columns import all_of, present, stack
-from spendloom.functions.money import cents
+from spendloom.functions.money import cents_as_double
 from spendloom.operators.baselines import AlertLevels, series_sums
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup
@@ -114,7 +114,8 @@ def anomaly_reclassification(costs: DataFrame, updates: DataFrame, levels: Alert
     winners = Lookup(current_charges(updates).select(*CHARGE_KEY, "cost"))
     stored = costs.where(present(*SERIES, "cost")).select(*CHARGE_KEY, "cost")
     charges = stack([stored.withColumn("fed", F.lit(False)), winners.table.withColumn("fed", F.lit(True))])
-    old_z, new_z = (moments.z_score(cents(), f"{side}_count", f"{side}_total", f"{side}_deviation") for side in _SIDES)
+    amount = cents_as_double()
+    old_z, new_z = (moments.z_score(amount, f"{side}_count", f"{side}_total", f"{side}_deviation") for side in _SIDES)
     fed, updated = F.col("fed"), F.bool_or("fed")
 
     def severity(z_score: Column) -> Column:
@@ -143,7 +144,7 @@ def _old_and_new_baselines(stored: DataFrame, winners: Lookup) -> DataFrame:
     )
     figures = []
     for side in _SIDES:
-        count, total, squares = (F.sum(F.col(side) * F.col(name)) for name in ("count", "total", "squares"))
-        deviation = moments.sample_deviation(count, total, squares)
+        count, total, *squares = (F.sum(F.col(side) * F.col(name)) for name in moments.SUMS)
+        deviation = moments.sample_deviation(count, total, *squares)
         figures += [count.alias(f"{side}_count"), total.alias(f"{side}_total"), deviation.alias(f"{side}_deviation")]
     return signed.groupBy(*SERIES).agg(*figures)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start, year_month
-from spendloom.functions.money import cents, dollars
+from spendloom.functions.money import dollars, total_cents
 from spendloom.operators.quality import rule_report, split_by_rules
 from spendloom.operators.repair import repair_costs
 from spendloom.plans import warehouse as outputs
@@ -37,7 +37,7 @@ def publish_costs(costs: DataFrame, warehouse: Warehouse) -> DataFrame:
         .agg(
             F.sum("copies").alias("record_count"),
             F.count("*").alias("distinct_rows"),
-            dollars(F.sum(cents() * F.col("copies"))).alias("total_cost"),
+            dollars(total_cents(times=F.col("copies"))).alias("total_cost"),
         )
         .select(year_month("month_start").alias("year_month"), "record_count", "distinct_rows", "total_cost")
     )
