@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.operators import clipping, detectors, triage
+from spendloom.operators import backtest, clipping, detectors, triage
 from spendloom.sources.inputs import read_costs, read_events, read_factors
 
 
@@ -40,3 +40,9 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies that hang together through teams and shared services, one row per incident."""
     return triage.anomaly_incidents(read_costs(spark, data_dir))
+
+
+def backtest_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's recall and precision per category, on spikes planted in a copy of the charges."""
+    marked = backtest.plant_spikes(read_costs(spark, data_dir))
+    return backtest.backtest_detectors(marked, read_factors(spark, data_dir), read_events(spark, data_dir))

@@ -68,3 +68,35 @@ FROM (
     FROM {ANOMALIES} WHERE {present(CHARGE_KEY)}
 ) GROUP BY {RESOURCE}, run
 """
+
+_SPIKED = f"""
+SELECT {CHARGE_KEY}, cost > 0 AND turn < 3 AS planted,
+       if(cost > 0 AND turn < 3, ({CENTS} * [5, 10, 14][turn + 1] + 1) // 2 / 100, cost) AS cost
+FROM (
+    SELECT *, ((({CENTS} + (date - DATE '1970-01-01')) % 200 + 200) % 200)::INT AS turn
+    FROM cost_data WHERE {present(f"{CHARGE_KEY}, cost")}
+)
+"""
+
+
+def _verdicts(detector: str, alerts: str, cases: str = "spiked", key: str = f"{CHARGE_KEY}, cost") -> str:
+    return f"""
+    SELECT '{detector}' AS detector, resource_category, planted AS spike, alert IS NOT NULL AS alert
+    FROM {cases} LEFT JOIN (
+        WITH cost_data AS (SELECT * EXCLUDE planted FROM spiked) SELECT DISTINCT {key}, true AS alert FROM ({alerts})
+    ) USING ({key})"""
+
+
+BACKTEST_DETECTORS = f"""
+WITH spiked AS MATERIALIZED ({_SPIKED}),
+     days AS (SELECT date, {SERIES}, bool_or(planted) AS planted FROM spiked GROUP BY ALL)
+SELECT detector, resource_category, count(*) FILTER (spike) AS planted, count(*) FILTER (alert) AS flagged,
+       count(*) FILTER (spike AND alert) AS caught,
+       caught * 100 / nullif(planted, 0) AS recall_pct, caught * 100 / nullif(flagged, 0) AS precision_pct
+FROM (
+    {_verdicts("cost_anomalies", ANOMALIES)}
+    UNION ALL {_verdicts("robust_anomalies", ROBUST_ANOMALIES)}
+    UNION ALL {_verdicts("adjusted_anomalies", ADJUSTED_ANOMALIES)}
+    UNION ALL {_verdicts("trailing_anomalies", TRAILING_ANOMALIES, "days", f"date, {SERIES}")}
+) GROUP BY detector, resource_category
+"""
