@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.plans import catalog, cost_run, deliveries, incremental, loading, projection, publishing, reporting
+from spendloom.plans.archiving import KEEP_DAYS, archive_old_costs
 from spendloom.plans.shared_catalog import SharedCatalog
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.registry import all_queries
@@ -82,6 +83,11 @@ def upsert(spark: SparkSession, costs: str, updates: str, warehouse: str) -> Dat
     return incremental.refresh_monthly_trend(incremental.upsert_updates(records, outputs), records, outputs)
 
 
+def archive(spark: SparkSession, table: str, archive_dir: str, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Move the older months of a stored cost table to an archive, and total both."""
+    return archive_old_costs(StoredTable(spark, table), StoredTable(spark, archive_dir), keep_days)
+
+
 def export(spark: SparkSession, costs: str, output_dir: str) -> DataFrame:
     """Export the seven views of a snapshot as CSV."""
     return publishing.export_views(spark, costs, output_dir)
@@ -156,6 +162,7 @@ COMMANDS = (
     validate,
     repair,
     upsert,
+    archive,
     export,
     share,
     digest,
@@ -179,6 +186,8 @@ ARGUMENTS = {
     "data_dir": {"help": "folder of input tables, each called <table>.parquet"},
     "output_dir": {"help": "folder to write to"},
     "table": {"help": "the location of a stored table"},
+    "archive_dir": {"help": "the location of that table's archive, which need not exist yet"},
+    "keep_days": {"help": "the days to keep, up to the latest charge (default: %(default)s)", "type": int},
     "schema": {"help": "the catalog schema to keep the table and the views in"},
     "statement": {"help": "the SQL to run"},
     "name": {"help": "one of: %(choices)s", "choices": all_queries(), "metavar": "name"},

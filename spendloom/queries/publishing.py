@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators.updates import as_versioned, merge_updates
-from spendloom.plans import catalog, publishing
+from spendloom.plans import archiving, catalog, publishing
 from spendloom.plans.shared_catalog import SharedCatalog
 from spendloom.plans.warehouse import Warehouse
 from spendloom.scaling.scratch import checkpoint, new_folder
 from spendloom.sources.inputs import read_costs, read_updates, table_path
+from spendloom.sources.stored import StoredTable, month_part
 
 
 def publish_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,10 @@ def shared_cost_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     before = figures("before")
     shared.replace_rows(merge_updates(as_versioned(shared.costs()), read_updates(spark, data_dir)))
     return before.union(figures("after"))
+
+
+def archive_old_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cost table, move the months before its last year to an archive, and total both."""
+    live, archive = (StoredTable(spark, new_folder(spark, name)) for name in ("live", "archive"))
+    live.replace(read_costs(spark, data_dir), part=month_part())
+    return archiving.archive_old_costs(live, archive)

@@ -1,7 +1,7 @@
 """DuckDB statements of the results in :mod:`spendloom.queries.publishing`."""
 
 from spendloom.queries import views_sql
-from spendloom.queries.common_sql import COST_COLUMNS, MONTH, TOTAL
+from spendloom.queries.common_sql import COST_COLUMNS, MONTH, SERIES, TOTAL
 from spendloom.queries.updates_sql import UPSERT_COST_UPDATES
 
 _VIEWS = {
@@ -77,3 +77,9 @@ SELECT 'before' AS stage, * FROM ({_VIEW_FIGURES})
 UNION ALL
 SELECT 'after', * FROM (WITH cost_data AS (FROM merged) {_VIEW_FIGURES})
 """
+
+ARCHIVE_OLD_COSTS = f"""
+SELECT if(last_day(date) < (SELECT max(date) - 364 FROM cost_data), 'archive', 'live') AS store,
+       {MONTH} AS year_month, {SERIES}, count(*) AS record_count, coalesce({TOTAL}, 0) AS total_cost
+FROM cost_data GROUP BY store, year_month, {SERIES}
+"""

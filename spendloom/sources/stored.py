@@ -59,14 +59,30 @@ class StoredTable:
         """The run that the current version was written for, if its writer named one."""
         return self._current().run_id
 
+    def has_version_of(self, run_id: str) -> bool:
+        """Whether the current or an earlier version was written for that run."""
+        names = (name for name in reversed(self._versions.names()) if name.endswith(".json"))
+        return any(self._version(name).run_id == run_id for name in names)
+
     def folders(self) -> dict[str, str]:
         """Each current part's folder, for tools that read the files themselves."""
         return {name: f"{self.path}/{folder}" for name, folder in self._current().parts.items()}
 
     def superseded_folders(self) -> list[str]:
-        """The written folders that the current version does not use, for a retention policy to expire."""
-        in_use, data = self._current().files(), Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if f"data/{name}" not in in_use]
+        """The writes and the single parts that the current version does not use, for a retention policy to expire."""
+        version = self._current()
+        writes = {f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
+        parts = {folder for write in writes & version.files() for folder in self._parts_in(write).values()}
+        unused = (writes - version.files()) | (parts - set(version.parts.values()))
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def free_superseded(self) -> list[str]:
+        """Delete at once the superseded folders that this very object wrote, and return those of other writers."""
+        own = tuple(f"{self.path}/{name}" for name in self._own_files)
+        for folder in self.superseded_folders():
+            if folder.startswith(own):
+                Folder(self.spark, folder).delete()
+        return self.superseded_folders()
 
     def discard_superseded(self) -> None:
         """Delete what this very object wrote and has been out of use for ``spark.spendloom.batchParts`` versions.
@@ -103,14 +119,20 @@ class StoredTable:
         self._commit(_Version(base.number + 1, rows.schema.jsonValue(), written, run_id))
         return count
 
-    def replace_parts(self, names: Collection[str], rows: DataFrame, part: Column) -> None:
+    def replace_parts(self, names: Collection[str], rows: DataFrame, part: Column, run_id: str | None = None) -> None:
         """Make the rows the content of the named parts. All other parts keep their files."""
         base = self._current()
         written, _ = self._write(rows, part)
         if strays := written.keys() - set(names):
             raise ValueError(f"Rows belong to parts that are not being replaced: {sorted(strays)}.")
         kept = {name: folder for name, folder in base.parts.items() if name not in names}
-        self._commit(_Version(base.number + 1, rows.schema.jsonValue(), kept | written))
+        self._commit(_Version(base.number + 1, rows.schema.jsonValue(), kept | written, run_id))
+
+    def drop_parts(self, names: Collection[str], run_id: str | None = None) -> None:
+        """Make a version without the named parts. No rows are read, written or deleted."""
+        base = self._current()
+        kept = {name: folder for name, folder in base.parts.items() if name not in names}
+        self._commit(_Version(base.number + 1, base.schema, kept, run_id))
 
     def put_part(self, name: str, rows: DataFrame) -> None:
         """Add the rows as one part. Doing so again under the same name does not double them."""
@@ -128,12 +150,18 @@ class StoredTable:
         self._own_files[folder] = None
         if part is None:
             return {"all": folder}, written.get["rows"]
+        return self._parts_in(folder), written.get["rows"]
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
         children = (name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(_PART))
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in children}, written.get["rows"]
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in children}
 
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
-        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
+        return self._version(name) if name else _Version()
+
+    def _version(self, file_name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(file_name)))
 
     def _commit(self, version: _Version) -> None:
         self._versions.create_text(version.file_name(), json.dumps(asdict(version)))
