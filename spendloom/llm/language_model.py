@@ -1,8 +1,7 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
-A token's probability is that of its slot after the tokens before it (see :mod:`spendloom.llm.maxent`), times
-its share of the slot's count. Counts are exact and cover all words. Those of the commonest words go to every
-task; all others stay in a table that the texts' rare words are joined to, so that join has no hot key.
+Counts are exact, and the model (see :mod:`spendloom.llm.maxent`) tells all words apart, as context and as outcome.
+Every task is sent the whole of it, so its memory grows with the number of different words.
 """
 
 import math
@@ -12,64 +11,54 @@ from functools import partial
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero
-from spendloom.llm.arrays import bounds_of, owners, text_slices
+from spendloom.llm.arrays import bounds_of, text_slices
 from spendloom.llm.columns import pack, unpack
-from spendloom.llm.maxent import ENDINGS, OWN_SLOTS, SLOTS, WIDTH, MaxEnt, token_keys
-from spendloom.llm.tasks import summed_over_tasks, with_text_results
-from spendloom.scaling.lookup import Lookup
-from spendloom.scaling.scratch import scratch_table
-
-SMOOTHING = 0.1
+from spendloom.llm.maxent import FEATURES, MaxEnt, token_keys
+from spendloom.llm.tasks import prefer_small_batches, summed_over_tasks, with_text_results
+from spendloom.llm.word_tree import SMOOTHING, WordTree
 
 _SLICES_PER_TALLY = 32
+_MIN_TABLE_BITS = 16
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The outcome of :func:`train_language_model`: the ``count`` of every ``token``, and the model of slots."""
+    """The outcome of :func:`train_language_model`. The tree of ``maxent`` has the count of every token."""
 
-    counts: DataFrame
-    common_counts: pd.Series
     train_tokens: int
     distinct_tokens: int
     maxent: MaxEnt
 
 
 def train_language_model(
-    docs: DataFrame, *, text: str = "text", steps: int = 2, table_bits: int = 16, common_words: int = 2**18
+    docs: DataFrame, *, text: str = "text", steps: int = 2, table_bits: int | None = None, common_words: int = 2**18
 ) -> LanguageModel:
     """Count all tokens of the documents and train on each of them once, by iterative parameter mixing.
 
     Tokens are the words, with A to Z in lower case, and one end per text; a null text has only that. In each of
     the ``steps``, every task descends the gradient on its part of a share of the texts, and the tasks' weights
     are averaged. They therefore depend slightly on the partitioning; the counts do not. Repeated rows count
-    every time. Tasks are sent ``2**table_bits`` rows of weights and the counts of ``common_words`` words.
+    every time. There are ``2**table_bits`` rows of weights, by default at least one weight for each feature and
+    different word. ``common_words`` words get a faster index, which changes no result.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"))
-    tallies = texts.mapInArrow(_tally, "token long, count long")
-    counts = scratch_table(tallies.groupBy("token").agg(F.sum("count").alias("count")))
-    by_ending = counts.groupBy(F.pmod("token", F.lit(ENDINGS))).agg(F.sum("count"), F.count("*")).collect()
-    endings, tokens, words = np.array(by_ending, np.int64).reshape(-1, 3).T
-    common = _commonest(counts, common_words)
-
-    # Every shared slot keeps room for one word that training has not seen.
-    masses = np.concatenate([np.zeros(OWN_SLOTS), np.full(SLOTS - OWN_SLOTS, SMOOTHING)])
-    masses[OWN_SLOTS + endings] += tokens + SMOOTHING * words
-    frequent = common.iloc[:OWN_SLOTS] + SMOOTHING
-    masses[: len(frequent)] = frequent
-    np.subtract.at(masses, OWN_SLOTS + frequent.index.to_numpy() % ENDINGS, frequent.to_numpy())
-
-    maxent = MaxEnt(frequent.index.to_numpy(), masses, table_bits)
+    tree = WordTree(*_counts(texts), common_words)
+    if table_bits is None:
+        table_bits = max(_MIN_TABLE_BITS, math.ceil(math.log2(len(FEATURES) * len(tree.masses))))
+    maxent = MaxEnt(tree, table_bits)
+    shape = (maxent.weights.size + maxent.uses.size,)
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        maxent.absorb(summed_over_tasks(share, partial(_descend, maxent), (2**table_bits, WIDTH + 1), np.float32))
-    return LanguageModel(counts, common, int(tokens.sum()), int(words.sum()), maxent)
+        sent = docs.sparkSession.sparkContext.broadcast(maxent)
+        maxent.absorb(summed_over_tasks(share, partial(_descend, sent), shape, np.float32))
+        sent.destroy()
+    return LanguageModel(int(tree.counts.sum()), len(tree.keys), maxent)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -77,31 +66,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, text: str = "text", ke
 
     Both scores are log10 probabilities of the whole text: the base under smoothed token frequencies alone, the
     other under the model. A null or empty text is one end token. A word that training has not seen gets the
-    smoothing count, so scores are finite even for a model of no documents. The rows are stored on the way;
-    without ``keep_text``, the text column is left out of that and of the result.
+    smoothing count, so scores are finite even for a model of no documents. Without ``keep_text``, the text column
+    is left out of the result.
     """
     packed = pack(docs, text=F.col(text))
     if not keep_text:
         packed = packed.withColumn("row", F.col("row").dropFields(text))
-    fields = "n_tokens long, n_common long, log_counts double, log_chances double, rare array<long>"
-    scored = with_text_results(packed, "text", partial(_score, model.maxent, model.common_counts), fields)
-    scored = scratch_table(scored.drop("text").withColumn("number", F.monotonically_increasing_id()))
-
-    above_unseen = F.log10(F.col("count") + SMOOTHING) - math.log10(SMOOTHING)
-    rare = Lookup(
-        scored.select("number", F.explode("rare").alias("token"))
-        .join(model.counts, "token")
-        .groupBy("number")
-        .agg(F.count("*").alias("n_rare"), F.sum(above_unseen).alias("rare_log_counts"))
-    )
-    log_counts = F.col("log_counts") + or_zero("rare_log_counts")
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    results = {
-        "n_known": F.col("n_common") + or_zero("n_rare"),
-        "base_score": log_counts - F.col("n_tokens") * log_total,
-        "score": log_counts + F.col("log_chances"),
-    }
-    return unpack(rare.join(scored, ["number"], "left").withColumns(results), "n_tokens", *results)
+    work = partial(_score, docs.sparkSession.sparkContext.broadcast(model.maxent), log_total)
+    scored = with_text_results(packed, "text", work, "n_tokens long, n_known long, base_score double, score double")
+    return unpack(scored, "n_tokens", "n_known", "base_score", "score")
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,34 +84,25 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["token", "count"])
 
 
-def _commonest(counts: DataFrame, limit: int) -> pd.Series:
-    """The counts, by token and descending, that are above the lowest bar which at most ``limit`` tokens clear.
-
-    N tokens have fewer than the square root of 2N different counts, so their histogram is small.
-    """
-    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit + 1)
-    values, words = np.array(histogram.collect(), np.int64).reshape(-1, 2).T
-    bar = int(values[np.cumsum(words) > limit].max(initial=0))
-    common = counts.where(F.col("count") > bar).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    return pd.Series(common["count"].to_numpy(), common["token"].to_numpy())
+def _counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens in ascending order, and the count of each."""
+    tallies = texts.mapInArrow(_tally, "token long, count long")
+    counts = tallies.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
+    order = np.argsort(counts["token"].to_numpy())
+    return counts["token"].to_numpy()[order], counts["count"].to_numpy()[order]
 
 
-def _descend(maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    return maxent.descend(texts for batch in batches for texts in text_slices(batch["text"]))
+def _descend(maxent: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    return maxent.value.descend(texts for batch in batches for texts in text_slices(batch["text"]))
 
 
-def _score(maxent: MaxEnt, common_counts: pd.Series, texts: pa.Array) -> dict:
-    """The sums for each text as if its ``rare`` words were unseen. ``log_chances`` is per unit of count."""
+def _score(maxent: Broadcast, log_total: float, texts: pa.Array) -> dict:
     keys, lengths = token_keys(texts)
-    slots, starts = maxent.slots(keys), bounds_of(lengths)[:-1]
-    found = common_counts.index.get_indexer(keys)
-    is_rare = found < 0
-    n_rare = np.bincount(owners(lengths)[is_rare], minlength=len(texts))
-    counts = np.append(common_counts.to_numpy(), 0)[found]
+    tree, starts = maxent.value.tree, bounds_of(lengths)[:-1]
+    words = tree.find(keys)
     return {
         "n_tokens": lengths,
-        "n_common": lengths - n_rare,
-        "log_counts": np.add.reduceat(np.log10(counts + SMOOTHING), starts),
-        "log_chances": np.add.reduceat(maxent.log10_chances(slots, lengths) - np.log10(maxent.masses[slots]), starts),
-        "rare": pa.ListArray.from_arrays(bounds_of(n_rare), keys[is_rare]),
+        "n_known": np.add.reduceat(words < len(tree.keys), starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10(tree.counts[words] + SMOOTHING), starts) - lengths * log_total,
+        "score": np.add.reduceat(maxent.value.log10_chances(keys, words, lengths), starts),
     }

@@ -1,27 +1,23 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-Words map to *slots*: a frequent word has its own, and rarer words share one with those that end alike. The
-slots are dealt into classes, and a token is predicted in two decisions, its class and then its slot in that
-class. Each decision is a softmax over the sum of a few weight rows, found by hashing the slots before it.
+A token is predicted in a few decisions, which lead to its class and on to the word itself (see
+:mod:`spendloom.llm.word_tree`). Each decision is a softmax over the sum of a few weight rows, found by hashing the
+words before it. The last one's class helps to predict the class, so that a word never met still tells something.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from spendloom.llm.arrays import GOLDEN, owners, scrambled
+from spendloom.llm.word_tree import ENDINGS, WIDTH, WordTree
 from spendloom.llm.words import Words
 
-WIDTH = 32
-SLOTS = WIDTH * WIDTH
-ENDINGS = SLOTS // 2
-OWN_SLOTS = SLOTS - ENDINGS
-
 # How far back each feature looks: a bigram, a trigram, and bigrams that skip one and two tokens.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+CLASS_FEATURES = ((1,),)
 
 END_OF_TEXT = np.uint64(0)
 
@@ -36,7 +32,7 @@ _WARM_UP = 100
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit key for each lower-cased word and each end of a text, and the number of them in each text.
 
-    The lowest bits of a key stand for the word's ending, so that a key alone gives the slot of a rare word.
+    The lowest bits of a key stand for the word's ending, so that a key alone gives the class of a rare word.
     """
     words = Words(pc.ascii_lower(texts))
     ending_bytes = np.minimum(words.ends - words.starts, _ENDING_BYTES)
@@ -47,65 +43,65 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class MaxEnt:
-    """The model of slots. It starts out as their frequencies, and training adds what the context tells.
-
-    ``frequent`` are the keys of the words with a slot of their own, and ``masses`` the count in each slot.
-    """
+    """The model of a tree's words. It starts out as their frequencies, and training adds what the context tells."""
 
-    def __init__(self, frequent: np.ndarray, masses: np.ndarray, table_bits: int):
-        self.masses = masses
+    def __init__(self, tree: WordTree, table_bits: int):
+        self.tree = tree
         self.weights = np.zeros((2**table_bits, WIDTH), np.float32)
         self.uses = np.zeros(2**table_bits, np.float32)
-        self._frequent = pd.Index(frequent)
         self._table_bits = table_bits
-        by_class = masses.reshape(WIDTH, WIDTH)
-        counts = np.vstack([by_class.sum(axis=1), by_class])
-        self._priors = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)).astype(np.float32)
-
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of each token."""
-        own = self._frequent.get_indexer(keys)
-        return np.where(own >= 0, own, OWN_SLOTS + (keys & (ENDINGS - 1)))
-
-    def log10_chances(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For texts of these lengths, the log10 probability of each slot after those before it."""
-        contexts, result = _contexts(slots, lengths), np.zeros(len(slots))
-        for start in range(0, len(slots), _BATCH):
-            batch = slice(start, start + _BATCH)
-            for rows, node, outcome in self._decisions(contexts[:, batch], slots[batch]):
-                odds, total = self._odds(self.weights, rows, node)
-                result[batch] += np.log10(odds.ravel()[outcome].astype(float) / total)
+
+    def log10_chances(self, keys: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For texts of these lengths, the log10 probability of each token after those before it.
+
+        ``words`` are the numbers that the tree finds for the ``keys``.
+        """
+        result = np.zeros(len(keys))
+        for tokens, rows, node, outcome in self._decisions(keys, words, lengths, np.arange(len(keys))):
+            odds, total = self._odds(self.weights, rows, node)
+            result[tokens] += np.log10(odds.ravel()[outcome].astype(float) / total)
         return result
 
     def descend(self, slices: Iterable[pa.Array]) -> np.ndarray:
         """Train a copy of the weights on the texts by mini-batch gradient steps.
 
-        Returns each row's change times its number of uses, with that number in a last column. Sums of such
+        Returns, in one flat array, each row's change times its number of uses and then those numbers. Sums of such
         results are what :meth:`absorb` takes.
         """
-        weights, uses = self.weights.copy(), np.zeros(len(self.uses))
+        changes, uses = np.append(self.weights, self.uses), np.zeros(len(self.uses))
+        weights = changes[: self.weights.size].reshape(-1, WIDTH)
         shuffler = np.random.default_rng(0)
         for texts in slices:
             keys, lengths = token_keys(texts)
-            slots, order = self.slots(keys), shuffler.permutation(len(keys))
-            contexts, slots = _contexts(slots, lengths).take(order, axis=1), slots[order]
-            for start in range(0, len(slots), _BATCH):
-                batch = slice(start, start + _BATCH)
-                for decision in self._decisions(contexts[:, batch], slots[batch]):
-                    self._step(weights, uses, *decision)
-        return np.column_stack([(weights - self.weights) * uses[:, None], uses])
+            for _, *decision in self._decisions(keys, self.tree.find(keys), lengths, shuffler.permutation(len(keys))):
+                self._step(weights, uses, *decision)
+        weights -= self.weights
+        weights *= uses[:, None]
+        changes[self.weights.size :] = uses
+        return changes
 
     def absorb(self, changes: np.ndarray) -> None:
-        """Move each row by the mean of its changes in all tasks, weighted by how much they used it."""
-        self.weights += changes[:, :-1] / np.maximum(changes[:, -1:], 1)
-        self.uses += changes[:, -1]
-
-    def _decisions(self, contexts: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For both decisions: the weight rows, the row of the priors, and the outcome's cell in the odds."""
-        classes, within = np.divmod(slots, WIDTH)
-        for node, outcome in ((np.zeros_like(classes), classes), (classes + 1, within)):
-            rows = (contexts + node.view(np.uint64) * GOLDEN) >> (64 - self._table_bits)
-            yield rows.view(np.int64), node, np.arange(len(slots)) * WIDTH + outcome
+        """Move each row by the mean of its changes in all tasks, weighted by their use of it. Spends ``changes``."""
+        moves, uses = changes[: self.weights.size].reshape(-1, WIDTH), changes[self.weights.size :]
+        moves /= np.maximum(uses[:, None], 1)
+        self.weights += moves
+        self.uses += uses
+
+    def _decisions(
+        self, keys: np.ndarray, words: np.ndarray, lengths: np.ndarray, order: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of decisions: their tokens, weight rows and nodes, and the outcome's cell in the odds."""
+        of_words = _contexts(keys.view(np.uint64), lengths, FEATURES, 0)
+        of_classes = _contexts(self.tree.classes[words], lengths, CLASS_FEATURES, len(FEATURES))
+        of_both, words = np.vstack([of_words, of_classes]), words[order]
+        levels = [(of_both, order, cells) for cells in self.tree.class_choices(words)]
+        levels += [(of_words, order[positions], cells) for positions, cells in self.tree.word_choices(words)]
+        for contexts, tokens, cells in levels:
+            for start in range(0, len(tokens), _BATCH):
+                batch = slice(start, start + _BATCH)
+                node, branch = np.divmod(cells[batch], WIDTH)
+                rows = (contexts.take(tokens[batch], axis=1) + node.view(np.uint64) * GOLDEN) >> (64 - self._table_bits)
+                yield tokens[batch], rows.view(np.int64), node, np.arange(len(node)) * WIDTH + branch
 
     def _odds(self, weights: np.ndarray, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unnormalised probabilities of each decision's outcomes, and their sum."""
@@ -113,7 +109,7 @@ class MaxEnt:
         for feature in rows[1:]:
             odds += weights.take(feature, axis=0)
         np.exp(odds.clip(-30, 30, out=odds), out=odds)
-        odds *= self._priors.take(node, axis=0)
+        odds *= self.tree.masses.take(node, axis=0)
         return odds, odds @ np.ones(WIDTH, np.float32)
 
     def _step(
@@ -133,16 +129,16 @@ class MaxEnt:
             np.add.at(cells, (feature[:, None] * len(columns) + columns).ravel(), change.ravel())
 
 
-def _contexts(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash for each feature and token. Before the start of a text stands a slot that no word has."""
-    reach = max(map(max, FEATURES))
-    positions = np.arange(len(slots)) + (owners(lengths) + 1) * reach
-    padded = np.full(len(slots) + len(lengths) * reach, SLOTS, np.uint64)
-    padded[positions] = slots
-    contexts = np.empty((len(FEATURES), len(slots)), np.uint64)
-    for number, distances in enumerate(FEATURES):
-        context = np.uint64(number + 1)
+def _contexts(tokens: np.ndarray, lengths: np.ndarray, features: Sequence[Sequence[int]], first: int) -> np.ndarray:
+    """A hash for each feature, numbered from ``first``, and token. Before the start of a text stands a mark."""
+    reach = max(map(max, features))
+    positions = np.arange(len(tokens)) + (owners(lengths) + 1) * reach
+    padded = np.full(len(tokens) + len(lengths) * reach, GOLDEN, np.uint64)
+    padded[positions] = tokens
+    seeds = scrambled(np.arange(len(features), dtype=np.uint64) + np.uint64(first + 1))
+    contexts = np.empty((len(features), len(tokens)), np.uint64)
+    for number, (context, distances) in enumerate(zip(seeds, features)):
         for distance in distances:
-            context = context * np.uint64(2 * SLOTS) + padded[positions - distance]
-        contexts[number] = scrambled(context)
+            context = scrambled(context + padded[positions - distance])
+        contexts[number] = context
     return contexts

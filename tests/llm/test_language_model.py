@@ -11,7 +11,8 @@ import pytest
 
 from spendloom.llm import queries, queries_sql
 from spendloom.llm.language_model import score_texts, train_language_model
-from spendloom.llm.maxent import SLOTS, MaxEnt, token_keys
+from spendloom.llm.maxent import MaxEnt, token_keys
+from spendloom.llm.word_tree import ENDINGS, WordTree
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, prose, stored_rows, texts_of, with_clashes
 
@@ -25,21 +26,22 @@ def frequency_scores(docs: list[dict]) -> list[tuple]:
 
 
 def trained_on(texts: list[str]) -> MaxEnt:
-    frequent, counts = np.unique(token_keys(pa.array(texts))[0], return_counts=True)
-    model = MaxEnt(frequent, np.pad(counts, (0, SLOTS - len(counts))) + 0.1, table_bits=14)
+    model = MaxEnt(WordTree(*np.unique(token_keys(pa.array(texts))[0], return_counts=True)), table_bits=14)
     model.absorb(model.descend([pa.array(texts)]))
     return model
 
 
 def chance_of_last_word(model: MaxEnt, text: str) -> float:
     keys, lengths = token_keys(pa.array([text]))
-    return 10 ** model.log10_chances(model.slots(keys), lengths)[-2]
+    return 10 ** model.log10_chances(keys, model.tree.find(keys), lengths)[-2]
 
 
 def test_the_chances_after_any_context_add_up_to_one():
-    model = trained_on([prose(seed, 200, "a") for seed in range(50)])
-    continuations = np.column_stack([np.tile([3, 1, 4], (SLOTS, 1)), np.arange(SLOTS)])
-    chances = 10 ** model.log10_chances(continuations.ravel(), np.full(SLOTS, 4))[3::4]
+    one_class = " ".join(f"w{number}ing" for number in range(3000))
+    model = trained_on([*(prose(seed, 200, "a") for seed in range(50)), one_class])
+    outcomes = np.append(model.tree.keys, ENDINGS + np.arange(ENDINGS))
+    keys = np.column_stack([np.tile(outcomes[[3, 1, 4]], (len(outcomes), 1)), outcomes]).ravel()
+    chances = 10 ** model.log10_chances(keys, model.tree.find(keys), np.full(len(outcomes), 4))[3::4]
     assert model.weights.any() and chances.sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -50,6 +52,22 @@ def test_skip_features_see_past_a_word_that_was_never_met():
     assert chance_of_last_word(model, "neither new nor") > 10 * chance_of_last_word(model, "either new nor")
 
 
+def test_rare_words_that_end_alike_are_told_apart_as_context_and_as_outcome(spark):
+    commoner = " ".join(f"w{number}" for number in range(600))
+    docs = texts_of(spark, [commoner, "baking icing", commoner, "sailing rigging"] * 100)
+    model = train_language_model(docs.coalesce(1), steps=1)
+    texts = ["baking icing", "sailing rigging", "sailing icing", "baking rigging"]
+    rows = sorted(score_texts(texts_of(spark, texts), model).collect(), key=lambda row: row.doc_id)
+    assert len({row.base_score for row in rows}) == 1
+    assert min(row.score for row in rows[:2]) > max(row.score for row in rows[2:]) + math.log10(2)
+
+
+def test_the_weights_grow_with_the_vocabulary(spark):
+    texts = [" ".join(f"w{text}x{number}" for number in range(10_000)) for text in range(60)]
+    model = train_language_model(texts_of(spark, texts), steps=0)
+    assert model.distinct_tokens == 600_001 and model.maxent.weights.size >= 4 * model.distinct_tokens
+
+
 def test_counts_are_exact_for_odd_long_and_repeated_texts_when_most_words_are_rare(spark, as_if_huge):
     texts = [*ODD_TEXTS, prose(1, 20_000, "abc"), prose(2, 50), prose(2, 50), *ODD_TEXTS[:5], prose(3, 500, "abcd")]
     docs = texts_of(spark, texts)
@@ -57,7 +75,7 @@ def test_counts_are_exact_for_odd_long_and_repeated_texts_when_most_words_are_ra
     scored = score_texts(with_clashes(docs.union(docs), "score"), model)
     rows = sorted(collect_unclashed(scored), key=lambda row: row.doc_id)
     expected = frequency_scores([dict(doc_id=own, text=text, held_out=own >= 14) for own, text in enumerate(texts)])
-    assert len(rows) == 2 * len(texts) and len(model.common_counts) <= 20
+    assert len(rows) == 2 * len(texts) and len(model.maxent.tree.common) <= 20
     for row, (doc_id, _, *figures) in zip(rows, sorted(expected * 2)):
         assert [row.n_tokens, row.n_known, model.train_tokens, row.base_score] == pytest.approx(figures, rel=1e-9)
         assert row.doc_id == doc_id and -math.inf < row.score < 0
