@@ -1,8 +1,9 @@
 """Finding the licence of every file in a tree, in DataFrame operations only.
 
 Passages that talk about licensing are cut out wherever they stand in a file, and compared with templates by the
-cosine of their TF-IDF vectors. The vectors are sparse, one row per term, and meet in a join on the term. A file
-that declares nothing inherits from the licence file of the nearest directory above it.
+cosine of their TF-IDF vectors; headers and licence files are also compared whole. The vectors are sparse, one row
+per term, and meet in a join on the term. A file that declares nothing inherits from the licence file of the nearest
+directory above it.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,13 @@ _CUE = r"(?i)licen[sc]|copyright|rights reserved|released under|public domain|pe
 _FRAGMENT_END = r"\n|(?<=[.!?])\s"
 _TOKEN = r"\p{N}+(?:\.\p{N}+)*+|\p{L}[\p{L}\p{N}]*+"
 
-# A passage goes on across this many lines or sentences without a cue.
+# What a file opens with: a block comment, a run of line comments, or a paragraph that an empty line sets off.
+_HEADER = (
+    r"(?s)\A\uFEFF?(?:#![^\n]*+)?\s*+"
+    r'(/\*.*?\*/|<!--.*?-->|""".*?"""|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++|.*?(?=\n[ \t\r]*+\n))'
+)
+
+# A passage goes on across this many lines or sentences without a cue, between cues and beyond them.
 _MAX_GAP = 3
 
 
@@ -46,9 +53,9 @@ def scan_licenses(
     where no licence applies it is null. Rows with the same path or text are each answered.
     """
     rows = pack(files, path=F.col(path), text=F.col(text), content=fingerprint(text))
-    mentions = rows.where(F.col("text").rlike(_CUE))
-    matches = Lookup(_best_matches(_passages(mentions), templates, min_similarity))
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
+    mentions = rows.where(is_license_file | F.col("text").rlike(_CUE))
+    matches = Lookup(_best_matches(_passages(mentions, is_license_file), templates, min_similarity))
     declared = matches.join(rows.drop("text"), ["content"], "left").withColumns(
         {
             "declared_license": F.coalesce("declared_license", F.when(is_license_file, UNRECOGNISED)),
@@ -66,20 +73,34 @@ def scan_licenses(
     return unpack(resolved, "declared_license", "similarity", "license", "license_path")
 
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """Each ``content`` with its lines and sentences that have a cue, both singly and joined with those nearby."""
-    fragments = computed_once(rows.select("content", F.split("text", _FRAGMENT_END).alias("fragments")))
-    cues = F.array_compact(F.transform("fragments", lambda fragment, index: F.when(fragment.rlike(_CUE), index + 1)))
+def _passages(rows: DataFrame, is_license_file: Column) -> DataFrame:
+    """Each ``content`` with its header, its whole text if it is a licence file, and the stretches around its cues."""
+    header = F.regexp_extract("text", _HEADER, 1)
+    wholes = F.filter(F.array(header, F.when(is_license_file, F.col("text"))), lambda whole: whole != "")
+    parts = computed_once(rows.select("content", wholes.alias("wholes"), F.split("text", _FRAGMENT_END).alias("parts")))
+    parts = computed_once(parts.withColumn("cues", _places(_CUE)))
+    spans = _spans("cues")
+    stretches = F.transform(spans, lambda span: F.array_join(F.slice("parts", span[0], span[1] - span[0] + 1), " "))
+    return parts.select("content", F.explode(F.array_union("wholes", stretches)).alias("text"))
+
+
+def _places(pattern: str) -> Column:
+    """The numbers, from one, of the lines and sentences in ``parts`` that have the pattern."""
+    return F.array_compact(F.transform("parts", lambda part, index: F.when(part.rlike(pattern), index + 1)))
+
+
+def _spans(cues: str) -> Column:
+    """The first and last part of each cue and each run of cues, alone and with its neighbours on either side."""
 
     def run_ends(step: int) -> Column:
-        return F.filter("cues", lambda at, index: ~_is_near(at, F.get("cues", index + step)))
+        return F.filter(cues, lambda at, index: ~_is_near(at, F.get(cues, index + step)))
 
-    def between(firsts: Column, lasts: Column) -> Column:
-        stretches = F.zip_with(firsts, lasts, lambda first, last: F.slice("fragments", first, last - first + 1))
-        return F.transform(stretches, lambda stretch: F.array_join(stretch, " "))
+    def widened(first: Column, last: Column) -> Column:
+        firsts = F.sequence(F.greatest(first - _MAX_GAP, F.lit(1)), first)
+        lasts = F.sequence(last, F.least(last + _MAX_GAP, F.size("parts")))
+        return F.flatten(F.transform(firsts, lambda start: F.transform(lasts, lambda end: F.array(start, end))))
 
-    passages = F.array_union(between(run_ends(-1), run_ends(1)), between(F.col("cues"), F.col("cues")))
-    return computed_once(fragments.withColumn("cues", cues)).select("content", F.explode(passages).alias("text"))
+    return F.flatten(F.zip_with(F.concat(run_ends(-1), cues), F.concat(run_ends(1), cues), widened))
 
 
 def _is_near(cue: Column, other: Column) -> Column:

@@ -37,6 +37,25 @@ def test_every_template_is_recognised_as_a_comment_and_notices_anywhere_in_a_tex
     assert {row.text: row.declared_license for row in result.collect()} == declared
 
 
+def test_a_notice_is_read_whole_when_its_name_or_version_is_on_another_line(spark):
+    declared = {
+        "# This work is licensed under the GNU General Public License,\n# version 2.": "GPL-2.0",
+        "# This work is licensed under the GNU Lesser General Public License,\n# version 2.1.": "LGPL-2.1",
+        "This work is licensed under\nCC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "## License\n\nMIT": "MIT",
+    }
+    declared |= {f"{prose(1, 40)}\n{text}\n{prose(2, 40)}": name for text, name in declared.items()}
+    result = scan_licenses(frame(spark, [("file", text) for text in declared], FILES))
+    assert {row.text: row.declared_license for row in result.collect()} == declared
+
+
+def test_headers_and_licence_files_are_compared_whole(spark):
+    words = "license to do as you see fit at no fee".split()
+    files = [("LICENSE", ("\n" * 6).join(words)), ("main.py", "# " + ("\n# " * 6).join(words) + "\nimport os")]
+    result = scan_licenses(frame(spark, files, FILES), templates=[("own", " ".join(words))])
+    assert [(row.declared_license, row.similarity) for row in result.collect()] == [("own", 1.0)] * 2
+
+
 def test_the_nearest_licence_file_is_inherited(spark, any_size):
     files = [
         ("LICENSE", MIT, "MIT", "LICENSE"),
