@@ -1,0 +1,59 @@
+"""The cues by which passages are worth comparing with licence templates, derived from the templates themselves.
+
+A passage's cosine to a template is at most the length of that part of the template's unit vector whose terms it
+has. So a template's terms are made cues until the rest is shorter than the similarity asked for.
+
+Short abbreviations and numbers are left out of that rest on purpose. By cosine alone, the German "Komm mit." would
+declare MIT, and the heading "2.1" the LGPL. Such *labels* are cues in capitals, next to another label, or among
+three consecutive words of a template.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import groupby, pairwise
+
+import regex
+
+TOKEN = r"\p{N}+(?:\.\p{N}+)*+|\p{L}[\p{L}\p{N}]*+"
+
+# Longer words are always cues. Those up to this length are common in any prose, and are cues only where needed.
+_SHORT = 4
+_ROUNDING = 1e-9
+
+# Terms of only these words are the last to be made cues, as they let most prose through. Any order keeps the bound.
+_COMMONEST = frozenset("a an and are as at be by for from if in is it not of on or that the this to was with".split())
+
+
+def cue_pattern(wordings: Sequence[str], weights: Iterable[tuple[int, str, float]], min_similarity: float) -> str:
+    """A Java pattern that finds any cue. ``weights`` are the unit vectors, as a wording's number, term and weight."""
+    written = [regex.findall(TOKEN, wording) for wording in wordings]
+    spelled = [[word.lower().replace("licenc", "licens") for word in words] for words in written]
+    ordinary = {word.lower() for words in written for word in words if word != word.upper()}
+    short = {word for words in written for word in words if len(word) <= _SHORT and word.lower() not in ordinary}
+    capitals = sorted(filter(str.isupper, short))
+    labels = {word.lower() for word in short if word.isupper() or word[0].isnumeric()}
+
+    cues = {(word,) for words in spelled for word in words if len(word) > _SHORT}
+    for words in filter(None, spelled):
+        cues.update(filter(labels.issuperset, pairwise(words)))
+        cues.update(filter(labels.intersection, (tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1)))))
+
+    rests = defaultdict(dict)
+    for template, term, weight in weights:
+        words = tuple(term.split())
+        if labels.isdisjoint(words) and cues.isdisjoint(zip(words)):
+            rests[template][words] = weight**2
+    for rest in rests.values():
+        for term in sorted(rest, key=lambda term: (_COMMONEST.issuperset(term), -len(term), -rest[term], term)):
+            if sum(rest.values()) ** 0.5 < min_similarity - _ROUNDING:
+                break
+            cues.add(term)
+            del rest[term]
+    return r"(?<!\p{L})(?:" + "|".join([f"(?iu:{_any_of(cues)})", *capitals]) + r")(?!(?<=\p{L})\p{L})"
+
+
+def _any_of(phrases: Iterable[Sequence[str]]) -> str:
+    """A pattern for any of the phrases, grouped by first character so that few are tried at each word."""
+    patterns = sorted(r"[^\p{L}\p{N}]*+".join(words).replace(".", r"\.") for words in phrases)
+    groups = groupby((pattern.replace("licens", "licen[sc]") for pattern in patterns), lambda pattern: pattern[0])
+    return "|".join(f"{first}(?:{'|'.join(pattern[1:] for pattern in group)})" for first, group in groups) or "(?!)"

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import computed_once
-from spendloom.llm.columns import fingerprint, pack, unpack
+from spendloom.llm.columns import fingerprint, or_empty, pack, unpack
+from spendloom.llm.license_cues import TOKEN, cue_pattern
 from spendloom.llm.license_templates import RESERVED, TEMPLATES
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import scratch_table
@@ -20,9 +21,10 @@ from spendloom.scaling.scratch import scratch_table
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[a-z0-9.]+)?(\.(txt|md|rst|lesser))?$"
-_CUE = r"(?i)licen[sc]|copyright|rights reserved|released under|public domain|permission|distribut|warrant|disclaim"
 _FRAGMENT_END = r"\n|(?<=[.!?])\s"
-_TOKEN = r"\p{N}+(?:\.\p{N}+)*+|\p{L}[\p{L}\p{N}]*+"
+
+# Runs of these words are further passages. They outline a notice where the templates' cues run on into other prose.
+_TOPIC = r"(?i:licen[sc]|copyright|rights reserved|released under|public domain|permission|distribut|warrant|disclaim)"
 
 # What a file opens with: a block comment, a run of line comments, or a paragraph that an empty line sets off.
 _HEADER = (
@@ -47,15 +49,21 @@ def scan_licenses(
     ``templates`` are pairs of a licence and a wording. A file declares the licence that one of its passages is
     most similar to; a tie goes to the name that sorts first, and "all rights reserved" yields to any grant. A
     licence file that matches nothing declares ``NOASSERTION``, so that nothing is inherited from further up.
-    Of several licence files in a directory, the most similar one counts.
+    Of several licence files in a directory, the most similar one counts. Passages are sought around the cues that
+    :mod:`spendloom.llm.license_cues` derives from the templates.
 
     Whole texts are searched. A null or empty text declares nothing, a null path inherits nothing, and
     where no licence applies it is null. Rows with the same path or text are each answered.
     """
     rows = pack(files, path=F.col(path), text=F.col(text), content=fingerprint(text))
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    mentions = rows.where(is_license_file | F.col("text").rlike(_CUE))
-    matches = Lookup(_best_matches(_passages(mentions, is_license_file), templates, min_similarity))
+    template_terms = _template_terms(files.sparkSession, templates)
+    weights = template_terms.table.select("term", F.inline("templates")).select("template", "term", "weight")
+    cue = cue_pattern([wording for _, wording in templates], weights.collect(), min_similarity)
+    is_candidate = is_license_file | F.col("text").rlike(f"{_TOPIC}|{cue}")
+    candidates = rows.where(is_candidate).select("path", "content", _unshouted(F.col("text")).alias("text"))
+    mentions = computed_once(candidates).where(is_candidate)
+    matches = Lookup(_best_matches(_passages(mentions, is_license_file, cue), template_terms, min_similarity))
     declared = matches.join(rows.drop("text"), ["content"], "left").withColumns(
         {
             "declared_license": F.coalesce("declared_license", F.when(is_license_file, UNRECOGNISED)),
@@ -73,20 +81,32 @@ def scan_licenses(
     return unpack(resolved, "declared_license", "similarity", "license", "license_path")
 
 
-def _passages(rows: DataFrame, is_license_file: Column) -> DataFrame:
+def _unshouted(text: Column) -> Column:
+    """In lower case, a text of several words that is mostly in capitals, as they mark no abbreviation there."""
+    upper, lower = (F.length(F.regexp_replace(text, others, "")) for others in (r"\P{Lu}+", r"\P{Ll}+"))
+    return F.when((upper > lower) & text.rlike(r"\p{L}\P{L}++\p{L}"), F.lower(text)).otherwise(text)
+
+
+def _passages(rows: DataFrame, is_license_file: Column, cue: str) -> DataFrame:
     """Each ``content`` with its header, its whole text if it is a licence file, and the stretches around its cues."""
     header = F.regexp_extract("text", _HEADER, 1)
     wholes = F.filter(F.array(header, F.when(is_license_file, F.col("text"))), lambda whole: whole != "")
     parts = computed_once(rows.select("content", wholes.alias("wholes"), F.split("text", _FRAGMENT_END).alias("parts")))
-    parts = computed_once(parts.withColumn("cues", _places(_CUE)))
-    spans = _spans("cues")
+    parts = computed_once(parts.withColumns({"cues": _places(cue), "topics": _places(_TOPIC)}))
+    spans = F.concat(_spans("cues"), _spans("topics"))
     stretches = F.transform(spans, lambda span: F.array_join(F.slice("parts", span[0], span[1] - span[0] + 1), " "))
     return parts.select("content", F.explode(F.array_union("wholes", stretches)).alias("text"))
 
 
 def _places(pattern: str) -> Column:
-    """The numbers, from one, of the lines and sentences in ``parts`` that have the pattern."""
-    return F.array_compact(F.transform("parts", lambda part, index: F.when(part.rlike(pattern), index + 1)))
+    """The numbers, from one, of the lines and sentences in ``parts`` that have the pattern or wrap it into the next."""
+
+    def place(part: Column, index: Column) -> Column:
+        following = or_empty(F.get("parts", index + 1))
+        in_either = F.concat_ws(" ", part, following).rlike(pattern)
+        return F.when(in_either & (part.rlike(pattern) | ~following.rlike(pattern)), index + 1)
+
+    return F.array_compact(F.transform("parts", place))
 
 
 def _spans(cues: str) -> Column:
@@ -110,7 +130,7 @@ def _is_near(cue: Column, other: Column) -> Column:
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in a text: its lower-cased words and pairs of adjacent words."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = computed_once(texts.select(*keys, F.regexp_extract_all(spelled, F.lit(_TOKEN), 0).alias("words")))
+    words = computed_once(texts.select(*keys, F.regexp_extract_all(spelled, F.lit(TOKEN), 0).alias("words")))
     pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
     terms = words.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -131,7 +151,7 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     )
 
 
-def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+def _best_matches(passages: DataFrame, template_terms: Lookup, min_similarity: float) -> DataFrame:
     """Each ``content`` that declares a licence. A passage is compared once, however many files have it."""
     passages = scratch_table(passages.withColumn("passage", fingerprint("text")).distinct())
     terms = _term_counts(passages.select("passage", "text").distinct(), "passage")
@@ -140,8 +160,7 @@ def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min
     length = F.sqrt(F.sum(own_weight * own_weight).over(Window.partitionBy("passage")))
     preference = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
     best = Lookup(
-        _template_terms(passages.sparkSession, templates)
-        .join(terms, ["term"], "left")
+        template_terms.join(terms, ["term"], "left")
         .withColumn("own_weight", own_weight / length)
         .select("passage", "own_weight", F.inline("templates"))
         .groupBy("passage", "template", "license")

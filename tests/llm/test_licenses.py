@@ -56,6 +56,31 @@ def test_headers_and_licence_files_are_compared_whole(spark):
     assert [(row.declared_license, row.similarity) for row in result.collect()] == [("own", 1.0)] * 2
 
 
+def test_a_notice_needs_no_word_about_licensing_but_a_lookalike_of_a_name_is_none(spark):
+    declared = {
+        "Available under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "cc by-nc": "CC-BY-NC-4.0",
+        "\u00a9 Acme CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "gpl-\n2.0": "GPL-2.0",
+        "MIT": "MIT",
+        "Komm mit.": None,
+        "2.1": None,
+    }
+    declared |= {f"{prose(1, 40)}\n{text}\n{prose(2, 40)}": name for text, name in declared.items()}
+    declared["KOMM!! MIT!! UNS!!"] = None
+    result = scan_licenses(frame(spark, [("file", text) for text in declared], FILES))
+    assert {row.text: row.declared_license for row in result.collect()} == declared
+
+
+def test_any_template_matches_its_own_wording(spark):
+    templates = [("short", "Do as you like"), ("long", "Internal readers only"), ("name", "XYZ")]
+    files = [(name, f"{prose(1, 40)}\n{wording.lower()}\n{prose(2, 40)}") for name, wording in templates]
+    rows = scan_licenses(frame(spark, files, FILES), templates=templates).collect()
+    assert {row.path: (row.declared_license, row.similarity) for row in rows} == {n: (n, 1.0) for n, _ in templates}
+
+
 def test_the_nearest_licence_file_is_inherited(spark, any_size):
     files = [
         ("LICENSE", MIT, "MIT", "LICENSE"),
