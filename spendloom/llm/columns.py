@@ -1,5 +1,6 @@
 """Column expressions that the corpus operators share, and the way in which they add their results to a table."""
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,19 @@ from spendloom.functions.columns import ColumnOrName, column
 WORD = r"[^\x20\x09-\x0D]+"
 ROW = "row"
 
+_PLACEHOLDER = "_no_columns"
+
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, or an empty one in place of null."""
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def word_count(text: ColumnOrName) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
@@ -47,7 +55,13 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in working.items()))
 
 
+def without_packed(packed: DataFrame, name: str) -> DataFrame:
+    """Drop one of the columns that :func:`pack` put away. A struct cannot be empty, so the last leaves a stand-in."""
+    kept = [F.col(ROW)[other].alias(other) for other in names_except(packed.select(f"{ROW}.*"), [name])]
+    return packed.withColumn(ROW, F.struct(*kept or [F.lit(True).alias(_PLACEHOLDER)]))
+
+
 def unpack(packed: DataFrame, *results: str) -> DataFrame:
     """The columns that :func:`pack` put away, followed by the named working columns."""
-    kept = names_except(packed.select(f"{ROW}.*"), results)
+    kept = names_except(packed.select(f"{ROW}.*"), (*results, _PLACEHOLDER))
     return packed.select(*(F.col(ROW)[name].alias(name) for name in kept), *results)

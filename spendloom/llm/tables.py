@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder: ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""The corpus tables of a data folder: ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
