@@ -5,13 +5,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm import bpe, html_extraction, language_id, language_model, mixing, quality, sharding
+from spendloom.llm import bpe, html_extraction, language_id, language_model, mixing, quality, sharding, vector_codes
 from spendloom.llm.bpe_transducer import Vocabulary
 from spendloom.llm.columns import fold, names_except, word_count
+from spendloom.llm.decontamination import BenchmarkLeaks
 from spendloom.llm.embedding_dedup import EmbeddingLinks
 from spendloom.llm.jaccard_join import JaccardJoin
+from spendloom.llm.positional_index import PositionalIndex
 from spendloom.llm.tables import read_corpus_table
-from spendloom.scaling.scratch import new_folder
+from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.scratch import new_folder, scratch_table
 
 SHARD_BYTES = 16 * 2**20
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -89,5 +92,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *names_except(judged, leading))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in a ten-word window of the benchmark, and a checksum of the items."""
+    index = PositionalIndex.build(_texts(spark, data_dir), keep_text=False)
+    leaks = BenchmarkLeaks(index, read_corpus_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return leaks.documents().select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite vector's four-byte code and its error, the total error of its label, and the codebooks' checksum."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.train_codebooks(vectors)
+    finite = vectors.where(vector_codes.is_finite("embedding"))
+    coded = scratch_table(vector_codes.encode(finite, codebooks).drop("embedding"))
+    totals = Lookup(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return totals.join(coded, ["label"], null_safe=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.checksum()).alias("codebooks_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)

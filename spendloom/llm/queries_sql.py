@@ -1,6 +1,7 @@
 """DuckDB statements of those columns of :mod:`spendloom.llm.queries` that do not depend on a model or a draw."""
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_INDEX_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 TOKEN_FREQUENCY_SCORES = f"""
@@ -39,3 +40,27 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
        coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+BENCHMARK_CONTAMINATION = f"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '{_INDEX_WORD}') AS words FROM documents
+), items AS (
+    SELECT item_id, regexp_extract_all({_LOWERED}, '{_INDEX_WORD}') AS words FROM benchmark
+), windows AS (
+    SELECT item_id, unnest([words[first:first + 9] FOR first IN range(1, greatest(len(words) - 8, 2))]) AS run
+    FROM items WHERE len(words) > 0
+), runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
+           unnest([words[first:first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS run
+    FROM docs, (SELECT DISTINCT len(run) AS width FROM windows)
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + len(run))) AS hit
+    FROM runs JOIN windows USING (run)
+), leaks AS (
+    SELECT doc_id, count(DISTINCT hit) AS hit_words, list_sort(list_distinct(list(item))) AS listed
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(len(listed), 0) AS n_items,
+       sha256(coalesce(array_to_string(listed, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN leaks USING (doc_id)
+"""

@@ -14,7 +14,8 @@ from tests.builders import frame, write_parquet
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string",
     "labels": "doc_id long, quality int",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+    "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
 
