@@ -88,7 +88,7 @@ def fit_classifier(
                 labels = labels[len(texts) :]
         return sums
 
-    sums = summed_over_tasks(examples.select("lang", "text"), normal_equations, shape, np.float64)
+    sums = summed_over_tasks(examples.select("lang", "text"), normal_equations, shape)
     basis = Passages(landmark_texts).vectors().T
     # The small diagonal keeps the system solvable when landmarks coincide.
     penalty = ridge * (basis.T @ basis + 1e-3 * np.eye(count))

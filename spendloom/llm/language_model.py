@@ -1,9 +1,11 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus itself.
 
 Counts are exact, and the model (see :mod:`spendloom.llm.maxent`) tells all words apart, as context and as outcome.
-Every task is sent the whole of it, so its memory grows with the number of different words.
+It has two parts. The *head* predicts classes and common words; its size is bounded, and every task is sent a copy.
+The rare words' counts and weights grow with the corpus and stay in tables (see :mod:`spendloom.llm.rare_shards`).
 """
 
+import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,93 +18,198 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import bounds_of, text_slices
-from spendloom.llm.columns import pack, unpack
-from spendloom.llm.maxent import FEATURES, MaxEnt, token_keys
-from spendloom.llm.tasks import prefer_small_batches, summed_over_tasks, with_text_results
-from spendloom.llm.word_tree import SMOOTHING, WordTree
+from spendloom import settings
+from spendloom.functions.columns import or_zero
+from spendloom.llm.arrays import bounds_of, owners, text_slices
+from spendloom.llm.columns import pack, unpack, without_packed
+from spendloom.llm.maxent import MaxEnt, contexts, histories, preceding, token_keys
+from spendloom.llm.rare_shards import PARCEL_FIELDS, RareShards, Sharding
+from spendloom.llm.tasks import merged_stripes, prefer_small_batches, with_text_results
+from spendloom.llm.word_tree import ENDINGS, SMOOTHING, WIDTH, CommonWords
+from spendloom.scaling.scratch import scratch_table
 
 _SLICES_PER_TALLY = 32
-_MIN_TABLE_BITS = 16
+
+# Counts are ranked in so many levels for each doubling, which keeps their histogram to about a thousand rows.
+_LEVELS_PER_DOUBLING = 16
+
+# A training task reads at least so many tokens for each weight whose change it sends, in half precision.
+_TOKENS_PER_WEIGHT = 4
+_CHANGE = np.dtype([("uses", np.float32), ("moves", np.float16, WIDTH)])
+_STRIPE_ROWS = 2**11
+
+
+@dataclass(frozen=True)
+class Head:
+    """The top of the tree with its weights."""
+
+    tree: CommonWords
+    maxent: MaxEnt
+
+    def contexts(self, history: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The hashes of all features, for tokens with these word numbers in texts of these lengths."""
+        return contexts(history, *preceding(self.tree.classes[words], lengths, 1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The outcome of :func:`train_language_model`. The tree of ``maxent`` has the count of every token."""
+    """The outcome of :func:`train_language_model`."""
 
     train_tokens: int
     distinct_tokens: int
-    maxent: MaxEnt
+    head: Head
+    rare: RareShards
 
 
 def train_language_model(
-    docs: DataFrame, *, text: str = "text", steps: int = 2, table_bits: int | None = None, common_words: int = 2**18
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    steps: int = 2,
+    common_words: int = 2**18,
+    table_bits: int = 19,
+    shard_tokens: int = 2**18,
 ) -> LanguageModel:
-    """Count all tokens of the documents and train on each of them once, by iterative parameter mixing.
+    """Count all tokens of the documents and train on each of them once.
 
-    Tokens are the words, with A to Z in lower case, and one end per text; a null text has only that. In each of
-    the ``steps``, every task descends the gradient on its part of a share of the texts, and the tasks' weights
-    are averaged. They therefore depend slightly on the partitioning; the counts do not. Repeated rows count
-    every time. There are ``2**table_bits`` rows of weights, by default at least one weight for each feature and
-    different word. ``common_words`` words get a faster index, which changes no result.
+    Tokens are the words, with A to Z in lower case, and one end per text; a null text has only that. Repeated rows
+    count every time, and no documents at all give a model that knows nothing.
+
+    The head has at most ``common_words`` words and ``2**table_bits`` rows of weights. In each of the ``steps``, every
+    task descends the gradient on its part of a share of the texts, and the tasks' weights are averaged. They therefore
+    depend slightly on the partitioning; the counts do not. All other words are dealt into shards of about
+    ``shard_tokens`` occurrences. No such word is hot, as it has no more than about one token in ``common_words``.
     """
-    prefer_small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    prefer_small_batches(spark)
     texts = docs.select(F.col(text).alias("text"))
-    tree = WordTree(*_counts(texts), common_words)
-    if table_bits is None:
-        table_bits = max(_MIN_TABLE_BITS, math.ceil(math.log2(len(FEATURES) * len(tree.masses))))
-    maxent = MaxEnt(tree, table_bits)
-    shape = (maxent.weights.size + maxent.uses.size,)
+    tallies = texts.mapInArrow(_tally, "token long, count long")
+    counts = scratch_table(tallies.groupBy("token").agg(F.sum("count").alias("count")))
+    train_tokens, distinct_tokens, most_for_rare = _census(counts, common_words)
+    is_rare = F.col("count") <= most_for_rare
+
+    rare_counts = np.zeros(ENDINGS, np.int64)
+    for ending, count in counts.where(is_rare).groupBy(F.pmod("token", F.lit(ENDINGS))).sum("count").collect():
+        rare_counts[ending] = count
+    sharding = Sharding.fitting(rare_counts, shard_tokens, settings.shuffle_partitions(spark))
+    common = (values.to_numpy() for values in counts.where(~is_rare).toArrow().sort_by("token").columns)
+    head = Head(CommonWords(*common, rare_counts, sharding.class_bits), MaxEnt(table_bits))
+
+    cores = spark.sparkContext.defaultParallelism
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        sent = docs.sparkSession.sparkContext.broadcast(maxent)
-        maxent.absorb(summed_over_tasks(share, partial(_descend, sent), shape, np.float32))
-        sent.destroy()
-    return LanguageModel(int(tree.counts.sum()), len(tree.keys), maxent)
+        waves = max(train_tokens // (steps * cores * _TOKENS_PER_WEIGHT * head.maxent.weights.size), 1)
+        _mix_parameters(head, texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), waves * cores)
+
+    tree = spark.sparkContext.broadcast(head.tree)
+    parcels = texts.mapInArrow(partial(_rare_parcels, tree, sharding), PARCEL_FIELDS)
+    rare = RareShards.train(sharding, counts.where(is_rare), parcels)
+    tree.destroy()
+    return LanguageModel(train_tokens, distinct_tokens, head, rare)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` and ``score``.
 
-    Both scores are log10 probabilities of the whole text: the base under smoothed token frequencies alone, the
-    other under the model. A null or empty text is one end token. A word that training has not seen gets the
-    smoothing count, so scores are finite even for a model of no documents. Without ``keep_text``, the text column
-    is left out of the result.
+    Both scores are log10 probabilities of the whole text, however long: the base under smoothed token frequencies
+    alone, the other under the model. A null or empty text is one end token. A word that training has not seen gets the
+    smoothing count, so scores are finite even for a model of no documents. Repeated rows are each scored. Without
+    ``keep_text``, the text column is left out of the result, and no text is stored or shuffled.
     """
     packed = pack(docs, text=F.col(text))
     if not keep_text:
-        packed = packed.withColumn("row", F.col("row").dropFields(text))
-    log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    work = partial(_score, docs.sparkSession.sparkContext.broadcast(model.maxent), log_total)
-    scored = with_text_results(packed, "text", work, "n_tokens long, n_known long, base_score double, score double")
-    return unpack(scored, "n_tokens", "n_known", "base_score", "score")
+        packed = without_packed(packed, text)
+    work = partial(_score_head, docs.sparkSession.sparkContext.broadcast(model.head), model.rare.sharding)
+    fields = f"n_tokens long, n_known long, base_score double, score double, parcels array<struct<{PARCEL_FIELDS}>>"
+    # A task numbers its rows consecutively, so a parcel can name its texts by their distance from the first.
+    started = with_text_results(packed, "text", work, fields).withColumn("number", F.monotonically_increasing_id())
+    started = scratch_table(started.drop("text"))
 
+    of_rare = model.rare.scores(started.select("number", F.inline("parcels")))
+    sums = {name: F.col(name) + or_zero(F.col("rare")[name]) for name in ("n_known", "base_score", "score")}
+    sums["base_score"] -= F.col("n_tokens") * math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
+    joined = started.drop("parcels").join(of_rare.select("number", F.struct("*").alias("rare")), "number", "left")
+    return unpack(joined.withColumns(sums), "n_tokens", *sums)
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slices = (texts for batch in batches for texts in text_slices(batch["text"]))
-    while keys := [token_keys(texts)[0] for texts in islice(slices, _SLICES_PER_TALLY)]:
-        yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["token", "count"])
 
-
-def _counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all tokens in ascending order, and the count of each."""
-    tallies = texts.mapInArrow(_tally, "token long, count long")
-    counts = tallies.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
-    order = np.argsort(counts["token"].to_numpy())
-    return counts["token"].to_numpy()[order], counts["count"].to_numpy()[order]
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (token_keys(texts) for batch in batches for texts in text_slices(batch["text"]))
 
 
-def _descend(maxent: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    return maxent.value.descend(texts for batch in batches for texts in text_slices(batch["text"]))
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = _slices(batches)
+    while keys := [own for own, _ in islice(slices, _SLICES_PER_TALLY)]:
+        yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["token", "count"])
 
 
-def _score(maxent: Broadcast, log_total: float, texts: pa.Array) -> dict:
-    keys, lengths = token_keys(texts)
-    tree, starts = maxent.value.tree, bounds_of(lengths)[:-1]
-    words = tree.find(keys)
+def _census(counts: DataFrame, common_words: int) -> tuple[int, int, int]:
+    """The numbers of tokens and of words, and a count that at most ``common_words`` words exceed."""
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    levels = counts.groupBy(level).agg(F.sum("count"), F.count("*"), F.max("count")).collect()
+    tokens = words = most_for_rare = 0
+    for _, level_tokens, level_words, most in sorted(levels, reverse=True):
+        tokens, words = tokens + level_tokens, words + level_words
+        if words > common_words:
+            most_for_rare = max(most_for_rare, most)
+    return tokens, words, most_for_rare
+
+
+def _mix_parameters(head: Head, texts: DataFrame, tasks: int) -> None:
+    """Move each row of the head by the mean of its changes in all tasks, weighted by their use of it."""
+
+    def average(stripes: Iterator[pa.Buffer]) -> bytes:
+        uses = moves = np.float64(0)
+        for changes in (np.frombuffer(stripe, _CHANGE) for stripe in stripes):
+            uses, moves = uses + changes["uses"], moves + changes["moves"] * changes["uses"][:, None]
+        return _packed_changes(uses, moves / np.maximum(uses, 1)[:, None])
+
+    sent = texts.sparkSession.sparkContext.broadcast(head)
+    stripes = texts.coalesce(tasks).mapInArrow(partial(_descend, sent), "start long, values binary")
+    for start, values in merged_stripes(stripes, average, tasks):
+        changes = np.frombuffer(values, _CHANGE)
+        head.maxent.weights[start : start + _STRIPE_ROWS] += changes["moves"]
+        head.maxent.uses[start : start + _STRIPE_ROWS] += changes["uses"]
+    sent.destroy()
+
+
+def _descend(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    head, shuffler = sent.value, np.random.default_rng(0)
+    trained = copy.deepcopy(head.maxent)
+    for keys, lengths in _slices(batches):
+        words, order = head.tree.find(keys), shuffler.permutation(len(keys))
+        hashes = head.contexts(histories(keys, lengths), words, lengths)
+        trained.descend(hashes.take(order, axis=1), head.tree.choices(keys[order], words[order]))
+    for start in range(0, len(trained.uses), _STRIPE_ROWS):
+        rows = slice(start, start + _STRIPE_ROWS)
+        if (uses := trained.uses[rows] - head.maxent.uses[rows]).any():
+            changes = _packed_changes(uses, trained.weights[rows] - head.maxent.weights[rows])
+            yield pa.record_batch({"start": [start], "values": [changes]})
+
+
+def _packed_changes(uses: np.ndarray, moves: np.ndarray) -> bytes:
+    changes = np.empty(len(uses), _CHANGE)
+    changes["uses"], changes["moves"] = uses, moves
+    return changes.tobytes()
+
+
+def _rare_parcels(tree: Broadcast, sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, lengths in _slices(batches):
+        rare = np.flatnonzero(tree.value.find(keys) >= len(tree.value.keys))
+        yield sharding.parcels(keys[rare], histories(keys, lengths).take(rare, axis=1))
+
+
+def _score_head(sent: Broadcast, sharding: Sharding, texts: pa.Array) -> dict:
+    """What the head can tell of each text. The first one carries the parcels of all their rare words."""
+    head, (keys, lengths) = sent.value, token_keys(texts)
+    words, history, starts = head.tree.find(keys), histories(keys, lengths), bounds_of(lengths)[:-1]
+    chances = head.maxent.log10_chances(head.contexts(history, words, lengths), head.tree.choices(keys, words))
+    is_common = words < len(head.tree.keys)
+    rare, frequencies = np.flatnonzero(~is_common), np.zeros(len(keys))
+    frequencies[is_common] = np.log10(head.tree.counts[words[is_common]] + SMOOTHING)
+    parcels = sharding.parcels(keys[rare], history.take(rare, axis=1), owners(lengths)[rare]).to_struct_array()
     return {
         "n_tokens": lengths,
-        "n_known": np.add.reduceat(words < len(tree.keys), starts, dtype=np.int64),
-        "base_score": np.add.reduceat(np.log10(tree.counts[words] + SMOOTHING), starts) - lengths * log_total,
-        "score": np.add.reduceat(maxent.value.log10_chances(keys, words, lengths), starts),
+        "n_known": np.add.reduceat(is_common, starts, dtype=np.int64),
+        "base_score": np.add.reduceat(frequencies, starts),
+        "score": np.add.reduceat(chances, starts),
+        "parcels": pa.ListArray.from_arrays([0] + [len(parcels)] * len(texts), parcels),
     }

@@ -5,27 +5,29 @@ A token is predicted in a few decisions, which lead to its class and on to the w
 words before it. The last one's class helps to predict the class, so that a word never met still tells something.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spendloom.llm.arrays import GOLDEN, owners, scrambled
-from spendloom.llm.word_tree import ENDINGS, WIDTH, WordTree
+from spendloom.llm.arrays import GOLDEN, bounds_of
+from spendloom.llm.word_tree import ENDINGS, WIDTH, Choices
 from spendloom.llm.words import Words
 
 # How far back each feature looks: a bigram, a trigram, and bigrams that skip one and two tokens.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-CLASS_FEATURES = ((1,),)
+REACH = max(map(max, FEATURES))
 
 END_OF_TEXT = np.uint64(0)
 
 _ENDING_BYTES = 3
 _BATCH = 2048
+_MULTIPLIER = np.uint32(0x9E3779B1)
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 
 # A row's step size is the rate over the warm-up plus the number of decisions that the row has taken part in.
-_RATE = 24
+_RATE = 6
 _WARM_UP = 100
 
 
@@ -42,103 +44,97 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.bounds[1:], END_OF_TEXT).view(np.int64), words.counts + 1
 
 
+def preceding(values: np.ndarray, lengths: np.ndarray, reach: int) -> np.ndarray:
+    """A row for each distance up to ``reach``, with the value that far before each token. Before a text stands 0."""
+    rows, starts = np.empty((reach, len(values)), np.uint32), bounds_of(lengths)[:-1]
+    for row in rows:
+        row[1:], row[starts] = values[:-1], 0
+        values = row
+    return rows
+
+
+def histories(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All that the features know of the words before each token: the upper halves of their keys."""
+    return preceding(keys.view(np.uint64) >> 32, lengths, REACH)
+
+
+def contexts(history: np.ndarray, last_class: np.ndarray | None = None) -> np.ndarray:
+    """A row of hashes for each of :data:`FEATURES`, and one more for the last word's class if that is given."""
+    seen = [[history[distance - 1] for distance in distances] for distances in FEATURES]
+    seen += [] if last_class is None else [[last_class]]
+    hashes = np.empty((len(seen), history.shape[1]), np.uint32)
+    for number, (context, values) in enumerate(zip(hashes, seen), 1):
+        context[:] = number << 24
+        for value in values:
+            context += value
+            context *= _MULTIPLIER
+            context ^= context >> 15
+    return hashes
+
+
 class MaxEnt:
-    """The model of a tree's words. It starts out as their frequencies, and training adds what the context tells."""
-
-    def __init__(self, tree: WordTree, table_bits: int):
-        self.tree = tree
-        self.weights = np.zeros((2**table_bits, WIDTH), np.float32)
-        self.uses = np.zeros(2**table_bits, np.float32)
-        self._table_bits = table_bits
-
-    def log10_chances(self, keys: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For texts of these lengths, the log10 probability of each token after those before it.
-
-        ``words`` are the numbers that the tree finds for the ``keys``.
-        """
-        result = np.zeros(len(keys))
-        for tokens, rows, node, outcome in self._decisions(keys, words, lengths, np.arange(len(keys))):
-            odds, total = self._odds(self.weights, rows, node)
-            result[tokens] += np.log10(odds.ravel()[outcome].astype(float) / total)
+    """A table of ``2**bits`` rows of weights. With all at zero, a decision follows the masses of its node."""
+
+    def __init__(self, bits: int):
+        self.bits = bits
+        self.weights = np.zeros((2**bits, WIDTH), np.float32)
+        self.uses = np.zeros(2**bits, np.float32)
+
+    def rows(self, hashes: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """The row of weights that each context has at the node of that name."""
+        return ((hashes ^ names.astype(np.uint32) * _MULTIPLIER) * _MULTIPLIER >> (32 - self.bits)).astype(np.intp)
+
+    def log10_chances(self, hashes: np.ndarray, levels: Iterable[Choices]) -> np.ndarray:
+        """For each token with these :func:`contexts`, the log10 probability of all its choices."""
+        result = np.zeros(hashes.shape[1])
+        for tokens, rows, masses, outcome in self._decisions(hashes, levels):
+            odds, total = _odds(self.weights.take(rows, axis=0), masses)
+            result[tokens] += np.log10(odds.take(outcome).astype(float) / total)
         return result
 
-    def descend(self, slices: Iterable[pa.Array]) -> np.ndarray:
-        """Train a copy of the weights on the texts by mini-batch gradient steps.
-
-        Returns, in one flat array, each row's change times its number of uses and then those numbers. Sums of such
-        results are what :meth:`absorb` takes.
-        """
-        changes, uses = np.append(self.weights, self.uses), np.zeros(len(self.uses))
-        weights = changes[: self.weights.size].reshape(-1, WIDTH)
-        shuffler = np.random.default_rng(0)
-        for texts in slices:
-            keys, lengths = token_keys(texts)
-            for _, *decision in self._decisions(keys, self.tree.find(keys), lengths, shuffler.permutation(len(keys))):
-                self._step(weights, uses, *decision)
-        weights -= self.weights
-        weights *= uses[:, None]
-        changes[self.weights.size :] = uses
-        return changes
-
-    def absorb(self, changes: np.ndarray) -> None:
-        """Move each row by the mean of its changes in all tasks, weighted by their use of it. Spends ``changes``."""
-        moves, uses = changes[: self.weights.size].reshape(-1, WIDTH), changes[self.weights.size :]
-        moves /= np.maximum(uses[:, None], 1)
-        self.weights += moves
-        self.uses += uses
-
-    def _decisions(
-        self, keys: np.ndarray, words: np.ndarray, lengths: np.ndarray, order: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of decisions: their tokens, weight rows and nodes, and the outcome's cell in the odds."""
-        of_words = _contexts(keys.view(np.uint64), lengths, FEATURES, 0)
-        of_classes = _contexts(self.tree.classes[words], lengths, CLASS_FEATURES, len(FEATURES))
-        of_both, words = np.vstack([of_words, of_classes]), words[order]
-        levels = [(of_both, order, cells) for cells in self.tree.class_choices(words)]
-        levels += [(of_words, order[positions], cells) for positions, cells in self.tree.word_choices(words)]
-        for contexts, tokens, cells in levels:
-            for start in range(0, len(tokens), _BATCH):
+    def descend(self, hashes: np.ndarray, levels: Iterable[Choices]) -> None:
+        """Take a gradient step for each small batch of the choices."""
+        last_writers = np.empty(len(self.weights), np.min_scalar_type(len(hashes) * _BATCH))
+        for _, *batch in self._decisions(hashes, levels):
+            self._step(*batch, last_writers)
+
+    def _decisions(self, hashes: np.ndarray, levels: Iterable[Choices]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of decisions: their tokens, weight rows and masses, and the outcome's cell among those."""
+        for level in levels:
+            features = hashes if level.is_of_class else hashes[: len(FEATURES)]
+            rows = self.rows(features.take(level.tokens, axis=1), level.names)
+            for start in range(0, len(level.tokens), _BATCH):
                 batch = slice(start, start + _BATCH)
-                node, branch = np.divmod(cells[batch], WIDTH)
-                rows = (contexts.take(tokens[batch], axis=1) + node.view(np.uint64) * GOLDEN) >> (64 - self._table_bits)
-                yield tokens[batch], rows.view(np.int64), node, np.arange(len(node)) * WIDTH + branch
-
-    def _odds(self, weights: np.ndarray, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalised probabilities of each decision's outcomes, and their sum."""
-        odds = weights.take(rows[0], axis=0)
-        for feature in rows[1:]:
-            odds += weights.take(feature, axis=0)
-        np.exp(odds.clip(-30, 30, out=odds), out=odds)
-        odds *= self.tree.masses.take(node, axis=0)
-        return odds, odds @ np.ones(WIDTH, np.float32)
-
-    def _step(
-        self, weights: np.ndarray, uses: np.ndarray, rows: np.ndarray, node: np.ndarray, outcome: np.ndarray
-    ) -> None:
-        gradient, total = self._odds(weights, rows, node)
-        gradient *= -1 / total[:, None]
-        gradient.ravel()[outcome] += 1
-        earlier = uses[rows]
-        np.add.at(uses, rows.ravel(), 1.0)
+                masses = level.masses.take(level.nodes[batch], axis=0)
+                outcome = np.arange(0, masses.size, WIDTH) + level.branches[batch]
+                yield level.tokens[batch], rows[:, batch], masses, outcome
+
+    def _step(self, rows: np.ndarray, masses: np.ndarray, outcome: np.ndarray, last_writers: np.ndarray) -> None:
+        own = self.weights.take(rows, axis=0)
+        surplus, total = _odds(own, masses)
+        surplus.ravel()[outcome] -= total
+        used = rows.ravel()
+        earlier = self.uses.take(used)
+        np.add.at(self.uses, used, np.float32(1))
         # The last term keeps a row that the batch uses many times from overshooting.
-        steps = _RATE / (_WARM_UP + self.uses[rows] + earlier + _RATE * (uses[rows] - earlier))
-        # Read as complex numbers, two weights are added at once, which halves the cost of the scatter.
-        cells, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for feature, step in zip(rows, steps.astype(np.float32)):
-            change = (gradient * step[:, None]).view(np.complex64)
-            np.add.at(cells, (feature[:, None] * len(columns) + columns).ravel(), change.ravel())
-
-
-def _contexts(tokens: np.ndarray, lengths: np.ndarray, features: Sequence[Sequence[int]], first: int) -> np.ndarray:
-    """A hash for each feature, numbered from ``first``, and token. Before the start of a text stands a mark."""
-    reach = max(map(max, features))
-    positions = np.arange(len(tokens)) + (owners(lengths) + 1) * reach
-    padded = np.full(len(tokens) + len(lengths) * reach, GOLDEN, np.uint64)
-    padded[positions] = tokens
-    seeds = scrambled(np.arange(len(features), dtype=np.uint64) + np.uint64(first + 1))
-    contexts = np.empty((len(features), len(tokens)), np.uint64)
-    for number, (context, distances) in enumerate(zip(seeds, features)):
-        for distance in distances:
-            context = scrambled(context + padded[positions - distance])
-        contexts[number] = context
-    return contexts
+        steps = _RATE / (_WARM_UP + earlier + _RATE * (self.uses.take(used) - earlier))
+        changes = (steps.reshape(rows.shape) / -total)[..., None] * surplus
+
+        # Writing whole rows back is quicker than adding cell by cell. Only where the batch uses a row more than
+        # once are changes overwritten. Those are added afterwards, read as complex numbers so that two go at once.
+        own += changes
+        self.weights.view(_ROW).put(used, own.view(_ROW))
+        writers = np.arange(len(used), dtype=last_writers.dtype)
+        last_writers.put(used, writers)
+        lost = np.flatnonzero(last_writers.take(used) != writers)
+        cells, first_cells = self.weights.view(np.complex64).ravel(), used.take(lost) * (WIDTH // 2)
+        for column, pairs in enumerate(changes.reshape(-1, WIDTH).take(lost, axis=0).view(np.complex64).T):
+            np.add.at(cells[column:], first_cells, pairs)
+
+
+def _odds(weights: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For weights by feature and decision: the unnormalised probabilities of the outcomes, and their sum."""
+    odds = weights.sum(axis=0)
+    np.exp(odds.clip(-30, 30, out=odds), out=odds)
+    odds *= masses
+    return odds, odds @ np.ones(WIDTH, np.float32)

@@ -12,7 +12,7 @@ from spendloom.llm.decontamination import BenchmarkLeaks
 from spendloom.llm.embedding_dedup import EmbeddingLinks
 from spendloom.llm.jaccard_join import JaccardJoin
 from spendloom.llm.positional_index import PositionalIndex
-from spendloom.llm.tables import read_corpus_table
+from spendloom.llm.tables import read_corpus_table, read_documents
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import new_folder, scratch_table
 
@@ -34,7 +34,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a model of nine tenths of them. One without an id is in neither part."""
-    docs = _texts(spark, data_dir).withColumn("held_out", fold("doc_id", 10) == 0)
+    docs = read_documents(spark, data_dir, "doc_id", "text").withColumn("held_out", fold("doc_id", 10) == 0)
     model = language_model.train_language_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     scored = language_model.score_texts(docs, model, keep_text=False)

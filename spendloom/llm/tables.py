@@ -2,9 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.sources.folders import Folder
 from spendloom.sources.inputs import table_path
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns its files have, so that a pipeline can carry extra ones along."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the documents, for costly work: a table too small for Spark to split is dealt to all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents").select(*columns)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, "documents")).size() < cores * _SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores) if is_small else docs

@@ -1,10 +1,12 @@
 """The few ways in which the operators hand NumPy work to Spark."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,34 +48,40 @@ def with_text_results(
     return rows.select(*map(quoted, names_except(rows, schema.names)), F.inline(F.array(results(text))))
 
 
-def summed_over_tasks(
-    rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...], dtype: type
-) -> np.ndarray:
-    """The sum of the arrays, all of one shape, that ``partial`` makes of each partition.
+def merged_stripes(stripes: DataFrame, merge: Callable[[Iterator[pa.Buffer]], bytes], tasks: int) -> list[Row]:
+    """Each ``start`` with what ``merge`` makes of its ``values``, of which each of so many tasks has sent one.
 
-    They travel as ``dtype`` and are added up in stripes and in two steps, so that only the total is collected.
+    No task merges more than a few hundred, so with more the merging takes several steps. Only the last is collected.
     """
 
+    def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        merged = merge(values.as_buffer() for batch in chain([first], batches) for values in batch["values"])
+        yield first.select(["start", "branch"])[:1].append_column("values", pa.array([merged]))
+
+    stripes = stripes.withColumn("branch", F.spark_partition_id())
+    for _ in range(max(math.ceil(math.log(tasks, _FAN_IN)), 1)):
+        groups = stripes.withColumn("branch", F.floor(F.col("branch") / _FAN_IN)).groupBy("start", "branch")
+        stripes = groups.applyInArrow(merge_group, "start long, branch long, values binary")
+    return stripes.select("start", "values").collect()
+
+
+def summed_over_tasks(
+    rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays of doubles, all of one shape, that ``partial`` makes of each core's share of the rows."""
+
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = partial(batches).astype(dtype, copy=False).ravel()
+        values = partial(batches).ravel()
         for start in range(0, len(values), _STRIPE):
             if (stripe := values[start : start + _STRIPE]).any():
                 yield pa.record_batch({"start": [start], "values": [stripe.tobytes()]})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.float64(0)
-        for batch in batches:
-            start = batch["start"][:1]
-            total = sum((np.frombuffer(values.as_buffer(), dtype) for values in batch["values"]), total)
-        yield pa.record_batch({"start": start, "values": [total.astype(dtype).tobytes()]})
-
     prefer_small_batches(rows.sparkSession)
-    schema = "start long, values binary"
-    partials = rows.mapInArrow(stripes, schema).withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN))
-    branches = partials.groupBy("start", "branch").applyInArrow(add_up, schema)
-    result = np.zeros(shape, dtype)
-    for start, values in branches.groupBy("start").applyInArrow(add_up, schema).collect():
-        result.ravel()[start : start + _STRIPE] = np.frombuffer(values, dtype)
+    tasks, result = rows.sparkSession.sparkContext.defaultParallelism, np.zeros(shape)
+    partials = rows.coalesce(tasks).mapInArrow(stripes, "start long, values binary")
+    for start, values in merged_stripes(partials, lambda sent: sum(map(np.frombuffer, sent)).tobytes(), tasks):
+        result.ravel()[start : start + _STRIPE] = np.frombuffer(values)
     return result
 
 

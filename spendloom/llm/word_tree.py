@@ -1,81 +1,73 @@
-"""A whole vocabulary as a tree of choices, in which every word has a leaf of its own.
+"""A whole vocabulary as a tree of choices, in which every word has a leaf of its own, and of which no task holds all.
 
-The first two choices lead to a word's *class*: a frequent word is alone in one, and the others are with those that
-end alike. Below each class is a Huffman tree of its words, as deep as their number and counts need. A *cell* is
-one branch of one node, numbered ``node * WIDTH + branch``.
+A Huffman tree leads to a word's *class*: a frequent word is alone in one, and the others are with those that end
+alike. Below each class is a Huffman tree of its common words, with one more leaf for all others. From there, some bits
+of a rare word's key choose its *rare class*, below which is a Huffman tree again. :class:`CommonWords` is the top of
+all that, whose size is bounded, and :class:`RareWords` is what hangs below some of the rare classes.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 from spendloom.llm.arrays import bounds_of
 
-WIDTH = 32
-CLASSES = WIDTH * WIDTH
-ENDINGS = CLASSES // 2
+# A choice costs in proportion to its branches, so many narrow ones are cheaper than a few wide ones.
+WIDTH_BITS = 3
+WIDTH = 2**WIDTH_BITS
+ENDING_BITS = 9
+ENDINGS = 2**ENDING_BITS
 SMOOTHING = 0.1
 
-_FREQUENT = CLASSES - ENDINGS
+_FREQUENT = 512
+_ABOVE_ROOT = -1
 
 
-class WordTree:
-    """The tree of the words with these ``keys``, which ascend, and ``counts``.
+class Choices(NamedTuple):
+    """One level of the tree: the ``tokens`` that pass it, each one's node with its ``masses``, and the branch taken.
 
-    Words are numbered in the order of their keys. After them comes one unseen word for each ending, with a count
-    of zero. The ``common_words`` commonest are found by hashing and the others by bisection, which takes no memory.
+    ``names`` tell nodes apart for hashing, also those that have one row of masses in common.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, common_words: int = 2**18):
-        self.keys = keys
-        self.counts = np.pad(counts.astype(np.min_scalar_type(counts.max(initial=0))), (0, ENDINGS))
-        commonest = np.argsort(-counts, kind="stable")[: max(common_words, _FREQUENT)].copy()
-        self.common = pd.Series(commonest[:common_words], keys[commonest[:common_words]])
-        self.classes = _FREQUENT + np.append(keys.astype(np.uint16) % ENDINGS, np.arange(ENDINGS, dtype=np.uint16))
-        self.classes[commonest[:_FREQUENT]] = np.arange(min(len(keys), _FREQUENT))
-
-        sizes = np.bincount(self.classes, minlength=CLASSES)
-        first_nodes = 1 + WIDTH + bounds_of(_nodes_for(sizes))
-        cell_type = np.min_scalar_type(first_nodes[-1] * WIDTH)
-        self.masses = np.zeros((first_nodes[-1], WIDTH), np.float32)
-        self._leaves = np.zeros(len(self.counts), cell_type)
-        self._parents = np.zeros(first_nodes[-1], cell_type)
-        members, bounds = np.argsort(self.classes, kind="stable"), bounds_of(sizes)
-        for number in np.flatnonzero(sizes):
-            self._grow(members[bounds[number] : bounds[number + 1]], first_nodes[number], WIDTH + number)
-        self.masses[0] = self.masses[1 : 1 + WIDTH].sum(axis=1)
+    tokens: np.ndarray
+    masses: np.ndarray
+    nodes: np.ndarray
+    names: np.ndarray
+    branches: np.ndarray
+    is_of_class: bool = False
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each token's word."""
-        words = np.append(self.common.to_numpy(), -1)[self.common.index.get_indexer(keys)]
-        rare = np.flatnonzero(words < 0)
-        rare = rare[np.argsort(keys[rare])]
-        places = np.searchsorted(self.keys, keys[rare])
-        is_known = places < len(self.keys)
-        is_known[is_known] = self.keys[places[is_known]] == keys[rare[is_known]]
-        words[rare] = np.where(is_known, places, len(self.keys) + keys[rare] % ENDINGS)
-        return words
-
-    def class_choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two cells on the way to each word's class."""
-        classes = self.classes[words].astype(np.int64)
-        return classes // WIDTH, WIDTH + classes
-
-    def word_choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level from the leaves up to the classes: the positions that have a choice, and their cells."""
-        positions, cells = np.arange(len(words)), self._leaves[words]
-        while (below_class := cells >= WIDTH + CLASSES).any():
-            positions, cells = positions[below_class], cells[below_class].astype(np.int64)
-            yield positions, cells
-            cells = self._parents[cells // WIDTH]
-
-    def _grow(self, words: np.ndarray, first_node: int, top: int) -> None:
-        """Hang the Huffman tree of the words from the cell ``top``. Leaves without mass fill up its first node."""
-        nodes = _nodes_for(len(words))
+
+class HuffmanForest:
+    """A Huffman tree for each class of some leaves. A *cell* is one branch of one node, ``node * WIDTH + branch``."""
+
+    def __init__(self, leaf_masses: np.ndarray, classes: np.ndarray):
+        sizes = np.bincount(classes)
+        first_nodes = bounds_of(_nodes_for(sizes))
+        self.masses = np.zeros((first_nodes[-1], WIDTH), np.float32)
+        self._leaves = np.full(len(classes), _ABOVE_ROOT, np.int32)
+        self._parents = np.full(first_nodes[-1], _ABOVE_ROOT, np.int32)
+        members, bounds = np.argsort(classes, kind="stable"), bounds_of(sizes)
+        for number in np.flatnonzero(sizes > 1):
+            leaves = members[bounds[number] : bounds[number + 1]]
+            self._grow(leaves, leaf_masses[leaves], first_nodes[number])
+
+    def choices(self, tokens: np.ndarray, leaves: np.ndarray) -> Iterator[Choices]:
+        """The levels from these tokens' leaves up to their classes."""
+        cells = self._leaves[leaves]
+        while len(below_root := np.flatnonzero(cells != _ABOVE_ROOT)):
+            tokens, cells = tokens[below_root], cells[below_root].astype(np.int64)
+            nodes = cells >> WIDTH_BITS
+            yield Choices(tokens, self.masses, nodes, nodes, cells & (WIDTH - 1))
+            cells = self._parents[nodes]
+
+    def _grow(self, own: np.ndarray, own_masses: np.ndarray, first_node: int) -> None:
+        """Leaves without mass fill up the tree's first node."""
+        nodes = _nodes_for(len(own))
         leaves = nodes * (WIDTH - 1) + 1
-        masses, cells = np.zeros(leaves + nodes), np.full(leaves + nodes, top)
-        masses[: len(words)] = self.counts[words] + SMOOTHING
+        masses, cells = np.zeros(leaves + nodes), np.full(leaves + nodes, _ABOVE_ROOT)
+        masses[: len(own)] = own_masses
         waiting, made = np.arange(leaves), 0
         while made < nodes:
             waiting = waiting[np.argsort(masses[waiting], kind="stable")]
@@ -85,11 +77,71 @@ class WordTree:
             cells[children] = (first_node + made) * WIDTH + np.arange(len(children))
             masses[new] = masses[children].reshape(count, WIDTH).sum(axis=1)
             waiting, made = np.append(waiting[len(children) :], new), made + count
-        self.masses.ravel()[cells] = masses
-        self._leaves[words] = cells[: len(words)]
+        self.masses.ravel()[cells[:-1]] = masses[:-1]
+        self._leaves[own] = cells[: len(own)]
         self._parents[first_node : first_node + nodes] = cells[leaves:]
 
 
+class CommonWords:
+    """The top of the tree, for the common words with these ``keys``, which ascend, and ``counts``.
+
+    Words are numbered in the order of their keys. After them comes one number for all other words of each ending,
+    which together have ``rare_counts``. The lowest ``class_bits`` of such a word's key are its rare class.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, rare_counts: np.ndarray, class_bits: int):
+        self.keys, self.counts, self.class_bits = pd.Index(keys), counts, class_bits
+        self.classes = (_FREQUENT + np.append(keys % ENDINGS, np.arange(ENDINGS))).astype(np.uint16)
+        self.classes[np.argsort(-counts, kind="stable")[:_FREQUENT]] = np.arange(min(len(keys), _FREQUENT))
+        masses = np.append(counts, rare_counts) + SMOOTHING
+        self._word_trees = HuffmanForest(masses, self.classes)
+        self._class_tree = HuffmanForest(np.bincount(self.classes, masses), np.zeros(_FREQUENT + ENDINGS, int))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each token's word."""
+        words = self.keys.get_indexer(keys)
+        return np.where(words >= 0, words, len(self.keys) + (keys & (ENDINGS - 1)))
+
+    def choices(self, keys: np.ndarray, words: np.ndarray) -> Iterator[Choices]:
+        """The levels on the way to each token's word or rare class."""
+        tokens = np.arange(len(words))
+        for level in self._class_tree.choices(tokens, self.classes[words]):
+            yield level._replace(names=~level.names, is_of_class=True)
+        yield from self._word_trees.choices(tokens, words)
+        # Keys are hashes, so their bits need no counts: all values start out equally likely.
+        rare = np.flatnonzero(words >= len(self.keys))
+        for known in range(ENDING_BITS, self.class_bits, WIDTH_BITS):
+            values = 2 ** min(WIDTH_BITS, self.class_bits - known)
+            masses = (np.arange(WIDTH) < values).astype(np.float32)[None]
+            further, so_far = np.divmod(keys[rare], 2**known)
+            yield Choices(rare, masses, np.zeros_like(rare), ~(2**known + so_far), further % values)
+
+
+class RareWords:
+    """The trees of some rare classes, given all their words' ``keys``, which ascend, and ``counts``.
+
+    Each class has one more leaf, which stands for any word that training has not seen. A class without words has
+    only that, and so leaves no choice.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, class_bits: int):
+        self.keys, self._counts, self._mask = pd.Index(keys), counts, 2**class_bits - 1
+        classes, class_of = np.unique(keys & self._mask, return_inverse=True)
+        self._classes = pd.Index(classes)
+        masses = np.pad(counts, (0, len(classes))) + SMOOTHING
+        self._forest = HuffmanForest(masses, np.append(class_of, np.arange(len(classes))))
+
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """How often training has seen each token's word."""
+        return np.append(self._counts, 0)[self.keys.get_indexer(keys)]
+
+    def choices(self, keys: np.ndarray) -> Iterator[Choices]:
+        """The levels from each token's rare class to its word."""
+        words, classes = self.keys.get_indexer(keys), self._classes.get_indexer(keys & self._mask)
+        tokens = np.flatnonzero(classes >= 0)
+        return self._forest.choices(tokens, np.where(words >= 0, words, len(self.keys) + classes)[tokens])
+
+
 def _nodes_for(leaves: np.ndarray | int) -> np.ndarray | int:
     """How many nodes join so many leaves; none for one leaf or none."""
     return (leaves + WIDTH - 3) // (WIDTH - 1)

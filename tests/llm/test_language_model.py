@@ -1,6 +1,7 @@
 """The language model is a probability distribution, its counts are exact, and it learns from context."""
 
 import math
+import pickle
 import random
 import zlib
 
@@ -10,13 +11,14 @@ import pyarrow as pa
 import pytest
 
 from spendloom.llm import queries, queries_sql
-from spendloom.llm.language_model import score_texts, train_language_model
-from spendloom.llm.maxent import MaxEnt, token_keys
-from spendloom.llm.word_tree import ENDINGS, WordTree
+from spendloom.llm.language_model import LanguageModel, score_texts, train_language_model
+from spendloom.llm.maxent import FEATURES, MaxEnt, histories, token_keys
+from spendloom.llm.word_tree import WIDTH, Choices, RareWords
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, prose, stored_rows, texts_of, with_clashes
 
 BASE_COLUMNS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
+MULTIPLIER = 0x9E3779B1
 
 
 def frequency_scores(docs: list[dict]) -> list[tuple]:
@@ -25,47 +27,125 @@ def frequency_scores(docs: list[dict]) -> list[tuple]:
         return database.sql(queries_sql.TOKEN_FREQUENCY_SCORES).fetchall()
 
 
-def trained_on(texts: list[str]) -> MaxEnt:
-    model = MaxEnt(WordTree(*np.unique(token_keys(pa.array(texts))[0], return_counts=True)), table_bits=14)
-    model.absorb(model.descend([pa.array(texts)]))
-    return model
-
-
-def chance_of_last_word(model: MaxEnt, text: str) -> float:
-    keys, lengths = token_keys(pa.array([text]))
-    return 10 ** model.log10_chances(keys, model.tree.find(keys), lengths)[-2]
-
-
-def test_the_chances_after_any_context_add_up_to_one():
-    one_class = " ".join(f"w{number}ing" for number in range(3000))
-    model = trained_on([*(prose(seed, 200, "a") for seed in range(50)), one_class])
-    outcomes = np.append(model.tree.keys, ENDINGS + np.arange(ENDINGS))
-    keys = np.column_stack([np.tile(outcomes[[3, 1, 4]], (len(outcomes), 1)), outcomes]).ravel()
-    chances = 10 ** model.log10_chances(keys, model.tree.find(keys), np.full(len(outcomes), 4))[3::4]
-    assert model.weights.any() and chances.sum() == pytest.approx(1, abs=1e-5)
-
-
-def test_skip_features_see_past_a_word_that_was_never_met():
+class PlainModel:
+    """A trained model, applied one token and one choice at a time in plain arithmetic."""
+
+    def __init__(self, model: LanguageModel):
+        self.head, self.sharding, self.shards = model.head, model.rare.sharding, {}
+        words, stripes = sorted(model.rare.words.collect()), sorted(model.rare.weights.collect())
+        for shard in {word.shard for word in words}:
+            keys, counts = np.array([word[:2] for word in words if word.shard == shard]).T
+            weights = b"".join(stripe["values"] for stripe in stripes if stripe.shard == shard)
+            tree = RareWords(keys, counts, self.sharding.class_bits)
+            self.shards[shard] = tree, np.frombuffer(weights, np.float16).reshape(-1, WIDTH)
+
+    def chance(self, before: list[int], key: int) -> float:
+        tree, own = self.head.tree, np.array([key])
+        history = [earlier % 2**64 >> 32 for earlier in before[:-4:-1]] + [0] * 3
+        seen = [[history[distance - 1] for distance in distances] for distances in FEATURES]
+        last_class = int(tree.classes[tree.find(np.array(before[-1:]))[0]]) if before else 0
+        path = [(level, self.head.maxent.weights) for level in tree.choices(own, tree.find(own))]
+        shard = key % 2**self.sharding.class_bits % self.sharding.shards
+        if key not in tree.keys and shard in self.shards:
+            path += [(level, self.shards[shard][1]) for level in self.shards[shard][0].choices(own)]
+        return math.prod(
+            self.choice(level, weights, seen + [[last_class]] * level.is_of_class)
+            for level, weights in path
+            if len(level.tokens)
+        )
+
+    @staticmethod
+    def choice(level: Choices, weights: np.ndarray, seen: list[list[int]]) -> float:
+        odds = level.masses[level.nodes[0]].tolist()
+        for number, values in enumerate(seen, 1):
+            context = number << 24
+            for value in values:
+                context = (context + value) * MULTIPLIER % 2**32
+                context ^= context >> 15
+            row = (context ^ int(level.names[0]) * MULTIPLIER) * MULTIPLIER % 2**32 * len(weights) >> 32
+            odds = [own * math.exp(weight) for own, weight in zip(odds, weights[row].tolist())]
+        return odds[level.branches[0]] / sum(odds)
+
+    def score(self, text: str | None) -> float:
+        keys = keys_of(text or "")
+        return sum(math.log10(self.chance(keys[:place], key)) for place, key in enumerate(keys))
+
+
+def keys_of(*texts: str) -> list[int]:
+    return token_keys(pa.array(texts))[0].tolist()
+
+
+@pytest.fixture(scope="module")
+def corpus() -> list[str]:
+    return [*(prose(seed, 200, "ab") for seed in range(50)), " ".join(f"w{number}ing" for number in range(1000))]
+
+
+@pytest.fixture(scope="module")
+def model(spark, corpus) -> LanguageModel:
+    return train_language_model(texts_of(spark, corpus), common_words=700, table_bits=14, shard_tokens=100)
+
+
+def test_the_chances_after_any_context_add_up_to_one(model, corpus):
+    head, sharding, classes = model.head, model.rare.sharding, 2**model.rare.sharding.class_bits
+    outcomes = np.append(np.unique(keys_of(*corpus)), classes + np.arange(classes))
+    keys = np.column_stack([np.tile(keys_of(corpus[0])[:3], (len(outcomes), 1)), outcomes]).ravel()
+    lengths = np.full(len(outcomes), 4)
+    hashes = head.contexts(histories(keys, lengths), head.tree.find(keys), lengths)[:, 3::4]
+    logs = head.maxent.log10_chances(hashes, head.tree.choices(outcomes, head.tree.find(outcomes)))
+    for shard, (tree, weights) in PlainModel(model).shards.items():
+        own = (outcomes % classes % sharding.shards == shard) & ~np.isin(outcomes, head.tree.keys)
+        maxent = MaxEnt(len(weights).bit_length() - 1)
+        maxent.weights += weights
+        logs[own] += maxent.log10_chances(hashes[:, own], tree.choices(outcomes[own]))
+        assert weights.any()
+    assert head.maxent.weights.any() and (10**logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_equal_those_worked_out_token_by_token(spark, model, corpus):
+    one_unseen_word = "never " * 30
+    texts = [*corpus[-3:], prose(99, 300, "abc"), *ODD_TEXTS, *[one_unseen_word] * 40]
+    plain, rows = PlainModel(model), score_texts(texts_of(spark, texts), model).collect()
+    assert [row.score for row in sorted(rows)] == pytest.approx(list(map(plain.score, texts)), rel=1e-6)
+
+
+def test_a_step_moves_each_row_by_the_gradients_of_all_its_uses():
+    rng, maxent = np.random.default_rng(1), MaxEnt(4)
+    hashes, branches = rng.integers(9, size=(len(FEATURES), 50), dtype=np.uint32), rng.integers(WIDTH, size=50)
+    level = Choices(np.arange(50), np.ones((1, WIDTH), np.float32), np.zeros(50, int), np.zeros(50, int), branches)
+    maxent.descend(hashes, [level])
+    for row, weights in enumerate(maxent.weights):
+        _, decisions = np.nonzero(maxent.rows(hashes, level.names) == row)
+        gradient = np.bincount(branches[decisions], minlength=WIDTH) - len(decisions) / WIDTH
+        assert weights == pytest.approx(gradient * 6 / (100 + 6 * len(decisions)), abs=1e-6)
+
+
+def test_skip_features_see_past_a_word_that_was_never_met(spark):
     rng = random.Random(1)
     pairs = rng.choices([("either", "or"), ("neither", "nor")], k=20_000)
-    model = trained_on([f"{first} w{rng.randrange(300)} {second}" for first, second in pairs])
-    assert chance_of_last_word(model, "neither new nor") > 10 * chance_of_last_word(model, "either new nor")
+    docs = texts_of(spark, [f"{first} w{rng.randrange(300)} {second}" for first, second in pairs])
+    plain, (nor, _) = PlainModel(train_language_model(docs.coalesce(1), steps=1)), keys_of("nor")
+    assert plain.chance(keys_of("neither new")[:2], nor) > 10 * plain.chance(keys_of("either new")[:2], nor)
 
 
-def test_rare_words_that_end_alike_are_told_apart_as_context_and_as_outcome(spark):
+@pytest.mark.parametrize("common_words", [1000, 600], ids=["in the head", "in shards"])
+def test_rare_words_that_end_alike_are_told_apart_as_context_and_as_outcome(spark, common_words):
     commoner = " ".join(f"w{number}" for number in range(600))
     docs = texts_of(spark, [commoner, "baking icing", commoner, "sailing rigging"] * 100)
-    model = train_language_model(docs.coalesce(1), steps=1)
+    model = train_language_model(docs.coalesce(1), steps=1, common_words=common_words)
     texts = ["baking icing", "sailing rigging", "sailing icing", "baking rigging"]
     rows = sorted(score_texts(texts_of(spark, texts), model).collect(), key=lambda row: row.doc_id)
     assert len({row.base_score for row in rows}) == 1
     assert min(row.score for row in rows[:2]) > max(row.score for row in rows[2:]) + math.log10(2)
 
 
-def test_the_weights_grow_with_the_vocabulary(spark):
-    texts = [" ".join(f"w{text}x{number}" for number in range(10_000)) for text in range(60)]
-    model = train_language_model(texts_of(spark, texts), steps=0)
-    assert model.distinct_tokens == 600_001 and model.maxent.weights.size >= 4 * model.distinct_tokens
+def test_the_tables_grow_with_the_vocabulary_and_the_head_does_not(spark):
+    texts = [" ".join(f"w{text}x{number}ing" for number in range(10_000)) for text in range(60)]
+    small, large = (train_language_model(texts_of(spark, texts[:n]), common_words=5000, steps=0) for n in (1, 60))
+    assert len(pickle.dumps(large.head)) < len(pickle.dumps(small.head)) + 1000
+    assert large.distinct_tokens == 600_001 == large.rare.words.count() + len(large.head.tree.keys)
+    assert sum(len(stripe["values"]) // 2 for stripe in large.rare.weights.collect()) >= 4 * large.distinct_tokens
+    # All these words end alike, and are spread over the shards nevertheless.
+    assert max(row["count"] for row in large.rare.words.groupBy("shard").count().collect()) < 600_000 / 6
 
 
 def test_counts_are_exact_for_odd_long_and_repeated_texts_when_most_words_are_rare(spark, as_if_huge):
@@ -75,15 +155,16 @@ def test_counts_are_exact_for_odd_long_and_repeated_texts_when_most_words_are_ra
     scored = score_texts(with_clashes(docs.union(docs), "score"), model)
     rows = sorted(collect_unclashed(scored), key=lambda row: row.doc_id)
     expected = frequency_scores([dict(doc_id=own, text=text, held_out=own >= 14) for own, text in enumerate(texts)])
-    assert len(rows) == 2 * len(texts) and len(model.maxent.tree.common) <= 20
+    assert len(rows) == 2 * len(texts) and len(model.head.tree.keys) <= 20
     for row, (doc_id, _, *figures) in zip(rows, sorted(expected * 2)):
         assert [row.n_tokens, row.n_known, model.train_tokens, row.base_score] == pytest.approx(figures, rel=1e-9)
         assert row.doc_id == doc_id and -math.inf < row.score < 0
 
 
 def test_a_model_of_no_documents_still_gives_finite_scores(spark):
-    (row,) = score_texts(texts_of(spark, ["two words"]), train_language_model(texts_of(spark, []))).collect()
-    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
+    only_text = texts_of(spark, ["two words"]).select("text")
+    (row,) = score_texts(only_text, train_language_model(texts_of(spark, [])), keep_text=False).collect()
+    assert row[:-1] == (3, 0, 0) and -math.inf < row.score < 0
 
 
 def test_realistic_held_out_documents_are_likelier_than_by_frequencies_alone(spark, medium_dir):
