@@ -4,7 +4,7 @@
 2. Blocks exchange counts of their shingles, which puts all shingles of the corpus in the order of rarity.
    A shingle counts once per block on the way, however many texts have it.
 3. Texts with the same size and the same prefix in that order form a group. Groups that share a prefix shingle
-   are paired, unless the shingles from there on are too few for the threshold.
+   are paired, unless the shingles from there on are too few for the threshold (:mod:`spendloom.llm.group_pairs`).
 4. The pairs of groups that remain are expanded to their members, whose sets are intersected.
 
 Shingles are compared by 64-bit hashes.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import or_zero
 from spendloom.llm.columns import fingerprint, pack, unpack
+from spendloom.llm.group_pairs import candidate_pairs, is_enough, may_link
 from spendloom.llm.shingle_blocks import Block, corpus_totals, distinct_texts
 from spendloom.llm.tasks import linked_components, prefer_small_batches
 from spendloom.scaling.lookup import Lookup
@@ -110,7 +111,7 @@ class JaccardJoin:
         """Each text with its group's leader, and with a typical and an arbitrary leader of groups that it meets."""
 
         def partner(kind: str) -> Column:
-            promising = (F.col(f"{kind}.node") != F.col("leader")) & self._may_link("bound", kind)
+            promising = (F.col(f"{kind}.node") != F.col("leader")) & may_link("bound", kind, self._threshold)
             return F.min(F.when(promising, F.col(kind)))["node"]
 
         partners = self._postings.groupBy("group").agg(
@@ -120,34 +121,7 @@ class JaccardJoin:
         return probes.select("node", F.explode(F.array_compact("nodes")))
 
     def _candidates(self, members: DataFrame) -> DataFrame:
-        """All pairs of texts in different components that the prefix filter leaves.
-
-        Every such pair has a text outside its shingle's largest component, so only those look for partners.
-        """
-        members = scratch_table(members.select("group", "component", "node"))
-        cells = Lookup(members.groupBy("group", "component").count())
-        postings = scratch_table(cells.join(self._postings.select("shingle", "group", "bound"), ["group"]))
-        largest = Lookup(
-            postings.groupBy("shingle", "component")
-            .agg(F.sum("count").alias("texts"))
-            .groupBy("shingle")
-            .agg(F.max_by("component", "texts").alias("largest"), F.count("*").alias("components"))
-            .where(F.col("components") > 1)
-        )
-        contested = largest.join(postings, ["shingle"]).withColumn("outside", F.col("component") != F.col("largest"))
-        once = ~F.col("b.outside") | (F.col("a.component") < F.col("b.component"))
-        group_pairs = (
-            contested.where("outside")
-            .alias("a")
-            .join(contested.alias("b"), "shingle")
-            .where(once & self._may_link("a.bound", "b.bound"))
-            .select(F.struct("a.group", "a.component").alias("a"), F.struct("b.group", "b.component").alias("b"))
-        )
-        pairs = scratch_table(group_pairs.distinct())
-        for side in "ab":
-            nodes = members.select(F.struct("group", "component").alias(side), F.col("node").alias(f"node_{side}"))
-            pairs = pairs.join(nodes, side)
-        return pairs.select("node_a", "node_b")
+        return candidate_pairs(members, self._postings, self._threshold)
 
     def _links(self, candidates: DataFrame) -> DataFrame:
         return self._verified(candidates).select("node_a", "node_b")
@@ -160,15 +134,7 @@ class JaccardJoin:
             sets = self._members.select("node", F.struct("first_id", "size", "shared")).toDF(f"node_{side}", side)
             pairs = pairs.join(sets, f"node_{side}")
         compared = pairs.withColumn("overlap", F.size(F.array_intersect("a.shared", "b.shared")).cast("long"))
-        return compared.where(self._is_enough(F.col("overlap"), "a", "b"))
-
-    def _may_link(self, a: str, b: str) -> Column:
-        """If this is the first shingle that two groups share, they share no more than what either has left."""
-        return self._is_enough(F.least(f"{a}.rest", f"{b}.rest"), a, b)
-
-    def _is_enough(self, overlap: Column, a: str, b: str) -> Column:
-        union = F.col(f"{a}.size") + F.col(f"{b}.size") - overlap
-        return overlap * self._threshold.denominator >= union * self._threshold.numerator
+        return compared.where(is_enough(F.col("overlap"), "a", "b", self._threshold))
 
 
 def _prefixes(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:

@@ -3,13 +3,14 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
-from spendloom.llm import queries
+from spendloom.llm import group_pairs, queries
 from spendloom.llm.columns import WORD
 from spendloom.llm.jaccard_join import JaccardJoin
+from spendloom.llm.tiles import paired_members
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, prose, smallest_linked, stored_rows, texts_of, with_clashes
@@ -88,6 +89,34 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monke
     assert sum(compared) <= 4 * len(family)
 
 
+@pytest.mark.parametrize("count", [300, 3000])
+def test_texts_of_one_template_are_joined_in_fewer_rows_than_there_are_texts(spark, monkeypatch, count):
+    template, joined = prose(4, 84), []
+
+    def counting(step):
+        def counted(*arguments):
+            rows = step(*arguments)
+            joined.append(rows.count())
+            return rows
+
+        return counted
+
+    for name in ("_of_like_size", "paired_members"):
+        monkeypatch.setattr(group_pairs, name, counting(getattr(group_pairs, name)))
+    # Every two texts end alike, which gives them a prefix, and so a group, of their own.
+    texts = [f"{template} {prose(10 + own, 15 + own % 3)} {prose(10**6 + own // 2, 5)}" for own in range(count)]
+    result = JaccardJoin(texts_of(spark, texts)).components()
+    assert result.where("component_id != doc_id").isEmpty() and joined and sum(joined) < 300
+
+
+def test_groups_of_many_tiles_give_each_pair_of_members_once(spark, as_if_huge):
+    groups = {1: range(40), 2: range(100, 123), 3: [200], 4: [300]}
+    members = frame(spark, [(key, member) for key, own in groups.items() for member in own], "key long, member long")
+    pairs = [(1, 2), (3, 1), (2, 2)]
+    expected = [pair for a, b in pairs for pair in product(groups[a], groups[b])]
+    assert_rows(paired_members(frame(spark, pairs, "a long, b long"), members), expected)
+
+
 def test_realistic_documents(spark, medium_dir):
     docs = sorted(stored_rows(medium_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected = components_by_hand([shingles(doc["text"]) for doc in docs])
