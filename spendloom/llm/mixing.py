@@ -1,25 +1,47 @@
 """Mixing sources to target weights with a low-discrepancy schedule, in DataFrame operations only.
 
-Each source's documents are shuffled, laid end to end, repeated if need be, and cut into blocks of equally many
-words. The blocks of all sources divide the unit interval by their cumulative numbers, and the van der Corput
-sequence 0, 1/2, 1/4, 3/4, ... visits it: the source that a point falls on fills that slot with its next block.
-Every stretch of the schedule therefore has nearly the proportions of the whole, which random draws do not give.
+The mix is a row of *slots* of equally many words. The sources divide the unit interval by their cumulative targets,
+and a low-discrepancy sequence visits it, one point per slot: the source that the point falls on gets the slot. Each
+source's documents are shuffled, laid end to end, repeated if need be and cut into blocks, and its n-th slot is joined
+to its n-th block. Every stretch of the schedule thus has nearly the target proportions, which random draws do not give.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom import settings
-from spendloom.functions.columns import ColumnOrName, column, or_zero
-from spendloom.llm.columns import pack, unpack
+from spendloom.functions.columns import ColumnOrName, column, computed_once, or_zero
+from spendloom.llm.columns import ROW, fingerprint, pack, unpack
+from spendloom.llm.ordering import with_running_sums
 from spendloom.scaling.groups import OrderedGroups
 from spendloom.scaling.lookup import Lookup, join_on
 from spendloom.scaling.scratch import scratch_table
 
-_POINTS_PER_ROW = 2**14
+LARGEST_BLOCK = 2048
+FEWEST_SLOTS = 2**17
+
+_POINT_BITS = 52
+_FEWEST_CELLS = 2**10
+
+# The golden ratio with 96 bits after the point.
+_GOLDEN = (math.isqrt(5 << 192) + (1 << 96)) // 2
+
+_FULL_PRECISION = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def van_der_corput(slot: Column) -> Column:
+    """The points 0, 1/2, 1/4, 3/4, 1/8, ...: a slot's binary digits, mirrored at the point."""
+    return F.conv(F.rpad(F.reverse(F.bin(slot)), _POINT_BITS, "0"), 2, 10).cast("long") / 2.0**_POINT_BITS
+
+
+def golden_ratio(slot: Column) -> Column:
+    """The fractional parts of the multiples of the golden ratio, added up in two parts so that far ones stay sharp."""
+    step, long_step = ((_GOLDEN << shift) % 2**96 / 2**96 for shift in (0, 20))
+    return (slot % 2**20 * step + F.shiftright(slot, 20) * long_step) % 1
 
 
 @dataclass(frozen=True)
@@ -27,14 +49,21 @@ class Mix:
     """The outcome of :func:`mix_sources`. ``sources`` has each ``source`` with its ``source_size`` and ``target``."""
 
     sources: Lookup
+    slots: int
+    block_words: int
     _docs: DataFrame
     _spans: DataFrame
 
     def documents(self) -> DataFrame:
-        """The documents with ``size``, ``source_size``, ``target`` and the words ``taken``, repeats included."""
-        taken = Lookup(self._spans.groupBy("number").agg(F.sum("n_words").alias("taken")))
-        docs = self.sources.join(taken.join(self._docs, ["number"], "left"), ["source"], null_safe=True)
-        return unpack(docs.withColumn("taken", or_zero("taken")), "size", "source_size", "target", "taken")
+        """The documents with ``size``, ``source_size``, ``target``, ``taken`` and ``first_slot``.
+
+        ``taken`` counts a document's words in all slots of the schedule. One that is in none has no first slot.
+        """
+        taken, first_slot = F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
+        scheduled = Lookup(self._spans.groupBy("number").agg(taken, first_slot))
+        docs = self.sources.join(scheduled.join(self._docs, ["number"], "left"), ["source"], null_safe=True)
+        docs = docs.withColumn("taken", or_zero("taken"))
+        return unpack(docs, "size", "source_size", "target", "taken", "first_slot")
 
     def schedule(self) -> DataFrame:
         """A row per document and block that it is in, with the block's ``slot`` in the schedule, from 0.
@@ -43,6 +72,16 @@ class Mix:
         """
         return unpack(self._spans.join(self._docs, "number"), "slot", "block_offset", "first_word", "n_words")
 
+    def copies(self) -> DataFrame:
+        """A row for each time that a document begins, at a ``slot`` and ``block_offset``, with the words ``taken``."""
+        start = F.min(F.col("slot") * self.block_words + F.col("block_offset"))
+        copies = self._spans.groupBy("number", "pass").agg(
+            F.min("slot").alias("slot"),
+            (start % self.block_words).alias("block_offset"),
+            F.sum("n_words").alias("taken"),
+        )
+        return unpack(copies.join(self._docs, "number"), "size", "slot", "block_offset", "taken")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -51,36 +90,70 @@ def mix_sources(
     *,
     share: float = 1.0,
     max_repeats: int = 3,
-    block_words: int = 2048,
+    block_words: int | None = None,
+    sequence: Callable[[Column], Column] = van_der_corput,
     seed: int = 0,
     source: str = "source",
 ) -> Mix:
     """Mix ``share`` times all words of the documents in the proportions of ``weights`` (``source``, ``weight``).
 
-    A source's target stops at ``max_repeats`` times its size, and the excess goes to the others by weight. The
-    mix takes the target to the nearest word, so a source's last block may be short and end inside a document.
-    No document is repeated before all others of its source have been taken.
+    A source's target stops at ``max_repeats`` times its size, and the excess goes to the others by weight. How many
+    blocks it gives is up to the ``sequence``, and is within a few of its target; a slot beyond its last repeat stays
+    empty. Unless ``block_words`` says otherwise, blocks have :data:`LARGEST_BLOCK` words, or fewer where that would
+    leave less than :data:`FEWEST_SLOTS`. No document is repeated before all others of its source have been taken.
 
     Null is a source like any other; one without a positive weight gets nothing, and repeated weights add up.
     A null size is 0 and takes nothing. A long document spans blocks. Repeated rows are separate documents.
     The order depends on the seed and the rows' content only, so reruns agree under any partitioning.
     """
     packed = pack(docs, source=F.col(source), size=F.greatest(column(size).cast("long"), F.lit(0)))
-    draw = F.xxhash64(F.lit(seed), F.col("row").cast("string"))
+    draw = F.xxhash64(F.lit(seed), F.col(ROW).cast("string"))
     numbered = scratch_table(packed.withColumns({"draw": draw, "number": F.monotonically_increasing_id()}))
 
     sizes = numbered.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = _targets(sizes, weights, share, max_repeats).withColumn("words", F.round("target").cast("long"))
-    sources = Lookup(targets)
-    slots = _slots(sources.table.select("source", _ceil_div("words", block_words).alias("blocks")))
-    spans = _block_spans(sources.join(numbered.drop("row"), ["source"], null_safe=True), block_words)
-    return Mix(sources, numbered, join_on(spans, slots, ["source", "block"], "inner", null_safe=True).drop("source"))
+    sources = Lookup(_targets(sizes, weights, share, max_repeats))
+    shares = sources.table.select("source", F.round("target").cast("long").alias("words")).where(F.col("words") > 0)
+    (total,) = shares.agg(or_zero(F.sum("words"))).first()
+    block_words = block_words or min(max(total // FEWEST_SLOTS, 1), LARGEST_BLOCK)
+    count = -(-total // block_words)
+    points = docs.sparkSession.range(count).select(F.col("id").alias("slot"), sequence(F.col("id")).alias("point"))
+    slots = _ranked(_with_owners(points, shares, total, max(sources.rows, _FEWEST_CELLS)))
+
+    won = sources.join(slots.groupBy("source").count(), ["source"], null_safe=True)
+    words = F.least(F.col("count") * block_words, F.col("source_size") * max_repeats)
+    drawn = Lookup(won.withColumn("words", words)).join(numbered.drop(ROW), ["source"], null_safe=True)
+    spans = join_on(_block_spans(drawn, block_words), slots, ["source", "block"], "inner", null_safe=True)
+    return Mix(sources, count, block_words, numbered, spans.drop("source"))
+
+
+def mixed_documents(
+    docs: DataFrame, weights: DataFrame, size: ColumnOrName, *, source: str = "source", **options
+) -> DataFrame:
+    """The documents themselves, whole and unchanged, as often and in the order in which the schedule begins them.
+
+    The copy that a source's last block ends in counts if at least half of it is taken. All else is as in
+    :func:`mix_sources`, which sees only a checksum, source and size of each row; the rows are moved once, to their
+    places. Written as Parquet, the result has the schedule's order from file to file and within each.
+    """
+    rows = pack(docs, source=F.col(source), size=column(size))
+    rows = rows.withColumn("key", fingerprint(F.to_json(ROW, _FULL_PRECISION)))
+    stubs = scratch_table(rows.drop(ROW))
+    mix = mix_sources(stubs, weights, "size", **options)
+    places = Lookup(mix.copies().where(2 * F.col("taken") >= F.col("size")).select("key", "slot", "block_offset"))
+
+    rows, repeated = rows.select("key", ROW), Lookup(stubs.groupBy("key").count().where(F.col("count") > 1))
+    if repeated.rows:
+        once = repeated.join(rows, ["key"], "left_semi").dropDuplicates(["key"])
+        rows = repeated.join(rows, ["key"], "left_anti").union(once)
+    files = settings.shuffle_partitions(docs.sparkSession)
+    file = _div(F.col("slot") * files, max(mix.slots, 1)).cast("int")
+    return unpack(places.join(rows, ["key"]).repartitionById(files, file).sortWithinPartitions("slot", "block_offset"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], *, source: str = "source") -> DataFrame:
     """Each ``source`` with a ``weight``: those of the cycle over and over, in code point order with null last."""
     sources = docs.select(F.col(source).alias("source")).distinct()
-    ranked = _with_running_sums(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
+    ranked = with_running_sums(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
@@ -95,7 +168,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: in
     sources = scratch_table(join_on(sizes, positive, ["source"], "left", null_safe=True))
     cap = F.col("source_size") * max_repeats
     total_size, total_weight = sources.agg(or_zero(F.sum("source_size")), or_zero(F.sum("weight"))).first()
-    filling = _with_running_sums(
+    filling = with_running_sums(
         sources.where(F.isnotnull("weight")), [cap / F.col("weight"), "source"], caps=cap, weights=F.col("weight")
     )
     guess = F.try_divide(share * total_size - (F.col("caps") - cap), total_weight - F.col("weights") + F.col("weight"))
@@ -103,41 +176,27 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: in
     return sources.select("source", "source_size", F.least(or_zero("weight") * level, cap).alias("target"))
 
 
-def _slots(sources: DataFrame) -> DataFrame:
-    """For sources with their numbers of ``blocks``: each ``source`` and ``block``, with its ``slot``.
-
-    The first 2**bits points of the sequence are the multiples of 2**-bits, each once. Every block owns one of
-    them and the spare ones are skipped, so a source is hit exactly as often as it has blocks.
-    """
-    owning = _with_running_sums(sources.where(F.col("blocks") > 0), ["source"], stop=F.col("blocks"))
-    (total,) = sources.agg(or_zero(F.sum("blocks"))).first()
-    start, last = F.col("stop") - F.col("blocks"), F.col("stop") - 1
-    points = (
-        owning.withColumn("first", F.explode(F.sequence(start, last, F.lit(_POINTS_PER_ROW))))
-        .repartition(settings.shuffle_partitions(sources.sparkSession), "first")
-        .withColumn("point", F.explode(F.sequence("first", F.least(F.col("first") + _POINTS_PER_ROW - 1, last))))
-    )
-    return points.select(
-        "source",
-        _visited_earlier(start, F.col("stop"), total.bit_length()).alias("block"),
-        _visited_earlier(F.lit(0), F.lit(total), total.bit_length()).alias("slot"),
-    )
-
-
-def _visited_earlier(start: Column, stop: Column, bits: int) -> Column:
-    """How many of the points from ``start`` to before ``stop`` the sequence reaches before this ``point``.
+def _with_owners(points: DataFrame, shares: DataFrame, total: int, cells: int) -> DataFrame:
+    """Each ``slot`` with the ``source`` among whose ``words`` its ``point`` falls, all ``total`` laid end to end.
 
-    It orders points by their reversed bits. For each set bit of a point, those come earlier that agree with it
-    below that bit and lack it. They are evenly spaced, so they can be counted, and ranking needs no sort.
+    Points and sources meet in a grid of about so many cells, so that a point is compared with two sources on average.
     """
+    cell_words = total // cells + 1
+    ranges = with_running_sums(shares, ["source"], stop=F.col("words"))
+    ranges = ranges.select("source", (F.col("stop") - F.col("words")).alias("start"), "stop")
+    covered = F.sequence(_div(F.col("start"), cell_words), _div(F.col("stop") - 1, cell_words))
+    word = F.least(F.floor(F.col("point") * total), F.lit(total - 1)).alias("word")
+    placed = computed_once(points.select("slot", word)).withColumn("cell", _div(F.col("word"), cell_words))
+    inside = (F.col("start") <= F.col("word")) & (F.col("word") < F.col("stop"))
+    grid = Lookup(ranges.withColumn("cell", F.explode(covered)))
+    return grid.join(placed, ["cell"], also=inside).select("slot", "source")
 
-    def add_those_lacking(earlier: Column, bit: Column) -> Column:
-        first = F.col("point") % bit
-        count = _ceil_div(stop - first, 2 * bit) - _ceil_div(start - first, 2 * bit)
-        return earlier + F.when(F.col("point").bitwiseAND(bit) != 0, count).otherwise(0)
 
-    powers = F.lit([2**bit for bit in range(bits)]).cast("array<long>")
-    return F.aggregate(powers, F.lit(0).cast("long"), add_those_lacking)
+def _ranked(slots: DataFrame) -> DataFrame:
+    """The slots with their ``block``: their rank, from 0, among those of their source, which no task holds whole."""
+    turns = OrderedGroups(["source"], ["slot"])
+    ranked = turns.with_running_sums(turns.slice_all(slots), turn=F.lit(1))
+    return ranked.select("slot", "source", (F.col("turn") - 1).alias("block"))
 
 
 def _block_spans(docs: DataFrame, block_words: int) -> DataFrame:
@@ -160,6 +219,7 @@ def _block_spans(docs: DataFrame, block_words: int) -> DataFrame:
             "source",
             "block",
             "number",
+            "pass",
             (first - block_start).alias("block_offset"),
             (first - start).alias("first_word"),
             (F.least(stop, block_start + block_words) - first).alias("n_words"),
@@ -167,12 +227,6 @@ def _block_spans(docs: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _with_running_sums(rows: DataFrame, order: Sequence[ColumnOrName], **values: Column) -> DataFrame:
-    """Running sums over a whole table. There can be as many sources as documents, so no task gets them all."""
-    everything = OrderedGroups([], order)
-    return everything.with_running_sums(everything.slice_all(rows), **values)
-
-
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

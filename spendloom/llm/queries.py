@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes of every document, with sources weighing 1, 2, 3 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), "size")
-    return mix.documents().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents().select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,26 @@
-"""A mix meets its targets to the word, in the order of the van der Corput sequence."""
+"""A mix is what filling slot after slot from the source under each point gives, and so stays near its targets."""
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendloom.llm import queries
 from spendloom.llm.columns import word_count
-from spendloom.llm.mixing import cyclic_weights, mix_sources
+from spendloom.llm.mixing import cyclic_weights, golden_ratio, mix_sources, mixed_documents, van_der_corput
+from spendloom.llm.ordering import with_stored_position
+from spendloom.scaling.scratch import scratch_table
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, stored_rows, texts_of, with_clashes
 
 DOCS, WEIGHTS = "doc_id long, source string, length long", "source string, weight double"
+POINTS = {
+    van_der_corput: lambda slot: int(f"{slot:020b}"[::-1], 2) / 2**20,
+    golden_ratio: lambda slot: slot * (5**0.5 - 1) / 2 % 1,
+}
 
 
 def targets_by_hand(sizes: dict, weights: dict) -> dict:
@@ -27,7 +35,7 @@ def targets_by_hand(sizes: dict, weights: dict) -> dict:
         full |= above
 
 
-def assert_mixed(rows: list, weights: dict) -> None:
+def assert_mixed(rows: list, weights: dict, block_words: int) -> None:
     sizes, taken, passes = Counter(), Counter(), defaultdict(list)
     for row in rows:
         sizes[row.source] += row.size
@@ -36,7 +44,7 @@ def assert_mixed(rows: list, weights: dict) -> None:
     targets = targets_by_hand(sizes, weights)
     for row in rows:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets.get(row.source, 0)))
-        assert abs(taken[row.source] - row.target) <= 0.5 and 0 <= row.taken <= 3 * row.size
+        assert abs(taken[row.source] - row.target) <= 4 * block_words and 0 <= row.taken <= 3 * row.size
     assert all(max(own) - min(own) <= 1 for own in passes.values() if own)
 
 
@@ -47,23 +55,56 @@ def test_caps_cascade_among_odd_sources_and_repeated_rows(spark, as_if_huge):
     docs = with_clashes(frame(spark, rows, DOCS), "taken", "target")
     mix = mix_sources(docs, frame(spark, [*weights.items(), ("absent", 5.0)], WEIGHTS), "length", block_words=64)
     mixed = collect_unclashed(mix.documents())
-    assert len(mixed) == len(rows) and {row.taken for row in mixed if row.source == "mid"} == {48_000, 0}
-    assert_mixed(mixed, weights)
-
-
-def test_the_schedule_follows_the_sequence_and_reruns_agree(spark):
-    docs = frame(spark, [(own, "abc"[own % 3], 10 + own % 9) for own in range(90)], DOCS)
-    weights = frame(spark, [("a", 1.0), ("b", 2.0), ("c", 3.0)], WEIGHTS)
-    spans = mix_sources(docs, weights, "length", block_words=10).schedule().collect()
-    assert_rows(mix_sources(docs.repartition(5), weights, "length", block_words=10).schedule(), spans)
-
-    owners = "a" * 21 + "b" * 42 + "c" * 63
-    points = (int(f"{index:07b}"[::-1], 2) for index in range(128))
-    turns = [owners[point] for point in points if point < len(owners)]
-    assert sorted({(span.slot, span.source) for span in spans}) == list(enumerate(turns))
-    filled = [(span.slot, span.block_offset + word) for span in spans for word in range(span.n_words)]
-    assert sorted(filled) == [(slot, offset) for slot in range(126) for offset in range(10)]
-    assert all(0 <= span.first_word < span.first_word + span.n_words <= span.length for span in spans)
+    assert len(mixed) == len(rows) and {row.target for row in mixed if row.source == "mid"} == {48_000}
+    assert_mixed(mixed, weights, 64)
+
+
+@pytest.mark.parametrize("sequence", POINTS, ids=lambda sequence: sequence.__name__)
+def test_filling_the_slots_one_by_one_gives_the_same_schedule_and_the_same_words_taken(spark, sequence):
+    rows = [(own, "abc"[own % 3] if own > 1 else "d", 10 + own % 9) for own in range(90)]
+    weights, docs = {"a": 1.0, "b": 2.0, "c": 3.0, "d": 1.0}, frame(spark, rows, DOCS)
+    sizes = {source: sum(size for _, own, size in rows if own == source) for source in weights}
+    stops = list(accumulate(int(targets_by_hand(sizes, weights)[source] + 0.5) for source in weights))
+    streams, expected = defaultdict(list), []
+    for turn in (1, 2, 3):
+        draw = F.xxhash64(F.xxhash64(F.lit(0), F.struct(*docs.columns).cast("string")), F.lit(turn).cast("long"))
+        for doc_id, source, size in docs.orderBy(draw).collect():
+            streams[source] += [(doc_id, word) for word in range(size)]
+    for slot in range(-(-stops[-1] // 10)):
+        stream = streams[list(weights)[bisect_right(stops, POINTS[sequence](slot) * stops[-1])]]
+        expected += [(slot, offset, *word) for offset, word in enumerate(stream[:10])]
+        del stream[:10]
+
+    given = frame(spark, weights.items(), WEIGHTS)
+    mix = mix_sources(docs.repartition(5), given, "length", block_words=10, sequence=sequence)
+    assert expected == sorted(
+        (span.slot, span.block_offset + word, span.doc_id, span.first_word + word)
+        for span in mix.schedule().collect()
+        for word in range(span.n_words)
+    )
+    slots = {doc_id: [slot for slot, _, own, _ in expected if own == doc_id] for doc_id, *_ in rows}
+    summaries = [(doc_id, len(own), min(own, default=None)) for doc_id, own in slots.items()]
+    assert_rows(mix.documents().select("doc_id", "taken", "first_slot"), summaries)
+
+
+def test_a_sequence_that_avoids_a_source_takes_nothing_of_it(spark):
+    docs = frame(spark, [(1, "a", 100), (2, "b", 100)], DOCS)
+    weights = frame(spark, [("a", 1.0), ("b", 1.0)], WEIGHTS)
+    mix = mix_sources(docs, weights, "length", sequence=lambda slot: van_der_corput(slot) / 2)
+    assert_rows(mix.documents().select("source", "target", "taken"), [("a", 100, 200), ("b", 100, 0)])
+
+
+def test_every_prefix_of_the_stored_documents_is_near_the_weights(spark):
+    rows = [(own // 6, "abc"[own % 3], 10 + own // 6 % 9) for own in range(900)]
+    weights = {"a": 1.0, "b": 2.0, "c": 3.0}
+    mixed = mixed_documents(with_clashes(frame(spark, rows, DOCS)), frame(spark, weights.items(), WEIGHTS), "length")
+    stored = sorted(collect_unclashed(with_stored_position(scratch_table(mixed), "place")), key=lambda row: row.place)
+    assert [row.place for row in stored] == list(range(len(stored)))
+    words = Counter()
+    for row in stored:
+        words[row.source] += row.length
+        assert all(abs(words[source] - words.total() * weight / 6) <= 20 for source, weight in weights.items())
+    assert abs(words.total() - sum(size for *_, size in rows)) <= 3 * 10
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
@@ -80,4 +121,4 @@ def test_only_ascii_white_space_separates_words(spark):
 def test_realistic_documents(spark, small_dir):
     docs, rows = stored_rows(small_dir, "documents"), queries.source_mix(spark, small_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((doc["doc_id"], len(doc["text"].split())) for doc in docs)
-    assert_mixed(rows, dict(zip(sorted({doc["source"] for doc in docs}), cycle((1, 2, 3)))))
+    assert_mixed(rows, dict(zip(sorted({doc["source"] for doc in docs}), cycle((1, 2, 3)))), 1)
