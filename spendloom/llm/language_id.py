@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import text_slices
-from spendloom.llm.spectrum_kernel import COLUMNS, PASSAGE_CHARS, Passages
+from spendloom.llm.spectrum_kernel import COLUMNS, SINGLE_PASSAGE_CHARS, Passages
 from spendloom.llm.tasks import summed_over_tasks, with_text_results
 from spendloom.scaling.groups import top_rows
 from spendloom.scaling.lookup import Lookup
@@ -21,9 +21,6 @@ from spendloom.scaling.scratch import scratch_table
 
 UNDETERMINED = "und"
 
-# Every task gets the model, which has 64 KB per language.
-MAX_LANGUAGES = 1000
-
 # Each training text is also learned from excerpts of these lengths, so that short texts are recognised too.
 _EXCERPT_CHARS = (12, 40, 160)
 
@@ -63,7 +60,8 @@ def fit_classifier(
     """Learn from at most ``texts_per_language`` distinct texts of each label, chosen by their hashes.
 
     Rows without a label or without a letter are ignored. If that leaves none, the classifier answers ``und``
-    for everything. More than :data:`MAX_LANGUAGES` labels are an error.
+    for everything. There can be any number of labels: each gets at least one of the ``landmarks``, and adds 64 KB to
+    the classifier, which every task is sent.
     """
     sample = _sample(labelled.select(F.col(label).alias("lang"), F.col(text).alias("text")), texts_per_language)
     languages = sorted(lang for (lang,) in sample.select("lang").distinct().collect())
@@ -71,9 +69,8 @@ def fit_classifier(
         return LanguageClassifier((UNDETERMINED,), np.zeros((COLUMNS, 1), np.float32))
 
     examples = _with_excerpts(sample)
-    chosen = examples.orderBy("place", F.desc("excerpt"), "lang").limit(max(landmarks, len(languages)))
-    # A landmark is one passage. Tasks are sent the landmarks as text, which is far smaller than their vectors.
-    landmark_texts = chosen.select(F.left("text", F.lit(PASSAGE_CHARS // 2))).toArrow().column(0)
+    # Tasks are sent the landmarks as text, which is far smaller than their vectors.
+    landmark_texts = _landmarks(examples, max(landmarks, len(languages)))
     count, known = len(landmark_texts), np.array(languages, object)
     shape = (count, count + len(languages))
 
@@ -116,8 +113,6 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     usable = labelled.where(F.isnotnull("lang") & has_letter("text")).withColumn("draw", F.xxhash64("text"))
     draws = scratch_table(usable.select("lang", "draw").distinct())
     languages = Lookup(draws.groupBy("lang").count())
-    if languages.rows > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     # Hashes are spread evenly, so each tells its own rank closely enough to keep nearly all out of the ranking.
     likely_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     contenders = languages.join(draws, ["lang"]).where(likely_rank <= limit + 6 * limit**0.5 + 20).drop("count")
@@ -131,4 +126,12 @@ def _with_excerpts(sample: DataFrame) -> DataFrame:
         F.col("text").substr(1 + F.pmod("draw", F.greatest(F.length("text") - chars, F.lit(1))), F.lit(chars))
         for chars in _EXCERPT_CHARS
     )
-    return sample.select("lang", "place", F.posexplode(F.array(*excerpts, "text")).alias("excerpt", "text"))
+    return sample.select("lang", "place", "draw", F.posexplode(F.array(*excerpts, "text")).alias("excerpt", "text"))
+
+
+def _landmarks(examples: DataFrame, count: int) -> pa.ChunkedArray:
+    """One passage each of so many examples, the languages taking turns. A hash picks it from the whole text."""
+    passages = F.ceil(F.length("text") / SINGLE_PASSAGE_CHARS)
+    chars = F.ceil(F.length("text") / passages)
+    passage = F.col("text").substr(1 + F.pmod("draw", passages) * chars, chars)
+    return examples.orderBy("place", F.desc("excerpt"), "lang").limit(count).select(passage).toArrow().column(0)

@@ -25,6 +25,9 @@ _BATCH_PASSAGES = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MARGIN = " " * (LONGEST_GRAM - 1)
 
+# The longest text that, with its margins, is still read as one passage.
+SINGLE_PASSAGE_CHARS = PASSAGE_CHARS - 2 * len(_MARGIN)
+
 
 class Passages:
     """Some texts in lower case and with spaces for all but letters and marks, each cut into equal passages.

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.llm import queries
-from spendloom.llm.language_id import fit_classifier, identify_languages
+from spendloom.llm import language_id, queries
+from spendloom.llm.language_id import LanguageClassifier, fit_classifier, identify_languages
 from spendloom.llm.spectrum_kernel import Passages
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -36,6 +36,39 @@ def test_the_kernel_is_the_share_of_common_n_grams():
     assert first @ second == pytest.approx(len(ours & theirs) / math.sqrt(len(ours) * len(theirs)))
 
 
+def test_the_classifier_is_the_ridge_solution_on_the_landmarks_kernels(spark):
+    # Texts this short are their own three excerpts, so each counts four times, and all are landmarks.
+    rows = [(prose(seed, 3, letters)[:12], lang) for lang, letters in sorted(ALPHABETS.items()) for seed in range(8)]
+    learned = fit_classifier(frame(spark, rows, "text string, lang string"), ridge=2.0)
+    texts, labels = zip(*rows)
+    unseen = pa.array([prose(99, 5, letters) for _, letters in sorted(ALPHABETS.items())])
+    known = Passages(pa.array(texts)).vectors().astype(float)
+    targets = np.array(labels)[:, None] == sorted(ALPHABETS)
+    coefficients = np.linalg.solve(known @ known.T + 2.0 / 4 * np.eye(len(rows)), targets)
+    values = Passages(unseen).vectors() @ known.T @ coefficients
+    assert Passages(unseen).times(learned.weights) == pytest.approx(values, abs=2e-3)
+    assert learned.predict(unseen)["score"] == pytest.approx(values.max(axis=1), abs=2e-3)
+
+
+def test_landmarks_come_from_all_over_long_texts(spark):
+    rows = [("north", f"{'a' * 4000}{'b' * 4000}{'c' * 3998}{number:02d}") for number in range(40)]
+    examples = language_id._with_excerpts(language_id._sample(frame(spark, rows, "lang string, text string"), 40))
+    passages = [text for text in language_id._landmarks(examples, 160).to_pylist() if len(text) == 4000]
+    assert len(passages) == 40 and {passage[0] for passage in passages} == set("abc")
+
+
+def test_more_than_a_thousand_labels_are_learned(spark):
+    rows = [("".join(chr(0x4E00 + 5 * number + step) for step in range(5)), f"l{number}") for number in range(1001)]
+    learned = fit_classifier(frame(spark, rows, "text string, lang string"))
+    texts, labels = zip(*rows)
+    assert tuple(learned.predict(pa.array(texts))["lang_pred"]) == labels
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(classifier):
+    twins = LanguageClassifier(("first", "twin"), classifier.weights[:, [1, 1]])
+    assert twins.predict(pa.array([prose(5, 20, ALPHABETS["north"])]))["lang_pred"].tolist() == ["first"]
+
+
 def test_odd_long_and_repeated_texts(spark, classifier):
     mostly_greek = f"{prose(7, 2000, ALPHABETS['north'])} {prose(7, 30_000, ALPHABETS['greek'])}"
     texts = [mostly_greek, prose(99, 15, ALPHABETS["south"]).upper(), "12 + 3 😀 ́", *ODD_TEXTS]
