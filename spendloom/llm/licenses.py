@@ -1,30 +1,26 @@
 """Finding the licence of every file in a tree, in DataFrame operations only.
 
-Passages that talk about licensing are cut out wherever they stand in a file, and compared with templates by the
-cosine of their TF-IDF vectors; headers and licence files are also compared whole. The vectors are sparse, one row
-per term, and meet in a join on the term. A file that declares nothing inherits from the licence file of the nearest
-directory above it.
+Headers and licence files are compared with templates by the cosine of their TF-IDF vectors, and so is every passage
+that could be a notice, wherever it stands in a file. The vectors are sparse, one row per term, and meet in a join on
+the term. A file that declares nothing inherits from the licence file of the nearest directory above it.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import computed_once
-from spendloom.llm.columns import fingerprint, or_empty, pack, unpack
-from spendloom.llm.license_cues import TOKEN, cue_pattern
-from spendloom.llm.license_templates import RESERVED, TEMPLATES
+from spendloom.functions.columns import computed_once, or_zero
+from spendloom.llm import spdx
+from spendloom.llm.columns import fingerprint, pack, unpack
+from spendloom.llm.license_templates import NAME, RESERVED, TEMPLATES, UNRECOGNISED
+from spendloom.llm.license_vectors import TemplateVectors
+from spendloom.llm.license_wording import CLAUSE_END, GRANT, restated, words_of
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import scratch_table
 
-UNRECOGNISED = "NOASSERTION"
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[a-z0-9.]+)?(\.(txt|md|rst|lesser))?$"
-_FRAGMENT_END = r"\n|(?<=[.!?])\s"
-
-# Runs of these words are further passages. They outline a notice where the templates' cues run on into other prose.
-_TOPIC = r"(?i:licen[sc]|copyright|rights reserved|released under|public domain|permission|distribut|warrant|disclaim)"
 
 # What a file opens with: a block comment, a run of line comments, or a paragraph that an empty line sets off.
 _HEADER = (
@@ -32,38 +28,49 @@ _HEADER = (
     r'(/\*.*?\*/|<!--.*?-->|""".*?"""|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++|.*?(?=\n[ \t\r]*+\n))'
 )
 
-# A passage goes on across this many lines or sentences without a cue, between cues and beyond them.
-_MAX_GAP = 3
+# In normal form: a grant of, or a heading above, something that is a licence whether or not it has a template.
+_SOME_LICENSE = rf"(?m)^license: \w|(?:{GRANT}|under\W+terms\W+of)(?:\W+\w+){{0,8}}?\W+(?:license|commons|cc|\w*pl)\b"
+_MAY_DECLARE = r"(?i)under|licen[sc]e"
+
+_COPYRIGHT = r"^\W*(?:©|copyright)"
 
 
 def scan_licenses(
     files: DataFrame,
     *,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
-    min_similarity: float = 0.5,
+    templates: Sequence[Sequence[str]] = TEMPLATES,
+    min_similarity: float = 0.7,
+    min_coverage: float = 0.6,
+    margin: float = 0.01,
+    exhaustive: bool = False,
     path: str = "path",
     text: str = "text",
 ) -> DataFrame:
     """Add ``declared_license`` with its ``similarity``, and the ``license`` in force with its ``license_path``.
 
-    ``templates`` are pairs of a licence and a wording. A file declares the licence that one of its passages is
-    most similar to; a tie goes to the name that sorts first, and "all rights reserved" yields to any grant. A
-    licence file that matches nothing declares ``NOASSERTION``, so that nothing is inherited from further up.
-    Of several licence files in a directory, the most similar one counts. Passages are sought around the cues that
-    :mod:`spendloom.llm.license_cues` derives from the templates.
+    ``templates`` are :class:`~spendloom.llm.license_templates.Template` or pairs of a licence and a wording. A passage
+    matches one if it has all its distinguishing terms, the terms for ``min_coverage`` of its squared weight, and a
+    cosine of ``min_similarity``. A licence file must not be much longer than the template, as licences cite each other.
+
+    A file's SPDX tags, if any, are its declaration. Otherwise that is its most similar match, where "all rights
+    reserved" yields to any grant. It is ``NOASSERTION``, so that nothing is inherited, if another licence is within
+    the ``margin``, as in a tie, or if a grant or a licence file matches nothing. A denied grant is none.
+
+    A passage is as long as a template and has its cue in the same place. With ``exhaustive``, no text is passed over
+    and every stretch of that length around a cue is compared, which finds all that comparing all stretches would.
 
     Whole texts are searched. A null or empty text declares nothing, a null path inherits nothing, and
     where no licence applies it is null. Rows with the same path or text are each answered.
     """
-    rows = pack(files, path=F.col(path), text=F.col(text), content=fingerprint(text))
-    is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    template_terms = _template_terms(files.sparkSession, templates)
-    weights = template_terms.table.select("term", F.inline("templates")).select("template", "term", "weight")
-    cue = cue_pattern([wording for _, wording in templates], weights.collect(), min_similarity)
-    is_candidate = is_license_file | F.col("text").rlike(f"{_TOPIC}|{cue}")
-    candidates = rows.where(is_candidate).select("path", "content", _unshouted(F.col("text")).alias("text"))
-    mentions = computed_once(candidates).where(is_candidate)
-    matches = Lookup(_best_matches(_passages(mentions, is_license_file, cue), template_terms, min_similarity))
+    vectors = TemplateVectors(templates)
+    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    rows = pack(files, path=F.col(path), text=F.col(text))
+    rows = rows.withColumn("content", F.concat(fingerprint("text"), is_license_file.cast("string").cast("binary")))
+    may_declare = F.lit(exhaustive) | is_license_file | F.col("text").rlike(f"{_MAY_DECLARE}|{vectors.pattern()}")
+    candidates = rows.where(may_declare).select("content", "text", is_license_file.alias("is_license_file"))
+    readings = scratch_table(_readings(candidates, vectors, exhaustive))
+    similarities = _similarities(readings, vectors, min_similarity, min_coverage)
+    matches = Lookup(_declarations(readings, similarities, margin))
     declared = matches.join(rows.drop("text"), ["content"], "left").withColumns(
         {
             "declared_license": F.coalesce("declared_license", F.when(is_license_file, UNRECOGNISED)),
@@ -81,96 +88,145 @@ def scan_licenses(
     return unpack(resolved, "declared_license", "similarity", "license", "license_path")
 
 
-def _unshouted(text: Column) -> Column:
-    """In lower case, a text of several words that is mostly in capitals, as they mark no abbreviation there."""
-    upper, lower = (F.length(F.regexp_replace(text, others, "")) for others in (r"\P{Lu}+", r"\P{Ll}+"))
-    return F.when((upper > lower) & text.rlike(r"\p{L}\P{L}++\p{L}"), F.lower(text)).otherwise(text)
-
-
-def _passages(rows: DataFrame, is_license_file: Column, cue: str) -> DataFrame:
-    """Each ``content`` with its header, its whole text if it is a licence file, and the stretches around its cues."""
-    header = F.regexp_extract("text", _HEADER, 1)
-    wholes = F.filter(F.array(header, F.when(is_license_file, F.col("text"))), lambda whole: whole != "")
-    parts = computed_once(rows.select("content", wholes.alias("wholes"), F.split("text", _FRAGMENT_END).alias("parts")))
-    parts = computed_once(parts.withColumns({"cues": _places(cue), "topics": _places(_TOPIC)}))
-    spans = F.concat(_spans("cues"), _spans("topics"))
-    stretches = F.transform(spans, lambda span: F.array_join(F.slice("parts", span[0], span[1] - span[0] + 1), " "))
-    return parts.select("content", F.explode(F.array_union("wholes", stretches)).alias("text"))
-
+def _readings(files: DataFrame, vectors: TemplateVectors, exhaustive: bool) -> DataFrame:
+    """Each ``content`` that may declare something, with its ``tagged`` licence or its ``passages`` and ``clauses``."""
+    known = sorted({template.license for template in vectors.templates})
+    tagged = spdx.declared_expression("text", known).alias("tagged")
+    texts = computed_once(files.select("content", "is_license_file", tagged, restated("text").alias("text")))
+    texts = computed_once(texts.withColumn("words", words_of("text")))
+
+    def in_license_file(value: Column) -> Column:
+        return F.when(F.col("is_license_file"), value)
+
+    def joined(runs: Column) -> Column:
+        distinct = F.array_distinct(F.transform(runs, lambda words: F.array_join(words, " ")))
+        return F.when(F.isnull("tagged"), F.filter(distinct, lambda run: run != ""))
+
+    wholes = F.array(words_of(F.regexp_extract("text", _HEADER, 1)), in_license_file(F.col("words")))
+    # A licence file's own name is the heading of what it says.
+    headed = F.array(in_license_file(F.array_prepend("words", "license")))
+    readings = texts.select(
+        "content",
+        "tagged",
+        in_license_file(F.size("words")).alias("to_explain"),
+        F.col("text").rlike(_SOME_LICENSE).alias("grants"),
+        joined(F.concat(wholes, _stretches(vectors.extents(exhaustive)))).alias("passages"),
+        joined(F.concat(headed, _clauses(vectors))).alias("clauses"),
+    )
+    has_any = F.isnotnull("tagged") | F.col("grants") | (F.size("passages") + F.size("clauses") > 0)
+    return computed_once(readings).where(has_any)
 
-def _places(pattern: str) -> Column:
-    """The numbers, from one, of the lines and sentences in ``parts`` that have the pattern or wrap it into the next."""
 
-    def place(part: Column, index: Column) -> Column:
-        following = or_empty(F.get("parts", index + 1))
-        in_either = F.concat_ws(" ", part, following).rlike(pattern)
-        return F.when(in_either & (part.rlike(pattern) | ~following.rlike(pattern)), index + 1)
+def _stretches(extents: dict[str, list[list[int]]]) -> Column:
+    """The runs of ``words`` that the extents lay around each cue. At an end of the text they move inwards."""
+    by_cue = _constant(extents, "map<string, array<array<int>>>")
 
-    return F.array_compact(F.transform("parts", place))
+    def around(word: Column, index: Column) -> Column:
+        def placed(extent: Column) -> Column:
+            return F.array(F.greatest(F.least(index - extent[0], F.size("words") - extent[1]), F.lit(0)), extent[1])
 
+        pair = F.concat_ws(" ", word, F.get("words", index + 1))
+        own = F.flatten(F.array_compact(F.array(by_cue[word], by_cue[pair])))
+        return F.when(word.isin(sorted({cue.split()[0] for cue in extents})), F.transform(own, placed))
 
-def _spans(cues: str) -> Column:
-    """The first and last part of each cue and each run of cues, alone and with its neighbours on either side."""
+    spans = F.flatten(F.array_compact(F.transform("words", around)))
+    return F.transform(spans, lambda span: F.slice("words", span[0] + 1, span[1]))
 
-    def run_ends(step: int) -> Column:
-        return F.filter(cues, lambda at, index: ~_is_near(at, F.get(cues, index + step)))
 
-    def widened(first: Column, last: Column) -> Column:
-        firsts = F.sequence(F.greatest(first - _MAX_GAP, F.lit(1)), first)
-        lasts = F.sequence(last, F.least(last + _MAX_GAP, F.size("parts")))
-        return F.flatten(F.transform(firsts, lambda start: F.transform(lasts, lambda end: F.array(start, end))))
+def _clauses(vectors: TemplateVectors) -> Column:
+    """The words of each clause of ``text`` that could be a name. After a copyright sign, so could any end of one."""
+    names = (words for template, words in zip(vectors.templates, vectors.words) if template.kind == NAME)
+    longest = max(map(len, names), default=1)
 
-    return F.flatten(F.zip_with(F.concat(run_ends(-1), cues), F.concat(run_ends(1), cues), widened))
+    def possible_names(clause: Column) -> Column:
+        def ends(words: Column) -> Column:
+            shortest = F.when(clause.rlike(_COPYRIGHT), 1).otherwise(F.size(words))
+            lengths = F.filter(F.sequence(F.lit(1), F.lit(longest)), lambda n: n.between(shortest, F.size(words)))
+            return F.transform(lengths, lambda length: F.slice(words, -length, length))
 
+        return F.transform(F.array(words_of(clause)), ends)[0]
 
-def _is_near(cue: Column, other: Column) -> Column:
-    return other.isNotNull() & (F.abs(other - cue) <= _MAX_GAP + 1)
+    with_cue = F.filter(F.split("text", CLAUSE_END), lambda clause: clause.rlike(vectors.pattern(NAME)))
+    return F.flatten(F.transform(with_cue, possible_names))
 
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term`` in a text: its lower-cased words and pairs of adjacent words."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = computed_once(texts.select(*keys, F.regexp_extract_all(spelled, F.lit(TOKEN), 0).alias("words")))
-    pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
-    terms = words.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
-
-
-def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Lookup:
-    """Each ``term`` with its ``idf`` among the licences, and its weight in each template's unit vector."""
-    names, texts = (F.lit(list(values)) for values in zip(*templates))
-    numbered = spark.tvf.posexplode(texts).toDF("template", "text").withColumn("license", F.get(names, "template"))
-    licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    return Lookup(
-        _term_counts(numbered.coalesce(1), "template", "license")
-        .withColumn("idf", 1 + F.log(len(dict(templates)) / licenses_with_term))
-        .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("templates"))
+def _similarities(
+    readings: DataFrame, vectors: TemplateVectors, min_similarity: float, min_coverage: float
+) -> DataFrame:
+    """Each ``content`` with every ``license`` that it matches. A passage is compared once, however many have it."""
+    spark = readings.sparkSession
+    passages, clauses = (
+        readings.select("content", "to_explain", F.lit(is_clause).alias("is_clause"), F.explode(name).alias("text"))
+        for name, is_clause in (("passages", False), ("clauses", True))
+    )
+    passages = passages.union(clauses).withColumn("passage", fingerprint("text"))
+    fields = "template int, license string, is_name boolean, n_required int, explains double"
+    is_match = (F.col("similarity") >= min_similarity) & (F.col("coverage") >= min_coverage)
+    compared = _table(spark, vectors.template_rows(), fields).join(_cosines(passages, vectors), ["template"])
+    matches = Lookup(compared.where(is_match & (F.col("found_required") == F.col("n_required"))))
+    stands_alone = F.col("is_clause") & (F.col("similarity") == 1)
+    return (
+        matches.join(passages, ["passage"])
+        .where((~F.col("is_name") | stands_alone) & F.coalesce(F.col("to_explain") <= F.col("explains"), F.lit(True)))
+        .groupBy("content", "license")
+        .agg(F.max("similarity").alias("similarity"))
     )
 
 
-def _best_matches(passages: DataFrame, template_terms: Lookup, min_similarity: float) -> DataFrame:
-    """Each ``content`` that declares a licence. A passage is compared once, however many files have it."""
-    passages = scratch_table(passages.withColumn("passage", fingerprint("text")).distinct())
-    terms = _term_counts(passages.select("passage", "text").distinct(), "passage")
+def _cosines(passages: DataFrame, vectors: TemplateVectors) -> DataFrame:
+    """Each ``passage`` with every ``template`` that it has a term of: their ``similarity``, and what it covers."""
+    fields = "term string, idf double, templates array<struct<template int, weight double, required boolean>>"
+    template_terms = _table(passages.sparkSession, vectors.term_rows(), fields)
+    words = computed_once(passages.select("passage", "text").distinct().withColumn("words", F.split("text", " ")))
+    pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
+    terms = words.select("passage", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    counts = terms.repartition("passage").groupBy("passage", "term").count()
     # A term that no template has counts as a common one, so that a holder's name hardly hides a notice.
-    own_weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    own_weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
     length = F.sqrt(F.sum(own_weight * own_weight).over(Window.partitionBy("passage")))
-    preference = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
-    best = Lookup(
-        template_terms.join(terms, ["term"], "left")
+    return (
+        template_terms.join(counts, ["term"], "left")
         .withColumn("own_weight", own_weight / length)
         .select("passage", "own_weight", F.inline("templates"))
-        .groupBy("passage", "template", "license")
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("passage")
-        .agg(F.min(preference).alias("best"))
+        .groupBy("passage", "template")
+        .agg(
+            F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"),
+            F.round(F.sum(F.col("weight") * F.col("weight")), 9).alias("coverage"),
+            F.count_if("required").alias("found_required"),
+        )
+    )
+
+
+def _declarations(readings: DataFrame, similarities: DataFrame, margin: float) -> DataFrame:
+    """Each ``content`` that declares a licence. It matches at most as many as there are."""
+    is_grant = F.col("license") != RESERVED
+    ranked = similarities.groupBy("content").agg(
+        F.sort_array(F.collect_list(F.when(is_grant, F.struct("similarity", "license"))), False).alias("granted"),
+        F.max(F.when(~is_grant, F.col("similarity"))).alias("reserved"),
     )
-    per_content = best.join(passages, ["passage"]).groupBy("content").agg(F.min("best").alias("best"))
-    return per_content.select("content", F.col("best.license").alias("declared_license"), "best.similarity")
+    best = F.get("granted", 0)
+    lead = best["similarity"] - or_zero(F.get("granted", 1)["similarity"])
+
+    def verdict(similarity: Column | float | None, name: Column | str) -> Column:
+        return F.struct(F.lit(similarity).cast("double").alias("similarity"), F.lit(name).alias("declared_license"))
+
+    declaration = (
+        F.when(F.col("tagged") != UNRECOGNISED, verdict(1.0, F.col("tagged")))
+        .when(lead > margin, verdict(best["similarity"], best["license"]))
+        .when(F.isnotnull("tagged") | best.isNotNull() | F.col("grants"), verdict(None, UNRECOGNISED))
+        .when(F.isnotnull("reserved"), verdict(F.col("reserved"), RESERVED))
+    )
+    contents = readings.select("content", "tagged", "grants").distinct().join(ranked, "content", "left")
+    return contents.withColumn("declared", declaration).where(F.isnotnull("declared")).select("content", "declared.*")
+
+
+def _constant(value: list | dict, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _table(spark: SparkSession, rows: list[dict], fields: str) -> Lookup:
+    """Rows about the templates. Sent as one constant, they need no Python on the executors."""
+    return Lookup(spark.range(1, numPartitions=1).select(F.inline(_constant(rows, f"array<struct<{fields}>>"))))
 
 
 def _inherited(directories: DataFrame, license_files: DataFrame) -> Lookup:

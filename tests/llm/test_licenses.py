@@ -1,13 +1,15 @@
 """Licences are recognised by TF-IDF cosine and inherited down a tree. All files and holders are made up."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from spendloom.llm.license_templates import TEMPLATES
+from spendloom.llm.license_templates import RESERVED, TEMPLATES, TEXT
 from spendloom.llm.licenses import scan_licenses
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -17,12 +19,21 @@ FILES = "path string, text string"
 MIT, GPL = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
 
 
+def unmarked(wording: str) -> str:
+    return re.sub(r"[][]", "", wording)
+
+
+def declarations(spark, texts, path: str = "file", **options) -> dict:
+    result = scan_licenses(frame(spark, [(path, text) for text in texts], FILES), **options)
+    return {row.text: row.declared_license for row in result.collect()}
+
+
 def test_every_template_is_recognised_as_a_comment_and_notices_anywhere_in_a_text(spark):
     def commented(text: str) -> str:
-        lines = ["Copyright 2024 Acme Ltd. All rights reserved.", "", *text.splitlines()]
+        lines = ["Copyright 2024 Acme Ltd. All rights reserved.", "", *unmarked(text).splitlines()]
         return "".join(f"# {line}\n" for line in lines)
 
-    declared = {commented(text) + prose(1, 100): name for name, text in TEMPLATES}
+    declared = {commented(text) + prose(1, 100): name for name, text, _ in TEMPLATES}
     declared |= {
         f"{prose(2, 30_000)}\n{GPL}": "GPL-3.0",
         f"{prose(3, 11)}. {MIT} {prose(4, 11)}": "MIT",
@@ -33,8 +44,7 @@ def test_every_template_is_recognised_as_a_comment_and_notices_anywhere_in_a_tex
         "You need permission to fish under the bridge.": None,
     }
     declared |= dict.fromkeys(ODD_TEXTS)
-    result = scan_licenses(frame(spark, [("file", text) for text in declared], FILES))
-    assert {row.text: row.declared_license for row in result.collect()} == declared
+    assert declarations(spark, declared) == declared
 
 
 def test_a_notice_is_read_whole_when_its_name_or_version_is_on_another_line(spark):
@@ -45,8 +55,7 @@ def test_a_notice_is_read_whole_when_its_name_or_version_is_on_another_line(spar
         "## License\n\nMIT": "MIT",
     }
     declared |= {f"{prose(1, 40)}\n{text}\n{prose(2, 40)}": name for text, name in declared.items()}
-    result = scan_licenses(frame(spark, [("file", text) for text in declared], FILES))
-    assert {row.text: row.declared_license for row in result.collect()} == declared
+    assert declarations(spark, declared) == declared
 
 
 def test_headers_and_licence_files_are_compared_whole(spark):
@@ -64,14 +73,14 @@ def test_a_notice_needs_no_word_about_licensing_but_a_lookalike_of_a_name_is_non
         "\u00a9 Acme CC BY-NC 4.0": "CC-BY-NC-4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
         "gpl-\n2.0": "GPL-2.0",
-        "MIT": "MIT",
+        "License: MIT": "MIT",
+        "The MIT License (MIT)": "MIT",
         "Komm mit.": None,
         "2.1": None,
     }
     declared |= {f"{prose(1, 40)}\n{text}\n{prose(2, 40)}": name for text, name in declared.items()}
     declared["KOMM!! MIT!! UNS!!"] = None
-    result = scan_licenses(frame(spark, [("file", text) for text in declared], FILES))
-    assert {row.text: row.declared_license for row in result.collect()} == declared
+    assert declarations(spark, declared) == declared
 
 
 def test_any_template_matches_its_own_wording(spark):
@@ -100,24 +109,116 @@ def test_the_nearest_licence_file_is_inherited(spark, any_size):
     assert Counter((row.path, row.text, row.license, row.license_path) for row in rows) == Counter(files)
 
 
-def test_similarity_is_the_tf_idf_cosine_and_a_tie_goes_to_the_first_name(spark):
-    wording = "license to use use freely"
-    templates = [("twin", wording), ("first", wording), ("other", "license to look")]
+def test_lookalikes_mentions_and_denials_declare_nothing_and_unknown_grants_no_known_licence(spark):
+    nothing = [
+        "Changelog\nVersion 3\nFaster.",
+        "Release notes\nVersion 2.0\nWe fixed bugs.",
+        "Kim Doe\nMIT\n77 Example Avenue",
+        "This code is not released under the MIT License.",
+        "It is no longer available under\nthe MIT License.",
+        "The GNU General Public License, version 3 is popular.",
+        "We compared others with the MIT License.",
+        "The film was released under pressure.",
+        "She lost her\nlicense.\nThen she left.",
+    ]
+    unknown = [
+        "Licensed under the Business Source License 1.1. All rights reserved.",
+        "Licensed under the Apache License, Version 1.1.",
+        "Available under CC BY-NC 3.0.",
+        "License: Acme Evaluation",
+        f"{MIT} {GPL}",
+    ]
+    declared = dict.fromkeys(nothing) | dict.fromkeys(unknown, "NOASSERTION")
+    declared |= {f"Do not edit\n{MIT}": "MIT", f"It isn't licensed under GPLv3. {MIT}": "MIT"}
+    declared |= {"Distributed under the terms of the GNU GPLv2.": "GPL-2.0", "(c) Acme. All rights reserved.": RESERVED}
+    assert declarations(spark, declared) == declared
+
+
+def test_spdx_tags_are_read_as_expressions_and_block_inheritance(spark):
+    tags = {
+        "// {}: BUSL-1.1": "BUSL-1.1",
+        "/* {}: ( mit  or Apache-2.0 ) and ISC */": "(MIT OR Apache-2.0) AND ISC",
+        "<!-- {}: GPL-2.0+ WITH Classpath-exception-2.0 -->": "GPL-2.0+ WITH Classpath-exception-2.0",
+        "# {0}: MIT OR ISC\n# {0}: CC0-1.0\n# {0}: CC0-1.0": "CC0-1.0 AND (MIT OR ISC)",
+        "# {}: LicenseRef-Acme\n" + GPL: "LicenseRef-Acme",
+        **dict.fromkeys(["{}:", "{}: MIT OR", "{}: (MIT", "{}: MIT) OR (ISC", "{}: see the readme"], "NOASSERTION"),
+        'print("{}: ISC")': "MIT",
+    }
+    expected = {text.format("SPDX-License-Identifier"): name for text, name in tags.items()}
+    result = scan_licenses(frame(spark, [("LICENSE", "MIT"), *(("file", text) for text in expected)], FILES))
+    assert {row.text: row.license for row in result.where("path = 'file'").collect()} == expected
+
+
+def test_a_licence_file_is_not_named_after_a_licence_that_it_cites_or_adds_to(spark):
+    mit = max((unmarked(wording) for name, wording, _ in TEMPLATES if name == "MIT"), key=len)
+    declared = {
+        f"MIT License\n\nCopyright (c) 2024 Acme Ltd and its contributors\n\n{mit}": "MIT",
+        f"{mit}\n\nFurther conditions: {prose(1, 150)}": "NOASSERTION",
+        f"Acme Community Terms\n{prose(2, 200)}\n{GPL}\n{prose(3, 200)}": "NOASSERTION",
+    }
+    assert declarations(spark, declared, "LICENSE") == declared
+
+
+def test_the_licence_files_that_come_with_the_operating_system(spark):
+    known = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    known |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    known |= dict.fromkeys(["Artistic", "GFDL-1.2", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"], "NOASSERTION")
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name in known]
+    if not files:
+        pytest.skip("This system keeps no licence texts there.")
+    found = declarations(spark, [file.read_text() for file in files], "COPYING")
+    assert {file.name: found[file.read_text()] for file in files} == {file.name: known[file.name] for file in files}
+
+
+def test_an_exhaustive_scan_equals_comparing_every_stretch_of_every_text(spark):
+    templates = {"first": "do re [mi fa] so so la", "twin": "do re [mi fa] so so la", "other": "ti do [la] re re ti ut"}
+    rng, wordings = random.Random(1), {name: unmarked(wording).split() for name, wording in templates.items()}
 
-    def terms(text: str) -> Counter:
-        words = re.findall(r"\w+", text)
+    def terms(words: list[str]) -> Counter:
         return Counter([*words, *pairwise(words)])
 
-    def vector(text: str) -> dict:
-        holders = Counter(term for _, wording in templates for term in terms(wording))
+    def vector(words: list[str]) -> dict:
+        holders = Counter(term for wording in wordings.values() for term in terms(wording))
         idf = {term: 1 + math.log(len(templates) / count) for term, count in holders.items()}
-        weights = {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in terms(text).items()}
+        weights = {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in terms(words).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    text = "a license to use freely"
-    cosine = sum(weight * vector(templates[0][1]).get(term, 0) for term, weight in vector(text).items())
-    (row,) = scan_licenses(frame(spark, [("file", text)], FILES), templates=templates).collect()
-    assert (row.declared_license, row.similarity) == ("first", pytest.approx(cosine))
+    def similarity(name: str, passage: list[str]) -> float:
+        ours, theirs = vector(passage), vector(wordings[name])
+        cosine = sum(weight * theirs.get(term, 0) for term, weight in ours.items())
+        coverage = sum(theirs.get(term, 0) ** 2 for term in ours)
+        marked = terms(re.search(r"\[(.*)]", templates[name])[1].split())
+        return cosine if cosine >= 0.7 and coverage >= 0.6 and marked.keys() <= ours.keys() else 0
+
+    def by_hand(words: list[str]) -> tuple:
+        passages = [words[start : start + 7] for start in range(len(words) - 6)]
+        *_, (second, _), (best, name) = sorted((max(similarity(n, own) for own in passages), n) for n in templates)
+        return (name, best) if best - second > 0.01 else ("NOASSERTION" if best else None, None)
+
+    syllables = "do re mi fa so la ti ut sol".split()
+    garbled = (
+        [word if rng.random() < 0.8 else rng.choice(syllables) for word in wording]
+        for wording in rng.choices(list(wordings.values()), k=150)
+    )
+    texts = [rng.choices(syllables, k=rng.randrange(30)) + words + rng.choices(syllables, k=3) for words in garbled]
+    expected = [(" ".join(words), *by_hand(words)) for words in texts]
+    files = frame(spark, [("file", text) for text, *_ in expected], FILES)
+    result = scan_licenses(files, templates=templates.items(), exhaustive=True)
+    assert_rows(result.select("text", "declared_license", "similarity"), expected)
+    assert {name for _, name, _ in expected} == {"other", "NOASSERTION", None}
+
+
+def test_passages_aligned_on_cues_find_nine_tenths_of_what_an_exhaustive_scan_finds(spark):
+    rng, texts = random.Random(2), []
+    for number, (_, wording, kind) in enumerate(TEMPLATES):
+        # Notices are deliberately corrupted: about one word in ten is lost, or has another put behind it.
+        words = (rng.choices([word, "", f"{word} acme"], (18, 1, 1))[0] for word in unmarked(wording).split())
+        texts += [f"{prose(number, 80)} {' '.join(words)} {prose(-number, 80)}"] * (kind == TEXT)
+    aligned, exhaustive = (declarations(spark, texts, exhaustive=choice) for choice in (False, True))
+    wanted = [text for text, name in exhaustive.items() if name not in (None, "NOASSERTION")]
+    recall = sum(aligned[text] == exhaustive[text] for text in wanted) / len(wanted)
+    print(f"recall {recall:.3f} of {len(wanted)}")
+    assert len(wanted) > len(texts) / 2 and recall >= 0.9
 
 
 def test_no_files_have_no_licences(spark):
