@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from spendloom.llm.html_names import CONTENT, FURNITURE, Lexicon, names_of, role_at
+
 # Tags by how the HTML standard lays them out and parses them.
 _BLOCK_TAGS = frozenset(
     """
@@ -24,49 +26,40 @@ _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS} | dict.fromkeys(HEADINGS, HEADINGS
 # The tags that hold a passage of a text, as opposed to a region of the page.
 _PASSAGE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-# The tags, roles and words in class names and ids by which sites commonly mark their regions.
+# The tags by which the HTML standard marks the regions of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = re.compile(
-    r"""
-    ads? | adsbygoogle | adsense | advert.* | alert.* | aside | banner | breadcrumbs? | comments? | complementary
-    | consent | contentinfo | cookies? | copyright | crumbs | dialog | disclaimer | discussion | disqus | foot | footer
-    | gdpr | header | legal | login | masthead | .*menu | modal | .*nav | navbar | navigation | newsletter | notices?
-    | overlay | pager | pagination | popular | popup | promo.* | rail | recommend.* | related | repl(y|ies) | respond
-    | responses | search | shar(e|ing) | side | sidebar | signup | social | sponsor.* | subscri.* | tags | teasers?
-    | toolbar | topbar | trending | widgets?
-    """,
-    re.VERBOSE,
-)
 _CONTENT_TAGS = frozenset({"article", "main"})
-_CONTENT_WORDS = frozenset("article blog body content entry main post prose story text".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER = re.compile(r"\S*(?:^|[\s_-])(?:has|with|no|category|tag)[_-]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-FURNITURE, CONTENT = "furniture", "content"
-
 
 class Element:
-    """An element, with what it inherits: the ``tags`` above it and the nearest ``furniture`` and ``landmark``."""
+    """An element with its ``names`` and their learned ``share``, and with what it inherits.
+
+    That is the ``tags`` above it, and the nearest element that is ``named``, ``furniture`` or a ``landmark``.
+    """
 
-    __slots__ = ("tag", "kind", "parent", "depth", "tags", "unread", "role", "furniture", "landmark", "block", "region")
+    __slots__ = "tag kind parent depth tags unread names share named role furniture landmark block region".split()
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None", lexicon: Lexicon):
         self.tag, self.kind, self.parent = tag, (tag, attributes.get("class")), parent
+        self.names = names_of(attributes) if attributes and tag not in ("html", "body") else []
+        self.share = lexicon.share(self.names) if self.names else None
         if parent is None:
             self.depth, self.tags, self.unread, self.block, self.region = 0, frozenset(), False, self, self
-            self.role = self.furniture = self.landmark = None
+            self.named = self.role = self.furniture = self.landmark = None
             return
-        role = _role(tag, attributes, parent)
+        role = _role(tag, self.share, parent)
         self.depth = parent.depth + 1
         self.tags = parent.tags | {tag} if tag in _BLOCK_TAGS or tag == "a" else parent.tags
         self.unread = parent.unread or tag in _UNREAD_TAGS or _is_hidden(attributes)
+        self.named = self if self.names else parent.named
         self.role = role or parent.role
         self.furniture = self if role == FURNITURE else parent.furniture
         self.landmark = self if tag in _CONTENT_TAGS else parent.landmark
         self.block = self if tag in _BLOCK_TAGS else parent.block
-        self.region = self if tag in _BLOCK_TAGS and (role or tag not in _PASSAGE_TAGS) else parent.region
+        is_apart = role == FURNITURE or tag not in _PASSAGE_TAGS
+        self.region = self if tag in _BLOCK_TAGS and is_apart else parent.region
 
     def meet(self, other: "Element") -> "Element":
         """The innermost element that holds both."""
@@ -76,19 +69,11 @@ class Element:
         return ours
 
 
-def _role(tag: str, attributes: dict[str, str | None], parent: Element) -> str | None:
-    """What an element's own markup says that it is, if anything."""
-    if tag in ("html", "body"):
-        return None
-    words = {tag} & (_FURNITURE_TAGS | _CONTENT_TAGS)
-    if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))):
-        words |= {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub(" ", names))}
-    if "article" in parent.tags or words & {"article", "entry", "post"}:
-        # The header of an article holds its title.
-        words.discard("header")
-    if tag in words & _FURNITURE_TAGS or any(map(_FURNITURE_WORDS.fullmatch, words)):
+def _role(tag: str, share: float | None, parent: Element) -> str | None:
+    """What an element's tag and names suggest that it is, if anything. The header of an article holds its title."""
+    if tag in _FURNITURE_TAGS and not (tag == "header" and ("article" in parent.tags or role_at(share) == CONTENT)):
         return FURNITURE
-    return CONTENT if words & _CONTENT_WORDS else None
+    return role_at(share) or (CONTENT if tag in _CONTENT_TAGS else None)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -107,10 +92,11 @@ class Block:
 class _BlockReader(HTMLParser):
     """Keeps the stack of open elements, closing those whose end tag is implied or forgotten."""
 
-    def __init__(self):
+    def __init__(self, lexicon: Lexicon):
         super().__init__()
+        self._lexicon = lexicon
         self.blocks: list[Block] = []
-        self._open, self._open_tags = Element("", {}, None), Counter()
+        self._open, self._open_tags = Element("", {}, None, lexicon), Counter()
         self._parts, self._holder, self._linked = [], None, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -121,7 +107,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
         elif tag not in _VOID_TAGS:
-            self._open = Element(tag, dict(attrs), self._open)
+            self._open = Element(tag, dict(attrs), self._open, self._lexicon)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -160,9 +146,9 @@ class _BlockReader(HTMLParser):
             self._open = self._open.parent
 
 
-def leaf_blocks(html: str) -> list[Block]:
+def leaf_blocks(html: str, lexicon: Lexicon = Lexicon()) -> list[Block]:
     """The blocks that have readable text, in page order. A tag or comment that the page breaks off in is dropped."""
-    reader = _BlockReader()
+    reader = _BlockReader(lexicon)
     # The line end makes the parser give out a last word that might have begun a character reference.
     reader.feed(html + "\n")
     reader.end_block()

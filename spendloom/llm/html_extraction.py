@@ -1,6 +1,8 @@
 """The main text of web pages, by a conditional random field that labels each leaf block as content or not."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import partial
 
@@ -11,38 +13,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendloom.llm.chain_crf import ChainCrf, LabelledChains, feature_slots
-from spendloom.llm.html_blocks import leaf_blocks
+from spendloom.llm.html_blocks import Block, leaf_blocks
 from spendloom.llm.html_features import JOINT_KINDS, describe
+from spendloom.llm.html_names import Lexicon, keys_of
 from spendloom.llm.page_labels import composed_page, marked_main_text
 from spendloom.llm.tasks import with_text_results
+from spendloom.scaling.scratch import scratch_table
 
 _BLOCK_SEPARATOR = "\n\n"
 _CHAIN_BLOCKS = 64
+_FEWEST_PAGES = 5
 _POSITION = pa.struct({"slots": pa.list_(pa.int64()), "joint": pa.int64(), "label": pa.bool_()})
 _CHAINS = pa.schema({"chain": pa.list_(_POSITION)})
 
 
-def train_extractor(labelled: DataFrame, *, max_chains: int = 2000) -> ChainCrf:
+@dataclass(frozen=True)
+class Extractor:
+    """What names say about elements, and the random field that weighs that against everything else."""
+
+    lexicon: Lexicon
+    field: ChainCrf
+
+    def main_text(self, html: str) -> str:
+        """The blocks of a page that the most probable labelling calls content."""
+        blocks = leaf_blocks(html, self.lexicon)
+        features, joints = describe(blocks)
+        labels = self.field.viterbi(list(map(feature_slots, features)), joints)
+        return _BLOCK_SEPARATOR.join(block.text for block, label in zip(blocks, labels) if label)
+
+
+def train_extractor(labelled: DataFrame, *, max_chains: int = 2000, max_names: int = 50_000) -> Extractor:
     """Learn from pages with ``html`` and their ``main_text``, whose blocks are separated by empty lines.
 
-    Tasks parse and label the pages and cut them into chains of up to 64 blocks. The weights are fitted on at
-    most ``max_chains`` of those, chosen by hash. Pages with a null in either column are ignored; it is an
-    error if no block is left to learn from.
+    The lexicon has the ``max_names`` names that most pages use. Tasks then describe and label the pages and cut them
+    into chains of up to 64 blocks. The weights are fitted on at most ``max_chains`` of those, chosen by hash. Pages
+    with a null in either column are ignored; it is an error if no block is left to learn from.
     """
-    pages = labelled.select("html", "main_text").dropna()
-    chains = pages.mapInArrow(_labelled_chains, from_arrow_schema(_CHAINS))
+    pages = scratch_table(labelled.select("html", "main_text").dropna())
+    uses = pages.mapInArrow(_name_uses, "name string, share double").groupBy("name")
+    names = uses.agg(F.count("*").alias("pages"), F.round(F.avg("share"), 6).alias("share"))
+    common = names.where(F.col("pages") >= _FEWEST_PAGES).orderBy(F.desc("pages"), "name").limit(max_names)
+    lexicon = Lexicon(dict(common.select("name", "share").collect()))
+    chains = pages.mapInArrow(partial(_labelled_chains, lexicon), from_arrow_schema(_CHAINS))
     sample = chains.orderBy(F.xxhash64("chain")).limit(max_chains).collect()
     if not sample:
         raise ValueError("The labelled pages have no text to learn from.")
-    return LabelledChains([row.chain for row in sample]).fit(JOINT_KINDS)
+    return Extractor(lexicon, LabelledChains([row.chain for row in sample]).fit(JOINT_KINDS))
 
 
-def extract_text(pages: DataFrame, model: ChainCrf, *, html: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, model: Extractor, *, html: str = "html") -> DataFrame:
     """Add ``text``, the content blocks in page order with an empty line between them, and its ``n_chars``.
 
     Character references are decoded, and white space in a block, ``<br>`` included, becomes one space. A null or
     empty page, or one without content, gives an empty text. Pages of any length or depth are read in full, and
-    unclosed or stray tags are tolerated. Equal pages give equal texts.
+    unclosed or stray tags are tolerated. Equal pages give equal texts, and a block that is as likely to be content
+    as not is left out.
     """
     return with_text_results(pages, html, partial(_extract, model), "text string, n_chars long")
 
@@ -55,7 +80,7 @@ def self_labelled_pages(pages: DataFrame, limit: int = 200, *, html: str = "html
     ).dropna()
 
 
-def composed_pages(spark: SparkSession, count: int = 800) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 1200) -> DataFrame:
     """Labelled pages in many layouts, which teach the model markup that says little or nothing."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,14 +91,37 @@ def composed_pages(spark: SparkSession, count: int = 800) -> DataFrame:
     return spark.range(count).mapInArrow(compose, "html string, main_text string")
 
 
-def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labels(blocks: list[Block], main_text: str) -> np.ndarray:
+    labels = np.zeros(len(blocks), bool)
+    matcher = SequenceMatcher(None, [block.text for block in blocks], main_text.split(_BLOCK_SEPARATOR))
+    for start, _, length in matcher.get_matching_blocks():
+        labels[start : start + length] = True
+    return labels
+
+
+def _name_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page and each ``name`` on it, the ``share`` of its bearers that hold some of the main text."""
     for batch in batches:
-        for html, main_text in zip(*batch.columns):
-            blocks = leaf_blocks(html.as_py())
-            labels = np.zeros(len(blocks), bool)
-            matcher = SequenceMatcher(None, [block.text for block in blocks], main_text.as_py().split(_BLOCK_SEPARATOR))
-            for start, _, length in matcher.get_matching_blocks():
-                labels[start : start + length] = True
+        names, shares = [], []
+        for html, main_text in zip(*batch.to_pydict().values()):
+            blocks, holds_text, bearers = leaf_blocks(html), {}, defaultdict(list)
+            for block, label in zip(blocks, _labels(blocks, main_text).tolist()):
+                named = block.element.named
+                while named and holds_text.get(named) not in (True, label):
+                    holds_text[named], named = label, named.parent.named
+            for element, label in holds_text.items():
+                for key in keys_of(element.names):
+                    bearers[key].append(label)
+            names += bearers
+            shares += (sum(labels) / len(labels) for labels in bearers.values())
+        yield pa.record_batch({"name": pa.array(names, pa.string()), "share": pa.array(shares, pa.float64())})
+
+
+def _labelled_chains(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for html, main_text in zip(*batch.to_pydict().values()):
+            blocks = leaf_blocks(html, lexicon)
+            labels = _labels(blocks, main_text)
             positions = [
                 {"slots": feature_slots(names), "joint": joint, "label": label}
                 for names, joint, label in zip(*describe(blocks), labels.tolist())
@@ -82,11 +130,6 @@ def _labelled_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.record_batch({"chain": chains}, _CHAINS)
 
 
-def _extract(model: ChainCrf, pages: pa.Array) -> dict[str, list]:
-    texts = []
-    for html in pages.to_pylist():
-        blocks = leaf_blocks(html)
-        features, joints = describe(blocks)
-        labels = model.viterbi(list(map(feature_slots, features)), joints)
-        texts.append(_BLOCK_SEPARATOR.join(block.text for block, label in zip(blocks, labels) if label))
+def _extract(model: Extractor, pages: pa.Array) -> dict[str, list]:
+    texts = list(map(model.main_text, pages.to_pylist()))
     return {"text": texts, "n_chars": list(map(len, texts))}

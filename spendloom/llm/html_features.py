@@ -1,4 +1,4 @@
-"""What the random field is told about each block: its text, the tags above it, and its place on the page.
+"""What the random field is told about each block: its text, the tags and names above it, and its place on the page.
 
 Places are relative to the page's *core*, the region that looks most like the body of an article.
 """
@@ -6,11 +6,15 @@ Places are relative to the page's *core*, the region that looks most like the bo
 from collections import Counter
 from itertools import pairwise
 
-from spendloom.llm.html_blocks import CONTENT, HEADINGS, Block, Element
+from spendloom.llm.html_blocks import HEADINGS, Block, Element
+from spendloom.llm.html_names import CONTENT, keys_of
 
 JOINT_KINDS = 3
 FIRST, NEW_REGION, SAME_REGION = range(JOINT_KINDS)
 
+# A block is described by the names of so many of the elements nearest above it.
+_NAMED_ANCESTORS = 6
+
 
 def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
     """The names of each block's features, and the kind of its joint with the block before."""
@@ -19,7 +23,11 @@ def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
     regions = _regions(blocks)
     core = _Core(blocks, regions)
     features = [_text_features(block) + core.place_features(block, region) for block, region in zip(blocks, regions)]
-    return features, [FIRST, *(SAME_REGION if before is own else NEW_REGION for before, own in pairwise(regions))]
+    joints = [SAME_REGION if before is own else NEW_REGION for before, own in pairwise(regions)]
+    for own, (block, following), joint in zip(features, pairwise(blocks), joints):
+        if block.element.block.tag in HEADINGS - {"h1"}:
+            own.append(f"heads={joint},furniture={following.element.furniture is not block.element.furniture}")
+    return features, [FIRST, *joints]
 
 
 def _regions(blocks: list[Block]) -> list[Element]:
@@ -51,19 +59,24 @@ class _Core:
 
     def __init__(self, blocks: list[Block], regions: list[Element]):
         titled = {region for block, region in zip(blocks, regions) if "h1" in block.element.tags}
-        mass, by_kind = Counter(), Counter()
+        mass, by_kind, self._lengths, self._prose = Counter(), Counter(), Counter(), Counter()
         for block, region in zip(blocks, regions):
             element = block.element
             trust = (0.01 if element.furniture else 1) * (4 if element.role == CONTENT else 1)
             trust *= 5 if region in titled or region.parent in titled else 1
             weight = len(block.text) * (1.01 - block.linked) * trust
             mass[region] += weight
+            self._lengths[region] += len(block.text)
+            self._prose[region] += len(block.text) * (1 - block.linked) * (element.block.tag not in HEADINGS)
             by_kind[region, element.block.kind] += weight * (element.block.tag not in HEADINGS)
         self._region = ancestor = max(mass, key=mass.get)
+        self._is_titled = self._region in titled or self._region.parent in titled
+        self._everything = blocks[0].element.meet(blocks[-1].element) if len(blocks) > 1 else None
         _, self._usual_kind = max((pair for pair in by_kind if pair[0] is self._region), key=by_kind.get)
-        self._meetings = {}
+        self._meetings, self._branches, self._towards_core = {}, {}, {}
         while ancestor:
-            self._meetings[ancestor], ancestor = ancestor, ancestor.parent
+            self._meetings[ancestor] = self._towards_core[ancestor.parent] = ancestor
+            ancestor = ancestor.parent
 
     def place_features(self, block: Block, region: Element) -> list[str]:
         """The tags above a block, how far it is from the core, and what it has in common with that."""
@@ -73,6 +86,7 @@ class _Core:
         def relation(ancestor: Element | None) -> str:
             return "none" if ancestor is None else "own" if ancestor.depth > meeting.depth else "shared"
 
+        wraps_page = bool(element.furniture and self._everything) and element.furniture.depth <= self._everything.depth
         in_same_article = element.landmark is core.landmark and "article" in element.tags
         place = "in" if region is core else "article" if in_same_article else f"up{min(core.depth - meeting.depth, 3)}"
         furniture, in_form = relation(element.furniture), bool(element.furniture) and element.furniture.tag == "form"
@@ -84,9 +98,27 @@ class _Core:
             f"place={place},heading={element.block.tag in HEADINGS},title={element.block.tag == 'h1'}",
             f"place={place},furniture={furniture},linked={block.linked > 0.5}",
             f"furniture={furniture}",
+            f"furniture={furniture},wraps={wraps_page},titled={self._is_titled}",
             f"furniture={furniture},role={element.role},form={in_form}",
             f"landmark={relation(element.landmark)},core={core.landmark is not None}",
             f"core={core.landmark and core.landmark.tag},same={element.landmark is core.landmark}",
+            *self._name_features(block, region, meeting, place),
+        ]
+
+    def _name_features(self, block: Block, region: Element, meeting: Element, place: str) -> list[str]:
+        """The names that set a block off from the core, and whether it is in a section just like the core's."""
+        own, named = [], block.element.named
+        while named and named.depth > meeting.depth and len(own) < _NAMED_ANCESTORS:
+            own.append(named)
+            named = named.parent.named
+        share = min((int(element.share * 5) for element in own if element.share is not None), default=None)
+        ours, theirs = self._branches.get(block.element), self._towards_core.get(meeting)
+        is_peer = bool(ours and theirs) and (ours.kind, bool(ours.names)) == (theirs.kind, bool(theirs.names))
+        return [
+            *keys_of(name for element in own if element.share is not None for name in element.names),
+            f"share={share},place={place},heading={block.element.block.tag in HEADINGS}",
+            f"peer={is_peer},direct={region is ours},linked={block.linked > 0.5}",
+            f"prose={self._prose[region] > 0.7 * self._lengths[region]},peer={is_peer},core={region is self._region}",
         ]
 
     def _meeting(self, element: Element) -> Element:
@@ -94,5 +126,7 @@ class _Core:
         path = [element]
         while path[-1] not in self._meetings:
             path.append(path[-1].parent)
-        self._meetings.update(dict.fromkeys(path, self._meetings[path[-1]]))
+        if len(path) > 1:
+            self._branches.update(dict.fromkeys(path[:-1], self._branches.get(path[-1], path[-2])))
+            self._meetings.update(dict.fromkeys(path, self._meetings[path[-1]]))
         return self._meetings[element]

@@ -1,28 +1,50 @@
 """Labelled pages for those who have none: pages that label themselves, and articles set in known layouts."""
 
 import random
+import string
 from html import escape
+from typing import NamedTuple
 
 from spendloom.llm.html_blocks import leaf_blocks
 
-# Ways in which pages open their regions.
-_PLAIN = ("div", "section")
-_MENUS = ("nav", 'div class="menu"', 'div id="navbar"', 'div role="navigation"', 'div class="c1"', "div")
-_HEADERS = ("header", 'div id="header"', 'div class="masthead"', 'div class="top"')
-_NOTICES = ('div class="cookie-notice"', 'div role="alert"', 'p class="notice"', 'div class="newsletter"', "div")
-_ADVERTS = ('div class="ad"', 'aside class="sponsored"', 'div class="promo"', 'p class="advert"', 'span class="ads"')
-_SIDEBARS = ("aside", 'div class="sidebar"', 'section class="related-posts"', 'div class="widget"', 'div class="c3"')
-_COMMENTS = ('section id="comments"', 'div class="comment-list"', 'ol class="replies"', 'div class="discussion"')
-_FOOTERS = ("footer", 'div id="footer"', 'div class="legal"', 'div class="bottom"', "div")
-_ARTICLES = ("article", "article", "main", 'div class="post-body"', 'div id="content"', "div", "section")
-_WRAPPERS = ("div", 'div class="row"', "main", 'div id="main"', "center", "form", 'div class="content"')
+
+class _Region(NamedTuple):
+    """The tags that can mark a kind of region by themselves, and the words that sites name it by."""
+
+    tags: str
+    words: str
+
+
+_MENUS = _Region("nav", "menu submenu nav navbar navigation topnav breadcrumb breadcrumbs pager pagination toolbar")
+_HEADERS = _Region("header", "header masthead top topbar banner")
+_NOTICES = _Region("", "cookie cookies consent gdpr alert notice newsletter subscribe signup login modal popup overlay")
+_ADVERTS = _Region("aside", "ad ad ads adsbygoogle advert advertisement advertising sponsor sponsored promo promotion")
+_SIDEBARS = _Region("aside", "sidebar side rail widget complementary related recommended popular trending teaser tags")
+_SHARING = _Region("aside nav", "share sharing social search")
+_COMMENTS = _Region("", "comments comments comment replies responses respond discussion disqus")
+_FOOTERS = _Region("footer", "footer foot bottom legal copyright disclaimer contentinfo")
+_ARTICLES = _Region("article article main", "article post entry story content blog prose main")
+_WRAPPERS = _Region("main center form", "row main content container wrap page")
+
+# What stands before and behind such a word in a name.
+_PREFIXES = "site page post entry article user main js".split()
+_SUFFIXES = "area block box container content body inner links list posts section slot text wrap wrapper".split()
+
+# Headings, and the anchors made of them, can have any of the words of the regions. These few are whole headings.
+_HEADING_WORDS = " ".join(kind.words for kind in (_MENUS, _NOTICES, _ADVERTS, _SIDEBARS, _SHARING, _FOOTERS)).split()
+_ONE_WORD_HEADINGS = "advertising cookies discussion discussion legal navigation responses search sharing".split()
 
 
 def marked_main_text(html: str) -> str | None:
-    """The text that a page's own ``article`` or ``main`` element holds outside furniture; null without one."""
+    """The text that a page's own ``article`` or ``main`` element holds outside ``nav``, ``aside`` and the like.
+
+    Only tags decide. So this is null without such an element, and also if any text in it is set off by a name.
+    """
     blocks = [block for block in leaf_blocks(html) if block.element.landmark and not block.element.furniture]
-    in_articles = [block for block in blocks if "article" in block.element.tags]
-    return "\n\n".join(block.text for block in in_articles or blocks) or None
+    blocks = [block for block in blocks if "article" in block.element.tags] or blocks
+    if any(block.element.named is not block.element.landmark.named for block in blocks):
+        return None
+    return "\n\n".join(block.text for block in blocks) or None
 
 
 def composed_page(seed: int) -> tuple[str, str]:
@@ -50,7 +72,8 @@ class _Composer:
         return self._article(opening) if self._chance(0.5) else self._kept(opening, 120)
 
     def _no_article(self) -> str:
-        parts = [_element(openings[0], self._paragraph()) for openings in (_HEADERS, _ADVERTS, _COMMENTS, _FOOTERS)]
+        self._has_generated_names = False
+        parts = [_element(self._marked(kind), self._paragraph()) for kind in (_HEADERS, _ADVERTS, _COMMENTS, _FOOTERS)]
         return "".join(self._some(_element("nav", self._links()), *parts))
 
     def _in_a_table(self) -> str:
@@ -72,34 +95,67 @@ class _Composer:
         before = self._some(header, menu, self._notice(), self._advert(), self._sidebar())
         footer = self._region(_FOOTERS, *self._some("© " + self._words(12), self._links(), self._paragraph(14)))
         after = self._some(self._sidebar(), self._comments(), self._form(), self._notice())
-        return "".join([*before, body, *after, footer])
+        page = "".join([*before, body, *after, footer])
+        # The state of a menu or notice is often kept in a class of something that wraps the whole page.
+        state = f'div class="{self._random.choice(_HEADING_WORDS)}-{self._nonsense()}"'
+        return _element(state, page) if self._chance(0.08) else page
 
     def _article(self, opening: str, titled: bool = False) -> str:
         title = "" if titled or self._chance(0.1) else self._kept(self._random.choice(("h1", "h1", "h2")), 8)
-        if opening == "article" and self._chance(0.3):
-            title = _element("header", title)
+        if title and self._chance(0.3):
+            named = f'class="{self._random.choice(("entry", "post", "article"))}-header"'
+            title = self._one_of((f"div {named}", f"header {named}", *["header"] * 4 * (opening == "article")), title)
         tag = self._random.choice(("p", "p", "p", "p", "div"))
-        sections = [
-            self._kept(tag, 120) + "".join(self._passage(tag) for _ in range(self._random.randint(0, 6)))
-            for _ in range(self._random.choice((1, 1, 1, 2, 3)))
-        ]
-        if self._chance(0.3):
-            wrapper = self._random.choice(("section", "div", 'div class="entry-content"'))
-            sections = [_element(wrapper, section) for section in sections]
-        extras = self._some(_element("footer", self._paragraph(10)), self._comments(), self._form())
-        return _element(opening, title, *sections, *(extras if self._chance(0.4) else ()))
+        sections = self._anchored_sections(tag) if self._chance(0.35) else self._plain_sections(tag)
+        extras = self._some(_element("footer", self._paragraph(10)), self._comments(), self._form(), self._sidebar())
+        return _element(opening, title, *sections, *(extras if self._chance(0.5) else ()))
+
+    def _plain_sections(self, tag: str) -> list[str]:
+        sections = [self._section(tag, 6) for _ in range(self._random.choice((1, 1, 1, 2, 3)))]
+        wrapper = self._random.choice(("section", "div", 'div class="entry-content"', 'div class="post-body"'))
+        wrapper = f"div {self._styling()}" if self._chance(0.5) else wrapper
+        return [_element(wrapper, section) for section in sections] if self._chance(0.4) else sections
+
+    def _anchored_sections(self, tag: str) -> list[str]:
+        """Sections with an id that is made of their heading. It stands on the section, the heading or a span in it."""
+        wrapper = self._random.choice(("section", "section", 'div class="section"', "div", "", ""))
+        in_span, has_headings, sections = self._chance(0.3), not wrapper or self._chance(0.8), []
+        for _ in range(self._random.randint(2, 5)):
+            anchor = f'id="{self._anchor()}"'
+            if wrapper:
+                heading = self._kept("h2", 4) if has_headings else ""
+                sections.append(_element(f"{wrapper} {anchor}", heading, self._section(tag, 2)))
+            else:
+                heading = _element("h2", self._kept(f"span {anchor}", 4)) if in_span else self._kept(f"h2 {anchor}", 4)
+                sections.append(heading + self._section(tag, 2))
+        if self._chance(0.25):
+            opening = f'{wrapper or "section"} id="{self._anchor()}"'
+            furniture = self._random.choice((self._links(), _element(self._marked(_COMMENTS), self._paragraph(100))))
+            sections.append(_element(opening, _element("h2", self._words(3)), furniture))
+        return sections
+
+    def _anchor(self) -> str:
+        if self._chance(0.25):
+            return self._random.choice(_ONE_WORD_HEADINGS)
+        words = [self._random.choice(_HEADING_WORDS + _ONE_WORD_HEADINGS)] * self._chance(0.8) + [self._nonsense()]
+        return "-".join(self._random.sample(words, len(words)))
+
+    def _section(self, tag: str, most_passages: int) -> str:
+        return self._kept(tag, 120) + "".join(self._passage(tag) for _ in range(self._random.randint(0, most_passages)))
 
     def _passage(self, tag: str) -> str:
         kinds = (
             lambda: self._kept(tag, 120),
             lambda: self._kept(tag, 3),
+            lambda: self._kept(f"{self._random.choice(('p', 'p', 'blockquote', 'pre'))} {self._styling()}", 60),
             lambda: self._kept(self._random.choice(("h2", "h3", "blockquote", "pre", "figcaption")), 10),
             lambda: self._one_of(("ul", "ol"), self._kept("li", 15), self._kept("li", 15)),
             lambda: _element("table", _element("tr", self._kept("td", 4), self._kept("td", 8))),
-            lambda: self._one_of(("aside", "nav", 'div class="share"'), self._links()),
+            lambda: _element(self._marked(_SHARING), self._links()),
+            lambda: _element(self._marked(_NOTICES), self._paragraph(25)),
             self._advert,
         )
-        return self._random.choices(kinds, (12, 3, 3, 1, 0.5, 1, 2))[0]()
+        return self._random.choices(kinds, (12, 3, 3, 3, 1, 0.5, 1, 0.5, 2))[0]()
 
     def _kept(self, tag: str, most_words: int) -> str:
         self.main_text.append(self._words(most_words))
@@ -110,18 +166,23 @@ class _Composer:
         return self._region(_SIDEBARS, _element("h3", self._words(3)), self._links(), *self._some(self._paragraph(20)))
 
     def _comments(self) -> str:
-        opening = self._opening(_COMMENTS)
-        like_articles = ("article", 'div class="text"') if opening in _COMMENTS else ()
+        is_marked = self._is_marked()
+        opening = self._marked(_COMMENTS) if is_marked else self._unmarked()
+        like_articles = ("article", f"div {self._styling()}") if is_marked else ()
         item = self._random.choice(("li", "div", 'div class="item"', 'div class="comment"', *like_articles))
-        comments = (_element(item, _element("b", self._words(2)), self._paragraph(100)) for _ in range(2))
+        comments = [_element(item, _element("b", self._words(2)), self._paragraph(100)) for _ in range(2)]
+        if "comments" in opening and self._chance(0.4):
+            comments = [self._paragraph(100), *self._some(self._paragraph(100))]
         return _element(opening, *self._some(self._one_of(("h2", "h3"), self._words(2))), *comments)
 
     def _form(self) -> str:
         return _element("form", _element("label", self._words(5)), "<input>", *self._some(self._paragraph(15)))
 
     def _advert(self) -> str:
-        opening = self._opening(_ADVERTS)
-        return _element(opening, self._words(40) if opening in _ADVERTS and self._chance(0.5) else self._link())
+        if not self._is_marked():
+            return _element(self._unmarked(), self._link())
+        opening = self._marked(_ADVERTS, ("div", "div", "p", "span"))
+        return _element(opening, self._words(40) if self._chance(0.5) else self._link())
 
     def _notice(self) -> str:
         return self._region(_NOTICES, self._words(25), *self._some(" " + self._link()))
@@ -141,14 +202,38 @@ class _Composer:
         words = " ".join(f"w{self._random.getrandbits(14)}" for _ in range(count))
         return words + "." * self._chance(0.8 if most > 10 else 0.3)
 
-    def _region(self, openings: tuple[str, ...], *parts: str) -> str:
-        return _element(self._opening(openings), *parts)
+    def _region(self, kind: _Region, *parts: str) -> str:
+        return _element(self._opening(kind), *parts)
+
+    def _opening(self, kind: _Region) -> str:
+        return self._marked(kind) if self._is_marked() else self._unmarked()
+
+    def _is_marked(self) -> bool:
+        return not self._has_generated_names and self._chance(0.75)
 
-    def _opening(self, openings: tuple[str, ...]) -> str:
+    def _marked(self, kind: _Region, bearers: tuple[str, ...] = ("div", "div", "section")) -> str:
+        """An opening tag that says what its region is, by itself or by a class or id."""
+        choice = self._random.choice
+        if kind.tags and self._chance(0.55 if kind is _ARTICLES else 0.25):
+            return choice(kind.tags.split())
+        name = choice(kind.words.split())
+        name = choice((name, name, name, f"{choice(_PREFIXES)}-{name}", f"{name}-{choice(_SUFFIXES)}"))
+        return f'{choice(bearers)} {choice(("class", "class", "id"))}="{name}"'
+
+    def _unmarked(self) -> str:
         """Site builders often leave nothing but ``div`` elements with class names that mean nothing."""
         if self._has_generated_names:
-            return f'div class="c{self._random.getrandbits(16)}"'
-        return self._random.choice(_PLAIN if self._chance(0.15) else openings)
+            return f'div class="{self._nonsense()}"'
+        return self._random.choice(("div", "div", "section", f'div class="{self._nonsense()}"'))
+
+    def _styling(self) -> str:
+        """A class that has the words which stand beside those of the regions, so that these are learned as neutral."""
+        prefix, suffix, other = self._random.choice(_PREFIXES), self._random.choice(_SUFFIXES), self._nonsense()
+        name = self._random.choice((suffix, f"{other}-{suffix}", f"{prefix}-{suffix}", f"{prefix}-{other}"))
+        return f'class="{name}"'
+
+    def _nonsense(self) -> str:
+        return "".join(self._random.choices(string.ascii_lowercase, k=7))
 
     def _one_of(self, openings: tuple[str, ...], *parts: str) -> str:
         return _element(self._random.choice(openings), *parts)

@@ -10,7 +10,10 @@ import pytest
 from spendloom.llm import queries
 from spendloom.llm.chain_crf import FEATURE_SLOTS, ChainCrf, LabelledChains
 from spendloom.llm.html_blocks import leaf_blocks
-from spendloom.llm.html_extraction import composed_pages, extract_text, train_extractor
+from spendloom.llm.html_extraction import Extractor, composed_pages, extract_text, train_extractor
+from spendloom.llm.html_features import JOINT_KINDS
+from spendloom.llm.html_names import Lexicon
+from spendloom.llm.page_labels import composed_page, marked_main_text
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import collect_unclashed, prose, stored_rows, with_clashes
@@ -33,14 +36,40 @@ LAYOUTS = {
         <p>{SECOND}<tr><td>&copy; Acme</table>""",
     "all in a form": f"""<form><nav>{LINKS}</nav><div id=content><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>
         <footer>{OTHER}""",
+    "styling names": f"""<div class="site-wrapper nav-closed"><nav>{LINKS}</nav><div class="rich-text">
+        <h1 class=page-title>Title</h1><p class=lead-text>{FIRST}<ul class=bullet-list><li>{SECOND}</ul></div></div>""",
     "unmarked comments": f"""<div class=q7><p>{OTHER}</div><div class=k2>{LINKS}</div><div class=z1><div class=m4>
         <h1>Title</h1><p>{FIRST}<div class=b8><a href=/buy>{OTHER}</a></div><p>{SECOND}</div><div class=r5>
         <div class=t3><b>kim</b><p>{RANT}</div><div class=t3><b>lee</b><p>{OTHER}</div></div></div>""",
 }
 
+ANCHORS = ("intro", "related-work", "discussion", "binary-search", "social-policy", "Legal_status", "side-effects")
+SECTIONS = (
+    '<section id="{anchor}"><h2>{heading}</h2><p>{text}</p></section>',
+    '<section id="{anchor}"><p>{heading}</p><p>{text}</p></section>',
+    '<div class="section" id="{anchor}"><h2>{heading}</h2><p>{text}</p></div>',
+    '<h2 id="{anchor}">{heading}</h2><p>{text}</p>',
+    '<h3><span class="headline" id="{anchor}">{heading}</span></h3><p>{text}</p>',
+)
+APPENDAGES = (
+    "",
+    f"<section id=comments><h2>Comments</h2><p>{RANT}</p></section>",
+    f"<section id=discussion><h2>Discussion</h2><div class=comment><b>kim</b><p>{RANT}</div></section>",
+    f"<section id=related><h2>Related</h2>{LINKS}</section>",
+    f'<div class="related-links"><h3>Read on</h3>{LINKS}</div><div class=newsletter-box><p>{OTHER}</div>',
+)
+
+
+def sectioned_pages() -> dict[str, str]:
+    """Articles whose anchors have the words that also name furniture, some with real furniture at their end."""
+    parts = [dict(anchor=own, heading=own.title(), text=prose(len(own), 12) + f" {SECOND}") for own in ANCHORS]
+    text = "\n\n".join(["Title", *(part[name] for part in parts for name in ("heading", "text"))])
+    bodies = ("".join(map(section.format_map, parts)) + more for section in SECTIONS for more in APPENDAGES)
+    return {f"<nav>{LINKS}</nav><article><h1>Title</h1>{body}</article><footer>{OTHER}": text for body in bodies}
+
 
 @pytest.fixture(scope="module")
-def model(spark) -> ChainCrf:
+def model(spark) -> Extractor:
     return train_extractor(composed_pages(spark))
 
 
@@ -91,6 +120,38 @@ def test_the_article_is_found_in_layouts_written_by_hand(spark, model):
     assert {row.layout: row.text for row in result.collect()} == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_sections_stay_whatever_their_anchors_say_and_furniture_among_them_goes(model):
+    pages = sectioned_pages()
+    assert {page: model.main_text(page) for page in pages} == pages
+
+
+def test_the_meaning_of_a_name_is_learned_from_the_labels(spark):
+    def page(seed: int) -> tuple[str, str]:
+        body, *notes = (prose(3 * seed + part, 12) for part in range(3))
+        names = ("sidebar", "zork") if seed % 2 else ("zork", "sidebar")
+        boxes = "".join(f"<div class={name}><p>{note}</div>" for name, note in zip(names, notes))
+        return f"<article><p>{body} {FIRST}{boxes}", f"{body} {FIRST}\n\n{notes[names.index('sidebar')]}"
+
+    own = train_extractor(frame(spark, map(page, range(40)), "html string, main_text string"))
+    assert [own.main_text(page(seed)[0]) for seed in (98, 99)] == [page(seed)[1] for seed in (98, 99)]
+
+
+def test_nearly_all_blocks_of_unseen_composed_pages_are_labelled_right(model):
+    pairs = [(model.main_text(page), text) for page, text in map(composed_page, range(10_000, 10_300))]
+    found, wanted = ({block for text in texts for block in text.split("\n\n")} for texts in zip(*pairs))
+    assert len(found & wanted) > max(0.98 * len(found), 0.95 * len(wanted))
+
+
+def test_a_page_labels_itself_only_if_its_tags_leave_no_doubt():
+    assert marked_main_text("<div class=a><article class=b><p>one<aside>two</aside></article>three") == "one"
+    assert marked_main_text("<article><p>one<div class=c>two</div></article>") is None
+
+
+def test_a_block_that_is_as_likely_to_be_content_as_not_is_left_out():
+    undecided = ChainCrf(np.zeros(FEATURE_SLOTS), np.zeros((JOINT_KINDS, 2, 2)))
+    assert Extractor(Lexicon(), undecided).main_text(LAYOUTS["landmarks"]) == ""
+
+
 def test_odd_long_deep_and_repeated_pages(spark, model):
     pages = dict.fromkeys([None, "", "<html><script>x", f"<nav>{LINKS}</nav><footer>{OTHER}</footer>"], "")
     pages |= {"<article><h1>😀</h1><p>😀</article>": "😀\n\n😀", "<div><b>" * 5000 + FIRST: FIRST, FIRST: FIRST}
