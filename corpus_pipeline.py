@@ -1,10 +1,12 @@
 """From raw documents to token ids: quality rules, language identification, near duplicates, mixing and BPE.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns that they
-were given. Every stage's result is written as Parquet and read again, so a lost executor costs one stage at most.
+Each stage takes the documents that the one before it kept. All but the last return the columns that they were
+given, whatever those are called. Every stage reads texts of any length in full, and makes no rows of no rows. Its
+result is written as Parquet and read again, so that a stop of any kind costs one stage at most.
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,15 @@ from pyspark.sql import functions as F
 from spendloom.llm import bpe, language_id, mixing, quality
 from spendloom.llm.columns import pack, unpack, word_count
 from spendloom.llm.jaccard_join import JaccardJoin
-from spendloom.llm.queries import SOURCE_WEIGHTS, standard_vocabulary
+from spendloom.llm.ordering import with_stored_position
+from spendloom.llm.queries import SOURCE_WEIGHTS, TOKENIZER_FILE, standard_vocabulary
 from spendloom.llm.tables import read_corpus_table
-from spendloom.scaling.scratch import scratch_table
+from spendloom.scaling.scratch import new_folder
 from spendloom.session import build_session
+from spendloom.sources.export_files import fingerprint
+from spendloom.sources.folders import Folder
+from spendloom.sources.inputs import table_path
+from spendloom.sources.stored import StoredTable
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -23,7 +30,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, calibrated on the folder's labels.
 
-    Null, empty and short texts go. Without labels only the base rules apply. Repeated rows share their fate.
+    Null, empty and short texts go, and long ones are judged whole. Without labels only the base rules apply.
+    Repeated rows share their fate, and an empty table stays empty.
     """
     rows = _beside(docs, "doc_id", "text", "lang")
     cutoffs = quality.calibrate(rows, read_corpus_table(spark, sf_dir, "labels"))
@@ -34,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The documents that are clearly in one of the languages that ``lang`` names, whatever their own label.
 
     Null texts and those without a letter go. If no document has a label, nothing can be learned and the rest stay.
+    A long text is judged by all its passages. Repeated rows share their fate, and an empty table stays empty.
     """
     rows = _beside(docs, "text", "lang")
     classifier = language_id.fit_classifier(rows)
@@ -45,29 +54,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of exact or near copies, that with the smallest id, once even if its row repeats.
 
-    Texts without words are copies of nothing and all stay.
+    Null texts and those without words are copies of nothing and all stay. Long texts are compared whole, a null id
+    counts as the largest, and an empty table stays empty.
     """
     return JaccardJoin(docs).deduplicated()
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from not at all to three times, with sources weighing 1, 2, 3.
+    """The documents in the order of the mix's schedule, each up to three times, with sources weighing 1, 2, 3.
 
-    Documents stay whole: the one that a source's share ends in counts if at least half of it is taken. Null is a
-    source like any other, and texts without words go.
+    Documents stay whole, however long: the one that a source's last block ends in counts if at least half of it is
+    taken. Null is a source like any other, null and empty texts go, and repeated rows are separate documents.
     """
-    rows = pack(docs, source=F.col("source"), size=word_count("text"))
-    mixed = mixing.mix_sources(rows, mixing.cyclic_weights(rows, SOURCE_WEIGHTS), "size").documents()
-    copies = F.round(F.try_divide("taken", "size")).cast("int")
-    return unpack(mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
+    return mixing.mixed_documents(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), word_count("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` and ``n_tokens``, and in ``lossless`` whether they decode to its text.
+    """Each row's ``token_ids`` and ``n_tokens``, in ``lossless`` whether they decode to its text, and its ``slot``.
 
-    A null or empty text has no tokens.
+    Slots number the rows in the order in which they were stored, which is the order to train in. A null or empty
+    text has no tokens, a long one has all of its own, and repeated rows are each encoded. Of the given columns, only
+    ``doc_id``, ``lang`` and ``source`` stay. An empty table stays empty.
     """
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), standard_vocabulary(), decoded=True)
+    placed = with_stored_position(docs.select("doc_id", "lang", "source", "text"), "slot")
+    encoded = bpe.encode(placed, standard_vocabulary(), decoded=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     counted = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless})
     return counted.drop("text", "decoded")
@@ -83,13 +93,42 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, from the start. The result's files last as long as the session."""
+    work = Folder(spark, new_folder(spark, "corpus"))
+    try:
+        return resume(spark, sf_dir, work.path)
+    finally:
+        work.delete_on_exit()
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Apply the stages that no earlier run, in whatever session, has finished in ``work_dir`` for the same input.
+
+    Each stage's result is a stored table under the stage's name, which appears whole or not at all. If the input files
+    or the stages have changed, everything is done anew. A result that this run wrote is freed as soon as the next is
+    stored, so that the corpus is kept twice at most.
+    """
+    run_id = _run_id(spark, sf_dir)
+    tables = [StoredTable(spark, f"{str(work_dir).rstrip('/')}/{name}") for name, _ in STAGES]
+    finished = max((count for count, table in enumerate(tables, 1) if table.run_id() == run_id), default=0)
+    docs = tables[finished - 1].read() if finished else read_corpus_table(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES[finished:], finished):
+        tables[number].replace(stage(spark, docs, sf_dir), run_id=run_id)
+        docs = tables[number].read()
+        if number:
+            spent = tables[number - 1]
+            spent.drop_parts(spent.folders())
+            spent.free_superseded()
     return docs
 
 
+def _run_id(spark: SparkSession, sf_dir: str) -> str:
+    """A name for the input files as they are now, together with the stages and their settings."""
+    inputs = [fingerprint(spark, table_path(sf_dir, name)) for name in ("documents", "labels")]
+    recipe = [name for name, _ in STAGES], MIN_LANGUAGE_SCORE, SOURCE_WEIGHTS, TOKENIZER_FILE
+    return hashlib.sha256(repr((inputs, recipe)).encode()).hexdigest()
+
+
 def _beside(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns for an operator to work on, beside the documents, where its results cannot replace any."""
     return pack(docs, **{name: F.col(name) for name in names})
@@ -100,8 +139,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new folder for the token ids")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    parser.add_argument("--work-dir", help="folder for the stages' results, from which a stopped run goes on")
+    arguments, spark = parser.parse_args(), build_session()
+    data_dir, work_dir = arguments.data_dir, arguments.work_dir
+    tokens = resume(spark, data_dir, work_dir) if work_dir else run(spark, data_dir)
+    tokens.write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
