@@ -8,7 +8,8 @@ import corpus_pipeline
 from spendloom.llm import queries
 from spendloom.llm.tables import read_corpus_table
 from spendloom.scaling.scratch import scratch_table
-from tests.llm.corpora import collect_unclashed, prose, with_clashes, write_corpus
+from tests.builders import SimulatedStop
+from tests.llm.corpora import ODD_TEXTS, collect_unclashed, prose, with_clashes, write_corpus
 
 QUERIES = [
     queries.embedding_duplicates,
@@ -20,6 +21,8 @@ QUERIES = [
     queries.page_texts,
     queries.document_languages,
     queries.quality_verdicts,
+    queries.benchmark_contamination,
+    queries.embedding_codes,
     corpus_pipeline.run,
 ]
 
@@ -49,6 +52,48 @@ def test_each_stage_drops_what_it_is_there_for_and_keeps_the_columns(spark, tmp_
     tokens = tokenize(spark, docs, data_dir).collect()
     assert len(tokens) == len(mixed) + 3
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
+    assert sorted(row.slot for row in tokens) == list(range(len(tokens)))
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_null_empty_long_and_repeated_rows(spark, tmp_path, name):
+    blank = [(0, None, None, None), (1, "", "north", "web"), (None, ODD_TEXTS[2], None, "web")]
+    clean = [(own, prose(own, 60, "aeiktnsl"), "north", "web") for own in range(10, 40)]
+    clean.append((None, prose(1, 20_000, "aeiktnsl"), "north", "web"))
+    data_dir = write_corpus(tmp_path, documents=blank + clean + clean[:1])
+    docs = with_clashes(read_corpus_table(spark, data_dir, "documents"), "kept", "score", "size")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    if name == "bpe_tokens":
+        found = [(row.doc_id, row.n_tokens > 0, row.lossless) for row in result.orderBy("slot").collect()]
+        assert found == [(doc_id, bool(text), True) for doc_id, text, *_ in blank + clean + clean[:1]]
+    else:
+        expected = blank + clean if name == "near_duplicates" else clean + clean[:1]
+        assert Counter(row[:4] for row in collect_unclashed(result)) == Counter(expected)
+
+
+def test_a_stopped_run_redoes_one_stage_and_new_input_all(spark, tmp_path, monkeypatch):
+    started, work_dir = [], tmp_path / "work"
+
+    def dropping(number: int):
+        def stage(_, docs, __):
+            started.append(number)
+            if started == [0, 1, 2]:
+                raise SimulatedStop
+            return docs.where(f"doc_id != {number}")
+
+        return f"without_{number}", stage
+
+    def ids_left(count: int | None = None) -> list[int]:
+        if count:
+            write_corpus(tmp_path, documents=[(own, "text", None, None) for own in range(count)])
+        return sorted(row.doc_id for row in corpus_pipeline.resume(spark.newSession(), tmp_path, work_dir).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(4))))
+    with pytest.raises(SimulatedStop):
+        ids_left(5)
+    assert {file.relative_to(work_dir).parts[0] for file in work_dir.rglob("*.parquet")} == {"without_1"}
+    assert ids_left() == ids_left() == [4] and started == [0, 1, 2, 2, 3]
+    assert ids_left(6) == [4, 5] and started[5:] == [0, 1, 2, 3]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
