@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import ColumnOrName
+from spendloom.functions.columns import ColumnOrName, column
 
 SATURDAY = 5
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def month_start(day: ColumnOrName = "date") -> Column:
     """The first day of the month. Cheaper to group by than its label."""
@@ -32,3 +35,13 @@ def hour_start(moment: ColumnOrName) -> Column:
     """The full hour of a zoneless timestamp. ``date_trunc`` would pass it through the session's zone."""
     zero = F.lit(0)
     return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.day(moment), F.hour(moment), zero, zero)
+
+
+def ntz_micros(moment: ColumnOrName) -> Column:
+    """A zoneless timestamp as the microseconds since 1970."""
+    return F.call_function("div", column(moment) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
+def ntz_from_micros(micros: ColumnOrName) -> Column:
+    """The reverse of :func:`ntz_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))

@@ -1,16 +1,10 @@
-"""The health of the billing feed itself: how late its records are, and which resources fell silent."""
+"""The health of the billing feed itself: how late its records are."""
 
-import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import present
 from spendloom.functions.dates import hour_start
 from spendloom.functions.money import dollars_or_zero, total_cents
-from spendloom.schema import RESOURCE
-
-SILENCE = datetime.timedelta(hours=72)
 
 
 def hourly_lateness(records: DataFrame, allowed_days: int = 1) -> DataFrame:
@@ -23,59 +17,3 @@ def hourly_lateness(records: DataFrame, allowed_days: int = 1) -> DataFrame:
         dollars_or_zero(total_cents(F.when(late, F.col("cost")))).alias("late_cost"),
         F.max(lag).alias("max_lag_days"),
     )
-
-
-def merge_hours(hourly: DataFrame) -> DataFrame:
-    """The :func:`hourly_lateness` of several sets of records as that of all of them."""
-    return hourly.groupBy("hour_start", "resource_category").agg(
-        F.sum("records").alias("records"),
-        F.sum("late_records").alias("late_records"),
-        dollars_or_zero(total_cents("late_cost")).alias("late_cost"),
-        F.max("max_lag_days").alias("max_lag_days"),
-    )
-
-
-def daily_contacts(updates: DataFrame) -> DataFrame:
-    """When each resource was ``first_heard`` and ``last_heard`` on each day of the feed.
-
-    No silence fits into a day, so this loses nothing and bounds a resource's rows by the calendar.
-    Records that lack a name stay, because they too show how far the feed has come.
-    """
-    return (
-        updates.groupBy(*RESOURCE, F.col("received_at").cast("date").alias("day"))
-        .agg(F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard"))
-        .drop("day")
-    )
-
-
-def merge_contacts(contacts: DataFrame, silence: datetime.timedelta = SILENCE) -> DataFrame:
-    """Join a resource's periods of contact wherever no silence lies between them. They may overlap."""
-    if silence < datetime.timedelta(days=1):
-        raise ValueError(f"Contacts are kept per day, so a silence cannot be as short as {silence}.")
-    in_time = Window.partitionBy(*RESOURCE).orderBy("first_heard", "last_heard")
-    heard_until = F.max("last_heard").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        contacts.withColumn("after_silence", F.col("first_heard") > heard_until + F.lit(silence))
-        .withColumn("period", F.count_if("after_silence").over(in_time))
-        .groupBy(*RESOURCE, "period")
-        .agg(F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
-        .drop("period")
-    )
-
-
-def feed_end(contacts: DataFrame) -> Column:
-    """When the last record behind these contacts came."""
-    return contacts.agg(F.max("last_heard")).scalar()
-
-
-def silences(merged_contacts: DataFrame, end: Column, silence: datetime.timedelta = SILENCE) -> DataFrame:
-    """Each resource with the list of its ``silences``: between its contacts, or still open at the feed's end."""
-    resumed_at = F.lead("first_heard").over(Window.partitionBy(*RESOURCE).orderBy("first_heard"))
-    is_silence = F.coalesce("resumed_at", end) > F.col("last_heard") + F.lit(silence)
-    return (
-        merged_contacts.where(present(*RESOURCE))
-        .withColumn("resumed_at", resumed_at)
-        .withColumn("silence", F.when(is_silence, F.struct("last_heard", "resumed_at")))
-        .groupBy(*RESOURCE)
-        .agg(F.collect_list("silence").alias("silences"))
-    )

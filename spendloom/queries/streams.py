@@ -11,40 +11,34 @@ from spendloom.streaming.monitors import AnomalyAlerts, FeedLateness, SilentReso
 def stream_upsert_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every fed charge."""
     job = CurrentCharges(spark, new_folder(spark, "current-charges"))
-    job.catch_up(stream_updates(spark, data_dir))
-    return job.charges.read()
+    return job.catch_up(stream_updates(spark, data_dir))
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the current fed charges per day, team and category."""
     job = DailySpend(spark, new_folder(spark, "daily-spend"))
-    job.catch_up(stream_updates(spark, data_dir))
-    return job.summary.read()
+    return job.catch_up(stream_updates(spark, data_dir))
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the fed spend of a team and category is over its rate."""
     job = BudgetAlerts(spark, new_folder(spark, "budget-alerts"), read_rates(spark, data_dir))
-    job.catch_up(stream_updates(spark, data_dir))
-    return job.alerts.read()
+    return job.catch_up(stream_updates(spark, data_dir))
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fed records that lie far above the stored history."""
     job = AnomalyAlerts(spark, new_folder(spark, "anomaly-alerts"), read_costs(spark, data_dir))
-    job.catch_up(stream_updates(spark, data_dir))
-    return job.alerts.read().drop("received_at")
+    return job.catch_up(stream_updates(spark, data_dir)).drop("received_at")
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records came in each hour, and how late."""
     job = FeedLateness(spark, new_folder(spark, "feed-lateness"))
-    job.catch_up(stream_updates(spark, data_dir))
-    return job.hourly.read()
+    return job.catch_up(stream_updates(spark, data_dir))
 
 
 def stream_silent_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than three days in which nothing came for a resource."""
     job = SilentResources(spark, new_folder(spark, "silent-resources"))
-    job.catch_up(stream_updates(spark, data_dir))
-    return job.silences.read()
+    return job.catch_up(stream_updates(spark, data_dir))

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.spendloom.broadcastBytes"
 GROUP_ROWS = "spark.spendloom.groupRows"
-BATCH_PARTS = "spark.spendloom.batchParts"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -22,11 +21,6 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "100000"))
 
 
-def batch_parts(spark: SparkSession) -> int:
-    """How many batches a stream appends to a table before it merges their files."""
-    return int(spark.conf.get(BATCH_PARTS, "100"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

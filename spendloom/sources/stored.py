@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom import settings
 from spendloom.functions.dates import year_month
 from spendloom.sources.folders import Folder
 
@@ -36,9 +35,9 @@ class _Version:
     def file_name(self) -> str:
         return f"{self.number:010d}.json"
 
-    def files(self) -> set[str]:
-        """The version's own file and the written folders that it uses, relative to the table."""
-        return {f"versions/{self.file_name()}", *("/".join(folder.split("/")[:2]) for folder in self.parts.values())}
+    def writes(self) -> set[str]:
+        """The written folders that the version uses, relative to the table."""
+        return {"/".join(folder.split("/")[:2]) for folder in self.parts.values()}
 
 
 class StoredTable:
@@ -48,8 +47,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/versions")
-        # What this object has written, each with the version at which it was first seen to be out of use.
-        self._own_files: dict[str, int | None] = {}
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -72,30 +70,18 @@ class StoredTable:
         """The writes and the single parts that the current version does not use, for a retention policy to expire."""
         version = self._current()
         writes = {f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
-        parts = {folder for write in writes & version.files() for folder in self._parts_in(write).values()}
-        unused = (writes - version.files()) | (parts - set(version.parts.values()))
+        parts = {folder for write in writes & version.writes() for folder in self._parts_in(write).values()}
+        unused = (writes - version.writes()) | (parts - set(version.parts.values()))
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def free_superseded(self) -> list[str]:
         """Delete at once the superseded folders that this very object wrote, and return those of other writers."""
-        own = tuple(f"{self.path}/{name}" for name in self._own_files)
+        own = tuple(f"{self.path}/{name}" for name in self._own_writes)
         for folder in self.superseded_folders():
             if folder.startswith(own):
                 Folder(self.spark, folder).delete()
         return self.superseded_folders()
 
-    def discard_superseded(self) -> None:
-        """Delete what this very object wrote and has been out of use for ``spark.spendloom.batchParts`` versions.
-
-        That keeps the storage of a long-running stream bounded, and gives its readers that long to finish.
-        """
-        version = self._current()
-        for name in self._own_files.keys() - version.files():
-            self._own_files[name] = since = self._own_files[name] or version.number
-            if version.number - since >= settings.batch_parts(self.spark):
-                Folder(self.spark, self.path).delete(name)
-                del self._own_files[name]
-
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones."""
         version = self._current()
@@ -138,16 +124,12 @@ class StoredTable:
         """Add the rows as one part. Doing so again under the same name does not double them."""
         self.replace_parts([name], rows, F.lit(name))
 
-    def merge_parts(self, names: Collection[str], into: str) -> None:
-        """Move the rows of the named parts into one, whose files are as large as a task's input."""
-        self.replace_parts([*names, into], self.read([*names, into]), F.lit(into))
-
     def _write(self, rows: DataFrame, part: Column | None) -> tuple[dict[str, str], int]:
         folder, written = f"data/{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         writer = counted.write if part is None else counted.withColumn(_PART, part).write.partitionBy(_PART)
         writer.parquet(f"{self.path}/{folder}")
-        self._own_files[folder] = None
+        self._own_writes.add(folder)
         if part is None:
             return {"all": folder}, written.get["rows"]
         return self._parts_in(folder), written.get["rows"]
@@ -165,7 +147,6 @@ class StoredTable:
 
     def _commit(self, version: _Version) -> None:
         self._versions.create_text(version.file_name(), json.dumps(asdict(version)))
-        self._own_files[f"versions/{version.file_name()}"] = None
 
 
 def month_part(moment: str = "date") -> Column:

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while exports and feed records arrive.
 
-A restatement can come months late and must still count, so no watermark could ever release anything from
-Spark's state store. The jobs keep their state in stored tables instead, to which a batch adds only its own
-changes. Every batch can be applied twice without harm, which together with the stream's checkpoint gives
-exactly-once results across restarts.
+What a job has to remember is keyed state in Spark's state store, so a batch touches only the keys that it brings and
+never reads the job's own output. A restatement can come months late and must still count, so no watermark applies and
+the state is kept on disk. It is checkpointed with the stream, which makes the results exactly-once across restarts.
 """

@@ -1,97 +1,115 @@
 """Streams that keep the current value of every fed charge, and the totals that follow from those."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendloom.functions.columns import present
+from spendloom.functions.columns import or_zero, present
 from spendloom.functions.dates import month_start, year_month
-from spendloom.functions.money import dollars, total_cents
-from spendloom.operators.budget import budget_alerts
-from spendloom.operators.updates import current_charges, has_charge_key, in_reach_of
-from spendloom.plans.concurrency import side_by_side
+from spendloom.functions.money import WIDE_INTEGER, cents, dollars, total_cents
+from spendloom.operators.updates import ARRIVAL, VERSIONED_COLUMNS, has_charge_key
 from spendloom.scaling.lookup import Lookup
-from spendloom.schema import CHARGE_KEY, SERIES, UPDATE_SCHEMA
-from spendloom.streaming.delta_table import latest_by, stamped, unstamped
-from spendloom.streaming.job import StreamJob
-from spendloom.streaming.record_log import RecordLog
+from spendloom.schema import CHARGE_KEY, COST_COLUMNS, SERIES, UPDATE_SCHEMA
+from spendloom.streaming.job import KeyedSink, StreamJob
+from spendloom.streaming.retraction import signed_charges
 
-_SERIES_DAY = ("date", *SERIES)
-_SERIES_MONTH = ("year_month", *SERIES)
+_DAYS_OF_A_MONTH = range(1, 32)
 
 
 class CurrentCharges(StreamJob):
-    """Keeps the newest version of each charge in ``charges``, and records without a full key in ``quarantine``."""
+    """Keeps the newest version of each charge. Records without a full key are set aside, each once."""
+
+    _KEY = (*CHARGE_KEY, "set_aside_id")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        no_charges = current_charges(self._no_updates())
-        self.charges = self._delta_table("current_charges", no_charges, current_charges, order=CHARGE_KEY)
-        self.quarantine = self._table("keyless_updates", UPDATE_SCHEMA)
+        columns = StructType([*UPDATE_SCHEMA]).add("set_aside_id", "long")
+        self._records = KeyedSink(self, "current_charges", self._KEY, columns)
 
-    def result(self) -> DataFrame:
-        return self.charges.read()
+    def changes(self, stream: DataFrame) -> DataFrame:
+        keyed = stream.withColumn("set_aside_id", F.when(~has_charge_key(), F.col("update_id")))
+        version = F.struct(*ARRIVAL, *(name for name in COST_COLUMNS if name not in CHARGE_KEY))
+        return keyed.groupBy(*self._KEY).agg(F.max(version).alias("newest")).select(*self._KEY, "newest.*")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self._merge(batch.where(has_charge_key()), batch_id),
-            lambda: RecordLog(self.quarantine).append_new(batch.where(~has_charge_key()), batch_id),
-        )
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._records.upsert(changes, batch_id)
 
-    def _merge(self, keyed: DataFrame, batch_id: int) -> None:
-        self.charges.add(current_charges(keyed), batch_id)
+    def result(self) -> DataFrame:
+        return self._records.read().where(F.isnull("set_aside_id")).select(*VERSIONED_COLUMNS)
 
-    def charges_of(self, series_days: Lookup) -> DataFrame:
-        """The current charges of some days of some series. Files of older history are skipped."""
-        return self.charges.read(series_days).where(in_reach_of(series_days))
+    def quarantine(self) -> DataFrame:
+        """The records that were set aside."""
+        return self._records.read().where(present("set_aside_id")).drop("set_aside_id")
 
 
-class DailySpend(CurrentCharges):
-    """Keeps totals per day, team and category in ``summary``. A restatement replaces its earlier amount."""
+class DailySpend(StreamJob):
+    """Keeps totals per day, team and category. A restatement takes back its earlier amount."""
+
+    _COLUMNS = """
+        date date, team string, resource_category string, resources long, total_cost double, avg_utilization double
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        no_totals = stamped(_daily_totals(self._no_updates()), 0)
-        self.summary = self._delta_table("daily_spend", no_totals, latest_by(_SERIES_DAY), unstamped)
+        self._summary = KeyedSink(self, "daily_spend", ("date", *SERIES), self._COLUMNS)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        costs, readings = (F.sum(F.when(present(name), sign)) for name in ("cost", "utilization"))
+        days = signed_charges(stream).groupBy("date", *SERIES)
+        return days.agg(
+            F.sum(sign).alias("resources"),
+            F.when(costs > 0, dollars(total_cents(times=sign))).alias("total_cost"),
+            F.try_divide(F.sum(sign * F.col("utilization")), readings).alias("avg_utilization"),
+        )
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._summary.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self._summary.read()
 
-    def _merge(self, keyed: DataFrame, batch_id: int) -> None:
-        super()._merge(keyed, batch_id)
-        touched = Lookup(keyed.select(*_SERIES_DAY).distinct())
-        self.summary.add(stamped(_daily_totals(self.charges_of(touched)), batch_id), batch_id)
 
+class BudgetAlerts(StreamJob):
+    """Keeps the months that are over their rate. An alert that a restatement undoes is withdrawn.
 
-class BudgetAlerts(CurrentCharges):
-    """Keeps the months that are over their rate in ``alerts``. One that a restatement undoes is withdrawn."""
+    The state has a sum and a count for each day of a team and category's month, from which a touched month is judged.
+    """
+
+    _COLUMNS = """
+        year_month string, team string, resource_category string,
+        monthly_cost double, month_cost double, crossed_on date
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, rates: DataFrame):
         super().__init__(spark, output_dir)
         self._rates = Lookup(rates)
-        self.alerts = self._delta_table(
-            "budget_alerts",
-            stamped(budget_alerts(self._no_updates(), self._rates), 0),
-            latest_by(_SERIES_MONTH),
-            lambda verdicts: unstamped(verdicts.where(present("month_cost"))),
+        self._months = KeyedSink(self, "budget_alerts", ("year_month", *SERIES), self._COLUMNS)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        amounts = signed_charges(stream).withColumns({"cents": cents() * F.col("sign"), "day": F.day("date")})
+        days = (
+            F.struct(*(F.sum(F.when(F.col("day") == day, F.col(name))).alias(name) for name in ("sign", "cents")))
+            for day in _DAYS_OF_A_MONTH
         )
+        return amounts.groupBy(month_start().alias("first"), *SERIES).agg(F.array(*days).alias("days"))
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        def add_day(month: Column, day: Column) -> Column:
+            spent = month["spent"] + or_zero(day["cents"])
+            crosses = (day["sign"] > 0) & (dollars(spent) > F.col("monthly_cost"))
+            crossed_on = F.coalesce(month["crossed_on"], F.when(crosses, month["date"]))
+            return _progress(F.date_add(month["date"], 1), spent, crossed_on)
+
+        start = _progress(F.col("first"), F.lit(0).cast(WIDE_INTEGER), F.lit(None).cast("date"))
+        months = self._rates.join(changes, SERIES, "left").withColumn("end", F.aggregate("days", start, add_day))
+        figures = {"year_month": year_month("first"), "month_cost": dollars("end.spent")}
+        self._months.upsert(months.withColumns(figures).select("*", "end.crossed_on"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _merge(self, keyed: DataFrame, batch_id: int) -> None:
-        """Every touched month gets a row. One without figures withdraws whatever alert the month had."""
-        super()._merge(keyed, batch_id)
-        months = keyed.select(month_start().alias("first"), *SERIES).distinct()
-        days = Lookup(months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"), *SERIES))
-        alerts = budget_alerts(self.charges_of(days), self._rates)
-        touched = months.select(year_month("first").alias("year_month"), *SERIES)
-        self.alerts.add(stamped(touched.join(alerts, list(_SERIES_MONTH), "left"), batch_id), batch_id)
-
-
-def _daily_totals(charges: DataFrame) -> DataFrame:
-    return charges.groupBy(*_SERIES_DAY).agg(
-        F.count("*").alias("resources"),
-        dollars(total_cents()).alias("total_cost"),
-        F.avg("utilization").alias("avg_utilization"),
-    )
+        return self._months.read().where(F.col("month_cost") > F.col("monthly_cost"))
+
+
+def _progress(date: Column, spent: Column, crossed_on: Column) -> Column:
+    """How a month stands on the morning of a date."""
+    return F.struct(date.alias("date"), spent.alias("spent"), crossed_on.alias("crossed_on"))

@@ -11,7 +11,6 @@ from spendloom.schema import COST_SCHEMA
 from spendloom.sources.cost_lines import parse_files
 from spendloom.sources.export_files import ExportFiles, delivery_id
 from spendloom.sources.stored import StoredTable
-from spendloom.streaming.batch_parts import batch_part, compact_before
 from spendloom.streaming.job import StreamJob
 
 _REJECTED_COLUMNS = "source string, line_no long, reason string, column_name string, line string, file_id long"
@@ -20,7 +19,8 @@ _REJECTED_COLUMNS = "source string, line_no long, reason string, column_name str
 class LandedFiles(StreamJob):
     """Appends each file's typed rows to ``costs`` and its rejected lines to ``quarantine``, exactly once.
 
-    Its input is :func:`spendloom.sources.export_files.stream_text`.
+    Its input is :func:`spendloom.sources.export_files.stream_text`. Each batch has a part of its own in both
+    tables, which it replaces if it is offered again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -31,12 +31,11 @@ class LandedFiles(StreamJob):
     def result(self) -> DataFrame:
         return self.costs.read()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         def append(table: StoredTable, rows: DataFrame) -> None:
-            compact_before(table, batch_id)
-            table.put_part(batch_part(batch_id), rows)
+            table.put_part(f"batch-{batch_id}", rows)
 
-        with parse_files(ExportFiles(batch)) as (charges, refused):
+        with parse_files(ExportFiles(changes)) as (charges, refused):
             side_by_side(
                 self.spark,
                 lambda: append(self.costs, charges.withColumn("file_id", delivery_id()).drop("source")),
@@ -58,3 +57,9 @@ class LandedFiles(StreamJob):
                 dollars_or_zero("cents").alias("total_cost"),
             )
         )
+
+    def _table(self, name: str, schema: StructType) -> StoredTable:
+        """One of the job's tables, which can be read even before the first batch."""
+        table = StoredTable(self.spark, f"{self.output_dir}/{name}")
+        table.create_if_missing(schema)
+        return table

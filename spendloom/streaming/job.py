@@ -1,15 +1,27 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spendloom.schema import UPDATE_SCHEMA
-from spendloom.sources.stored import StoredTable, empty_frame
-from spendloom.streaming.delta_table import DeltaTable, Step
+from spendloom.sources.folders import Folder
+from spendloom.sources.stored import empty_frame
+
+BATCH_ID = "batch_id"
+
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses a sum behind a stateful function lest a watermark drop that function's rows. There is none here.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -19,9 +31,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = str(output_dir).rstrip("/")
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The stateful part of the job: a stream of the rows that each batch of input adds or alters."""
+        return stream
+
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch. After a stop, Spark offers the same batch again."""
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """Write one batch of changes. After a stop, Spark offers the same batch again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -30,28 +46,51 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, such as ``"5 minutes"``, or without one end when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all input that has arrived since the last run, then return."""
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        with _defaults(self.spark, _STREAM_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all input that has arrived since the last run, and return the :meth:`result`."""
         self.start(stream).awaitTermination()
+        return self.result()
+
+
+class KeyedSink:
+    """A plain Parquet table, partitioned by ``batch_id``, with the rows that each batch has added or altered.
+
+    A key's row from the latest batch is its current one. A batch that is offered again appends the same rows again,
+    which changes nothing about that.
+    """
+
+    def __init__(self, job: StreamJob, name: str, keys: Sequence[str], columns: StructType | str):
+        self._folder, self._keys = Folder(job.spark, f"{job.output_dir}/{name}"), keys
+        self._schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the current ones of their keys."""
+        stamped = rows.select(*self._schema.names, F.lit(batch_id).alias(BATCH_ID))
+        stamped.write.mode("append").partitionBy(BATCH_ID).parquet(self._folder.path)
 
-    def _table(self, name: str, schema: StructType) -> StoredTable:
-        """One of the job's tables, which can be read even before the first batch."""
-        table = StoredTable(self.spark, f"{self.output_dir}/{name}")
-        table.create_if_missing(schema)
-        return table
+    def read(self) -> DataFrame:
+        """The current row of each key. Filters on the keys reach the files."""
+        spark, names = self._folder.spark, self._schema.names
+        if not self._folder.last_name(f"{BATCH_ID}=*"):
+            return empty_frame(spark, self._schema)
+        rows = spark.read.schema(StructType([*self._schema]).add(BATCH_ID, "long")).parquet(self._folder.path)
+        values = F.struct(*(name for name in names if name not in self._keys))
+        latest = rows.groupBy(*self._keys).agg(F.max_by(values, BATCH_ID).alias("latest"))
+        return latest.select(*self._keys, "latest.*").select(*names)
 
-    def _delta_table(
-        self, name: str, like: DataFrame, merge: Step, present: Step | None = None, order: Sequence[str] = ()
-    ) -> DeltaTable:
-        """One of the job's tables whose rows change. Batches add rows with the columns of ``like``."""
-        return DeltaTable(self.spark, f"{self.output_dir}/{name}", like.schema, merge, present, order)
 
-    def _no_updates(self) -> DataFrame:
-        return empty_frame(self.spark, UPDATE_SCHEMA)
+@contextmanager
+def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while the settings that the session has left open. A stream keeps those that it started with."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

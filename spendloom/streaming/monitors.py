@@ -2,23 +2,24 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import present, stack
+from spendloom.functions.columns import present
 from spendloom.functions.moments import round_computed
-from spendloom.operators import feed
 from spendloom.operators.baselines import AlertLevels, anomalous_charges, series_baselines
+from spendloom.operators.feed import hourly_lateness
 from spendloom.scaling.lookup import Lookup
-from spendloom.schema import CHARGE_KEY, RESOURCE
-from spendloom.sources.stored import StoredTable
-from spendloom.streaming.delta_table import latest_by, stamped
-from spendloom.streaming.job import StreamJob
-from spendloom.streaming.record_log import RecordLog
+from spendloom.schema import CHARGE_KEY, RESOURCE, UPDATE_SCHEMA
+from spendloom.sources.stored import StoredTable, empty_frame
+from spendloom.streaming.contacts import pauses
+from spendloom.streaming.job import KeyedSink, StreamJob
+
+SILENCE = datetime.timedelta(hours=72)
 
 
 class AnomalyAlerts(StreamJob):
-    """Appends to ``alerts`` each record that lies far above the history of its team and category, once.
+    """Keeps each record that lies far above the history of its team and category, once.
 
     The baselines are stored on the first start, so a restart judges as before even if the history grew.
     """
@@ -29,13 +30,14 @@ class AnomalyAlerts(StreamJob):
         if not baselines.exists():
             baselines.replace(series_baselines(history))
         self._baselines, self._levels = Lookup(baselines.read()), levels
-        self.alerts = self._table("anomaly_alerts", self._judge(self._no_updates()).schema)
+        columns = self._judge(empty_frame(spark, UPDATE_SCHEMA)).schema
+        self._alerts = KeyedSink(self, "anomaly_alerts", ["update_id"], columns)
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._alerts.upsert(self._judge(changes), batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        RecordLog(self.alerts).append_new(self._judge(batch), batch_id)
+    def result(self) -> DataFrame:
+        return self._alerts.read()
 
     def _judge(self, updates: DataFrame) -> DataFrame:
         return anomalous_charges(updates, self._levels, self._baselines).select(
@@ -44,57 +46,49 @@ class AnomalyAlerts(StreamJob):
 
 
 class FeedLateness(StreamJob):
-    """Keeps in ``hourly`` how many records arrived in each hour and how late they were."""
-
-    _NEEDED = ("update_id", "received_at", "date", "resource_category", "cost")
+    """Keeps how many records arrived in each hour and how late they were. The state knows every id that has come."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._seen = RecordLog(self._table("seen_records", self._no_updates().select(*self._NEEDED).schema))
-        no_hours = feed.hourly_lateness(self._no_updates())
-        self.hourly = self._delta_table("hourly_lateness", no_hours, feed.merge_hours)
+        columns = hourly_lateness(empty_frame(spark, UPDATE_SCHEMA)).schema
+        self._hourly = KeyedSink(self, "hourly_lateness", ("hour_start", "resource_category"), columns)
 
-    def result(self) -> DataFrame:
-        return self.hourly.read()
+    def changes(self, stream: DataFrame) -> DataFrame:
+        records = stream.select("update_id", "received_at", "date", "resource_category", "cost")
+        return hourly_lateness(records.dropDuplicates(["update_id"]))
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._hourly.upsert(changes, batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._seen.append_new(batch.select(*self._NEEDED), batch_id)
-        self.hourly.add(feed.hourly_lateness(new), batch_id)
+    def result(self) -> DataFrame:
+        return self._hourly.read()
 
 
 class SilentResources(StreamJob):
-    """Keeps in ``silences`` the open and closed periods in which nothing was heard of a resource.
+    """Keeps the open and closed periods in which nothing was heard of a resource.
+
+    The table has each resource's closed silences and the pause that it is in. That one becomes a silence as the feed
+    moves on, so a resource that stays silent costs no batch anything.
+    """
 
-    The state is one row per unbroken period of contact. A late record can only lengthen or join those.
+    _COLUMNS = """
+        team string, resource_category string, resource_name string,
+        pauses array<struct<last_heard timestamp_ntz, resumed_at timestamp_ntz>>
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, silence: datetime.timedelta = feed.SILENCE):
+    def __init__(self, spark: SparkSession, output_dir: str, silence: datetime.timedelta = SILENCE):
         super().__init__(spark, output_dir)
         self._silence = silence
-        no_contacts = self._merge_contacts(feed.daily_contacts(self._no_updates()))
-        self._contacts = self._delta_table("contacts", no_contacts, self._merge_contacts)
-        self.silences = self._delta_table(
-            "silences",
-            stamped(self._per_resource(no_contacts, feed.feed_end(no_contacts)), 0),
-            latest_by(RESOURCE),
-            lambda resources: resources.select(*RESOURCE, F.inline("silences")),
-        )
+        self._resources = KeyedSink(self, "silences", RESOURCE, self._COLUMNS)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return pauses(stream, self._silence)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._resources.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.silences.read()
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge anew the resources that the batch has heard, and those whose silence its progress completes."""
-        self._contacts.add(self._merge_contacts(feed.daily_contacts(batch)), batch_id)
-        earlier, end = self._contacts.unmerged(batch_id), feed.feed_end(self._contacts.unmerged())
-        silent_from = F.col("last_heard") + F.lit(self._silence)
-        overdue = earlier.where((silent_from >= feed.feed_end(earlier)) & (silent_from < end))
-        resources = stack(rows.select(*RESOURCE) for rows in (batch, overdue))
-        touched = Lookup(resources.where(present(*RESOURCE)).distinct())
-        self.silences.add(stamped(self._per_resource(self._contacts.read(touched), end), batch_id), batch_id)
-
-    def _merge_contacts(self, contacts: DataFrame) -> DataFrame:
-        return feed.merge_contacts(contacts, self._silence)
-
-    def _per_resource(self, contacts: DataFrame, end: Column) -> DataFrame:
-        return feed.silences(contacts, end, self._silence)
+        stored = self._resources.read().select(*RESOURCE, F.inline("pauses"))
+        feed_end = stored.agg(F.max("last_heard")).scalar()
+        is_silence = F.coalesce("resumed_at", feed_end) > F.col("last_heard") + F.lit(self._silence)
+        return stored.where(present(*RESOURCE) & is_silence)

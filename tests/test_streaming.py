@@ -3,13 +3,15 @@
 import os
 import shutil
 import time
+import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from spendloom import settings
 from spendloom.cli import FEED_JOBS
 from spendloom.queries import streams_sql
 from spendloom.schema import INPUT_SCHEMAS, UPDATE_SCHEMA
@@ -17,9 +19,11 @@ from spendloom.sources.export_files import stream_text
 from spendloom.sources.inputs import read_updates, stream_updates
 from spendloom.streaming.charges import BudgetAlerts, CurrentCharges, DailySpend
 from spendloom.streaming.files import LandedFiles
+from spendloom.streaming.job import KeyedSink, StreamJob
 from spendloom.streaming.monitors import AnomalyAlerts, FeedLateness, SilentResources
 from tests.builders import (
     HEADER,
+    SimulatedStop,
     charge,
     costs_of,
     csv_line,
@@ -29,56 +33,62 @@ from tests.builders import (
     spark_settings,
     stop_before_committing,
     update,
-    updates_of,
     write_files,
     write_parquet,
 )
 from tests.comparison import assert_matches_sql, assert_rows
 
-# Per job: the table that it writes last, the columns that it keeps beyond its statement's, and that statement.
+# Per job: the columns that it keeps beyond its statement's, and that statement.
 OUTCOMES = {
-    "current-charges": ("charges", [], streams_sql.STREAM_UPSERT_COSTS),
-    "daily-spend": ("summary", [], streams_sql.STREAM_DAILY_SPEND),
-    "budget-alerts": ("alerts", [], streams_sql.STREAM_BUDGET_ALERTS),
-    "anomaly-alerts": ("alerts", ["received_at"], streams_sql.STREAM_ANOMALY_ALERTS),
-    "feed-lateness": ("hourly", [], streams_sql.STREAM_FEED_LATENESS),
-    "silent-resources": ("silences", [], streams_sql.STREAM_SILENT_RESOURCES),
+    "current-charges": ([], streams_sql.STREAM_UPSERT_COSTS),
+    "daily-spend": ([], streams_sql.STREAM_DAILY_SPEND),
+    "budget-alerts": ([], streams_sql.STREAM_BUDGET_ALERTS),
+    "anomaly-alerts": (["received_at"], streams_sql.STREAM_ANOMALY_ALERTS),
+    "feed-lateness": ([], streams_sql.STREAM_FEED_LATENESS),
+    "silent-resources": ([], streams_sql.STREAM_SILENT_RESOURCES),
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark) -> Iterator[None]:
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def feed(data_dir: Path, name: str, records) -> None:
     """Add a file to the feed in one step, as a sender has to."""
     (data_dir / "cost_updates.parquet").mkdir(parents=True, exist_ok=True)
     shutil.move(write_parquet(data_dir / f"{name}.parquet", records, UPDATE_SCHEMA), data_dir / "cost_updates.parquet")
 
 
+def after_batch(job: StreamJob, records) -> DataFrame:
+    """The job's result once it has been started anew on one more file."""
+    data_dir = Path(job.output_dir).with_name("input")
+    feed(data_dir, uuid.uuid4().hex, records)
+    return job.catch_up(stream_updates(job.spark, data_dir))
+
+
 @pytest.mark.parametrize("name", OUTCOMES)
-def test_shuffled_batches_and_a_crash_between_writes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
-    attribute, extra_columns, sql = OUTCOMES[name]
-    records = read_updates(spark, awkward_dir).collect()
+def test_shuffled_batches_and_a_crash_after_a_write_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+    extra_columns, sql = OUTCOMES[name]
+    records, upsert = read_updates(spark, awkward_dir).collect(), KeyedSink.upsert
 
-    def start_and_catch_up():
+    def start_and_catch_up() -> DataFrame:
         job = FEED_JOBS[name](spark, awkward_dir, tmp_path / "output")
-        job.catch_up(stream_updates(spark, tmp_path, files_per_batch=1))
-        return getattr(job, attribute)
+        return job.catch_up(stream_updates(spark, tmp_path, files_per_batch=1))
+
+    def write_and_stop(*arguments) -> None:
+        upsert(*arguments)
+        raise SimulatedStop
 
     feed(tmp_path, "first", records[:300])
-    table = start_and_catch_up()
+    start_and_catch_up()
     feed(tmp_path, "second", records[250:600])
     feed(tmp_path, "third", records[600:])
-    with stop_before_committing(monkeypatch, Path(table.path).name):
-        with pytest.raises(StreamingQueryException, match="SimulatedStop"):
-            start_and_catch_up()
-    assert_matches_sql(start_and_catch_up().read().drop(*extra_columns), awkward_dir, sql)
-
-
-@pytest.mark.parametrize("name", OUTCOMES)
-def test_a_batch_that_is_offered_again_changes_nothing(spark, awkward_dir, tmp_path, name):
-    attribute, extra_columns, sql = OUTCOMES[name]
-    job = FEED_JOBS[name](spark, awkward_dir, tmp_path)
-    for _ in range(2):
-        job.apply(read_updates(spark, awkward_dir), batch_id=0)
-    assert_matches_sql(getattr(job, attribute).read().drop(*extra_columns), awkward_dir, sql)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        patch.setattr(KeyedSink, "upsert", write_and_stop)
+        start_and_catch_up()
+    assert_matches_sql(start_and_catch_up().drop(*extra_columns), awkward_dir, sql)
 
 
 def rows_on_disk(folder: Path) -> int:
@@ -86,58 +96,75 @@ def rows_on_disk(folder: Path) -> int:
 
 
 @pytest.mark.parametrize("name", OUTCOMES)
-def test_a_small_batch_writes_few_rows_however_large_the_table(spark, medium_dir, tmp_path, name):
-    _, extra_columns, sql = OUTCOMES[name]
-    job, records = FEED_JOBS[name](spark, medium_dir, tmp_path), read_updates(spark, medium_dir).collect()
-    job.apply(updates_of(spark, records[:-50]), 0)
-    before = rows_on_disk(tmp_path)
-    job.apply(updates_of(spark, records[-50:]), 1)
-    assert rows_on_disk(tmp_path) - before <= 3 * 50
+def test_a_small_batch_reads_no_earlier_output_and_writes_few_rows(spark, medium_dir, tmp_path, name):
+    (extra_columns, sql), output = OUTCOMES[name], tmp_path / "output"
+    job, records = FEED_JOBS[name](spark, medium_dir, output), read_updates(spark, medium_dir).collect()
+    after_batch(job, records[:-50])
+    before, earlier = rows_on_disk(output), {file: file.read_bytes() for file in output.rglob("*.parquet")}
+    # The earlier output is deliberately corrupted for as long as the batch runs.
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    after_batch(job, records[-50:])
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert rows_on_disk(output) - before <= 50
     assert_matches_sql(job.result().drop(*extra_columns), medium_dir, sql)
 
 
-def test_storage_stops_growing_while_the_same_charges_are_restated(spark, tmp_path):
-    job, sizes = CurrentCharges(spark, tmp_path), []
-    with spark_settings(spark, {settings.BATCH_PARTS: "2"}):
-        for batch_id in range(12):
-            job.apply(updates_of(spark, [update(batch_id, batch_id, batch_id, date) for date in range(5)]), batch_id)
-            sizes.append(len(list(tmp_path.rglob("*"))))
-    assert max(sizes[8:]) <= max(sizes[:8])
-    assert_rows(job.charges.read().select("cost"), [(11,)] * 5)
+@pytest.mark.parametrize(("job_class", "entries"), [(CurrentCharges, 5), (DailySpend, 6)])
+def test_the_state_stops_growing_while_the_same_charges_are_restated(spark, tmp_path, job_class, entries):
+    for number in range(4):
+        feed(tmp_path, str(number), [update(5 * number + date, number, number, date) for date in range(5)])
+    job, settings_before = job_class(spark, tmp_path / "output"), spark.conf.getAll
+    running = job.start(stream_updates(spark, tmp_path, files_per_batch=1))
+    running.awaitTermination()
+    sizes = [sum(state.numRowsTotal for state in batch.stateOperators) for batch in running.recentProgress]
+    assert sizes == [entries] * 4 and spark.conf.getAll == settings_before
+    assert [row[4] for row in job.result().collect()] == [3] * 5
+
+
+def test_records_without_a_full_key_are_set_aside_once(spark, tmp_path):
+    job, keyless = CurrentCharges(spark, tmp_path / "output"), [update(1, 0, team=None), update(2, 1, team=None)]
+    assert job.result().isEmpty()
+    after_batch(job, [*keyless, update(3, 0)])
+    assert_rows(after_batch(job, keyless[:1]).select("update_id"), [(3,)])
+    assert_rows(job.quarantine(), keyless)
 
 
 def test_lateness_adds_up_over_batches(spark, tmp_path):
-    job, late = FeedLateness(spark, tmp_path), update(2, 0.5, 0.1, "2024-11-29")
-    job.apply(updates_of(spark, [update(1, 0, 7.0, "2024-11-30"), late, update(3, 1, 9.0, None)]), 0)
-    job.apply(updates_of(spark, [late, update(4, 0.9, 0.2, "2024-11-21"), update(5, 2, 4.0, "2024-12-03")]), 1)
+    job, late = FeedLateness(spark, tmp_path / "output"), update(2, 0.5, 0.1, "2024-11-29")
+    after_batch(job, [update(1, 0, 7.0, "2024-11-30"), late, update(3, 1, 9.0, None)])
+    hourly = after_batch(job, [late, update(4, 0.9, 0.2, "2024-11-21"), update(5, 2, 4.0, "2024-12-03")])
     assert_rows(
-        job.hourly.read().drop("resource_category"),
+        hourly.drop("resource_category"),
         [(hour(0), 3, 2, 0.3, 10), (hour(1), 1, 0, 0.0, None), (hour(2), 1, 0, 0.0, -2)],
     )
 
 
 def test_a_restatement_replaces_its_part_of_a_daily_total(spark, tmp_path):
-    job = DailySpend(spark, tmp_path)
-    job.apply(updates_of(spark, [update(1, 1, 10.0), update(2, 1, 5.0, name="vm-2"), update(3, 1, 1.0, 1)]), 0)
-    job.apply(updates_of(spark, [update(4, 2, 7.5, utilization=None), update(5, 0, 99.0, name="vm-2")]), 1)
-    assert_rows(job.summary.read().drop("team", "resource_category"), [(day(0), 2, 12.5, 50), (day(1), 1, 1.0, 50)])
+    job = DailySpend(spark, tmp_path / "output")
+    after_batch(job, [update(1, 1, 10.0), update(2, 1, 5.0, name="vm-2"), update(3, 1, 1.0, 1), update(4, 1, 1.0, 2)])
+    emptied = update(7, 1, None, 2, utilization=None)
+    summary = after_batch(job, [update(5, 2, 7.5, utilization=None), update(6, 0, 99.0, name="vm-2"), emptied])
+    expected = [(day(0), 2, 12.5, 50), (day(1), 1, 1.0, 50), (day(2), 1, None, None)]
+    assert_rows(summary.drop("team", "resource_category"), expected)
 
 
 def test_a_budget_alert_is_raised_moved_and_withdrawn(spark, tmp_path):
-    job = BudgetAlerts(spark, tmp_path, frame(spark, [("atlas", "Compute", 100.0)], INPUT_SCHEMAS["base_rates"]))
+    rates = frame(spark, [("atlas", "Compute", 100.0)], INPUT_SCHEMAS["base_rates"])
+    job = BudgetAlerts(spark, tmp_path / "output", rates)
     steps = [
         (update(1, 1, 100.0, 9), []),
         (update(2, 2, 0.01, 20), [(100.01, day(20))]),
         (update(3, 3, 0.01, 2), [(100.02, day(9))]),
         (update(4, 4, None, 9), []),
     ]
-    for batch_id, (record, alerts) in enumerate(steps):
-        job.apply(updates_of(spark, [record]), batch_id)
-        assert_rows(job.alerts.read().select("month_cost", "crossed_on"), alerts)
+    for record, alerts in steps:
+        assert_rows(after_batch(job, [record]).select("month_cost", "crossed_on"), alerts)
 
 
 def test_a_silence_opens_closes_shrinks_and_vanishes(spark, tmp_path):
-    job = SilentResources(spark, tmp_path)
+    job = SilentResources(spark, tmp_path / "output")
     steps = [
         ([update(1, 0), update(2, 72, team=None)], []),
         ([update(3, 72.001, team=None)], [(hour(0), None)]),
@@ -145,17 +172,16 @@ def test_a_silence_opens_closes_shrinks_and_vanishes(spark, tmp_path):
         ([update(5, 20)], [(hour(20), hour(100))]),
         ([update(6, 28)], []),
     ]
-    for batch_id, (records, silences) in enumerate(steps):
-        job.apply(updates_of(spark, records), batch_id)
-        assert_rows(job.silences.read().select("last_heard", "resumed_at"), silences)
+    with spark_settings(spark, {"spark.sql.session.timeZone": "Australia/Sydney"}):
+        for records, silences in steps:
+            assert_rows(after_batch(job, records).select("last_heard", "resumed_at"), silences)
 
 
 def test_a_restart_keeps_the_baselines_of_the_first_start(spark, tmp_path):
-    AnomalyAlerts(spark, tmp_path, costs_of(spark, [charge(9.0), charge(10.0), charge(11.0)]))
-    job = AnomalyAlerts(spark, tmp_path, costs_of(spark, [charge(1.0), charge(900.0)]))
-    job.apply(updates_of(spark, [update(1, 0, 12.0), update(2, 0, 13.0), update(3, 0, 13.01)]), 0)
-    alerts = job.alerts.read().select("update_id", "z_score", "severity")
-    assert_rows(alerts, [(2, 3.0, "WARNING"), (3, 3.01, "CRITICAL")])
+    AnomalyAlerts(spark, tmp_path / "output", costs_of(spark, [charge(9.0), charge(10.0), charge(11.0)]))
+    job = AnomalyAlerts(spark, tmp_path / "output", costs_of(spark, [charge(1.0), charge(900.0)]))
+    alerts = after_batch(job, [update(1, 0, 12.0), update(2, 0, 13.0), update(3, 0, 13.01)])
+    assert_rows(alerts.select("update_id", "z_score", "severity"), [(2, 3.0, "WARNING"), (3, 3.01, "CRITICAL")])
 
 
 def test_a_job_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
@@ -166,11 +192,11 @@ def test_a_job_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
         running.processAllAvailable()
         feed(tmp_path, "second", [update(2, 1, 6.0)])
         deadline = time.monotonic() + 60
-        while job.charges.read().first().update_id == 1 and time.monotonic() < deadline:
+        while job.result().first().update_id == 1 and time.monotonic() < deadline:
             running.processAllAvailable()
     finally:
         running.stop()
-    assert_rows(job.charges.read().select("cost"), [(6.0,)])
+    assert_rows(job.result().select("cost"), [(6.0,)])
 
 
 def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
@@ -181,7 +207,7 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     a_year_ago = time.time() - 365 * 86_400
     os.utime(tmp_path / "cost_updates.parquet" / "restored.parquet", (a_year_ago, a_year_ago))
     job.catch_up(stream_updates(spark, tmp_path))
-    assert_rows(job.charges.read().select("cost"), [(6.0,)])
+    assert_rows(job.result().select("cost"), [(6.0,)])
 
 
 def test_landed_files_are_loaded_once_across_a_crash(spark, tmp_path, monkeypatch):
@@ -211,19 +237,9 @@ def test_landed_files_are_loaded_once_across_a_crash(spark, tmp_path, monkeypatc
     )
 
 
-def test_merging_earlier_batches_doubles_nothing_when_each_batch_comes_twice(spark, tmp_path):
+def test_a_batch_of_files_that_comes_twice_doubles_nothing(spark, tmp_path):
     job = LandedFiles(spark, tmp_path)
-    with spark_settings(spark, {settings.BATCH_PARTS: "2"}):
-        for batch_id in (0, 1, 1, 2, 2):
-            lines = [(f"{batch_id}.csv", 0, line) for line in (HEADER, csv_line(charge(batch_id)))]
-            job.apply(frame(spark, lines, "source string, block long, line string").coalesce(1), batch_id)
-    assert sorted(job.costs.folders()) == ["batch-2", "before-2"]
-    assert_rows(job.costs.read().select("cost"), [(0,), (1,), (2,)])
-
-
-def test_a_redelivery_is_recognized_after_its_batch_was_merged(spark, tmp_path, any_size):
-    job = FeedLateness(spark, tmp_path)
-    with spark_settings(spark, {settings.BATCH_PARTS: "2"}):
-        for batch_id, ids in enumerate([[1], [2], [1, 3]]):
-            job.apply(updates_of(spark, [update(number, 0) for number in ids]), batch_id)
-    assert_rows(job.hourly.read().select("records"), [(3,)])
+    for batch_id in (0, 1, 1):
+        lines = [(f"{batch_id}.csv", 0, line) for line in (HEADER, csv_line(charge(batch_id)))]
+        job.store(frame(spark, lines, "source string, block long, line string").coalesce(1), batch_id)
+    assert_rows(job.costs.read().select("cost"), [(0,), (1,)])
