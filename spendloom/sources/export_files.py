@@ -111,11 +111,13 @@ def placed_fields(lines: DataFrame, file_headers: DataFrame, names: Sequence[str
 
     ``values`` has the text under each of ``names``, null where it is missing. ``lacking`` is the first of
     the names that the header does not have. ``malformed`` marks bad quotes or a wrong number of fields.
+    ``like_header`` is true of the header, and of hardly any other line.
     """
     file_key, wanted = file_headers.columns[0], F.lit(list(names)).cast("array<string>")
     layouts = file_headers.select(
         file_key,
         F.array_size("header").alias("width"),
+        F.xxhash64("header").alias("header_hash"),
         F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
         first_lacking(wanted).alias("lacking"),
     )
@@ -126,6 +128,7 @@ def placed_fields(lines: DataFrame, file_headers: DataFrame, names: Sequence[str
         F.array(*values).cast("array<string>").alias("values"),
         F.when(F.isnull("positions"), F.get(wanted, 0)).otherwise(F.col("lacking")).alias("lacking"),
         F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)).alias("malformed"),
+        ((F.xxhash64("fields") == F.col("header_hash")) | F.col("line").startswith("\ufeff")).alias("like_header"),
     )
 
 

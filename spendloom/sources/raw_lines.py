@@ -21,18 +21,20 @@ def raw_records(files: ExportFiles) -> Iterator[tuple[DataFrame, DataFrame]]:
     names = column_names(files)
 
     def parse(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
-        unusable = F.col("malformed") | (F.col("line") == "")
-        return placed_fields(lines, file_headers, names).withColumn("line", F.when(unusable, F.col("line")))
+        in_doubt = F.col("malformed") | F.col("like_header") | (F.col("line") == "")
+        return placed_fields(lines, file_headers, names).withColumn("line", F.when(in_doubt, F.col("line")))
 
     with files.parsed(parse) as parsed:
-        records = numbered_records(parsed, parsed)
-        usable, texts = records.where(F.isnull("line")), [F.col("values")[index] for index in range(len(names))]
+        # Only lines in doubt are numbered. That drops the headers, and leaves any record that merely repeats one.
+        numbered = numbered_records(parsed.where(F.col("line") != ""), parsed)
+        usable = parsed.where(F.isnull("line")).select("values").union(numbered.where("NOT malformed").select("values"))
+        texts = [F.col("values")[index] for index in range(len(names))]
         (types,) = usable.agg(F.array(*map(csv_fields.narrowest_type, texts))).first()
         columns = (
             text.cast(kind).alias(stored_name, metadata={HEADER_NAME: name})
             for text, kind, name, stored_name in zip(texts, types, names, _storable_names(names))
         )
-        yield usable.select(*columns), records.where(F.col("line") != "").select("source", "line_no", "line")
+        yield usable.select(*columns), numbered.where("malformed").select("source", "line_no", "line")
 
 
 def column_names(files: ExportFiles) -> list[str]:

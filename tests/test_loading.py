@@ -144,6 +144,12 @@ def test_raw_load_keeps_every_column_and_infers_its_type(tmp_path, warehouse, an
     assert_rows(warehouse.table(outputs.MALFORMED_LINES).read().drop("source"), [(4, "3,short"), (5, '4,",,,')])
 
 
+def test_raw_load_drops_a_header_behind_a_byte_order_mark_and_keeps_a_record_that_repeats_it(tmp_path, warehouse):
+    load_raw_costs(write_files(tmp_path / "in", {"a.csv": ["\ufeff\ufeffa,b", "1,2", "a,b", ""]}), warehouse)
+    assert_rows(warehouse.table(outputs.RAW_COSTS).read(), [("1", "2"), ("a", "b")])
+    assert warehouse.table(outputs.MALFORMED_LINES).read().isEmpty()
+
+
 def test_there_is_no_limit_on_the_number_of_column_names(spark, tmp_path):
     names = [f"tag_{number}" for number in range(12_000)]
     assert column_names(ExportFiles(read_text(spark, write_files(tmp_path, {"a.csv": [",".join(names)]})))) == names
