@@ -1,5 +1,7 @@
 """The cost table and its views as permanent objects of a catalog, for readers who use plain SQL."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,7 @@ class SharedCatalog:
         ]
         for statement in statements:
             self.spark.sql(statement)
-        if STATEMENTS_FILE not in self._folder.names():
-            self._folder.create_text(STATEMENTS_FILE, "".join(f"{statement};\n\n" for statement in statements))
+        self._save("".join(f"{statement};\n\n" for statement in statements))
 
     def replace_rows(self, costs: DataFrame) -> None:
         """Write the rows and then point the table at them. Readers see them once they refresh the table."""
@@ -65,3 +66,11 @@ class SharedCatalog:
             )
             for name, view in VIEWS.items()
         )
+
+    def _save(self, script: str) -> None:
+        """Make the script the saved one. If another was saved before, it is kept in ``_superseded``."""
+        if STATEMENTS_FILE in self._folder.names():
+            if self._folder.read_text(STATEMENTS_FILE) == script:
+                return
+            self._folder.move(STATEMENTS_FILE, f"_superseded/{uuid.uuid4().hex}-{STATEMENTS_FILE}")
+        self._folder.create_text(STATEMENTS_FILE, script)

@@ -38,3 +38,11 @@ def test_another_session_reads_the_shared_views_and_can_rebuild_them_from_the_sa
     for statement in Path(tmp_path, STATEMENTS_FILE).read_text().split(";")[:-1]:
         reader.sql(statement)
     assert_rows(reader.sql(top_days), [(day(1), 14.0, 2)])
+
+
+def test_publishing_under_another_schema_rewrites_the_saved_statements(spark, tmp_path):
+    for schema in ("draft", "final", "final"):
+        SharedCatalog(spark, schema, str(tmp_path)).publish(costs_of(spark, [charge(5.0)]))
+    (superseded,) = tmp_path.glob("_superseded/*.sql")
+    assert "`draft`" in superseded.read_text()
+    assert Path(tmp_path, STATEMENTS_FILE).read_text() == superseded.read_text().replace("`draft`", "`final`")
