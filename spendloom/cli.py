@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.plans import catalog, cost_run, deliveries, incremental, loading, projection, publishing, reporting
 from spendloom.plans.archiving import KEEP_DAYS, archive_old_costs
 from spendloom.plans.shared_catalog import SharedCatalog
+from spendloom.plans.star_schema import StarSchema
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.registry import all_queries
 from spendloom.session import build_session
@@ -58,6 +59,11 @@ def reload(spark: SparkSession, csv_dir: str, delivery_list: str, warehouse: str
     return deliveries.reload_deliveries(csv_dir, listed, Warehouse(spark, warehouse))
 
 
+def drift(spark: SparkSession, costs: str, csv_dir: str, output_dir: str) -> DataFrame:
+    """Report how the costs and utilization in CSV exports differ from the stored ones, before loading them."""
+    return loading.report_drift(read_parquet_or_stored(spark, costs), csv_dir, StoredTable(spark, output_dir))
+
+
 def publish(spark: SparkSession, costs: str, warehouse: str) -> DataFrame:
     """Replace the stored cost table and take a snapshot of it."""
     return publishing.publish_costs(read_parquet_or_stored(spark, costs), Warehouse(spark, warehouse))
@@ -100,6 +106,13 @@ def share(spark: SparkSession, costs: str, schema: str, output_dir: str) -> Data
     return shared.view_totals(spark)
 
 
+def star(spark: SparkSession, costs: str, load_name: str, output_dir: str) -> DataFrame:
+    """Add a load's charges to a fact table with resource and date dimensions, once."""
+    tables = StarSchema(spark, output_dir)
+    tables.add_load(read_parquet_or_stored(spark, costs), load_name)
+    return tables.resource_totals()
+
+
 def digest(spark: SparkSession, costs: str, output_dir: str, per_team: bool = False) -> DataFrame:
     """Write the four sections of the spend digest."""
     return (reporting.write_team_digests if per_team else reporting.write_digest)(spark, costs, output_dir)
@@ -158,6 +171,7 @@ COMMANDS = (
     load,
     load_raw,
     reload,
+    drift,
     publish,
     validate,
     repair,
@@ -165,6 +179,7 @@ COMMANDS = (
     archive,
     export,
     share,
+    star,
     digest,
     narrative,
     project,
@@ -189,6 +204,7 @@ ARGUMENTS = {
     "archive_dir": {"help": "the location of that table's archive, which need not exist yet"},
     "keep_days": {"help": "the days to keep, up to the latest charge (default: %(default)s)", "type": int},
     "schema": {"help": "the catalog schema to keep the table and the views in"},
+    "load_name": {"help": "what identifies the load; adding it again replaces its charges"},
     "statement": {"help": "the SQL to run"},
     "name": {"help": "one of: %(choices)s", "choices": all_queries(), "metavar": "name"},
     "job": {"help": "the table to keep", "choices": FEED_JOBS},

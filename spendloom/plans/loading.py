@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.operators.drift import measure_drift
 from spendloom.operators.summaries import filled_columns
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.concurrency import side_by_side
@@ -12,6 +13,7 @@ from spendloom.scaling.scratch import checkpoint
 from spendloom.sources.cost_lines import parse_archive, parse_files, rejected
 from spendloom.sources.export_files import ExportFiles, read_text
 from spendloom.sources.raw_lines import HEADER_NAME, raw_records
+from spendloom.sources.stored import StoredTable
 
 
 def load_costs(
@@ -50,3 +52,10 @@ def report_rejected_lines(lines: DataFrame, files: DataFrame, warehouse: Warehou
     quarantine = warehouse.table(outputs.SENDER_REPORT)
     quarantine.replace(named.select("file_id", "line_no", "file_name", "reason", "column_name", "line"))
     return quarantine.read()
+
+
+def report_drift(costs: DataFrame, csv_dir: str, report: StoredTable) -> DataFrame:
+    """Replace the report by how the rows that a load would accept differ from the costs. Nothing is loaded."""
+    with parse_files(ExportFiles(read_text(report.spark, csv_dir))) as (charges, _):
+        report.replace(measure_drift(costs, charges))
+    return report.read()
