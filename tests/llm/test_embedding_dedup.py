@@ -6,12 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spendloom.llm import cover_tree
+from spendloom.llm import cover_tree, queries
 from spendloom.llm.cover_tree import CoverTree, close_pairs, distance_at, unit_vectors
 from spendloom.llm.embedding_dedup import EmbeddingLinks
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tests.llm.corpora import collect_unclashed, smallest_linked, with_clashes
+from tests.llm.corpora import collect_unclashed, smallest_linked, stored_rows, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -106,3 +106,12 @@ def test_vectors_that_all_point_one_way_are_still_split_into_cells(spark):
     rows = frame(spark, [(number, [number + 1.0, 0.0]) for number in range(60)], SCHEMA)
     result = EmbeddingLinks(rows, cell_points=30).components()
     assert_rows(result.select("n_links", "component_id").distinct(), [(59, 0)])
+
+
+def test_realistic_vectors(spark, medium_dir):
+    rows = stored_rows(medium_dir, "embeddings")
+    ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
+    links = [(ids[a], ids[b]) for a, b in links_by_hand(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))]
+    degrees, names = Counter(own for link in links for own in link), smallest_linked(ids, links)
+    result = queries.embedding_duplicates(spark, medium_dir).select("vec_id", "n_links", "component_id", "kept")
+    assert_rows(result, [(own, degrees[own], names[own], own == names[own]) for own in ids])

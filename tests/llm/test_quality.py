@@ -1,6 +1,8 @@
 """Quality signals are exact, and cutoffs keep their promise. The junk texts are made up for the tests."""
 
 import math
+import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from spendloom.llm import queries, queries_sql
-from spendloom.llm.quality import TOLERANCES, _choose_tolerance, apply_rules, binomial_tail, calibrate
+from spendloom.llm.quality import RULES, TOLERANCES, _choose_tolerance, apply_rules, binomial_tail, calibrate
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, SCHEMAS, collect_unclashed, prose, stored_rows, with_clashes
@@ -22,6 +24,45 @@ def base_signals(docs: pa.Table) -> list[tuple]:
         return sorted(database.register("documents", docs).sql(queries_sql.BASE_QUALITY_SIGNALS).fetchall())
 
 
+def signals_by_hand(text: str | None) -> tuple:
+    raw = (text or "").encode()
+    words, lines = raw.split(), [line for line in raw.split(b"\n") if line.split()]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    counts = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
+    sizes = len(words), len(b"".join(words).decode()), sum(map(raw.count, b"#*$%&|<>")), len(lines) - len(set(lines))
+    return *sizes, repeated, len(words) < 20 or 100 * repeated > 30 * len(words)
+
+
+def tolerance_by_hand(severities: list[float], labels: list[bool], significance: float) -> float:
+    """Every tolerance is tried on every document, from the most lenient until one cannot be certified."""
+    certified, good = [(math.inf, 0, math.inf)], sum(labels)
+    for tolerance in TOLERANCES:
+        kept = [severity <= tolerance for severity in severities]
+        rejected = sum(label and not stays for label, stays in zip(labels, kept))
+        if sum(math.comb(good, n) * 0.05**n * 0.95 ** (good - n) for n in range(rejected + 1)) > significance:
+            break
+        mistakes = sum(label != stays for label, stays in zip(labels, kept))
+        certified.append((mistakes, abs(math.log(tolerance)), tolerance))
+    return min(certified)[-1]
+
+
+def test_the_cutoffs_are_those_of_trying_every_tolerance_on_every_document(spark):
+    rng, rows = random.Random(1), []
+    for lang, usual_symbols, share_good in (("plain", 2, 0.8), ("marked up", 6, 0.4), ("code", 40, 0.7)):
+        for good in rng.choices([True, False], [share_good, 1 - share_good], k=500):
+            rows.append((lang, good, int(rng.expovariate(1 / usual_symbols / (1 if good else 4)))))
+    docs = [(own, prose(own, 47) + "#" * symbols, lang, None) for own, (lang, _, symbols) in enumerate(rows)]
+    docs, labels = frame(spark, docs, SCHEMAS["documents"]), [(own, int(row[1])) for own, row in enumerate(rows)]
+    cutoffs = calibrate(docs, frame(spark, labels, SCHEMAS["labels"]), rules={"symbols": RULES["symbols"]})
+    expected = {
+        lang: tolerance_by_hand(*zip(*((n / 47 / 0.1, good) for own, good, n in rows if own == lang)), 0.05 / 3)
+        for lang in ("plain", "marked up", "code")
+    }
+    assert dict(cutoffs.strata.table.select("stratum", "tolerance").collect()) == expected
+    assert len(set(expected.values())) == 3 and expected["code"] == math.inf
+
+
 @pytest.mark.parametrize(("successes", "trials"), [(0, 0), (0, 59), (3, 200), (40, 1000), (10, 10)])
 def test_binomial_tails_are_exact(successes, trials):
     by_hand = sum(math.comb(trials, count) * 0.05**count * 0.95 ** (trials - count) for count in range(successes + 1))
@@ -63,12 +104,15 @@ def test_without_labels_only_the_base_rules_judge_odd_long_and_repeated_texts(sp
     cutoffs = calibrate(docs, frame(spark, [], SCHEMAS["labels"]))
     rows = collect_unclashed(apply_rules(with_clashes(docs.union(docs), "kept", "n_words"), cutoffs))
     assert sorted(tuple(row[name] for name in BASE_COLUMNS) for row in rows) == sorted(base_signals(docs.toArrow()) * 2)
+    assert all(tuple(row[name] for name in BASE_COLUMNS[1:]) == signals_by_hand(row.text) for row in rows)
     assert {row.doc_id for row in rows if row.kept} == {0, 2, 6}
 
 
 def test_realistic_documents_are_judged_as_labelled(spark, medium_dir):
-    result = queries.quality_verdicts(spark, medium_dir)
-    assert_rows(result.select(*BASE_COLUMNS), base_signals(pa.Table.from_pylist(stored_rows(medium_dir, "documents"))))
+    result, docs = queries.quality_verdicts(spark, medium_dir), stored_rows(medium_dir, "documents")
+    expected = base_signals(pa.Table.from_pylist(docs))
+    assert expected == sorted((doc["doc_id"], *signals_by_hand(doc["text"])) for doc in docs)
+    assert_rows(result.select(*BASE_COLUMNS), expected)
     judged = result.where("NOT base_failed").toPandas().merge(pd.DataFrame(stored_rows(medium_dir, "labels")))
     kept = judged.groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.05

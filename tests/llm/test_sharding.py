@@ -5,10 +5,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from spendloom.llm import queries
 from spendloom.llm.sharding import assign_shards, write_shards
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tests.llm.corpora import ODD_TEXTS, collect_unclashed, texts_of, with_clashes
+from tests.llm.corpora import ODD_TEXTS, collect_unclashed, stored_rows, texts_of, with_clashes
 
 
 def split_by_hand(rows: list[tuple[int, str, int]], limit: int, prefix: str = "") -> list[tuple]:
@@ -48,3 +49,12 @@ def test_each_shard_is_written_as_one_file(spark, tmp_path):
     sharded = assign_shards(texts_of(spark, [None, *["some text"] * 40]), 100)
     assert_rows(write_shards(sharded, str(tmp_path / "shards")), sharded.collect())
     assert {len(list(folder.glob("*.parquet"))) for folder in Path(tmp_path, "shards").glob("shard=*")} == {1}
+
+
+def test_realistic_documents(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(queries, "SHARD_BYTES", 2**17)
+    sizes = {doc["doc_id"]: len(doc["text"].encode()) for doc in stored_rows(medium_dir, "documents")}
+    hashes = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", F.xxhash64("doc_id", "text"))
+    expected = split_by_hand([(own, f"{value % 2**64:064b}", sizes[own]) for own, value in hashes.collect()], 2**17)
+    assert_rows(queries.document_shards(spark, medium_dir), expected)
+    assert len({shard for _, _, shard, _ in expected}) > 8
