@@ -5,7 +5,6 @@ It has two parts. The *head* predicts classes and common words; its size is boun
 The rare words' counts and weights grow with the corpus and stay in tables (see :mod:`spendloom.llm.rare_shards`).
 """
 
-import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,10 +32,9 @@ _SLICES_PER_TALLY = 32
 # Counts are ranked in so many levels for each doubling, which keeps their histogram to about a thousand rows.
 _LEVELS_PER_DOUBLING = 16
 
-# A training task reads at least so many tokens for each weight whose change it sends, in half precision.
-_TOKENS_PER_WEIGHT = 4
+# A row's change, in half precision, with the number of decisions that it rests on.
 _CHANGE = np.dtype([("uses", np.float32), ("moves", np.float16, WIDTH)])
-_STRIPE_ROWS = 2**11
+_STRIPE_ROWS = 2**13
 
 
 @dataclass(frozen=True)
@@ -96,9 +94,10 @@ def train_language_model(
     head = Head(CommonWords(*common, rare_counts, sharding.class_bits), MaxEnt(table_bits))
 
     cores = spark.sparkContext.defaultParallelism
+    # A task reads at least a token for each weight, which is several times the bytes of the changes that it sends.
+    tasks = cores * max(train_tokens // (max(steps, 1) * cores * head.maxent.weights.size), 1)
     for step in range(steps):
-        waves = max(train_tokens // (steps * cores * _TOKENS_PER_WEIGHT * head.maxent.weights.size), 1)
-        _mix_parameters(head, texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), waves * cores)
+        _mix_parameters(head, texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), tasks)
 
     tree = spark.sparkContext.broadcast(head.tree)
     parcels = texts.mapInArrow(partial(_rare_parcels, tree, sharding), PARCEL_FIELDS)
@@ -173,7 +172,7 @@ def _mix_parameters(head: Head, texts: DataFrame, tasks: int) -> None:
 
 def _descend(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     head, shuffler = sent.value, np.random.default_rng(0)
-    trained = copy.deepcopy(head.maxent)
+    trained = head.maxent.copy()
     for keys, lengths in _slices(batches):
         words, order = head.tree.find(keys), shuffler.permutation(len(keys))
         hashes = head.contexts(histories(keys, lengths), words, lengths)

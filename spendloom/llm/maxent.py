@@ -80,6 +80,12 @@ class MaxEnt:
         self.weights = np.zeros((2**bits, WIDTH), np.float32)
         self.uses = np.zeros(2**bits, np.float32)
 
+    def copy(self) -> "MaxEnt":
+        """The same weights in new arrays. On those that were unpickled, NumPy scatters ten times more slowly."""
+        twin = MaxEnt(self.bits)
+        twin.weights[:], twin.uses[:] = self.weights, self.uses
+        return twin
+
     def rows(self, hashes: np.ndarray, names: np.ndarray) -> np.ndarray:
         """The row of weights that each context has at the node of that name."""
         return ((hashes ^ names.astype(np.uint32) * _MULTIPLIER) * _MULTIPLIER >> (32 - self.bits)).astype(np.intp)
@@ -94,9 +100,8 @@ class MaxEnt:
 
     def descend(self, hashes: np.ndarray, levels: Iterable[Choices]) -> None:
         """Take a gradient step for each small batch of the choices."""
-        last_writers = np.empty(len(self.weights), np.min_scalar_type(len(hashes) * _BATCH))
         for _, *batch in self._decisions(hashes, levels):
-            self._step(*batch, last_writers)
+            self._step(*batch)
 
     def _decisions(self, hashes: np.ndarray, levels: Iterable[Choices]) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of decisions: their tokens, weight rows and masses, and the outcome's cell among those."""
@@ -109,26 +114,33 @@ class MaxEnt:
                 outcome = np.arange(0, masses.size, WIDTH) + level.branches[batch]
                 yield level.tokens[batch], rows[:, batch], masses, outcome
 
-    def _step(self, rows: np.ndarray, masses: np.ndarray, outcome: np.ndarray, last_writers: np.ndarray) -> None:
-        own = self.weights.take(rows, axis=0)
+    def _step(self, rows: np.ndarray, masses: np.ndarray, outcome: np.ndarray) -> None:
+        """Add each decision's gradient to all its rows.
+
+        Writing whole rows back is quicker than adding cell by cell. Only where the batch uses a row more than once are
+        changes overwritten. Those are added afterwards, damped so that together they cannot overshoot.
+        """
+        used = rows.ravel()
+        own, earlier = self.weights.take(rows, axis=0), self.uses.take(used)
         surplus, total = _odds(own, masses)
         surplus.ravel()[outcome] -= total
-        used = rows.ravel()
-        earlier = self.uses.take(used)
-        np.add.at(self.uses, used, np.float32(1))
-        # The last term keeps a row that the batch uses many times from overshooting.
-        steps = _RATE / (_WARM_UP + earlier + _RATE * (self.uses.take(used) - earlier))
+        steps = _RATE / (_WARM_UP + earlier)
         changes = (steps.reshape(rows.shape) / -total)[..., None] * surplus
-
-        # Writing whole rows back is quicker than adding cell by cell. Only where the batch uses a row more than
-        # once are changes overwritten. Those are added afterwards, read as complex numbers so that two go at once.
         own += changes
         self.weights.view(_ROW).put(used, own.view(_ROW))
-        writers = np.arange(len(used), dtype=last_writers.dtype)
-        last_writers.put(used, writers)
-        lost = np.flatnonzero(last_writers.take(used) != writers)
-        cells, first_cells = self.weights.view(np.complex64).ravel(), used.take(lost) * (WIDTH // 2)
-        for column, pairs in enumerate(changes.reshape(-1, WIDTH).take(lost, axis=0).view(np.complex64).T):
+
+        # For a moment each use leaves its number in place of the row's count, which shows whose change has stayed.
+        self.uses[used] = numbers = np.arange(len(used), dtype=np.float32)
+        last = self.uses.take(used)
+        self.uses[used] = earlier + 1
+        lost = np.flatnonzero(last != numbers)
+        lost_rows, rivals = used.take(lost), last.take(lost).astype(np.intp)
+        np.add.at(self.uses, lost_rows, np.float32(1))
+        damping = 1 + steps.take(lost) * np.bincount(rivals).take(rivals).astype(np.float32)
+        damped = changes.reshape(-1, WIDTH).take(lost, axis=0) / damping[:, None]
+        # Read as complex numbers, two weights are added at once, which halves the cost of the scatter.
+        cells, first_cells = self.weights.view(np.complex64).ravel(), lost_rows * (WIDTH // 2)
+        for column, pairs in enumerate(damped.view(np.complex64).T):
             np.add.at(cells[column:], first_cells, pairs)
 
 

@@ -4,6 +4,7 @@ import math
 import pickle
 import random
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -27,6 +28,23 @@ def frequency_scores(docs: list[dict]) -> list[tuple]:
         return database.sql(queries_sql.TOKEN_FREQUENCY_SCORES).fetchall()
 
 
+def frequency_scores_by_hand(docs: list[dict]) -> list[tuple]:
+    tokens = [[*(doc["text"] or "").encode().lower().split(), b""] for doc in docs]
+    counts = Counter(token for doc, own in zip(docs, tokens) if not doc["held_out"] for token in own)
+    total = counts.total()
+    return [
+        (
+            doc["doc_id"],
+            doc["held_out"],
+            len(own),
+            sum(token in counts for token in own),
+            total,
+            sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own),
+        )
+        for doc, own in zip(docs, tokens)
+    ]
+
+
 class PlainModel:
     """A trained model, applied one token and one choice at a time in plain arithmetic."""
 
@@ -115,8 +133,8 @@ def test_a_step_moves_each_row_by_the_gradients_of_all_its_uses():
     maxent.descend(hashes, [level])
     for row, weights in enumerate(maxent.weights):
         _, decisions = np.nonzero(maxent.rows(hashes, level.names) == row)
-        gradient = np.bincount(branches[decisions], minlength=WIDTH) - len(decisions) / WIDTH
-        assert weights == pytest.approx(gradient * 6 / (100 + 6 * len(decisions)), abs=1e-6)
+        *others, last = list(np.eye(WIDTH)[branches[decisions]] - 1 / WIDTH) or [np.zeros(WIDTH)]
+        assert weights == pytest.approx(0.06 * (last + sum(others) / (1 + 0.06 * len(others))), abs=1e-6)
 
 
 def test_skip_features_see_past_a_word_that_was_never_met(spark):
@@ -172,6 +190,7 @@ def test_realistic_held_out_documents_are_likelier_than_by_frequencies_alone(spa
     docs = [doc | {"held_out": zlib.crc32(b"%d" % doc["doc_id"]) % 10 == 0} for doc in docs]
     result = queries.language_model_scores(spark, medium_dir)
     assert_rows(result.select(*BASE_COLUMNS), frequency_scores(docs))
+    assert_rows(result.select(*BASE_COLUMNS), frequency_scores_by_hand(docs))
     held_out = result.where("held_out").toPandas()
     assert (held_out.score - held_out.base_score).sum() > 0.1 * held_out.n_tokens.sum()
     assert (held_out.score > held_out.base_score).mean() > 0.8
