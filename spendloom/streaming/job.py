@@ -59,8 +59,8 @@ class StreamJob(ABC):
 class KeyedSink:
     """A plain Parquet table, partitioned by ``batch_id``, with the rows that each batch has added or altered.
 
-    A key's row from the latest batch is its current one. A batch that is offered again appends the same rows again,
-    which changes nothing about that.
+    A key's row from the latest batch is its current one, so even a batch that was half written and then repeated
+    doubles nothing.
     """
 
     def __init__(self, job: StreamJob, name: str, keys: Sequence[str], columns: StructType | str):
@@ -68,9 +68,10 @@ class KeyedSink:
         self._schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the rows the current ones of their keys."""
-        stamped = rows.select(*self._schema.names, F.lit(batch_id).alias(BATCH_ID))
-        stamped.write.mode("append").partitionBy(BATCH_ID).parquet(self._folder.path)
+        """Make the rows the current ones of their keys. A batch that is stored already is run only for its state."""
+        batch = Folder(self._folder.spark, f"{self._folder.path}/{BATCH_ID}={batch_id}")
+        writer = rows.select(*self._schema.names).write.mode("append")
+        writer.format("noop" if batch.last_name("_SUCCESS") else "parquet").save(batch.path)
 
     def read(self) -> DataFrame:
         """The current row of each key. Filters on the keys reach the files."""

@@ -33,8 +33,11 @@ class AnomalyAlerts(StreamJob):
         columns = self._judge(empty_frame(spark, UPDATE_SCHEMA)).schema
         self._alerts = KeyedSink(self, "anomaly_alerts", ["update_id"], columns)
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return self._judge(stream).dropDuplicates(["update_id"])
+
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self._alerts.upsert(self._judge(changes), batch_id)
+        self._alerts.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -184,6 +184,13 @@ def test_a_restart_keeps_the_baselines_of_the_first_start(spark, tmp_path):
     assert_rows(alerts.select("update_id", "z_score", "severity"), [(2, 3.0, "WARNING"), (3, 3.01, "CRITICAL")])
 
 
+def test_an_alert_is_written_once_although_its_record_and_its_batch_come_again(spark, tmp_path):
+    job = AnomalyAlerts(spark, tmp_path / "output", costs_of(spark, [charge(9.0), charge(10.0), charge(11.0)]))
+    job.store(after_batch(job, [update(1, 0, 20.0)] * 2), batch_id=0)
+    after_batch(job, [update(1, 0, 20.0)])
+    assert rows_on_disk(tmp_path / "output" / "anomaly_alerts") == 1
+
+
 def test_a_job_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
     job = CurrentCharges(spark, tmp_path / "output")
     feed(tmp_path, "first", [update(1, 0, 5.0)])
