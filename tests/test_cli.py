@@ -65,4 +65,4 @@ def test_watchers_end_once_they_have_caught_up(spark, command, csv_dir, small_di
     command("watch-files", csv_dir, tmp_path / "files")
     command("watch-feed", "feed-lateness", small_dir, tmp_path / "feed")
     assert StoredTable(spark, tmp_path / "files" / "cost_data").read().count() == 1
-    assert not StoredTable(spark, tmp_path / "feed" / "hourly_lateness").read().isEmpty()
+    assert not spark.read.parquet(str(tmp_path / "feed" / "hourly_lateness")).isEmpty()
