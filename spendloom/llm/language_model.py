@@ -8,7 +8,7 @@ The rare words' counts and weights grow with the corpus and stay in tables (see
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -21,7 +21,7 @@ from spendloom import settings
 from spendloom.functions.columns import or_zero
 from spendloom.llm.arrays import bounds_of, owners, text_slices
 from spendloom.llm.columns import pack, unpack, without_packed
-from spendloom.llm.maxent import MaxEnt, contexts, histories, preceding, token_keys
+from spendloom.llm.maxent import MaxEnt, Scorer, contexts, histories, preceding, token_keys
 from spendloom.llm.rare_shards import PARCEL_FIELDS, RareShards, Sharding
 from spendloom.llm.tasks import merged_stripes, prefer_small_batches, with_text_results
 from spendloom.llm.word_tree import ENDINGS, SMOOTHING, WIDTH, CommonWords
@@ -32,8 +32,6 @@ _SLICES_PER_TALLY = 32
 # Counts are ranked in so many levels for each doubling, which keeps their histogram to about a thousand rows.
 _LEVELS_PER_DOUBLING = 16
 
-# A row's change, in half precision, with the number of decisions that it rests on.
-_CHANGE = np.dtype([("uses", np.float32), ("moves", np.float16, WIDTH)])
 _STRIPE_ROWS = 2**13
 
 
@@ -44,6 +42,11 @@ class Head:
     tree: CommonWords
     maxent: MaxEnt
 
+    @cached_property
+    def scorer(self) -> Scorer:
+        """The finished weights in the form for scoring, which each worker makes for itself."""
+        return Scorer(self.maxent.weights)
+
     def contexts(self, history: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The hashes of all features, for tokens with these word numbers in texts of these lengths."""
         return contexts(history, *preceding(self.tree.classes[words], lengths, 1))
@@ -93,11 +96,11 @@ def train_language_model(
     common = (values.to_numpy() for values in counts.where(~is_rare).toArrow().sort_by("token").columns)
     head = Head(CommonWords(*common, rare_counts, sharding.class_bits), MaxEnt(table_bits))
 
-    cores = spark.sparkContext.defaultParallelism
-    # A task reads at least a token for each weight, which is several times the bytes of the changes that it sends.
-    tasks = cores * max(train_tokens // (max(steps, 1) * cores * head.maxent.weights.size), 1)
+    step_tokens = train_tokens // max(steps, 1)
+    tasks = _training_tasks(step_tokens, head.maxent, spark.sparkContext.defaultParallelism)
     for step in range(steps):
         _mix_parameters(head, texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), tasks)
+        head.maxent.tokens += step_tokens // tasks
 
     tree = spark.sparkContext.broadcast(head.tree)
     parcels = texts.mapInArrow(partial(_rare_parcels, tree, sharding), PARCEL_FIELDS)
@@ -152,21 +155,28 @@ def _census(counts: DataFrame, common_words: int) -> tuple[int, int, int]:
     return tokens, words, most_for_rare
 
 
+def _training_tasks(tokens: int, maxent: MaxEnt, cores: int) -> int:
+    """Averaging wastes what tasks learn from very little, so each gets at least a token for every row of weights.
+
+    Beyond one task per core it is a token for every weight, several times the bytes of the changes that a task sends.
+    """
+    waves = tokens // (cores * maxent.weights.size)
+    return waves * cores or min(max(tokens // len(maxent.weights), 1), cores)
+
+
 def _mix_parameters(head: Head, texts: DataFrame, tasks: int) -> None:
-    """Move each row of the head by the mean of its changes in all tasks, weighted by their use of it."""
+    """Move the head's weights by the mean of their changes in all tasks, weighted by the tasks' tokens."""
 
     def average(stripes: Iterator[pa.Buffer]) -> bytes:
-        uses = moves = np.float64(0)
-        for changes in (np.frombuffer(stripe, _CHANGE) for stripe in stripes):
-            uses, moves = uses + changes["uses"], moves + changes["moves"] * changes["uses"][:, None]
-        return _packed_changes(uses, moves / np.maximum(uses, 1)[:, None])
+        tokens = moves = np.float64(0)
+        for own_tokens, own_moves in map(_unpacked_changes, stripes):
+            tokens, moves = tokens + own_tokens, moves + own_moves * own_tokens
+        return _packed_changes(tokens, moves / tokens)
 
     sent = texts.sparkSession.sparkContext.broadcast(head)
     stripes = texts.coalesce(tasks).mapInArrow(partial(_descend, sent), "start long, values binary")
     for start, values in merged_stripes(stripes, average, tasks):
-        changes = np.frombuffer(values, _CHANGE)
-        head.maxent.weights[start : start + _STRIPE_ROWS] += changes["moves"]
-        head.maxent.uses[start : start + _STRIPE_ROWS] += changes["uses"]
+        head.maxent.weights[start : start + _STRIPE_ROWS] += _unpacked_changes(values)[1]
     sent.destroy()
 
 
@@ -177,17 +187,21 @@ def _descend(sent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         words, order = head.tree.find(keys), shuffler.permutation(len(keys))
         hashes = head.contexts(histories(keys, lengths), words, lengths)
         trained.descend(hashes.take(order, axis=1), head.tree.choices(keys[order], words[order]))
-    for start in range(0, len(trained.uses), _STRIPE_ROWS):
-        rows = slice(start, start + _STRIPE_ROWS)
-        if (uses := trained.uses[rows] - head.maxent.uses[rows]).any():
-            changes = _packed_changes(uses, trained.weights[rows] - head.maxent.weights[rows])
+    if tokens := trained.tokens - head.maxent.tokens:
+        for start in range(0, len(trained.weights), _STRIPE_ROWS):
+            rows = slice(start, start + _STRIPE_ROWS)
+            changes = _packed_changes(tokens, trained.weights[rows] - head.maxent.weights[rows])
             yield pa.record_batch({"start": [start], "values": [changes]})
 
 
-def _packed_changes(uses: np.ndarray, moves: np.ndarray) -> bytes:
-    changes = np.empty(len(uses), _CHANGE)
-    changes["uses"], changes["moves"] = uses, moves
-    return changes.tobytes()
+def _packed_changes(tokens: float, moves: np.ndarray) -> bytes:
+    """Some rows' changes in half precision, after the number of tokens that they were learned from."""
+    return np.float64(tokens).tobytes() + moves.astype(np.float16).tobytes()
+
+
+def _unpacked_changes(packed: bytes | pa.Buffer) -> tuple[np.float64, np.ndarray]:
+    (tokens,) = np.frombuffer(packed, np.float64, 1)
+    return tokens, np.frombuffer(packed, np.float16, offset=tokens.nbytes).reshape(-1, WIDTH)
 
 
 def _rare_parcels(tree: Broadcast, sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +214,7 @@ def _score_head(sent: Broadcast, sharding: Sharding, texts: pa.Array) -> dict:
     """What the head can tell of each text. The first one carries the parcels of all their rare words."""
     head, (keys, lengths) = sent.value, token_keys(texts)
     words, history, starts = head.tree.find(keys), histories(keys, lengths), bounds_of(lengths)[:-1]
-    chances = head.maxent.log10_chances(head.contexts(history, words, lengths), head.tree.choices(keys, words))
+    chances = head.scorer.log10_chances(head.contexts(history, words, lengths), head.tree.choices(keys, words))
     is_common = words < len(head.tree.keys)
     rare, frequencies = np.flatnonzero(~is_common), np.zeros(len(keys))
     frequencies[is_common] = np.log10(head.tree.counts[words[is_common]] + SMOOTHING)

@@ -6,6 +6,7 @@ words before it. The last one's class helps to predict the class, so that a word
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,20 @@ REACH = max(map(max, FEATURES))
 
 END_OF_TEXT = np.uint64(0)
 
+# The first step size, and the number of tokens for each row of weights after which it has halved.
+RATE = 0.04
+_HALVING_TOKENS = 3
+
 _ENDING_BYTES = 3
-_BATCH = 2048
 _MULTIPLIER = np.uint32(0x9E3779B1)
+
+_BATCH = 3072
 _ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+_ONES = np.ones(WIDTH, np.float32)
 
-# A row's step size is the rate over the warm-up plus the number of decisions that the row has taken part in.
-_RATE = 6
-_WARM_UP = 100
+# Within these bounds, no odds overflow single precision.
+_LARGEST_SUM = 30
+_LARGEST_WEIGHT = 10
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,80 +80,86 @@ def contexts(history: np.ndarray, last_class: np.ndarray | None = None) -> np.nd
 
 
 class MaxEnt:
-    """A table of ``2**bits`` rows of weights. With all at zero, a decision follows the masses of its node."""
+    """A table of ``2**bits`` rows of ``weights``, trained on so many ``tokens``. At first, the masses decide alone."""
 
     def __init__(self, bits: int):
-        self.bits = bits
-        self.weights = np.zeros((2**bits, WIDTH), np.float32)
-        self.uses = np.zeros(2**bits, np.float32)
+        self.bits, self.weights, self.tokens = bits, _aligned_rows(2**bits), 0
 
     def copy(self) -> "MaxEnt":
-        """The same weights in new arrays. On those that were unpickled, NumPy scatters ten times more slowly."""
+        """The same weights in a new array. On one that was unpickled, NumPy scatters ten times more slowly."""
         twin = MaxEnt(self.bits)
-        twin.weights[:], twin.uses[:] = self.weights, self.uses
+        twin.weights[:], twin.tokens = self.weights, self.tokens
         return twin
 
-    def rows(self, hashes: np.ndarray, names: np.ndarray) -> np.ndarray:
-        """The row of weights that each context has at the node of that name."""
-        return ((hashes ^ names.astype(np.uint32) * _MULTIPLIER) * _MULTIPLIER >> (32 - self.bits)).astype(np.intp)
-
-    def log10_chances(self, hashes: np.ndarray, levels: Iterable[Choices]) -> np.ndarray:
-        """For each token with these :func:`contexts`, the log10 probability of all its choices."""
-        result = np.zeros(hashes.shape[1])
-        for tokens, rows, masses, outcome in self._decisions(hashes, levels):
-            odds, total = _odds(self.weights.take(rows, axis=0), masses)
-            result[tokens] += np.log10(odds.take(outcome).astype(float) / total)
-        return result
-
-    def descend(self, hashes: np.ndarray, levels: Iterable[Choices]) -> None:
-        """Take a gradient step for each small batch of the choices."""
-        for _, *batch in self._decisions(hashes, levels):
-            self._step(*batch)
-
-    def _decisions(self, hashes: np.ndarray, levels: Iterable[Choices]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of decisions: their tokens, weight rows and masses, and the outcome's cell among those."""
-        for level in levels:
-            features = hashes if level.is_of_class else hashes[: len(FEATURES)]
-            rows = self.rows(features.take(level.tokens, axis=1), level.names)
-            for start in range(0, len(level.tokens), _BATCH):
-                batch = slice(start, start + _BATCH)
-                masses = level.masses.take(level.nodes[batch], axis=0)
-                outcome = np.arange(0, masses.size, WIDTH) + level.branches[batch]
-                yield level.tokens[batch], rows[:, batch], masses, outcome
-
-    def _step(self, rows: np.ndarray, masses: np.ndarray, outcome: np.ndarray) -> None:
-        """Add each decision's gradient to all its rows.
-
-        Writing whole rows back is quicker than adding cell by cell. Only where the batch uses a row more than once are
-        changes overwritten. Those are added afterwards, damped so that together they cannot overshoot.
+    def descend(self, hashes: np.ndarray, parts: Iterable[Choices]) -> None:
+        """Take a gradient step for each small batch of the choices of tokens with these :func:`contexts`."""
+        rate = np.float32(RATE / (1 + self.tokens / (_HALVING_TOKENS * len(self.weights))))
+        writers = np.empty(len(self.weights), np.min_scalar_type(len(hashes) * _BATCH))
+        for _, rows, changes, outcome in _decisions(hashes, parts, self.bits):
+            own = self.weights.take(rows, axis=0)
+            sums = reduce(np.add, own)
+            changes *= np.exp(sums.clip(-_LARGEST_SUM, _LARGEST_SUM, out=sums), out=sums)
+            changes *= (-rate / (changes @ _ONES))[:, None]
+            changes.ravel()[outcome] += rate
+            own += changes
+            self._store(rows.ravel(), own, changes, rate, writers)
+        self.tokens += hashes.shape[1]
+
+    def _store(self, used: np.ndarray, own: np.ndarray, changes: np.ndarray, rate: float, writers: np.ndarray) -> None:
+        """Store the changed rows whole, which is far quicker than adding cell by cell.
+
+        Only where the batch uses a row more than once are changes overwritten. Those are added afterwards, damped so
+        that together they cannot overshoot.
         """
-        used = rows.ravel()
-        own, earlier = self.weights.take(rows, axis=0), self.uses.take(used)
-        surplus, total = _odds(own, masses)
-        surplus.ravel()[outcome] -= total
-        steps = _RATE / (_WARM_UP + earlier)
-        changes = (steps.reshape(rows.shape) / -total)[..., None] * surplus
-        own += changes
         self.weights.view(_ROW).put(used, own.view(_ROW))
-
-        # For a moment each use leaves its number in place of the row's count, which shows whose change has stayed.
-        self.uses[used] = numbers = np.arange(len(used), dtype=np.float32)
-        last = self.uses.take(used)
-        self.uses[used] = earlier + 1
+        writers[used] = numbers = np.arange(len(used), dtype=writers.dtype)
+        last = writers[used]
         lost = np.flatnonzero(last != numbers)
-        lost_rows, rivals = used.take(lost), last.take(lost).astype(np.intp)
-        np.add.at(self.uses, lost_rows, np.float32(1))
-        damping = 1 + steps.take(lost) * np.bincount(rivals).take(rivals).astype(np.float32)
-        damped = changes.reshape(-1, WIDTH).take(lost, axis=0) / damping[:, None]
+        rivals = last[lost].astype(np.intp)
+        damped = changes.take(lost, axis=0, mode="wrap")
+        damped /= (1 + rate * np.bincount(rivals)[rivals].astype(np.float32))[:, None]
         # Read as complex numbers, two weights are added at once, which halves the cost of the scatter.
-        cells, first_cells = self.weights.view(np.complex64).ravel(), lost_rows * (WIDTH // 2)
+        cells, first_cells = self.weights.view(np.complex64).ravel(), used[lost] * (WIDTH // 2)
         for column, pairs in enumerate(damped.view(np.complex64).T):
             np.add.at(cells[column:], first_cells, pairs)
 
 
-def _odds(weights: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For weights by feature and decision: the unnormalised probabilities of the outcomes, and their sum."""
-    odds = weights.sum(axis=0)
-    np.exp(odds.clip(-30, 30, out=odds), out=odds)
-    odds *= masses
-    return odds, odds @ np.ones(WIDTH, np.float32)
+class Scorer:
+    """Finished weights, with their exponentials taken once and for all."""
+
+    def __init__(self, weights: np.ndarray):
+        self._bits, self._factors = len(weights).bit_length() - 1, _aligned_rows(len(weights))
+        self._factors[:] = weights
+        np.exp(self._factors.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self._factors), out=self._factors)
+
+    def log10_chances(self, hashes: np.ndarray, parts: Iterable[Choices]) -> np.ndarray:
+        """For each token with these :func:`contexts`, the log10 probability of all its choices."""
+        chances = np.ones(hashes.shape[1])
+        for tokens, rows, odds, outcome in _decisions(hashes, parts, self._bits):
+            for feature in rows:
+                odds *= self._factors.take(feature, axis=0)
+            np.multiply.at(chances, tokens, odds.take(outcome).astype(float) / (odds @ _ONES))
+        return np.log10(chances.clip(np.finfo(float).tiny))
+
+
+def table_rows(hashes: np.ndarray, names: np.ndarray, bits: int) -> np.ndarray:
+    """The row of weights that each context has at the node of that name."""
+    return ((hashes ^ names.astype(np.uint32) * _MULTIPLIER) * _MULTIPLIER >> (32 - bits)).astype(np.intp)
+
+
+def _decisions(hashes: np.ndarray, parts: Iterable[Choices], bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of decisions: their tokens, weight rows and masses, and the outcome's cell among those."""
+    for choices in parts:
+        features = hashes if choices.is_of_class else hashes[: len(FEATURES)]
+        for start in range(0, len(choices.tokens), _BATCH):
+            batch = slice(start, start + _BATCH)
+            tokens, masses = choices.tokens[batch], choices.masses.take(choices.nodes[batch], axis=0)
+            rows = table_rows(features.take(tokens, axis=1), choices.names[batch], bits)
+            yield tokens, rows, masses, np.arange(0, masses.size, WIDTH) + choices.branches[batch]
+
+
+def _aligned_rows(count: int) -> np.ndarray:
+    """Rows of zeros, none of which straddles two of the processor's cache lines."""
+    space = np.full((count + 1) * _ROW.itemsize, 0, np.uint8)
+    start = -space.ctypes.data % _ROW.itemsize
+    return space[start : start + count * _ROW.itemsize].view(np.float32).reshape(count, WIDTH)

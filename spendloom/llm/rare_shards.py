@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import stack
 from spendloom.llm.arrays import bounds_of, raw_bytes
-from spendloom.llm.maxent import REACH, MaxEnt, contexts
+from spendloom.llm.maxent import REACH, MaxEnt, Scorer, contexts
 from spendloom.llm.word_tree import ENDING_BITS, SMOOTHING, WIDTH, RareWords
 from spendloom.scaling.lookup import Lookup
 from spendloom.scaling.scratch import scratch_table
@@ -104,7 +104,7 @@ class RareShards:
                 stripes[number] = np.frombuffer(values, np.float16)
             tokens, sizes = _unpacked(own_parcels)
             counts = tree.counts_of(tokens["key"])
-            chances = maxent.log10_chances(contexts(tokens["history"].T), tree.choices(tokens["key"]))
+            chances = Scorer(maxent.weights).log10_chances(contexts(tokens["history"].T), tree.choices(tokens["key"]))
             numbers = own_parcels["number"].to_numpy().repeat(sizes) + tokens["text"]
             numbers, text_of = np.unique(numbers, return_inverse=True)
             sums = (np.bincount(text_of, values).astype(float) for values in (np.log10(counts + SMOOTHING), chances))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from spendloom.llm.arrays import bounds_of
+from spendloom.llm.arrays import bounds_of, ranges
 
 # A choice costs in proportion to its branches, so many narrow ones are cheaper than a few wide ones.
 WIDTH_BITS = 3
@@ -26,7 +26,7 @@ _ABOVE_ROOT = -1
 
 
 class Choices(NamedTuple):
-    """One level of the tree: the ``tokens`` that pass it, each one's node with its ``masses``, and the branch taken.
+    """Choices in one part of the tree: each one's token, its node, which is a row of ``masses``, and its branch.
 
     ``names`` tell nodes apart for hashing, also those that have one row of masses in common.
     """
@@ -52,15 +52,25 @@ class HuffmanForest:
         for number in np.flatnonzero(sizes > 1):
             leaves = members[bounds[number] : bounds[number + 1]]
             self._grow(leaves, leaf_masses[leaves], first_nodes[number])
-
-    def choices(self, tokens: np.ndarray, leaves: np.ndarray) -> Iterator[Choices]:
-        """The levels from these tokens' leaves up to their classes."""
-        cells = self._leaves[leaves]
-        while len(below_root := np.flatnonzero(cells != _ABOVE_ROOT)):
-            tokens, cells = tokens[below_root], cells[below_root].astype(np.int64)
-            nodes = cells >> WIDTH_BITS
-            yield Choices(tokens, self.masses, nodes, nodes, cells & (WIDTH - 1))
-            cells = self._parents[nodes]
+        self._trace_paths()
+
+    def choices(self, tokens: np.ndarray, leaves: np.ndarray) -> Choices:
+        """Token by token, the choices on the way from its leaf up to its class."""
+        starts = self._path_bounds[leaves]
+        depths = self._path_bounds[leaves + 1] - starts
+        cells = self._paths[ranges(starts, depths)]
+        nodes = cells >> WIDTH_BITS
+        return Choices(tokens.repeat(depths), self.masses, nodes, nodes, cells & (WIDTH - 1))
+
+    def _trace_paths(self) -> None:
+        leaves, cells, levels = np.arange(len(self._leaves)), self._leaves, []
+        while len(leaves) or not levels:
+            leaves, cells = leaves[cells != _ABOVE_ROOT], cells[cells != _ABOVE_ROOT]
+            levels.append((leaves, cells))
+            cells = self._parents[cells >> WIDTH_BITS]
+        leaves, cells = map(np.concatenate, zip(*levels))
+        self._paths = cells[np.argsort(leaves, kind="stable")]
+        self._path_bounds = bounds_of(np.bincount(leaves, minlength=len(self._leaves)))
 
     def _grow(self, own: np.ndarray, own_masses: np.ndarray, first_node: int) -> None:
         """Leaves without mass fill up the tree's first node."""
@@ -103,11 +113,11 @@ class CommonWords:
         return np.where(words >= 0, words, len(self.keys) + (keys & (ENDINGS - 1)))
 
     def choices(self, keys: np.ndarray, words: np.ndarray) -> Iterator[Choices]:
-        """The levels on the way to each token's word or rare class."""
+        """The choices on the way to each token's word or rare class."""
         tokens = np.arange(len(words))
-        for level in self._class_tree.choices(tokens, self.classes[words]):
-            yield level._replace(names=~level.names, is_of_class=True)
-        yield from self._word_trees.choices(tokens, words)
+        of_classes = self._class_tree.choices(tokens, self.classes[words])
+        yield of_classes._replace(names=~of_classes.names, is_of_class=True)
+        yield self._word_trees.choices(tokens, words)
         # Keys are hashes, so their bits need no counts: all values start out equally likely.
         rare = np.flatnonzero(words >= len(self.keys))
         for known in range(ENDING_BITS, self.class_bits, WIDTH_BITS):
@@ -136,10 +146,10 @@ class RareWords:
         return np.append(self._counts, 0)[self.keys.get_indexer(keys)]
 
     def choices(self, keys: np.ndarray) -> Iterator[Choices]:
-        """The levels from each token's rare class to its word."""
+        """The choices from each token's rare class to its word."""
         words, classes = self.keys.get_indexer(keys), self._classes.get_indexer(keys & self._mask)
         tokens = np.flatnonzero(classes >= 0)
-        return self._forest.choices(tokens, np.where(words >= 0, words, len(self.keys) + classes)[tokens])
+        yield self._forest.choices(tokens, np.where(words >= 0, words, len(self.keys) + classes)[tokens])
 
 
 def _nodes_for(leaves: np.ndarray | int) -> np.ndarray | int:

@@ -13,7 +13,7 @@ import pytest
 
 from spendloom.llm import queries, queries_sql
 from spendloom.llm.language_model import LanguageModel, score_texts, train_language_model
-from spendloom.llm.maxent import FEATURES, MaxEnt, histories, token_keys
+from spendloom.llm.maxent import FEATURES, RATE, MaxEnt, Scorer, histories, table_rows, token_keys
 from spendloom.llm.word_tree import WIDTH, Choices, RareWords
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, prose, stored_rows, texts_of, with_clashes
@@ -62,27 +62,26 @@ class PlainModel:
         history = [earlier % 2**64 >> 32 for earlier in before[:-4:-1]] + [0] * 3
         seen = [[history[distance - 1] for distance in distances] for distances in FEATURES]
         last_class = int(tree.classes[tree.find(np.array(before[-1:]))[0]]) if before else 0
-        path = [(level, self.head.maxent.weights) for level in tree.choices(own, tree.find(own))]
+        path = [(part, self.head.maxent.weights) for part in tree.choices(own, tree.find(own))]
         shard = key % 2**self.sharding.class_bits % self.sharding.shards
         if key not in tree.keys and shard in self.shards:
-            path += [(level, self.shards[shard][1]) for level in self.shards[shard][0].choices(own)]
+            path += [(part, self.shards[shard][1]) for part in self.shards[shard][0].choices(own)]
         return math.prod(
-            self.choice(level, weights, seen + [[last_class]] * level.is_of_class)
-            for level, weights in path
-            if len(level.tokens)
+            self.softmax(part.masses[node].tolist(), name, weights, seen + [[last_class]] * part.is_of_class)[branch]
+            for part, weights in path
+            for node, name, branch in zip(part.nodes, part.names.tolist(), part.branches)
         )
 
     @staticmethod
-    def choice(level: Choices, weights: np.ndarray, seen: list[list[int]]) -> float:
-        odds = level.masses[level.nodes[0]].tolist()
+    def softmax(odds: list[float], name: int, weights: np.ndarray, seen: list[list[int]]) -> list[float]:
         for number, values in enumerate(seen, 1):
             context = number << 24
             for value in values:
                 context = (context + value) * MULTIPLIER % 2**32
                 context ^= context >> 15
-            row = (context ^ int(level.names[0]) * MULTIPLIER) * MULTIPLIER % 2**32 * len(weights) >> 32
+            row = (context ^ name * MULTIPLIER) * MULTIPLIER % 2**32 * len(weights) >> 32
             odds = [own * math.exp(weight) for own, weight in zip(odds, weights[row].tolist())]
-        return odds[level.branches[0]] / sum(odds)
+        return [own / sum(odds) for own in odds]
 
     def score(self, text: str | None) -> float:
         keys = keys_of(text or "")
@@ -109,12 +108,10 @@ def test_the_chances_after_any_context_add_up_to_one(model, corpus):
     keys = np.column_stack([np.tile(keys_of(corpus[0])[:3], (len(outcomes), 1)), outcomes]).ravel()
     lengths = np.full(len(outcomes), 4)
     hashes = head.contexts(histories(keys, lengths), head.tree.find(keys), lengths)[:, 3::4]
-    logs = head.maxent.log10_chances(hashes, head.tree.choices(outcomes, head.tree.find(outcomes)))
+    logs = Scorer(head.maxent.weights).log10_chances(hashes, head.tree.choices(outcomes, head.tree.find(outcomes)))
     for shard, (tree, weights) in PlainModel(model).shards.items():
         own = (outcomes % classes % sharding.shards == shard) & ~np.isin(outcomes, head.tree.keys)
-        maxent = MaxEnt(len(weights).bit_length() - 1)
-        maxent.weights += weights
-        logs[own] += maxent.log10_chances(hashes[:, own], tree.choices(outcomes[own]))
+        logs[own] += Scorer(weights).log10_chances(hashes[:, own], tree.choices(outcomes[own]))
         assert weights.any()
     assert head.maxent.weights.any() and (10**logs).sum() == pytest.approx(1, abs=1e-5)
 
@@ -132,9 +129,9 @@ def test_a_step_moves_each_row_by_the_gradients_of_all_its_uses():
     level = Choices(np.arange(50), np.ones((1, WIDTH), np.float32), np.zeros(50, int), np.zeros(50, int), branches)
     maxent.descend(hashes, [level])
     for row, weights in enumerate(maxent.weights):
-        _, decisions = np.nonzero(maxent.rows(hashes, level.names) == row)
+        _, decisions = np.nonzero(table_rows(hashes, level.names, 4) == row)
         *others, last = list(np.eye(WIDTH)[branches[decisions]] - 1 / WIDTH) or [np.zeros(WIDTH)]
-        assert weights == pytest.approx(0.06 * (last + sum(others) / (1 + 0.06 * len(others))), abs=1e-6)
+        assert weights == pytest.approx(RATE * (last + sum(others) / (1 + RATE * len(others))), abs=1e-6)
 
 
 def test_skip_features_see_past_a_word_that_was_never_met(spark):
