@@ -27,7 +27,11 @@ LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
 
 # The longer word's length, the stretch of it in which the edit lies, and the letters before and behind that.
 _PARTITION = ("length", "start", "stop", "head", "tail")
-_PARTITIONS_PER_BUNDLE = 4
+_BUNDLES_PER_TASK = 8
+_SMALL_PARTITION = 1000
+
+# Automata are worked through a letter at a time, so very long words are split up even if they are few.
+_LONGEST_STRETCH = 4096
 
 
 def letter_runs(text: ColumnOrName) -> Column:
@@ -83,11 +87,14 @@ class SpellingVariants:
         return rooted.select("word", "form", F.coalesce("root", "form", "word").alias("root"), "n", "n_near", "form_n")
 
     def _per_bundle(self, work: Callable[["_Bundle"], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Deal the partitions into bundles of about ``spark.spendloom.groupRows`` words at most, and work on each."""
+        """Deal the partitions into bundles, so many that tasks get even shares of them, and work on each.
+
+        No partition is much larger than a task's share of the words, or than ``spark.spendloom.groupRows``.
+        """
         spark = self.vocabulary.sparkSession
-        bundle_words = settings.group_rows(spark)
-        members, count = _partitioned(self.vocabulary, max(bundle_words // _PARTITIONS_PER_BUNDLE, 1))
-        bundles = max(math.ceil(count / bundle_words), settings.shuffle_partitions(spark))
+        most, tasks = settings.group_rows(spark), settings.shuffle_partitions(spark)
+        members, count = _partitioned(self.vocabulary, min(self.vocabulary.count() // tasks + _SMALL_PARTITION, most))
+        bundles = _BUNDLES_PER_TASK * max(math.ceil(count / most), tasks)
 
         def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(_Bundle(pa.Table.from_batches(batches)))
@@ -104,13 +111,13 @@ def _partitioned(vocabulary: DataFrame, limit: int) -> tuple[DataFrame, int]:
     length = F.explode(F.array(F.length("word"), F.length("word") + 1)).alias("length")
     pending = vocabulary.select("word", "n", length).withColumns({"start": F.lit(0), "stop": F.col("length")})
     ends = {"head": F.left("word", "start"), "tail": F.right("word", F.col("length") - F.col("stop"))}
-    middle = F.shiftright(F.col("start") + F.col("stop"), 1)
+    width, middle = F.col("stop") - F.col("start"), F.shiftright(F.col("start") + F.col("stop"), 1)
     halves = F.array(F.struct("start", middle.alias("stop")), F.struct(middle.alias("start"), "stop"))
     settled, count = [], 2 * vocabulary.count()
     while True:
         members = pending.withColumns(ends).withColumn("partition", F.xxhash64(*_PARTITION))
-        sizes = members.where(F.col("stop") - F.col("start") > 1).groupBy("partition").count()
-        large = Lookup(sizes.where(F.col("count") > limit))
+        sizes = members.where(width > 1).groupBy("partition", width.alias("width")).count()
+        large = Lookup(sizes.where(F.col("count") > F.when(F.col("width") > _LONGEST_STRETCH, 1).otherwise(limit)))
         if not large.rows:
             return stack([*settled, members]).drop("partition"), count
         settled.append(large.join(members, ["partition"], "left_anti"))
@@ -138,11 +145,13 @@ class _Bundle:
         rows = self.rows
         changes = (pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in _PARTITION)
         partitions = np.append(0, np.cumsum(np.logical_or.reduce(list(changes))))
-        acceptor = Acceptor.of_words(partitions, rows["stretch"].to_pylist()).minimised()
-        widths = pc.subtract(rows["stop"], rows["start"]).to_numpy()
+        if not len(in_company := np.flatnonzero(np.bincount(partitions)[partitions] > 1)):
+            return
+        acceptor = Acceptor.of_words(partitions[in_company], rows["stretch"].take(in_company).to_pylist()).minimised()
+        widths = pc.subtract(rows["stop"], rows["start"]).to_numpy()[in_company]
         for longer, other in OneEditComposition(acceptor).accepted_pairs(widths[acceptor.first_word]):
-            own = self.is_full_length[longer]
-            yield longer[own], other[own]
+            own = self.is_full_length[in_company[longer]]
+            yield in_company[longer[own]], in_company[other[own]]
 
 
 def _near_pairs(bundle: _Bundle) -> Iterator[pa.RecordBatch]:
