@@ -94,7 +94,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a ten-word window of the benchmark, and a checksum of the items."""
-    index = PositionalIndex.build(_texts(spark, data_dir), keep_text=False)
+    index = PositionalIndex.build(read_documents(spark, data_dir, "doc_id", "text"), keep_text=False)
     leaks = BenchmarkLeaks(index, read_corpus_table(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return leaks.documents().select(
