@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom import settings
-from spendloom.functions.columns import ColumnOrName, column, stack
+from spendloom.functions.columns import ColumnOrName, column
 from spendloom.llm.columns import ascii_lower, or_empty
 from spendloom.llm.word_automata import Acceptor, OneEditComposition
 from spendloom.scaling.lookup import Lookup
@@ -109,20 +109,20 @@ def _partitioned(vocabulary: DataFrame, limit: int) -> tuple[DataFrame, int]:
     A partition has at most ``limit`` words, unless they differ in a single place, where the alphabet bounds them.
     """
     length = F.explode(F.array(F.length("word"), F.length("word") + 1)).alias("length")
-    pending = vocabulary.select("word", "n", length).withColumns({"start": F.lit(0), "stop": F.col("length")})
+    placed = vocabulary.select("word", "n", length).withColumns({"start": F.lit(0), "stop": F.col("length")})
     ends = {"head": F.left("word", "start"), "tail": F.right("word", F.col("length") - F.col("stop"))}
     width, middle = F.col("stop") - F.col("start"), F.shiftright(F.col("start") + F.col("stop"), 1)
     halves = F.array(F.struct("start", middle.alias("stop")), F.struct(middle.alias("start"), "stop"))
-    settled, count = [], 2 * vocabulary.count()
+    stretches = F.when(F.isnotnull("count"), halves).otherwise(F.array(F.struct("start", "stop")))
+    count = 2 * vocabulary.count()
     while True:
-        members = pending.withColumns(ends).withColumn("partition", F.xxhash64(*_PARTITION))
+        members = placed.withColumns(ends).withColumn("partition", F.xxhash64(*_PARTITION))
         sizes = members.where(width > 1).groupBy("partition", width.alias("width")).count()
         large = Lookup(sizes.where(F.col("count") > F.when(F.col("width") > _LONGEST_STRETCH, 1).otherwise(limit)))
         if not large.rows:
-            return stack([*settled, members]).drop("partition"), count
-        settled.append(large.join(members, ["partition"], "left_anti"))
+            return members.drop("partition"), count
         count += large.table.agg(F.sum("count")).first()[0]
-        pending = large.join(members, ["partition"], "left_semi").select("word", "n", "length", F.inline(halves))
+        placed = large.join(members, ["partition"], "left").select("word", "n", "length", F.inline(stretches))
 
 
 class _Bundle:
