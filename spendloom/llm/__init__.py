@@ -1,6 +1,6 @@
 """Operators that turn a raw corpus into training data for language models.
 
-They share these conventions. An operator returns one row per input row, with the input's columns followed
+They share these conventions. An operator that judges rows returns one per input row, with the input's columns followed
 by its own; an input column that has the name of one of those is replaced, and no other name matters.
 Repeated rows stay repeated. A null text counts as an empty one. An empty table gives an empty result.
 

@@ -95,11 +95,11 @@ class MaxEnt:
         """Take a gradient step for each small batch of the choices of tokens with these :func:`contexts`."""
         rate = np.float32(RATE / (1 + self.tokens / (_HALVING_TOKENS * len(self.weights))))
         writers = np.empty(len(self.weights), np.min_scalar_type(len(hashes) * _BATCH))
-        for _, rows, changes, outcome in _decisions(hashes, parts, self.bits):
+        for _, rows, odds, outcome in _decisions(hashes, parts, self.bits):
             own = self.weights.take(rows, axis=0)
             sums = reduce(np.add, own)
-            changes *= np.exp(sums.clip(-_LARGEST_SUM, _LARGEST_SUM, out=sums), out=sums)
-            changes *= (-rate / (changes @ _ONES))[:, None]
+            odds *= np.exp(sums.clip(-_LARGEST_SUM, _LARGEST_SUM, out=sums), out=sums)
+            changes = np.multiply(odds, (-rate / (odds @ _ONES))[:, None], out=odds)
             changes.ravel()[outcome] += rate
             own += changes
             self._store(rows.ravel(), own, changes, rate, writers)
