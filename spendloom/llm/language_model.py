@@ -8,7 +8,7 @@ The rare words' counts and weights grow with the corpus and stay in tables (see
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -23,7 +23,7 @@ from spendloom.llm.arrays import bounds_of, owners, text_slices
 from spendloom.llm.columns import pack, unpack, without_packed
 from spendloom.llm.maxent import MaxEnt, Scorer, contexts, histories, preceding, token_keys
 from spendloom.llm.rare_shards import PARCEL_FIELDS, RareShards, Sharding
-from spendloom.llm.tasks import merged_stripes, prefer_small_batches, with_text_results
+from spendloom.llm.tasks import broadcast_with_code, merged_stripes, prefer_small_batches, with_text_results
 from spendloom.llm.word_tree import ENDINGS, SMOOTHING, WIDTH, CommonWords
 from spendloom.scaling.scratch import scratch_table
 
@@ -35,17 +35,19 @@ _LEVELS_PER_DOUBLING = 16
 _STRIPE_ROWS = 2**13
 
 
-@dataclass(frozen=True)
+@dataclass
 class Head:
     """The top of the tree with its weights."""
 
     tree: CommonWords
     maxent: MaxEnt
+    _scorer: Scorer | None = None
 
-    @cached_property
+    @property
     def scorer(self) -> Scorer:
-        """The finished weights in the form for scoring, which each worker makes for itself."""
-        return Scorer(self.maxent.weights)
+        """The finished weights in the form for scoring, which each worker makes once."""
+        self._scorer = self._scorer or Scorer(self.maxent.weights)
+        return self._scorer
 
     def contexts(self, history: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The hashes of all features, for tokens with these word numbers in texts of these lengths."""
@@ -102,7 +104,7 @@ def train_language_model(
         _mix_parameters(head, texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), tasks)
         head.maxent.tokens += step_tokens // tasks
 
-    tree = spark.sparkContext.broadcast(head.tree)
+    tree = broadcast_with_code(spark, head.tree)
     parcels = texts.mapInArrow(partial(_rare_parcels, tree, sharding), PARCEL_FIELDS)
     rare = RareShards.train(sharding, counts.where(is_rare), parcels)
     tree.destroy()
@@ -120,7 +122,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, text: str = "text", ke
     packed = pack(docs, text=F.col(text))
     if not keep_text:
         packed = without_packed(packed, text)
-    work = partial(_score_head, docs.sparkSession.sparkContext.broadcast(model.head), model.rare.sharding)
+    work = partial(_score_head, broadcast_with_code(docs.sparkSession, model.head), model.rare.sharding)
     fields = f"n_tokens long, n_known long, base_score double, score double, parcels array<struct<{PARCEL_FIELDS}>>"
     # A task numbers its rows consecutively, so a parcel can name its texts by their distance from the first.
     started = with_text_results(packed, "text", work, fields).withColumn("number", F.monotonically_increasing_id())
@@ -173,7 +175,7 @@ def _mix_parameters(head: Head, texts: DataFrame, tasks: int) -> None:
             tokens, moves = tokens + own_tokens, moves + own_moves * own_tokens
         return _packed_changes(tokens, moves / tokens)
 
-    sent = texts.sparkSession.sparkContext.broadcast(head)
+    sent = broadcast_with_code(texts.sparkSession, head)
     stripes = texts.coalesce(tasks).mapInArrow(partial(_descend, sent), "start long, values binary")
     for start, values in merged_stripes(stripes, average, tasks):
         head.maxent.weights[start : start + _STRIPE_ROWS] += _unpacked_changes(values)[1]

@@ -1,11 +1,13 @@
 """The few ways in which the operators hand NumPy work to Spark."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +32,16 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its classes. Spark alone would expect executors to have them installed."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def with_text_results(
     rows: DataFrame, text: str, work: Callable[[pa.Array], Mapping], fields: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
