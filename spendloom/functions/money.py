@@ -35,9 +35,15 @@ def high_and_low(whole: ColumnOrName) -> tuple[Column, Column]:
     return ((number - low) / HIGH_UNIT).cast("long"), low.cast("long")
 
 
+def _parts_of_double(whole: Column) -> tuple[Column, Column]:
+    """As :func:`high_and_low`, without a branch or a remainder: a double is scaled by a power of two exactly."""
+    high = (whole * (1 / HIGH_UNIT)).cast("long")
+    return high, (whole - high * float(HIGH_UNIT)).cast("long")
+
+
 def wide_integer(whole: ColumnOrName) -> Column:
     """A whole double with all its digits. A cast would keep only those that tell it from the next double."""
-    high, low = high_and_low(whole)
+    high, low = _parts_of_double(column(whole))
     return F.when(high == 0, low).otherwise(high.cast(WIDE_INTEGER) * HIGH_UNIT + low)
 
 
@@ -46,8 +52,8 @@ def total_cents(amount: ColumnOrName = "cost", *, times: Column | None = None) -
 
     Wide arithmetic is slow, so it is only used once per group, to put the sums of both parts together.
     """
-    high, low = (part if times is None else part * times for part in high_and_low(cents_as_double(amount)))
-    return F.when(F.sum(high) == 0, F.sum(low)).otherwise(F.sum(high).cast(WIDE_INTEGER) * HIGH_UNIT + F.sum(low))
+    high, low = (F.sum(part if times is None else part * times) for part in _parts_of_double(cents_as_double(amount)))
+    return F.when(high == 0, low).otherwise(high.cast(WIDE_INTEGER) * HIGH_UNIT + low)
 
 
 def dollars(amount: ColumnOrName) -> Column:
