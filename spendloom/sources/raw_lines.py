@@ -28,11 +28,10 @@ def raw_records(files: ExportFiles) -> Iterator[tuple[DataFrame, DataFrame]]:
         # Only lines in doubt are numbered. That drops the headers, and leaves any record that merely repeats one.
         numbered = numbered_records(parsed.where(F.col("line") != ""), parsed)
         usable = parsed.where(F.isnull("line")).select("values").union(numbered.where("NOT malformed").select("values"))
-        texts = [F.col("values")[index] for index in range(len(names))]
-        (types,) = usable.agg(F.array(*map(csv_fields.narrowest_type, texts))).first()
+        types = _column_types(usable)
         columns = (
-            text.cast(kind).alias(stored_name, metadata={HEADER_NAME: name})
-            for text, kind, name, stored_name in zip(texts, types, names, _storable_names(names))
+            F.col("values")[index].cast(types.get(index, "string")).alias(stored_name, metadata={HEADER_NAME: name})
+            for index, (name, stored_name) in enumerate(zip(names, _storable_names(names)))
         )
         yield usable.select(*columns), numbered.where("malformed").select("source", "line_no", "line")
 
@@ -43,6 +42,12 @@ def column_names(files: ExportFiles) -> list[str]:
     return [name for name, _ in sorted(named.avg("position").collect(), key=lambda row: row[::-1])]
 
 
+def _column_types(records: DataFrame) -> dict[int, str]:
+    """The narrowest type by position in ``values``. One small expression serves all columns, however many."""
+    texts = records.select(F.posexplode("values").alias("position", "text"))
+    return dict(texts.groupBy("position").agg(csv_fields.narrowest_type(F.col("text"))).collect())
+
+
 def _storable_names(names: Sequence[str]) -> list[str]:
     """Spark cannot store names that are empty or differ only in case, so those get trailing underscores."""
     taken, stored = {""}, []
