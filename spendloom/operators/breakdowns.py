@@ -12,6 +12,7 @@ from spendloom.functions.utilization import OVERPROVISIONED, EfficiencyRules
 from spendloom.operators.baselines import CRITICAL, AlertLevels, own_baselines, score_charges
 from spendloom.scaling.groups import OrderedGroups, top_rows, up_to_this_row
 from spendloom.scaling.lookup import Lookup
+from spendloom.scaling.scratch import scratch_table
 from spendloom.schema import RESOURCE, SERIES
 
 
@@ -51,14 +52,11 @@ def spend_rollup(costs: DataFrame) -> DataFrame:
 def year_over_year_spend(costs: DataFrame) -> DataFrame:
     """Spend and share per calendar quarter, team and category, against the same quarter a year before."""
     charges = costs.where(present("date", "cost")).withColumn("quarter_start", F.trunc("date", "quarter"))
-    company = Lookup(charges.groupBy("quarter_start").agg(total_cents().alias("company_cents")))
+    totals = scratch_table(charges.groupBy("quarter_start", *SERIES).agg(total_cents().alias("cents")))
+    company = Lookup(totals.groupBy("quarter_start").agg(F.sum("cents").alias("company_cents")))
     year_before = Window.partitionBy(*SERIES, "quarter").orderBy("year").rangeBetween(-1, -1)
-    quarters = (
-        charges.groupBy("quarter_start", *SERIES)
-        .agg(total_cents().alias("cents"))
-        .withColumns({"year": F.year("quarter_start"), "quarter": quarter_label("quarter_start")})
-        .withColumn("prior", F.max("cents").over(year_before))
-    )
+    labelled = totals.withColumns({"year": F.year("quarter_start"), "quarter": quarter_label("quarter_start")})
+    quarters = labelled.withColumn("prior", F.max("cents").over(year_before))
     return company.join(quarters, ["quarter_start"]).select(
         "year",
         "quarter",

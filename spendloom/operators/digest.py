@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import ColumnOrName, ascending, largest_first, present, stack
+from spendloom.functions.dates import month_start
 from spendloom.functions.money import dollars, total_cents
 from spendloom.functions.text import change_text, dollar_text, joined_lines, name_text, number_text
 from spendloom.functions.utilization import OVERPROVISIONED
 from spendloom.operators.baselines import CRITICAL
+from spendloom.operators.totals import Totals
 from spendloom.operators.views import anomalies_and_efficiency, monthly_cost_trend
 from spendloom.scaling.groups import SLICE, OrderedGroups, top_rows
 from spendloom.scaling.lookup import Lookup
@@ -50,8 +52,9 @@ class DigestViews(NamedTuple):
 
     @classmethod
     def of(cls, costs: DataFrame) -> Self:
-        """The views of a cost table. The trend is read several times, so it is computed right away."""
-        return cls(checkpoint(monthly_cost_trend(costs)), *anomalies_and_efficiency(costs))
+        """The views of a cost table, in two scans. The trend is read several times, so it is computed right away."""
+        months = Totals.of(costs).stored_by(month_start().alias("date"), "quarter", *RESOURCE, spread=True)
+        return cls(checkpoint(monthly_cost_trend(months)), *anomalies_and_efficiency(costs, months))
 
 
 def latest_month_changes(trend: DataFrame) -> DataFrame:

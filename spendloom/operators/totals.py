@@ -45,7 +45,7 @@ class Totals:
             measures = {name: F.try_sum(name) for name in measures}
         return self.rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
-    def stored_by(self, *keys: str, spread: bool = False) -> "Totals":
+    def stored_by(self, *keys: ColumnOrName, spread: bool = False) -> "Totals":
         """The sums by these columns, computed now. They can be grouped by any of them."""
         return Totals(scratch_table(self.by(*keys, spread=spread)), summed=True)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom import settings
-from spendloom.operators import digest, narrative, summaries, views
+from spendloom.operators import breakdowns, digest, narrative, summaries, views
 from spendloom.plans import catalog
 from spendloom.queries.registry import all_queries
 from spendloom.sources.inputs import read_costs
@@ -101,7 +101,8 @@ def test_duplicates_are_found_in_one_shuffle(plan_of):
         pytest.param(lambda costs: [views.team_cost_share(costs)], 1, id="shares"),
         pytest.param(lambda costs: [summaries.load_checks(costs)], 2, id="load checks"),
         pytest.param(lambda costs: catalog.all_views(costs).values(), 3, id="exports"),
-        pytest.param(lambda costs: [digest.spend_digest(digest.DigestViews.of(costs))], 3, id="digest"),
+        pytest.param(lambda costs: [digest.spend_digest(digest.DigestViews.of(costs))], 2, id="digest"),
+        pytest.param(lambda costs: [breakdowns.year_over_year_spend(costs)], 1, id="years"),
         pytest.param(lambda costs: [narrative.spend_narrative(narrative.NarrativeViews.of(costs))], 3, id="narrative"),
     ],
 )
