@@ -1,23 +1,26 @@
 """Choosing an anomaly detector: plant known spikes in the real charges, and count which ones each detector finds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions import moments
 from spendloom.functions.columns import present, stack
 from spendloom.functions.money import cents_as_double, dollars, percent
 from spendloom.operators import detectors
-from spendloom.operators.baselines import anomalous_charges
+from spendloom.operators.baselines import AlertLevels, own_baselines, score_charges
 from spendloom.operators.spending_plan import CalendarFactors
 from spendloom.scaling.scratch import scratch_table
-from spendloom.schema import CHARGE_KEY, SERIES
+from spendloom.schema import CHARGE_KEY, RESOURCE, SERIES
 
 SPIKE_FACTORS = (2.5, 5.0, 7.0)
 SPIKE_PERIOD = 200
 
 _CHARGE = (*CHARGE_KEY, "cost")
 _SERIES_DAY = ("date", *SERIES)
+_CHARGE_DETECTORS = ("cost_anomalies", "robust_anomalies", "adjusted_anomalies")
+_DAY_DETECTOR = "trailing_anomalies"
 
 
 def plant_spikes(
@@ -38,32 +41,42 @@ def plant_spikes(
 def backtest_detectors(marked: DataFrame, factors: CalendarFactors, events: DataFrame) -> DataFrame:
     """Per detector and category: the cases that were ``planted``, ``flagged`` and both, with recall and precision.
 
-    ``marked`` comes from :func:`plant_spikes`. The detectors learn their baselines from it too, but never see
+    ``marked`` comes from :func:`plant_spikes`. The detectors learn their baselines from it too, but never use
     the marks. A case is a charge, or for the trailing detector a day of a series. The bill's own spikes count
     as false alerts, so precision serves to compare detectors and understates all of them.
     """
-    blind = marked.drop("planted")
-    charge_alerts = {
-        "cost_anomalies": anomalous_charges(blind),
-        "robust_anomalies": detectors.robust_anomalies(blind),
-        "adjusted_anomalies": detectors.adjusted_anomalies(blind, factors, events),
-    }
-    day_alerts = {"trailing_anomalies": detectors.trailing_anomalies(blind)}
-    spikes = scratch_table(_spikes(marked))
-    spiked_days = spikes.groupBy(*_SERIES_DAY).agg(F.least(F.max("planted"), F.lit(1)).alias("planted"))
-    counts = stack([_tally(spikes, charge_alerts, _CHARGE), _tally(spiked_days, day_alerts, _SERIES_DAY)])
+    counts = scratch_table(_charge_counts(marked, factors, events))
+    alerts = detectors.trailing_anomalies(marked).select(*_SERIES_DAY, "severity")
+    days = (
+        stack([counts.select(*_SERIES_DAY, "planted"), alerts])
+        .groupBy(*_SERIES_DAY)
+        .agg(F.count_if(F.col("planted") > 0).alias("planted"), F.count("severity").alias(_DAY_DETECTOR))
+    )
     rates = {"recall_pct": percent("caught", "planted"), "precision_pct": percent("caught", "flagged")}
-    return counts.withColumns(rates)
+    return stack([_tally(counts, _CHARGE_DETECTORS), _tally(days, [_DAY_DETECTOR])]).withColumns(rates)
 
 
-def _spikes(marked: DataFrame) -> DataFrame:
-    """How often each charge was ``planted``. All others shrink to one row per category, which keeps it listed."""
-    details = (F.when(F.col("planted"), F.col(name)).alias(name) for name in _CHARGE if name != "resource_category")
-    return marked.groupBy("resource_category", *details).agg(F.count_if("planted").alias("planted"))
+def _charge_counts(marked: DataFrame, factors: CalendarFactors, events: DataFrame) -> DataFrame:
+    """How many charges were ``planted`` on each day of a series, and how many of those each detector flags.
 
+    All other charges shrink to one such row per category. The detectors give their verdicts in the same scan.
+    """
+    overall, robust, adjusted = _CHARGE_DETECTORS
+    is_anomaly = AlertLevels().is_anomaly("z_score")
+    judged = detectors.with_adjusted_scores(marked, factors, events).withColumn(adjusted, is_anomaly)
+    judged = score_charges(judged, own_baselines(marked)).withColumn(overall, is_anomaly)
+    details = (F.when(F.col("planted"), F.col(name)).alias(name) for name in ("date", "team"))
+    return (
+        detectors.robust_baselines(marked)
+        .join(judged, RESOURCE, "left")
+        .withColumn(robust, moments.exceeds(detectors.robust_score(), detectors.ROBUST_LIMIT))
+        .groupBy("resource_category", *details)
+        .agg(*(F.count_if(name).alias(name) for name in ("planted", *_CHARGE_DETECTORS)))
+    )
 
-def _tally(spikes: DataFrame, alerts: Mapping[str, DataFrame], case: Sequence[str]) -> DataFrame:
-    """Only spikes and alerts are shuffled. Cases that look alike get the same verdict, so they need no ids."""
+
+def _tally(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The totals per category and named detector. Of the cases that a row counts, either all or none were planted."""
 
     def totals(detector: str) -> Column:
         return F.struct(
@@ -74,14 +87,5 @@ def _tally(spikes: DataFrame, alerts: Mapping[str, DataFrame], case: Sequence[st
             F.sum(F.least("planted", detector)).alias("caught"),
         )
 
-    named_alerts = (rows.select(*case, F.lit(name).alias("detector")) for name, rows in alerts.items())
-    alert_counts = (F.count_if(F.col("detector") == name).alias(name) for name in alerts)
-    return (
-        stack([spikes, *named_alerts])
-        .fillna(0, "planted")
-        .groupBy(*case)
-        .agg(F.sum("planted").alias("planted"), *alert_counts)
-        .groupBy("resource_category")
-        .agg(F.array(*map(totals, alerts)).alias("totals"))
-        .select(F.inline("totals"))
-    )
+    by_category = counts.groupBy("resource_category").agg(F.array(*map(totals, names)).alias("totals"))
+    return by_category.select(F.inline("totals"))

@@ -16,6 +16,9 @@ from spendloom.schema import CHARGE_KEY, RESOURCE, SERIES
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_PER_DEVIATION = 0.6745
 
+# A robust score above this raises an alert.
+ROBUST_LIMIT = 3.5
+
 # Quotients that differ by less than this share of their size differ only by rounding.
 _ROUNDING_NOISE = 1e-13
 
@@ -58,11 +61,20 @@ def trailing_anomalies(
     )
 
 
-def robust_anomalies(costs: DataFrame, limit: float = 3.5) -> DataFrame:
+def robust_baselines(charges: DataFrame) -> Lookup:
+    """Each resource's ``median`` cost and median absolute ``deviation``, in cents."""
+    return Lookup(medians_and_deviations(charges, RESOURCE, cents_as_double()))
+
+
+def robust_score() -> Column:
+    """A charge's score against its row of :func:`robust_baselines`; null if that has no spread."""
+    return F.try_divide(MAD_PER_DEVIATION * (cents_as_double() - F.col("median")), "deviation")
+
+
+def robust_anomalies(costs: DataFrame, limit: float = ROBUST_LIMIT) -> DataFrame:
     """Charges far above their own resource's median, which large spikes cannot inflate to hide small ones."""
     charges = costs.where(present(*RESOURCE, "cost"))
-    baselines = Lookup(medians_and_deviations(charges, RESOURCE, cents_as_double()))
-    robust_z = F.try_divide(MAD_PER_DEVIATION * (cents_as_double() - F.col("median")), "deviation")
+    baselines, robust_z = robust_baselines(charges), robust_score()
     return (
         baselines.join(charges, RESOURCE)
         .where(moments.exceeds(robust_z, limit))
@@ -80,6 +92,15 @@ def adjusted_anomalies(
     costs: DataFrame, factors: CalendarFactors, events: DataFrame, levels: AlertLevels = AlertLevels()
 ) -> DataFrame:
     """Anomalies that remain, or first show, once planned season, weekday and event effects are divided out."""
+    return (
+        with_adjusted_scores(costs, factors, events)
+        .where(levels.is_anomaly("z_score"))
+        .select(*CHARGE_KEY, "cost", "adjusted_cost", "z_score", levels.severity("z_score").alias("severity"))
+    )
+
+
+def with_adjusted_scores(costs: DataFrame, factors: CalendarFactors, events: DataFrame) -> DataFrame:
+    """The charges that have a date, a series and a cost, with their ``adjusted_cost`` and its ``z_score``."""
     charges = costs.where(present("date", *SERIES, "cost"))
     adjusted = with_event_multiplier(charges, events).withColumn(
         "adjusted_cost", F.col("cost") / (factors.of_day() * F.col("event_multiplier"))
@@ -93,6 +114,5 @@ def adjusted_anomalies(
         Lookup(baselines)
         .join(adjusted, SERIES)
         .withColumn("z_score", (F.col("adjusted_cost") - F.col("mean")) / F.col("deviation"))
-        .where(levels.is_anomaly("z_score"))
-        .select(*CHARGE_KEY, "cost", "adjusted_cost", "z_score", levels.severity("z_score").alias("severity"))
+        .drop("mean", "deviation")
     )
