@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.plans import catalog, cost_run, deliveries, incremental, loading, projection, publishing, reporting
 from spendloom.plans.archiving import KEEP_DAYS, archive_old_costs
-from spendloom.plans.shared_catalog import SharedCatalog
+from spendloom.plans.shared_catalog import SharedCatalog, view_totals
+from spendloom.plans.snapshot import Snapshot
 from spendloom.plans.star_schema import StarSchema
 from spendloom.plans.warehouse import Warehouse
 from spendloom.queries.registry import all_queries
@@ -106,6 +107,12 @@ def share(spark: SparkSession, costs: str, schema: str, output_dir: str) -> Data
     return shared.view_totals(spark)
 
 
+def attach(spark: SparkSession, snapshot: str, schema: str) -> DataFrame:
+    """Put a snapshot and its seven views into the catalog without copying a row."""
+    Snapshot(spark, snapshot).attach(schema)
+    return view_totals(spark, schema)
+
+
 def star(spark: SparkSession, costs: str, load_name: str, output_dir: str) -> DataFrame:
     """Add a load's charges to a fact table with resource and date dimensions, once."""
     tables = StarSchema(spark, output_dir)
@@ -179,6 +186,7 @@ COMMANDS = (
     archive,
     export,
     share,
+    attach,
     star,
     digest,
     narrative,
@@ -201,6 +209,7 @@ ARGUMENTS = {
     "data_dir": {"help": "folder of input tables, each called <table>.parquet"},
     "output_dir": {"help": "folder to write to"},
     "table": {"help": "the location of a stored table"},
+    "snapshot": {"help": "the folder called snapshot in a warehouse"},
     "archive_dir": {"help": "the location of that table's archive, which need not exist yet"},
     "keep_days": {"help": "the days to keep, up to the latest charge (default: %(default)s)", "type": int},
     "schema": {"help": "the catalog schema to keep the table and the views in"},

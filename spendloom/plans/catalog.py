@@ -2,18 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import or_zero, stack
+from spendloom.functions.columns import or_zero
 from spendloom.functions.money import dollars, total_cents
 from spendloom.functions.utilization import EFFICIENCY_LABELS
 from spendloom.operators import summaries, views
 from spendloom.operators.baselines import CRITICAL, WARNING
 from spendloom.operators.totals import Totals
-from spendloom.plans.concurrency import side_by_side
-from spendloom.plans.view_statements import view_queries
+from spendloom.plans.concurrency import reports_on, side_by_side
+from spendloom.plans.view_statements import view_definitions
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE, SERIES
 
 COST_TABLE = "cost_data"
@@ -96,10 +97,10 @@ def register_views(costs: DataFrame) -> list[str]:
 
     Nothing is read. Each view shows whatever the name holds when the view is queried.
     """
+    spark = costs.sparkSession
     costs.createOrReplaceTempView(COST_TABLE)
-    for name, query in view_queries(COST_TABLE).items():
-        costs.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS{query}")
-    return registered_names(costs.sparkSession)
+    side_by_side(spark, *(partial(spark.sql, statement) for statement in view_definitions(COST_TABLE)))
+    return registered_names(spark)
 
 
 def registered_names(spark: SparkSession) -> list[str]:
@@ -110,12 +111,12 @@ def registered_names(spark: SparkSession) -> list[str]:
 
 def describe_registered(spark: SparkSession) -> DataFrame:
     """Each column of each registered object, with its position and its number of non-null values."""
-    return stack(
-        summaries.filled_columns(spark.table(name)).select(
-            F.lit(name).alias("object_name"), "column_name", "position", "filled"
-        )
-        for name in registered_names(spark)
-    )
+
+    def describe(name: str) -> DataFrame:
+        columns = summaries.filled_columns(spark.table(name))
+        return columns.select(F.lit(name).alias("object_name"), "column_name", "position", "filled")
+
+    return reports_on(spark, registered_names(spark), describe)
 
 
 def verify_views(spark: SparkSession) -> DataFrame:
@@ -128,15 +129,15 @@ def verify_views(spark: SparkSession) -> DataFrame:
     if faulty := [name for name, columns in expected.items() if found.get(name) != columns]:
         raise ValueError(f"Not registered with the expected columns: {', '.join(faulty)}.")
 
-    figures = stack(
-        spark.table(name).agg(
+    def measure(name: str) -> DataFrame:
+        return spark.table(name).agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
-            view.count_bad_rows().cast("long").alias("bad_rows"),
-            or_zero(total_cents(view.cost_column)).alias("view_cents"),
+            VIEWS[name].count_bad_rows().cast("long").alias("bad_rows"),
+            or_zero(total_cents(VIEWS[name].cost_column)).alias("view_cents"),
         )
-        for name, view in VIEWS.items()
-    )
+
+    figures = reports_on(spark, VIEWS, measure)
     complete = F.col("view_name").isin([name for name, view in VIEWS.items() if view.covers_all_spend])
     return figures.withColumn("table_cents", or_zero(spark.table(COST_TABLE).agg(total_cents()).scalar())).select(
         "view_name",

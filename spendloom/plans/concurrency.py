@@ -1,11 +1,15 @@
 """Running independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from spendloom.functions.columns import stack
+from spendloom.scaling.scratch import checkpoint, shared_folder
 
 Result = TypeVar("Result")
 
@@ -15,3 +19,17 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def reports_on(spark: SparkSession, names: Iterable[str], report: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of each name's report, computed now and side by side.
+
+    As branches of one union, all reports would be planned anew whenever a stage of any of them ends.
+    """
+
+    def computed(name: str) -> DataFrame:
+        return checkpoint(report(name))
+
+    # The folder is settled first, or each thread might choose one of its own.
+    shared_folder(spark)
+    return stack(side_by_side(spark, *(partial(computed, name) for name in names)))

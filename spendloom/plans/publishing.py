@@ -13,6 +13,7 @@ from spendloom.operators.repair import repair_costs
 from spendloom.plans import warehouse as outputs
 from spendloom.plans.catalog import VIEWS, all_views
 from spendloom.plans.concurrency import side_by_side
+from spendloom.plans.snapshot import Snapshot
 from spendloom.plans.warehouse import Warehouse
 from spendloom.schema import COST_COLUMNS
 from spendloom.sources.csv_export import CsvExport
@@ -20,10 +21,9 @@ from spendloom.sources.stored import read_parquet_or_stored
 
 
 def take_snapshot(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Copy the cost table for readers. The copy shares no file with the table, and appears only when whole."""
-    snapshot = warehouse.table(outputs.SNAPSHOT)
-    snapshot.replace(warehouse.table(outputs.COSTS).read(), run_id=run_id)
-    return snapshot.read()
+    """Copy the cost table for readers, as by :meth:`Snapshot.take`, and return the copy."""
+    snapshot = Snapshot(warehouse.spark, warehouse.path(outputs.SNAPSHOT))
+    return snapshot.take(warehouse.table(outputs.COSTS).read(), run_id)
 
 
 def publish_costs(costs: DataFrame, warehouse: Warehouse) -> DataFrame:

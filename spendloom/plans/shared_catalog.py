@@ -1,47 +1,40 @@
 """The cost table and its views as permanent objects of a catalog, for readers who use plain SQL."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import stack
 from spendloom.functions.money import dollars_or_zero, total_cents
 from spendloom.plans.catalog import COST_TABLE, VIEWS
-from spendloom.plans.view_statements import view_queries
+from spendloom.plans.concurrency import reports_on
+from spendloom.plans.view_statements import qualified, save_statements, view_definitions
 from spendloom.schema import COST_COLUMNS, COST_SCHEMA
 from spendloom.sources.folders import Folder
 from spendloom.sources.stored import StoredTable
 
-STATEMENTS_FILE = "views.sql"
-
 
 class SharedCatalog:
     """A catalog schema with ``cost_data`` and the seven views. The table's files lie below ``location``."""
 
     def __init__(self, spark: SparkSession, schema: str, location: str):
         self.spark = spark
-        self._schema = ".".join(f"`{part.replace('`', '``')}`" for part in schema.split("."))
-        self._table_name = f"{self._schema}.{COST_TABLE}"
+        self._schema = schema
+        self._table_name = qualified(schema, COST_TABLE)
         self._folder = Folder(spark, location)
         self._stored = StoredTable(spark, self._folder.qualified_path())
 
     def publish(self, costs: DataFrame) -> None:
         """Create or replace the table and the views, and save the views' statements beside the table."""
         self.replace_rows(costs)
-        statements = [
-            f"CREATE OR REPLACE VIEW {self._schema}.{name} AS{query}"
-            for name, query in view_queries(self._table_name).items()
-        ]
+        statements = view_definitions(COST_TABLE, self._schema)
         for statement in statements:
             self.spark.sql(statement)
-        self._save("".join(f"{statement};\n\n" for statement in statements))
+        save_statements(self._folder, statements)
 
     def replace_rows(self, costs: DataFrame) -> None:
         """Write the rows and then point the table at them. Readers see them once they refresh the table."""
         self._stored.replace(costs.select(*COST_COLUMNS))
         (folder,) = self._stored.folders().values()
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(self._schema)}")
         if self.spark.catalog.tableExists(self._table_name):
             statement = f"ALTER TABLE {self._table_name} SET LOCATION :folder"
         else:
@@ -53,24 +46,22 @@ class SharedCatalog:
         return self._stored.read()
 
     def view_totals(self, reader: SparkSession) -> DataFrame:
-        """What a session finds in each view after a refresh: its rows, their cost, and the sum of their ratios."""
+        """What a session finds in each view after a refresh, as by :func:`view_totals`."""
         reader.sql(f"REFRESH TABLE {self._table_name}")
-        return stack(
-            reader.sql(f"SELECT * FROM {self._schema}.{name}").agg(
-                F.lit(name).alias("view_name"),
-                F.count("*").alias("row_count"),
-                dollars_or_zero(total_cents(view.cost_column)).alias("total_cost"),
-                (dollars_or_zero(total_cents(view.ratio_column)) if view.ratio_column else F.lit(None))
-                .cast("double")
-                .alias("derived_total"),
-            )
-            for name, view in VIEWS.items()
+        return view_totals(reader, self._schema)
+
+
+def view_totals(reader: SparkSession, schema: str) -> DataFrame:
+    """What a session finds in each view of a schema: its rows, their cost, and the sum of their ratios."""
+
+    def totals(name: str) -> DataFrame:
+        view = VIEWS[name]
+        ratios = dollars_or_zero(total_cents(view.ratio_column)) if view.ratio_column else F.lit(None)
+        return reader.table(qualified(schema, name)).agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            dollars_or_zero(total_cents(view.cost_column)).alias("total_cost"),
+            ratios.cast("double").alias("derived_total"),
         )
 
-    def _save(self, script: str) -> None:
-        """Make the script the saved one. If another was saved before, it is kept in ``_superseded``."""
-        if STATEMENTS_FILE in self._folder.names():
-            if self._folder.read_text(STATEMENTS_FILE) == script:
-                return
-            self._folder.move(STATEMENTS_FILE, f"_superseded/{uuid.uuid4().hex}-{STATEMENTS_FILE}")
-        self._folder.create_text(STATEMENTS_FILE, script)
+    return reports_on(reader, VIEWS, totals)

@@ -4,10 +4,16 @@ They give the rows of :mod:`spendloom.operators.views` with its default limits.
 are defined, so they follow every change of their table.
 """
 
+import uuid
+from collections.abc import Iterable
+
 from spendloom.functions import utilization
 from spendloom.functions.moments import EXACT_SQUARES, ON_BOUNDARY
 from spendloom.functions.money import HIGH_UNIT
 from spendloom.operators.baselines import CRITICAL, WARNING, AlertLevels
+from spendloom.sources.folders import Folder
+
+STATEMENTS_FILE = "views.sql"
 
 _SERIES = "team, resource_category"
 _AMOUNT = "RINT(cost * 100)"
@@ -25,6 +31,36 @@ def _rounded(value: str) -> str:
     return f"ROUND(({value}) * {ON_BOUNDARY!r}D * 100) / 100"
 
 
+def identifier(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def qualified(schema: str | None, *names: str) -> str:
+    """A schema, whose parts are separated by dots, or an object in it. Without a schema, the bare name."""
+    return ".".join([*map(identifier, schema.split(".") if schema else ()), *names])
+
+
+def view_definition(name: str, query: str, schema: str | None = None) -> str:
+    """The statement that creates or replaces a view in a catalog's schema, or else for the session only."""
+    return f"CREATE OR REPLACE {'VIEW' if schema else 'TEMPORARY VIEW'} {qualified(schema, name)} AS{query}"
+
+
+def view_definitions(table: str, schema: str | None = None) -> list[str]:
+    """The :func:`view_definition` of each view, beside the cost table of this name."""
+    return [view_definition(name, query, schema) for name, query in view_queries(qualified(schema, table)).items()]
+
+
+def save_statements(folder: Folder, statements: Iterable[str]) -> None:
+    """Make the statements the folder's script. If another was saved before, it is kept in ``_superseded``."""
+    script = "".join(f"{statement};\n\n" for statement in statements)
+    if STATEMENTS_FILE in folder.names():
+        if folder.read_text(STATEMENTS_FILE) == script:
+            return
+        folder.move(STATEMENTS_FILE, f"_superseded/{uuid.uuid4().hex}-{STATEMENTS_FILE}")
+    folder.create_text(STATEMENTS_FILE, script)
+
+
 def view_queries(table: str) -> dict[str, str]:
     """Each view's query over the cost table of this name."""
     rules, levels = utilization.EfficiencyRules(), AlertLevels()

@@ -7,7 +7,7 @@ from spendloom.operators.updates import as_versioned, merge_updates
 from spendloom.plans import archiving, catalog, publishing
 from spendloom.plans.shared_catalog import SharedCatalog
 from spendloom.plans.warehouse import Warehouse
-from spendloom.scaling.scratch import checkpoint, new_folder
+from spendloom.scaling.scratch import new_folder
 from spendloom.sources.inputs import read_costs, read_updates, table_path
 from spendloom.sources.stored import StoredTable, month_part
 
@@ -39,7 +39,7 @@ def shared_cost_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     shared, reader = SharedCatalog(spark, "spendloom_trial", new_folder(spark, "catalog")), spark.newSession()
 
     def figures(stage: str) -> DataFrame:
-        return checkpoint(shared.view_totals(reader).select(F.lit(stage).alias("stage"), "*"))
+        return shared.view_totals(reader).select(F.lit(stage).alias("stage"), "*")
 
     shared.publish(read_costs(spark, data_dir))
     before = figures("before")

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from spendloom.plans import catalog
-from spendloom.plans.shared_catalog import STATEMENTS_FILE, SharedCatalog
+from spendloom.plans.shared_catalog import SharedCatalog
+from spendloom.plans.view_statements import STATEMENTS_FILE
 from spendloom.schema import COST_SCHEMA
 from spendloom.sources.inputs import read_costs
 from tests.builders import charge, costs_of, day, write_parquet

@@ -40,6 +40,7 @@ def test_one_commands_output_is_the_next_ones_input(command, csv_dir, tmp_path):
     assert "any_rule" in command("validate", snapshot, tmp_path / "warehouse")
     assert "2024-01" in command("publish", tmp_path / "warehouse" / "clean_cost_data", tmp_path / "published")
     assert "12.34" in command("share", snapshot, "from_the_command_line", tmp_path / "shared")
+    assert "12.34" in command("attach", snapshot, "attached_from_the_command_line")
     assert list(Path(command("folders", snapshot).strip()).glob("*.parquet"))
     assert "VW_TEAM_COST_SHARE" in command("export", snapshot, tmp_path / "exports")
     (exported,) = Path(tmp_path, "exports", "VW_TOP_EXPENSIVE_DAYS").glob("*.csv")
