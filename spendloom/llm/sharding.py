@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom import settings
 from spendloom.functions.columns import ColumnOrName, column, or_zero
 from spendloom.llm.columns import pack, unpack
 from spendloom.scaling.groups import SLICE, OrderedGroups
@@ -23,6 +24,10 @@ HASH_BITS = 63
 _BITS_PER_LEVEL = 16
 _SPARE_BITS = 4
 
+# Under this name, the metadata of ``shard`` says how many full shards the texts would make.
+_FULL_SHARDS = "full_shards"
+_MOST_TASKS = 2**17
+
 
 def assign_shards(
     docs: DataFrame, max_bytes: int, *, keys: Sequence[str] = ("doc_id", "text"), text: str = "text"
@@ -40,8 +45,10 @@ def assign_shards(
         docs, hash=F.shiftrightunsigned(F.xxhash64(*keys), 1), n_bytes=or_zero(F.octet_length(text)).cast("long")
     )
     hashes = rows.groupBy("hash").agg(F.sum("n_bytes").alias("bytes"), F.max("n_bytes").alias("longest"))
+    hashes = scratch_table(hashes)
+    full_shards = math.ceil(hashes.agg(or_zero(F.sum("bytes"))).first()[0] / max_bytes)
     placed, overflows = rows.withColumn("bucket", F.lit(None)), False
-    for depth, directory in _directory_levels(scratch_table(hashes), max_bytes):
+    for depth, directory in _directory_levels(hashes, max_bytes, full_shards):
         looked_up = directory.join(placed.withColumn("slot", _prefix("hash", HASH_BITS - depth)), ["slot"], "left")
         placed = looked_up.withColumn("bucket", F.coalesce("bucket", "entry")).drop("slot", "entry")
         overflows = overflows or not directory.table.where(_overflows("entry", max_bytes)).isEmpty()
@@ -52,19 +59,22 @@ def assign_shards(
     if overflows:
         too_large = _overflows("bucket", max_bytes)
         named = named.where(~too_large).unionByName(_overflow_shards(named.where(too_large), max_bytes))
-    return unpack(named, "n_bytes", "shard", "depth")
+    return unpack(named.withMetadata("shard", {_FULL_SHARDS: full_shards}), "n_bytes", "shard", "depth")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write the result of :func:`assign_shards` to a new folder, one Parquet file per shard, and read it back."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
+    """Write the result of :func:`assign_shards` to a new folder, one Parquet file per shard, and read it back.
+
+    The number of tasks follows that of the shards, so a task writes only a few however the session sizes its shuffles.
+    """
+    tasks = sharded.schema["shard"].metadata.get(_FULL_SHARDS, settings.shuffle_partitions(sharded.sparkSession))
+    sharded.repartition(min(max(tasks, 1), _MOST_TASKS), "shard").write.partitionBy("shard").parquet(folder)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder).to(sharded.schema.toNullable())
 
 
-def _directory_levels(hashes: DataFrame, max_bytes: int) -> Iterator[tuple[int, Lookup]]:
+def _directory_levels(hashes: DataFrame, max_bytes: int, full_shards: int) -> Iterator[tuple[int, Lookup]]:
     """Each level's depth and its directory, which covers the slots that the level before left unsettled."""
-    (total,) = hashes.agg(or_zero(F.sum("bytes"))).first()
-    shallowest, depth = 0, math.ceil(total / max_bytes).bit_length() + _SPARE_BITS
+    shallowest, depth = 0, full_shards.bit_length() + _SPARE_BITS
     while True:
         depth = min(depth, HASH_BITS)
         slotted = hashes.withColumn("slot", _prefix("hash", HASH_BITS - depth))

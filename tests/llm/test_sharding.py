@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm import queries
 from spendloom.llm.sharding import assign_shards, write_shards
-from tests.builders import frame
+from tests.builders import frame, spark_settings
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, stored_rows, texts_of, with_clashes
 
@@ -51,6 +51,19 @@ def test_each_shard_is_written_as_one_file(spark, tmp_path):
     assert {len(list(folder.glob("*.parquet"))) for folder in Path(tmp_path, "shards").glob("shard=*")} == {1}
 
 
+def test_the_writing_tasks_grow_with_the_shards_whatever_the_session_says(spark, tmp_path):
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_shards(assign_shards(texts_of(spark, ["0123456789"] * 300), 100), str(tmp_path / "shards"))
+    files_by_task = Counter(file.name.split("-")[1] for file in tmp_path.rglob("*.parquet"))
+    assert files_by_task.total() >= 30 and max(files_by_task.values()) <= 8
+
+
+def test_no_rows_and_rows_without_bytes_can_be_written(spark, tmp_path):
+    for texts in ([], [None, ""]):
+        written = write_shards(assign_shards(texts_of(spark, texts), 100), str(tmp_path / str(len(texts))))
+        assert_rows(written.select("shard"), [("s",)] * len(texts))
+
+
 def test_realistic_documents(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(queries, "SHARD_BYTES", 2**17)
     sizes = {doc["doc_id"]: len(doc["text"].encode()) for doc in stored_rows(medium_dir, "documents")}
