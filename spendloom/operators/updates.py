@@ -12,6 +12,7 @@ from spendloom.functions.columns import all_of, present, stack
 from spendloom.functions.money import cents_as_double
 from spendloom.operators.baselines import AlertLevels, series_sums
 from spendloom.scaling.groups import OrderedGroups
+from spendloom.scaling.key_filter import SUSPECT, flag_matches
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, SERIES
 
@@ -46,17 +47,17 @@ def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
     """The table in which each updated key's winner has replaced all rows of that key. Other rows stay.
 
     A stored row competes for its key if an earlier update put it there, so an old batch changes nothing.
-    A small batch shuffles only those rivals. A large one shuffles the rows from its oldest day on, once.
+    A small batch shuffles only those rivals. A large one shuffles the rows that pass a filter of its keys, once.
     """
     keys, from_feed = Lookup(updates.where(has_charge_key()).select(*CHARGE_KEY).distinct()), present("update_id")
     if keys.fits_broadcast:
         kept = keys.join(versioned, CHARGE_KEY, "left_anti")
         rivals = keys.join(versioned.where(from_feed), CHARGE_KEY, "left_semi")
     else:
-        in_reach = in_reach_of(keys)
-        older = versioned.where(~in_reach | F.isnull("date"))
-        kept = older.unionByName(keys.join(versioned.where(in_reach & ~from_feed), CHARGE_KEY, "left_anti"))
-        rivals = versioned.where(in_reach & from_feed)
+        flagged, in_reach = flag_matches(versioned, keys.table, CHARGE_KEY), in_reach_of(keys) & F.col(SUSPECT)
+        safe, at_risk = (flagged.where(side).drop(SUSPECT) for side in (~in_reach | F.isnull("date"), in_reach))
+        kept = safe.unionByName(keys.join(at_risk.where(~from_feed), CHARGE_KEY, "left_anti"))
+        rivals = at_risk.where(from_feed)
     return kept.unionByName(current_charges(updates.unionByName(rivals)))
 
 

@@ -1,10 +1,17 @@
 """The library's size limits, which a cluster can override in its Spark configuration."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.spendloom.broadcastBytes"
 GROUP_ROWS = "spark.spendloom.groupRows"
 
+_defaults_in_use: list[tuple[SparkSession, str]] = []
+_defaults_lock = threading.Lock()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size of a table that is sent to every executor.
@@ -25,3 +32,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has left open, until the last thread that asked for them is done."""
+    with _defaults_lock:
+        names = [name for name in options if (spark, name) in _defaults_in_use or spark.conf.get(name, None) is None]
+        for name in names:
+            spark.conf.set(name, options[name])
+            _defaults_in_use.append((spark, name))
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in names:
+                _defaults_in_use.remove((spark, name))
+                if (spark, name) not in _defaults_in_use:
+                    spark.conf.unset(name)

@@ -19,11 +19,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom import settings
 from spendloom.functions.dates import year_month
 from spendloom.sources.folders import Folder
 
 _PART = "stored_part"
 
+# A task keeps a file open for each part that it meets. Otherwise it sorts all its rows by part, and spills them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+
+# Names come again every day. By default, Parquet spells them all out once a file has some 30,000 different ones.
+_FILE_OPTIONS = {"parquet.dictionary.page.size": 16 * 2**20}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -128,7 +135,8 @@ class StoredTable:
         folder, written = f"data/{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         writer = counted.write if part is None else counted.withColumn(_PART, part).write.partitionBy(_PART)
-        writer.parquet(f"{self.path}/{folder}")
+        with settings.defaults(rows.sparkSession, {} if part is None else _OPEN_FILES):
+            writer.options(**_FILE_OPTIONS).parquet(f"{self.path}/{folder}")
         self._own_writes.add(folder)
         if part is None:
             return {"all": folder}, written.get["rows"]

@@ -1,14 +1,14 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spendloom import settings
 from spendloom.sources.folders import Folder
 from spendloom.sources.stored import empty_frame
 
@@ -47,7 +47,8 @@ class StreamJob(ABC):
         """Look for input every ``interval``, such as ``"5 minutes"``, or without one end when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
-        with _defaults(self.spark, _STREAM_SETTINGS):
+        # A stream keeps the settings that it started with.
+        with settings.defaults(self.spark, _STREAM_SETTINGS):
             return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -82,16 +83,3 @@ class KeyedSink:
         values = F.struct(*(name for name in names if name not in self._keys))
         latest = rows.groupBy(*self._keys).agg(F.max_by(values, BATCH_ID).alias("latest"))
         return latest.select(*self._keys, "latest.*").select(*names)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while the settings that the session has left open. A stream keeps those that it started with."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

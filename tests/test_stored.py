@@ -1,12 +1,15 @@
 """Stored tables change in one step, keep what they are not told to replace, and read back unchanged."""
 
 import csv
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendloom import settings
 from spendloom.schema import COST_COLUMNS, COST_SCHEMA
 from spendloom.sources.csv_export import CsvExport
 from spendloom.sources.folders import Folder
@@ -91,3 +94,35 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("note.txt", "other")
     assert folder.read_text("note.txt") == "größe"
+
+
+def test_parts_are_written_while_their_rows_still_arrive(spark, table):
+    folder, settings_before = Path(table.path), spark.conf.getAll
+
+    def ending_once_all_parts_are_open(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(folder.rglob("*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds back its rows.")
+            time.sleep(0.05)
+
+    rows = spark.range(60_000, numPartitions=1).mapInArrow(ending_once_all_parts_are_open, "id long")
+    assert table.replace(rows, part=F.col("id") % 3) == 60_000
+    assert spark.conf.getAll == settings_before
+
+
+def test_a_default_lasts_until_the_last_of_two_overlapping_writes_ends(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    first = settings.defaults(spark, {name: "5"})
+    first.__enter__()
+    with settings.defaults(spark, {name: "5"}):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name, None) is None
+
+
+def test_many_names_that_come_again_are_stored_once_in_a_file(spark, table):
+    table.replace(spark.range(200_000, numPartitions=1).select(F.md5(F.expr("STRING(id DIV 4)")).alias("name")))
+    (file,) = Path(table.path).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).total_uncompressed_size < 50_000 * 48
