@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import present, stack
+from spendloom.functions.money import without_negative_zero
 from spendloom.functions.text import plain_spelling
 from spendloom.functions.utilization import valid_reading
 from spendloom.operators.summaries import calendar_columns
+from spendloom.scaling.key_filter import SUSPECT
 from spendloom.scaling.lookup import Lookup
-from spendloom.scaling.scratch import checkpoint
+from spendloom.scaling.repeats import flag_repeats
+from spendloom.scaling.scratch import checkpoint, scratch_table
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, RESOURCE
 
 _SERVICE = ("resource_category", "resource_name")
+_FAULTS = ("spelling", "owner", "utilization", "calendar")
 
 
 def repair_costs(costs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -23,8 +27,23 @@ def repair_costs(costs: DataFrame, rates: DataFrame) -> DataFrame:
     - ``utilization``: a reading outside 0 to 100 became null.
     - ``calendar``: weekend flag, month or quarter was missing or contradicted the date.
 
-    No amount is changed, so ``cost`` times ``copies`` adds up to the original bill.
+    No amount is changed, so ``cost`` times ``copies`` adds up to the original bill. Only rows that lack a team or
+    may be repeats are shuffled whole; all others are mended where they are read.
     """
+    resources = checkpoint(costs.select(*RESOURCE).distinct())
+    spellings = Lookup(_misspellings(resources, rates))
+    flagged = flag_repeats(costs.select(*COST_COLUMNS), ["date", *_SERVICE, "cost", valid_reading()])
+    in_doubt = F.col(SUSPECT) | F.isnull("team")
+    single = _as_if_folded(_mended(spellings.join(flagged.where(~in_doubt), ["team"], "left")))
+    doubtful, right_teams = scratch_table(flagged.where(in_doubt)), Lookup(_right_teams(resources, spellings))
+    mended = _mended(right_teams.join(doubtful, RESOURCE, "left", null_safe=True))
+    folded = _fold_repeats(mended, [f"bad_{name}" for name in _FAULTS])
+    repairs = F.when(F.col("copies") > 1, "repeat"), *(F.when(F.col(f"bad_{name}"), name) for name in _FAULTS)
+    return stack([single, folded]).select(*COST_COLUMNS, "copies", F.concat_ws(",", *repairs).alias("repairs"))
+
+
+def _mended(costs: DataFrame) -> DataFrame:
+    """Rows that come with their ``right_team``, mended and with a flag for each fault."""
     calendar = {name: F.coalesce(value, name) for name, value in calendar_columns().items()}
     faults = {
         "spelling": present("right_team", "team"),
@@ -32,15 +51,8 @@ def repair_costs(costs: DataFrame, rates: DataFrame) -> DataFrame:
         "utilization": present("utilization") & valid_reading().isNull(),
         "calendar": F.greatest(*(~F.col(name).eqNullSafe(value) for name, value in calendar.items())),
     }
-    mended = (
-        Lookup(_right_teams(costs, rates))
-        .join(costs, RESOURCE, "left", null_safe=True)
-        .withColumns({f"bad_{name}": found for name, found in faults.items()})
-        .withColumns({"team": F.coalesce("right_team", "team"), "utilization": valid_reading(), **calendar})
-    )
-    repairs = F.when(F.col("copies") > 1, "repeat"), *(F.when(F.col(f"bad_{name}"), name) for name in faults)
-    folded = _fold_repeats(mended, [f"bad_{name}" for name in faults])
-    return folded.select(*COST_COLUMNS, "copies", F.concat_ws(",", *repairs).alias("repairs"))
+    flagged = costs.withColumns({f"bad_{name}": faults[name] for name in _FAULTS})
+    return flagged.withColumns({"team": F.coalesce("right_team", "team"), "utilization": valid_reading(), **calendar})
 
 
 def _fold_repeats(costs: DataFrame, flags: list[str]) -> DataFrame:
@@ -50,10 +62,15 @@ def _fold_repeats(costs: DataFrame, flags: list[str]) -> DataFrame:
     return stack([folded, costs.where(~keyed).withColumn("copies", F.lit(1))])
 
 
-def _right_teams(costs: DataFrame, rates: DataFrame) -> DataFrame:
+def _as_if_folded(costs: DataFrame) -> DataFrame:
+    """What :func:`_fold_repeats` makes of rows that have no repeats. Grouping turns a cost of -0.0 into 0.0."""
+    cost = F.when(present(*CHARGE_KEY), without_negative_zero(F.col("cost"))).otherwise(F.col("cost"))
+    return costs.withColumns({"cost": cost, "copies": F.lit(1)})
+
+
+def _right_teams(resources: DataFrame, spellings: Lookup) -> DataFrame:
     """The ``right_team`` of each resource that is stored under a misspelt team or under none."""
-    resources = checkpoint(costs.select(*RESOURCE).distinct())
-    respelt = Lookup(_misspellings(resources, rates)).join(resources, ["team"], "left")
+    respelt = spellings.join(resources, ["team"], "left")
     team = F.coalesce("right_team", "team")
     sole_owners = (
         respelt.where(present(*_SERVICE))

@@ -57,21 +57,25 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     )
 
 
-def in_one_shuffle(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_one_shuffle(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame], *, coalesce: bool = True
+) -> DataFrame:
     """The result of several aggregates and windows that all group by at least these keys.
 
     Each would shuffle anew, so the rows are dealt by the keys once beforehand. That would send a hot key to one
     task unaggregated. Keys are therefore counted in a fixed number of hash slots, and those in an overloaded
-    slot take the usual way.
+    slot take the usual way. Without ``coalesce``, Spark does not merge partitions by their shuffled size, which
+    says little about the memory that very narrow rows need.
     """
     spark = rows.sparkSession
     partitions = settings.shuffle_partitions(spark)
     slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION))
     counts = dict(rows.groupBy(slot).count().collect())
     fair_share = max(sum(counts.values()) / partitions, settings.group_rows(spark))
+    dealing = keys if coalesce else (partitions, *keys)
     if not (hot := [number for number, count in counts.items() if count > fair_share]):
-        return steps(rows.repartition(*keys))
-    return steps(rows.where(~slot.isin(hot)).repartition(*keys)).unionByName(steps(rows.where(slot.isin(hot))))
+        return steps(rows.repartition(*dealing))
+    return steps(rows.where(~slot.isin(hot)).repartition(*dealing)).unionByName(steps(rows.where(slot.isin(hot))))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from spendloom.operators.repair import repair_costs
 from spendloom.schema import COST_COLUMNS, INPUT_SCHEMAS
 from tests.builders import charge, costs_of, frame
 from tests.comparison import assert_rows
+from tests.shuffles import shuffled_rows
 
 
 def repaired(spark, rows, planned_teams=("atlas",)):
@@ -41,3 +42,12 @@ def test_copies_are_folded_and_values_mended_unless_the_date_is_unknown(spark):
 def test_rows_that_become_equal_by_mending_are_folded_with_all_their_repairs(spark):
     rows = [charge(), charge(team="ATLAS"), charge(team=None), charge(month=13), charge(2.0)]
     assert_rows(repaired(spark, rows), [(*charge(), 4, "repeat,spelling,owner,calendar"), (*charge(2.0), 1, "")])
+
+
+def test_only_rows_that_may_be_repeats_are_shuffled(spark):
+    single = [charge(float(cost), team="ATLAS") for cost in range(2, 1000)]
+    result = repaired(spark, [*single, charge(utilization=-1), charge(utilization=101), charge(team="rogue")])
+    expected = [(*charge(float(cost)), 1, "spelling") for cost in range(2, 1000)]
+    expected += [(*charge(utilization=None), 2, "repeat,utilization"), (*charge(team="rogue"), 1, "")]
+    assert_rows(result, expected)
+    assert shuffled_rows(result) < 10
