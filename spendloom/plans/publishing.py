@@ -15,6 +15,8 @@ from spendloom.plans.catalog import VIEWS, all_views
 from spendloom.plans.concurrency import side_by_side
 from spendloom.plans.snapshot import Snapshot
 from spendloom.plans.warehouse import Warehouse
+from spendloom.scaling.key_filter import SUSPECT
+from spendloom.scaling.repeats import flag_repeats
 from spendloom.schema import COST_COLUMNS
 from spendloom.sources.csv_export import CsvExport
 from spendloom.sources.stored import read_parquet_or_stored
@@ -27,17 +29,20 @@ def take_snapshot(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
 
 
 def publish_costs(costs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the cost table, take its snapshot, and return the snapshot's control totals per month."""
+    """Replace the cost table, take its snapshot, and return the snapshot's control totals per month.
+
+    Only rows that may be repeats are compared in full. All others are totalled where they are read.
+    """
     warehouse.table(outputs.COSTS).replace(costs)
     return (
-        take_snapshot(warehouse)
-        .groupBy(*COST_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(month_start().alias("month_start"))
+        flag_repeats(take_snapshot(warehouse), COST_COLUMNS)
+        .groupBy(month_start().alias("month_start"), F.when(F.col(SUSPECT), F.struct(*COST_COLUMNS)).alias("compared"))
+        .agg(F.count("*").alias("records"), total_cents().alias("cents"))
+        .groupBy("month_start")
         .agg(
-            F.sum("copies").alias("record_count"),
-            F.count("*").alias("distinct_rows"),
-            dollars(total_cents(times=F.col("copies"))).alias("total_cost"),
+            F.sum("records").alias("record_count"),
+            F.sum(F.when(F.isnull("compared"), F.col("records")).otherwise(1)).alias("distinct_rows"),
+            dollars(F.sum("cents")).alias("total_cost"),
         )
         .select(year_month("month_start").alias("year_month"), "record_count", "distinct_rows", "total_cost")
     )
