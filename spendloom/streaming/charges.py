@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.columns import or_zero, present
 from spendloom.functions.dates import month_start, year_month
-from spendloom.functions.money import WIDE_INTEGER, cents, dollars, total_cents
+from spendloom.functions.money import HIGH_UNIT, WIDE_INTEGER, cents_as_double, dollars, high_and_low, total_cents
 from spendloom.operators.updates import ARRIVAL, VERSIONED_COLUMNS, has_charge_key
 from spendloom.scaling.lookup import Lookup
 from spendloom.schema import CHARGE_KEY, COST_COLUMNS, SERIES, UPDATE_SCHEMA
@@ -73,7 +73,8 @@ class DailySpend(StreamJob):
 class BudgetAlerts(StreamJob):
     """Keeps the months that are over their rate. An alert that a restatement undoes is withdrawn.
 
-    The state has a sum and a count for each day of a team and category's month, from which a touched month is judged.
+    The state has a sum for each day of a team and category's month, from which a touched month is judged. It is kept
+    in two 64-bit parts, as wide arithmetic is slow, and is null for a day without a record.
     """
 
     _COLUMNS = """
@@ -87,17 +88,18 @@ class BudgetAlerts(StreamJob):
         self._months = KeyedSink(self, "budget_alerts", ("year_month", *SERIES), self._COLUMNS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        amounts = signed_charges(stream).withColumns({"cents": cents() * F.col("sign"), "day": F.day("date")})
+        high, low = (part * F.col("sign") for part in high_and_low(cents_as_double(or_zero("cost"))))
+        amounts = signed_charges(stream).withColumns({"high": high, "low": low, "day": F.day("date")})
         days = (
-            F.struct(*(F.sum(F.when(F.col("day") == day, F.col(name))).alias(name) for name in ("sign", "cents")))
+            F.struct(*(F.sum(F.when(F.col("day") == day, F.col(name))).alias(name) for name in ("high", "low")))
             for day in _DAYS_OF_A_MONTH
         )
         return amounts.groupBy(month_start().alias("first"), *SERIES).agg(F.array(*days).alias("days"))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         def add_day(month: Column, day: Column) -> Column:
-            spent = month["spent"] + or_zero(day["cents"])
-            crosses = (day["sign"] > 0) & (dollars(spent) > F.col("monthly_cost"))
+            spent = month["spent"] + or_zero(day["high"].cast(WIDE_INTEGER) * HIGH_UNIT + day["low"])
+            crosses = day["low"].isNotNull() & (dollars(spent) > F.col("monthly_cost"))
             crossed_on = F.coalesce(month["crossed_on"], F.when(crosses, month["date"]))
             return _progress(F.date_add(month["date"], 1), spent, crossed_on)
 

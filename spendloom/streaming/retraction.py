@@ -1,23 +1,30 @@
 """Turning a feed of whole new values into a stream that can be summed: each restatement takes back what it replaces."""
 
+import json
+import struct
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spendloom.functions.dates import month_start, ntz_micros
+from spendloom.functions.dates import ntz_micros
 from spendloom.operators.updates import has_charge_key
 from spendloom.scaling.workers import ship_with_tasks
 from spendloom.schema import RESOURCE, SERIES
 
 ship_with_tasks(__name__)
 
-_KEY = (*RESOURCE, "month_start")
-_VERSION = ("day", "received", "update_id", "cost", "utilization")
-_STATE = "day array<int>, received array<long>, update_id array<long>, cost array<double>, utilization array<double>"
-_ENTRY = (*SERIES, "day", "sign", "cost", "utilization")
+# One version of a charge as bytes, for NumPy and for ``struct``. A missing cost or utilization is NaN.
+_FIELDS = {"day": "i", "received": "q", "update_id": "q", "cost": "d", "utilization": "d"}
+_VERSION = np.dtype([(name, f"<{code}") for name, code in _FIELDS.items()])
+_LAYOUT = f"<{''.join(_FIELDS.values())}"
+
+_BEFORE_ALL = -(2**63)
+_ENTRY = pd.Index([*SERIES, "day", "sign", "cost", "utilization"])
 _ENTRIES = "team string, resource_category string, day int, sign int, cost double, utilization double"
 
 
@@ -26,42 +33,56 @@ def signed_charges(updates: DataFrame) -> DataFrame:
 
     That is 1 when the version becomes the current one, and -1 when a newer one replaces it. Records that are older
     than the current version, repeat it or lack part of their key give nothing. The state has one entry per resource
-    and month, with the current version of each of its days, so no entry outgrows the calendar.
+    and year, with the current version of each of its days, so no entry outgrows the calendar.
+
+    Handing a group to Python costs far more for each column than for each row. Groups therefore have only two
+    columns: their key as JSON, and their versions as bytes.
     """
     versions = updates.where(has_charge_key()).select(
-        *RESOURCE,
-        month_start().alias("month_start"),
+        F.to_json(F.array(*RESOURCE, F.year("date").cast("string"))).alias("resource_year"),
         F.unix_date("date").alias("day"),
-        ntz_micros("received_at").alias("received"),
-        "update_id",
+        F.coalesce(ntz_micros("received_at"), F.lit(_BEFORE_ALL)).alias("received"),
+        F.coalesce("update_id", F.lit(_BEFORE_ALL)).alias("update_id"),
         "cost",
         F.col("utilization").cast("double"),
     )
     entries = (
-        versions.mapInPandas(_newest_of_each_charge, versions.schema)
-        .groupBy(*_KEY)
-        .applyInPandasWithState(_restate, _ENTRIES, _STATE, "append", GroupStateTimeout.NoTimeout)
+        versions.mapInArrow(_newest_of_each_charge, "resource_year string, versions binary")
+        .groupBy("resource_year")
+        .applyInPandasWithState(_restate, _ENTRIES, "versions binary", "append", GroupStateTimeout.NoTimeout)
     )
     return entries.select(
         F.date_from_unix_date("day").alias("date"), *SERIES, "sign", "cost", F.col("utilization").cast("long")
     )
 
 
-def _newest_of_each_charge(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _newest_of_each_charge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, so that a charge which is restated without end does not flood its task."""
-    for batch in batches:
-        yield batch.sort_values(["received", "update_id"]).drop_duplicates([*RESOURCE, "day"], keep="last")
+    for batch in filter(len, batches):
+        keys, versions = batch["resource_year"].dictionary_encode(), np.empty(len(batch), _VERSION)
+        for name in _FIELDS:
+            versions[name] = batch[name].to_numpy(zero_copy_only=False)
+        groups = keys.indices.to_numpy()
+        order = np.lexsort((versions["update_id"], versions["received"], versions["day"], groups))
+        newest = order[np.append(np.diff(groups[order]) | np.diff(versions["day"][order]), 1) != 0]
+        bounds = np.append(0, np.bincount(groups[newest]).cumsum()) * _VERSION.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(versions[newest].tobytes())]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(keys.dictionary), buffers)
+        yield pa.record_batch({"resource_year": keys.dictionary, "versions": packed.cast(pa.binary())})
 
 
 def _restate(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = {version[0]: version for version in zip(*state.get)} if state.exists else {}
+    before = {version[0]: version for version in struct.iter_unpack(_LAYOUT, state.get[0])} if state.exists else {}
     newer = {}
     for batch in batches:
-        for version in zip(*(batch[name].tolist() for name in _VERSION)):
+        for version in struct.iter_unpack(_LAYOUT, b"".join(batch["versions"].tolist())):
             rival = newer.get(version[0]) or before.get(version[0])
             if rival is None or version[:3] > rival[:3]:
                 newer[version[0]] = version
     if newer:
-        state.update(tuple(map(list, zip(*(before | newer).values()))))
+        state.update((b"".join(struct.pack(_LAYOUT, *version) for version in (before | newer).values()),))
         signed = [(1, version) for version in newer.values()] + [(-1, before[day]) for day in newer if day in before]
-        yield pd.DataFrame([(*key[:2], version[0], sign, *version[3:]) for sign, version in signed], columns=_ENTRY)
+        series = json.loads(key[0])[: len(SERIES)]
+        # As one block of objects, the rows spare pandas a search for each column's type.
+        rows = np.array([(*series, version[0], sign, *version[3:]) for sign, version in signed], object)
+        yield pd.DataFrame(rows, columns=_ENTRY, dtype=object)

@@ -163,6 +163,17 @@ def test_a_budget_alert_is_raised_moved_and_withdrawn(spark, tmp_path):
         assert_rows(after_batch(job, [record]).select("month_cost", "crossed_on"), alerts)
 
 
+def test_all_months_of_a_year_are_judged_from_one_entry_per_resource(spark, tmp_path):
+    rates = frame(spark, [("atlas", "Compute", 100.0)], INPUT_SCHEMAS["base_rates"])
+    job = BudgetAlerts(spark, tmp_path / "output", rates)
+    monthly = [update(month, 0, 89.0 + month, f"2024-{month:02d}-09") for month in range(1, 13)]
+    feed(tmp_path, "year", [*monthly, update(20, 0, 1e18, "2024-12-02"), update(21, 0, -1e18, "2024-12-20")])
+    running = job.start(stream_updates(spark, tmp_path))
+    running.awaitTermination()
+    assert sorted(state.numRowsTotal for state in running.lastProgress.stateOperators) == [1, 12]
+    assert_rows(job.result().select("month_cost", "crossed_on"), [(101.0, day("2024-12-02"))])
+
+
 def test_a_silence_opens_closes_shrinks_and_vanishes(spark, tmp_path):
     job = SilentResources(spark, tmp_path / "output")
     steps = [
