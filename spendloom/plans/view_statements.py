@@ -20,6 +20,9 @@ _AMOUNT = "RINT(cost * 100)"
 _HIGH = f"BIGINT({_AMOUNT} / {HIGH_UNIT})"
 _CENTS = f"(CAST(SUM({_HIGH}) AS DECIMAL(20)) * {HIGH_UNIT} + SUM(BIGINT({_AMOUNT} - {_HIGH} * {HIGH_UNIT}D)))"
 
+# Series share a fixed number of slots, so a table with a row per slot can be broadcast however many there are.
+_SLOT = f"PMOD(XXHASH64({_SERIES}), {2**21})"
+
 
 def _hundredths(dividend: str, divisor: str) -> str:
     """A hundredth of the integer nearest to a quotient of integers, with halves away from zero."""
@@ -92,6 +95,7 @@ WITH shares AS (SELECT {_SERIES}, quarter, {_CENTS} AS cents FROM {table} GROUP
 SELECT {_SERIES}, quarter, DOUBLE(cents) / 100 AS total_cost,
        {_hundredths("cents * 10000", "whole")} AS pct_of_quarter_spend
 FROM shares JOIN (SELECT quarter AS label, SUM(cents) AS whole FROM shares GROUP BY ALL) ON quarter <=> label""",
+        # Only charges that reach the lowest threshold of their slot, less a margin for rounding, are shuffled.
         # Grouped by a struct, the baselines reach the join through a shuffle, which lets Spark split a hot series.
         "VW_COST_ANOMALIES": f"""
 WITH charges AS (
@@ -107,8 +111,15 @@ WITH charges AS (
                n * rough_squares - POWER(total, 2)
            )), DOUBLE(n) * (n - 1))) AS deviation
     FROM sums
+), floors AS (
+    SELECT {_SLOT} AS slot,
+           MIN(mean + deviation * {levels.warning * ON_BOUNDARY!r}D - (ABS(mean) + deviation) * 1E-9D) AS lowest
+    FROM (SELECT *, DOUBLE(total) / n AS mean FROM baselines) WHERE deviation > 0 GROUP BY ALL
+), suspects AS (
+    SELECT /*+ BROADCAST(floors) */ * FROM charges LEFT SEMI JOIN floors
+    ON {_SLOT} = floors.slot AND {_AMOUNT} >= floors.lowest
 ), scored AS (
-    SELECT *, TRY_DIVIDE(n * {_AMOUNT} - total, n * deviation) AS z FROM charges JOIN baselines USING ({_SERIES})
+    SELECT *, TRY_DIVIDE(n * {_AMOUNT} - total, n * deviation) AS z FROM suspects JOIN baselines USING ({_SERIES})
 )
 SELECT date, {_SERIES}, resource_name, cost, {_hundredths("total", "n")} AS baseline_mean,
        {_rounded(f"DOUBLE(total) / (n * 100) + deviation * {levels.warning} / 100")} AS anomaly_threshold,

@@ -11,6 +11,7 @@ from spendloom.schema import COST_SCHEMA
 from spendloom.sources.inputs import read_costs
 from tests.builders import charge, costs_of, day, write_parquet
 from tests.comparison import assert_rows
+from tests.shuffles import shuffled_rows
 
 
 @pytest.mark.parametrize("cost", [900.0, 1e19])
@@ -47,3 +48,13 @@ def test_publishing_under_another_schema_rewrites_the_saved_statements(spark, tm
     (superseded,) = tmp_path.glob("_superseded/*.sql")
     assert "`draft`" in superseded.read_text()
     assert Path(tmp_path, STATEMENTS_FILE).read_text() == superseded.read_text().replace("`draft`", "`final`")
+
+
+def test_the_anomaly_view_does_not_shuffle_ordinary_charges(spark, as_if_huge, tmp_path):
+    levels = {"atlas": 10.0, "refunds": -500.0}
+    rows = [charge(level + number % 2, team=team) for team, level in levels.items() for number in range(1000)]
+    rows += [charge(level + 50, team=team) for team, level in levels.items()] + [charge(team="flat")] * 1000
+    SharedCatalog(spark, "alerts", str(tmp_path)).publish(costs_of(spark, rows).coalesce(2))
+    anomalies = spark.table("alerts.VW_COST_ANOMALIES").select("team", "cost")
+    assert_rows(anomalies, [("atlas", 60.0), ("refunds", -450.0)])
+    assert shuffled_rows(anomalies) < 50
