@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spendloom import cli
 from spendloom.plans.archiving import archive_old_costs
@@ -83,3 +84,19 @@ def test_rows_stay_live_if_the_archive_lacks_some(monkeypatch, live, archive):
 def test_a_table_is_not_its_own_archive(warehouse, live):
     with pytest.raises(ValueError, match="location of its own"):
         archive_old_costs(live, warehouse.table("./live"))
+
+
+def test_many_years_move_unsorted_even_if_a_task_cannot_keep_all_months_open(spark, monkeypatch, live, archive):
+    history = [charge(1.0, f"{year}-{month:02d}-01") for month in range(1, 13) for year in range(2015, 2020)] * 2
+    live.replace(costs_of(spark, history + KEPT).coalesce(1))
+    open_files, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    archive_old_costs(live, archive)
+    assert 24 < min(open_files) <= max(open_files) < len(archive.folders())
+    assert_rows(archive.read(), history)
+    assert_rows(live.read(), KEPT)
