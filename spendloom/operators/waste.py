@@ -13,7 +13,7 @@ from spendloom.functions.utilization import OVERPROVISIONED, EfficiencyRules, va
 from spendloom.operators.spending_plan import CalendarFactors
 from spendloom.operators.summaries import in_days_until, latest_date
 from spendloom.operators.views import efficiency_by, utilization_efficiency
-from spendloom.scaling.groups import consecutive_days, up_to_this_row
+from spendloom.scaling.groups import consecutive_days, in_one_shuffle, up_to_this_row
 from spendloom.schema import CHARGE_KEY, RESOURCE, SERIES
 
 
@@ -48,10 +48,18 @@ def rightsizing_savings(
 
 
 def idle_streaks(costs: DataFrame, min_days: int = 7, rules: EfficiencyRules = EfficiencyRules()) -> DataFrame:
-    """Unbroken runs of days on which a resource's mean valid reading stayed low, and what they cost."""
+    """Unbroken runs of days on which a resource's mean valid reading stayed low, and what they cost.
+
+    Nearly every charge is alone on its day, so totalling days before the shuffle would only fill memory and spill.
+    """
+    streaks = in_one_shuffle(costs.where(present(*CHARGE_KEY)), RESOURCE, lambda rows: _idle_runs(rows, rules))
+    ongoing = F.col("end_date") == costs.agg(F.max("date")).scalar()
+    return streaks.where(F.col("days") >= min_days).withColumn("ongoing", ongoing)
+
+
+def _idle_runs(charges: DataFrame, rules: EfficiencyRules) -> DataFrame:
     idle_days = (
-        costs.where(present(*CHARGE_KEY))
-        .groupBy(*CHARGE_KEY)
+        charges.groupBy(*CHARGE_KEY)
         .agg(F.avg(valid_reading()).alias("load"), total_cents().alias("cents"))
         .where(F.col("load") < rules.low_utilization)
     )
@@ -64,8 +72,6 @@ def idle_streaks(costs: DataFrame, min_days: int = 7, rules: EfficiencyRules = E
             F.count("*").cast("int").alias("days"),
             dollars_or_zero(F.sum("cents")).alias("idle_cost"),
         )
-        .where(F.col("days") >= min_days)
-        .withColumn("ongoing", F.col("end_date") == costs.agg(F.max("date")).scalar())
         .drop("run")
     )
 

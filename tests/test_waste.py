@@ -1,9 +1,11 @@
 """Savings and idle time at their boundaries, with figures worked out by hand."""
 
+from spendloom import settings
 from spendloom.operators import waste
 from spendloom.sources.inputs import read_factors
-from tests.builders import NEUTRAL_FACTORS, charge, costs_of, day, write_tables
+from tests.builders import NEUTRAL_FACTORS, charge, costs_of, day, spark_settings, write_tables
 from tests.comparison import assert_rows
+from tests.shuffles import shuffled_rows
 
 
 def test_the_peak_ignores_one_reading_in_twenty_and_everything_older_than_thirty_days(spark):
@@ -55,3 +57,13 @@ def test_a_commitment_stops_where_another_dollar_would_only_break_even(spark):
     rows += [charge(50.0, date, "seven days") for date in range(1, 8)] + [charge(-50.0, 8, "seven days")]
     savings = waste.commitment_savings(costs_of(spark, rows), discount_pct=30, days=10)
     assert_rows(savings, [("atlas", "Compute", 30, 550, 270, 60.0)])
+
+
+def test_idle_streaks_shuffle_each_charge_once_and_total_a_hot_resource_first(spark):
+    rows = [charge(1.0, date, name=f"vm-{number}", utilization=5) for date in range(10) for number in range(20)]
+    assert shuffled_rows(waste.idle_streaks(costs_of(spark, rows))) == len(rows)
+    with spark_settings(spark, {settings.GROUP_ROWS: "25"}):
+        streaks = waste.idle_streaks(costs_of(spark, rows + rows[:1] * 2000))
+    expected = [("vm-0", 10, 2010.0), *((f"vm-{number}", 10, 10.0) for number in range(1, 20))]
+    assert_rows(streaks.select("resource_name", "days", "idle_cost"), expected)
+    assert shuffled_rows(streaks) < 2 * len(rows)
