@@ -2,6 +2,7 @@
 
 The model does not travel to the texts. Instead each occurrence of a rare word travels, with the few bytes that the
 features know of its context, to the task that has its class. Occurrences for one shard go together in a *parcel*.
+Their scores come back together as well, so the number of rows that travel does not grow as texts times shards.
 """
 
 import math
@@ -25,6 +26,9 @@ PARCEL_FIELDS = "shard long, tokens binary"
 # One occurrence: its word, the words before it, and which of the parcel's run of texts it is in.
 _TOKEN = np.dtype([("key", np.int64), ("history", np.uint32, REACH), ("text", np.uint32)])
 
+# What a shard tells of one occurrence: its text, its word's count in training, and its log10 probability.
+_ANSWER = np.dtype([("text", np.uint32), ("count", np.int64), ("chance", np.float64)])
+
 _CLASSES_PER_SHARD = 4
 _WEIGHTS_PER_TOKEN = 4
 _STRIPE_BITS = 6
@@ -52,10 +56,9 @@ class Sharding:
         tokens["key"], tokens["history"], tokens["text"] = keys, history.T, text_numbers
         shard_of = keys % 2**self.class_bits % self.shards
         shards, counts = np.unique(shard_of, return_counts=True)
-        content = tokens.take(np.argsort(shard_of, kind="stable")).tobytes()
-        buffers = [None, pa.py_buffer(bounds_of(counts) * _TOKEN.itemsize), pa.py_buffer(content)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(shards), buffers)
-        return pa.record_batch({"shard": shards, "tokens": packed.cast(pa.binary())})
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(shard_of.astype(np.min_scalar_type(self.shards)), kind="stable")
+        return pa.record_batch({"shard": shards, "tokens": _packed(tokens.take(order), counts)})
 
 
 @dataclass(frozen=True)
@@ -103,17 +106,24 @@ class RareShards:
             for number, values in _rows(own_model.select(["stripe", "values"]).drop_null()):
                 stripes[number] = np.frombuffer(values, np.float16)
             tokens, sizes = _unpacked(own_parcels)
-            counts = tree.counts_of(tokens["key"])
-            chances = Scorer(maxent.weights).log10_chances(contexts(tokens["history"].T), tree.choices(tokens["key"]))
-            numbers = own_parcels["number"].to_numpy().repeat(sizes) + tokens["text"]
-            numbers, text_of = np.unique(numbers, return_inverse=True)
-            sums = (np.bincount(text_of, values).astype(float) for values in (np.log10(counts + SMOOTHING), chances))
-            n_known = np.bincount(text_of[counts > 0], minlength=len(numbers))
-            return pa.table([numbers, n_known, *sums], ["number", "n_known", "base_score", "score"])
+            answers, scorer = np.empty(len(tokens), _ANSWER), Scorer(maxent.weights)
+            answers["text"], answers["count"] = tokens["text"], tree.counts_of(tokens["key"])
+            answers["chance"] = scorer.log10_chances(contexts(tokens["history"].T), tree.choices(tokens["key"]))
+            return pa.table({"number": own_parcels["number"], "tokens": _packed(answers, sizes)})
 
         together = model.drop("copies").groupBy("shard", "copy").cogroup(dealt.drop("copies").groupBy("shard", "copy"))
-        parts = together.applyInArrow(score, "number long, n_known long, base_score double, score double")
-        return parts.groupBy("number").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        answered = together.applyInArrow(score, "number long, tokens binary").groupBy("number")
+        return answered.applyInArrow(_sums_per_text, "number long, n_known long, base_score double, score double")
+
+
+def _sums_per_text(parcels: pa.Table) -> pa.Table:
+    """Add up what all shards have answered for one run of texts."""
+    answers, _ = _unpacked(parcels, _ANSWER)
+    texts, counts = answers["text"].astype(np.intp), answers["count"]
+    base_score, score = (np.bincount(texts, values) for values in (np.log10(counts + SMOOTHING), answers["chance"]))
+    numbers = parcels["number"][0].as_py() + np.arange(len(score))
+    n_known = np.bincount(texts[counts > 0], minlength=len(score))
+    return pa.table({"number": numbers, "n_known": n_known, "base_score": base_score, "score": score})
 
 
 def _untrained(words: pa.Table, sharding: Sharding) -> tuple[RareWords, MaxEnt]:
@@ -124,10 +134,16 @@ def _untrained(words: pa.Table, sharding: Sharding) -> tuple[RareWords, MaxEnt]:
     return RareWords(words["token"].to_numpy(), counts, sharding.class_bits), MaxEnt(bits)
 
 
-def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _packed(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of tokens with these sizes."""
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * tokens.itemsize), pa.py_buffer(tokens.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _unpacked(parcels: pa.Table, layout: np.dtype = _TOKEN) -> tuple[np.ndarray, np.ndarray]:
     """The parcels' tokens, one after the other, and how many each has."""
     content, bounds = raw_bytes(parcels["tokens"].cast(pa.large_binary()).combine_chunks())
-    return content.view(_TOKEN), np.diff(bounds) // _TOKEN.itemsize
+    return content.view(layout), np.diff(bounds) // layout.itemsize
 
 
 def _rows(table: pa.Table) -> Iterator[tuple]:

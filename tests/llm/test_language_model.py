@@ -17,6 +17,7 @@ from spendloom.llm.maxent import FEATURES, RATE, MaxEnt, Scorer, histories, tabl
 from spendloom.llm.word_tree import WIDTH, Choices, RareWords
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, collect_unclashed, prose, stored_rows, texts_of, with_clashes
+from tests.shuffles import shuffled_rows
 
 BASE_COLUMNS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
 MULTIPLIER = 0x9E3779B1
@@ -123,6 +124,12 @@ def test_scores_equal_those_worked_out_token_by_token(spark, model, corpus):
     assert [row.score for row in sorted(rows)] == pytest.approx(list(map(plain.score, texts)), rel=1e-6)
 
 
+def test_scoring_does_not_shuffle_a_row_for_each_text_and_shard(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 100)) for start in range(600)]
+    model = train_language_model(texts_of(spark, texts[:1]), common_words=1, table_bits=6, steps=0)
+    assert shuffled_rows(score_texts(texts_of(spark, texts).coalesce(1), model)) < 3 * len(texts)
+
+
 def test_a_step_moves_each_row_by_the_gradients_of_all_its_uses():
     rng, maxent = np.random.default_rng(1), MaxEnt(4)
     hashes, branches = rng.integers(9, size=(len(FEATURES), 50), dtype=np.uint32), rng.integers(WIDTH, size=50)
