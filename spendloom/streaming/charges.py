@@ -56,7 +56,7 @@ class DailySpend(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         sign = F.col("sign")
         costs, readings = (F.sum(F.when(present(name), sign)) for name in ("cost", "utilization"))
-        days = signed_charges(stream).groupBy("date", *SERIES)
+        days = signed_charges(stream, self.state_stores()).groupBy("date", *SERIES)
         return days.agg(
             F.sum(sign).alias("resources"),
             F.when(costs > 0, dollars(total_cents(times=sign))).alias("total_cost"),
@@ -89,7 +89,8 @@ class BudgetAlerts(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         high, low = (part * F.col("sign") for part in high_and_low(cents_as_double(or_zero("cost"))))
-        amounts = signed_charges(stream).withColumns({"high": high, "low": low, "day": F.day("date")})
+        charges = signed_charges(stream, self.state_stores())
+        amounts = charges.withColumns({"high": high, "low": low, "day": F.day("date")})
         days = (
             F.struct(*(F.sum(F.when(F.col("day") == day, F.col(name))).alias(name) for name in ("high", "low")))
             for day in _DAYS_OF_A_MONTH

@@ -14,6 +14,8 @@ from spendloom.sources.stored import empty_frame
 
 BATCH_ID = "batch_id"
 
+_STORES_FILE = "state_stores.txt"
+
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +32,14 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = str(output_dir).rstrip("/")
+        self._checkpoint_dir = f"{self.output_dir}/checkpoint"
+
+    def state_stores(self) -> int:
+        """The number of shuffle partitions at the job's first start, which is kept with the checkpoint."""
+        checkpoint = Folder(self.spark, self._checkpoint_dir)
+        if not checkpoint.last_name(_STORES_FILE):
+            checkpoint.create_text(_STORES_FILE, self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(checkpoint.read_text(_STORES_FILE))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The stateful part of the job: a stream of the rows that each batch of input adds or alters."""
@@ -49,7 +59,7 @@ class StreamJob(ABC):
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
         # A stream keeps the settings that it started with.
         with settings.defaults(self.spark, _STREAM_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", self._checkpoint_dir).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the :meth:`result`."""

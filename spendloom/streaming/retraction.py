@@ -1,7 +1,6 @@
 """Turning a feed of whole new values into a stream that can be summed: each restatement takes back what it replaces."""
 
 import json
-import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,27 +17,33 @@ from spendloom.schema import RESOURCE, SERIES
 
 ship_with_tasks(__name__)
 
-# One version of a charge as bytes, for NumPy and for ``struct``. A missing cost or utilization is NaN.
+# One version of a charge as bytes. A missing cost or utilization is NaN.
 _FIELDS = {"day": "i", "received": "q", "update_id": "q", "cost": "d", "utilization": "d"}
 _VERSION = np.dtype([(name, f"<{code}") for name, code in _FIELDS.items()])
-_LAYOUT = f"<{''.join(_FIELDS.values())}"
+
+# A shard lists its resources once. Each version has an owner, which is its resource's place in that list.
+_SHARD = "resources array<string>, owners binary, versions binary"
+_OWNER = np.dtype("<i")
+_SHARDS_PER_STORE = 32
 
 _BEFORE_ALL = -(2**63)
-_ENTRY = pd.Index([*SERIES, "day", "sign", "cost", "utilization"])
-_ENTRIES = "team string, resource_category string, day int, sign int, cost double, utilization double"
+_ENTRIES = "team string, resource_category string, sign int, day int, cost double, utilization double"
 
 
-def signed_charges(updates: DataFrame) -> DataFrame:
+def signed_charges(updates: DataFrame, state_stores: int = 200) -> DataFrame:
     """The ``date``, series, ``cost`` and ``utilization`` of each version of a charge, with a ``sign``.
 
     That is 1 when the version becomes the current one, and -1 when a newer one replaces it. Records that are older
-    than the current version, repeat it or lack part of their key give nothing. The state has one entry per resource
-    and year, with the current version of each of its days, so no entry outgrows the calendar.
+    than the current version, repeat it or lack part of their key give nothing.
 
-    Handing a group to Python costs far more for each column than for each row. Groups therefore have only two
-    columns: their key as JSON, and their versions as bytes.
+    Handing a group to Python costs as much as hundreds of its rows, and more with each column. Each year's resources
+    are therefore hashed into a few shards per state store, and travel as a JSON key and their versions as bytes. A
+    shard is one entry of the state, inside which resources are compared in full. ``state_stores`` must not change
+    while a checkpoint is in use.
     """
+    shards = state_stores * _SHARDS_PER_STORE
     versions = updates.where(has_charge_key()).select(
+        (F.year("date").cast("long") * shards + F.pmod(F.xxhash64(*RESOURCE), F.lit(shards))).alias("shard"),
         F.to_json(F.array(*RESOURCE, F.year("date").cast("string"))).alias("resource_year"),
         F.unix_date("date").alias("day"),
         F.coalesce(ntz_micros("received_at"), F.lit(_BEFORE_ALL)).alias("received"),
@@ -47,42 +52,56 @@ def signed_charges(updates: DataFrame) -> DataFrame:
         F.col("utilization").cast("double"),
     )
     entries = (
-        versions.mapInArrow(_newest_of_each_charge, "resource_year string, versions binary")
-        .groupBy("resource_year")
-        .applyInPandasWithState(_restate, _ENTRIES, "versions binary", "append", GroupStateTimeout.NoTimeout)
+        versions.mapInArrow(_newest_of_each_charge, "shard long, resource_year string, versions binary")
+        .groupBy("shard")
+        .applyInPandasWithState(_restate, _ENTRIES, _SHARD, "append", GroupStateTimeout.NoTimeout)
     )
     return entries.select(
         F.date_from_unix_date("day").alias("date"), *SERIES, "sign", "cost", F.col("utilization").cast("long")
     )
 
 
+def _newest(owners: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    """Where the newest version of each owner's days stands, in order of owner. Of equal versions, the last counts."""
+    order = np.lexsort((versions["update_id"], versions["received"], versions["day"], owners))
+    return order[np.append(np.diff(owners[order]) | np.diff(versions["day"][order]), 1) != 0]
+
+
 def _newest_of_each_charge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, so that a charge which is restated without end does not flood its task."""
     for batch in filter(len, batches):
         keys, versions = batch["resource_year"].dictionary_encode(), np.empty(len(batch), _VERSION)
         for name in _FIELDS:
             versions[name] = batch[name].to_numpy(zero_copy_only=False)
-        groups = keys.indices.to_numpy()
-        order = np.lexsort((versions["update_id"], versions["received"], versions["day"], groups))
-        newest = order[np.append(np.diff(groups[order]) | np.diff(versions["day"][order]), 1) != 0]
-        bounds = np.append(0, np.bincount(groups[newest]).cumsum()) * _VERSION.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(versions[newest].tobytes())]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(keys.dictionary), buffers)
-        yield pa.record_batch({"resource_year": keys.dictionary, "versions": packed.cast(pa.binary())})
+        owners = keys.indices.to_numpy()
+        newest = _newest(owners, versions)
+        bounds = np.append(0, np.bincount(owners[newest]).cumsum())
+        buffers = [None, pa.py_buffer(bounds * _VERSION.itemsize), pa.py_buffer(versions[newest].tobytes())]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(keys.dictionary), buffers).cast(pa.binary())
+        shards = batch["shard"].take(newest[bounds[:-1]])
+        yield pa.record_batch({"shard": shards, "resource_year": keys.dictionary, "versions": packed})
 
 
 def _restate(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = {version[0]: version for version in struct.iter_unpack(_LAYOUT, state.get[0])} if state.exists else {}
-    newer = {}
+    resources, stored_owners, stored = state.get if state.exists else ([], b"", b"")
+    numbers = {resource: number for number, resource in enumerate(resources)}
+    fed_owners, fed = [], []
     for batch in batches:
-        for version in struct.iter_unpack(_LAYOUT, b"".join(batch["versions"].tolist())):
-            rival = newer.get(version[0]) or before.get(version[0])
-            if rival is None or version[:3] > rival[:3]:
-                newer[version[0]] = version
-    if newer:
-        state.update((b"".join(struct.pack(_LAYOUT, *version) for version in (before | newer).values()),))
-        signed = [(1, version) for version in newer.values()] + [(-1, before[day]) for day in newer if day in before]
-        series = json.loads(key[0])[: len(SERIES)]
-        # As one block of objects, the rows spare pandas a search for each column's type.
-        rows = np.array([(*series, version[0], sign, *version[3:]) for sign, version in signed], object)
-        yield pd.DataFrame(rows, columns=_ENTRY, dtype=object)
+        packed = batch["versions"].tolist()
+        numbered = [numbers.setdefault(resource, len(numbers)) for resource in batch["resource_year"].tolist()]
+        fed_owners.append(np.array(numbered, _OWNER).repeat([len(own) // _VERSION.itemsize for own in packed]))
+        fed.append(b"".join(packed))
+    # The stored versions come last, so that a repeat of one changes nothing.
+    owners = np.concatenate([*fed_owners, np.frombuffer(stored_owners, _OWNER)])
+    versions = np.frombuffer(b"".join([*fed, stored]), _VERSION)
+    newest, signs = _newest(owners, versions), np.zeros(len(versions), np.int32)
+    signs[newest] = 1
+    signs[sum(map(len, fed_owners)) :] -= 1
+    if len(changed := np.flatnonzero(signs)):
+        resources = list(numbers)
+        state.update((resources, owners[newest].tobytes(), versions[newest].tobytes()))
+        touched, places = np.unique(owners[changed], return_inverse=True)
+        series = np.array([json.loads(resources[owner])[: len(SERIES)] for owner in touched], object)[places]
+        figures = {name: versions[name][changed] for name in ("day", "cost", "utilization")}
+        # Spark appends padding made of objects, which pandas joins cleanly only to other objects.
+        yield pd.DataFrame({**dict(zip(SERIES, series.T)), "sign": signs[changed], **figures}, dtype=object)

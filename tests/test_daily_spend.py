@@ -1,4 +1,4 @@
-"""Live daily totals visit a resource's state once for each year that a batch touches."""
+"""Live daily totals visit a resource's state once for each year that a batch touches, together with many others'."""
 
 from spendloom.schema import UPDATE_SCHEMA
 from spendloom.sources.inputs import stream_updates
@@ -18,3 +18,35 @@ def test_restatements_over_many_months_touch_one_entry_per_year(spark, tmp_path)
             running.awaitTermination()
         assert sorted(state.numRowsUpdated for state in running.lastProgress.stateOperators) == [2, len(dates)]
     assert_rows(job.result(), [(day(date), team, "Compute", 1, 3.0, 50) for date in dates])
+
+
+def restating_step(job: DailySpend, data_dir, name: str, records, partitions: int = 2):
+    """Run the job on one more file, and return the progress of the step that takes back restated amounts."""
+    write_parquet(data_dir / "cost_updates.parquet" / f"{name}.parquet", records, UPDATE_SCHEMA)
+    options = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.execution.arrow.maxRecordsPerBatch": "25"}
+    with spark_settings(job.spark, options):
+        running = job.start(stream_updates(job.spark, data_dir))
+        running.awaitTermination()
+    (step,) = (step for step in running.lastProgress.stateOperators if step.operatorName == "applyInPandasWithState")
+    return step
+
+
+def test_many_resources_share_few_entries_and_are_still_restated_singly(spark, tmp_path):
+    job, numbers = DailySpend(spark, tmp_path / "output"), range(1000)
+    first = [update(2 * n + date, 1, float(n), date, name=f"vm-{n}") for n in numbers for date in (0, 1)]
+    assert restating_step(job, tmp_path, "first", first).numRowsUpdated == 64
+    assert restating_step(job, tmp_path, "repeated", first).numRowsUpdated == 0
+    emptied = [update(3000 + n, 2, None, 0, name=f"vm-{n}", utilization=None) for n in numbers[::2]]
+    outdated = [update(5000 + n, 0, 9.0, 1, name=f"vm-{n}") for n in numbers]
+    added = [update(7000 + n, 0, 1.0, 0, "borealis", name=f"vm-{n}") for n in numbers]
+    assert restating_step(job, tmp_path, "later", added + emptied + outdated).numRowsTotal == 64
+    totals = [(0, "atlas", sum(numbers[1::2])), (1, "atlas", sum(numbers)), (0, "borealis", 1000)]
+    assert_rows(job.result(), [(day(date), team, "Compute", 1000, float(cost), 50) for date, team, cost in totals])
+
+
+def test_a_restart_with_other_partitions_finds_the_earlier_versions(spark, tmp_path):
+    for version, partitions in enumerate((2, 3)):
+        job = DailySpend(spark, tmp_path / "output")
+        records = [update(100 * version + n, version, 1.0 + version, 0, name=f"vm-{n}") for n in range(100)]
+        restating_step(job, tmp_path, str(version), records, partitions)
+    assert_rows(job.result(), [(day(0), "atlas", "Compute", 100, 200.0, 50)])
